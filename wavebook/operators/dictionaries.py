@@ -1,0 +1,20 @@
+"""Each release's dictionary straight from its label source, whichever kind that is."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wavebook.operators.comment_programs import comment_dictionaries
+from wavebook.operators.format_programs import format_dictionaries
+from wavebook.sources.manifest import COMMENT_KIND
+
+
+def release_dictionaries(programs: DataFrame) -> DataFrame:
+    """Codes and labels from one program per release, given as ``kind`` and ``doc_text``."""
+
+    def texts(condition: Column) -> DataFrame:
+        return programs.where(condition).select("release_id", "doc_text")
+
+    is_comment = F.col("kind") == COMMENT_KIND
+    return format_dictionaries(texts(~is_comment), ["release_id"]).unionByName(
+        comment_dictionaries(texts(is_comment), ["release_id"])
+    )

@@ -1,0 +1,176 @@
+"""Labelled waves from staged transport blocks, where every release has its own dictionary.
+
+The dictionaries grow with the releases, so they are never broadcast. Each is joined to its release's
+file and travels with the blocks, which are labelled as they are decoded. No observation is shuffled.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, LongType, ShortType, StringType, StructType
+
+from wavebook.functions.codes import NUMBER_PATTERN, SENTINEL_CODES, key_number, label_name
+from wavebook.functions.constants import constant
+from wavebook.functions.text import WHITE_SPACE
+from wavebook.operators.binding import mask_sentinels
+from wavebook.operators.waves import YEAR
+from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks
+
+RELEASE_ID = "RELEASE_ID"
+ROW_NUMBER = "ROW_NUMBER"
+
+# The columns that come before the variables and say where an observation is from.
+ORIGIN_COLUMNS = {YEAR: ShortType(), RELEASE_ID: LongType(), ROW_NUMBER: LongType()}
+
+
+def release_lookups(
+    dictionaries: DataFrame, sentinels: Collection[str] = SENTINEL_CODES
+) -> DataFrame:
+    """One row per release with ``lookups``: for every variable that could bind, codes and labels.
+
+    A format serves the variable of its own name, and a format SX also the variable _X. The first
+    lookup for a variable counts, so the own name takes precedence.
+    """
+    entries = mask_sentinels(dictionaries, sentinels).withColumn("code", key_number("code"))
+    usable = "code IS NOT NULL AND code_label IS NOT NULL"
+    formats = entries.groupBy("release_id", "format_name").agg(
+        F.expr(f"collect_list(struct(code, code_label)) FILTER (WHERE {usable}) AS entries")
+    )
+    lookup = "struct({} AS var_name, entries.code AS codes, entries.code_label AS labels)"
+    by_own_name = f"collect_list({lookup.format('format_name')})"
+    by_s_prefix = (
+        f"collect_list({lookup.format('''overlay(format_name, '_', 1)''')}) "
+        "FILTER (WHERE startswith(format_name, 'S'))"
+    )
+    return formats.groupBy("release_id").agg(F.expr(f"{by_own_name} || {by_s_prefix} AS lookups"))
+
+
+@dataclass(frozen=True)
+class WaveShape:
+    """The columns shared by some releases of a year.
+
+    A year has one shape unless its releases disagree on whether a variable is text. ``text_mix``
+    then lists the disputed variables that are text in these releases.
+    """
+
+    year: int
+    text_mix: str
+    schema: StructType
+
+
+def mark_text_mix(blocks: DataFrame) -> DataFrame:
+    """Add ``text_mix``, which tells apart a year's releases that cannot share Parquet columns."""
+    disputed = (
+        _header_fields(blocks)
+        .groupBy("survey_year", "var_name")
+        .agg(F.expr("any(is_text) AND NOT every(is_text) AS disputed"))
+        .where("disputed")
+        .selectExpr("concat_ws(' ', survey_year, var_name)")
+    )
+    names = constant([name for (name,) in disputed.collect()], "array<string>")
+
+    def is_disputed_text(variable: Column) -> Column:
+        name = F.concat_ws(" ", "survey_year", variable["var_name"])
+        return variable["is_text"] & F.array_contains(names, name)
+
+    mix = F.array_join(F.sort_array(F.filter("variables", is_disputed_text)["var_name"]), " ")
+    return blocks.withColumn("text_mix", mix)
+
+
+def _header_fields(blocks: DataFrame) -> DataFrame:
+    """One row per readable file and variable; the last stands for a name that a header repeats."""
+    return (
+        blocks.where("rows_before = 0 AND problem IS NULL")
+        .selectExpr("*", "lookups.var_name AS bindable", "reverse(variables.var_name) AS backwards")
+        .selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
+        .selectExpr("*", "variable.var_name", "variable.is_text")
+        .where("pos IS NULL OR pos = size(backwards) - array_position(backwards, var_name)")
+    )
+
+
+def wave_shapes(blocks: DataFrame, keep_double: Collection[str] = ()) -> list[WaveShape]:
+    """The shapes needed to store blocks that have a ``text_mix``. Only column names are collected."""
+    columns = (
+        _header_fields(blocks)
+        .groupBy("survey_year", "text_mix", "var_name", "is_text")
+        .agg(
+            F.expr("min(struct(release_id, pos)) AS first_seen"),
+            F.expr("any(array_contains(bindable, var_name)) AS is_bound"),
+        )
+    )
+    grouped = defaultdict(list)
+    for column in sorted(columns.collect(), key=lambda column: column.first_seen):
+        grouped[column.survey_year, column.text_mix].append(column)
+    kept = {name.upper() for name in keep_double}
+    return [WaveShape(*key, _schema(grouped[key], kept)) for key in sorted(grouped, reverse=True)]
+
+
+def _schema(columns: Sequence[Row], keep_double: Collection[str]) -> StructType:
+    schema = StructType()
+    for name, kind in ORIGIN_COLUMNS.items():
+        schema.add(name, kind)
+    for column in columns:
+        if column.var_name is not None:
+            name = column_name(column.var_name)
+            number_type = DoubleType() if column.var_name in keep_double else FloatType()
+            schema.add(name, StringType() if column.is_text else number_type)
+            if column.is_bound:
+                schema.add(label_name(name), StringType())
+    return schema
+
+
+def column_name(variable: str) -> str:
+    """A variable's stored name: its own, unless Spark would confuse that with an added column."""
+    is_taken = variable in ("", YEAR) or variable.endswith(label_name("").upper())
+    return f"{variable}_VARIABLE" if is_taken else variable
+
+
+def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
+    """The labelled observations of the blocks that have the given shape."""
+    narrowed = {field.name for field in shape.schema if field.dataType == FloatType()}
+
+    def decode(block: Block) -> Iterator[Columns]:
+        columns: Columns = {
+            YEAR: block.fields["survey_year"],
+            RELEASE_ID: block.fields["release_id"],
+            ROW_NUMBER: pa.array(block.row_numbers),
+        }
+        lookups = _lookups_by_variable(block.fields["lookups"])
+        for variable, values in decode_variables(block.content, block.variables).items():
+            name = column_name(variable)
+            if variable in lookups:
+                codes, labels = lookups[variable]
+                columns[label_name(name)] = labels.take(pc.index_in(_code_numbers(values), codes))
+            if isinstance(values, np.ndarray):
+                with np.errstate(over="ignore"):
+                    values = values.astype(np.float32) if name in narrowed else values
+                values = pa.array(values, from_pandas=True)
+            columns[name] = values
+        yield columns
+
+    own = blocks.where((F.col("survey_year") == shape.year) & (F.col("text_mix") == shape.text_mix))
+    return map_blocks(own, decode, shape.schema)
+
+
+def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:
+    found = {}
+    if lookups.is_valid:
+        for name, codes, labels in zip(*lookups.values.flatten()):
+            found.setdefault(name.as_py(), (codes.values, labels.values))
+    return found
+
+
+def _code_numbers(values: np.ndarray | pa.StringArray) -> pa.Int64Array:
+    """:func:`wavebook.functions.codes.code_number` for a column that is being decoded."""
+    if isinstance(values, pa.Array):
+        text = pc.utf8_trim(values, WHITE_SPACE)
+        is_number = pc.match_substring_regex(text, rf"\A{NUMBER_PATTERN}\z")
+        values = pc.if_else(is_number, text, None).cast(pa.float64()).to_numpy(zero_copy_only=False)
+    fits = (values >= -(2.0**63)) & (values < 2.0**63)
+    return pa.array(np.where(fits, values, 0).astype(np.int64), mask=~fits)
