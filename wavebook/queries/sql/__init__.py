@@ -5,6 +5,10 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``${other}`` replaced by that one as a subquery."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The complete statement in ``<name>.sql``."""
+    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Replace each ``${name}`` by the statement of that name, as a subquery."""
     return re.sub(r"\$\{(\w+)\}", lambda include: f"({statement(include[1])})", text)

@@ -35,11 +35,11 @@ def _is_text(variant: str) -> str:
 
 
 _LABELS_SHAPE = (
-    "forall(map_values(parsed.document), codes -> codes IS NOT NULL "
+    "forall(map_values(document), codes -> codes IS NOT NULL "
     f"AND forall(map_values(codes), label -> {_is_text('label')}))"
 )
 _LAYOUT_SHAPE = (
-    f"forall(parsed.document, entry -> entry IS NOT NULL AND {_is_text('entry.var')} "
+    f"forall(document, entry -> entry IS NOT NULL AND {_is_text('entry.var')} "
     f"AND {_is_text('entry.label')} AND {_is_text('entry.section')})"
 )
 
@@ -79,19 +79,21 @@ def yearly_documents(side_files: DataFrame, kind: str) -> DataFrame:
 
 def _parse(documents: DataFrame, document_type: str, well_shaped: str) -> DataFrame:
     # Spark stops reading after the first JSON value. Inside a wrapper, anything that follows the
-    # document keeps the parser from reaching "complete".
-    wrapped = F.concat(F.lit('{"document":'), "json_text", F.lit(',"complete":true}'))
-    schema = f"document {document_type}, complete boolean, rejected string"
+    # document keeps the parser from reaching "complete" or shows up as a second document.
+    wrapped = F.concat(F.lit('{"documents":['), "json_text", F.lit('],"complete":true}'))
+    schema = f"documents array<{document_type}>, complete boolean, rejected string"
     # Filters cannot be pushed into a generator, so each document is parsed only once.
     parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))).alias("parsed")
     problem = f"""CASE
-        WHEN nvl(json_text, '') = '' THEN 'empty'
-        WHEN parsed.complete IS NULL THEN 'invalid_json'
-        WHEN parsed.rejected IS NOT NULL OR parsed.document IS NULL OR NOT {well_shaped}
+        WHEN json_text IS NULL OR size(parsed.documents) = 0 THEN 'empty'
+        WHEN parsed.complete IS NULL OR size(parsed.documents) > 1 THEN 'invalid_json'
+        WHEN parsed.rejected IS NOT NULL OR document IS NULL OR NOT {well_shaped}
         THEN 'wrong_shape' END"""
-    carried = [name for name in documents.columns if name != "json_text"]
-    return documents.select("*", parsed).selectExpr(
-        *carried, "parsed.document", f"{problem} AS problem"
+    return (
+        documents.select("*", parsed)
+        .withColumn("document", F.expr("get(parsed.documents, 0)"))
+        .withColumn("problem", F.expr(problem))
+        .drop("json_text", "parsed")
     )
 
 
