@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions shared by the operators. All of them run inside the JVM.
+
+A few come as SQL text too (``*_sql``). Operators that repeat an expression for every variable
+compose that text, because each Column operation is a call to the JVM and they add up to seconds.
+"""

@@ -21,28 +21,32 @@ def label_name(variable: str) -> str:
     return variable + LABEL_SUFFIX
 
 
-def code_number(name: str) -> Column:
-    """A numeric or text cell truncated toward zero, as a bigint.
+def code_number_sql(name: str) -> str:
+    """SQL for a numeric or text cell truncated toward zero, as a bigint.
 
     Null if the cell is missing, infinite, beyond 64 bits or text that is no number.
     """
     value = quote_name(name)
     number = rf"regexp_extract(string({value}), r'\A{SPACE}*({NUMBER_PATTERN}){SPACE}*\z')"
-    return F.expr(
+    return (
         f"CASE WHEN typeof({value}) = 'string' "
         f"THEN try_cast(double(nullif({number}, '')) AS BIGINT) "
-        f"WHEN double({value}) >= -pow(2, 63) AND double({value}) < pow(2, 63) "
-        f"THEN bigint({value}) END"
+        f"WHEN {value} >= {-(2**63)}D AND {value} < {2**63}D THEN bigint({value}) END"
     )
 
 
+def code_number(name: str) -> Column:
+    """:func:`code_number_sql` as a column."""
+    return F.expr(code_number_sql(name))
+
+
 def code_key(name: str) -> Column:
     """A cell's dictionary key: the digits of its :func:`code_number`, or ``BLANK`` without one."""
     return F.coalesce(code_number(name).cast("string"), F.lit(BLANK))
 
 
 def key_number(code: str) -> Column:
-    """The number whose key is exactly the text in column ``code``; null for '01', '1-5', 'OTHER'."""
+    """The number whose key is exactly the text in column ``code``; null for '01' or '1-5'."""
     text = quote_name(code)
     return F.expr(
         rf"CASE WHEN {text} RLIKE r'\A(?:0|-?[1-9][0-9]*)\z' THEN try_cast({text} AS BIGINT) END"

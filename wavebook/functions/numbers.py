@@ -8,10 +8,15 @@ from wavebook.functions.text import quote_name
 ZERO_TOLERANCE = 1e-9
 
 
-def finite(name: str) -> Column:
-    """The column's value if it is a finite number, else null."""
+def finite_sql(name: str) -> str:
+    """SQL for the column's value if it is a finite number, else null."""
     value = quote_name(name)
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
+def finite(name: str) -> Column:
+    """:func:`finite_sql` as a column."""
+    return F.expr(finite_sql(name))
 
 
 def nan_as_null(name: str) -> Column:

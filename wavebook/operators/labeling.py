@@ -4,25 +4,26 @@ Lookups of a checked size become constants of one projection, so the data is nei
 shuffled and the same code labels a stream. A variable whose lookup is too large is joined instead.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import SENTINEL_CODES, code_number, label_name
-from wavebook.functions.constants import constant
+from wavebook.functions.codes import SENTINEL_CODES, code_number, code_number_sql, label_name
+from wavebook.functions.constants import constant_sql
 from wavebook.functions.text import quote_name
 from wavebook.operators.binding import bind_formats, corrected_lookup, exact_lookup, variable_table
 from wavebook.operators.keyed import first_per_key
-from wavebook.session import checkpoint, tune_for_wide_rows
+from wavebook.session import tune_for_wide_rows
 
-# All constants together stay below this size. A constant is searched from its start, so one year of
-# one variable may also hold only so many codes before a hash join is the faster way.
-MAX_CONSTANT_BYTES = 16 << 20
-MAX_CONSTANT_CODES = 1000
+# Bounds on what becomes constants. A constant is searched from its start, so beyond some codes in
+# one year of one variable a hash join is the faster way, however little memory they take.
+MAX_CONSTANT_ENTRIES = 100_000
+MAX_CONSTANT_CODES_PER_YEAR = 1000
+MAX_CONSTANT_LABEL_BYTES = 4096
 
-_ENTRY_OVERHEAD_BYTES = 32
+_RANGES_TYPE = "array<struct<low: bigint, high: bigint, label: string>>"
 
 
 def attach_labels(
@@ -51,73 +52,90 @@ def apply_lookup(
     df: DataFrame,
     lookup: DataFrame,
     variables: Sequence[str],
-    max_constant_bytes: int = MAX_CONSTANT_BYTES,
+    max_constant_entries: int = MAX_CONSTANT_ENTRIES,
 ) -> DataFrame:
     """Add ``<variable>_lbl`` after each variable from a lookup by ``survey_year``."""
     tune_for_wide_rows(df.sparkSession)
-    lookup = checkpoint(lookup)
-    oversized = _oversized(lookup, max_constant_bytes)
-    entries = defaultdict(list)
-    for entry in lookup.where(~F.col("var_name").isin(list(oversized))).collect():
-        entries[entry.var_name].append(entry)
-
-    labelled = df.withColumns(
-        {
-            label_name(variable): _constant_label(variable, entries[variable.upper()])
-            for variable in variables
-            if variable.upper() not in oversized
-        }
-    )
-    for variable in variables:
-        if variable.upper() in oversized:
-            labelled = join_label(labelled, lookup, variable, oversized[variable.upper()])
-    return labelled.selectExpr(
-        *(
-            quote_name(column)
-            for name in df.columns
-            for column in ([name, label_name(name)] if name in variables else [name])
-        )
-    )
+    entries, oversized = _collect_small(lookup, max_constant_entries)
+    labelled, columns = df, []
+    for name in df.columns:
+        columns.append(quote_name(name))
+        if name not in variables:
+            continue
+        label = quote_name(label_name(name))
+        if name.upper() in oversized:
+            labelled = join_label(labelled, lookup, name, oversized[name.upper()])
+            columns.append(label)
+        else:
+            columns.append(f"{_constant_label(name, entries[name.upper()])} AS {label}")
+    return labelled.selectExpr(*columns)
 
 
-def _oversized(lookup: DataFrame, budget: int) -> dict[str, bool]:
-    """The variables that do not fit, smallest going first, and whether each has ranges."""
-    sizes = lookup.groupBy("var_name").agg(
-        F.expr(f"sum(nvl(octet_length(code_label), 0) + {_ENTRY_OVERHEAD_BYTES}) AS n_bytes"),
-        F.expr("count(*) / size(collect_set(survey_year)) AS codes_per_year"),
-        F.expr("any(low < high) AS has_ranges"),
+def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list[Row]], dict[str, bool]]:
+    """The entries of the variables within the bounds, and whether each other one has ranges."""
+    is_long = f"octet_length(code_label) > {MAX_CONSTANT_LABEL_BYTES}"
+    bounded = lookup.withColumns(
+        {"is_long": F.expr(is_long), "code_label": F.expr(f"if({is_long}, NULL, code_label)")}
+    )
+    # One bounded look settles the usual case, in which everything fits.
+    rows, oversized = bounded.limit(limit + 1).collect(), {}
+    codes_per_year = Counter((row.var_name, row.survey_year) for row in rows)
+    is_crowded = max(codes_per_year.values(), default=0) > MAX_CONSTANT_CODES_PER_YEAR
+    if len(rows) > limit or is_crowded or any(row.is_long for row in rows):
+        oversized = _oversized(bounded, limit)
+        rows = lookup.where(~F.col("var_name").isin(list(oversized))).collect()
+    entries = defaultdict(list)
+    for row in rows:
+        entries[row.var_name].append(row)
+    return entries, oversized
+
+
+def _oversized(bounded: DataFrame, room: int) -> dict[str, bool]:
+    sizes = (
+        bounded.groupBy("var_name", "survey_year")
+        .agg(*map(F.expr, ["count(*) AS n", "any(is_long) AS is_long", "any(low < high) AS ranged"]))
+        .groupBy("var_name")
+        .agg(
+            F.expr("sum(n) AS n_entries"),
+            F.expr(f"any(is_long OR n > {MAX_CONSTANT_CODES_PER_YEAR}) AS is_unfit"),
+            F.expr("any(ranged) AS has_ranges"),
+        )
     )
     oversized = {}
-    for size in sorted(sizes.collect(), key=lambda size: size.n_bytes):
-        if size.n_bytes <= budget and size.codes_per_year <= MAX_CONSTANT_CODES:
-            budget -= size.n_bytes
-        else:
+    for size in sorted(sizes.collect(), key=lambda size: size.n_entries):
+        if size.is_unfit or size.n_entries > room:
             oversized[size.var_name] = size.has_ranges
+        else:
+            room -= size.n_entries
     return oversized
 
 
-def _constant_label(variable: str, entries: Sequence[Row]) -> Column:
+def _constant_label(variable: str, entries: Sequence[Row]) -> str:
     if not entries:
-        return F.expr("string(NULL)")
+        return "string(NULL)"
     codes, ranges = defaultdict(dict), defaultdict(list)
     for entry in entries:
         if entry.low == entry.high:
             codes[entry.survey_year][entry.low] = entry.code_label
-    spans = (entry for entry in entries if entry.low < entry.high)
-    for span in sorted(spans, key=lambda span: span.precedence):
-        ranges[span.survey_year].append({"low": span.low, "high": span.high, "label": span.code_label})
+    for entry in sorted((e for e in entries if e.low < e.high), key=lambda e: e.precedence):
+        span = {"low": entry.low, "high": entry.high, "label": entry.code_label}
+        ranges[entry.survey_year].append(span)
 
-    year, code = F.col("survey_year"), code_number(variable)
-    by_year = constant(codes, "map<string, map<string, string>>")
-    own_codes = by_year.cast("map<bigint, map<bigint, string>>")[year]
+    code = code_number_sql(variable)
+    own_codes = _of_own_year(codes, "map<string, string>", "map<bigint, string>")
     if not ranges:
-        return own_codes[code]
-    range_list = "array<struct<low: bigint, high: bigint, label: string>>"
-    own_ranges = constant(ranges, f"map<string, {range_list}>").cast(f"map<bigint, {range_list}>")
-    holding = F.filter(own_ranges[year], lambda span: code.between(span["low"], span["high"]))
-    return F.when(F.map_contains_key(own_codes, code), own_codes[code]).otherwise(
-        F.get(holding, 0)["label"]
-    )
+        return f"{own_codes}[{code}]"
+    own_ranges = _of_own_year(ranges, _RANGES_TYPE, _RANGES_TYPE)
+    return f"""transform(array({code}), _code -> if(
+        map_contains_key({own_codes}, _code),
+        {own_codes}[_code],
+        get(filter({own_ranges}, span -> span.low <= _code AND _code <= span.high), 0).label))[0]"""
+
+
+def _of_own_year(by_year: dict, json_type: str, value_type: str) -> str:
+    """SQL for the row's entry in a constant. JSON has only text keys, so they are cast."""
+    parsed = constant_sql(by_year, f"map<string, {json_type}>")
+    return f"CAST({parsed} AS map<bigint, {value_type}>)[survey_year]"
 
 
 def join_label(
@@ -125,7 +143,7 @@ def join_label(
 ) -> DataFrame:
     """Append one variable's label by a join on year and code, which works for any size of lookup.
 
-    Ranges are first resolved for the distinct codes in the data, so rows only ever meet an equi-join.
+    Ranges are resolved for the distinct codes in the data, so rows only ever meet an equi-join.
     """
     keyed = df.withColumn("_code", code_number(variable))
     own = lookup.where(F.col("var_name") == variable.upper())
@@ -133,7 +151,8 @@ def join_label(
     labels = own.where("low = high").withColumn("_code", F.col("low"))
     if has_ranges:
         seen = keyed.select(*keys).distinct()
-        ranged = seen.join(own.where("low < high"), "survey_year").where("_code BETWEEN low AND high")
-        labels = first_per_key(labels.unionByName(ranged), keys, ["precedence"])
+        ranged = seen.join(own.where("low < high"), "survey_year")
+        matches = labels.unionByName(ranged.where("low <= _code AND _code <= high"))
+        labels = first_per_key(matches, keys, ["precedence"])
     labels = labels.select(*keys, F.col("code_label").alias(label_name(variable)))
     return keyed.join(labels, keys, "left").drop("_code")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.functions.constants import constant
-from wavebook.functions.numbers import finite, nan_as_null
+from wavebook.functions.numbers import finite_sql
+from wavebook.functions.text import quote_name
 from wavebook.operators.scaling import spread
 from wavebook.session import tune_for_wide_rows
 from wavebook.sources.tables import numeric_variables_of, variables_of
@@ -20,16 +21,15 @@ def _variable_name(variables: Sequence[str]) -> Column:
     return names[F.col("pos")].alias("var_name")
 
 
-def count_values(
-    df: DataFrame, values: Mapping[str, Column], totals: Sequence[str] = ()
-) -> DataFrame:
+def count_values(df: DataFrame, values: Mapping[str, str], totals: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and sums of ``totals`` per year, ``var_name`` and ``value``, null included.
 
-    Variables go by position until after the count, which keeps its keys fixed in width.
+    ``values`` has the SQL for each variable's value. Variables go by position until after the
+    count, which keeps its keys fixed in width.
     """
     tune_for_wide_rows(df.sparkSession)
-    cells = spread(df, "survey_year").select(
-        "survey_year", *totals, F.posexplode(F.array(*values.values())).alias("pos", "value")
+    cells = spread(df, "survey_year").selectExpr(
+        "survey_year", *totals, f"posexplode(array({', '.join(values.values())})) AS (pos, value)"
     )
     counts = cells.groupBy("survey_year", "pos", "value").agg(
         F.expr("count(*) AS n_rows"), *(F.sum(name).alias(name) for name in totals)
@@ -38,18 +38,17 @@ def count_values(
 
 
 def summarize_variables(
-    df: DataFrame, by: Sequence[str], values: Mapping[str, Column], summary: str
+    df: DataFrame, by: Sequence[str], values: Mapping[str, str], summary: str
 ) -> DataFrame:
     """One row per group and ``var_name``, from aggregates that take all variables side by side.
 
     ``summary`` lists the aggregates in SQL, with ``{0}`` for a variable's value.
     """
     tune_for_wide_rows(df.sparkSession)
-    names = [f"value_{position}" for position in range(len(values))]
-    summaries = ", ".join(f"struct({summary.format(name)})" for name in names)
+    named = {f"value_{position}": value for position, value in enumerate(values.values())}
+    summaries = ", ".join(f"struct({summary.format(name)})" for name in named)
     return (
-        df.select(*by, *values.values())
-        .toDF(*by, *names)
+        df.selectExpr(*by, *(f"{value} AS {name}" for name, value in named.items()))
         .groupBy(*by)
         .agg(F.expr(f"array({summaries}) AS summaries"))
         .selectExpr(*by, "posexplode(summaries) AS (pos, summary)")
@@ -57,8 +56,8 @@ def summarize_variables(
     )
 
 
-def _finite_values(interviews: DataFrame) -> dict[str, Column]:
-    return {name: finite(name) for name in numeric_variables_of(interviews)}
+def _finite_values(interviews: DataFrame) -> dict[str, str]:
+    return {name: finite_sql(name) for name in numeric_variables_of(interviews)}
 
 
 def variable_profile(interviews: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def approx_distinct_values(interviews: DataFrame, precision_bits: int = 14) -> D
     """
     numeric = numeric_variables_of(interviews)
     values = {
-        name: nan_as_null(name) if name in numeric else F.col(name)
+        name: f"nanvl({quote_name(name)}, NULL)" if name in numeric else quote_name(name)
         for name in variables_of(interviews)
     }
     summary = (

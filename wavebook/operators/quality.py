@@ -5,12 +5,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import SENTINEL_CODES, code_number, key_number
-from wavebook.functions.numbers import finite, nan_as_null
+from wavebook.functions.codes import SENTINEL_CODES, code_number_sql, key_number
+from wavebook.functions.numbers import finite_sql, nan_as_null
 from wavebook.functions.questionnaire import era_weight, has_key, interview_date, state_code
 from wavebook.operators.profiling import count_values, summarize_variables
 from wavebook.operators.scaling import broadcast_if_small
-from wavebook.session import empty_frame
+from wavebook.session import empty_frame, tune_for_wide_rows
 from wavebook.sources.tables import numeric_variables_of
 
 _SENTINEL_NUMBERS = frozenset(int(code) for code in SENTINEL_CODES if code.isdigit())
@@ -30,6 +30,7 @@ def record_checks() -> dict[str, Column]:
 
 def flag_problems(interviews: DataFrame) -> DataFrame:
     """Add each row's list of ``problems``. Only ids are shuffled to find repeated records."""
+    tune_for_wide_rows(interviews.sparkSession)
     copies = interviews.groupBy("record_id").agg(F.expr("count(*) > 1 AS repeated"))
     repeated = broadcast_if_small(copies.where("repeated"))
     checks = {"repeated": F.col("repeated"), **record_checks()}
@@ -50,6 +51,10 @@ def _non_answer_codes(interviews: DataFrame, rules: DataFrame) -> dict[str, set[
     return {columns[name]: set(codes) for name, codes in sorted(listed.collect())}
 
 
+def _is_among(name: str, codes: set[int]) -> str:
+    return f"({code_number_sql(name)} IN ({', '.join(map(str, codes)) or 'NULL'}))"
+
+
 def item_nonresponse(interviews: DataFrame, rules: DataFrame) -> DataFrame:
     """For each year, state and question with non-answer codes, the share of such codes."""
     non_answers = _non_answer_codes(interviews, rules.where("size(missing_codes) > 0"))
@@ -60,7 +65,7 @@ def item_nonresponse(interviews: DataFrame, rules: DataFrame) -> DataFrame:
             "n_nonanswers bigint, nonresponse_rate double",
         )
     declined = {
-        name: F.when(finite(name).isNotNull(), code_number(name).isin(codes).eqNullSafe(True))
+        name: f"if({finite_sql(name)} IS NULL, NULL, {_is_among(name, codes)} <=> true)"
         for name, codes in non_answers.items()
     }
     counts = summarize_variables(
@@ -79,9 +84,8 @@ def sentinel_loss(interviews: DataFrame, rules: DataFrame) -> DataFrame:
     disputed = {name: codes ^ _SENTINEL_NUMBERS for name, codes in non_answers.items()}
     spare = next(code for code in count() if all(code not in own for own in disputed.values()))
     values = {
-        name: F.when(code_number(name).isin(codes), code_number(name)).when(
-            finite(name).isNotNull(), spare
-        )
+        name: f"CASE WHEN {_is_among(name, codes)} THEN {code_number_sql(name)} "
+        f"WHEN {finite_sql(name)} IS NOT NULL THEN {spare} END"
         for name, codes in disputed.items()
     }
     n_finite = F.sum("n_rows").over(Window.partitionBy("survey_year", "var_name"))

@@ -4,8 +4,8 @@ The dictionaries grow with the releases, so they are never broadcast. Each is jo
 file and travels with the blocks, which are labelled as they are decoded. No observation is shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ from wavebook.functions.codes import NUMBER_PATTERN, SENTINEL_CODES, key_number,
 from wavebook.functions.constants import constant
 from wavebook.functions.text import WHITE_SPACE
 from wavebook.operators.binding import mask_sentinels
-from wavebook.operators.waves import YEAR
-from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks
+from wavebook.operators.waves import YEAR, writing_tasks
+from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
 
 RELEASE_ID = "RELEASE_ID"
 ROW_NUMBER = "ROW_NUMBER"
@@ -53,62 +53,68 @@ def release_lookups(
 
 @dataclass(frozen=True)
 class WaveShape:
-    """The columns shared by some releases of a year.
+    """The columns shared by some releases of a year, and the number of cells those releases have.
 
-    A year has one shape unless its releases disagree on whether a variable is text. ``text_mix``
-    then lists the disputed variables that are text in these releases.
+    A year has one shape unless its releases disagree on whether some variables are text. Those are
+    ``disputed``, and ``text_mix`` lists the ones that are text in this shape's releases.
     """
 
     year: int
+    disputed: tuple[str, ...]
     text_mix: str
     schema: StructType
+    n_cells: int
 
 
-def mark_text_mix(blocks: DataFrame) -> DataFrame:
-    """Add ``text_mix``, which tells apart a year's releases that cannot share Parquet columns."""
-    disputed = (
-        _header_fields(blocks)
-        .groupBy("survey_year", "var_name")
-        .agg(F.expr("any(is_text) AND NOT every(is_text) AS disputed"))
-        .where("disputed")
-        .selectExpr("concat_ws(' ', survey_year, var_name)")
-    )
-    names = constant([name for (name,) in disputed.collect()], "array<string>")
+def file_headers(blocks: DataFrame) -> DataFrame:
+    """One small row per staged file, with the names of its ``bindable`` variables for lookups."""
+    return staged_files(blocks).withColumn("bindable", F.col("lookups.var_name")).drop("lookups")
 
-    def is_disputed_text(variable: Column) -> Column:
-        name = F.concat_ws(" ", "survey_year", variable["var_name"])
-        return variable["is_text"] & F.array_contains(names, name)
 
-    mix = F.array_join(F.sort_array(F.filter("variables", is_disputed_text)["var_name"]), " ")
-    return blocks.withColumn("text_mix", mix)
+def text_mix(disputed: Mapping[int, Sequence[str]]) -> Column:
+    """Those of its year's disputed variables that a file has as text."""
+    if not any(disputed.values()):
+        return F.lit("")
+    own = constant(disputed, "map<string, array<string>>")[F.expr("string(survey_year)")]
+    textual = F.expr("filter(variables, variable -> variable.is_text).var_name")
+    return F.concat_ws(" ", F.array_intersect(own, textual))
 
 
-def _header_fields(blocks: DataFrame) -> DataFrame:
-    """One row per readable file and variable; the last stands for a name that a header repeats."""
-    return (
-        blocks.where("rows_before = 0 AND problem IS NULL")
-        .selectExpr("*", "lookups.var_name AS bindable", "reverse(variables.var_name) AS backwards")
-        .selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
-        .selectExpr("*", "variable.var_name", "variable.is_text")
-        .where("pos IS NULL OR pos = size(backwards) - array_position(backwards, var_name)")
-    )
+def wave_shapes(headers: DataFrame, keep_double: Collection[str] = ()) -> list[WaveShape]:
+    """The shapes that the readable files need, largest first. Only column names are collected."""
+    groups = _columns_by_mix(headers, {})
+    disputed = {}
+    for (year, _), columns in groups.items():
+        kinds = Counter(column.var_name for column in columns)
+        disputed[year] = tuple(name for name in kinds if kinds[name] > 1)
+    if any(disputed.values()):
+        groups = _columns_by_mix(headers, disputed)
+    kept = {name.upper() for name in keep_double}
+    shapes = [
+        WaveShape(year, disputed[year], mix, _schema(columns, kept), sum(c.n_rows for c in columns))
+        for (year, mix), columns in groups.items()
+    ]
+    return sorted(shapes, key=lambda shape: (-shape.n_cells, shape.text_mix))
 
 
-def wave_shapes(blocks: DataFrame, keep_double: Collection[str] = ()) -> list[WaveShape]:
-    """The shapes needed to store blocks that have a ``text_mix``. Only column names are collected."""
+def _columns_by_mix(
+    headers: DataFrame, disputed: Mapping[int, Sequence[str]]
+) -> dict[tuple[int, str], list[Row]]:
     columns = (
-        _header_fields(blocks)
-        .groupBy("survey_year", "text_mix", "var_name", "is_text")
+        headers.where("problem IS NULL")
+        .withColumn("text_mix", text_mix(disputed))
+        .selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
+        .groupBy("survey_year", "text_mix", "variable.var_name", "variable.is_text")
         .agg(
             F.expr("min(struct(release_id, pos)) AS first_seen"),
-            F.expr("any(array_contains(bindable, var_name)) AS is_bound"),
+            F.expr("any(array_contains(bindable, variable.var_name)) AS is_bound"),
+            F.expr("sum(n_rows) AS n_rows"),
         )
     )
-    grouped = defaultdict(list)
+    groups = defaultdict(list)
     for column in sorted(columns.collect(), key=lambda column: column.first_seen):
-        grouped[column.survey_year, column.text_mix].append(column)
-    kept = {name.upper() for name in keep_double}
-    return [WaveShape(*key, _schema(grouped[key], kept)) for key in sorted(grouped, reverse=True)]
+        groups[column.survey_year, column.text_mix].append(column)
+    return groups
 
 
 def _schema(columns: Sequence[Row], keep_double: Collection[str]) -> StructType:
@@ -142,7 +148,8 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
             ROW_NUMBER: pa.array(block.row_numbers),
         }
         lookups = _lookups_by_variable(block.fields["lookups"])
-        for variable, values in decode_variables(block.content, block.variables).items():
+        decoded = decode_variables(block.content, block.width, block.variables)
+        for variable, values in decoded.items():
             name = column_name(variable)
             if variable in lookups:
                 codes, labels = lookups[variable]
@@ -154,8 +161,10 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
             columns[name] = values
         yield columns
 
-    own = blocks.where((F.col("survey_year") == shape.year) & (F.col("text_mix") == shape.text_mix))
-    return map_blocks(own, decode, shape.schema)
+    own = blocks.where(f"survey_year = {shape.year}")
+    if shape.disputed:
+        own = own.where(text_mix({shape.year: shape.disputed}) == shape.text_mix)
+    return map_blocks(own.coalesce(writing_tasks(shape.n_cells)), decode, shape.schema)
 
 
 def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:

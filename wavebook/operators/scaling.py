@@ -15,7 +15,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+def over_all_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to ``spark.default.parallelism`` tasks; for small rows that mean much work."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.numbers import snap_to_zero
 from wavebook.operators.estimates import weighted_sums
-from wavebook.operators.scaling import running_totals
+from wavebook.operators.scaling import over_all_cores, running_totals
 
 NORMAL_95 = 1.96
 CLUSTERS_PER_BLOCK = 2048
@@ -72,8 +72,9 @@ def bootstrap_errors(
     into blocks that are resampled in separate tasks and yet make exactly those draws together.
     """
     numbered = running_totals(_clusters(df, outcome), _STRATUM, ["_psu"], clusters=F.lit(1))
+    placed = numbered.withColumn("block", F.expr(f"(running_clusters - 1) div {block_size}"))
     blocks = (
-        numbered.withColumn("block", F.expr(f"(running_clusters - 1) div {block_size}"))
+        over_all_cores(placed, *_STRATUM, "block")
         .groupBy(*_STRATUM, "total_clusters", "block")
         .agg(F.expr("sort_array(collect_list(struct(_psu, weighted_total, weight_sum))) AS own"))
         .selectExpr(

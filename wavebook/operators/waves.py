@@ -1,11 +1,13 @@
 """The shape of a wave, which is one year's observations, and the union of waves that drift."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.functions.constants import constant
@@ -15,6 +17,12 @@ from wavebook.functions.text import quote_name
 YEAR = "YEAR"
 
 _FLOATING = (FloatType(), DoubleType())
+_LEAST_CELLS_PER_TASK = 2_000_000
+
+
+def writing_tasks(n_cells: int) -> int:
+    """The most tasks worth using to write that many cells; more would only make tiny files."""
+    return n_cells // _LEAST_CELLS_PER_TASK + 1
 
 
 def stored_name(name: str) -> str:
@@ -60,27 +68,35 @@ def as_text(name: str, kind: DataType) -> Column:
     return number_as_text(name) if kind in _FLOATING else F.col(quote_name(name)).cast("string")
 
 
-def unite_by_name(waves: Sequence[DataFrame], order: Sequence[str] | None = None) -> DataFrame:
-    """All rows of all waves, null where a wave lacks a column.
+def common_type(kinds: Collection[DataType]) -> DataType:
+    """The type of a column across waves: text if it is text in any, and double for mixed numbers."""
+    if len(set(kinds)) == 1:
+        return next(iter(kinds))
+    return StringType() if StringType() in kinds else DoubleType()
 
-    Columns come in ``order``, or else as first seen. One that is text in any wave is text in all.
-    """
-    schemas = [{field.name: field.dataType for field in wave.schema} for wave in waves]
-    names = order or list(dict.fromkeys(name for schema in schemas for name in schema))
-    textual = {name for schema in schemas for name, kind in schema.items() if kind == StringType()}
 
-    def align(wave: DataFrame, schema: dict[str, DataType]) -> DataFrame:
+def merge_schemas(schemas: Iterable[Iterable[StructField]]) -> dict[str, DataType]:
+    """Every column of the schemas in the order first seen, with its :func:`common_type`."""
+    seen = defaultdict(list)
+    for field in chain.from_iterable(schemas):
+        seen[field.name].append(field.dataType)
+    return {name: common_type(kinds) for name, kinds in seen.items()}
+
+
+def unite_by_name(waves: Sequence[DataFrame], order: Iterable[str] | None = None) -> DataFrame:
+    """All rows of all waves, null where a wave lacks a column; columns as first seen by default."""
+    types = merge_schemas(wave.schema for wave in waves)
+    united = StructType([StructField(name, types[name]) for name in order or types])
+
+    def align(wave: DataFrame) -> DataFrame:
         retyped = {
-            name: as_text(name, kind)
-            for name, kind in schema.items()
-            if name in textual and kind != StringType()
+            field.name: as_text(field.name, field.dataType)
+            for field in wave.schema
+            if types[field.name] == StringType() != field.dataType
         }
-        columns = [
-            quote_name(name) if name in schema else f"NULL AS {quote_name(name)}" for name in names
-        ]
-        return (wave.withColumns(retyped) if retyped else wave).selectExpr(*columns)
+        return (wave.withColumns(retyped) if retyped else wave).to(united)
 
-    return reduce(DataFrame.union, map(align, waves, schemas))
+    return reduce(DataFrame.union, map(align, waves))
 
 
 def column_or_null(wave: DataFrame, name: str, kind: str) -> Column:
@@ -91,8 +107,12 @@ def column_or_null(wave: DataFrame, name: str, kind: str) -> Column:
 
 def count_labels(wave: DataFrame) -> Column:
     """The number of non-null labels in a row."""
-    labels = [quote_name(name) for name in wave.columns if name.endswith(LABEL_SUFFIX)]
-    return F.expr(f"size(array_compact(array({', '.join(labels)})))")
+    labels = (name for name in wave.columns if name.endswith(LABEL_SUFFIX))
+    terms = [f"int({quote_name(name)} IS NOT NULL)" for name in labels] or ["0"]
+    # Adding in pairs keeps the expression shallow when there are hundreds of labels.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
+    return F.expr(terms[0])
 
 
 def count_filled(waves: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ so a year's or a state's records are never gathered in one task.
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wavebook.functions.questionnaire import (
     FRAME_CHANGE_YEAR,
@@ -86,7 +89,7 @@ def rake_weights(
     """Calibrate the later frame's weights to population counts by iterative proportional fitting.
 
     Records that agree in every margin share a factor, so the fitting runs on those cells, of which
-    a state and year has no more than its targets allow. All passes share one shuffle of the cells.
+    a state and year has no more than its targets allow, however many records it has.
     Records without a positive count for each margin are left out; repeated counts add up.
     """
     margins = margins or default_margins()
@@ -106,11 +109,18 @@ def rake_weights(
         own = own.selectExpr(*STATE_YEAR, f"category AS {name}", f"adults AS {name}_target")
         cells = cells.join(own, [*STATE_YEAR, name])
 
-    fitted = cells.repartition(*STATE_YEAR).withColumn("raked", F.col("initial"))
-    for name in list(margins) * n_passes:
-        category_weight = f"sum(raked) OVER (PARTITION BY survey_year, state_code, {name})"
-        fitted = fitted.withColumn("raked", F.expr(f"raked / {category_weight} * {name}_target"))
-    factors = broadcast_if_small(fitted.selectExpr(*cell, "raked / initial AS factor"))
+    names = list(margins)
+
+    def fit(group: pa.Table) -> pa.Table:
+        initial = raked = group["initial"].to_numpy()
+        members = {name: np.unique(group[name], return_inverse=True)[1] for name in names}
+        wanted = {name: group[f"{name}_target"].to_numpy() for name in names}
+        for name in names * n_passes:
+            raked = raked / np.bincount(members[name], raked)[members[name]] * wanted[name]
+        return group.select(cell).append_column("factor", pa.array(raked / initial))
+
+    schema = StructType([cells.schema[name] for name in cell]).add("factor", "double")
+    factors = broadcast_if_small(cells.groupBy(*STATE_YEAR).applyInArrow(fit, schema))
     return records.join(factors, cell).selectExpr(
         "record_id", *STATE_YEAR, "weight * factor AS raked_weight"
     )

@@ -13,7 +13,7 @@ from wavebook.operators import catalog as tables
 from wavebook.operators.keyed import upsert
 from wavebook.operators.waves import YEAR
 from wavebook.session import checkpoint, empty_frame, local_frame, run_together
-from wavebook.sources.manifest import Years, in_years
+from wavebook.sources.manifest import Years, in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.wave_store import WaveStore
 
@@ -77,8 +77,7 @@ class Catalog:
         The labels, which must have unique keys, are upserted into the stored tables, or with
         ``force`` take their place. The views are registered too. Without a year nothing is built.
         """
-        listed = releases.agg(F.collect_set("survey_year")).first()[0]
-        years = store.years(listed)
+        years = store.years(years_in(releases))
         if not years:
             return []
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavebook.functions.questionnaire import RESPONDENT_KEY, VERSION_ORDER, has_key
+from wavebook.functions.text import quote_name
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.scaling import broadcast_if_small
 from wavebook.session import run_together
-from wavebook.sources.manifest import in_years
+from wavebook.sources.manifest import in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 
 
@@ -27,37 +28,36 @@ class Respondents:
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch. The order of batches and repeats of one, even a failed one, do not matter.
 
-        Only the batch's years are rewritten, and only its respondents are compared.
+        Only the batch's years are rewritten. Keys alone show which respondents have several rows to
+        choose from, and all other rows go straight from the scan to the writer.
         """
         keyed = batch.where(has_key())
-        *_, touched, years = run_together(
+        years = years_in(keyed)
+        rows = keyed.withColumn("n_versions", F.expr("1L"))
+        if self.latest.exists():
+            rows = rows.unionByName(self.latest.read(years))
+        repeats = rows.groupBy(*RESPONDENT_KEY).count().where("count > 1")
+        contested, *_ = run_together(
             batch.sparkSession,
             [
-                lambda: _add_new_records(self.quarantine, batch.where(~has_key())),
+                lambda: broadcast_if_small(repeats.drop("count")),
                 lambda: _add_new_records(self.versions, keyed.select("record_id", *RESPONDENT_KEY)),
-                lambda: broadcast_if_small(keyed.select(*RESPONDENT_KEY).distinct()),
-                lambda: keyed.agg(F.collect_set("survey_year")).first()[0],
+                lambda: _add_new_records(self.quarantine, batch.where(~has_key())),
             ],
         )
-        if self.latest.exists():
-            stored = self.latest.read(years)
-        else:
-            stored = keyed.limit(0).withColumn("n_versions", F.expr("0L"))
 
-        rivals = stored.join(touched, RESPONDENT_KEY, "left_semi").drop("n_versions")
-        winners = last_per_key(keyed.unionByName(rivals), RESPONDENT_KEY, VERSION_ORDER)
+        rivals = rows.join(contested, RESPONDENT_KEY, "left_semi").drop("n_versions")
         counts = (
             in_years(self.versions.read(), years)
-            .join(touched, RESPONDENT_KEY, "left_semi")
+            .join(contested, RESPONDENT_KEY, "left_semi")
             .groupBy(*RESPONDENT_KEY)
             .agg(F.expr("count(*) AS n_versions"))
         )
-        merged = winners.join(counts, RESPONDENT_KEY).unionByName(
-            stored.join(touched, RESPONDENT_KEY, "left_anti")
-        )
-        self.latest.replace(merged.select(*stored.columns).hint("rebalance", "survey_year"), years)
+        winners = last_per_key(rivals, RESPONDENT_KEY, VERSION_ORDER).join(counts, RESPONDENT_KEY)
+        merged = rows.join(contested, RESPONDENT_KEY, "left_anti").unionByName(winners)
+        self.latest.replace(merged.selectExpr(*map(quote_name, rows.columns)), years)
 
 
 def _add_new_records(table: StoredTable, records: DataFrame) -> None:
-    new = records.dropDuplicates(["record_id"])
+    new = records.distinct()
     table.append(new.join(table.read(), "record_id", "left_anti") if table.exists() else new)

@@ -10,8 +10,9 @@ from wavebook.operators.release_waves import (
     RELEASE_ID,
     WaveShape,
     decode_wave,
-    mark_text_mix,
+    file_headers,
     release_lookups,
+    text_mix,
     wave_shapes,
 )
 from wavebook.operators.waves import column_or_null, count_labels
@@ -80,12 +81,11 @@ def load_archives(
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
 
     with scratch_folder(spark, "transport-blocks") as scratch:
-        staged = stage_blocks(
+        blocks = stage_blocks(
             files.select(*carried, content_column(files)), f"{scratch}/blocks", ["survey_year"]
         )
-        blocks = mark_text_mix(staged)
-        attempts = checkpoint(staged_files(blocks).drop("lookups", "variables"))
-        shapes = wave_shapes(blocks, keep_double)
+        headers = checkpoint(file_headers(blocks))
+        shapes = wave_shapes(headers, keep_double)
 
         def write(shape: WaveShape) -> WaveFolder:
             folder = WaveFolder(shape.year, unique_name())
@@ -99,10 +99,14 @@ def load_archives(
             [(*folder, shape.text_mix) for folder, shape in zip(written, shapes)],
             "survey_year smallint, write_batch string, text_mix string",
         )
-        loaded = attempts.where("problem IS NULL").join(placed, ["survey_year", "text_mix"])
-        replaced = {folder.year for folder in written if replace_years}
-        store.commit(written, replaced, loaded.drop("text_mix", "problem"))
-    return attempts.select("release_id", "n_rows", "problem")
+        loaded = (
+            headers.where("problem IS NULL")
+            .withColumn("text_mix", text_mix({shape.year: shape.disputed for shape in shapes}))
+            .join(placed, ["survey_year", "text_mix"])
+            .select("release_id", "survey_year", "label_kind", "n_rows", "write_batch")
+        )
+        store.commit(written, {folder.year for folder in written if replace_years}, loaded)
+    return headers.select("release_id", "n_rows", "problem")
 
 
 def stored_totals(store: WaveStore) -> DataFrame:

@@ -51,6 +51,11 @@ def in_years(df: DataFrame, years: Years) -> DataFrame:
     return df if years is None else df.where(F.col("survey_year").isin(list(years)))
 
 
+def years_in(df: DataFrame) -> list[int]:
+    """The distinct years of the rows. A year has 16 bits, which bounds what is collected."""
+    return [year for (year,) in df.select("survey_year").distinct().collect()]
+
+
 def list_artifacts(
     releases: DataFrame,
     years: Years = None,

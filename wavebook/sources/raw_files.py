@@ -52,7 +52,7 @@ class RawTable(RawFiles):
 
     def with_content(self, present: DataFrame) -> DataFrame:
         contents = self.files.select("file_id", content_column(self.files))
-        return spread(contents.join(present, "file_id"), "release_id")
+        return spread(contents.join(present, "file_id"), "survey_year")
 
 
 class RawFolder(RawFiles):

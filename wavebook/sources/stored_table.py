@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavebook import storage
-from wavebook.functions.text import quote_name
 from wavebook.session import empty_frame, qualify, unique_name
 from wavebook.sources import snapshots
 
@@ -42,7 +41,7 @@ class StoredTable:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows.selectExpr(*map(quote_name, schema.names))
+        return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to those already there."""

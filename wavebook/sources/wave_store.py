@@ -5,20 +5,21 @@ their folder, so a load adds or replaces any number of years at once, or does no
 """
 
 from collections.abc import Collection, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
-from wavebook.operators.waves import YEAR, unite_by_name
+from wavebook.operators.waves import YEAR, merge_schemas, unite_by_name
 from wavebook.session import empty_frame, local_frame, qualify, unique_name
 from wavebook.sources import snapshots
-from wavebook.sources.manifest import Years
+from wavebook.sources.manifest import Years, years_in
 
 ROW_GROUP_ROWS = 50_000
 PARQUET_OPTIONS = {
@@ -90,8 +91,10 @@ class WaveStore:
             )
         written = {"ledger": f"_ledgers/{unique_name()}"}
         ledger.write.parquet(f"{self.root}/{written['ledger']}")
-        superseded = self._ledger(written).where("NOT is_current")
-        return written | {"superseded_years": superseded.agg(F.collect_set("survey_year")).first()[0]}
+        if "ledger" in record:
+            superseded = self._ledger(written).where("NOT is_current")
+            written["superseded_years"] = years_in(superseded)
+        return written
 
     def _ledger(self, record: dict) -> DataFrame:
         if "ledger" not in record:
@@ -135,13 +138,10 @@ class WaveStore:
         return self._columns(self.folders(years))
 
     def _columns(self, folders: Sequence[WaveFolder]) -> dict[int, list[StructField]]:
-        seen: dict[int, dict[str, StructField]] = {}
-        for folder in folders:
-            fields = seen.setdefault(folder.year, {})
-            for field in self.schema(folder):
-                if field.name not in fields or field.dataType == StringType():
-                    fields[field.name] = field
-        return {year: _labels_after_variables(fields) for year, fields in seen.items()}
+        return {
+            year: _labels_after_variables(merge_schemas(map(self.schema, own)))
+            for year, own in groupby(folders, key=lambda folder: folder.year)
+        }
 
     def inventory(self) -> DataFrame:
         """One row per stored year and column. Only footers are read."""
@@ -193,8 +193,8 @@ class WaveStore:
         folders = _folders(record, years)
         if not folders:
             return empty_frame(self.spark, f"{YEAR} smallint")
-        names = [field.name for fields in self._columns(folders).values() for field in fields]
-        return unite_by_name(self._scans(record, folders), list(dict.fromkeys(names)))
+        order = merge_schemas(self._columns(folders).values())
+        return unite_by_name(self._scans(record, folders), order)
 
 
 def _folders(record: dict, years: Years) -> list[WaveFolder]:
@@ -204,6 +204,6 @@ def _folders(record: dict, years: Years) -> list[WaveFolder]:
     return sorted(chosen, key=lambda folder: -folder.year)
 
 
-def _labels_after_variables(fields: dict[str, StructField]) -> list[StructField]:
-    names = (name for variable in fields for name in (variable, label_name(variable)))
-    return [fields[name] for name in dict.fromkeys(names) if name in fields]
+def _labels_after_variables(types: dict[str, DataType]) -> list[StructField]:
+    names = (name for variable in types for name in (variable, label_name(variable)))
+    return [StructField(name, types[name]) for name in dict.fromkeys(names) if name in types]

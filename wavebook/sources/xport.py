@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from wavebook import storage
 from wavebook.session import qualify
@@ -25,6 +25,7 @@ from wavebook.sources.xport_records import (
     count_rows,
     decode_numbers,
     decode_text,
+    last_of_each_name,
     read_header,
     row_bytes,
 )
@@ -37,9 +38,9 @@ _HEADER_SCHEMA = (
     "problem string, n_rows bigint, variables array<struct<"
     "var_name: string, is_text: boolean, position: int, n_bytes: int, var_label: string>>"
 )
-_BLOCK_SCHEMA = f"{_HEADER_SCHEMA}, rows_before bigint, block binary"
+_BLOCK_SCHEMA = f"{_HEADER_SCHEMA}, row_bytes int, rows_before bigint, block binary"
 _HEADER_COLUMNS = ("problem", "n_rows", "variables")
-_BLOCK_COLUMNS = (*_HEADER_COLUMNS, "rows_before", "block")
+_BLOCK_COLUMNS = (*_HEADER_COLUMNS, "row_bytes", "rows_before", "block")
 
 # Columns of decoded observations, by name. A scalar stands for the same value in every row.
 Columns = dict[str, pa.Array | pa.Scalar]
@@ -95,16 +96,18 @@ def header_variables(inspected: DataFrame) -> DataFrame:
 def _cut(content: Content, block_bytes: int) -> Iterator[tuple]:
     # Checksum and last row are only known at the end. Looking there first costs a second
     # inflation, but then no block of a bad file ever leaves the task.
-    [(problem, n_rows, variables)] = _inspect(content)
+    [(problem, n_rows, header)] = _inspect(content)
+    width = row_bytes(header or [])
+    variables = last_of_each_name(header or [])
     if not n_rows:
-        yield problem, n_rows, variables, 0, None
+        yield problem, n_rows, variables, width, 0, None
         return
-    width = row_bytes(variables)
     step = max(block_bytes // width, 1)
     with open_member(content, "data") as member:
         read_header(member)
         for before in range(0, n_rows, step):
-            yield None, n_rows, variables, before, member.read(min(step, n_rows - before) * width)
+            block = member.read(min(step, n_rows - before) * width)
+            yield None, n_rows, variables, width, before, block
 
 
 def stage_blocks(
@@ -127,7 +130,7 @@ def stage_blocks(
 
 def staged_files(blocks: DataFrame) -> DataFrame:
     """What :func:`inspect_archives` would say of the files behind staged blocks."""
-    return blocks.where("rows_before = 0").drop("rows_before", "block")
+    return blocks.where("rows_before = 0").drop("row_bytes", "rows_before", "block")
 
 
 class Block:
@@ -138,7 +141,7 @@ class Block:
         header = (column.to_pylist() for column in self.fields["variables"].values.flatten())
         self.variables = [Variable(*variable) for variable in zip(*header)]
         self.content = self.fields["block"].as_py()
-        self.width = row_bytes(self.variables)
+        self.width = self.fields["row_bytes"].as_py()
         first = self.fields["rows_before"].as_py() + 1
         self.row_numbers = np.arange(first, first + len(self.content) // self.width)
 
@@ -198,9 +201,8 @@ def read_cells(blocks: DataFrame) -> DataFrame:
     return map_blocks(blocks, decode, StructType(carried + cell.fields))
 
 
-def decode_variables(content: bytes, variables: Sequence[Variable]) -> dict:
+def decode_variables(content: bytes, width: int, variables: Sequence[Variable]) -> dict:
     """Each variable's values by name: an Arrow array for text, numpy doubles for numbers."""
-    width = row_bytes(variables)
     numeric = [variable for variable in variables if not variable.is_text]
     numbers = iter(decode_numbers(content, width, numeric))
     return {
@@ -222,17 +224,18 @@ def read_transport(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTE
         width, start, end = row_bytes(variables), stream.tell(), storage.file_size(path)
         stream.seek(max(start, end - width - RECORD_BYTES))
         n_rows = count_rows(end - start, stream.read(), width)
-    is_text = {variable.var_name: variable.is_text for variable in variables}
-    schema = StructType(
-        [StructField(name, StringType() if text else DoubleType()) for name, text in is_text.items()]
-    )
+    variables = last_of_each_name(variables)
+    schema = StructType()
+    for variable in variables:
+        schema.add(variable.var_name, StringType() if variable.is_text else DoubleType())
     step = max(block_bytes // max(width, 1), 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with storage.open_file(path) as stream:
             for before in (row for batch in batches for row in batch["id"].to_pylist()):
                 stream.seek(start + before * width)
-                values = decode_variables(stream.read(min(step, n_rows - before) * width), variables)
+                content = stream.read(min(step, n_rows - before) * width)
+                values = decode_variables(content, width, variables)
                 yield pa.record_batch(
                     {name: pa.array(column, from_pandas=True) for name, column in values.items()}
                 )

@@ -74,6 +74,11 @@ def read_header(stream: BinaryIO) -> list[Variable]:
     return variables
 
 
+def last_of_each_name(variables: Sequence[Variable]) -> list[Variable]:
+    """The variables to decode. Of names that differ only in case, the last stands for all."""
+    return list({variable.var_name: variable for variable in variables}.values())
+
+
 def row_bytes(variables: Sequence[Variable]) -> int:
     """The length of one observation."""
     return sum(variable.n_bytes for variable in variables)

@@ -19,8 +19,8 @@ from wavebook.functions.questionnaire import (
 from wavebook.operators.estimates import weighted_sums
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.labeling import attach_labels
-from wavebook.operators.scaling import broadcast_if_small
-from wavebook.sources.manifest import in_years
+from wavebook.operators.scaling import broadcast_if_small, over_all_cores
+from wavebook.sources.manifest import in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.tables import SCHEMAS
 from wavebook.streaming import streams
@@ -46,6 +46,12 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _gather_years(records: DataFrame) -> DataFrame:
+    """Give each year to an eighth of the tasks, or else every task writes a file for every year."""
+    n_writers = max(records.sparkSession.sparkContext.defaultParallelism // 8, 1)
+    return over_all_cores(records, "survey_year", F.pmod(F.xxhash64("record_id"), F.lit(n_writers)))
+
+
 class LabelledInterviews:
     """Every record exactly once, labelled from its survey year's dictionary and stored by year."""
 
@@ -58,7 +64,7 @@ class LabelledInterviews:
     def start(self, interviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The state holds each record's id; the file sink commits each batch."""
         records = interviews.dropDuplicates(["record_id"])
-        labelled = attach_labels(records, self.dictionary, CODED_VARIABLES)
+        labelled = attach_labels(_gather_years(records), self.dictionary, CODED_VARIABLES)
         writer = labelled.writeStream.format("parquet").partitionBy("survey_year")
         with _state_on_disk(self.spark):
             return streams.start(
@@ -99,8 +105,7 @@ class LivePrevalence:
             # Sorted files let later batches skip other years by their Parquet statistics.
             self.versions.append(batch.sortWithinPartitions(*cell), batch_id)
         touched = broadcast_if_small(batch.select(*cell).distinct())
-        years = batch.agg(F.collect_set("survey_year")).first()[0]
-        history = in_years(self.versions.read(), years).join(touched, cell, "left_semi")
+        history = in_years(self.versions.read(), years_in(batch)).join(touched, cell, "left_semi")
         latest = last_per_key(history, RESPONDENT_KEY, VERSION_ORDER)
         sums = weighted_sums(latest, F.col("outcome"), cell, F.col("weight"))
         if self.estimates.exists():
