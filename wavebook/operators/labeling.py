@@ -37,7 +37,7 @@ def attach_labels(
     The label is null for missing values, unknown codes, sentinels and years without a format.
     """
     bindings = bind_formats(variable_table(df.sparkSession, variables), dictionary)
-    return apply_lookup(df, exact_lookup(bindings, dictionary, sentinels), variables)
+    return Labeler(exact_lookup(bindings, dictionary, sentinels)).label(df, variables)
 
 
 def attach_corrected_labels(
@@ -45,30 +45,32 @@ def attach_corrected_labels(
 ) -> DataFrame:
     """As :func:`attach_labels`, but with explicit formats, true non-answers, ranges and OTHER."""
     bindings = bind_formats(variable_table(df.sparkSession, variables), dictionary, rules)
-    return apply_lookup(df, corrected_lookup(bindings, dictionary, rules), variables)
-
-
-def apply_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    variables: Sequence[str],
-    max_constant_entries: int = MAX_CONSTANT_ENTRIES,
-) -> DataFrame:
-    """Add ``<variable>_lbl`` after each variable from a lookup by ``survey_year``."""
-    tune_for_wide_rows(df.sparkSession)
-    entries, oversized = _collect_small(lookup, max_constant_entries)
-    labelled, columns = df, []
-    for name in df.columns:
-        columns.append(quote_name(name))
-        if name not in variables:
-            continue
-        label = quote_name(label_name(name))
-        if name.upper() in oversized:
-            labelled = join_label(labelled, lookup, name, oversized[name.upper()])
-            columns.append(label)
-        else:
-            columns.append(f"{_constant_label(name, entries[name.upper()])} AS {label}")
-    return labelled.selectExpr(*columns)
+    return Labeler(corrected_lookup(bindings, dictionary, rules)).label(df, variables)
+
+
+class Labeler:
+    """A lookup by ``survey_year``, made ready once for labelling any number of tables."""
+
+    def __init__(self, lookup: DataFrame, max_constant_entries: int = MAX_CONSTANT_ENTRIES):
+        tune_for_wide_rows(lookup.sparkSession)
+        self._lookup = lookup
+        self._entries, self._oversized = _collect_small(lookup, max_constant_entries)
+
+    def label(self, df: DataFrame, variables: Collection[str], year: int | None = None) -> DataFrame:
+        """Add ``<variable>_lbl`` after each variable. Naming the rows' one year shrinks the plan."""
+        labelled, columns = df, []
+        for name in df.columns:
+            columns.append(quote_name(name))
+            if name not in variables:
+                continue
+            variable, label = name.upper(), quote_name(label_name(name))
+            if variable in self._oversized:
+                labelled = join_label(labelled, self._lookup, name, self._oversized[variable])
+                columns.append(label)
+            else:
+                entries = [e for e in self._entries[variable] if year in (None, e.survey_year)]
+                columns.append(f"{_constant_label(name, entries)} AS {label}")
+        return labelled.selectExpr(*columns)
 
 
 def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list[Row]], dict[str, bool]]:

@@ -50,7 +50,8 @@ def register_unified_view(
 
 def materialize(unified: DataFrame, location: str) -> StoredTable:
     """Copy the unified view into a table of its own, in place of any earlier copy there."""
-    table = StoredTable(unified.sparkSession, location, partition_by=YEAR)
+    has_variables = unified.columns != [YEAR]
+    table = StoredTable(unified.sparkSession, location, YEAR if has_variables else None)
     table.replace(unified)
     return table
 

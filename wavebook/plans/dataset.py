@@ -35,26 +35,23 @@ class Dataset:
         years: Years = None,
         force: bool = False,
         keep_double: Collection[str] = (),
+        strict: bool = False,
     ) -> dict[str, DataFrame]:
         """Run every stage for the given years, or all, then catalog all stored years.
 
         Finished work is skipped unless ``force`` is set. An absent or unreadable file stops no
         other release. Returns each stage's report by name.
         """
-        reports = {}
+        parsing = (releases, raw, self.metadata, years, force, self.reports)
+        stages = {
+            "parse_layouts": partial(metadata.parse_layouts, *parsing),
+            "parse_format_labels": partial(metadata.parse_format_labels, *parsing, strict),
+            "parse_comment_labels": partial(metadata.parse_comment_labels, *parsing),
+        }
         if years is not None:
-            reports["unknown_years"] = self._report_unknown_years(releases, years)
-        stages = [metadata.parse_layouts, metadata.parse_format_labels, metadata.parse_comment_labels]
-        arguments = (releases, raw, self.metadata, years, force, self.reports)
-        parsed = run_together(self.spark, (partial(stage, *arguments) for stage in stages))
-        reports.update(zip((stage.__name__ for stage in stages), parsed))
-        reports["load_waves"], _ = run_together(
-            self.spark,
-            [
-                partial(self.load, releases, raw, years, force, keep_double),
-                partial(metadata.backfill_layout_labels, releases, raw, self.metadata, years, False),
-            ],
-        )
+            stages["unknown_years"] = partial(self._report_unknown_years, releases, years)
+        reports = dict(zip(stages, run_together(self.spark, stages.values())))
+        reports["load_waves"] = self.load(releases, raw, years, force, keep_double)
         self.refresh_catalog(releases, force)
         return reports
 
@@ -72,7 +69,7 @@ class Dataset:
         force: bool = False,
         keep_double: Collection[str] = (),
     ) -> DataFrame:
-        """Load data, labelled from the documents in the metadata folder. Returns the report."""
+        """Load data with the stored dictionaries, and fill layout labels from its headers."""
         labelled = in_years(releases, years)
         if force:
             # A document whose source is gone is an earlier extract, which a forced run never uses.
@@ -80,9 +77,17 @@ class Dataset:
         else:
             labelled = labelled.join(self.waves.releases(), "release_id", "left_anti")
         dictionaries = self.metadata.dictionaries(labelled)
-        return load_waves(
-            releases, raw, dictionaries, self.waves, years, force, self.reports, keep_double
+        target = (self.waves, years, force, self.reports, keep_double)
+        report, _ = run_together(
+            self.spark,
+            [
+                lambda: load_waves(releases, raw, dictionaries, *target),
+                lambda: metadata.backfill_layout_labels(
+                    releases, raw, self.metadata, years, verify=False
+                ),
+            ],
         )
+        return report
 
     def refresh_catalog(self, releases: DataFrame, force: bool = False) -> list[int]:
         """Catalog all stored years and register their views. The greatest release wins a key."""

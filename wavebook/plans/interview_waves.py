@@ -1,45 +1,43 @@
 """Store interviews that are already decoded as compact, labelled waves."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wavebook import storage
-from wavebook.functions.codes import label_name
 from wavebook.functions.text import quote_name
-from wavebook.operators.binding import resolve_formats
-from wavebook.operators.labeling import attach_labels
+from wavebook.operators.binding import bind_formats, exact_lookup, resolve_formats, variable_table
+from wavebook.operators.labeling import Labeler
 from wavebook.operators.scaling import spread
-from wavebook.operators.waves import YEAR, compact_types, normalize_wave
+from wavebook.operators.waves import compact_types, normalize_wave
 from wavebook.session import run_together, scratch_folder, unique_name
-from wavebook.sources.manifest import Years, in_years
+from wavebook.sources.manifest import Years, in_years, years_in
 from wavebook.sources.tables import variables_of
 from wavebook.sources.wave_store import WaveFolder, WaveStore
 
-RECORD_ID = "RECORD_ID"
+# Up to this many years, scanning the input once for each costs less than sorting it by year first.
+MAX_RESCANNED_YEARS = 3
 
 
 def plan_wave_columns(
     wave_columns: DataFrame, dictionary: DataFrame, variables: Sequence[str]
-) -> dict[int, list[str]]:
-    """Each year's variables in order, with a label column after those that are bound.
+) -> dict[int, dict[str, bool]]:
+    """Each year's variables in order, and whether each is bound to a format.
 
     Names that are not among ``variables`` are ignored, which bounds what is collected.
     """
+    columns = {name.upper(): name for name in variables}
     listed = (
         wave_columns.groupBy("survey_year", F.upper("var_name").alias("var_name"))
         .agg(F.min("column_id").alias("column_id"))
-        .where(F.col("var_name").isin([name.upper() for name in variables]))
+        .where(F.col("var_name").isin(*columns))
     )
-    plan = defaultdict(list)
-    for column in sorted(resolve_formats(listed, dictionary).collect(), key=lambda c: c.column_id):
-        plan[column.survey_year].append(column.var_name)
-        if column.format_name is not None:
-            plan[column.survey_year].append(label_name(column.var_name))
+    plan = defaultdict(dict)
+    for row in sorted(resolve_formats(listed, dictionary).collect(), key=lambda row: row.column_id):
+        plan[row.survey_year][columns[row.var_name]] = row.format_name is not None
     return plan
 
 
@@ -53,30 +51,45 @@ def write_waves(
 ) -> list[int]:
     """Write the given years, or all, in place of what the store has for them. Returns those years.
 
-    Years have different columns and so need a write each. One pass labels all rows and sorts them
-    into yearly folders first, so the input is scanned once rather than once per year.
+    Years have different columns and so need a write each; these run side by side.
     """
-    spark = store.spark
-    plan = plan_wave_columns(in_years(wave_columns, years), dictionary, variables_of(interviews))
-    needed = {name for names in plan.values() for name in names}
-    variables = [name for name in variables_of(interviews) if name.upper() in needed]
-    bound = [name for name in variables if label_name(name.upper()) in needed]
+    spark, variables = store.spark, variables_of(interviews)
+    dictionary = in_years(dictionary, years)
+    bindings = bind_formats(variable_table(spark, variables), dictionary)
 
-    rows = spread(in_years(interviews, years), "survey_year")
-    rows = rows.selectExpr("survey_year", "record_id", *map(quote_name, variables))
-    labelled = attach_labels(rows, in_years(dictionary, years), bound)
-    waves = normalize_wave(compact_types(labelled, keep_double))
-
-    with scratch_folder(spark, "labelled-interviews") as scratch:
-        waves.write.partitionBy(YEAR).parquet(f"{scratch}/waves")
+    with scratch_folder(spark, "interviews-by-year") as scratch:
+        (found, read_year), plan, labeler = run_together(
+            spark,
+            [
+                lambda: _split_by_year(interviews, years, f"{scratch}/rows"),
+                lambda: plan_wave_columns(in_years(wave_columns, years), dictionary, variables),
+                lambda: Labeler(exact_lookup(bindings, dictionary)),
+            ],
+        )
 
         def write(year: int) -> WaveFolder:
-            own = StructType([waves.schema[name] for name in [RECORD_ID, *plan.get(year, [])]])
-            wave = spark.read.schema(own).parquet(f"{scratch}/waves/{YEAR}={year}")
-            dated = wave.selectExpr(f"smallint({year}) AS {YEAR}", "*")
-            return store.write_folder(WaveFolder(year, unique_name()), dated)
+            rows = read_year(year).selectExpr("survey_year", "record_id", *map(quote_name, plan[year]))
+            bound = [name for name, is_bound in plan[year].items() if is_bound]
+            wave = normalize_wave(compact_types(labeler.label(rows, bound, year), keep_double))
+            return store.write_folder(WaveFolder(year, unique_name()), wave)
 
-        names = storage.list_names(f"{scratch}/waves")
-        found = sorted((int(name.partition("=")[2]) for name in names if "=" in name), reverse=True)
+        found.sort(reverse=True)
         store.commit(run_together(spark, (partial(write, year) for year in found)), found)
     return found
+
+
+def _split_by_year(
+    interviews: DataFrame, years: Years, folder: str
+) -> tuple[list[int], Callable[[int], DataFrame]]:
+    """The wanted years that have rows, and a way to scan one of them."""
+    rows = in_years(interviews, years)
+    if years is not None and len(years) <= MAX_RESCANNED_YEARS:
+        return years_in(rows), lambda year: in_years(rows, [year])
+
+    def read_year(year: int) -> DataFrame:
+        reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+        return reader.parquet(f"{folder}/survey_year={year}")
+
+    spread(rows, "survey_year").write.partitionBy("survey_year").parquet(folder)
+    names = storage.list_names(folder)
+    return [int(name.partition("=")[2]) for name in names if "=" in name], read_year

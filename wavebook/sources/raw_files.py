@@ -71,3 +71,10 @@ class RawFolder(RawFiles):
 
     def with_content(self, present: DataFrame) -> DataFrame:
         return over_all_cores(present).withColumn("file_path", self.path())
+
+
+class SiteMirror(RawFolder):
+    """A copy of the publishers' sites on shared storage, at ``<root>/<host>/<path>``."""
+
+    def path(self) -> Column:
+        return F.concat(F.lit(self.root + "/"), F.expr("substring_index(url, '://', -1)"))
