@@ -26,10 +26,12 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
 }
-_ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.4, -1, 2.9, 7, 9, 77, 88, 99, 1e19, 1e39]
+_ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.4, -1, 2.9]
+_ODD_NUMBERS += [7, 9, 77, 88, 99, 1e19, 1e39]
 _ODD_TEXTS = [None, "", " 2", "02", "3.0", "1e0", "1d", "nan", "-1", "+4", "1e30", "n/a", "7", "é"]
 _LABELS = ["Fair", "Poor", "Good", "FAIR", " fair ", "", None, 'a "b" \\ c\n', "Örrin 😀"]
-_CODES = "1,2,3,4,5,7,9,88,-1,0,01, 2,+3,1 - 4,2-3,3-4,5-2,4-4,-3--1,other,OTHER,BLANK,10".split(",")
+_CODES = "1,2,3,4,5,7,9,88,-1,0,01, 2,+3".split(",")
+_CODES += "1 - 4,2-3,3-4,5-2,4-4,-3--1,other,OTHER,BLANK,10".split(",")
 _EPOCH = datetime(2019, 12, 31, 23, tzinfo=UTC)
 
 
@@ -135,11 +137,12 @@ def _population_targets(chance: random.Random) -> list[dict]:
 
 def _layout_entries(chance: random.Random) -> list[dict]:
     wordings = [None, "", " ", "Diabetes", " DIABETES  told", "diabetes told", "Days"]
+    variables = ["MENTHLTH", "menthlth", "_STATE", "SEX", "_AGEG5YR", "Q", ""]
     scattered = [
         {
             "layout_id": chance.choice([1, 1, 2, 3, -4]),
             "survey_year": chance.choice(YEARS),
-            "var_name": chance.choice(["MENTHLTH", "menthlth", "_STATE", "SEX", "_AGEG5YR", "Q", ""]),
+            "var_name": chance.choice(variables),
             "start_pos": chance.choice([None, -7, 0, 2**31 - 1, *range(1, 60)]),
             "field_length": chance.choice([None, 0, -2, 1, 1, 1, 2, 2, 3, 8, 17, 2**31 - 1]),
             "var_label": chance.choice(wordings),
@@ -222,17 +225,20 @@ def _page(chance: random.Random) -> bytes:
         ["Position", "Var Name", "LEN"],
         *(list("abcdef"[:size]) for size in range(7)),
     ]
-    cells = ["GENHLTH", "sex", "_state", "4X", "A B", "straße", "", "&nbsp;2,048 ", "+3", "-1", "2.0"]
-    cells += ["7", "12", "2147483648", "a<!-- <td> -->b", "1 < 2", html_table(["SUB", 1, 2])]
+    cells = ["GENHLTH", "sex", "_state", "4X", "A B", "straße", "", "&nbsp;2,048 "]
+    cells += ["+3", "-1", "2.0", "7", "12", "2147483648"]
+    cells += ["a<!-- <td> -->b", "1 < 2", html_table(["SUB", 1, 2])]
     rows = [chance.choices(cells, k=chance.randint(0, 6)) for _ in range(60)]
-    rows += [["GENHLTH", "", "", 1, 2], ["SEX", "Sex", "Core", 3, 1], ["SEX", "", 4, 1], [1, "SEX", 1]]
+    rows += [["GENHLTH", "", "", 1, 2], ["SEX", "Sex", "Core", 3, 1]]
+    rows += [["SEX", "", 4, 1], [1, "SEX", 1]]
     page = "<script>'<table><tr>'</script>" + html_table(["decoy"])
     page += html_table(chance.choice(headers), *rows).replace("td>", chance.choice(["TD>", "th>"]))
     return chance.choice([page.encode() + b"\xed\xa0\x80\xe2\x82"] * 8 + [b"<table></table>", b""])
 
 
 def _data(chance: random.Random, release_id: int) -> bytes:
-    kinds = {name: chance.choice(["num"] * 3 + ["char"]) for name in ("_state", "SEQNO", "DISTRICT")}
+    drifting = ("_state", "SEQNO", "DISTRICT")
+    kinds = {name: chance.choice(["num"] * 3 + ["char"]) for name in drifting}
     kinds |= dict.fromkeys(["GenHlth", "SEX", "_LLCPWT", "_FINALWT"], "num")
     variables = [
         (name, kinds[name], chance.randint(4, 8), chance.choice(["", "\xa0", " Café "]))

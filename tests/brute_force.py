@@ -32,8 +32,9 @@ def _files_by_name(folder: str) -> dict:
 
 
 def file_of(folder: str, release: dict, kind: str) -> dict | None:
-    path = release[kind]
-    return _files_by_name(folder).get((release["release_id"], path.split("/")[-1])) if path else None
+    if not release[kind]:
+        return None
+    return _files_by_name(folder).get((release["release_id"], release[kind].split("/")[-1]))
 
 
 def member(content: bytes, wanted: str) -> tuple[str, str | None, bytes | None]:

@@ -43,7 +43,8 @@ class Site:
             (root / f"mirror/a.example/{year}").mkdir(parents=True)
             for name, content in files.values():
                 (root / f"mirror/a.example/{year}/{name}").write_bytes(content)
-        (root / "years.json").write_text(json.dumps({"base_url": "https://a.example", "years": years}))
+        manifest = {"base_url": "https://a.example", "years": years}
+        (root / "years.json").write_text(json.dumps(manifest))
         self.releases = read_manifest(spark, str(root / "years.json"))
         self.raw = RawFolder(spark, str(root / "raw"))
         self.run("land --manifest {0}/years.json --source {0}/mirror --raw {0}/raw")
@@ -84,7 +85,8 @@ def test_a_built_dataset_answers_sql(spark, site, capsys):
     site.run("validate --manifest {0}/years.json --output {0}/out")
     site.run("materialize --output {0}/out --to {0}/copy")
     main(["sql", "--output", f"{site.root}/out", "SELECT max(GENHLTH_lbl) FROM waves"])
-    assert {"mismatch", "not_loaded", "4", "Poor"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    shown = capsys.readouterr().out.replace("|", " ").split()
+    assert {"mismatch", "not_loaded", "4", "Poor"} <= set(shown)
 
 
 def test_problems_are_reported_and_finished_work_is_skipped(site):
@@ -113,7 +115,8 @@ def test_force_rebuilds_only_the_chosen_year_from_its_new_files(spark, site):
 
     site.stage("build --years 2024 --force --strict --keep-double genhlth")
     assert_rows(spark.table("waves_2024"), [(2024, 2024, 1, 1.1, "Don't")])
-    assert_rows(spark.sql("SELECT year, label FROM value_labels"), [(2024, "Don't"), (1995, "Poor")])
+    labels = spark.sql("SELECT year, label FROM value_labels")
+    assert_rows(labels, [(2024, "Don't"), (1995, "Poor")])
     assert untouched and site.written("waves/YEAR=1995/**/*.parquet") == untouched
 
 

@@ -36,7 +36,8 @@ def test_conventional_labels_match_plain_integers_only(spark):
     codes = {"1": "One", "02": "Padded", "7": "Unsure", "101-199": "Range", "OTHER": "Other"}
     dictionary = dictionary_of(spark, {"KIDS": codes})
     dictionary = dictionary.union(dictionary_of(spark, {"KIDS": {"2": "Another year"}}, 2023))
-    labelled = labeling.attach_labels(answers(spark, "kids", [1.9, 2, 7, 150]), dictionary, ["kids"])
+    rows = answers(spark, "kids", [1.9, 2, 7, 150])
+    labelled = labeling.attach_labels(rows, dictionary, ["kids"])
     assert_rows(labelled.drop("survey_year"), [(1.9, "One"), (2, None), (7, None), (150, None)])
 
 
@@ -44,10 +45,11 @@ def test_corrected_labels_take_the_most_specific_entry(spark):
     codes = {"1": None, " 1": "Padded", "02": "Two", "1-9": "Wide", "3 - 5": "Early", "4-6": "Late"}
     dictionary = dictionary_of(spark, {"COUNT": codes | {"other": "Other"}, "KIDS": {"1": "No"}})
     rule = {"var_name": "KIDS", "format_name": "COUNT", "missing_codes": ["8"]}
-    expected = {1: None, 2: "Two", 3: "Early", 4: "Late", 7: "Wide", 8: None, 99: "Other", None: None}
-    labelled = labeling.attach_corrected_labels(
-        answers(spark, "kids", expected), dictionary, table_of(spark, "variable_rules", [rule]), ["kids"]
-    )
+    rules = table_of(spark, "variable_rules", [rule])
+    expected = {2: "Two", 3: "Early", 4: "Late", 7: "Wide", 99: "Other"}
+    expected |= dict.fromkeys([1, 8, None])
+    rows = answers(spark, "kids", expected)
+    labelled = labeling.attach_corrected_labels(rows, dictionary, rules, ["kids"])
     assert_rows(labelled.drop("survey_year"), expected.items())
 
 

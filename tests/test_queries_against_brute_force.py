@@ -311,10 +311,10 @@ def delivered_labels(folder):
 
 
 def test_merge_value_labels(spark, folder):
-    merged = {
-        (row["format_name"], row["survey_year"], row["code"]): (row["code_label"], "unchanged", None)
-        for row in in_entry_order(folder, "code_labels")
-    }
+    merged = {}
+    for row in in_entry_order(folder, "code_labels"):
+        key = (row["format_name"], row["survey_year"], row["code"])
+        merged[key] = (row["code_label"], "unchanged", None)
     for key, (label, doc_id) in delivered_labels(folder).items():
         is_same = key in merged and merged[key][0] == label
         action = "unchanged" if is_same else "updated" if key in merged else "inserted"
@@ -372,7 +372,8 @@ def test_unify_waves(spark, folder):
             return value
         return str(int(value)) if value.is_integer() else str(np.float32(value))
 
-    others = "DISTRICT_lbl SEX SEX_lbl SEXVAR SEXVAR_lbl DIABETE2 DIABETE3 DIABETE4 _FINALWT _LLCPWT"
+    others = "DISTRICT_lbl SEX SEX_lbl SEXVAR SEXVAR_lbl "
+    others += "DIABETE2 DIABETE3 DIABETE4 _FINALWT _LLCPWT"
     expected = [
         (*place, text(row.get("SEQNO")), text(row.get("DISTRICT")), *map(row.get, others.split()))
         for *place, row in observations(folder)

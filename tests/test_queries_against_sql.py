@@ -2,18 +2,22 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql
 from wavebook.queries import catalog, estimates, labels, layouts, quality, raw, waves
 from wavebook.queries.sql import statement
+from wavebook.sources.tables import INTERVIEW_VARIABLES, TEXT_VARIABLES
 
 QUERIES = [
     raw.manifest_artifacts,
     raw.choose_label_source,
     raw.available_waves,
     raw.pending_releases,
+    raw.pending_waves,
     layouts.layout_overlaps,
     layouts.variable_lineage,
     labels.resolve_formats,
+    labels.mask_sentinels,
+    labels.code_key,
     labels.dictionary_drift,
     labels.attach_labels,
     labels.attach_labels_corrected,
@@ -54,3 +58,22 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), folder, statement(query.__name__))
+
+
+def test_preview_shows_the_first_records_with_their_labels(spark, folder):
+    expected = run_sql(folder, "FROM ${attach_labels} ORDER BY record_id LIMIT 5")
+    shown = labels.preview(spark, folder)
+    assert set(INTERVIEW_VARIABLES) < set(shown.columns)
+    assert_rows(shown.select(*expected.columns), expected.fetchall())
+
+
+def test_compact_waves_narrow_all_numbers_but_identifiers(spark, folder):
+    def stored(name):
+        number = f"nullif({name}, 'nan')"
+        narrowed = f"coalesce(try_cast({number} AS FLOAT), {number} * 'inf')"
+        value = number if name in ("seqno", "_psu") else narrowed
+        return f"{name if name in TEXT_VARIABLES else value} AS {name.upper()}"
+
+    columns = ", ".join(map(stored, INTERVIEW_VARIABLES))
+    text = f'SELECT survey_year AS "YEAR", record_id AS RECORD_ID, {columns} FROM interviews'
+    assert_matches_sql(waves.compact_waves(spark, folder), folder, text)

@@ -60,8 +60,8 @@ def test_strict_reading_returns_any_label_that_was_written(spark, labels):
 def test_very_long_blocks_and_lists_are_read_whole(spark, strict):
     entries = "".join(f"{code} = 'Label' /* note */\n" for code in range(50_000))
     listed = ",".join(map(str, range(50_000, 70_000)))
-    found = format_dictionaries(programs(spark, f"VALUE A {entries} {listed}='x';"), ["doc"], strict)
-    assert found.count() == 70_000
+    program = programs(spark, f"VALUE A {entries} {listed}='x';")
+    assert format_dictionaries(program, ["doc"], strict).count() == 70_000
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """The helpers that keep work distributed, and the working space."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -34,12 +35,12 @@ def test_broadcast_depends_on_the_counted_size(spark, n_rows, is_broadcast):
 
 
 def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
-    passes = []
-    monkeypatch.setattr(lineage, "checkpoint", lambda df: passes.append(1) or session.checkpoint(df))
+    passes = Mock(wraps=session.checkpoint)
+    monkeypatch.setattr(lineage, "checkpoint", passes)
     chain = spark.range(1, 2000).selectExpr("id AS node", "id - 1 AS root").where("node != 1500")
     sizes = lineage.connected_components(chain).groupBy("root").count()
     assert_rows(sizes, [(0, 1499), (1500, 499)])
-    assert len(passes) <= 14
+    assert passes.call_count <= 14
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):

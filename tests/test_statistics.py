@@ -214,7 +214,7 @@ def test_imputed_income_keeps_what_was_reported(spark, folder):
     known = """SELECT DISTINCT record_id, hhincome IN (1, 2, 3, 4, 5, 6, 7, 8) IS NOT TRUE AS gap,
                                if(gap, NULL, hhincome)::INT FROM interviews"""
     result = models.impute_income(spark, folder)
-    assert_rows(result.select("record_id", "imputed", "reported"), run_sql(folder, known).fetchall())
+    assert_rows(result.drop("predicted", "income"), run_sql(folder, known).fetchall())
     found = result.toPandas()
     assert found.predicted.between(1, 8).all()
     assert (found.income == found.reported.fillna(found.predicted)).all()
@@ -230,8 +230,8 @@ def test_imputation_never_sees_a_record_s_own_answer(spark):
     def predicted(own_income):
         rows = [{"record_id": i, "hhincome": 4.0, "kids": 0.0} for i in range(1, 40)]
         rows.append({"record_id": 0, "hhincome": own_income, "kids": 1000.0})
-        features = {"telltale": F.col("kids")}
-        result = prediction.impute_scale(table_of(spark, "interviews", rows), "hhincome", 8, features)
+        interviews = table_of(spark, "interviews", rows)
+        result = prediction.impute_scale(interviews, "hhincome", 8, {"telltale": F.col("kids")})
         return result.where("record_id = 0").first().predicted
 
     assert predicted(1.0) == predicted(8.0) == 4
@@ -294,7 +294,8 @@ def test_bridging_removes_a_jump_that_only_coverage_caused(spark):
         weights = {"_finalwt": 1.0, "_llcpwt": 2.0 if year >= 2010 else None}
         return [{**shared, **weights, "genhlth": 4.0 if i < n_cases else 1.0} for i in range(10)]
 
-    rows = people(2009, None, 2) + people(2010, None, 2) + people(2011, 1.0, 2) + people(2011, 2.0, 6)
+    rows = people(2009, None, 2) + people(2010, None, 2)
+    rows += people(2011, 1.0, 2) + people(2011, 2.0, 6)
     adults = {"survey_year": 2011, "margin": "age", "category": 3, "adults": 10}
     series = trends.bridge_eras(
         table_of(spark, "interviews", rows),

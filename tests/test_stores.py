@@ -41,13 +41,15 @@ def test_union_orders_columns_as_first_seen_and_prefers_text(spark, drifting):
     expected = [(2002, 2.0, "07", None), (2001, None, "41", 3.0)]
     views = register_year_views(drifting)
     for united in (drifting.read(), unite_by_name(list(views.values()))):
-        assert united.dtypes == [("YEAR", "smallint"), ("B", "float"), ("A", "string"), ("C", "float")]
+        assert united.schema.simpleString() == "struct<YEAR:smallint,B:float,A:string,C:float>"
         assert_rows(united, expected)
-    assert spark.table("waves_2001").dtypes == [("YEAR", "smallint"), ("C", "float"), ("A", "float")]
+    own = spark.table("waves_2001").schema
+    assert own.simpleString() == "struct<YEAR:smallint,C:float,A:float>"
 
 
 def test_a_filter_on_the_year_prunes_folders(drifting):
-    assert "PartitionFilters: [isnotnull(YEAR" in physical_plan(drifting.read().where("YEAR = 2002"))
+    plan = physical_plan(drifting.read().where("YEAR = 2002"))
+    assert "PartitionFilters: [isnotnull(YEAR" in plan
 
 
 def test_uncommitted_and_replaced_folders_are_never_read(drifting):

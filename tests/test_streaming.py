@@ -84,6 +84,7 @@ def test_a_release_is_relabelled_when_a_better_source_arrives(spark, tmp_path, d
     comments = (3, 1, "reader.sas", b"LABEL SEX='s'; /* 2='WOMAN' */")
     stored = arrive((1, 1, "a.zip", data), (2, 2, "a.zip", data), comments, (4, 9, "a.zip", data))
     assert_rows(stored, [(1, 2, "WOMAN"), (2, 2, None)])
-    assert_rows(arrive((5, 1, "format.sas", b"VALUE SEX 2='Woman';")), [(1, 2, "Woman"), (2, 2, None)])
+    stored = arrive((5, 1, "format.sas", b"VALUE SEX 2='Woman';"))
+    assert_rows(stored, [(1, 2, "Woman"), (2, 2, None)])
     reported = spark.read.parquet(f"{job.reports}/load_releases/*").distinct()
     assert_rows(reported, [(9, "a.zip", "unlisted")])

@@ -3,7 +3,6 @@
 import io
 
 import pandas as pd
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -21,7 +20,8 @@ def archives(spark, *contents):
 
 
 def cells(spark, content, block_bytes=xport.BLOCK_BYTES):
-    blocks = xport.stage_blocks(archives(spark, content), new_folder(spark, "test"), (), block_bytes)
+    folder = new_folder(spark, "test")
+    blocks = xport.stage_blocks(archives(spark, content), folder, block_bytes=block_bytes)
     return xport.read_cells(blocks).orderBy("row_no", "var_name")
 
 

@@ -20,7 +20,7 @@ _OPTIONS = {
     "--manifest": {"required": True, "help": "the releases, as a Parquet table or a JSON document"},
     "--raw": {"required": True, "help": "the raw folders"},
     "--output": {"required": True, "help": "where the dataset is built"},
-    "--source": {"required": True, "help": "a *.parquet table of fetched files, or a site's mirror"},
+    "--source": {"required": True, "help": "a *.parquet table of fetched files, or a site mirror"},
     "--years": {"type": int, "nargs": "+", "help": "the survey years to take (default: all)"},
     "--force": {"action": "store_true", "help": "redo work that is already finished"},
     "--skip-codebook": {"action": "store_true", "help": "leave out the documentation archives"},

@@ -1,5 +1,7 @@
 """Numeric expressions for data in which missing values may be null, NaN or infinite."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,14 @@ def percent_of_count(part: str, whole: str) -> Column:
     return F.expr(f"((2000 * {part} + {whole}) div nullif(2 * {whole}, 0)) / 10D")
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL for a sum, added in pairs so that hundreds of terms still make a shallow expression."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    middle = len(terms) // 2
+    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
+
+
 def snap_to_zero(value: Column) -> Column:
     """Report floating-point noise around zero as exactly 0."""
     return F.when(F.abs(value) <= ZERO_TOLERANCE, 0.0).otherwise(value)

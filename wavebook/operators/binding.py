@@ -80,7 +80,8 @@ def resolve_formats(
 ) -> DataFrame:
     """:func:`bind_formats` for distinct years and variables, keeping the unbound ones."""
     bound = bind_formats(variables, dictionary, rules)
-    return variables.join(bound, ["survey_year", "var_name"], "left").fillna({"bound_by": "unbound"})
+    resolved = variables.join(bound, ["survey_year", "var_name"], "left")
+    return resolved.fillna({"bound_by": "unbound"})
 
 
 def exact_lookup(

@@ -25,7 +25,8 @@ def value_labels(dictionaries: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def merge_value_labels(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert the rows of labels documents, noting each key's ``action`` and winning ``doc_id``."""
-    winners = last_per_key(delivered.select(*VALUE_KEY, "code_label", "doc_id"), VALUE_KEY, ["doc_id"])
+    entries = delivered.select(*VALUE_KEY, "code_label", "doc_id")
+    winners = last_per_key(entries, VALUE_KEY, ["doc_id"])
     before = stored.selectExpr(*VALUE_KEY, "code_label AS old_label", "true AS existed")
     return before.join(winners, VALUE_KEY, "full").selectExpr(
         *VALUE_KEY,

@@ -44,18 +44,19 @@ def comment_entries(
     lose leading zeros, empty labels are dropped, and then a code's last entry wins.
     """
     by_style = F.array(*(find_all("doc_text", STYLES[style], "name", "body") for style in styles))
-    entries = find_all("statement.body", _ENTRY, "code", "label")
+    entries = find_all("body", _ENTRY, "code", "label")
     labelled = (
         over_all_cores(programs, *by)
         .select(*by, F.posexplode(by_style).alias("style_pos", "statements"))
         .selectExpr(*by, "style_pos", "posexplode(statements) AS (index, statement)")
+        .selectExpr("*", "upper(statement.name) AS var_name", "statement.body")
         .select("*", F.posexplode(entries).alias("entry_pos", "entry"))
         .select(
             *by,
             "style_pos",
             F.expr("index + 1 AS statement_pos"),
             F.expr(r"regexp_replace(entry.code, r'\A-?0*(0)\z|\A(-?)0+', '$1$2') AS code"),
-            F.expr("upper(statement.name) AS var_name"),
+            "var_name",
             strip_space(inside_quotes(F.col("entry.label"))).alias("code_label"),
             "entry_pos",
         )

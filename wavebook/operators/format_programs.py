@@ -32,7 +32,7 @@ _OPENING = rf"VALUE{SPACE}++\$?({NAME_CHARACTER}++)"
 _BLOCK_END = rf"(?<!{NAME_CHARACTER})(?:VALUE|RUN|QUIT)(?!{NAME_CHARACTER})"
 _BLOCK = rf"(?i){_OPENING}((?:[^VRQ]++|(?!{_BLOCK_END})[VRQ])*+)"
 _SPEC = rf"{INTEGER}{_GAP}-{_GAP}{INTEGER}|{INTEGER}(?:{_GAP},{_GAP}{INTEGER})*+|{QUOTED}|OTHER"
-_ENTRY = rf"(?i)({_SPEC}){_GAP}={_GAP}({QUOTED})"
+_ENTRY = rf"""(?i)(?=[-0-9'"O])({_SPEC}){_GAP}={_GAP}({QUOTED})"""
 
 # The strict reading: each match starts where the last ended, so strings and comments are respected.
 _STRING = r"""(?:(?:'[^']*+')++|(?:"[^"]*+")++)"""
@@ -45,9 +45,8 @@ _STRICT_ENTRY = rf"""\G((?:[^'"=]++|{_STRING}|=(?!{_GAP}['"]))*+)={_GAP}({_STRIN
 def _strict_blocks(text: str) -> Column:
     uncommented = F.regexp_replace(text, _UP_TO_COMMENT, "$1 ")
     statements = F.regexp_extract_all(uncommented, F.lit(_STATEMENT))
-    return F.flatten(
-        F.transform(statements, lambda statement: find_all(statement, _STRICT_BLOCK, "name", "body"))
-    )
+    blocks = F.transform(statements, lambda one: find_all(one, _STRICT_BLOCK, "name", "body"))
+    return F.flatten(blocks)
 
 
 def _undouble_quotes(quoted: Column) -> Column:
@@ -63,16 +62,17 @@ def format_entries(programs: DataFrame, strict: bool = False) -> DataFrame:
     """
     carried = [name for name in programs.columns if name != "doc_text"]
     blocks = _strict_blocks("doc_text") if strict else find_all("doc_text", _BLOCK, "name", "body")
-    entries = find_all("block.body", _STRICT_ENTRY if strict else _ENTRY, "spec", "label")
+    entries = find_all("body", _STRICT_ENTRY if strict else _ENTRY, "spec", "label")
     unquote = _undouble_quotes if strict else inside_quotes
     return (
         programs.select(*carried, F.posexplode(blocks).alias("block_index", "block"))
-        .select(*carried, "block_index", "block.name", F.posexplode(entries).alias("index", "entry"))
+        .selectExpr(*carried, "block_index", "upper(block.name) AS format_name", "block.body")
+        .select("*", F.posexplode(entries).alias("index", "entry"))
         .select(
             *carried,
             F.expr("block_index + 1 AS block_pos"),
             F.expr("index + 1 AS entry_pos"),
-            F.expr("upper(name) AS format_name"),
+            "format_name",
             strip_space("entry.spec").alias("spec"),
             strip_space(unquote(F.col("entry.label"))).alias("code_label"),
         )

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import BLANK, code_number
+from wavebook.functions.codes import code_key, code_number, code_number_sql
 from wavebook.functions.numbers import percent_of_count
 from wavebook.functions.questionnaire import era_weight
 from wavebook.operators.binding import DICTIONARY_KEY, bind_formats
@@ -33,6 +33,7 @@ def frequency(df: DataFrame, column: str, count: str | None = None) -> DataFrame
     ``count`` names a column that says how many rows each row stands for.
     """
     groups = df.groupBy(column).agg(F.sum(count or F.lit(1)).alias("n_rows"))
+    # One task numbers the groups, of which there are no more than the format has labels.
     largest_first = Window.orderBy(F.desc("n_rows"), F.asc_nulls_last(column))
     return groups.withColumn("sort_pos", F.row_number().over(largest_first))
 
@@ -79,6 +80,12 @@ def preview(df: DataFrame, n_rows: int = 5, order_by: Sequence[str] = ()) -> Dat
     return (df.orderBy(*order_by) if order_by else df).limit(n_rows)
 
 
+def count_keys(df: DataFrame, variables: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` and sums of ``totals`` per year, ``var_name`` and dictionary key, as ``code``."""
+    counts = count_values(df, {name: code_number_sql(name) for name in variables}, totals)
+    return counts.withColumn("code", code_key("value")).drop("value")
+
+
 def codebook(interviews: DataFrame, wave_columns: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rows and weighted percentage of every code of every bound variable in every year."""
     columns = {name.upper(): name for name in variables_of(interviews)}
@@ -87,11 +94,9 @@ def codebook(interviews: DataFrame, wave_columns: DataFrame, dictionary: DataFra
     bound = sorted(bindings.agg(F.collect_set("var_name")).first()[0])
 
     weighted = interviews.withColumn("weight", F.coalesce(era_weight(), F.lit(0.0)))
-    codes = {name: code_number(columns[name]) for name in bound}
-    counts = count_values(weighted, codes, totals=["weight"])
     years = weighted.groupBy("survey_year").agg(F.sum("weight").alias("year_weight"))
     return (
-        counts.withColumn("code", F.coalesce(F.col("value").cast("string"), F.lit(BLANK)))
+        count_keys(weighted, [columns[name] for name in bound], totals=["weight"])
         .join(bindings, ["survey_year", "var_name"])
         .join(dictionary.withColumn("listed", F.lit(True)), DICTIONARY_KEY, "left")
         .join(years, "survey_year")

@@ -16,7 +16,8 @@ Order = Sequence[Column | str]
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:
     others = ", ".join(quote_name(name) for name in df.columns if name not in keys)
-    winners = df.groupBy(*keys).agg(pick(F.expr(f"struct({others})"), F.struct(*order)).alias("won"))
+    won = pick(F.expr(f"struct({others})"), F.struct(*order))
+    winners = df.groupBy(*keys).agg(won.alias("won"))
     return winners.selectExpr(
         *(quote_name(name) if name in keys else f"won.{quote_name(name)}" for name in df.columns)
     )

@@ -6,24 +6,25 @@ shuffled and the same code labels a stream. A variable whose lookup is too large
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.functions.codes import SENTINEL_CODES, code_number, code_number_sql, label_name
 from wavebook.functions.constants import constant_sql
+from wavebook.functions.numbers import sum_sql
 from wavebook.functions.text import quote_name
 from wavebook.operators.binding import bind_formats, corrected_lookup, exact_lookup, variable_table
 from wavebook.operators.keyed import first_per_key
 from wavebook.session import tune_for_wide_rows
 
-# Bounds on what becomes constants. A constant is searched from its start, so beyond some codes in
-# one year of one variable a hash join is the faster way, however little memory they take.
+# Bounds on what becomes constants. A row is compared with its year's codes and with all ranges one
+# by one, so beyond these counts a hash join is the faster way, however little memory they take.
 MAX_CONSTANT_ENTRIES = 100_000
-MAX_CONSTANT_CODES_PER_YEAR = 1000
 MAX_CONSTANT_LABEL_BYTES = 4096
-
-_RANGES_TYPE = "array<struct<low: bigint, high: bigint, label: string>>"
+MAX_CODES_PER_YEAR = 1000
+MAX_RANGES = 32
 
 
 def attach_labels(
@@ -56,8 +57,8 @@ class Labeler:
         self._lookup = lookup
         self._entries, self._oversized = _collect_small(lookup, max_constant_entries)
 
-    def label(self, df: DataFrame, variables: Collection[str], year: int | None = None) -> DataFrame:
-        """Add ``<variable>_lbl`` after each variable. Naming the rows' one year shrinks the plan."""
+    def label(self, df: DataFrame, variables: Sequence[str], year: int | None = None) -> DataFrame:
+        """Add ``<variable>_lbl`` after each variable; ``year`` says that all rows are of one."""
         labelled, columns = df, []
         for name in df.columns:
             columns.append(quote_name(name))
@@ -73,71 +74,98 @@ class Labeler:
         return labelled.selectExpr(*columns)
 
 
-def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list[Row]], dict[str, bool]]:
+class _Entry(NamedTuple):
+    survey_year: int
+    var_name: str
+    low: int
+    high: int
+    precedence: tuple | int
+    code_label: str | None
+    is_long: bool | None
+
+
+def _entries(lookup: DataFrame) -> list[_Entry]:
+    return [_Entry(*row) for row in lookup.select(*_Entry._fields).collect()]
+
+
+def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list], dict[str, bool]]:
     """The entries of the variables within the bounds, and whether each other one has ranges."""
     is_long = f"octet_length(code_label) > {MAX_CONSTANT_LABEL_BYTES}"
     bounded = lookup.withColumns(
         {"is_long": F.expr(is_long), "code_label": F.expr(f"if({is_long}, NULL, code_label)")}
     )
     # One bounded look settles the usual case, in which everything fits.
-    rows, oversized = bounded.limit(limit + 1).collect(), {}
-    codes_per_year = Counter((row.var_name, row.survey_year) for row in rows)
-    is_crowded = max(codes_per_year.values(), default=0) > MAX_CONSTANT_CODES_PER_YEAR
-    if len(rows) > limit or is_crowded or any(row.is_long for row in rows):
+    rows, oversized = _entries(bounded.limit(limit + 1)), {}
+    if len(rows) > limit or not _all_fit(rows):
         oversized = _oversized(bounded, limit)
-        rows = lookup.where(~F.col("var_name").isin(list(oversized))).collect()
+        rows = _entries(bounded.where(~F.col("var_name").isin(list(oversized))))
     entries = defaultdict(list)
     for row in rows:
         entries[row.var_name].append(row)
     return entries, oversized
 
 
+def _all_fit(rows: Sequence[_Entry]) -> bool:
+    codes = Counter((row.var_name, row.survey_year) for row in rows)
+    spans = {(row.var_name, row.low, row.high) for row in rows if row.low < row.high}
+    return (
+        not any(row.is_long for row in rows)
+        and all(n <= MAX_CODES_PER_YEAR for n in codes.values())
+        and all(n <= MAX_RANGES for n in Counter(name for name, _, _ in spans).values())
+    )
+
+
 def _oversized(bounded: DataFrame, room: int) -> dict[str, bool]:
+    by_year = bounded.groupBy("var_name", "survey_year").count()
     sizes = (
-        bounded.groupBy("var_name", "survey_year")
-        .agg(*map(F.expr, ["count(*) AS n", "any(is_long) AS is_long", "any(low < high) AS ranged"]))
-        .groupBy("var_name")
+        bounded.groupBy("var_name")
         .agg(
-            F.expr("sum(n) AS n_entries"),
-            F.expr(f"any(is_long OR n > {MAX_CONSTANT_CODES_PER_YEAR}) AS is_unfit"),
-            F.expr("any(ranged) AS has_ranges"),
+            F.expr("count(*) AS n_entries"),
+            F.expr("any(is_long) AS is_long"),
+            F.expr("count(DISTINCT low, high) FILTER (WHERE low < high) AS n_ranges"),
         )
+        .join(by_year.groupBy("var_name").agg(F.max("count").alias("n_codes")), "var_name")
     )
     oversized = {}
     for size in sorted(sizes.collect(), key=lambda size: size.n_entries):
-        if size.is_unfit or size.n_entries > room:
-            oversized[size.var_name] = size.has_ranges
+        is_slow = size.n_codes > MAX_CODES_PER_YEAR or size.n_ranges > MAX_RANGES
+        if is_slow or size.is_long or size.n_entries > room:
+            oversized[size.var_name] = size.n_ranges > 0
         else:
             room -= size.n_entries
     return oversized
 
 
-def _constant_label(variable: str, entries: Sequence[Row]) -> str:
+def _constant_label(variable: str, entries: Sequence[_Entry]) -> str:
+    """SQL that looks the row's code up among its year's single codes, then among its ranges."""
     if not entries:
         return "string(NULL)"
-    codes, ranges = defaultdict(dict), defaultdict(list)
+    years = range(min(e.survey_year for e in entries), max(e.survey_year for e in entries) + 1)
+    singles, ranges = [{} for _ in years], [[] for _ in years]
     for entry in entries:
         if entry.low == entry.high:
-            codes[entry.survey_year][entry.low] = entry.code_label
-    for entry in sorted((e for e in entries if e.low < e.high), key=lambda e: e.precedence):
-        span = {"low": entry.low, "high": entry.high, "label": entry.code_label}
-        ranges[entry.survey_year].append(span)
-
-    code = code_number_sql(variable)
-    own_codes = _of_own_year(codes, "map<string, string>", "map<bigint, string>")
-    if not ranges:
-        return f"{own_codes}[{code}]"
-    own_ranges = _of_own_year(ranges, _RANGES_TYPE, _RANGES_TYPE)
-    return f"""transform(array({code}), _code -> if(
-        map_contains_key({own_codes}, _code),
-        {own_codes}[_code],
-        get(filter({own_ranges}, span -> span.low <= _code AND _code <= span.high), 0).label))[0]"""
-
-
-def _of_own_year(by_year: dict, json_type: str, value_type: str) -> str:
-    """SQL for the row's entry in a constant. JSON has only text keys, so they are cast."""
-    parsed = constant_sql(by_year, f"map<string, {json_type}>")
-    return f"CAST({parsed} AS map<bigint, {value_type}>)[survey_year]"
+            singles[entry.survey_year - years.start][entry.low] = entry.code_label
+        else:
+            ranges[entry.survey_year - years.start].append(entry)
+
+    code, year = code_number_sql(variable), f"int(survey_year) - {years.start}"
+    # JSON has only text keys, so they are cast.
+    by_text = constant_sql(singles, "array<map<string, string>>")
+    own_singles = f"get(CAST({by_text} AS array<map<bigint, string>>), {year})"
+    if not any(ranges):
+        return f"{own_singles}[{code}]"
+
+    # The ends of all ranges cut the integers into stretches that each have one label per year.
+    cuts = sorted({cut for own in ranges for span in own for cut in (span.low, span.high + 1)})
+    labels = [[None, *(_range_label(own, cut) for cut in cuts)] if own else None for own in ranges]
+    stretch = sum_sql([f"int({code} >= {cut})" for cut in cuts])
+    in_range = f"get({constant_sql(labels, 'array<array<string>>')}, {year})[{stretch}]"
+    return f"if(map_contains_key({own_singles}, {code}), {own_singles}[{code}], {in_range})"
+
+
+def _range_label(ranges: Sequence[_Entry], code: int) -> str | None:
+    holding = [span for span in ranges if span.low <= code <= span.high]
+    return min(holding, key=lambda span: span.precedence).code_label if holding else None
 
 
 def join_label(

@@ -1,14 +1,9 @@
 """Following a question through the years although its variable is renamed or reworded."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import code_number
-from wavebook.functions.constants import constant
 from wavebook.session import checkpoint
-from wavebook.sources.tables import numeric_variables_of
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,8 +39,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    relinked = edges.join(_smallest_roots(edges), "node")
-    return relinked.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return (
+        edges.join(_smallest_roots(edges), "node")
+        .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )
 
 
 def variable_families(layouts: DataFrame) -> DataFrame:
@@ -56,54 +54,14 @@ def variable_families(layouts: DataFrame) -> DataFrame:
             F.expr("min(survey_year) AS first_year"), F.expr("max(survey_year) AS last_year")
         )
     )
+    # Each name is linked only to the smallest name with its wording, not to all that share it.
     hubs = uses.groupBy("wording").agg(F.min("var_name").alias("root"))
-    links = uses.join(hubs, "wording").where("var_name > root").selectExpr("var_name AS node", "root")
+    links = uses.join(hubs, "wording").selectExpr("var_name AS node", "root").where("node > root")
     roots = connected_components(links).withColumnRenamed("node", "var_name")
 
     span = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
     names = uses.groupBy("var_name").agg(*span).join(roots, "var_name", "left")
     members = names.withColumn("family", F.coalesce("root", "var_name"))
     families = members.groupBy("family").agg(F.expr("count(*) AS n_names"), *span)
-    return members.select("var_name", "family").join(families, "family").select(
-        "var_name", *families.columns
-    )
-
-
-def harmonize(interviews: DataFrame, wave_columns: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per record and concept, with the answer from the variable that asked it that year.
-
-    The year's source of a concept is the first of its columns that a rule assigns to the concept.
-    Sources are at most one per year and variable, so they are collected and applied as constants.
-    """
-    columns = {name.upper(): name for name in numeric_variables_of(interviews)}
-    ruled = rules.where(F.col("var_name").isin(list(columns)) & F.col("concept").isNotNull())
-    listed = wave_columns.withColumn("var_name", F.upper("var_name")).join(ruled, "var_name")
-    years_by_source = (
-        listed.groupBy("survey_year", "concept")
-        .agg(F.expr("min_by(var_name, column_id) AS var_name"))
-        .groupBy("var_name")
-        .agg(F.collect_list("survey_year").alias("years"))
-        .join(ruled, "var_name")
-    )
-    sources = years_by_source.collect()
-    positions = defaultdict(list)
-    for position, source in enumerate(sources):
-        for year in source.years:
-            positions[year].append(position)
-
-    def answer(source):
-        code = code_number(columns[source.var_name])
-        missing = constant([c for c in source.missing_codes or () if c is not None], "array<string>")
-        return F.when(~F.array_contains(missing, code.cast("string")), code)
-
-    answers = F.array(*map(answer, sources)).cast("array<bigint>")
-    records = interviews.select("record_id", "survey_year", answers.alias("answers")).distinct()
-    asked = constant(positions, "map<string, array<int>>")[F.expr("string(survey_year)")]
-    position = F.col("position")
-    return records.withColumn("position", F.explode(asked)).select(
-        "record_id",
-        constant([source.concept for source in sources], "array<string>")[position].alias("concept"),
-        "survey_year",
-        constant([source.var_name for source in sources], "array<string>")[position].alias("source_var"),
-        F.expr("answers[position] AS answer_code"),
-    )
+    described = members.select("var_name", "family").join(families, "family")
+    return described.select("var_name", *families.columns)

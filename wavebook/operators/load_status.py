@@ -1,4 +1,4 @@
-"""How far loading has come: which years are ready, what is still to do, and whether counts agree."""
+"""How far loading has come: which years are ready, what is left, and whether counts agree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ def available_years(releases: DataFrame, outputs: DataFrame) -> DataFrame:
     """The years that are in the manifest and have a finished output, with a count of each."""
     listed = releases.groupBy("survey_year").agg(F.expr("count(*) AS n_listed"))
     finished = outputs.where("finished").groupBy("survey_year")
-    return listed.join(finished.agg(F.expr("count(DISTINCT release_id) AS n_stored")), "survey_year")
+    stored = finished.agg(F.expr("count(DISTINCT release_id) AS n_stored"))
+    return listed.join(stored, "survey_year")
 
 
 def rank_by_recency(years: DataFrame) -> DataFrame:
@@ -22,16 +23,30 @@ def rank_by_recency(years: DataFrame) -> DataFrame:
     )
 
 
-def load_queues(with_input: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The releases an incremental and a ``forced`` load would take, newest year first."""
+def _with_attempts(with_input: DataFrame, outputs: DataFrame) -> DataFrame:
     attempts = outputs.groupBy("release_id").agg(
         F.expr("count(*) AS n_attempts"), F.expr("any(finished) AS done")
     )
-    queued = with_input.join(attempts, "release_id", "left").selectExpr(
+    return with_input.join(attempts, "release_id", "left").fillna({"n_attempts": 0, "done": False})
+
+
+def pending_years(with_input: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The years with input that has no finished output: ``n_pending`` of ``n_inputs`` releases."""
+    return (
+        _with_attempts(with_input, outputs)
+        .groupBy("survey_year")
+        .agg(F.expr("count_if(NOT done) AS n_pending"), F.expr("count(*) AS n_inputs"))
+        .where("n_pending > 0")
+    )
+
+
+def load_queues(with_input: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The releases an incremental and a ``forced`` load would take, newest year first."""
+    queued = _with_attempts(with_input, outputs).selectExpr(
         "explode(if(done, array(true), array(false, true))) AS forced",
         "release_id",
         "survey_year",
-        "nvl(n_attempts, 0) AS n_attempts",
+        "n_attempts",
     )
     numbered = running_totals(
         queued, ["forced"], [F.desc("survey_year"), "release_id"], releases=F.lit(1)

@@ -28,8 +28,11 @@ def count_values(df: DataFrame, values: Mapping[str, str], totals: Sequence[str]
     count, which keeps its keys fixed in width.
     """
     tune_for_wide_rows(df.sparkSession)
-    cells = spread(df, "survey_year").selectExpr(
-        "survey_year", *totals, f"posexplode(array({', '.join(values.values())})) AS (pos, value)"
+    # The array gets a projection of its own, as Spark may interpret what is inside a generator.
+    cells = (
+        spread(df, "survey_year")
+        .selectExpr("survey_year", *totals, f"array({', '.join(values.values())}) AS cells")
+        .selectExpr("survey_year", *totals, "posexplode_outer(cells) AS (pos, value)")
     )
     counts = cells.groupBy("survey_year", "pos", "value").agg(
         F.expr("count(*) AS n_rows"), *(F.sum(name).alias(name) for name in totals)
@@ -121,14 +124,14 @@ def approx_distinct_values(interviews: DataFrame, precision_bits: int = 14) -> D
     of 0.8%, and small counts are exact.
     """
     numeric = numeric_variables_of(interviews)
-    values = {
-        name: f"nanvl({quote_name(name)}, NULL)" if name in numeric else quote_name(name)
-        for name in variables_of(interviews)
-    }
-    summary = (
-        "count({0}) AS n_values, "
-        f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {precision_bits}) AS sketch"
-    )
+
+    def hashed(name: str) -> str:
+        value = quote_name(name)
+        is_missing = f"{value} IS NULL OR isnan({value})" if name in numeric else f"{value} IS NULL"
+        return f"if({is_missing}, NULL, xxhash64({value}))"
+
+    values = {name: hashed(name) for name in variables_of(interviews)}
+    summary = f"count({{0}}) AS n_values, hll_sketch_agg({{0}}, {precision_bits}) AS sketch"
     estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values))"
     return (
         summarize_variables(spread(interviews, "survey_year"), ["survey_year"], values, summary)

@@ -1,7 +1,8 @@
 """Labelled waves from staged transport blocks, where every release has its own dictionary.
 
-The dictionaries grow with the releases, so they are never broadcast. Each is joined to its release's
-file and travels with the blocks, which are labelled as they are decoded. No observation is shuffled.
+The dictionaries grow with the releases, so they cannot be constants. Each is joined to its
+release's file and travels with the blocks, which are labelled as they are decoded. That way no
+observation is ever shuffled.
 """
 
 from collections import Counter, defaultdict

@@ -24,8 +24,8 @@ def stratified_sample(
     slice of the hash range shows in which slice each stratum's quota runs out. Lower slices are
     drawn whole and only that one is ranked, so no stratum is ever sorted.
     """
-    lot = F.xxhash64(F.lit(seed), "record_id")
-    lots = checkpoint(records.withColumns({"lot": lot, "slice": F.shiftright(lot, 64 - slice_bits)}))
+    lots = records.withColumn("lot", F.xxhash64(F.lit(seed), "record_id"))
+    lots = checkpoint(lots.withColumn("slice", F.shiftright("lot", 64 - slice_bits)))
     stratum = Window.partitionBy(*strata)
     quotas = (
         lots.groupBy(*strata, "slice")

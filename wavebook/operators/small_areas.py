@@ -83,7 +83,8 @@ def _correct(areas: DataFrame, level: Sequence[str]) -> DataFrame:
         )
     )
     correlation = _intraclass_correlation(groups)
-    corrections = groups.withColumn("trust", F.expr(f"n / (n + {1 / correlation - 1}D)")).selectExpr(
+    trust = F.col("n") / (F.col("n") + 1 / correlation - 1)
+    corrections = groups.withColumn("trust", trust).selectExpr(
         *level,
         "trust",
         f"{_logit('expected + trust * (observed - expected)')} - {_logit('expected')} AS shift",

@@ -11,8 +11,9 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, Struc
 
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.functions.constants import constant
-from wavebook.functions.numbers import number_as_text
+from wavebook.functions.numbers import number_as_text, sum_sql
 from wavebook.functions.text import quote_name
+from wavebook.session import tune_for_wide_rows
 
 YEAR = "YEAR"
 
@@ -51,6 +52,7 @@ def compact_types(df: DataFrame, keep_double: Collection[str] = ()) -> DataFrame
     A float holds about seven digits. That is plenty for codes, but it rounds weights and can make
     serial numbers collide, so name such columns in ``keep_double``.
     """
+    tune_for_wide_rows(df.sparkSession)
     kept = {name.upper() for name in keep_double}
 
     def compact(name: str, kind: str) -> str:
@@ -69,7 +71,7 @@ def as_text(name: str, kind: DataType) -> Column:
 
 
 def common_type(kinds: Collection[DataType]) -> DataType:
-    """The type of a column across waves: text if it is text in any, and double for mixed numbers."""
+    """A column's type across waves: text if it is text in any, and double for mixed numbers."""
     if len(set(kinds)) == 1:
         return next(iter(kinds))
     return StringType() if StringType() in kinds else DoubleType()
@@ -108,11 +110,7 @@ def column_or_null(wave: DataFrame, name: str, kind: str) -> Column:
 def count_labels(wave: DataFrame) -> Column:
     """The number of non-null labels in a row."""
     labels = (name for name in wave.columns if name.endswith(LABEL_SUFFIX))
-    terms = [f"int({quote_name(name)} IS NOT NULL)" for name in labels] or ["0"]
-    # Adding in pairs keeps the expression shallow when there are hundreds of labels.
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    return F.expr(sum_sql([f"int({quote_name(name)} IS NOT NULL)" for name in labels]))
 
 
 def count_filled(waves: DataFrame) -> DataFrame:

@@ -72,19 +72,23 @@ class Catalog:
         variable_labels: DataFrame,
         value_labels: DataFrame,
         force: bool = False,
+        label_years: Years = None,
     ) -> list[int]:
         """Catalog the years that are both stored and in the manifest; returns them, newest first.
 
-        The labels, which must have unique keys, are upserted into the stored tables, or with
-        ``force`` take their place. The views are registered too. Without a year nothing is built.
+        The labels, which must have unique keys, are upserted into the stored tables. With ``force``
+        they take the place of all stored labels of ``label_years``. The views are registered too.
+        Without such a year nothing is built.
         """
         years = store.years(years_in(releases))
         if not years:
             return []
+        replaced = years if label_years is None else label_years
+        kept_years = [year for year in years if not (force and year in replaced)]
 
         def write(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-            if table.exists() and not force:
-                rows = upsert(table.read(), rows, key)
+            if table.exists():
+                rows = upsert(in_years(table.read(), kept_years), rows, key)
             table.replace(in_years(rows, years).sortWithinPartitions(*key))
 
         run_together(
@@ -121,6 +125,10 @@ class Catalog:
         values = self.value_labels.read().toDF("var", "year", "value", "label")
         values.createOrReplaceTempView("value_labels")
 
+    def years(self) -> list[int]:
+        """The cataloged years, newest first."""
+        return self._cataloged()[1] if self.build_info.exists() else []
+
     def _cataloged(self) -> tuple[WaveStore, list[int]]:
         info = self.build_info.read().first()
         return WaveStore(self.spark, info.data_location), info.years_loaded

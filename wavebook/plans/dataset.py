@@ -52,7 +52,7 @@ class Dataset:
             stages["unknown_years"] = partial(self._report_unknown_years, releases, years)
         reports = dict(zip(stages, run_together(self.spark, stages.values())))
         reports["load_waves"] = self.load(releases, raw, years, force, keep_double)
-        self.refresh_catalog(releases, force)
+        self.refresh_catalog(releases, force, years)
         return reports
 
     def _report_unknown_years(self, releases: DataFrame, years: Collection[int]) -> DataFrame:
@@ -89,11 +89,19 @@ class Dataset:
         )
         return report
 
-    def refresh_catalog(self, releases: DataFrame, force: bool = False) -> list[int]:
-        """Catalog all stored years and register their views. The greatest release wins a key."""
-        variables = variable_labels(self.metadata.layouts(releases), ["release_id", "ord"])
-        values = value_labels(self.metadata.dictionaries(releases), ["release_id"])
-        return self.catalog.build(self.waves, releases, variables, values, force)
+    def refresh_catalog(
+        self, releases: DataFrame, force: bool = False, changed: Years = None
+    ) -> list[int]:
+        """Catalog all stored years and register their views. The greatest release wins a key.
+
+        Documents are read only for the ``changed`` years and for those that are new to the catalog.
+        """
+        if changed is not None:
+            changed = {*changed, *(set(self.waves.years()) - set(self.catalog.years()))}
+        owners = in_years(releases, changed)
+        variables = variable_labels(self.metadata.layouts(owners), ["release_id", "ord"])
+        values = value_labels(self.metadata.dictionaries(owners), ["release_id"])
+        return self.catalog.build(self.waves, releases, variables, values, force, changed)
 
     def summary(self, releases: DataFrame) -> DataFrame:
         """Per year with observations: releases, rows found and announced, variables and labels."""

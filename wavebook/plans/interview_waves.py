@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook import storage
 from wavebook.functions.text import quote_name
 from wavebook.operators.binding import bind_formats, exact_lookup, resolve_formats, variable_table
 from wavebook.operators.labeling import Labeler
 from wavebook.operators.scaling import spread
 from wavebook.operators.waves import compact_types, normalize_wave
-from wavebook.session import run_together, scratch_folder, unique_name
+from wavebook.session import run_together, scratch_folder, unique_name, write_partitioned
 from wavebook.sources.manifest import Years, in_years, years_in
 from wavebook.sources.tables import variables_of
 from wavebook.sources.wave_store import WaveFolder, WaveStore
@@ -68,7 +67,8 @@ def write_waves(
         )
 
         def write(year: int) -> WaveFolder:
-            rows = read_year(year).selectExpr("survey_year", "record_id", *map(quote_name, plan[year]))
+            columns = ["survey_year", "record_id", *map(quote_name, plan[year])]
+            rows = read_year(year).selectExpr(*columns)
             bound = [name for name, is_bound in plan[year].items() if is_bound]
             wave = normalize_wave(compact_types(labeler.label(rows, bound, year), keep_double))
             return store.write_folder(WaveFolder(year, unique_name()), wave)
@@ -90,6 +90,5 @@ def _split_by_year(
         reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
         return reader.parquet(f"{folder}/survey_year={year}")
 
-    spread(rows, "survey_year").write.partitionBy("survey_year").parquet(folder)
-    names = storage.list_names(folder)
-    return [int(name.partition("=")[2]) for name in names if "=" in name], read_year
+    names = write_partitioned(spread(rows, "survey_year"), folder, "survey_year")
+    return [int(name.partition("=")[2]) for name in names], read_year

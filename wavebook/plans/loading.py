@@ -22,7 +22,7 @@ from wavebook.sources.manifest import DATA_KIND, Years, in_years, list_artifacts
 from wavebook.sources.raw_files import RawFiles
 from wavebook.sources.reports import write_report
 from wavebook.sources.wave_store import WaveFolder, WaveStore
-from wavebook.sources.xport import stage_blocks, staged_files
+from wavebook.sources.xport import stage_blocks
 
 
 def load_waves(
@@ -43,7 +43,7 @@ def load_waves(
     wanted = in_years(releases, years)
     done = store.releases().where(F.lit(not force)).selectExpr("release_id", "true AS done")
     pending = wanted.join(done, "release_id", "left_anti")
-    archives = raw.present(list_artifacts(pending, kinds=[DATA_KIND]))
+    archives = checkpoint(raw.present(list_artifacts(pending, kinds=[DATA_KIND])))
     attempts = load_archives(archives, raw, dictionaries, store, force, keep_double)
     outcomes = (
         wanted.join(done, "release_id", "left")
@@ -77,7 +77,8 @@ def load_archives(
     spark = store.spark
     if "label_kind" not in archives.columns:
         archives = archives.withColumn("label_kind", F.expr("string(NULL)"))
-    files = raw.with_content(archives.join(release_lookups(dictionaries), "release_id", "left"))
+    lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"))
+    files = raw.with_content(archives.join(lookups, "release_id", "left"))
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
 
     with scratch_folder(spark, "transport-blocks") as scratch:
@@ -112,8 +113,11 @@ def load_archives(
 def stored_totals(store: WaveStore) -> DataFrame:
     """For each release with observations, these and their labels as counted in the stored files."""
     waves = store.read()
-    counted = waves.groupBy(column_or_null(waves, RELEASE_ID, "bigint").alias("release_id")).agg(
-        F.expr("count(*) AS n_rows"), F.sum(count_labels(waves)).alias("n_labels")
+    release_id = column_or_null(waves, RELEASE_ID, "bigint")
+    counted = (
+        waves.select(release_id.alias("release_id"), count_labels(waves).alias("n_labels"))
+        .groupBy("release_id")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(n_labels) AS n_labels"))
     )
     ledger = store.releases().select("release_id", "survey_year", "label_kind")
     return ledger.join(counted, "release_id")

@@ -99,7 +99,7 @@ def parse_format_labels(
     reports: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the dictionary of each release's format program, zipped or plain. Returns the report."""
+    """Write each release's format program, zipped or plain, as a dictionary. Returns the report."""
     render = partial(_render_labels, partial(format_dictionaries, strict=strict))
     listed = list_artifacts(releases, years, FORMAT_KINDS)
     job = _DocumentJob(FORMAT_LABELS, read_programs, render, json_documents.EMPTY_LABELS)
@@ -115,7 +115,7 @@ def parse_comment_labels(
     force: bool = False,
     reports: str | None = None,
 ) -> DataFrame:
-    """Write a dictionary from comments for each release with no format program. Returns the report."""
+    """Write dictionaries from comments where there is no format program. Returns the report."""
     render = partial(_render_labels, comment_dictionaries)
     with_formats = raw.present(list_artifacts(releases, years, FORMAT_KINDS))
     listed = list_artifacts(releases, years, [COMMENT_KIND])
@@ -150,7 +150,8 @@ class _DocumentJob:
         """Write a document for each ``chosen`` file, and say what became of each ``listed`` one."""
         path = folder.path(self.name)
         work = checkpoint(mark_existing(over_all_cores(chosen), path, "has_document"))
-        sources = checkpoint(self.read(raw.with_content(work.where(f"{force} OR NOT has_document"))))
+        due = work if force else work.where("NOT has_document")
+        sources = checkpoint(self.read(raw.with_content(due)))
 
         # An unreadable source gets no document, so the next run tries it again. Only a document
         # from an earlier source, which a forced run must not leave in use, is emptied.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wavebook.functions.codes import label_name
 from wavebook.functions.numbers import nan_as_null
 from wavebook.functions.questionnaire import CODED_VARIABLES, FAIR_OR_POOR_LABELS, LATE_WEIGHT
-from wavebook.operators import binding, drift, frequencies, labeling, lineage
+from wavebook.operators import binding, concepts, drift, frequencies, labeling
 from wavebook.sources.manifest import Years, in_years
 from wavebook.sources.tables import read_table, read_tables
 
@@ -34,6 +34,17 @@ def resolve_formats(spark: SparkSession, folder: str) -> DataFrame:
     return binding.resolve_formats(variables, labels, rules)
 
 
+def mask_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's dictionary as labelling sees it, with no label for the sentinel codes."""
+    return binding.mask_sentinels(yearly_dictionary(spark, folder)).drop("entry_id")
+
+
+def code_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary keys that each coded variable's cells turn into, with their yearly counts."""
+    counts = frequencies.count_keys(read_table(spark, folder, "interviews"), CODED_VARIABLES)
+    return counts.select("survey_year", "var_name", "code", "n_rows")
+
+
 def dictionary_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that appear, vanish or change their meaning between years."""
     return drift.dictionary_drift(yearly_dictionary(spark, folder))
@@ -56,7 +67,7 @@ def attach_labels_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonize_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's answer to every concept, whatever the variable was called that year."""
-    return lineage.harmonize(
+    return concepts.harmonize(
         *read_tables(spark, folder, "interviews", "wave_columns", "variable_rules")
     )
 
@@ -90,6 +101,12 @@ def respondents_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return frequencies.rows_by_year(read_table(spark, folder, "interviews"))
 
 
+def preview(spark: SparkSession, folder: str, n_rows: int = 5) -> DataFrame:
+    """The first few records with all their variables and labels."""
+    first = frequencies.preview(read_table(spark, folder, "interviews"), n_rows, ["record_id"])
+    return labeling.attach_labels(first, yearly_dictionary(spark, folder), CODED_VARIABLES)
+
+
 def valid_responses(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """One year's real answers on general health, with state and weight, for analysis elsewhere."""
     interviews = in_years(read_table(spark, folder, "interviews"), [year])

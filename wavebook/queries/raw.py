@@ -107,3 +107,10 @@ def pending_releases(spark: SparkSession, folder: str) -> DataFrame:
     releases, raw = releases_and_files(spark, folder)
     with_input = raw.present(list_artifacts(releases, kinds=[DATA_KIND]))
     return load_status.load_queues(with_input, read_table(spark, folder, "stored_outputs"))
+
+
+def pending_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """The years that an incremental load has work for."""
+    releases, raw = releases_and_files(spark, folder)
+    with_input = raw.present(list_artifacts(releases, kinds=[DATA_KIND]))
+    return load_status.pending_years(with_input, read_table(spark, folder, "stored_outputs"))

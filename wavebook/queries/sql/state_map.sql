@@ -6,7 +6,8 @@ WITH states AS (
     WHERE weight IS NOT NULL AND diabetes IS NOT NULL AND state_code IS NOT NULL
     GROUP BY ALL
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY survey_year ORDER BY pct DESC)::INT AS state_rank FROM states
+    SELECT *, rank() OVER (PARTITION BY survey_year ORDER BY pct DESC)::INT AS state_rank
+    FROM states
 )
 SELECT *, (1 + 5 * (state_rank - 1) // count(*) OVER (PARTITION BY survey_year))::INT AS map_class
 FROM ranked

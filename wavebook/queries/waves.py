@@ -9,14 +9,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wavebook.functions.numbers import finite
 from wavebook.functions.questionnaire import EARLY_WEIGHT, FRAME_CHANGE_YEAR, LATE_WEIGHT
 from wavebook.operators.dictionaries import release_dictionaries
-from wavebook.operators.waves import YEAR, as_text, column_or_null, count_filled, count_labels
+from wavebook.operators.waves import (
+    YEAR,
+    as_text,
+    column_or_null,
+    compact_types,
+    count_filled,
+    count_labels,
+    normalize_wave,
+)
 from wavebook.plans import cataloging, interview_waves, loading
 from wavebook.queries.labels import yearly_dictionary
 from wavebook.queries.raw import releases_and_files
 from wavebook.session import checkpoint, new_folder
 from wavebook.sources.documents import read_programs
 from wavebook.sources.manifest import Years
-from wavebook.sources.tables import read_tables
+from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveStore
 
 _DRIFTING_COLUMNS = (
@@ -58,6 +66,12 @@ def _observation(waves: DataFrame) -> list[Column]:
     ]
 
 
+def compact_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """All interviews in the names and narrow types of a wave, with serial numbers kept exact."""
+    interviews = read_table(spark, folder, "interviews").drop("received_at")
+    return normalize_wave(compact_types(interviews, keep_double=["seqno", "_psu"]))
+
+
 def write_waves(spark: SparkSession, folder: str, rewrite: Years = (2024,)) -> DataFrame:
     """Store all waves and replace some; gives each stored wave's size, labels and total weight."""
     store = store_interviews(spark, folder)

@@ -54,6 +54,29 @@ def tune_for_wide_rows(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_JIT_METHOD_BYTES)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the user has chosen no value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def write_partitioned(df: DataFrame, folder: str, by: str, **options: str | int) -> list[str]:
+    """Write Parquet by a column of few values to a new folder; returns the subfolders' names.
+
+    Each task keeps a file open per value, which spares it sorting all of its wide rows first.
+    """
+    with default_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "64"}):
+        df.write.options(**options).partitionBy(by).parquet(folder)
+    return [name for name in storage.list_names(folder) if name.startswith(f"{by}=")]
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a table inside the plan, whose size Spark knows and which needs no worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

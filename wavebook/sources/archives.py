@@ -38,6 +38,24 @@ class UnreadableFile(Exception):
     """A file's content is unusable. The message is a short reason that goes into reports."""
 
 
+class StorageFailure(Exception):
+    """Storage failed to deliver bytes. That says nothing about the file, so Spark should retry."""
+
+
+class _Watched:
+    """A stream whose read errors cannot be mistaken for damage to the archive."""
+
+    def __init__(self, stream: BinaryIO):
+        self._read, self.seek, self.tell = stream.read, stream.seek, stream.tell
+        self.seekable = stream.seekable
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._read(size)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+
+
 def _choose_member(archive: zipfile.ZipFile, wanted: str) -> zipfile.ZipInfo:
     for pattern in MEMBER_PATTERNS[wanted]:
         for member in archive.infolist():
@@ -51,7 +69,7 @@ def open_member(content: Content, wanted: str) -> Iterator[BinaryIO]:
     """Stream an archive's wanted member. Damage met while reading raises UnreadableFile too."""
     with open_content(content) as stream:
         try:
-            with zipfile.ZipFile(stream) as archive:
+            with zipfile.ZipFile(_Watched(stream)) as archive:
                 with archive.open(_choose_member(archive, wanted)) as member:
                     yield member
         except _ARCHIVE_ERRORS as error:

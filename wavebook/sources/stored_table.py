@@ -5,8 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wavebook import storage
-from wavebook.session import empty_frame, qualify, unique_name
+from wavebook.session import empty_frame, qualify, unique_name, write_partitioned
 from wavebook.sources import snapshots
 
 
@@ -53,10 +52,12 @@ class StoredTable:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         version = f"table_version={unique_name()}"
         target = f"{self.root}/{version}"
-        rows.write.parquet(target, partitionBy=self.partition_by, compression="zstd")
-        written = [version]
         if self.partition_by:
-            written = [f"{version}/{name}" for name in storage.list_names(target) if "=" in name]
+            names = write_partitioned(rows, target, self.partition_by, compression="zstd")
+            written = [f"{version}/{name}" for name in names]
+        else:
+            rows.write.parquet(target, compression="zstd")
+            written = [version]
         current = snapshots.latest(self.root).get("folders", [])
         kept = [folder for folder in current if not _among(folder, partitions)]
         snapshots.publish(

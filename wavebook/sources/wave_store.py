@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.operators.waves import YEAR, merge_schemas, unite_by_name
-from wavebook.session import empty_frame, local_frame, qualify, unique_name
+from wavebook.session import empty_frame, local_frame, qualify, tune_for_wide_rows, unique_name
 from wavebook.sources import snapshots
 from wavebook.sources.manifest import Years, years_in
 
@@ -29,6 +29,7 @@ PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": ROW_GROUP_ROWS,
 }
 
+_MAX_PADDING = 200
 _BATCH = "write_batch"
 _LEDGER_SCHEMA = (
     f"release_id bigint, survey_year smallint, label_kind string, n_rows bigint, {_BATCH} string, "
@@ -47,6 +48,7 @@ class WaveStore:
     """The yearly Parquet files at ``root`` and the ledger of the releases loaded into them."""
 
     def __init__(self, spark: SparkSession, root: str):
+        tune_for_wide_rows(spark)
         self.spark = spark
         self.root = qualify(spark, root)
         self._schemas: dict[WaveFolder, StructType] = {}
@@ -155,18 +157,18 @@ class WaveStore:
         return local_frame(self.spark, rows, schema).withColumn("is_label", is_label)
 
     def scans(self, years: Years = None) -> list[DataFrame]:
-        """The stored rows with their types untouched, in as few scans as those types allow."""
+        """The stored rows with their types untouched, in a few scans."""
         record = snapshots.latest(self.root)
         return self._scans(record, _folders(record, years))
 
     def _scans(self, record: dict, folders: Sequence[WaveFolder]) -> list[DataFrame]:
-        # Parquet reads an absent column as null, so one scan serves all folders that agree on
-        # the type of every column they share. That keeps the plan small however many there are.
+        # Parquet reads an absent column as null, so folders can share a scan, which keeps the plan
+        # small however many there are.
         groups: list[tuple[dict, list[WaveFolder]]] = []
         for folder in folders:
             own = {field.name: field.dataType for field in self.schema(folder)}
             for types, members in groups:
-                if all(types.get(name, kind) == kind for name, kind in own.items()):
+                if _can_share_scan(types, own):
                     types.update(own)
                     members.append(folder)
                     break
@@ -204,6 +206,12 @@ def _folders(record: dict, years: Years) -> list[WaveFolder]:
     return sorted(chosen, key=lambda folder: -folder.year)
 
 
+def _can_share_scan(one: dict[str, DataType], other: dict[str, DataType]) -> bool:
+    """Whether the types agree, and neither's rows would be padded with a great many nulls."""
+    padding = len(one | other) - min(len(one), len(other))
+    return padding <= _MAX_PADDING and all(one[name] == other[name] for name in one.keys() & other)
+
+
 def _labels_after_variables(types: dict[str, DataType]) -> list[StructField]:
     names = (name for variable in types for name in (variable, label_name(variable)))
     return [StructField(name, types[name]) for name in dict.fromkeys(names) if name in types]

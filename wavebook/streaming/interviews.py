@@ -1,8 +1,5 @@
 """Jobs on arriving interviews. Each keeps its output and its progress below one ``location``."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +17,13 @@ from wavebook.operators.estimates import weighted_sums
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.labeling import attach_labels
 from wavebook.operators.scaling import broadcast_if_small, over_all_cores
+from wavebook.session import default_settings
 from wavebook.sources.manifest import in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.tables import SCHEMAS
 from wavebook.streaming import streams
 
+# State that grows with the records has to live off the heap.
 _DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,19 +32,6 @@ _DISK_STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Jobs started inside keep their state off the heap, unless the user has chosen otherwise."""
-    unset = [name for name in _DISK_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _gather_years(records: DataFrame) -> DataFrame:
     """Give each year to an eighth of the tasks, or else every task writes a file for every year."""
     n_writers = max(records.sparkSession.sparkContext.defaultParallelism // 8, 1)
@@ -66,7 +52,7 @@ class LabelledInterviews:
         records = interviews.dropDuplicates(["record_id"])
         labelled = attach_labels(_gather_years(records), self.dictionary, CODED_VARIABLES)
         writer = labelled.writeStream.format("parquet").partitionBy("survey_year")
-        with _state_on_disk(self.spark):
+        with default_settings(self.spark, _DISK_STATE_SETTINGS):
             return streams.start(
                 writer.options(path=self.data, compression="zstd"), self.progress, interval
             )
