@@ -10,9 +10,14 @@ from wavebook.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "8g",
+        # No job here runs long enough for the optimizing compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -21,9 +21,9 @@ def answers(spark, variable, values):
 
 def test_own_name_comes_before_the_s_prefix(spark):
     dictionary = dictionary_of(spark, dict.fromkeys(["_ZONE", "SZONE", "SAREA"], {"1": "x"}))
-    variables = binding.variable_table(spark, ["_zone", "_area", "area", "zone"])
+    bindings = binding.bind_formats(dictionary)
     expected = [(2024, "_ZONE", "_ZONE", "same_name"), (2024, "_AREA", "SAREA", "s_prefix")]
-    assert_rows(binding.bind_formats(variables, dictionary), expected)
+    assert_rows(bindings.where(binding.among(["_zone", "_area", "area", "zone"])), expected)
 
 
 def test_masking_keeps_the_rows_of_sentinels(spark):
@@ -68,8 +68,7 @@ def test_lookups_beyond_the_limit_are_joined_with_the_same_result(spark, awkward
         spark, awkward, "interviews", "code_labels", "variable_rules"
     )
     variables, dictionary = ["_state", "district", "kids"], binding.current_dictionary(code_labels)
-    bindings = binding.bind_formats(binding.variable_table(spark, variables), dictionary, rules)
-    lookup = binding.corrected_lookup(bindings, dictionary, rules)
+    lookup = binding.corrected_lookup(dictionary, variables, rules)
     rows = interviews.select("record_id", "survey_year", *variables)
     joined = labeling.Labeler(lookup, max_constant_entries=limit).label(rows, variables)
     assert "Join" in physical_plan(joined)

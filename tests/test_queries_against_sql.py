@@ -70,7 +70,7 @@ def test_preview_shows_the_first_records_with_their_labels(spark, folder):
 def test_compact_waves_narrow_all_numbers_but_identifiers(spark, folder):
     def stored(name):
         number = f"nullif({name}, 'nan')"
-        narrowed = f"coalesce(try_cast({number} AS FLOAT), {number} * 'inf')"
+        narrowed = f"coalesce(try_cast({number} AS FLOAT), {number} * 'inf'::DOUBLE)"
         value = number if name in ("seqno", "_psu") else narrowed
         return f"{name if name in TEXT_VARIABLES else value} AS {name.upper()}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan, rows_of
-from wavebook import session, storage
+from wavebook import storage, workspace
 from wavebook.operators import lineage, scaling
 
 
@@ -35,7 +35,7 @@ def test_broadcast_depends_on_the_counted_size(spark, n_rows, is_broadcast):
 
 
 def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
-    passes = Mock(wraps=session.checkpoint)
+    passes = Mock(wraps=workspace.checkpoint)
     monkeypatch.setattr(lineage, "checkpoint", passes)
     chain = spark.range(1, 2000).selectExpr("id AS node", "id - 1 AS root").where("node != 1500")
     sizes = lineage.connected_components(chain).groupBy("root").count()
@@ -44,9 +44,9 @@ def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
-    with pytest.raises(ZeroDivisionError), session.scratch_folder(spark, "test") as folder:
+    with pytest.raises(ZeroDivisionError), workspace.scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(f"{folder}/rows")
-        assert folder.startswith(session.shared_folder(spark))
+        assert folder.startswith(workspace.shared_folder(spark))
         raise ZeroDivisionError
     assert storage.list_names(folder) == []
 
@@ -54,4 +54,4 @@ def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

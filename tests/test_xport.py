@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from tests.files import transport, zip_of
 from tests.support import assert_rows, rows_of
-from wavebook.session import local_frame, new_folder
+from wavebook.session import local_frame
 from wavebook.sources import xport
+from wavebook.workspace import new_folder
 
 NUMBER = ("N", "num", 8)
 

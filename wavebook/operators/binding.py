@@ -1,24 +1,26 @@
 """Which format labels which variable, and what label each code then gets.
 
-A *dictionary* has one row per scope, ``format_name`` and ``code``, with a ``code_label``. Its
-*scope* is the column within which it holds: ``survey_year`` or ``release_id``.
+A *dictionary* has one row per ``survey_year``, ``format_name`` and ``code``, with a ``code_label``.
 
-A *lookup* is a dictionary made ready for data. It has one row per scope, ``var_name`` and interval
+A *lookup* is a dictionary made ready for data. It has one row per year, ``var_name`` and interval
 of codes from ``low`` to ``high``. Of the intervals that hold a code, the least ``precedence`` wins.
 """
 
 import re
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavebook.functions.codes import SENTINEL_CODES, key_number
 from wavebook.operators.keyed import first_per_key, last_per_key
-from wavebook.session import local_frame
 
 DICTIONARY_KEY = ["survey_year", "format_name", "code"]
 
+# The ways in which a variable can get its format, best first.
+BINDINGS = ("explicit", "same_name", "s_prefix")
+_EXPLICIT, _SAME_NAME, _S_PREFIX = range(len(BINDINGS))
+
 _LEAST_CODE, _GREATEST_CODE = -(2**63), 2**63 - 1
 
 
@@ -39,74 +41,68 @@ def mask_sentinels(dictionary: DataFrame, sentinels: Collection[str] = SENTINEL_
     return dictionary.withColumn("code_label", F.when(~is_sentinel, F.col("code_label")))
 
 
-def variable_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """Column names as a table of upper-case ``var_name`` values."""
-    return local_frame(spark, [(name.upper(),) for name in names], "var_name string")
+def among(variables: Iterable[str]) -> Column:
+    """Whether ``var_name`` is the upper-case name of one of these columns."""
+    return F.col("var_name").isin([name.upper() for name in variables])
 
 
-def bind_formats(
-    variables: DataFrame,
-    dictionary: DataFrame,
-    rules: DataFrame | None = None,
-    scope: str = "survey_year",
-) -> DataFrame:
-    """One row per scope and variable that has a format: ``format_name`` and ``bound_by``.
+def offer_by_name(formats: DataFrame) -> DataFrame:
+    """Each row once for every ``var_name`` that its format fits by name, with a ``preference``.
 
-    A rule's explicit format comes first, then the variable's own name, then SX for a variable _X.
-    If ``variables`` has no scope column, its variables are bound in every scope.
+    A format serves the variable of its own name. Failing such a format, SX serves the variable _X.
     """
-    keys = [scope] if scope in variables.columns else []
-    if rules is None:
-        named = variables.withColumn("format_name", F.lit(None).cast("string"))
-    else:
-        named = variables.join(rules.select("var_name", "format_name"), "var_name", "left")
-    candidates = named.selectExpr(
-        *keys,
-        "var_name",
-        """stack(3,
-            1, 'explicit', format_name,
-            2, 'same_name', var_name,
-            3, 's_prefix', if(startswith(var_name, '_'), 'S' || substr(var_name, 2), NULL)
-        ) AS (preference, bound_by, format_name)""",
-    )
-    formats = dictionary.select(scope, "format_name").distinct()
-    offered = candidates.join(formats, [*keys, "format_name"])
-    best = first_per_key(offered, [scope, "var_name"], ["preference"])
-    return best.select(scope, "var_name", "format_name", "bound_by")
+    underscored = "if(startswith(format_name, 'S'), '_' || substr(format_name, 2), NULL)"
+    offers = f"stack(2, format_name, {_SAME_NAME}, {underscored}, {_S_PREFIX})"
+    offered = formats.selectExpr("*", f"{offers} AS (var_name, preference)")
+    return offered.where("var_name IS NOT NULL")
+
+
+def bind_formats(dictionary: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Each year's ``format_name`` and ``bound_by`` for every variable that would have a format.
+
+    A rule's explicit format, in a year that has it, comes before any that fits by name.
+    """
+    formats = dictionary.select("survey_year", "format_name").distinct()
+    offers = offer_by_name(formats)
+    if rules is not None:
+        explicit = rules.selectExpr("format_name", "var_name", f"{_EXPLICIT} AS preference")
+        offers = offers.unionByName(formats.join(explicit, "format_name"))
+    bound_by = F.lit(list(BINDINGS))[F.col("preference")].alias("bound_by")
+    best = first_per_key(offers, ["survey_year", "var_name"], ["preference"])
+    return best.select("survey_year", "var_name", "format_name", bound_by)
 
 
 def resolve_formats(
     variables: DataFrame, dictionary: DataFrame, rules: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`bind_formats` for distinct years and variables, keeping the unbound ones."""
-    bound = bind_formats(variables, dictionary, rules)
-    resolved = variables.join(bound, ["survey_year", "var_name"], "left")
+    """Add the binding, or 'unbound', to rows of ``survey_year`` and upper-case ``var_name``."""
+    resolved = variables.join(bind_formats(dictionary, rules), ["survey_year", "var_name"], "left")
     return resolved.fillna({"bound_by": "unbound"})
 
 
 def exact_lookup(
-    bindings: DataFrame,
-    dictionary: DataFrame,
-    sentinels: Collection[str] = SENTINEL_CODES,
-    scope: str = "survey_year",
+    dictionary: DataFrame, variables: Iterable[str], sentinels: Collection[str] = SENTINEL_CODES
 ) -> DataFrame:
-    """The conventional lookup: only codes written as plain integers match, and sentinels do not."""
-    entries = (
-        mask_sentinels(dictionary, sentinels)
-        .withColumn("low", key_number("code"))
-        .where("low IS NOT NULL AND code_label IS NOT NULL")
-    )
-    return bindings.join(entries, [scope, "format_name"]).selectExpr(
-        scope, "var_name", "low", "low AS high", "0 AS precedence", "code_label"
+    """The conventional lookup: formats fit by name, and plain integers but no sentinels match."""
+    best_format = F.min("preference").over(Window.partitionBy("survey_year", "var_name"))
+    return (
+        offer_by_name(mask_sentinels(dictionary, sentinels))
+        .where(among(variables))
+        .withColumns({"best": best_format, "low": key_number("code")})
+        .where("preference = best AND low IS NOT NULL AND code_label IS NOT NULL")
+        .selectExpr("survey_year", "var_name", "low", "low AS high", "0 precedence", "code_label")
     )
 
 
-def corrected_lookup(bindings: DataFrame, dictionary: DataFrame, rules: DataFrame) -> DataFrame:
+def corrected_lookup(
+    dictionary: DataFrame, variables: Iterable[str], rules: DataFrame
+) -> DataFrame:
     """A lookup under which real answers keep their labels.
 
     A variable's own ``missing_codes`` are masked, or the sentinels if it has no list. Then come the
     exact code, a padded spelling of it, the narrowest range and OTHER; ties go to the latest entry.
     """
+    bindings = bind_formats(dictionary, rules).where(among(variables))
     missing = F.coalesce("missing_codes", F.lit(list(SENTINEL_CODES)))
     masked = (
         bindings.join(rules.select("var_name", "missing_codes"), "var_name", "left")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.codes import code_number
 from wavebook.functions.constants import constant
-from wavebook.sources.tables import numeric_variables_of
+from wavebook.functions.questionnaire import numeric_variables_of
+from wavebook.operators.binding import among
 
 _ANSWERS = "array<struct<concept: string, source_var: string, asked: boolean, code: bigint>>"
 
@@ -30,7 +31,7 @@ def harmonize(interviews: DataFrame, wave_columns: DataFrame, rules: DataFrame)
     Non-answers are null. There is at most one source per numeric column, so they are collected.
     """
     columns = {name.upper(): name for name in numeric_variables_of(interviews)}
-    sources = concept_sources(wave_columns, rules.where(F.col("var_name").isin(*columns))).collect()
+    sources = concept_sources(wave_columns, rules.where(among(columns))).collect()
 
     def answer(source: Row) -> Column:
         code = code_number(columns[source.var_name])

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.codes import code_key, code_number, code_number_sql
 from wavebook.functions.numbers import percent_of_count
-from wavebook.functions.questionnaire import era_weight
-from wavebook.operators.binding import DICTIONARY_KEY, bind_formats
+from wavebook.functions.questionnaire import era_weight, variables_of
+from wavebook.operators.binding import DICTIONARY_KEY, among, bind_formats
 from wavebook.operators.labeling import attach_labels
 from wavebook.operators.profiling import count_values
-from wavebook.session import checkpoint
-from wavebook.sources.tables import variables_of
+from wavebook.workspace import checkpoint
 
 
 def count_labelled(
@@ -90,7 +89,8 @@ def codebook(interviews: DataFrame, wave_columns: DataFrame, dictionary: DataFra
     """Rows and weighted percentage of every code of every bound variable in every year."""
     columns = {name.upper(): name for name in variables_of(interviews)}
     listed = wave_columns.select("survey_year", F.upper("var_name").alias("var_name"))
-    bindings = checkpoint(bind_formats(listed.where(F.col("var_name").isin(*columns)), dictionary))
+    listed = listed.where(among(columns))
+    bindings = checkpoint(bind_formats(dictionary).join(listed, listed.columns, "left_semi"))
     bound = sorted(bindings.agg(F.collect_set("var_name")).first()[0])
 
     weighted = interviews.withColumn("weight", F.coalesce(era_weight(), F.lit(0.0)))

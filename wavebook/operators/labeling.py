@@ -15,7 +15,7 @@ from wavebook.functions.codes import SENTINEL_CODES, code_number, code_number_sq
 from wavebook.functions.constants import constant_sql
 from wavebook.functions.numbers import sum_sql
 from wavebook.functions.text import quote_name
-from wavebook.operators.binding import bind_formats, corrected_lookup, exact_lookup, variable_table
+from wavebook.operators.binding import corrected_lookup, exact_lookup
 from wavebook.operators.keyed import first_per_key
 from wavebook.session import tune_for_wide_rows
 
@@ -37,16 +37,14 @@ def attach_labels(
 
     The label is null for missing values, unknown codes, sentinels and years without a format.
     """
-    bindings = bind_formats(variable_table(df.sparkSession, variables), dictionary)
-    return Labeler(exact_lookup(bindings, dictionary, sentinels)).label(df, variables)
+    return Labeler(exact_lookup(dictionary, variables, sentinels)).label(df, variables)
 
 
 def attach_corrected_labels(
     df: DataFrame, dictionary: DataFrame, rules: DataFrame, variables: Sequence[str]
 ) -> DataFrame:
     """As :func:`attach_labels`, but with explicit formats, true non-answers, ranges and OTHER."""
-    bindings = bind_formats(variable_table(df.sparkSession, variables), dictionary, rules)
-    return Labeler(corrected_lookup(bindings, dictionary, rules)).label(df, variables)
+    return Labeler(corrected_lookup(dictionary, variables, rules)).label(df, variables)
 
 
 class Labeler:

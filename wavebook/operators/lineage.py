@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.session import checkpoint
+from wavebook.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from wavebook.functions.constants import constant
 from wavebook.functions.numbers import category
 from wavebook.functions.questionnaire import RESPONDENT_KEY, has_key
 from wavebook.operators.regression import cross_products, linear_score, symmetric_matrix
-from wavebook.session import checkpoint, tune_for_wide_rows
+from wavebook.session import tune_for_wide_rows
+from wavebook.workspace import checkpoint
 
 MAX_PROFILE_FLAGS = 16
 

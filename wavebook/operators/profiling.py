@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.constants import constant
 from wavebook.functions.numbers import finite_sql
+from wavebook.functions.questionnaire import numeric_variables_of, variables_of
 from wavebook.functions.text import quote_name
 from wavebook.operators.scaling import spread
 from wavebook.session import tune_for_wide_rows
-from wavebook.sources.tables import numeric_variables_of, variables_of
 
 _LARGEST_FLOAT = (2 - 2**-23) * 2.0**127
 

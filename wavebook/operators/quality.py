@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.codes import SENTINEL_CODES, code_number_sql, key_number
 from wavebook.functions.numbers import finite_sql, nan_as_null
-from wavebook.functions.questionnaire import era_weight, has_key, interview_date, state_code
+from wavebook.functions.questionnaire import (
+    era_weight,
+    has_key,
+    interview_date,
+    numeric_variables_of,
+    state_code,
+)
+from wavebook.operators.binding import among
 from wavebook.operators.profiling import count_values, summarize_variables
 from wavebook.operators.scaling import broadcast_if_small
 from wavebook.session import empty_frame, tune_for_wide_rows
-from wavebook.sources.tables import numeric_variables_of
 
 _SENTINEL_NUMBERS = frozenset(int(code) for code in SENTINEL_CODES if code.isdigit())
 
@@ -43,7 +49,7 @@ def _non_answer_codes(interviews: DataFrame, rules: DataFrame) -> dict[str, set[
     """Each numeric variable's listed codes as numbers. At most one rule per column is collected."""
     columns = {name.upper(): name for name in numeric_variables_of(interviews)}
     listed = (
-        rules.where(F.col("var_name").isin(*columns) & F.col("missing_codes").isNotNull())
+        rules.where(among(columns) & F.col("missing_codes").isNotNull())
         .select("var_name", F.explode_outer("missing_codes").alias("code"))
         .groupBy("var_name")
         .agg(F.collect_set(key_number("code")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.numbers import snap_to_zero
 from wavebook.operators.estimates import with_weight
-from wavebook.session import checkpoint, local_frame
+from wavebook.session import local_frame
+from wavebook.workspace import checkpoint
 
 INTERCEPT = "intercept"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavebook.operators.scaling import broadcast_if_small, join_on_groups
-from wavebook.session import checkpoint
+from wavebook.workspace import checkpoint
 
 SLICE_BITS = 12
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavebook import storage
-from wavebook.session import checkpoint
+from wavebook.workspace import checkpoint
 
 # Rows of a few numbers each; this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -58,31 +58,27 @@ def running_totals(
     A plain window would sort each group in one task. Here rows are cut into ranges of similar size,
     each range is summed on its own, and only one subtotal per range is accumulated per group.
     """
-    ranged = checkpoint(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
-    subtotals = ranged.groupBy(*by, "_range").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    running = {name: f"running_{name}" for name in amounts}
+    totals = {name: f"total_{name}" for name in amounts}
+    ranged = df.repartitionByRange(*by, *order).withColumns(
+        {"_range": F.spark_partition_id(), **{running[name]: amounts[name] for name in amounts}}
     )
+    ranged = checkpoint(ranged)
+
     whole_group = Window.partitionBy(*by)
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = subtotals.select(
-        *by,
-        "_range",
-        *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
-        *(F.sum(name).over(earlier_ranges).alias(f"running_{name}") for name in amounts),
+    openings = ranged.groupBy(*by, "_range").agg(
+        *(F.sum(F.sum(running[name])).over(whole_group).alias(totals[name]) for name in amounts),
+        *(F.sum(F.sum(column)).over(earlier_ranges).alias(column) for column in running.values()),
     )
+
+    # Each range gets an opening row that brings forward the sum of the ranges before it.
+    rows = ranged.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*by, "_range")
-        .orderBy(*order)
+        .orderBy(F.asc_nulls_first("_is_row"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = ranged.withColumns(
-        {f"_within_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    )
-    running = {f"running_{n}": F.expr(f"nvl(running_{n}, 0) + _within_{n}") for n in amounts}
-    return (
-        join_on_groups(within, offsets, [*by, "_range"])
-        .withColumns(running)
-        .drop("_range", *(f"_within_{name}" for name in amounts))
-    )
+    results = {column: F.sum(column).over(so_far) for column in running.values()}
+    results |= {column: F.first(column).over(so_far) for column in totals.values()}
+    return rows.withColumns(results).where("_is_row").drop("_range", "_is_row")

@@ -14,7 +14,7 @@ from wavebook.functions.questionnaire import district_code, state_code
 from wavebook.operators.estimates import weighted_sums
 from wavebook.operators.variance import NORMAL_95
 from wavebook.operators.weights import STATE_YEAR
-from wavebook.session import checkpoint
+from wavebook.workspace import checkpoint
 
 # A state over all years and in one year, then a district over all years and in one year.
 LEVELS = (

@@ -12,15 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavebook.functions.questionnaire import (
-    FRAME_CHANGE_YEAR,
-    era_weight,
-    reported_sex,
-    state_code,
-)
+from wavebook.functions.questionnaire import FRAME_CHANGE_YEAR, era_weight, reported_sex, state_code
 from wavebook.operators.estimates import with_weight
 from wavebook.operators.scaling import broadcast_if_small, join_on_groups, running_totals
-from wavebook.session import checkpoint
+from wavebook.workspace import checkpoint
 
 STATE_YEAR = ["survey_year", "state_code"]
 

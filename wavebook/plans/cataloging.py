@@ -12,10 +12,11 @@ from wavebook.functions.text import quote_name
 from wavebook.operators import catalog as tables
 from wavebook.operators.keyed import upsert
 from wavebook.operators.waves import YEAR
-from wavebook.session import checkpoint, empty_frame, local_frame, run_together
-from wavebook.sources.manifest import Years, in_years, years_in
+from wavebook.operators.years import Years, in_years, years_in
+from wavebook.session import empty_frame, local_frame, run_together
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.wave_store import WaveStore
+from wavebook.workspace import checkpoint
 
 VIEW_PREFIX = "waves"
 

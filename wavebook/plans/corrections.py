@@ -7,8 +7,8 @@ from wavebook.functions.questionnaire import RESPONDENT_KEY, VERSION_ORDER, has_
 from wavebook.functions.text import quote_name
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.scaling import broadcast_if_small
+from wavebook.operators.years import Years, in_years, years_in
 from wavebook.session import run_together
-from wavebook.sources.manifest import in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 
 
@@ -37,11 +37,12 @@ class Respondents:
         if self.latest.exists():
             rows = rows.unionByName(self.latest.read(years))
         repeats = rows.groupBy(*RESPONDENT_KEY).count().where("count > 1")
+        versions = keyed.select("record_id", *RESPONDENT_KEY)
         contested, *_ = run_together(
             batch.sparkSession,
             [
                 lambda: broadcast_if_small(repeats.drop("count")),
-                lambda: _add_new_records(self.versions, keyed.select("record_id", *RESPONDENT_KEY)),
+                lambda: _add_new_records(self.versions, versions, years),
                 lambda: _add_new_records(self.quarantine, batch.where(~has_key())),
             ],
         )
@@ -58,6 +59,9 @@ class Respondents:
         self.latest.replace(merged.selectExpr(*map(quote_name, rows.columns)), years)
 
 
-def _add_new_records(table: StoredTable, records: DataFrame) -> None:
+def _add_new_records(table: StoredTable, records: DataFrame, years: Years = None) -> None:
     new = records.distinct()
-    table.append(new.join(table.read(), "record_id", "left_anti") if table.exists() else new)
+    if table.exists():
+        new = new.join(in_years(table.read(), years), "record_id", "left_anti")
+    # Sorted files let later batches skip other years by their Parquet statistics.
+    table.append(new.sortWithinPartitions("survey_year"))

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavebook.operators.catalog import value_labels, variable_labels
-from wavebook.operators.release_waves import ORIGIN_COLUMNS
+from wavebook.operators.years import Years, in_years
 from wavebook.plans import metadata
 from wavebook.plans.cataloging import Catalog
 from wavebook.plans.loading import load_waves
-from wavebook.session import local_frame, qualify, run_together
-from wavebook.sources.manifest import Years, in_years
+from wavebook.session import local_frame, run_together
 from wavebook.sources.raw_files import RawFiles
+from wavebook.sources.release_waves import ORIGIN_COLUMNS
 from wavebook.sources.reports import write_report
 from wavebook.sources.wave_store import WaveStore
+from wavebook.workspace import qualify
 
 
 class Dataset:

@@ -7,15 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavebook.functions.questionnaire import variables_of
 from wavebook.functions.text import quote_name
-from wavebook.operators.binding import bind_formats, exact_lookup, resolve_formats, variable_table
+from wavebook.operators.binding import among, exact_lookup, resolve_formats
 from wavebook.operators.labeling import Labeler
 from wavebook.operators.scaling import spread
 from wavebook.operators.waves import compact_types, normalize_wave
-from wavebook.session import run_together, scratch_folder, unique_name, write_partitioned
-from wavebook.sources.manifest import Years, in_years, years_in
-from wavebook.sources.tables import variables_of
+from wavebook.operators.years import Years, in_years, years_in
+from wavebook.session import run_together
+from wavebook.sources.stored_table import write_partitioned
 from wavebook.sources.wave_store import WaveFolder, WaveStore
+from wavebook.workspace import scratch_folder, unique_name
 
 # Up to this many years, scanning the input once for each costs less than sorting it by year first.
 MAX_RESCANNED_YEARS = 3
@@ -32,7 +34,7 @@ def plan_wave_columns(
     listed = (
         wave_columns.groupBy("survey_year", F.upper("var_name").alias("var_name"))
         .agg(F.min("column_id").alias("column_id"))
-        .where(F.col("var_name").isin(*columns))
+        .where(among(variables))
     )
     plan = defaultdict(dict)
     for row in sorted(resolve_formats(listed, dictionary).collect(), key=lambda row: row.column_id):
@@ -54,7 +56,6 @@ def write_waves(
     """
     spark, variables = store.spark, variables_of(interviews)
     dictionary = in_years(dictionary, years)
-    bindings = bind_formats(variable_table(spark, variables), dictionary)
 
     with scratch_folder(spark, "interviews-by-year") as scratch:
         (found, read_year), plan, labeler = run_together(
@@ -62,7 +63,7 @@ def write_waves(
             [
                 lambda: _split_by_year(interviews, years, f"{scratch}/rows"),
                 lambda: plan_wave_columns(in_years(wave_columns, years), dictionary, variables),
-                lambda: Labeler(exact_lookup(bindings, dictionary)),
+                lambda: Labeler(exact_lookup(dictionary, variables)),
             ],
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavebook import storage
-from wavebook.session import checkpoint
+from wavebook.operators.years import Years
 from wavebook.sources.files import (
     Content,
     content_column,
@@ -15,9 +15,10 @@ from wavebook.sources.files import (
     measure,
     open_content,
 )
-from wavebook.sources.manifest import Years, list_artifacts
+from wavebook.sources.manifest import list_artifacts
 from wavebook.sources.raw_files import RawFiles, RawFolder
 from wavebook.sources.reports import write_report
+from wavebook.workspace import checkpoint
 
 
 def _land(content: Content, target: str, already_there: bool, force: bool) -> list[tuple]:

@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.operators.release_waves import (
+from wavebook.operators.waves import column_or_null, count_labels
+from wavebook.operators.years import Years, in_years
+from wavebook.session import local_frame, run_together
+from wavebook.sources.files import content_column
+from wavebook.sources.manifest import DATA_KIND, list_artifacts
+from wavebook.sources.raw_files import RawFiles
+from wavebook.sources.release_waves import (
     RELEASE_ID,
     WaveShape,
     decode_wave,
@@ -15,14 +21,10 @@ from wavebook.operators.release_waves import (
     text_mix,
     wave_shapes,
 )
-from wavebook.operators.waves import column_or_null, count_labels
-from wavebook.session import checkpoint, local_frame, run_together, scratch_folder, unique_name
-from wavebook.sources.files import content_column
-from wavebook.sources.manifest import DATA_KIND, Years, in_years, list_artifacts
-from wavebook.sources.raw_files import RawFiles
 from wavebook.sources.reports import write_report
 from wavebook.sources.wave_store import WaveFolder, WaveStore
 from wavebook.sources.xport import stage_blocks
+from wavebook.workspace import checkpoint, scratch_folder, unique_name
 
 
 def load_waves(
@@ -80,11 +82,14 @@ def load_archives(
     lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"))
     files = raw.with_content(archives.join(lookups, "release_id", "left"))
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
+    files = files.select(*carried, content_column(files))
+    if "file_path" in files.columns:
+        # Paths are cheap to sort, and a task with few years stages few files.
+        tasks = spark.sparkContext.defaultParallelism
+        files = checkpoint(files).repartitionByRange(tasks, "survey_year", "release_id")
 
     with scratch_folder(spark, "transport-blocks") as scratch:
-        blocks = stage_blocks(
-            files.select(*carried, content_column(files)), f"{scratch}/blocks", ["survey_year"]
-        )
+        blocks = stage_blocks(files, f"{scratch}/blocks", ["survey_year"])
         headers = checkpoint(file_headers(blocks))
         shapes = wave_shapes(headers, keep_double)
 

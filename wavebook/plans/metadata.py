@@ -11,7 +11,7 @@ from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries
 from wavebook.operators.layouts import backfill_labels, layout_fields
 from wavebook.operators.scaling import over_all_cores
-from wavebook.session import checkpoint, qualify
+from wavebook.operators.years import Years, in_years
 from wavebook.sources import json_documents
 from wavebook.sources.documents import read_programs
 from wavebook.sources.files import mark_existing, write_files
@@ -21,14 +21,13 @@ from wavebook.sources.manifest import (
     DATA_KIND,
     FORMAT_KINDS,
     LAYOUT_KIND,
-    Years,
     best_label_source,
-    in_years,
     list_artifacts,
 )
 from wavebook.sources.raw_files import RawFiles
 from wavebook.sources.reports import write_report
 from wavebook.sources.xport import header_variables, inspect_archives
+from wavebook.workspace import checkpoint, qualify
 
 LAYOUT = "layout"
 FORMAT_LABELS = "format_labels"

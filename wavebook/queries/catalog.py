@@ -13,10 +13,10 @@ from wavebook.plans.landing import land_raw_files
 from wavebook.queries.documents import parsed_label_documents, parsed_layout_documents
 from wavebook.queries.raw import releases_and_files
 from wavebook.queries.waves import store_interviews
-from wavebook.session import new_folder
 from wavebook.sources.json_documents import label_rows, layout_rows
 from wavebook.sources.raw_files import RawFolder
 from wavebook.sources.tables import read_table, read_tables
+from wavebook.workspace import new_folder
 
 
 def _variable_labels(spark: SparkSession, folder: str) -> DataFrame:

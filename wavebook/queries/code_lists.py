@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wavebook.operators import comment_programs, format_programs
 from wavebook.plans import metadata
 from wavebook.queries.raw import files_named, releases_and_files
-from wavebook.session import new_folder
 from wavebook.sources.documents import PROGRAM_EXTENSIONS, decode_programs
+from wavebook.workspace import new_folder
 
 _DICTIONARY_COLUMNS = ["release_id", "format_name", "code", "survey_year", "code_label"]
 

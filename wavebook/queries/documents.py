@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wavebook.operators.binding import current_dictionary
 from wavebook.operators.scaling import spread
-from wavebook.session import new_folder
 from wavebook.sources import json_documents
 from wavebook.sources.files import write_files
 from wavebook.sources.reports import report_problems
 from wavebook.sources.tables import read_table
+from wavebook.workspace import new_folder
 
 
 def parsed_label_documents(spark: SparkSession, folder: str) -> DataFrame:

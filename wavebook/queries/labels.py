@@ -7,7 +7,7 @@ from wavebook.functions.codes import label_name
 from wavebook.functions.numbers import nan_as_null
 from wavebook.functions.questionnaire import CODED_VARIABLES, FAIR_OR_POOR_LABELS, LATE_WEIGHT
 from wavebook.operators import binding, concepts, drift, frequencies, labeling
-from wavebook.sources.manifest import Years, in_years
+from wavebook.operators.years import Years, in_years
 from wavebook.sources.tables import read_table, read_tables
 
 

@@ -8,8 +8,8 @@ from wavebook.functions.questionnaire import state_code
 from wavebook.operators import profiling, quality
 from wavebook.plans.corrections import Respondents
 from wavebook.plans.screening import ScreenedInterviews
-from wavebook.session import new_folder
 from wavebook.sources.tables import read_table, read_tables
+from wavebook.workspace import new_folder
 
 
 def validate_interviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from wavebook.functions.text import has_extension
 from wavebook.operators import drift, load_status
 from wavebook.operators.scaling import spread
 from wavebook.plans import landing
-from wavebook.session import new_folder
 from wavebook.sources import xport
 from wavebook.sources.archives import describe_members
 from wavebook.sources.documents import decode_by_extension
@@ -14,6 +13,7 @@ from wavebook.sources.manifest import DATA_KIND, list_artifacts
 from wavebook.sources.raw_files import RawFolder, RawTable
 from wavebook.sources.reports import report_problems
 from wavebook.sources.tables import read_table, read_tables
+from wavebook.workspace import new_folder
 
 
 def releases_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, RawTable]:

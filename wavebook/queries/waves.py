@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wavebook.functions.numbers import finite
 from wavebook.functions.questionnaire import EARLY_WEIGHT, FRAME_CHANGE_YEAR, LATE_WEIGHT
-from wavebook.operators.dictionaries import release_dictionaries
 from wavebook.operators.waves import (
     YEAR,
     as_text,
@@ -18,14 +17,15 @@ from wavebook.operators.waves import (
     count_labels,
     normalize_wave,
 )
+from wavebook.operators.years import Years
 from wavebook.plans import cataloging, interview_waves, loading
+from wavebook.plans.dictionaries import release_dictionaries
 from wavebook.queries.labels import yearly_dictionary
 from wavebook.queries.raw import releases_and_files
-from wavebook.session import checkpoint, new_folder
 from wavebook.sources.documents import read_programs
-from wavebook.sources.manifest import Years
 from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveStore
+from wavebook.workspace import checkpoint, new_folder
 
 _DRIFTING_COLUMNS = (
     "seqno string, district string, district_lbl string, sex float, sex_lbl string, sexvar float, "

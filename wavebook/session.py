@@ -1,12 +1,8 @@
-"""The Spark session and the working space that jobs share with their executors."""
+"""The Spark session: its settings, tiny tables within it, and jobs side by side."""
 
-import posixpath
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,13 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wavebook import storage
-
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
 
-_CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_JIT_METHOD_BYTES = 8000
 
@@ -35,6 +28,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -67,16 +62,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def write_partitioned(df: DataFrame, folder: str, by: str, **options: str | int) -> list[str]:
-    """Write Parquet by a column of few values to a new folder; returns the subfolders' names.
-
-    Each task keeps a file open per value, which spares it sorting all of its wide rows first.
-    """
-    with default_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "64"}):
-        df.write.options(**options).partitionBy(by).parquet(folder)
-    return [name for name in storage.list_names(folder) if name.startswith(f"{by}=")]
-
-
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a table inside the plan, whose size Spark knows and which needs no worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,54 +74,6 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Give a path the cluster's default file system, so that it means the same to every reader."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    filesystem = location.getFileSystem(context._jsc.hadoopConfiguration())
-    return filesystem.makeQualified(location).toString()
-
-
-def unique_name() -> str:
-    """A name for one run's output; names sort by their time of creation."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(_CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
-            raise ValueError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wavebook-"))
-    return qualify(spark, folder or posixpath.dirname(context.getCheckpointDir()))
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{unique_name()}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder in the shared folder, and remove it again when the block ends."""
-    folder = new_folder(spark, purpose)
-    filesystem, made_here = storage.locate(folder)
-    filesystem.create_dir(made_here)
-    try:
-        yield folder
-    finally:
-        filesystem.delete_dir(made_here)
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side. The first failure cancels those not yet begun."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

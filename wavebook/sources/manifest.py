@@ -1,11 +1,12 @@
 """The manifest: which releases exist and which files each of them publishes."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavebook.operators.keyed import first_per_key
+from wavebook.operators.years import Years, in_years
 from wavebook.sources.tables import SCHEMAS
 
 DATA_KIND = "xpt_zip"
@@ -18,9 +19,6 @@ FORMAT_KINDS = ("format_zip", "format_sas")
 LABEL_KINDS = (*FORMAT_KINDS, COMMENT_KIND)
 ALL_KINDS = (DATA_KIND, *LABEL_KINDS, LAYOUT_KIND, CODEBOOK_KIND)
 
-# A choice of survey years; None means all.
-Years = Collection[int] | None
-
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read the releases from a Parquet table, or from a JSON document with one release per year.
@@ -46,16 +44,6 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def in_years(df: DataFrame, years: Years) -> DataFrame:
-    """The rows of the given years, or all rows if ``years`` is None."""
-    return df if years is None else df.where(F.col("survey_year").isin(list(years)))
-
-
-def years_in(df: DataFrame) -> list[int]:
-    """The distinct years of the rows. A year has 16 bits, which bounds what is collected."""
-    return [year for (year,) in df.select("survey_year").distinct().collect()]
-
-
 def list_artifacts(
     releases: DataFrame,
     years: Years = None,

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavebook.operators.scaling import over_all_cores, spread
-from wavebook.session import qualify
 from wavebook.sources.files import content_column, mark_existing
 from wavebook.sources.manifest import LABEL_KINDS, best_label_source, list_artifacts
+from wavebook.workspace import qualify
 
 FILE_KEY = ["release_id", "file_name"]
 

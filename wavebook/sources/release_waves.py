@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, ShortType, String
 from wavebook.functions.codes import NUMBER_PATTERN, SENTINEL_CODES, key_number, label_name
 from wavebook.functions.constants import constant
 from wavebook.functions.text import WHITE_SPACE
-from wavebook.operators.binding import mask_sentinels
+from wavebook.operators.binding import mask_sentinels, offer_by_name
 from wavebook.operators.waves import YEAR, writing_tasks
 from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
 
@@ -35,21 +35,16 @@ def release_lookups(
 ) -> DataFrame:
     """One row per release with ``lookups``: for every variable that could bind, codes and labels.
 
-    A format serves the variable of its own name, and a format SX also the variable _X. The first
-    lookup for a variable counts, so the own name takes precedence.
+    They are in order of preference, so the first for a variable counts.
     """
     entries = mask_sentinels(dictionaries, sentinels).withColumn("code", key_number("code"))
     usable = "code IS NOT NULL AND code_label IS NOT NULL"
     formats = entries.groupBy("release_id", "format_name").agg(
         F.expr(f"collect_list(struct(code, code_label)) FILTER (WHERE {usable}) AS entries")
     )
-    lookup = "struct({} AS var_name, entries.code AS codes, entries.code_label AS labels)"
-    by_own_name = f"collect_list({lookup.format('format_name')})"
-    by_s_prefix = (
-        f"collect_list({lookup.format('''overlay(format_name, '_', 1)''')}) "
-        "FILTER (WHERE startswith(format_name, 'S'))"
-    )
-    return formats.groupBy("release_id").agg(F.expr(f"{by_own_name} || {by_s_prefix} AS lookups"))
+    lookup = "struct(preference, var_name, entries.code AS codes, entries.code_label AS labels)"
+    offers = offer_by_name(formats).groupBy("release_id")
+    return offers.agg(F.expr(f"sort_array(collect_list({lookup})) AS lookups"))
 
 
 @dataclass(frozen=True)
@@ -171,7 +166,7 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
 def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:
     found = {}
     if lookups.is_valid:
-        for name, codes, labels in zip(*lookups.values.flatten()):
+        for _, name, codes, labels in zip(*lookups.values.flatten()):
             found.setdefault(name.as_py(), (codes.values, labels.values))
     return found
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from wavebook.session import shared_folder, unique_name
+from wavebook.workspace import shared_folder, unique_name
 
 logger = logging.getLogger("wavebook")
 

@@ -5,8 +5,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wavebook.session import empty_frame, qualify, unique_name, write_partitioned
+from wavebook import storage
+from wavebook.session import default_settings, empty_frame
 from wavebook.sources import snapshots
+from wavebook.workspace import qualify, unique_name
+
+
+def write_partitioned(df: DataFrame, folder: str, by: str, **options: str | int) -> list[str]:
+    """Write Parquet by a column of few values to a new folder; returns the subfolders' names.
+
+    Each task keeps a file open per value, which spares it sorting all of its wide rows first.
+    """
+    with default_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "64"}):
+        df.write.options(**options).partitionBy(by).parquet(folder)
+    return [name for name in storage.list_names(folder) if name.startswith(f"{by}=")]
 
 
 class StoredTable:

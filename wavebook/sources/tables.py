@@ -1,7 +1,6 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType
 
 # The variables of the interviews table, in column order.
 INTERVIEW_VARIABLES = tuple(
@@ -14,9 +13,6 @@ INTERVIEW_VARIABLES = tuple(
 )
 TEXT_VARIABLES = ("idate", "district", "calllang", "remark")
 
-# The columns of an interview that describe its delivery, not its answers.
-RECORD_COLUMNS = ("record_id", "survey_year", "received_at")
-
 SCHEMAS = {
     "releases": (
         "release_id bigint, survey_year smallint, base_url string, xpt_zip string, "
@@ -62,13 +58,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Scan several tables of one folder."""
     return [read_table(spark, folder, name) for name in names]
-
-
-def variables_of(interviews: DataFrame) -> list[str]:
-    """The columns that hold answers."""
-    return [name for name in interviews.columns if name not in RECORD_COLUMNS]
-
-
-def numeric_variables_of(interviews: DataFrame) -> list[str]:
-    """The columns that hold numeric answers."""
-    return [field.name for field in interviews.schema if field.dataType == DoubleType()]

@@ -17,9 +17,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.operators.waves import YEAR, merge_schemas, unite_by_name
-from wavebook.session import empty_frame, local_frame, qualify, tune_for_wide_rows, unique_name
+from wavebook.operators.years import Years, years_in
+from wavebook.session import empty_frame, local_frame, tune_for_wide_rows
 from wavebook.sources import snapshots
-from wavebook.sources.manifest import Years, years_in
+from wavebook.workspace import qualify, unique_name
 
 ROW_GROUP_ROWS = 50_000
 PARQUET_OPTIONS = {

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from wavebook import storage
-from wavebook.session import qualify
 from wavebook.sources.archives import UnreadableFile, open_member
 from wavebook.sources.files import READ_BYTES, Content, content_column, map_files
 from wavebook.sources.xport_records import (
@@ -29,6 +28,7 @@ from wavebook.sources.xport_records import (
     read_header,
     row_bytes,
 )
+from wavebook.workspace import qualify
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_ROW_GROUP = 32

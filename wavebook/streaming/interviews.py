@@ -17,8 +17,8 @@ from wavebook.operators.estimates import weighted_sums
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.labeling import attach_labels
 from wavebook.operators.scaling import broadcast_if_small, over_all_cores
+from wavebook.operators.years import in_years, years_in
 from wavebook.session import default_settings
-from wavebook.sources.manifest import in_years, years_in
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.tables import SCHEMAS
 from wavebook.streaming import streams

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wavebook.operators.dictionaries import release_dictionaries
+from wavebook.plans.dictionaries import release_dictionaries
 from wavebook.plans.loading import load_archives
-from wavebook.session import checkpoint, qualify
 from wavebook.sources.documents import read_programs
 from wavebook.sources.files import write_files
 from wavebook.sources.manifest import DATA_KIND, LABEL_KINDS, best_label_source, list_artifacts
@@ -14,6 +13,7 @@ from wavebook.sources.raw_files import FILE_KEY, RawFolder, RawTable
 from wavebook.sources.reports import write_report
 from wavebook.sources.wave_store import WaveStore
 from wavebook.streaming import streams
+from wavebook.workspace import checkpoint, qualify
 
 
 class ReleaseLoader:
