@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.files import data_archive, html_table, zip_of
 from tests.support import assert_rows, table_of
@@ -120,6 +121,21 @@ def test_force_rebuilds_only_the_chosen_year_from_its_new_files(spark, site):
     assert untouched and site.written("waves/YEAR=1995/**/*.parquet") == untouched
 
 
+def test_force_does_not_use_a_document_whose_source_is_gone(spark, site):
+    site.stage("formats")
+    releases = site.releases.withColumn("format_zip", F.lit("/withdrawn.zip"))
+    site.dataset.build(releases, site.raw, years=[2024], force=True)
+    assert_rows(spark.sql("SELECT max(GENHLTH_lbl) FROM waves"), [("From a comment",)])
+
+
+def test_a_release_without_observations_is_stored_with_its_columns(spark, site):
+    (site.root / "raw/1990/1990/a.zip").write_bytes(data_archive(VARIABLES))
+    site.stage("load --years 1990")
+    assert_rows(site.dataset.waves.releases().select("release_id", "n_rows"), [(1990, 0)])
+    wave = site.dataset.waves.read()
+    assert wave.isEmpty() and wave.columns[-2:] == ["_STATE", "GENHLTH"]
+
+
 def test_no_catalog_is_built_without_a_stored_year(spark, site):
     assert site.dataset.refresh_catalog(table_of(spark, "releases", [{"survey_year": 2024}])) == []
     assert not (site.root / "out/catalog").exists()

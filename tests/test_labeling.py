@@ -76,6 +76,14 @@ def test_lookups_beyond_the_limit_are_joined_with_the_same_result(spark, awkward
     assert_rows(joined.drop(*variables), rows_of(inline.drop(*variables)))
 
 
+def test_many_ranges_are_joined(spark):
+    dictionary = dictionary_of(spark, {"KIDS": {f"{n}0-{n}9": f"Band {n}" for n in range(1, 99)}})
+    rows, rules = answers(spark, "kids", [5, 123]), table_of(spark, "variable_rules", [])
+    labelled = labeling.attach_corrected_labels(rows, dictionary, rules, ["kids"])
+    assert "Join" in physical_plan(labelled)
+    assert_rows(labelled, [(2024, 5, None), (2024, 123, "Band 12")])
+
+
 @pytest.mark.parametrize(
     "codes", [{str(code): f"Code {code}" for code in range(3000)}, {"1": "Long " * 2000}]
 )

@@ -3,13 +3,16 @@
 import io
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.files import transport, zip_of
 from tests.support import assert_rows, rows_of
+from wavebook import storage
 from wavebook.session import local_frame
 from wavebook.sources import xport
+from wavebook.sources.archives import StorageFailure, open_member
 from wavebook.workspace import new_folder
 
 NUMBER = ("N", "num", 8)
@@ -80,3 +83,18 @@ def test_each_unreadable_file_has_its_reason(spark):
     blocks = xport.stage_blocks(files, new_folder(spark, "test"))
     assert_rows(xport.staged_files(blocks).select("file_id", "problem"), enumerate(reasons))
     assert xport.read_cells(blocks).isEmpty()
+
+
+def test_the_last_of_two_names_that_differ_in_case_stands_for_both(spark):
+    content = transport([("a", "num", 8), ("B", "num", 3), ("A", "char", 2)], [[1, 2, "x"]])
+    assert_rows(cells(spark, content), [(0, 1, "A", None, "x"), (0, 1, "B", 2.0, None)])
+
+
+def test_a_storage_failure_is_not_mistaken_for_a_damaged_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def read(self, size=-1):
+            raise TimeoutError
+
+    monkeypatch.setattr(storage, "open_file", lambda path: Unreachable(bytes(100)))
+    with pytest.raises(StorageFailure), open_member("a.zip", "data"):
+        pass

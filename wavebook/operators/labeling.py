@@ -21,7 +21,7 @@ from wavebook.session import tune_for_wide_rows
 
 # Bounds on what becomes constants. A row is compared with its year's codes and with all ranges one
 # by one, so beyond these counts a hash join is the faster way, however little memory they take.
-MAX_CONSTANT_ENTRIES = 100_000
+MAX_CONSTANT_ENTRIES = 50_000
 MAX_CONSTANT_LABEL_BYTES = 4096
 MAX_CODES_PER_YEAR = 1000
 MAX_RANGES = 32

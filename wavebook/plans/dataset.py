@@ -71,13 +71,13 @@ class Dataset:
         keep_double: Collection[str] = (),
     ) -> DataFrame:
         """Load data with the stored dictionaries, and fill layout labels from its headers."""
-        labelled = in_years(releases, years)
+        wanted = in_years(releases, years)
         if force:
             # A document whose source is gone is an earlier extract, which a forced run never uses.
-            labelled = raw.label_sources(labelled)
+            dictionaries = self.metadata.dictionaries_from(raw.label_sources(wanted))
         else:
-            labelled = labelled.join(self.waves.releases(), "release_id", "left_anti")
-        dictionaries = self.metadata.dictionaries(labelled)
+            pending = wanted.join(self.waves.releases(), "release_id", "left_anti")
+            dictionaries = self.metadata.dictionaries(pending)
         target = (self.waves, years, force, self.reports, keep_double)
         report, _ = run_together(
             self.spark,

@@ -52,21 +52,29 @@ class MetadataFolder:
             F.lit(self.root), F.expr(f"'/' || survey_year || '/' || release_id || '_{name}.json'")
         )
 
-    def _fetch(self, releases: DataFrame, *names: str) -> DataFrame:
-        owners = over_all_cores(releases.select(*_RELEASE))
-        return json_documents.fetch_documents(owners, *map(self.path, names))
-
     def layouts(self, releases: DataFrame) -> DataFrame:
         """The fields in the layout documents of the given releases."""
-        parsed = json_documents.parse_layout_documents(self._fetch(releases, LAYOUT))
-        return json_documents.layout_rows(parsed)
+        documents = _fetch(releases.select(*_RELEASE), self.path(LAYOUT))
+        return json_documents.layout_rows(json_documents.parse_layout_documents(documents))
 
-    def dictionaries(
-        self, releases: DataFrame, names: tuple[str, ...] = (FORMAT_LABELS, COMMENT_LABELS)
-    ) -> DataFrame:
-        """The codes in the labels documents of the given releases."""
-        parsed = json_documents.parse_label_documents(self._fetch(releases, *names))
-        return json_documents.label_rows(parsed)
+    def dictionaries(self, releases: DataFrame) -> DataFrame:
+        """The codes in the best labels document of each of the given releases."""
+        paths = map(self.path, (FORMAT_LABELS, COMMENT_LABELS))
+        return _codes(_fetch(releases.select(*_RELEASE), *paths))
+
+    def dictionaries_from(self, sources: DataFrame) -> DataFrame:
+        """The codes in only those documents that are made from the given label sources."""
+        is_comment = F.col("kind") == COMMENT_KIND
+        path = F.when(is_comment, self.path(COMMENT_LABELS)).otherwise(self.path(FORMAT_LABELS))
+        return _codes(_fetch(sources.select(*_RELEASE, "kind"), path).drop("kind"))
+
+
+def _fetch(owners: DataFrame, *paths: Column) -> DataFrame:
+    return json_documents.fetch_documents(over_all_cores(owners), *paths)
+
+
+def _codes(documents: DataFrame) -> DataFrame:
+    return json_documents.label_rows(json_documents.parse_label_documents(documents))
 
 
 def parse_layouts(

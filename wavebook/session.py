@@ -26,8 +26,6 @@ def build_session(
     builder = SparkSession.builder.appName("wavebook").config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

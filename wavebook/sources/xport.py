@@ -31,7 +31,16 @@ from wavebook.sources.xport_records import (
 from wavebook.workspace import qualify
 
 BLOCK_BYTES = 2 << 20
-BLOCKS_PER_ROW_GROUP = 32
+
+# Small row groups are what lets many tasks share one file's blocks. Blocks never repeat and are
+# never searched for, so a dictionary and statistics on them would be wasted work.
+_STAGING_OPTIONS = {
+    "compression": "lz4_raw",
+    "parquet.block.row.count.limit": 16,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary#block": False,
+    "parquet.column.statistics.enabled#block": False,
+}
 
 _OUTPUT_BATCH_BYTES = 4 << 20
 _HEADER_SCHEMA = (
@@ -123,8 +132,7 @@ def stage_blocks(
     """
     cut = partial(_cut, block_bytes=block_bytes)
     blocks = map_files(archives, cut, [content_column(archives)], _BLOCK_SCHEMA)
-    writer = blocks.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP)
-    writer.partitionBy(list(partition_by)).parquet(folder)
+    blocks.write.options(**_STAGING_OPTIONS).partitionBy(list(partition_by)).parquet(folder)
     return archives.sparkSession.read.schema(blocks.schema).parquet(folder)
 
 

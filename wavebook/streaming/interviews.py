@@ -33,8 +33,8 @@ _DISK_STATE_SETTINGS = {
 
 
 def _gather_years(records: DataFrame) -> DataFrame:
-    """Give each year to an eighth of the tasks, or else every task writes a file for every year."""
-    n_writers = max(records.sparkSession.sparkContext.defaultParallelism // 8, 1)
+    """Give each year to a quarter of the tasks, or else every task writes a file for every year."""
+    n_writers = max(records.sparkSession.sparkContext.defaultParallelism // 4, 1)
     return over_all_cores(records, "survey_year", F.pmod(F.xxhash64("record_id"), F.lit(n_writers)))
 
 
