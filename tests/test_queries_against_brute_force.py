@@ -202,6 +202,21 @@ def test_dictionary_of_each_release(spark, folder, query, kinds):
     assert_rows(query(spark, folder), expected)
 
 
+def test_dictionary_conflicts(spark, folder):
+    uses = defaultdict(list)
+    for _, year, release in sorted(releases(folder)):
+        for name, code, label in flat(plain.label_source(folder, release)[1]):
+            uses[year, name, code].append(label)
+    expected = [
+        (*key, label, labels.count(label), label == labels[-1])
+        for key, labels in uses.items()
+        if len(set(labels)) > 1
+        for label in set(labels)
+    ]
+    assert expected
+    assert_rows(code_lists.dictionary_conflicts(spark, folder), expected)
+
+
 def test_extract_largest_table(spark, folder):
     expected = [
         (file_id, row_pos, cell_pos, text)

@@ -45,6 +45,7 @@ QUERIES = [
     estimates.pooled_trend,
     estimates.era_break,
     estimates.design_standard_errors,
+    estimates.state_standard_errors,
     estimates.weight_diagnostics,
     quality.validate_interviews,
     quality.merge_corrections,

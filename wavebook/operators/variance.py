@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.functions.numbers import snap_to_zero
-from wavebook.operators.estimates import weighted_sums
-from wavebook.operators.scaling import over_all_cores, running_totals
+from wavebook.operators.estimates import Groups, weighted_sums
+from wavebook.operators.scaling import (
+    broadcast_if_small,
+    join_on_groups,
+    over_all_cores,
+    running_totals,
+)
+from wavebook.workspace import checkpoint
 
 NORMAL_95 = 1.96
 CLUSTERS_PER_BLOCK = 2048
@@ -59,6 +65,48 @@ def linearized_errors(df: DataFrame, outcome: Column) -> DataFrame:
     )
 
 
+def domain_errors(df: DataFrame, outcome: Column, by: Groups) -> DataFrame:
+    """The yearly share in each subpopulation ``by``, with its standard error and design effect.
+
+    Clusters with no member of a subpopulation still count, with a score of 0, because how many
+    members were sampled is itself down to chance. Filtering the rows first would hide that.
+    """
+    placed = df.dropna(subset=["_ststr", "_psu"])
+    cells = checkpoint(weighted_sums(placed, outcome, [*by, *_STRATUM, "_psu"]))
+    domain = ["survey_year", *cells.columns[: len(by)]]
+    shares = cells.groupBy(*domain).agg(
+        F.expr("sum(weight_sum) AS domain_weight"),
+        F.expr("sum(weighted_total) / sum(weight_sum) AS prevalence"),
+    )
+    sizes = cells.groupBy(*_STRATUM).agg(F.expr("count(DISTINCT _psu) AS m"))
+
+    score = "(weighted_total - prevalence * weight_sum) / domain_weight"
+    occupied = (
+        join_on_groups(cells, broadcast_if_small(shares), domain)
+        .groupBy(*domain, "prevalence", "_ststr")
+        .agg(
+            F.expr("sum(n_answers) AS n_answers"),
+            F.expr("count(*) AS k"),
+            F.expr(f"avg({score}) AS centre"),
+            F.expr(f"var_pop({score}) AS spread"),
+        )
+    )
+    # The squared deviations of k scores together with m - k zeros.
+    squares = "k * spread + k * pow(centre, 2) * (m - k) / m"
+    variance = F.expr(f"sum(if(m > 1, m / (m - 1) * ({squares}), 0))")
+    simple_variance = F.expr("prevalence * (1 - prevalence) / sum(n_answers)")
+    return (
+        occupied.join(sizes, _STRATUM)
+        .groupBy(*domain, "prevalence")
+        .agg(
+            F.expr("sum(n_answers) AS n_answers"),
+            snap_to_zero(F.sqrt(variance)).alias("std_error"),
+            F.try_divide(variance, simple_variance).alias("design_effect"),
+        )
+        .select(*domain, "n_answers", "prevalence", "std_error", "design_effect")
+    )
+
+
 def bootstrap_errors(
     df: DataFrame,
     outcome: Column,

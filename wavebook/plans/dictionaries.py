@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries
+from wavebook.sources.documents import read_programs
 from wavebook.sources.manifest import COMMENT_KIND
+from wavebook.sources.raw_files import RawFiles
+from wavebook.workspace import checkpoint
+
+
+def read_dictionaries(releases: DataFrame, raw: RawFiles) -> DataFrame:
+    """Codes and labels from each release's best source, without storing any document."""
+    programs = read_programs(raw.with_content(raw.label_sources(releases)))
+    return release_dictionaries(checkpoint(programs))
 
 
 def release_dictionaries(programs: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavebook.operators import comment_programs, format_programs
+from wavebook.operators import comment_programs, drift, format_programs
 from wavebook.plans import metadata
+from wavebook.plans.dictionaries import read_dictionaries
 from wavebook.queries.raw import files_named, releases_and_files
 from wavebook.sources.documents import PROGRAM_EXTENSIONS, decode_programs
 from wavebook.workspace import new_folder
@@ -67,3 +68,10 @@ def parse_comment_labels(spark: SparkSession, folder: str) -> DataFrame:
     documents = metadata.MetadataFolder(spark, new_folder(spark, "metadata"))
     metadata.parse_comment_labels(releases, raw, documents)
     return documents.dictionaries(releases).select(*_DICTIONARY_COLUMNS)
+
+
+def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes that releases of the same year label differently."""
+    releases, raw = releases_and_files(spark, folder)
+    years = releases.select("release_id", "survey_year")
+    return drift.dictionary_conflicts(read_dictionaries(releases, raw).join(years, "release_id"))

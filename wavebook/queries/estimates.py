@@ -84,6 +84,12 @@ def design_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
     return variance.linearized_errors(read_table(spark, folder, "interviews"), fair_or_poor())
 
 
+def state_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's yearly fair or poor health with its standard error and design effect."""
+    interviews = read_table(spark, folder, "interviews")
+    return variance.domain_errors(interviews, fair_or_poor(), [state_code()])
+
+
 def bootstrap_standard_errors(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Yearly fair or poor health with a standard error from resampled clusters."""
     interviews = read_table(spark, folder, "interviews")

@@ -19,13 +19,12 @@ from wavebook.operators.waves import (
 )
 from wavebook.operators.years import Years
 from wavebook.plans import cataloging, interview_waves, loading
-from wavebook.plans.dictionaries import release_dictionaries
+from wavebook.plans.dictionaries import read_dictionaries
 from wavebook.queries.labels import yearly_dictionary
 from wavebook.queries.raw import releases_and_files
-from wavebook.sources.documents import read_programs
 from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveStore
-from wavebook.workspace import checkpoint, new_folder
+from wavebook.workspace import new_folder
 
 _DRIFTING_COLUMNS = (
     "seqno string, district string, district_lbl string, sex float, sex_lbl string, sexvar float, "
@@ -47,9 +46,8 @@ def store_interviews(
 def store_releases(spark: SparkSession, folder: str) -> WaveStore:
     """Load all releases into a new store, each labelled from its own best source."""
     releases, raw = releases_and_files(spark, folder)
-    programs = checkpoint(read_programs(raw.with_content(raw.label_sources(releases))))
     store = WaveStore(spark, new_folder(spark, "waves"))
-    loading.load_waves(releases, raw, release_dictionaries(programs), store)
+    loading.load_waves(releases, raw, read_dictionaries(releases, raw), store)
     return store
 
 
