@@ -101,6 +101,8 @@ def test_a_table_is_replaced_by_partition_or_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="on purpose"):
         table.replace(table.read().selectExpr("part", "bigint(raise_error('on purpose')) AS value"))
     assert_rows(table.read(), [(0, 0), (1, 11)])
+    [failed_write] = table.unused_paths()
+    assert not any(failed_write.rpartition("/")[2] in path for path in table.read().inputFiles())
 
 
 def test_a_file_appears_only_when_complete(tmp_path):

@@ -65,6 +65,8 @@ def test_plain_file_read_in_pieces_agrees_with_pandas(spark, tmp_path):
     assert found.columns == ["N", "SHORT", "T"]
     expected = pd.read_sas(io.BytesIO(content), format="xport", encoding="latin-1")
     assert_rows(found, expected.itertuples(index=False, name=None))
+    pruned = xport.read_transport(spark, str(tmp_path / "a.xpt"), columns=["short"])
+    assert_rows(pruned, [(row[1],) for row in rows])
 
 
 def test_only_blanks_inside_the_last_record_are_padding(spark):

@@ -16,7 +16,7 @@ from wavebook.sources.files import (
     open_content,
 )
 from wavebook.sources.manifest import list_artifacts
-from wavebook.sources.raw_files import RawFiles, RawFolder
+from wavebook.sources.raw_files import RawFiles, RawFolder, has_plain_name
 from wavebook.sources.reports import write_report
 from wavebook.workspace import checkpoint
 
@@ -44,7 +44,7 @@ def land_raw_files(
     SHA-256 of the file as it now lies in the target.
     """
     listed = list_artifacts(releases, years, skip_codebook=skip_codebook)
-    found = source.present(listed.where("file_name NOT IN ('', '.', '..')"))
+    found = source.present(listed.where(has_plain_name()))
     # Settled before any copying, so that a retried task does not take its own work for an old file.
     work = checkpoint(mark_existing(found, target.path(), "already_there"))
     files = source.with_content(work)

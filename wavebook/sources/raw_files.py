@@ -13,6 +13,11 @@ from wavebook.workspace import qualify
 FILE_KEY = ["release_id", "file_name"]
 
 
+def has_plain_name() -> Column:
+    """Whether an artifact's ``file_name`` can be the name of a file, rather than of a folder."""
+    return ~F.col("file_name").isin("", ".", "..")
+
+
 class RawFiles(ABC):
     """Looks up rows of :func:`wavebook.sources.manifest.list_artifacts`."""
 

@@ -10,6 +10,8 @@ from wavebook.session import default_settings, empty_frame
 from wavebook.sources import snapshots
 from wavebook.workspace import qualify, unique_name
 
+_VERSION = "table_version="
+
 
 def write_partitioned(df: DataFrame, folder: str, by: str, **options: str | int) -> list[str]:
     """Write Parquet by a column of few values to a new folder; returns the subfolders' names.
@@ -54,6 +56,12 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
+    def unused_paths(self) -> list[str]:
+        """Versions of which nothing is read any more, for a retention job to clear away."""
+        used = {folder.split("/")[0] for folder in snapshots.latest(self.root).get("folders", [])}
+        versions = (name for name in storage.list_names(self.root) if name.startswith(_VERSION))
+        return [f"{self.root}/{name}" for name in versions if name not in used]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to those already there."""
         self.replace(rows, partitions=(), batch_id=batch_id)
@@ -62,7 +70,7 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection | None = None, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
-        version = f"table_version={unique_name()}"
+        version = _VERSION + unique_name()
         target = f"{self.root}/{version}"
         if self.partition_by:
             names = write_partitioned(rows, target, self.partition_by, compression="zstd")

@@ -221,8 +221,13 @@ def decode_variables(content: bytes, width: int, variables: Sequence[Variable])
     }
 
 
-def read_transport(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Scan one uncompressed transport file as a table with a column per variable.
+def read_transport(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Scan one uncompressed transport file as a table of the named variables, or of all.
 
     Observations have a fixed length, so every task seeks straight to its own and nothing is staged.
     """
@@ -232,7 +237,8 @@ def read_transport(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTE
         width, start, end = row_bytes(variables), stream.tell(), storage.file_size(path)
         stream.seek(max(start, end - width - RECORD_BYTES))
         n_rows = count_rows(end - start, stream.read(), width)
-    variables = last_of_each_name(variables)
+    by_name = {variable.var_name: variable for variable in last_of_each_name(variables)}
+    variables = [by_name[name.upper()] for name in columns or by_name]
     schema = StructType()
     for variable in variables:
         schema.add(variable.var_name, StringType() if variable.is_text else DoubleType())

@@ -9,7 +9,7 @@ from wavebook.plans.loading import load_archives
 from wavebook.sources.documents import read_programs
 from wavebook.sources.files import write_files
 from wavebook.sources.manifest import DATA_KIND, LABEL_KINDS, best_label_source, list_artifacts
-from wavebook.sources.raw_files import FILE_KEY, RawFolder, RawTable
+from wavebook.sources.raw_files import FILE_KEY, RawFolder, RawTable, has_plain_name
 from wavebook.sources.reports import write_report
 from wavebook.sources.wave_store import WaveStore
 from wavebook.streaming import streams
@@ -38,7 +38,7 @@ class ReleaseLoader:
     def apply_batch(self, files: DataFrame, _batch_id: int) -> None:
         """Keep a batch's files, and load the releases that are new or have better labels now."""
         listed = list_artifacts(self.releases)
-        needed = listed.where(F.col("kind").isin(DATA_KIND, *LABEL_KINDS))
+        needed = listed.where(F.col("kind").isin(DATA_KIND, *LABEL_KINDS) & has_plain_name())
         batch = RawTable(files)
         write_files(batch.with_content(batch.present(needed)), self.raw.path(), F.col("file_bytes"))
 
