@@ -2,13 +2,16 @@
 
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.files import data_archive
 from tests.support import assert_rows, table_of
 from wavebook.functions.questionnaire import fair_or_poor
-from wavebook.streaming.interviews import IntakeCounts, LabelledInterviews, LivePrevalence
+from wavebook.streaming.interviews import IntakeCounts, LabelledInterviews
+from wavebook.streaming.prevalence import LivePrevalence
 from wavebook.streaming.releases import ReleaseLoader
 from wavebook.streaming.streams import read_stream
 
@@ -58,6 +61,17 @@ def test_corrections_withdraw_earlier_answers_in_any_order(spark, tmp_path, deli
     assert_rows(job.read(), [(2020, 1.0, 2, 4.0, 0.0)])
 
 
+def test_estimates_survive_a_stop_between_two_of_their_tables(spark, tmp_path, deliver):
+    job = LivePrevalence(spark, str(tmp_path), fair_or_poor())
+    deliver(job, "interviews", interview(1, "2020-02-01", genhlth=5.0, _llcpwt=0.1))
+    correction = interview(2, "2020-03-01", genhlth=1.0, seqno=1.0, _llcpwt=0.3)
+    with patch.object(job.versions, "append", side_effect=OSError("on purpose")):
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            deliver(job, "interviews", correction)
+    deliver(job, "interviews", interview(3, "2020-04-01", genhlth=4.0, _llcpwt=0.9))
+    assert_rows(job.read(), [(2020, 1.0, 2, 1.2, 0.75)])
+
+
 def test_intake_is_counted_by_utc_month_in_any_session_time_zone(spark, tmp_path, deliver):
     job = IntakeCounts(spark, str(tmp_path))
     on_time = interview(1, "2021-06-30T23:59:59", callend=2.0)

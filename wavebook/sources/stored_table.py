@@ -62,12 +62,12 @@ class StoredTable:
         versions = (name for name in storage.list_names(self.root) if name.startswith(_VERSION))
         return [f"{self.root}/{name}" for name in versions if name not in used]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add rows to those already there."""
         self.replace(rows, partitions=(), batch_id=batch_id)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection | None = None, batch_id: int | None = None
+        self, rows: DataFrame, partitions: Collection | None = None, *, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         version = _VERSION + unique_name()

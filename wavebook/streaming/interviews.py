@@ -1,23 +1,13 @@
 """Jobs on arriving interviews. Each keeps its output and its progress below one ``location``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavebook.functions.codes import label_name
-from wavebook.functions.questionnaire import (
-    CODED_VARIABLES,
-    RESPONDENT_KEY,
-    VERSION_ORDER,
-    era_weight,
-    has_key,
-    state_code,
-)
-from wavebook.operators.estimates import weighted_sums
-from wavebook.operators.keyed import last_per_key
+from wavebook.functions.questionnaire import CODED_VARIABLES, state_code
 from wavebook.operators.labeling import attach_labels
-from wavebook.operators.scaling import broadcast_if_small, over_all_cores
-from wavebook.operators.years import in_years, years_in
+from wavebook.operators.scaling import over_all_cores
 from wavebook.session import default_settings
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.tables import SCHEMAS
@@ -63,52 +53,6 @@ class LabelledInterviews:
         return self.spark.read.schema(SCHEMAS["interviews"] + labels).parquet(self.data)
 
 
-class LivePrevalence:
-    """Weighted estimates by year and state in which only each respondent's latest record counts.
-
-    A correction withdraws an earlier answer, which a streaming aggregate cannot do. Each batch is
-    therefore added to a narrow log, and the states and years it touches are summed again from that.
-    Subtracting instead would let rounding errors build up for as long as the job runs.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, outcome: Column):
-        self.outcome = outcome
-        self.versions = StoredTable(spark, f"{location}/versions")
-        self.estimates = StoredTable(spark, f"{location}/estimates")
-        self.progress = f"{location}/progress"
-
-    def start(self, interviews: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume."""
-        answer = [self.outcome.alias("outcome"), era_weight().alias("weight")]
-        versions = interviews.where(has_key()).select(*RESPONDENT_KEY, *VERSION_ORDER, *answer)
-        writer = versions.writeStream.foreachBatch(self.apply_batch)
-        return streams.start(writer, self.progress, interval)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one batch of versions and bring the estimates up to date."""
-        cell = ["survey_year", "_state"]
-        if not self.versions.has_batch(batch_id):
-            # Sorted files let later batches skip other years by their Parquet statistics.
-            self.versions.append(batch.sortWithinPartitions(*cell), batch_id)
-        touched = broadcast_if_small(batch.select(*cell).distinct())
-        history = in_years(self.versions.read(), years_in(batch)).join(touched, cell, "left_semi")
-        latest = last_per_key(history, RESPONDENT_KEY, VERSION_ORDER)
-        sums = weighted_sums(latest, F.col("outcome"), cell, F.col("weight"))
-        if self.estimates.exists():
-            sums = sums.unionByName(self.estimates.read().join(touched, cell, "left_anti"))
-        self.estimates.replace(sums)
-
-    def read(self) -> DataFrame:
-        """The current estimates."""
-        return self.estimates.read().selectExpr(
-            "survey_year",
-            "_state AS state_code",
-            "n_answers",
-            "weight_sum",
-            "weighted_total / weight_sum AS prevalence",
-        )
-
-
 def monthly_intake(interviews: DataFrame) -> DataFrame:
     """Rows per UTC month of arrival and state, with those broken off and those that came late.
 
