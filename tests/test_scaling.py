@@ -24,14 +24,19 @@ def test_running_totals_equal_a_window_over_the_whole_group(spark):
     assert_rows(found.select("g", "x", "running_amount", "total_amount"), rows_of(expected))
 
 
-@pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (11, False)])
-def test_broadcast_depends_on_the_counted_size(spark, n_rows, is_broadcast):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        small = scaling.broadcast_if_small(spark.range(n_rows), max_rows=10)
-        assert ("Broadcast" in physical_plan(spark.range(100).join(small, "id"))) == is_broadcast
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize(
+    "n_rows, payload, is_broadcast",
+    [
+        (10, "'x'", True),
+        (100, "'x'", False),
+        (1, "repeat('x', 999)", False),
+        (1, "sequence(1, 999)", False),
+    ],
+)
+def test_broadcast_depends_on_the_measured_size(spark, n_rows, payload, is_broadcast):
+    side = spark.range(n_rows).selectExpr("id", f"{payload} AS payload")
+    joined = spark.range(100).join(scaling.broadcast_if_small(side, max_bytes=1000), "id")
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
 def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):

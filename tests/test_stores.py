@@ -6,14 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, table_of
 from wavebook import storage
 from wavebook.operators.binding import current_dictionary
+from wavebook.operators.catalog import variable_labels
 from wavebook.operators.waves import normalize_wave, unite_by_name
-from wavebook.plans.cataloging import materialize, register_year_views
+from wavebook.plans.cataloging import Catalog, materialize, register_year_views
 from wavebook.plans.corrections import Respondents
 from wavebook.plans.interview_waves import write_waves
 from wavebook.plans.screening import ScreenedInterviews
+from wavebook.session import local_frame
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveFolder, WaveStore
@@ -138,3 +140,21 @@ def test_screening_puts_every_row_in_exactly_one_table(spark, awkward, tmp_path)
     assert both.count() == interviews.count() and both.exceptAll(interviews).isEmpty()
     assert screened.clean().count() > 0
     assert screened.clean().join(screened.problems(), "record_id").isEmpty()
+
+
+def test_catalog_upserts_labels_unless_forced(spark, drifting, tmp_path):
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    releases = table_of(spark, "releases", [{"survey_year": 2002}, {"survey_year": 2025}])
+    variables = variable_labels(table_of(spark, "layout_entries", []), ["entry_id"])
+
+    def build(labels, force=False):
+        schema = "format_name string, survey_year smallint, code string, code_label string"
+        rows = [("A", year, *entry) for entry in labels.items() for year in (2001, 2002)]
+        values = local_frame(spark, rows, schema)
+        assert catalog.build(drifting, releases, variables, values, force) == [2002]
+        return spark.sql("SELECT value, label FROM value_labels")
+
+    build({"1": "One", "2": "Two"})
+    assert_rows(build({"2": None, "3": "Three"}), [("1", "One"), ("2", None), ("3", "Three")])
+    assert_rows(build({"3": "Third"}, force=True), [("3", "Third")])
+    assert spark.table("waves").columns == ["YEAR", "B", "A"]

@@ -35,4 +35,5 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` with each row of ``changes`` inserted, or in place of the row with its key."""
-    return table.join(changes, list(keys), "left_anti").unionByName(changes).select(*table.columns)
+    old, new = (df.withColumn("_is_new", F.lit(df is changes)) for df in (table, changes))
+    return last_per_key(old.unionByName(new), keys, ["_is_new"]).drop("_is_new")

@@ -5,14 +5,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wavebook import storage
+from wavebook.functions.text import quote_name
 from wavebook.workspace import checkpoint
 
-# Rows of a few numbers each; this many take some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_ROW_OVERHEAD_BYTES = 32
 
 
 def over_all_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -20,17 +22,20 @@ def over_all_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def is_small_scan(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` are too few and too small to be scanned by all cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    sizes = (storage.file_size(unquote(path)) or 0 for path in files)
+    return 0 < len(files) < cores and sum(sizes) < cores * _SMALLEST_SPLIT_BYTES
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use all cores for costly work on an input too small to be scanned by all of them.
+    """Use all cores for costly work on a small scan.
 
     Any larger input is left as it is, so this never shuffles more than a few megabytes per core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not 0 < len(files) < cores:
-        return df
-    size = sum(storage.file_size(unquote(path)) or 0 for path in files)
-    return over_all_cores(df, *keys) if size < cores * _SMALLEST_SPLIT_BYTES else df
+    return over_all_cores(df, *keys) if is_small_scan(df) else df
 
 
 def join_on_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,14 +45,32 @@ def join_on_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> D
     return rows.join(renamed, F.expr(same_group)).drop(*(f"_group_{key}" for key in keys))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of fixed-width rows once, count it, and mark it for broadcast if it fits.
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side for a shuffle, in which adaptive execution splits hot keys.
 
-    Spark cannot foresee the size of an aggregate and would shuffle the large side before finding
-    out. A table that does not fit is joined by shuffle, where adaptive execution splits hot keys.
+    Spark estimates what was read from files by the size of their paths, and would broadcast it.
     """
+    return df.hint("merge")
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a join side once, measure it, and mark it for broadcast only if it fits.
+
+    Spark cannot foresee the size of an aggregate and would shuffle the large side before it knew.
+    """
+
+    def n_bytes(field: StructField) -> str:
+        value = quote_name(field.name)
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            return f"8 + nvl(octet_length(to_json({value})), 0)"
+        if isinstance(field.dataType, StringType | BinaryType):
+            return f"8 + nvl(octet_length({value}), 0)"
+        return "8"
+
     computed = checkpoint(df)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(n_bytes, df.schema)])
+    size = computed.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return F.broadcast(computed) if size <= max_bytes else never_broadcast(computed)
 
 
 def running_totals(

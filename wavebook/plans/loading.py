@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavebook.operators.scaling import never_broadcast
 from wavebook.operators.waves import column_or_null, count_labels
 from wavebook.operators.years import Years, in_years
 from wavebook.session import local_frame, run_together
@@ -80,7 +81,7 @@ def load_archives(
     if "label_kind" not in archives.columns:
         archives = archives.withColumn("label_kind", F.expr("string(NULL)"))
     lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"))
-    files = raw.with_content(archives.join(lookups, "release_id", "left"))
+    files = raw.with_content(archives.join(never_broadcast(lookups), "release_id", "left"))
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
     files = files.select(*carried, content_column(files))
     if "file_path" in files.columns:

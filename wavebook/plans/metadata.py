@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries
 from wavebook.operators.layouts import backfill_labels, layout_fields
-from wavebook.operators.scaling import over_all_cores
+from wavebook.operators.scaling import never_broadcast, over_all_cores
 from wavebook.operators.years import Years, in_years
 from wavebook.sources import json_documents
 from wavebook.sources.documents import read_programs
@@ -162,11 +162,9 @@ class _DocumentJob:
 
         # An unreadable source gets no document, so the next run tries it again. Only a document
         # from an earlier source, which a forced run must not leave in use, is emptied.
-        documents = (
-            sources.where("problem IS NULL OR has_document")
-            .select(*_RELEASE)
-            .join(self.render(sources.where("problem IS NULL")), _RELEASE, "left")
-        )
+        targets = sources.where("problem IS NULL OR has_document").select(*_RELEASE)
+        rendered = self.render(sources.where("problem IS NULL"))
+        documents = targets.join(never_broadcast(rendered), _RELEASE, "left")
         write_files(documents, path, F.coalesce("json_text", F.lit(self.empty_document)))
 
         attempts = sources.selectExpr("release_id", "problem", "true AS attempted")
@@ -199,7 +197,8 @@ def backfill_layout_labels(
     """
     releases = in_years(releases, years)
     layouts = checkpoint(folder.layouts(releases))
-    with_gaps = releases.join(layouts.where("var_label IS NULL"), "release_id", "left_semi")
+    gaps = layouts.where("var_label IS NULL").select("release_id").distinct()
+    with_gaps = releases.join(gaps, "release_id")
     headers = header_variables(inspect_archives(raw.of_kind(with_gaps, DATA_KIND), verify))
     filled = checkpoint(backfill_labels(layouts, headers))
     changed = filled.where("label_origin = 'header'").select("release_id").distinct()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavebook.operators.scaling import over_all_cores, spread
+from wavebook.operators.scaling import broadcast_if_small, is_small_scan, over_all_cores
 from wavebook.sources.files import content_column, mark_existing
 from wavebook.sources.manifest import LABEL_KINDS, best_label_source, list_artifacts
 from wavebook.workspace import qualify
@@ -57,7 +57,9 @@ class RawTable(RawFiles):
 
     def with_content(self, present: DataFrame) -> DataFrame:
         contents = self.files.select("file_id", content_column(self.files))
-        return spread(contents.join(present, "file_id"), "survey_year")
+        if is_small_scan(contents):
+            return over_all_cores(contents.join(present, "file_id"), "survey_year")
+        return contents.join(broadcast_if_small(present), "file_id")
 
 
 class RawFolder(RawFiles):
