@@ -83,7 +83,9 @@ def test_sample_depends_on_the_seed_alone(spark, sample):
 
     drawn = draw(records)
     assert drawn == draw(records.orderBy(F.rand(3)).repartition(5), slice_bits=2)
-    assert len(drawn & draw(records, seed=1)) < 0.25 * len(drawn)
+    sizes = np.array([row[-1] for row in rows_of(records.groupBy(*STATE_YEAR).count())])
+    by_chance = (np.ceil(sizes / 10) ** 2 / sizes).sum()
+    assert len(drawn & draw(records, seed=1)) == pytest.approx(by_chance, abs=4 * by_chance**0.5)
     middle = records.agg(F.median("record_id")).first()[0]
     assert np.mean([record_id < middle for record_id in drawn]) == pytest.approx(0.5, abs=0.06)
 
