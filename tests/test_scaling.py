@@ -1,5 +1,6 @@
 """The helpers that keep work distributed, and the working space."""
 
+import time
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, physical_plan, rows_of
 from wavebook import storage, workspace
 from wavebook.operators import lineage, scaling
+from wavebook.session import run_together
 
 
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
@@ -48,6 +50,24 @@ def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
     assert passes.call_count <= 14
 
 
+def test_jobs_run_together_keep_their_order_and_stop_at_a_failure(spark):
+    counts = (spark.range(size).count for size in range(20))
+    assert run_together(spark, counts) == list(range(20))
+    slow = Mock(side_effect=lambda: time.sleep(1))
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: slow(), lambda: 1 / 0] + [lambda: slow()] * 200)
+    assert slow.call_count < 100
+
+
+def test_only_small_scans_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n_files, is_shuffled in ((1, True), (cores, False)):
+        path = str(tmp_path / f"{n_files}")
+        spark.range(0, 100, 1, n_files).write.parquet(path)
+        plan = physical_plan(scaling.spread(spark.read.parquet(path), "id"))
+        assert ("Exchange" in plan) == is_shuffled
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
     with pytest.raises(ZeroDivisionError), workspace.scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(f"{folder}/rows")

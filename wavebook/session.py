@@ -1,7 +1,7 @@
 """The Spark session: its settings, tiny tables within it, and jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -75,5 +75,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side. The first failure cancels those not yet begun."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        with_job_group = [inheritable_thread_target(spark)(job) for job in jobs]
-        return list(pool.map(lambda job: job(), with_job_group))
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
