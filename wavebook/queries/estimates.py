@@ -70,7 +70,7 @@ def era_break(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Fair or poor health as one series that is comparable across the change of sampling frame."""
     interviews, targets = read_tables(spark, folder, "interviews", "population_targets")
-    return trends.bridge_eras(interviews, fair_or_poor(), targets)
+    return trends.bridge_eras(interviews, fair_or_poor(), targets).orderBy("survey_year")
 
 
 def small_area_estimates(spark: SparkSession, folder: str) -> DataFrame:
