@@ -53,7 +53,8 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, block_rows):
 def test_default_weights_temper_sizes_and_a_tiny_source_does_not_end_the_mixture(spark):
     schedule = schedule_mixture(corpus(spark, {"hot": 3600, "small": 1521, None: 1}))
     rows = kept_rows(schedule)
-    assert {row.source: row.target_weight for row in rows} == {"hot": 0.6, "small": 0.39, None: 0.01}
+    weights = {row.source: row.target_weight for row in rows}
+    assert weights == {"hot": 0.6, "small": 0.39, None: 0.01}
     kept = Counter(row.source for row in rows)
     assert (kept["small"], kept[None]) == (1521, 1) and abs(kept["hot"] - 2340) <= 1
 

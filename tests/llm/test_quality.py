@@ -147,7 +147,7 @@ def test_weak_classifier_on_unseen_and_odd_rows(spark, classifier):
     result = classify_quality(docs, classifier)
     assert_rows(result.select("doc_id", "kept"), [(n, kept) for n, _, kept in rows])
     assert_extras_survive(result, "pattern", "target")
-    assert "symbols" in result.where("doc_id = 1005").first().flagged_by
+    assert "spam" in result.where("doc_id = 1005").first().flagged_by
 
 
 def test_weak_classifier_agrees_with_labels_that_it_never_saw(spark, sample):

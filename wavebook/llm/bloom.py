@@ -52,7 +52,7 @@ def may_repeat(twice: Broadcast, hashes: np.ndarray) -> np.ndarray:
 
 
 def at_most_twice(hashes: np.ndarray) -> np.ndarray:
-    """Drop third and later occurrences, which tell the filters nothing and would crowd one shard."""
+    """Drop third and later occurrences, which tell the filters nothing and would crowd a shard."""
     values, counts = np.unique(hashes, return_counts=True)
     return np.repeat(values, np.minimum(counts, 2))
 

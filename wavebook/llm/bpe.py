@@ -67,7 +67,7 @@ class Tokenizer(NamedTuple):
         return pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+        """The text of each list of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings)))
         bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
@@ -124,7 +124,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``decoded_text``, what ``token_ids`` spell, added tokens included. Null spells nothing."""
+    """Add ``decoded_text``, what ``token_ids`` spell, with added tokens. Null spells nothing."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:

@@ -1,4 +1,4 @@
-"""Byte-pair merging of words: the lowest-ranked adjacent pair first, and of equal ones the leftmost."""
+"""Byte-pair merging: the lowest-ranked adjacent pair first, and of equal ones the leftmost."""
 
 import heapq
 from collections.abc import Iterator
@@ -91,7 +91,7 @@ def _delete_best_boundary(
 
 
 def _merge_long_word(parts: list[int | None], merges: Merges) -> list[int]:
-    """The same merges from a heap, since scanning would take time quadratic in the word's length."""
+    """The same merges from a heap, since scanning would take time quadratic in the length."""
     end = len(parts)
     before, after = list(range(-1, end)), list(range(1, end + 1))
 

@@ -127,7 +127,7 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first over one period: the ``offset`` of each ``turn`` of each ``source``."""
+    """Earliest deadline first for a period: the ``offset`` of each ``turn`` of each ``source``."""
 
     def next_block(n_served: Column, index: Column) -> Column:
         share = F.col("sources")[index]["share"]

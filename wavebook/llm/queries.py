@@ -109,7 +109,7 @@ def weakly_supervised_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's strong findings, counted by kind and digested, and the list of all findings."""
+    """Every document's strong findings, counted by kind and digested, and a list of all."""
     docs = _texts(spark, folder)
     counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in STRONG_KINDS}
     totals = counts | {"strong": list_spans(F.col("strong")), "spans": list_spans(F.lit(True))}

@@ -125,7 +125,7 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
     numbered = scanned.select(*about, F.posexplode("matches").alias("number", "match"))
     found = numbered.select(*about, "number", "match.*").where("length > 0").distinct()
 
-    # Regular expressions give no positions, but the matches and the gaps between them add up to them.
+    # Regular expressions give no positions, but the lengths of matches and gaps add up to them.
     so_far = Window.partitionBy(*_DOCUMENT, "kind").orderBy("number")
     in_text_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
     is_break = F.col("role") == BREAK

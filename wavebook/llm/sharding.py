@@ -14,7 +14,7 @@ def text_size() -> Column:
 
 
 def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) -> DataFrame:
-    """Add ``size`` (by default ``text_size``), ``shard`` and ``slot``, the place in the shard from 0.
+    """Add ``size`` (by default ``text_size``), ``shard``, and ``slot``, its place there from 0.
 
     Rows are laid end to end by ``doc_id``, the line is cut into ``n_shards`` equal lengths, and a
     row belongs where its middle falls. No shard is further from the mean than the largest row's

@@ -16,7 +16,7 @@ _SCORES_PER_STRIPE = 1 << 20
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that its square is safe."""
+    """Vectors of one length as doubles, scaled by powers of two so that squares cannot overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
@@ -57,7 +57,7 @@ def fit_centroids(vectors: DataFrame, length: int, n_cells: int, max_cosine: flo
 
 
 def nearby_cells(centroids: Broadcast, margin: float) -> Column:
-    """The ``home`` cell of ``embedding``, and all ``cells`` whose cosine is within ``margin`` of it."""
+    """The ``home`` cell of ``embedding``, and all ``cells`` that score within ``margin`` of it."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:

@@ -98,7 +98,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def seeds_from_names(
     sites: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = BLOCKED_WORDS
 ) -> DataFrame:
-    """Block the sites with a blocked word in their name; others follow a rule for the whole host."""
+    """Block sites with a blocked word in their name; others follow a rule for the whole host."""
     site = F.col("site")
     words = F.lit(list(blocked_words)).cast("array<string>")
     by_name = F.when(F.arrays_overlap(F.split(site, "[.-]"), words), BLOCK)
@@ -109,7 +109,7 @@ def seeds_from_names(
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The personalised PageRank of each reached ``site``, as ``trust`` and reversed as ``distrust``.
+    """Each reached ``site`` with its personalised PageRank, ``trust``, and reversed ``distrust``.
 
     Every seed restarts with ``1 - damping``, so that scores and thresholds do not shrink as the
     graph grows. Each step passes on only what arrived in the step before, and the steps end when no

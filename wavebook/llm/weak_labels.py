@@ -28,33 +28,47 @@ _MAX_STEPS = 500
 _POSTERIOR_DIGITS = 2
 
 
-class Labeller(NamedTuple):
-    """Votes bad where ``signal`` is above ``bad_above``, and good where it is below ``good_below``."""
+class Check(NamedTuple):
+    """A signal of junk, and the values below and above which it is clear."""
 
-    name: str
     signal: Callable[[Measures], np.ndarray]
     good_below: float
     bad_above: float
 
 
+class Labeller(NamedTuple):
+    """Votes bad if any check is clearly bad, good if all are clearly good, and else abstains."""
+
+    name: str
+    checks: Sequence[Check]
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """A ratio that is not a number, and so draws no vote, where there is nothing to measure."""
     return part / np.where(whole > 0, whole, np.nan)
 
 
+_SHORT = Check(lambda m: 1 / (m.n_words + 1), 1 / 50, 1 / 10)
+_SYMBOLS = Check(lambda m: _share(m.n_symbols, m.n_words), 0.02, 0.1)
+_PUNCTUATION = Check(lambda m: _share(m.n_punctuation, m.n_words), 0.3, 0.45)
+_NON_LETTERS = Check(lambda m: 1 - _share(m.n_letters, m.word_chars), 0.08, 0.12)
+_CAPITALS = Check(lambda m: _share(m.n_capitals, m.n_letters), 0.15, 0.4)
+_EXCLAMATIONS = Check(lambda m: _share(m.n_exclamations, m.n_words), 0.02, 0.2)
+_RUN_ON = Check(lambda m: _share(m.n_words, m.n_sentence_ends + 1), 40, 100)
+_REPEATED_LINES = Check(lambda m: _share(m.n_dup_lines, m.n_lines), 0.1, 0.3)
+_REPEATED_PHRASES = Check(lambda m: _share(m.n_repeat_words, m.n_words), 0.1, 0.5)
+_STUTTERS = Check(lambda m: _share(m.n_stutters, m.n_words), 0.05, 0.2)
+# The vocabulary of prose grows at least as the square root of its length.
+_FEW_WORDS = Check(lambda m: _share(np.sqrt(m.n_words), m.n_distinct_words), 0.25, 0.5)
+
+# Labellers should catch the same kinds of junk by different signals. If each knew only one kind,
+# their votes would look like disagreement, and all kinds but the commonest would pass as good.
 LABELLERS = (
-    Labeller("short", lambda m: 1 / (m.n_words + 1), 1 / 50, 1 / 10),
-    Labeller("symbols", lambda m: _share(m.n_symbols, m.n_words), 0.02, 0.1),
-    Labeller("punctuation", lambda m: _share(m.n_punctuation, m.n_words), 0.3, 0.45),
-    Labeller("non_letters", lambda m: 1 - _share(m.n_letters, m.word_chars), 0.08, 0.12),
-    Labeller("capitals", lambda m: _share(m.n_capitals, m.n_letters), 0.15, 0.4),
-    Labeller("exclamations", lambda m: _share(m.n_exclamations, m.n_words), 0.02, 0.2),
-    Labeller("run_on", lambda m: _share(m.n_words, m.n_sentence_ends + 1), 40, 100),
-    Labeller("repeated_lines", lambda m: _share(m.n_dup_lines, m.n_lines), 0.1, 0.3),
-    Labeller("repeated_phrases", lambda m: _share(m.n_repeat_words, m.n_words), 0.1, 0.5),
-    Labeller("stutters", lambda m: _share(m.n_stutters, m.n_words), 0.05, 0.2),
-    # The vocabulary of prose grows at least as the square root of its length.
-    Labeller("few_words", lambda m: _share(np.sqrt(m.n_words), m.n_distinct_words), 0.25, 0.5),
+    Labeller("spam", [_SYMBOLS, _CAPITALS, _STUTTERS]),
+    Labeller("noise", [_PUNCTUATION, _REPEATED_PHRASES]),
+    Labeller("content", [_NON_LETTERS, _FEW_WORDS]),
+    Labeller("sentences", [_EXCLAMATIONS, _RUN_ON, _REPEATED_LINES]),
+    Labeller("length", [_SHORT]),
 )
 
 
@@ -91,9 +105,10 @@ def cast_votes(batch: TextBatch, labellers: Sequence[Labeller]) -> np.ndarray:
     measures = measure(batch)
     votes = np.full((len(batch), len(labellers)), ABSTAIN, np.int8)
     for column, labeller in enumerate(labellers):
-        signal = labeller.signal(measures)
-        votes[signal < labeller.good_below, column] = GOOD
-        votes[signal > labeller.bad_above, column] = BAD
+        signals, good_below, bad_above = zip(*labeller.checks)
+        values = np.column_stack([signal(measures) for signal in signals])
+        votes[(values < good_below).all(axis=1), column] = GOOD
+        votes[(values > bad_above).any(axis=1), column] = BAD
     return votes
 
 
