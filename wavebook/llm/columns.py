@@ -36,7 +36,8 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def look_up(df: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of the row of ``table`` that has the given keys, or else nulls.
 
-    Null keys match each other. A join hint on ``table`` takes effect.
+    Null keys match each other. A join hint on ``table`` takes effect. Without a broadcast both
+    sides are shuffled afresh, which lets adaptive execution split a hot key.
     """
     holder = spare_name(df, "_found")
     found = F.col(holder)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.llm.columns import with_fields
+from wavebook.llm.columns import look_up, with_fields
 from wavebook.llm.forests import join_groups
 from wavebook.llm.spherical_kmeans import as_matrix, fit_centroids, nearby_cells, stripes
 from wavebook.operators.lineage import connected_components
@@ -71,7 +71,7 @@ def embedding_duplicates(
     roots = connected_components(edges.where("node > root"))
 
     degrees = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    linked = members.join(degrees, "key", "left").selectExpr(
+    linked = look_up(members, degrees, {"key": F.col("key")}).selectExpr(
         "vec_id", "copies - 1 + nvl(n_links, 0) AS n_links"
     )
     everything = linked.union(rows.where("NOT usable").selectExpr("vec_id", "0L"))
