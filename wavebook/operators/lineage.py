@@ -27,20 +27,22 @@ def _is_settled(edges: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
-def _smallest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest_root(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` root that the given end of each edge points at, if any."""
+    smallest = edges.groupBy(F.col("node").alias("owner")).agg(F.min("root").alias("smallest"))
+    # A null-safe key is shuffled apart from the aggregation, so a hub's edges can be split.
+    return edges.join(smallest, F.col(end).eqNullSafe(F.col("owner")), "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
-    above = _smallest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").selectExpr("node", "nvl(smallest, root) AS root")
+    return _with_smallest_root(edges, "root").selectExpr("node", "nvl(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     return (
-        edges.join(_smallest_roots(edges), "node")
+        _with_smallest_root(edges, "node")
         .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )
