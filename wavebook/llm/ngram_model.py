@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.llm.text_batches import TextBatch, Units, over_texts, struct_of
+from wavebook.llm.columns import whole_text
+from wavebook.llm.text_batches import TextBatch, Units, over_texts, text_batches
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
@@ -20,7 +21,6 @@ _HALF_BITS = FEATURE_BITS - 1
 _EPOCHS = 30
 _FIRST_STEP = 4.0
 _TRAINING_BYTES_PER_TASK = 4 << 20
-_SPARSE_ROW = "columns array<int>, values array<float>"
 _INTERCEPT = N_FEATURES
 # Every example moves the intercept, so it takes smaller steps than the weights.
 _INTERCEPT_PACE = 0.1
@@ -111,7 +111,7 @@ def fit(examples: DataFrame) -> LinearModel:
     sums = (
         examples.repartitionById(n_tasks, F.pmod(F.hash("doc_id"), F.lit(n_tasks)))
         .sortWithinPartitions("doc_id")
-        .select("target", over_texts(_sparse_rows, _SPARSE_ROW).alias("features"))
+        .select("target", whole_text().alias("text"))
         .mapInArrow(_descend, "column long, weight double")
         .groupBy("column")
         .agg(F.sum("weight").alias("weight"))
@@ -122,21 +122,20 @@ def fit(examples: DataFrame) -> LinearModel:
     return LinearModel(weights[:_INTERCEPT], float(weights[_INTERCEPT]))
 
 
-def _sparse_rows(batch: TextBatch) -> pa.StructArray:
-    rows, columns, values = hashed_ngrams(batch)
-    offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-    return struct_of(
-        columns=pa.ListArray.from_arrays(offsets, columns),
-        values=pa.ListArray.from_arrays(offsets, values.astype(np.float32)),
-    )
+def _sparse_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The columns and values of each text's features."""
+    for batch in text_batches(texts):
+        rows, columns, values = hashed_ngrams(batch)
+        cuts = np.searchsorted(rows, np.arange(1, len(batch)))
+        yield from zip(np.split(columns, cuts), np.split(values.astype(np.float32), cuts))
 
 
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's non-zero weights, multiplied by its number of examples."""
     examples = [
-        (target, row["columns"].values.to_numpy(), row["values"].values.to_numpy())
+        (target, *row)
         for batch in batches
-        for target, row in zip(batch["target"].to_pylist(), batch["features"])
+        for target, row in zip(batch["target"].to_pylist(), _sparse_rows(batch["text"]))
     ]
     weights, random = np.zeros(N_FEATURES + 1), np.random.default_rng(0)
     for step in np.linspace(_FIRST_STEP, 0, _EPOCHS, endpoint=False):

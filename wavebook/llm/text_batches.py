@@ -83,6 +83,11 @@ def cut_by_size(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Ar
         start += length
 
 
+def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[TextBatch]:
+    """The texts in order, in batches of at most ``batch_bytes`` or of one longer text."""
+    return map(TextBatch, cut_by_size(texts, pc.binary_length(texts), batch_bytes))
+
+
 def over_texts(
     work: Callable[[TextBatch], pa.Array], result: DataType | str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
@@ -93,8 +98,9 @@ def over_texts(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in cut_by_size(texts, pc.binary_length(texts), batch_bytes):
-                yield work(TextBatch(part))
+            yield from map(work, text_batches(texts, batch_bytes))
+        # The worker outlives the task, and would hold on to its peak memory while idle.
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, the optimizer evaluates the function once more for a filter on its result.
     return F.arrow_udf(run, result).asNondeterministic()(whole_text())
