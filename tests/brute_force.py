@@ -18,7 +18,7 @@ import numpy as np
 
 from tests.support import table_rows
 
-SENTINELS = {digit * size for digit in "79" for size in range(1, 6)}
+SENTINELS = {"7", "77", "777", "7777", "77777", "9", "99", "999", "9999", "99999"}
 
 
 def files_named(folder: str, *extensions: str) -> list[dict]:
@@ -252,20 +252,20 @@ def grid(content: bytes) -> list[list[str]]:
 def roles(headers: list[str]) -> tuple[list[int | None], bool]:
     """The columns of name, label, section, start and length, and whether they go by position."""
     words = [
-        "variable name,variable,var name,varname,name",
-        "variable label,label,description",
-        "section",
-        "start,position",
-        "length,len",
+        ["variable name", "variable", "var name", "varname", "name"],
+        ["variable label", "label", "description"],
+        ["section"],
+        ["start", "position"],
+        ["length", "len"],
     ]
     places = [
-        next((i for word in role.split(",") for i, h in enumerate(headers) if word in h), None)
+        next((i for word in role for i, header in enumerate(headers) if word in header), None)
         for role in words
     ]
     if None not in (places[0], places[3], places[4]):
         return places, False
-    used = {3: [0, 3, 4], 4: [0, 1, 3, 4], 5: [0, 1, 2, 3, 4]}.get(min(len(headers), 5), [0, 3])
-    return [used.index(role) if role in used else None for role in range(5)], True
+    by_width = {5: [0, 1, 2, 3, 4], 4: [0, 1, None, 2, 3], 3: [0, None, None, 1, 2]}
+    return by_width.get(min(len(headers), 5), [0, None, None, 1, None]), True
 
 
 def layout(content: bytes) -> list[tuple]:

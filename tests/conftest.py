@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SCALE", "sf0.01"))
 
 

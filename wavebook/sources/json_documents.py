@@ -84,9 +84,12 @@ def _parse(documents: DataFrame, document_type: str, well_shaped: str) -> DataFr
     schema = f"documents array<{document_type}>, complete boolean, rejected string"
     # Filters cannot be pushed into a generator, so each document is parsed only once.
     parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))).alias("parsed")
+    # A text could close that wrapper itself, but it cannot also close one with another bracket.
+    breaks_out = """json_object_keys('{"document":' || json_text || '}') IS NULL"""
     problem = f"""CASE
         WHEN json_text IS NULL OR size(parsed.documents) = 0 THEN 'empty'
-        WHEN parsed.complete IS NULL OR size(parsed.documents) > 1 THEN 'invalid_json'
+        WHEN parsed.complete IS NULL OR size(parsed.documents) > 1 OR {breaks_out}
+        THEN 'invalid_json'
         WHEN parsed.rejected IS NOT NULL OR document IS NULL OR NOT {well_shaped}
         THEN 'wrong_shape' END"""
     return (
