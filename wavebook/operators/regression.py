@@ -1,5 +1,6 @@
 """Weighted regressions. Spark sums the cross-products, and only those small matrices are solved."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
@@ -13,6 +14,8 @@ from wavebook.operators.estimates import with_weight
 from wavebook.session import local_frame
 from wavebook.workspace import checkpoint
 
+logger = logging.getLogger("wavebook")
+
 INTERCEPT = "intercept"
 
 _MAX_STEPS = 50
@@ -139,8 +142,10 @@ def _maximize_likelihood(cells: DataFrame, terms: Sequence[str]) -> np.ndarray |
             continue
         accepted, best, information = accepted + step, likelihood, symmetric_matrix(curvature)
         if np.linalg.matrix_rank(information, hermitian=True) < len(terms):
+            logger.warning("The logistic regression has no unique fit")
             return None
         step = np.linalg.solve(information, gradient)
         if np.abs(step).max() < _STEP_TOLERANCE:
             return accepted + step
+    logger.warning("The logistic regression did not converge in %d steps", _MAX_STEPS)
     return None

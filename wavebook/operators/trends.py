@@ -2,10 +2,11 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.functions.numbers import snap_to_zero
+from wavebook.functions.numbers import nan_as_null, snap_to_zero
 from wavebook.functions.questionnaire import (
     EARLY_WEIGHT,
     FRAME_CHANGE_YEAR,
@@ -17,6 +18,8 @@ from wavebook.functions.questionnaire import (
 from wavebook.operators.estimates import standard_population, weighted_sums
 from wavebook.session import run_together
 
+_JACKKNIFE_GROUPS = 40
+
 
 def _state_years(df: DataFrame, outcome: Column) -> DataFrame:
     return weighted_sums(df, outcome, [state_code(), "survey_year"]).selectExpr(
@@ -72,14 +75,20 @@ def bridge_eras(
       frame. Both are set to the population's age mix, because weighting already repairs age.
 
     Later years stay as they are. A shift that the data cannot measure is null and moves nothing.
+    ``shift_std_error`` is that of both shifts together, from leaving out each of 40 groups of
+    clusters in turn, and ``bridge_std_error`` is the error that it brings into the bridged share.
     """
-    weighting, coverage = run_together(
+    shifts = run_together(
         df.sparkSession,
         [
-            lambda: _weighting_shift(df, outcome),
-            lambda: _coverage_shift(df, outcome, targets, n_bridge_years),
+            lambda: _weighting_shifts(df, outcome),
+            lambda: _coverage_shifts(df, outcome, targets, n_bridge_years),
         ],
     )
+    weighting, coverage = (_if_finite(shift[0]) for shift in shifts)
+    measured = [shift[1:] for shift in shifts if math.isfinite(shift[0])]
+    variance = (_JACKKNIFE_GROUPS - 1) * np.var(sum(measured)) if measured else math.nan
+    std_error = F.lit(_if_finite(np.sqrt(variance)))
     odds_ratio = math.exp((weighting or 0.0) + (coverage or 0.0))
     is_early = F.col("survey_year") < FRAME_CHANGE_YEAR
     share = F.expr("weighted_total / weight_sum")
@@ -92,40 +101,71 @@ def bridge_eras(
         F.when(is_early, weighting).otherwise(0.0).alias("weighting_shift"),
         F.when(is_early, coverage).otherwise(0.0).alias("coverage_shift"),
         F.when(is_early, moved).otherwise(share).alias("bridged_prevalence"),
+        F.when(is_early, std_error).otherwise(0.0).alias("shift_std_error"),
+        F.when(is_early, moved * (1 - moved) * std_error).otherwise(0.0).alias("bridge_std_error"),
     )
 
 
-def _log_odds_ratio(new: float | None, old: float | None) -> float | None:
-    if new is None or old is None or not (0 < new < 1 and 0 < old < 1):
-        return None
-    return math.log(new / (1 - new)) - math.log(old / (1 - old))
+def _if_finite(value: float) -> float | None:
+    return float(value) if math.isfinite(value) else None
+
+
+def _jackknife_group() -> Column:
+    """A cluster's rows share a group, and a record without a cluster stands for itself."""
+    own = F.when(nan_as_null("_psu").isNull(), F.col("record_id"))
+    cluster = F.xxhash64("survey_year", "_ststr", "_psu", own)
+    return F.pmod(cluster, F.lit(_JACKKNIFE_GROUPS)).alias("group")
+
+
+def _replicates(sums: np.ndarray) -> np.ndarray:
+    """From sums by group, the totals over all groups and then without each of them."""
+    included = np.vstack([np.ones(_JACKKNIFE_GROUPS), 1 - np.eye(_JACKKNIFE_GROUPS)])
+    return np.tensordot(included, sums, axes=1)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.where(whole > 0, whole, np.nan)
+
+
+def _log_odds_ratio(shares: np.ndarray) -> np.ndarray:
+    """Of the new share against the old one, which lie along the last axis."""
+    usable = np.where((shares > 0) & (shares < 1), shares, np.nan)
+    new, old = np.log(usable / (1 - usable)).T
+    return new - old
 
 
-def _weighting_shift(df: DataFrame, outcome: Column) -> float | None:
+def _weighting_shifts(df: DataFrame, outcome: Column) -> np.ndarray:
     both = df.select(
+        _jackknife_group(),
         outcome.alias("outcome"),
         usable_weight(LATE_WEIGHT).alias("new"),
         usable_weight(EARLY_WEIGHT).alias("old"),
     ).dropna()
-    shares = both.selectExpr("sum(outcome * new) / sum(new)", "sum(outcome * old) / sum(old)")
-    return _log_odds_ratio(*shares.first())
+    terms = ("outcome * new", "outcome * old", "new", "old")
+    sums = np.zeros((_JACKKNIFE_GROUPS, len(terms)))
+    for group, *own in both.groupBy("group").agg(*(F.sum(F.expr(t)) for t in terms)).collect():
+        sums[group] = own
+    return _log_odds_ratio(_ratio(*np.hsplit(_replicates(sums), 2)))
 
 
-def _coverage_shift(
+def _coverage_shifts(
     df: DataFrame, outcome: Column, targets: DataFrame, n_years: int
-) -> float | None:
+) -> np.ndarray:
     first_years = F.col("survey_year").between(FRAME_CHANGE_YEAR, FRAME_CHANGE_YEAR + n_years - 1)
-    by = [age_band().alias("category"), F.expr("phonetyp <=> 1 AS is_wired")]
-    wired = "FILTER (WHERE is_wired)"
-    bands = (
+    by = [_jackknife_group(), age_band().alias("category"), F.expr("phonetyp <=> 1 AS is_wired")]
+    cells = (
         weighted_sums(df.where(first_years), outcome, by)
-        .groupBy("category")
-        .agg(
-            F.expr("sum(weighted_total) / sum(weight_sum) AS new"),
-            F.expr(f"sum(weighted_total) {wired} / sum(weight_sum) {wired} AS old"),
-        )
-        .where("old IS NOT NULL")
         .join(standard_population(targets, FRAME_CHANGE_YEAR), "category")
+        .collect()
     )
-    shares = (f"sum({frame} * standard_count) / sum(standard_count)" for frame in ("new", "old"))
-    return _log_odds_ratio(*bands.selectExpr(*shares).first())
+    # By group and age band: cases and weight, of all phones and of wired ones.
+    n_bands = max((cell.category for cell in cells), default=0) + 1
+    sums, standard = np.zeros((_JACKKNIFE_GROUPS, n_bands, 2, 2)), np.zeros(n_bands)
+    for cell in cells:
+        amounts, frames = [cell.weighted_total, cell.weight_sum], [1, cell.is_wired]
+        sums[cell.group, cell.category] += np.outer(amounts, frames)
+        standard[cell.category] = cell.standard_count
+    cases, weights = np.moveaxis(_replicates(sums), 2, 0)
+    mix = (standard * (weights[..., 1] > 0))[..., None]
+    standardized = np.nansum(_ratio(cases, weights) * mix, axis=1)
+    return _log_odds_ratio(_ratio(standardized, mix.sum(axis=1)))
