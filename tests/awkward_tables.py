@@ -49,6 +49,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "code_labels": _code_labels(chance),
         "variable_rules": _variable_rules(),
         "population_targets": _population_targets(chance),
+        "district_interviews": _interviews(random.Random(seed)),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -195,6 +196,12 @@ def _side_files(chance: random.Random) -> list[dict]:
         for kind, texts in (("labels", labels), ("layout", layouts))
         for text in texts
     ]
+    # Texts that close a bracket they never opened, and then go on as if inside a larger document.
+    named += [
+        {"file_name": "2024_labels.json", "json_text": sound + '],"z":[1'},
+        {"file_name": "2024_labels.json", "json_text": '{}],"documents":[' + sound},
+        {"file_name": "2024_layout.json", "json_text": f'[{entry}]],"z":[1'},
+    ]
     others = ["2024_labels.json.bak", "24_labels.json", "2024_LABELS.json", "2024_labels.json\n"]
     return named + [{"file_name": name, "json_text": sound} for name in others]
 

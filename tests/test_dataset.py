@@ -1,15 +1,18 @@
 """The whole build through the command line, on a made-up site with three drifting years."""
 
 import json
+import zipfile
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.files import data_archive, html_table, zip_of
+from tests.files import data_archive, html_table, transport, zip_of
 from tests.support import assert_rows, table_of
 from wavebook.cli import main
 from wavebook.plans.dataset import Dataset
+from wavebook.plans.metadata import parse_format_labels
 from wavebook.sources import json_documents
 from wavebook.sources.manifest import read_manifest
 from wavebook.sources.raw_files import RawFolder
@@ -93,10 +96,11 @@ def test_a_built_dataset_answers_sql(spark, site, capsys):
 def test_problems_are_reported_and_finished_work_is_skipped(site):
     first = site.dataset.build(site.releases, site.raw, years=[2024, 1995, 1990, 1900])
     assert_rows(first["unknown_years"], [(1900, "year_not_in_manifest")])
-    before = site.written("waves/**/*.parquet") | site.written("metadata/**/*.json")
+    outputs = ("waves/**/*.parquet", "metadata/**/*.json", "catalog/**/*.parquet")
+    before = list(map(site.written, outputs))
 
     second = site.dataset.build(site.releases, site.raw)
-    assert site.written("waves/**/*.parquet") | site.written("metadata/**/*.json") == before
+    assert list(map(site.written, outputs)) == before
     assert_rows(
         second["load_waves"].select("survey_year", "action", "problem"),
         [(2024, "skipped", None), (1995, "skipped", None), (1990, "failed", "bad_archive")],
@@ -128,6 +132,61 @@ def test_force_does_not_use_a_document_whose_source_is_gone(spark, site):
     assert_rows(spark.sql("SELECT max(GENHLTH_lbl) FROM waves"), [("From a comment",)])
 
 
+def assert_2024(spark, label, variables):
+    """The data and the catalog agree on what code 1 means, and these variables are described."""
+    in_data = "SELECT GENHLTH_lbl FROM waves WHERE YEAR = 2024 AND GENHLTH = 1"
+    in_catalog = "SELECT label FROM value_labels WHERE year = 2024 AND var || value = 'GENHLTH1'"
+    assert_rows(spark.sql(f"{in_data} UNION ALL {in_catalog}"), [(label,)] * 2)
+    assert_rows(spark.sql("SELECT var FROM variable_labels WHERE year = 2024"), zip(variables))
+
+
+def test_a_withdrawn_program_and_page_leave_the_data_and_the_catalog_together(spark, site):
+    site.dataset.build(site.releases, site.raw, years=[2024])
+    releases = site.releases.withColumns({"format_zip": F.lit(""), "layout_html": F.lit("/gone")})
+    for force in (True, False):
+        site.dataset.build(releases, site.raw, years=[2024] if force else None, force=force)
+        assert_2024(spark, "From a comment", [])
+    site.dataset.refresh_catalog(releases, force=True)
+    assert_2024(spark, "From a comment", [])
+
+
+def test_a_forced_year_whose_archive_is_broken_stays_as_it_was(spark, site):
+    site.dataset.build(site.releases, site.raw, years=[2024])
+    (site.root / "raw/2024/2024/b.ZIP").write_bytes(zip_of({"a.sas": b"VALUE GENHLTH 1='New';"}))
+    (site.root / "raw/2024/2024/a.zip").write_bytes(b"broken on purpose")
+    for force in (True, False):
+        site.dataset.build(site.releases, site.raw, years=[2024] if force else None, force=force)
+        assert_2024(spark, "Good", ["_STATE", "GENHLTH", "X"])
+    site.dataset.refresh_catalog(site.releases, force=True)
+    assert_2024(spark, "Good", ["_STATE", "GENHLTH", "X"])
+
+
+def test_a_forced_stage_withdraws_documents_whose_source_is_gone(site):
+    site.stage("formats")
+    releases = site.releases.withColumn("format_zip", F.lit(""))
+    parse_format_labels(releases, site.raw, site.dataset.metadata, force=True)
+    assert site.dataset.metadata.dictionaries(releases).isEmpty()
+
+
+def test_an_archive_damaged_after_its_header_describes_nothing(spark, site):
+    content = transport([*VARIABLES, ("T", "char", 4)], [[1, 1, "good"]] * 9000 + [[1, 1, "last"]])
+    damaged = zip_of({"a.xpt": content}, zipfile.ZIP_STORED).replace(b"last", b"lost")
+    (site.root / "raw/2024/2024/a.zip").write_bytes(damaged)
+    site.stage("build --describe-all")
+    assert_rows(site.dataset.metadata.layouts(site.releases).select("var_label"), [(None,)] * 3)
+    described = spark.sql("SELECT var, year, label, in_layout FROM variable_labels")
+    expected = [("GENHLTH", 1995, "General health", False), ("YEAR", 1995, None, False)]
+    assert_rows(described, expected)
+
+
+def test_one_command_lands_builds_and_publishes(site):
+    places = "--source {0}/mirror --raw {0}/new --output {0}/out --to {0}/public"
+    site.run("publish --manifest {0}/years.json --years 2024 1990 " + places)
+    assert [path.name for path in (site.root / "public").iterdir()] == ["2024"]
+    published = pq.read_table(site.root / "public/2024")
+    assert published["GENHLTH_lbl"].to_pylist() == ["Good", "Fair", None]
+
+
 def test_a_release_without_observations_is_stored_with_its_columns(spark, site):
     (site.root / "raw/1990/1990/a.zip").write_bytes(data_archive(VARIABLES))
     site.stage("load --years 1990")

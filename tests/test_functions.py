@@ -29,7 +29,8 @@ def any_mode(spark, request):
 
 def test_key_of_a_number_is_its_whole_part(any_mode):
     cases = [(2.9, "2"), (-2.9, "-2"), (-0.5, "0"), (9e18, "9" + "0" * 18)]
-    blank = [(value, "BLANK") for value in (None, math.nan, math.inf, -math.inf, 2.0**63)]
+    cases += [(huge, str(int(huge))) for huge in (2.0**63, -1e39, 1.7976931348623157e308)]
+    blank = [(value, "BLANK") for value in (None, math.nan, math.inf, -math.inf)]
     assert_maps(any_mode, code_key, "double", cases + blank)
 
 

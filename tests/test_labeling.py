@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support import assert_rows, physical_plan, rows_of, table_of
-from wavebook.operators import binding, labeling
+from wavebook.functions.questionnaire import CODED_VARIABLES
+from wavebook.operators import binding, labeling, scaling
 from wavebook.sources.tables import read_tables
 
 
@@ -85,10 +86,28 @@ def test_many_ranges_are_joined(spark):
 
 
 @pytest.mark.parametrize(
-    "codes", [{str(code): f"Code {code}" for code in range(3000)}, {"1": "Long " * 2000}]
+    "codes", [{str(code): f"Code {code}" for code in range(3000)}, {"1": "Long " * 20_000}]
 )
-def test_many_codes_and_long_labels_are_joined(spark, codes):
+def test_many_codes_and_labels_beyond_the_byte_budget_are_joined(spark, monkeypatch, codes):
+    monkeypatch.setattr(labeling, "MAX_CONSTANT_BYTES", 50_000)
     dictionary = dictionary_of(spark, {"KIDS": codes})
     labelled = labeling.attach_labels(answers(spark, "kids", [1, 77]), dictionary, ["kids"])
     assert "Join" in physical_plan(labelled)
     assert_rows(labelled, [(2024, 1, codes["1"]), (2024, 77, None)])
+
+
+def test_a_long_label_within_the_budget_stays_a_constant(spark):
+    dictionary = dictionary_of(spark, {"KIDS": {"1": "Long " * 2000}})
+    labelled = labeling.attach_labels(answers(spark, "kids", [1]), dictionary, ["kids"])
+    assert "Join" not in physical_plan(labelled)
+    assert_rows(labelled, [(2024, 1, "Long " * 2000)])
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 26], ids=["shuffled", "broadcast"])
+def test_ten_oversized_variables_cost_one_scan_and_one_join(spark, sample, monkeypatch, max_bytes):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", max_bytes)
+    interviews, code_labels = read_tables(spark, sample, "interviews", "code_labels")
+    lookup = binding.exact_lookup(binding.current_dictionary(code_labels), CODED_VARIABLES[:10])
+    labeler = labeling.Labeler(lookup, max_constant_entries=0)
+    plan = physical_plan(labeler.label(interviews, CODED_VARIABLES[:10]))
+    assert plan.count("FileScan") == plan.count("Join ") == 1

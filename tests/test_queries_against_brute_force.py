@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -416,3 +417,63 @@ def test_build_dataset(spark, folder):
         if rows:
             expected.append((year, len(loaded), len(rows), announced, *map(len, distinct), percent))
     assert_rows(catalog.build_dataset(spark, folder), expected)
+
+
+def loaded_releases(folder):
+    """The releases that load, oldest first, in the years that have observations."""
+    stored = plain.observations(folder)
+    years = {year for release_id, year, _ in releases(folder) if stored.get(release_id)}
+    return sorted(entry for entry in releases(folder) if entry[0] in stored and entry[1] in years)
+
+
+def test_describe_stored_variables(spark, folder):
+    entries = {}
+    for _, year, release in loaded_releases(folder):
+        for name, _, _, label in header(folder, release):
+            if label or (name, year) not in entries:
+                entries[name, year] = (label, None, False)
+    years = {year for _, year in entries}
+    for _, year, release in sorted(entry for entry in releases(folder) if entry[1] in years):
+        described = {name: label for name, _, _, label in header(folder, release) if label}
+        for name, _, _, label, section in plain.release_layout(folder, release):
+            entries[name, year] = (label or described.get(name), section, True)
+    expected = [key + entry for key, entry in entries.items()]
+    assert_rows(catalog.describe_stored_variables(spark, folder), expected)
+
+
+def test_publish_dataset(spark, folder):
+    kinds, rows = {}, defaultdict(list)
+    for release_id, year, release in loaded_releases(folder):
+        rows[year] += [row | {"YEAR": year} for row in plain.observations(folder)[release_id]]
+        kinds[year, "YEAR"], formats = "smallint", plain.label_source(folder, release)[1]
+        for name, kind, _, _ in header(folder, release):
+            kinds[year, name] = "string" if kind == "char" else kinds.get((year, name), "float")
+            if formats.get(name) or formats.get(re.sub("^_", "S", name)):
+                kinds[year, f"{name}_lbl"] = "string"
+    expected = [
+        (year, name, kind, len(rows[year]), sum(row.get(name) is not None for row in rows[year]))
+        for (year, name), kind in kinds.items()
+    ]
+    assert_rows(catalog.publish_dataset(spark, folder), expected)
+
+
+def test_query_catalog_sql(spark, folder):
+    columns = run_sql(folder, "SELECT survey_year, column_name FROM ${filled_cells}").fetchall()
+    labels = dict(run_sql(folder, "SELECT record_id, genhlth_lbl FROM ${attach_labels}").fetchall())
+    columns, years = set(columns), {year for _, year, _ in releases(folder)}
+    groups, sizes = defaultdict(list), defaultdict(int)
+    for row in table_rows(folder, "interviews"):
+        year, value = row["survey_year"], row["genhlth"]
+        is_filled = (year, "GENHLTH") in columns and value is not None and not np.isnan(value)
+        with np.errstate(over="ignore"):
+            stored = float(np.float32(value)) if is_filled else None
+        groups[year, stored].append(is_filled and labels[row["record_id"]] is not None)
+        sizes[year] += 1
+    variables = {(row[2], row[3]): row[6] for row in plain.layout_document_rows(folder)}
+    values, expected = delivered_labels(folder), []
+    for (year, value), labelled in groups.items():
+        key = str(int(value)) if value is not None and np.isfinite(value) else "BLANK"
+        meaning = (values.get(("GENHLTH", year, key), [None])[0], variables.get((year, "GENHLTH")))
+        if year in years:
+            expected.append((year, value, len(labelled), sum(labelled), sizes[year], *meaning))
+    assert_rows(catalog.query_catalog_sql(spark, folder), expected)

@@ -59,15 +59,6 @@ def test_jobs_run_together_keep_their_order_and_stop_at_a_failure(spark):
     assert slow.call_count < 100
 
 
-def test_only_small_scans_are_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for n_files, is_shuffled in ((1, True), (cores, False)):
-        path = str(tmp_path / f"{n_files}")
-        spark.range(0, 100, 1, n_files).write.parquet(path)
-        plan = physical_plan(scaling.spread(spark.read.parquet(path), "id"))
-        assert ("Exchange" in plan) == is_shuffled
-
-
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
     with pytest.raises(ZeroDivisionError), workspace.scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(f"{folder}/rows")

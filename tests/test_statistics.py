@@ -318,3 +318,30 @@ def test_bridging_moves_early_years_by_its_shifts_and_leaves_later_ones(spark, f
     moved = np.log((1 / found.prevalence - 1) / (1 / found.bridged_prevalence - 1))
     assert np.allclose(moved, found.weighting_shift + found.coverage_shift)
     assert ((moved != 0) == (found.survey_year < 2011)).all()
+
+
+def test_bridging_finds_a_known_jump_in_noisy_data_within_its_standard_error(spark):
+    # Half of the people have wired phones and a share of 0.2; with the others it is 0.3.
+    n_rows, jump = 20_000, np.log(0.3 / 0.7) - np.log(0.2 / 0.8)
+    interviews = spark.range(0, n_rows, 1, 2).selectExpr(
+        "id AS record_id",
+        "explode(array(2010S, 2011S)) AS survey_year",
+        "id % 2 + 1D AS phonetyp",
+        "double(id) AS _psu",
+        *(f"1D AS {name}" for name in ("_ststr", "_ageg5yr", "_finalwt", "_llcpwt")),
+    )
+    sampled = interviews.where("survey_year = 2011 OR phonetyp = 1")
+    answered = sampled.withColumn("genhlth", F.expr("if(rand(3) < 0.2 * phonetyp, 5D, 1D)"))
+    adults = {"survey_year": 2011, "margin": "age", "category": 1, "adults": 10}
+    targets = table_of(spark, "population_targets", [adults])
+    early, late = sorted(trends.bridge_eras(answered, fair_or_poor(), targets).collect())
+    true_error = np.sqrt(((0.5 / 0.21 - 1 / 0.16) ** 2 * 0.16 + (0.5 / 0.21) ** 2 * 0.24) / 10_000)
+    assert early.shift_std_error == pytest.approx(true_error, rel=0.35)
+    assert early.coverage_shift == pytest.approx(jump, abs=3 * early.shift_std_error)
+    assert early.bridged_prevalence == pytest.approx(late.prevalence, abs=0.02)
+
+
+def test_thin_districts_are_pulled_together(spark, sample):
+    found = estimates.district_survey_estimates(spark, sample).toPandas()
+    assert found.eval("0 < ci_low < prevalence < ci_high < 1").all()
+    assert found.prevalence.var() < found.direct.var() / 2

@@ -59,7 +59,9 @@ def test_uncommitted_and_replaced_folders_are_never_read(drifting):
     drifting.commit([put(drifting, 2001, "c", ["float(5) AS d"])], replace_years=[2001])
     assert drifting.years() == [2002, 2001]
     assert_rows(drifting.read([2001, 1900]), [(2001, 5.0)])
-    assert drifting.unused_paths() == [drifting.path(replaced), drifting.path(abandoned)]
+    assert not any(storage.exists(drifting.path(folder)) for folder in (replaced, abandoned))
+    unused = [pq.read_table(storage.locate(path)[1]) for path in drifting.unused_paths()]
+    assert [table.column_names for table in unused] == [["YEAR", "C", "A"], ["YEAR", "Z"]]
 
 
 def test_files_are_zstd_with_statistics_and_bounded_row_groups(spark, tmp_path):
@@ -89,13 +91,25 @@ def test_rewriting_a_year_touches_no_other(spark, awkward, tmp_path):
 
     write_waves(*tables, dictionary, store, [2024], keep_double=["age", "_BMI", "seqno"])
     assert {file: file.stat().st_mtime_ns for file in parquet_files(store, 2020)} == before
-    assert store.read().count() == n_rows
+    assert store.read().count() == spark.read.parquet(f"{store.root}/*/*/*").count() == n_rows
     doubles = {name for name, kind in store.read([2024]).dtypes if kind == "double"}
     assert doubles and doubles == {"AGE", "_BMI", "SEQNO"} & set(store.read([2024]).columns)
     for year in (2020, 2024):
         assert pq.read_schema(parquet_files(store, year)[0]).names == store.read([year]).columns
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_dominant_year_is_written_by_many_tasks(spark, tmp_path, is_partitioned):
+    rows = spark.range(0, 9000, 1, 6).selectExpr(
+        "id AS record_id", "smallint(if(id = 0, 2020, 2024)) AS survey_year", "1D AS sex"
+    )
+    store = WaveStore(spark, str(tmp_path / "waves"))
+    lists = (table_of(spark, name, []) for name in ("wave_columns", "code_labels"))
+    write_waves(rows, *lists, store, is_partitioned=is_partitioned)
+    sizes = [pq.read_metadata(file).num_rows for file in parquet_files(store, 2024)]
+    assert sum(sizes) == 8999 and max(sizes) <= 4500
+
+
 def test_a_table_is_replaced_by_partition_or_not_at_all(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partition_by="part")
     table.replace(spark.range(3).selectExpr("int(id) AS part", "id AS value"))
@@ -158,3 +172,20 @@ def test_catalog_upserts_labels_unless_forced(spark, drifting, tmp_path):
     assert_rows(build({"2": None, "3": "Three"}), [("1", "One"), ("2", None), ("3", "Three")])
     assert_rows(build({"3": "Third"}, force=True), [("3", "Third")])
     assert spark.table("waves").columns == ["YEAR", "B", "A"]
+
+
+def test_the_script_gives_a_plain_session_the_same_views(spark, drifting, tmp_path):
+    catalog = Catalog(spark, str(tmp_path / "it's a catalog"))
+    releases = table_of(spark, "releases", [{"survey_year": 2001}, {"survey_year": 2002}])
+    variables = variable_labels(table_of(spark, "layout_entries", []), ["entry_id"])
+    plain = spark.newSession()
+    for label in ("Old", "New"):
+        schema = "format_name string, survey_year smallint, code string, code_label string"
+        values = local_frame(spark, [("A", 2001, "1", label)], schema)
+        catalog.build(drifting, releases, variables, values)
+        for statement in Path(storage.locate(catalog.script)[1]).read_text().split(";")[:-1]:
+            plain.sql(statement)
+    for name in ("waves", "waves_2001", "value_labels", "variable_labels", "build_info"):
+        assert plain.table(name).dtypes == spark.table(name).dtypes
+        assert_rows(plain.table(name), rows_of(spark.table(name)))
+    assert physical_plan(plain.sql("SELECT * FROM waves WHERE YEAR = 2001")).count("FileScan") == 1

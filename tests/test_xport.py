@@ -1,6 +1,7 @@
 """Transport files. They are made up for these tests, and some are damaged on purpose."""
 
 import io
+import zipfile
 
 import pandas as pd
 import pytest
@@ -90,6 +91,19 @@ def test_each_unreadable_file_has_its_reason(spark):
 def test_the_last_of_two_names_that_differ_in_case_stands_for_both(spark):
     content = transport([("a", "num", 8), ("B", "num", 3), ("A", "char", 2)], [[1, 2, "x"]])
     assert_rows(cells(spark, content), [(0, 1, "A", None, "x"), (0, 1, "B", 2.0, None)])
+    files = xport.staged_files(xport.stage_blocks(archives(spark, content), new_folder(spark, "t")))
+    assert_rows(xport.file_problems(files, "file_id"), [(0, "replaced_variable", "A")])
+
+
+def test_blocks_staged_before_damage_came_to_light_are_left_out(spark):
+    sound = transport([NUMBER], [[0.1]] * 5000)
+    corrupt = zip_of({"a.xpt": sound}, zipfile.ZIP_STORED).replace(b"SAMPLE", b"SIMPLE")
+    files = archives(spark, sound, sound[:-3])
+    files = files.union(local_frame(spark, [(2, corrupt)], files.schema))
+    blocks = xport.stage_blocks(files, new_folder(spark, "test"), block_bytes=800)
+    problems = xport.staged_files(blocks).select("file_id", "problem")
+    assert_rows(problems, enumerate([None, "incomplete_row", "bad_archive"]))
+    assert_rows(xport.read_cells(blocks).groupBy("file_id").count(), [(0, 5000)])
 
 
 def test_a_storage_failure_is_not_mistaken_for_a_damaged_archive(monkeypatch):

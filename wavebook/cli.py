@@ -11,19 +11,22 @@ from wavebook.plans import metadata
 from wavebook.plans.cataloging import VIEW_PREFIX, materialize
 from wavebook.plans.dataset import Dataset
 from wavebook.plans.landing import land_raw_files
+from wavebook.plans.publishing import land_build_and_publish
 from wavebook.session import build_session
 from wavebook.sources.manifest import read_manifest
-from wavebook.sources.raw_files import RawFolder, RawTable, SiteMirror
+from wavebook.sources.raw_files import RawFiles, RawFolder, RawTable, SiteMirror
 from wavebook.sources.tables import SCHEMAS
 
 _OPTIONS = {
     "--manifest": {"required": True, "help": "the releases, as a Parquet table or a JSON document"},
     "--raw": {"required": True, "help": "the raw folders"},
     "--output": {"required": True, "help": "where the dataset is built"},
-    "--source": {"required": True, "help": "a *.parquet table of fetched files, or a site mirror"},
+    "--source": {"help": "a *.parquet table of fetched files, or a site mirror"},
     "--years": {"type": int, "nargs": "+", "help": "the survey years to take (default: all)"},
     "--force": {"action": "store_true", "help": "redo work that is already finished"},
     "--skip-codebook": {"action": "store_true", "help": "leave out the documentation archives"},
+    "--skip-landing": {"action": "store_true", "help": "use the files already in the raw folders"},
+    "--describe-all": {"action": "store_true", "help": "describe variables that no page lists"},
     "--strict": {"action": "store_true", "help": "read format programs with SAS's own quoting"},
     "--keep-double": {"nargs": "+", "default": (), "help": "variables to keep in double precision"},
     "--to": {"required": True, "help": "where the copy is written"},
@@ -31,19 +34,21 @@ _OPTIONS = {
     "statement": {"help": "a query on waves, waves_<year>, variable_labels or value_labels"},
 }
 _STAGE = ("--manifest", "--raw", "--output", "--years", "--force")
+_LANDING = ("--source", "--skip-codebook")
 
 
 class Commands:
     """One method per command; a method's docstring is its help."""
 
     OPTIONS = {
-        "land": ("--manifest", "--source", "--raw", "--years", "--force", "--skip-codebook"),
-        "build": (*_STAGE, "--keep-double", "--strict"),
+        "land": ("--manifest", "--raw", "--years", "--force", *_LANDING),
+        "build": (*_STAGE, "--keep-double", "--strict", "--describe-all"),
+        "publish": (*_STAGE, *_LANDING, "--skip-landing", "--keep-double", "--to"),
         "layouts": _STAGE,
         "formats": (*_STAGE, "--strict"),
         "comments": _STAGE,
         "load": (*_STAGE, "--keep-double"),
-        "catalog": ("--manifest", "--output", "--force"),
+        "catalog": ("--manifest", "--output", "--force", "--describe-all"),
         "validate": ("--manifest", "--output", "--save"),
         "materialize": ("--output", "--to"),
         "sql": ("--output", "statement", "--save"),
@@ -59,21 +64,34 @@ class Commands:
         choice = (self.options.years, self.options.force)
         return (self.releases, self.raw, self.dataset.metadata, *choice, self.dataset.reports)
 
+    def _source(self) -> RawFiles:
+        path = self.options.source
+        if path is None:
+            raise SystemExit("Landing needs --source")
+        if path.rstrip("/").endswith(".parquet"):
+            return RawTable(self.spark.read.schema(SCHEMAS["raw_files"]).parquet(path))
+        return SiteMirror(self.spark, path)
+
     def land(self) -> DataFrame:
         """Copy the files that the manifest lists into the raw folders."""
         options = self.options
-        if options.source.rstrip("/").endswith(".parquet"):
-            source = RawTable(self.spark.read.schema(SCHEMAS["raw_files"]).parquet(options.source))
-        else:
-            source = SiteMirror(self.spark, options.source)
-        choice = (options.years, options.skip_codebook, options.force)
-        return land_raw_files(self.releases, source, self.raw, *choice).groupBy("status").count()
+        choice = (options.years, options.skip_codebook, options.force, f"{self.raw.root}/reports")
+        report = land_raw_files(self.releases, self._source(), self.raw, *choice)
+        return report.groupBy("status").count()
 
     def build(self) -> DataFrame:
         """Run all stages, from the raw folders to the catalog."""
         options = self.options
         choice = (options.years, options.force, options.keep_double, options.strict)
-        self.dataset.build(self.releases, self.raw, *choice)
+        self.dataset.build(self.releases, self.raw, *choice, options.describe_all)
+        return self.dataset.summary(self.releases).orderBy("survey_year")
+
+    def publish(self) -> DataFrame:
+        """Land, build and publish one folder of Parquet per year."""
+        options = self.options
+        source = None if options.skip_landing else self._source()
+        choice = (options.years, options.force, options.skip_codebook, options.keep_double)
+        land_build_and_publish(self.releases, source, self.raw, self.dataset, options.to, *choice)
         return self.dataset.summary(self.releases).orderBy("survey_year")
 
     def layouts(self) -> DataFrame:
@@ -96,7 +114,7 @@ class Commands:
 
     def catalog(self) -> DataFrame:
         """Catalog the stored years."""
-        self.dataset.refresh_catalog(self.releases, self.options.force)
+        self.dataset.refresh_catalog(self.releases, self.options.force, self.options.describe_all)
         return self.dataset.catalog.summary().orderBy("survey_year")
 
     def validate(self) -> DataFrame:
@@ -131,4 +149,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if getattr(options, "save", None):
         result.write.parquet(options.save)
     else:
-        result.show(100, truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")

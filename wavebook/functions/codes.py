@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wavebook.functions.numbers import huge_digits_sql
 from wavebook.functions.text import SPACE, quote_name
 
 BLANK = "BLANK"
@@ -21,16 +22,30 @@ def label_name(variable: str) -> str:
     return variable + LABEL_SUFFIX
 
 
+def _text_as_number(value: str) -> str:
+    number = rf"regexp_extract(string({value}), r'\A{SPACE}*({NUMBER_PATTERN}){SPACE}*\z')"
+    return f"double(nullif({number}, ''))"
+
+
+def whole_number_sql(name: str) -> str:
+    """SQL for a finite numeric or text cell of any size truncated toward zero, as a double."""
+    value = quote_name(name)
+    number = f"if(typeof({value}) = 'string', {_text_as_number(value)}, double({value}))"
+    return (
+        f"CASE WHEN abs({number}) < {2**63}D THEN double(bigint({number})) "
+        f"WHEN abs({number}) < double('inf') THEN {number} END"
+    )
+
+
 def code_number_sql(name: str) -> str:
     """SQL for a numeric or text cell truncated toward zero, as a bigint.
 
     Null if the cell is missing, infinite, beyond 64 bits or text that is no number.
     """
     value = quote_name(name)
-    number = rf"regexp_extract(string({value}), r'\A{SPACE}*({NUMBER_PATTERN}){SPACE}*\z')"
     return (
         f"CASE WHEN typeof({value}) = 'string' "
-        f"THEN try_cast(double(nullif({number}, '')) AS BIGINT) "
+        f"THEN try_cast({_text_as_number(value)} AS BIGINT) "
         f"WHEN {value} >= {-(2**63)}D AND {value} < {2**63}D THEN bigint({value}) END"
     )
 
@@ -40,9 +55,15 @@ def code_number(name: str) -> Column:
     return F.expr(code_number_sql(name))
 
 
+def code_key_sql(name: str) -> str:
+    """SQL for a cell's dictionary key: the digits of its whole part, or ``BLANK`` without one."""
+    huge = huge_digits_sql(f"({whole_number_sql(name)})")
+    return f"coalesce(string({code_number_sql(name)}), {huge}, '{BLANK}')"
+
+
 def code_key(name: str) -> Column:
-    """A cell's dictionary key: the digits of its :func:`code_number`, or ``BLANK`` without one."""
-    return F.coalesce(code_number(name).cast("string"), F.lit(BLANK))
+    """:func:`code_key_sql` as a column."""
+    return F.expr(code_key_sql(name))
 
 
 def key_number(code: str) -> Column:

@@ -58,8 +58,8 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= ZERO_TOLERANCE, 0.0).otherwise(value)
 
 
-def number_as_text(name: str) -> Column:
-    """A float column as text: whole numbers as their exact digits, without point or exponent.
+def number_as_text_sql(name: str) -> str:
+    """SQL for a float column as text: whole numbers as exact digits, without point or exponent.
 
     A float too large for 64 bits is an integer times a power of two, which a decimal holds exactly.
     """
@@ -69,8 +69,27 @@ def number_as_text(name: str) -> Column:
         f"CAST(bigint({value} / pow(2, {shift})) AS DECIMAL(38)), {2**shift}BD))"
         for shift in (40, 80)
     )
-    return F.expr(
+    return (
         f"coalesce(CASE WHEN {value} != rint({value}) THEN NULL "
         f"WHEN abs({value}) < pow(2, 63) THEN string(bigint({value})) {scaled} END, "
         f"string({value}))"
     )
+
+
+def number_as_text(name: str) -> Column:
+    """:func:`number_as_text_sql` as a column."""
+    return F.expr(number_as_text_sql(name))
+
+
+def huge_digits_sql(number: str) -> str:
+    """SQL for the exact digits of a finite double beyond 64 bits, which no Spark type holds.
+
+    Its leading bits are doubled as often as its exponent says, in groups of 18 decimal digits.
+    """
+    doublings = f"int(log2(abs({number}))) - 56"
+    start = f"array_append(array_repeat(0L, 17), bigint(abs({number}) / pow(2, {doublings})))"
+    doubled = f"2 * limb % {10**18} + 2 * nvl(get(limbs, place + 1), 0) div {10**18}"
+    step = f"(limbs, turn) -> transform(limbs, (limb, place) -> {doubled})"
+    limbs = f"aggregate(sequence(1, {doublings}), {start}, {step})"
+    digits = f"array_join(transform({limbs}, limb -> lpad(string(limb), 18, '0')), '')"
+    return f"if({number} < 0, '-', '') || trim(LEADING '0' FROM {digits})"

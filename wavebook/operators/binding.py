@@ -21,7 +21,9 @@ DICTIONARY_KEY = ["survey_year", "format_name", "code"]
 BINDINGS = ("explicit", "same_name", "s_prefix")
 _EXPLICIT, _SAME_NAME, _S_PREFIX = range(len(BINDINGS))
 
-_LEAST_CODE, _GREATEST_CODE = -(2**63), 2**63 - 1
+_LEAST_CODE = -(2**63)
+# No double has this value, so it stands for every number beyond 64 bits, which only OTHER covers.
+HUGE_CODE = 2**63 - 1
 
 
 def current_dictionary(code_labels: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def exact_lookup(
         offer_by_name(mask_sentinels(dictionary, sentinels))
         .where(among(variables))
         .withColumns({"best": best_format, "low": key_number("code")})
-        .where("preference = best AND low IS NOT NULL AND code_label IS NOT NULL")
+        .where(f"preference = best AND low < {HUGE_CODE} AND code_label IS NOT NULL")
         .selectExpr("survey_year", "var_name", "low", "low AS high", "0 precedence", "code_label")
     )
 
@@ -113,12 +115,12 @@ def corrected_lookup(
     entries = bindings.join(_code_intervals(dictionary), ["survey_year", "format_name"])
     intervals = (
         entries.unionByName(masked, allowMissingColumns=True)
-        .where(f"low <= high AND high >= {_LEAST_CODE} AND low <= {_GREATEST_CODE}")
+        .where(f"low <= high AND high >= {_LEAST_CODE} AND low < {HUGE_CODE}")
         .selectExpr(
             "survey_year",
             "var_name",
             f"bigint(greatest(low, {_LEAST_CODE})) AS low",
-            f"bigint(least(high, {_GREATEST_CODE})) AS high",
+            f"bigint(least(high, {HUGE_CODE} - int(tier < 4))) AS high",
             "struct(tier, try_subtract(high, low) AS width, ~entry_id AS age) AS precedence",
             "code_label",
         )
@@ -138,7 +140,7 @@ def _code_intervals(dictionary: DataFrame) -> DataFrame:
     return dictionary.withColumns(
         {
             "low": F.when(is_other, _LEAST_CODE).otherwise(end(1)),
-            "high": F.when(is_other, _GREATEST_CODE).otherwise(F.coalesce(end(2), end(1))),
+            "high": F.when(is_other, HUGE_CODE).otherwise(F.coalesce(end(2), end(1))),
             "tier": tier.otherwise(1),
         }
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.operators.keyed import last_per_key
+from wavebook.operators.keyed import last_per_key, upsert
 
 VARIABLE_KEY = ["var_name", "survey_year"]
 VALUE_KEY = ["format_name", "survey_year", "code"]
@@ -17,6 +17,17 @@ def variable_labels(layouts: DataFrame, order: Sequence[str]) -> DataFrame:
     return last_per_key(layouts.select(*columns, *order), VARIABLE_KEY, order).select(*columns)
 
 
+def complete_variable_labels(described: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the variables that only transport ``headers`` have, and mark the others ``in_layout``.
+
+    An added variable has its year's last header label, by release and then by place in the header.
+    """
+    label = "max_by(var_label, struct(release_id, ord)) FILTER (WHERE var_label IS NOT NULL)"
+    stored = headers.groupBy(*VARIABLE_KEY).agg(F.expr(f"{label} AS var_label"))
+    added = stored.selectExpr("*", "string(NULL) AS section_name", "false AS in_layout")
+    return upsert(added, described.withColumn("in_layout", F.lit(True)), VARIABLE_KEY)
+
+
 def value_labels(dictionaries: DataFrame, order: Sequence[str]) -> DataFrame:
     """One label per format, year and code. The last in ``order`` wins; sentinels keep theirs."""
     columns = [*VALUE_KEY, "code_label"]

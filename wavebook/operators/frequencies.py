@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import code_key, code_number, code_number_sql
+from wavebook.functions.codes import code_key, code_number, whole_number_sql
 from wavebook.functions.numbers import percent_of_count
 from wavebook.functions.questionnaire import era_weight, variables_of
 from wavebook.operators.binding import DICTIONARY_KEY, among, bind_formats
@@ -81,7 +81,7 @@ def preview(df: DataFrame, n_rows: int = 5, order_by: Sequence[str] = ()) -> Dat
 
 def count_keys(df: DataFrame, variables: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and sums of ``totals`` per year, ``var_name`` and dictionary key, as ``code``."""
-    counts = count_values(df, {name: code_number_sql(name) for name in variables}, totals)
+    counts = count_values(df, {name: whole_number_sql(name) for name in variables}, totals)
     return counts.withColumn("code", code_key("value")).drop("value")
 
 

@@ -1,9 +1,10 @@
 """A readable label beside every coded column, from the dictionary of each row's own year.
 
 Lookups of a checked size become constants of one projection, so the data is neither joined nor
-shuffled and the same code labels a stream. A variable whose lookup is too large is joined instead.
+shuffled and the same code labels a stream. All variables with larger lookups share one join.
 """
 
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -11,21 +12,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import SENTINEL_CODES, code_number, code_number_sql, label_name
+from wavebook.functions.codes import SENTINEL_CODES, code_number_sql, label_name, whole_number_sql
 from wavebook.functions.constants import constant_sql
 from wavebook.functions.numbers import sum_sql
 from wavebook.functions.text import quote_name
-from wavebook.operators.binding import corrected_lookup, exact_lookup
+from wavebook.operators.binding import HUGE_CODE, corrected_lookup, exact_lookup
 from wavebook.operators.keyed import first_per_key
-from wavebook.session import tune_for_wide_rows
+from wavebook.operators.scaling import broadcast_if_small
+from wavebook.workspace import checkpoint
 
 # Bounds on what becomes constants. A row is compared with its year's codes and with all ranges one
 # by one, so beyond these counts a hash join is the faster way, however little memory they take.
 MAX_CONSTANT_ENTRIES = 50_000
-MAX_CONSTANT_LABEL_BYTES = 4096
+MAX_CONSTANT_BYTES = 8 << 20
 MAX_CODES_PER_YEAR = 1000
 MAX_RANGES = 32
 
+# Longer labels are collected only once their total size has been measured.
+_USUAL_LABEL_BYTES = 4096
+
 
 def attach_labels(
     df: DataFrame,
@@ -51,25 +56,28 @@ class Labeler:
     """A lookup by ``survey_year``, made ready once for labelling any number of tables."""
 
     def __init__(self, lookup: DataFrame, max_constant_entries: int = MAX_CONSTANT_ENTRIES):
-        tune_for_wide_rows(lookup.sparkSession)
         self._lookup = lookup
         self._entries, self._oversized = _collect_small(lookup, max_constant_entries)
 
     def label(self, df: DataFrame, variables: Sequence[str], year: int | None = None) -> DataFrame:
         """Add ``<variable>_lbl`` after each variable; ``year`` says that all rows are of one."""
-        labelled, columns = df, []
+        joined, columns = [], []
         for name in df.columns:
             columns.append(quote_name(name))
             if name not in variables:
                 continue
             variable, label = name.upper(), quote_name(label_name(name))
             if variable in self._oversized:
-                labelled = join_label(labelled, self._lookup, name, self._oversized[variable])
+                joined.append(name)
                 columns.append(label)
             else:
                 entries = [e for e in self._entries[variable] if year in (None, e.survey_year)]
                 columns.append(f"{_constant_label(name, entries)} AS {label}")
-        return labelled.selectExpr(*columns)
+        if joined and df.isStreaming and any(self._oversized[name.upper()] for name in joined):
+            raise ValueError("A lookup this large with ranges must be applied to each batch")
+        if joined:
+            df = (_join_to_stream if df.isStreaming else join_labels)(df, self._lookup, joined)
+        return df.selectExpr(*columns)
 
 
 class _Entry(NamedTuple):
@@ -88,15 +96,16 @@ def _entries(lookup: DataFrame) -> list[_Entry]:
 
 def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list], dict[str, bool]]:
     """The entries of the variables within the bounds, and whether each other one has ranges."""
-    is_long = f"octet_length(code_label) > {MAX_CONSTANT_LABEL_BYTES}"
+    is_long = f"octet_length(code_label) > {_USUAL_LABEL_BYTES}"
     bounded = lookup.withColumns(
         {"is_long": F.expr(is_long), "code_label": F.expr(f"if({is_long}, NULL, code_label)")}
     )
     # One bounded look settles the usual case, in which everything fits.
     rows, oversized = _entries(bounded.limit(limit + 1)), {}
     if len(rows) > limit or not _all_fit(rows):
-        oversized = _oversized(bounded, limit)
-        rows = _entries(bounded.where(~F.col("var_name").isin(list(oversized))))
+        oversized = _oversized(lookup, limit)
+        fitting = lookup.where(~F.col("var_name").isin(list(oversized)))
+        rows = _entries(fitting.withColumn("is_long", F.lit(False)))
     entries = defaultdict(list)
     for row in rows:
         entries[row.var_name].append(row)
@@ -108,29 +117,30 @@ def _all_fit(rows: Sequence[_Entry]) -> bool:
     spans = {(row.var_name, row.low, row.high) for row in rows if row.low < row.high}
     return (
         not any(row.is_long for row in rows)
+        and sum(len((row.code_label or "").encode()) for row in rows) <= MAX_CONSTANT_BYTES
         and all(n <= MAX_CODES_PER_YEAR for n in codes.values())
         and all(n <= MAX_RANGES for n in Counter(name for name, _, _ in spans).values())
     )
 
 
-def _oversized(bounded: DataFrame, room: int) -> dict[str, bool]:
-    by_year = bounded.groupBy("var_name", "survey_year").count()
+def _oversized(lookup: DataFrame, room: int) -> dict[str, bool]:
+    by_year = lookup.groupBy("var_name", "survey_year").count()
     sizes = (
-        bounded.groupBy("var_name")
+        lookup.groupBy("var_name")
         .agg(
             F.expr("count(*) AS n_entries"),
-            F.expr("any(is_long) AS is_long"),
+            F.expr("nvl(sum(octet_length(code_label)), 0) AS n_bytes"),
             F.expr("count(DISTINCT low, high) FILTER (WHERE low < high) AS n_ranges"),
         )
         .join(by_year.groupBy("var_name").agg(F.max("count").alias("n_codes")), "var_name")
     )
-    oversized = {}
+    oversized, free_bytes = {}, MAX_CONSTANT_BYTES
     for size in sorted(sizes.collect(), key=lambda size: size.n_entries):
         is_slow = size.n_codes > MAX_CODES_PER_YEAR or size.n_ranges > MAX_RANGES
-        if is_slow or size.is_long or size.n_entries > room:
+        if is_slow or size.n_entries > room or size.n_bytes > free_bytes:
             oversized[size.var_name] = size.n_ranges > 0
         else:
-            room -= size.n_entries
+            room, free_bytes = room - size.n_entries, free_bytes - size.n_bytes
     return oversized
 
 
@@ -157,6 +167,8 @@ def _constant_label(variable: str, entries: Sequence[_Entry]) -> str:
     cuts = sorted({cut for own in ranges for span in own for cut in (span.low, span.high + 1)})
     labels = [[None, *(_range_label(own, cut) for cut in cuts)] if own else None for own in ranges]
     stretch = sum_sql([f"int({code} >= {cut})" for cut in cuts])
+    huge = f"if({whole_number_sql(variable)} IS NULL, NULL, {bisect(cuts, HUGE_CODE)})"
+    stretch = f"nvl({stretch}, {huge})"
     in_range = f"get({constant_sql(labels, 'array<array<string>>')}, {year})[{stretch}]"
     return f"if(map_contains_key({own_singles}, {code}), {own_singles}[{code}], {in_range})"
 
@@ -166,21 +178,57 @@ def _range_label(ranges: Sequence[_Entry], code: int) -> str | None:
     return min(holding, key=lambda span: span.precedence).code_label if holding else None
 
 
-def join_label(
-    df: DataFrame, lookup: DataFrame, variable: str, has_ranges: bool = False
-) -> DataFrame:
-    """Append one variable's label by a join on year and code, which works for any size of lookup.
+def join_labels(df: DataFrame, lookup: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Append the labels of any number of variables, from a lookup of any size, by a single join.
 
-    Ranges are resolved for the distinct codes in the data, so rows only ever meet an equi-join.
+    The combinations of codes that occur are labelled on their own, as narrow rows. The wide rows
+    are then shuffled at most once, and not at all if the labelled combinations are few.
     """
-    keyed = df.withColumn("_code", code_number(variable))
-    own = lookup.where(F.col("var_name") == variable.upper())
-    keys = ["survey_year", "_code"]
-    labels = own.where("low = high").withColumn("_code", F.col("low"))
-    if has_ranges:
-        seen = keyed.select(*keys).distinct()
-        ranged = seen.join(own.where("low < high"), "survey_year")
-        matches = labels.unionByName(ranged.where("low <= _code AND _code <= high"))
-        labels = first_per_key(matches, keys, ["precedence"])
-    labels = labels.select(*keys, F.col("code_label").alias(label_name(variable)))
-    return keyed.join(labels, keys, "left").drop("_code")
+    codes = (
+        f"nvl({code_number_sql(name)}, if({whole_number_sql(name)} IS NULL, NULL, {HUGE_CODE}))"
+        for name in variables
+    )
+    keyed = df.withColumn("_codes", F.expr(f"array({', '.join(codes)})"))
+    keys = ["survey_year", "_codes"]
+    combinations = checkpoint(keyed.select(*keys).distinct())
+    cells = combinations.selectExpr(*keys, "posexplode(_codes) AS (pos, code)").dropna()
+    cells = cells.withColumn("var_name", F.lit([name.upper() for name in variables])[F.col("pos")])
+
+    cell_key = ["survey_year", "var_name", "code"]
+    resolved = broadcast_if_small(_resolve(cells.select(*cell_key).distinct(), lookup))
+    by_position = F.expr("map_from_entries(collect_list(struct(pos, code_label))) AS _labels")
+    labelled = cells.join(resolved, cell_key).groupBy(*keys).agg(by_position)
+    labels = {label_name(name): F.col("_labels")[pos] for pos, name in enumerate(variables)}
+    joined = keyed.join(broadcast_if_small(labelled), keys, "left")
+    return joined.withColumns(labels).drop("_codes", "_labels")
+
+
+def _resolve(codes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The label of each year, variable and code, found without comparing it with every range.
+
+    An interval lies in at most two blocks whose width is the next power of two, so a code only has
+    to look into its own block of each width that its variable uses.
+    """
+    variable = ["survey_year", "var_name"]
+    scale = "int(least(ceil(log2(double(high) - double(low) + 1)), 63))"
+    scaled = checkpoint(lookup.withColumn("scale", F.expr(scale)))
+    touched = "explode(sequence(shiftright(low, scale), shiftright(high, scale)))"
+    matches = (
+        codes.join(scaled.select(*variable, "scale").distinct(), variable)
+        .withColumn("block", F.expr("shiftright(code, scale)"))
+        .join(scaled.withColumn("block", F.expr(touched)), [*variable, "scale", "block"])
+        .where("low <= code AND code <= high")
+        .select(*codes.columns, "precedence", "code_label")
+    )
+    return first_per_key(matches, codes.columns, ["precedence"]).drop("precedence")
+
+
+def _join_to_stream(df: DataFrame, lookup: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """A stream's codes are not known beforehand, so each variable meets its whole lookup."""
+    for name in variables:
+        own = lookup.where(F.col("var_name") == name.upper())
+        keys = ["survey_year", "_code"]
+        labels = own.select("survey_year", "low", "code_label").toDF(*keys, label_name(name))
+        keyed = df.withColumn("_code", F.expr(code_number_sql(name)))
+        df = keyed.join(broadcast_if_small(labels), keys, "left").drop("_code")
+    return df

@@ -12,7 +12,6 @@ from wavebook.functions.constants import constant
 from wavebook.functions.numbers import category
 from wavebook.functions.questionnaire import RESPONDENT_KEY, has_key
 from wavebook.operators.regression import cross_products, linear_score, symmetric_matrix
-from wavebook.session import tune_for_wide_rows
 from wavebook.workspace import checkpoint
 
 MAX_PROFILE_FLAGS = 16
@@ -65,7 +64,6 @@ def impute_scale(
     respondent's records all fall in one fold and are predicted by a ridge regression on the other
     folds, so no prediction has seen its own answer. One pass gathers the sums for all the models.
     """
-    tune_for_wide_rows(interviews.sparkSession)
     respondent = F.when(has_key(), F.xxhash64(*RESPONDENT_KEY))
     fold = F.pmod(respondent.otherwise(F.xxhash64("record_id")), F.lit(n_folds)).alias("fold")
     reported = category(variable, 1, last_code).alias("reported")

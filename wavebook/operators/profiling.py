@@ -9,8 +9,6 @@ from wavebook.functions.constants import constant
 from wavebook.functions.numbers import finite_sql
 from wavebook.functions.questionnaire import numeric_variables_of, variables_of
 from wavebook.functions.text import quote_name
-from wavebook.operators.scaling import spread
-from wavebook.session import tune_for_wide_rows
 
 _LARGEST_FLOAT = (2 - 2**-23) * 2.0**127
 
@@ -27,13 +25,9 @@ def count_values(df: DataFrame, values: Mapping[str, str], totals: Sequence[str]
     ``values`` has the SQL for each variable's value. Variables go by position until after the
     count, which keeps its keys fixed in width.
     """
-    tune_for_wide_rows(df.sparkSession)
     # The array gets a projection of its own, as Spark may interpret what is inside a generator.
-    cells = (
-        spread(df, "survey_year")
-        .selectExpr("survey_year", *totals, f"array({', '.join(values.values())}) AS cells")
-        .selectExpr("survey_year", *totals, "posexplode_outer(cells) AS (pos, value)")
-    )
+    rows = df.selectExpr("survey_year", *totals, f"array({', '.join(values.values())}) AS cells")
+    cells = rows.selectExpr("survey_year", *totals, "posexplode_outer(cells) AS (pos, value)")
     counts = cells.groupBy("survey_year", "pos", "value").agg(
         F.expr("count(*) AS n_rows"), *(F.sum(name).alias(name) for name in totals)
     )
@@ -47,7 +41,6 @@ def summarize_variables(
 
     ``summary`` lists the aggregates in SQL, with ``{0}`` for a variable's value.
     """
-    tune_for_wide_rows(df.sparkSession)
     named = {f"value_{position}": value for position, value in enumerate(values.values())}
     summaries = ", ".join(f"struct({summary.format(name)})" for name in named)
     return (
@@ -108,9 +101,8 @@ def approx_quantiles(
     summary = (
         f"count({{0}}) AS n_values, percentile_approx({{0}}, array({shares}), {accuracy}) AS found"
     )
-    rows = spread(interviews, "survey_year")
     return (
-        summarize_variables(rows, ["survey_year"], _finite_values(interviews), summary)
+        summarize_variables(interviews, ["survey_year"], _finite_values(interviews), summary)
         .selectExpr("*", "posexplode(found) AS (pos, estimate)")
         .withColumn("percentile", F.lit(list(percentiles))[F.col("pos")])
         .select("survey_year", "var_name", "percentile", "n_values", "estimate")
@@ -134,7 +126,7 @@ def approx_distinct_values(interviews: DataFrame, precision_bits: int = 14) -> D
     summary = f"count({{0}}) AS n_values, hll_sketch_agg({{0}}, {precision_bits}) AS sketch"
     estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values))"
     return (
-        summarize_variables(spread(interviews, "survey_year"), ["survey_year"], values, summary)
+        summarize_variables(interviews, ["survey_year"], values, summary)
         .where("n_values > 0")
         .groupingSets([["var_name", "survey_year"], ["var_name"]], "var_name", "survey_year")
         .agg(F.expr("sum(n_values) AS n_values"), F.expr(f"{estimate} AS n_distinct"))

@@ -1,19 +1,16 @@
 """Partitioning helpers that keep work even when inputs are tiny, huge or lopsided."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from wavebook import storage
 from wavebook.functions.text import quote_name
 from wavebook.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -22,22 +19,6 @@ def over_all_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def is_small_scan(df: DataFrame) -> bool:
-    """Whether the files behind ``df`` are too few and too small to be scanned by all cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    sizes = (storage.file_size(unquote(path)) or 0 for path in files)
-    return 0 < len(files) < cores and sum(sizes) < cores * _SMALLEST_SPLIT_BYTES
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use all cores for costly work on a small scan.
-
-    Any larger input is left as it is, so this never shuffles more than a few megabytes per core.
-    """
-    return over_all_cores(df, *keys) if is_small_scan(df) else df
-
-
 def join_on_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which null keys match, as they do in ``groupBy``."""
     renamed = groups.withColumnsRenamed({key: f"_group_{key}" for key in keys})
@@ -53,7 +34,7 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Compute a join side once, measure it, and mark it for broadcast only if it fits.
 
     Spark cannot foresee the size of an aggregate and would shuffle the large side before it knew.
@@ -70,7 +51,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     computed = checkpoint(df)
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(n_bytes, df.schema)])
     size = computed.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return F.broadcast(computed) if size <= max_bytes else never_broadcast(computed)
+    fits = size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+    return F.broadcast(computed) if fits else never_broadcast(computed)
 
 
 def running_totals(

@@ -1,7 +1,7 @@
 """The shape of a wave, which is one year's observations, and the union of waves that drift."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Container, Iterable, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -13,7 +13,6 @@ from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.functions.constants import constant
 from wavebook.functions.numbers import number_as_text, sum_sql
 from wavebook.functions.text import quote_name
-from wavebook.session import tune_for_wide_rows
 
 YEAR = "YEAR"
 
@@ -33,6 +32,12 @@ def stored_name(name: str) -> str:
     return name.upper()
 
 
+def distinct_name(name: str, columns: Container[str]) -> str:
+    """The name, with a suffix if Spark, which ignores case, would take it for a label column."""
+    stem = name.removesuffix(LABEL_SUFFIX.upper())
+    return f"{name}_VARIABLE" if stem != name and label_name(stem) in columns else name
+
+
 def normalize_wave(df: DataFrame, year: int | str = "survey_year") -> DataFrame:
     """Put a 16-bit YEAR first, from a number or a column, and give the rest their stored names."""
     source = quote_name(year) if isinstance(year, str) else year
@@ -52,7 +57,6 @@ def compact_types(df: DataFrame, keep_double: Collection[str] = ()) -> DataFrame
     A float holds about seven digits. That is plenty for codes, but it rounds weights and can make
     serial numbers collide, so name such columns in ``keep_double``.
     """
-    tune_for_wide_rows(df.sparkSession)
     kept = {name.upper() for name in keep_double}
 
     def compact(name: str, kind: str) -> str:
@@ -79,9 +83,10 @@ def common_type(kinds: Collection[DataType]) -> DataType:
 
 def merge_schemas(schemas: Iterable[Iterable[StructField]]) -> dict[str, DataType]:
     """Every column of the schemas in the order first seen, with its :func:`common_type`."""
-    seen = defaultdict(list)
-    for field in chain.from_iterable(schemas):
-        seen[field.name].append(field.dataType)
+    fields, seen = list(chain.from_iterable(schemas)), defaultdict(list)
+    names = {field.name for field in fields}
+    for field in fields:
+        seen[distinct_name(field.name, names)].append(field.dataType)
     return {name: common_type(kinds) for name, kinds in seen.items()}
 
 
@@ -89,16 +94,21 @@ def unite_by_name(waves: Sequence[DataFrame], order: Iterable[str] | None = None
     """All rows of all waves, null where a wave lacks a column; columns as first seen by default."""
     types = merge_schemas(wave.schema for wave in waves)
     united = StructType([StructField(name, types[name]) for name in order or types])
-
-    def align(wave: DataFrame) -> DataFrame:
-        retyped = {
-            field.name: as_text(field.name, field.dataType)
-            for field in wave.schema
-            if types[field.name] == StringType() != field.dataType
-        }
-        return (wave.withColumns(retyped) if retyped else wave).to(united)
-
-    return reduce(DataFrame.union, map(align, waves))
+    return reduce(DataFrame.union, (conform(wave, united) for wave in waves))
+
+
+def conform(wave: DataFrame, schema: StructType) -> DataFrame:
+    """The wave with exactly the given columns: null if it lacks one, and text where text is due."""
+    types = {field.name: field.dataType for field in schema}
+    names = [distinct_name(name, types) for name in wave.columns]
+    if names != wave.columns:
+        wave = wave.toDF(*names)
+    retyped = {
+        field.name: as_text(field.name, field.dataType)
+        for field in wave.schema
+        if types.get(field.name) == StringType() != field.dataType
+    }
+    return (wave.withColumns(retyped) if retyped else wave).to(schema)
 
 
 def column_or_null(wave: DataFrame, name: str, kind: str) -> Column:

@@ -1,6 +1,7 @@
 """Make a wave store queryable: views over the years, label tables and a record of the build."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -8,18 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wavebook import storage
 from wavebook.functions.text import quote_name
 from wavebook.operators import catalog as tables
 from wavebook.operators.keyed import upsert
 from wavebook.operators.waves import YEAR
 from wavebook.operators.years import Years, in_years, years_in
-from wavebook.session import empty_frame, local_frame, run_together
+from wavebook.plans import view_script
+from wavebook.session import empty_frame, run_together
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.wave_store import WaveStore
-from wavebook.workspace import checkpoint
+from wavebook.workspace import checkpoint, qualify
 
 VIEW_PREFIX = "waves"
 
+_BUILD_INFO_SCHEMA = "years_loaded array<smallint>, data_location string, built_at timestamp"
+# What the columns of the label tables are called in their views.
+_VIEW_NAMES = {
+    "var_name": "var",
+    "format_name": "var",
+    "survey_year": "year",
+    "code": "value",
+    "var_label": "label",
+    "code_label": "label",
+    "section_name": "section",
+}
 _SUMMARY_SCHEMA = (
     "survey_year smallint, n_rows bigint, n_columns int, n_label_columns int, "
     "n_variable_labels bigint, n_described bigint, n_value_labels bigint, n_unified_columns int"
@@ -32,7 +46,7 @@ def register_year_views(
     """Open the given stored years, or all, as views ``<prefix>_<year>`` with their own columns."""
 
     def register(year: int) -> DataFrame:
-        wave = store.read([year])
+        wave = store.read_year(year)
         wave.createOrReplaceTempView(quote_name(f"{prefix}_{year}"))
         return wave
 
@@ -58,13 +72,14 @@ def materialize(unified: DataFrame, location: str) -> StoredTable:
 
 
 class Catalog:
-    """The tables at ``location`` that describe a wave store."""
+    """The tables at ``location`` that describe a wave store, and a SQL ``script`` of its views."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.variable_labels = StoredTable(spark, f"{location}/variable_labels")
         self.value_labels = StoredTable(spark, f"{location}/value_labels")
-        self.build_info = StoredTable(spark, f"{location}/build_info")
+        self.build_info = qualify(spark, f"{location}/build_info.json")
+        self.script = qualify(spark, f"{location}/views.sql")
 
     def build(
         self,
@@ -74,14 +89,16 @@ class Catalog:
         value_labels: DataFrame,
         force: bool = False,
         label_years: Years = None,
+        versions: Mapping[int, str] | None = None,
     ) -> list[int]:
         """Catalog the years that are both stored and in the manifest; returns them, newest first.
 
         The labels, which must have unique keys, are upserted into the stored tables. With ``force``
         they take the place of all stored labels of ``label_years``. The views are registered too.
-        Without such a year nothing is built.
+        Without such a year nothing is built. ``versions`` say what each year was cataloged from.
         """
-        years = store.years(years_in(releases))
+        listed = years_in(releases)
+        years = store.years(listed)
         if not years:
             return []
         replaced = years if label_years is None else label_years
@@ -89,7 +106,8 @@ class Catalog:
 
         def write(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
             if table.exists():
-                rows = upsert(in_years(table.read(), kept_years), rows, key)
+                kept = in_years(table.read(), kept_years)
+                rows = upsert(kept.to(rows.schema.toNullable()), rows, key)
             table.replace(in_years(rows, years).sortWithinPartitions(*key))
 
         run_together(
@@ -99,12 +117,33 @@ class Catalog:
                 partial(write, self.value_labels, value_labels, tables.VALUE_KEY),
             ],
         )
-        info = [(years, store.root, datetime.now(UTC))]
-        schema = "years_loaded array<smallint>, data_location string, built_at timestamp"
-        self.build_info.replace(local_frame(self.spark, info, schema))
+        storage.write_file(self.script, io.BytesIO(self._script(store, years).encode()))
+        info = {
+            "years_loaded": years,
+            "data_location": store.root,
+            "built_at": datetime.now(UTC).isoformat(),
+            "versions": {year: versions[year] for year in listed if year in (versions or {})},
+        }
+        storage.write_json(self.build_info, info)
         self.register_views()
         return years
 
+    def _label_tables(self) -> dict[str, StoredTable]:
+        return {"variable_labels": self.variable_labels, "value_labels": self.value_labels}
+
+    def _script(self, store: WaveStore, years: Sequence[int]) -> str:
+        statements = view_script.wave_views(store, years, VIEW_PREFIX)
+        for name, table in self._label_tables().items():
+            stored = table.read()
+            renamed = f"SELECT {', '.join(_view_columns(stored))} FROM stored_{name}"
+            statements += [
+                view_script.file_view(f"stored_{name}", stored.schema, "parquet", *table.paths()),
+                view_script.query_view(name, renamed),
+            ]
+        schema = StructType.fromDDL(_BUILD_INFO_SCHEMA)
+        statements.append(view_script.file_view("build_info", schema, "json", self.build_info))
+        return "".join(statement + view_script.STATEMENT_END for statement in statements)
+
     def merge_value_labels(self, delivered: DataFrame) -> DataFrame:
         """Upsert the rows of newly delivered labels documents; returns what became of each key."""
         merged = checkpoint(tables.merge_value_labels(self.value_labels.read(), delivered))
@@ -120,23 +159,30 @@ class Catalog:
         store, years = self._cataloged()
         register_unified_view(store, years, prefix)
         register_year_views(store, years, prefix)
-        self.build_info.read().createOrReplaceTempView("build_info")
-        variables = self.variable_labels.read().toDF("var", "year", "label", "section")
-        variables.createOrReplaceTempView("variable_labels")
-        values = self.value_labels.read().toDF("var", "year", "value", "label")
-        values.createOrReplaceTempView("value_labels")
+        info = self.spark.read.json(self.build_info, _BUILD_INFO_SCHEMA)
+        info.createOrReplaceTempView("build_info")
+        for name, table in self._label_tables().items():
+            stored = table.read()
+            stored.selectExpr(*_view_columns(stored)).createOrReplaceTempView(name)
 
     def years(self) -> list[int]:
         """The cataloged years, newest first."""
-        return self._cataloged()[1] if self.build_info.exists() else []
+        return (storage.read_json(self.build_info) or {}).get("years_loaded", [])
+
+    def versions(self) -> dict[int, str]:
+        """The versions given to the last build."""
+        recorded = (storage.read_json(self.build_info) or {}).get("versions", {})
+        return {int(year): version for year, version in recorded.items()}
 
     def _cataloged(self) -> tuple[WaveStore, list[int]]:
-        info = self.build_info.read().first()
-        return WaveStore(self.spark, info.data_location), info.years_loaded
+        info = storage.read_json(self.build_info)
+        if info is None:
+            raise FileNotFoundError(f"No catalog has been built: {self.build_info} is missing")
+        return WaveStore(self.spark, info["data_location"]), info["years_loaded"]
 
     def summary(self) -> DataFrame:
         """For each cataloged year, its rows, its columns and its entries in the label tables."""
-        if not self.build_info.exists():
+        if not self.years():
             return empty_frame(self.spark, _SUMMARY_SCHEMA)
 
         def by_year(df: DataFrame, *counts: str) -> DataFrame:
@@ -155,3 +201,7 @@ class Catalog:
             summary = summary.join(counts, "survey_year", "left")
         summary = summary.fillna(0).withColumn("n_unified_columns", F.lit(len(unified.columns)))
         return summary.to(StructType.fromDDL(_SUMMARY_SCHEMA))
+
+
+def _view_columns(table: DataFrame) -> list[str]:
+    return [f"{name} AS {_VIEW_NAMES.get(name, name)}" for name in table.columns]

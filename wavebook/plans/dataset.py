@@ -1,13 +1,13 @@
 """The whole build: from a manifest and raw files to labelled yearly Parquet, views and catalog."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavebook.operators.catalog import value_labels, variable_labels
-from wavebook.operators.years import Years, in_years
+from wavebook.operators.catalog import complete_variable_labels, value_labels, variable_labels
+from wavebook.operators.years import Years, in_years, years_in
 from wavebook.plans import metadata
 from wavebook.plans.cataloging import Catalog
 from wavebook.plans.loading import load_waves
@@ -15,8 +15,10 @@ from wavebook.session import local_frame, run_together
 from wavebook.sources.raw_files import RawFiles
 from wavebook.sources.release_waves import ORIGIN_COLUMNS
 from wavebook.sources.reports import write_report
+from wavebook.sources.staging import Move
 from wavebook.sources.wave_store import WaveStore
-from wavebook.workspace import qualify
+from wavebook.sources.xport import header_variables
+from wavebook.workspace import checkpoint, qualify, unique_name
 
 
 class Dataset:
@@ -37,24 +39,113 @@ class Dataset:
         force: bool = False,
         keep_double: Collection[str] = (),
         strict: bool = False,
+        describe_all: bool = False,
     ) -> dict[str, DataFrame]:
-        """Run every stage for the given years, or all, then catalog all stored years.
+        """Run every stage for the given years, or all, then catalog the years that changed.
 
-        Finished work is skipped unless ``force`` is set. An absent or unreadable file stops no
-        other release. Returns each stage's report by name.
+        Finished work is skipped unless ``force`` is set. A forced year's data and documents are
+        replaced in one commit; if it is stored but none of its archives can be read, all of it
+        stays as it was. An absent or unreadable file stops no other release. With ``describe_all``,
+        stored variables that no layout page lists are described from their transport headers.
+        Returns each stage's report by name.
         """
-        parsing = (releases, raw, self.metadata, years, force, self.reports)
+        listed, before = set(years_in(releases)), set(self.waves.folders())
+        wanted = listed if years is None else listed & set(years)
+        documents, companions = self.metadata, None
+        if force:
+            documents = metadata.MetadataFolder(self.spark, self.waves.staging.path(unique_name()))
+            unstored = wanted - {folder.year for folder in before}
+            companions = partial(self._document_moves, documents, unstored)
+        reports = self._parse(releases, raw, documents, years, strict)
+
+        # Labels documents that both the load and the catalog need are parsed only once.
+        parsed = wanted if force else self._changed_years(listed, describe_all)
+        codes = checkpoint(documents.dictionaries(in_years(releases, parsed)))
+        pending = releases.join(self.waves.releases(), "release_id", "left_anti")
+        dictionaries = self._add_dictionaries(codes, pending, wanted - parsed)
+        options = (years, force, self.reports, keep_double, companions)
+        reports["load_waves"] = load_waves(releases, raw, dictionaries, self.waves, *options)
+        if force:
+            parsed = parsed - {folder.year for folder in before.intersection(self.waves.folders())}
+
+        changed = self._changed_years(listed, describe_all)
+        if changed or self.catalog.years() != self.waves.years(listed):
+            layouts = self._fill_layouts(releases, raw, changed)
+            known = in_years(codes, changed & parsed)
+            dictionaries = self._add_dictionaries(known, releases, changed - parsed)
+            self._catalog(releases, layouts, dictionaries, changed, describe_all)
+        elif self.catalog.years():
+            self.catalog.register_views()
+        return reports
+
+    def _parse(
+        self,
+        releases: DataFrame,
+        raw: RawFiles,
+        documents: metadata.MetadataFolder,
+        years: Years,
+        strict: bool,
+    ) -> dict[str, DataFrame]:
+        """Write the documents that the folder lacks."""
+        jobs = {
+            "parse_layouts": metadata.parse_layouts,
+            "parse_format_labels": partial(metadata.parse_format_labels, strict=strict),
+            "parse_comment_labels": metadata.parse_comment_labels,
+        }
         stages = {
-            "parse_layouts": partial(metadata.parse_layouts, *parsing),
-            "parse_format_labels": partial(metadata.parse_format_labels, *parsing, strict),
-            "parse_comment_labels": partial(metadata.parse_comment_labels, *parsing),
+            name: partial(job, releases, raw, documents, years, reports=self.reports)
+            for name, job in jobs.items()
         }
         if years is not None:
             stages["unknown_years"] = partial(self._report_unknown_years, releases, years)
-        reports = dict(zip(stages, run_together(self.spark, stages.values())))
-        reports["load_waves"] = self.load(releases, raw, years, force, keep_double)
-        self.refresh_catalog(releases, force, years)
-        return reports
+        return dict(zip(stages, run_together(self.spark, stages.values())))
+
+    def _document_moves(
+        self, draft: metadata.MetadataFolder, unstored: set[int], loaded: Collection[int]
+    ) -> Iterator[Move]:
+        """Put drafts in place of the documents of years that are reloaded or have no data."""
+        for year in unstored.union(loaded):
+            current = f"{self.metadata.root}/{year}"
+            yield self.waves.staging.retirement(current)
+            yield f"{draft.root}/{year}", current
+
+    def _add_dictionaries(self, codes: DataFrame, owners: DataFrame, years: set[int]) -> DataFrame:
+        if not years:
+            return codes
+        return codes.unionByName(self.metadata.dictionaries(in_years(owners, years)))
+
+    def _fill_layouts(self, releases: DataFrame, raw: RawFiles, years: Years) -> DataFrame:
+        ledger = self.waves.ledger()
+        return metadata.backfill_layout_labels(releases, raw, self.metadata, years, ledger)
+
+    def _version(self, year: int, describe_all: bool) -> str:
+        """Everything that a year's entries in the catalog depend on."""
+        batches = (folder.batch for folder in self.waves.folders([year]))
+        return " ".join([self.metadata.version(year), *batches, f"describe_all={describe_all}"])
+
+    def _changed_years(self, years: Collection[int], describe_all: bool) -> set[int]:
+        cataloged = self.catalog.versions()
+        return {year for year in years if cataloged.get(year) != self._version(year, describe_all)}
+
+    def _catalog(
+        self,
+        releases: DataFrame,
+        layouts: DataFrame,
+        dictionaries: DataFrame,
+        changed: Collection[int],
+        describe_all: bool,
+    ) -> list[int]:
+        """Replace the labels of the changed years. The greatest release wins a key."""
+        variables = variable_labels(layouts, ["release_id", "ord"])
+        if describe_all:
+            loaded = in_years(self.waves.ledger(), changed).selectExpr(
+                "release_id", "survey_year", "concat(replaced, variables) AS variables"
+            )
+            variables = complete_variable_labels(variables, header_variables(loaded))
+        labels = (variables, value_labels(dictionaries, ["release_id"]))
+        versions = self.catalog.versions()
+        versions |= {year: self._version(year, describe_all) for year in changed}
+        return self.catalog.build(self.waves, releases, *labels, True, changed, versions)
 
     def _report_unknown_years(self, releases: DataFrame, years: Collection[int]) -> DataFrame:
         requested = local_frame(self.spark, [(year,) for year in years], "survey_year bigint")
@@ -71,38 +162,24 @@ class Dataset:
         keep_double: Collection[str] = (),
     ) -> DataFrame:
         """Load data with the stored dictionaries, and fill layout labels from its headers."""
-        wanted = in_years(releases, years)
-        if force:
-            # A document whose source is gone is an earlier extract, which a forced run never uses.
-            dictionaries = self.metadata.dictionaries_from(raw.label_sources(wanted))
-        else:
-            pending = wanted.join(self.waves.releases(), "release_id", "left_anti")
-            dictionaries = self.metadata.dictionaries(pending)
-        target = (self.waves, years, force, self.reports, keep_double)
-        report, _ = run_together(
-            self.spark,
-            [
-                lambda: load_waves(releases, raw, dictionaries, *target),
-                lambda: metadata.backfill_layout_labels(
-                    releases, raw, self.metadata, years, verify=False
-                ),
-            ],
-        )
+        pending = in_years(releases, years)
+        if not force:
+            pending = pending.join(self.waves.releases(), "release_id", "left_anti")
+        options = (years, force, self.reports, keep_double)
+        dictionaries = self.metadata.dictionaries(pending)
+        report = load_waves(releases, raw, dictionaries, self.waves, *options)
+        self._fill_layouts(releases, raw, years)
         return report
 
     def refresh_catalog(
-        self, releases: DataFrame, force: bool = False, changed: Years = None
+        self, releases: DataFrame, force: bool = False, describe_all: bool = False
     ) -> list[int]:
-        """Catalog all stored years and register their views. The greatest release wins a key.
-
-        Documents are read only for the ``changed`` years and for those that are new to the catalog.
-        """
-        if changed is not None:
-            changed = {*changed, *(set(self.waves.years()) - set(self.catalog.years()))}
+        """Catalog the stored years anew: those that changed, or with ``force`` all."""
+        listed = years_in(releases)
+        changed = listed if force else self._changed_years(listed, describe_all)
         owners = in_years(releases, changed)
-        variables = variable_labels(self.metadata.layouts(owners), ["release_id", "ord"])
-        values = value_labels(self.metadata.dictionaries(owners), ["release_id"])
-        return self.catalog.build(self.waves, releases, variables, values, force, changed)
+        documents = (self.metadata.layouts(owners), self.metadata.dictionaries(owners))
+        return self._catalog(releases, *documents, changed, describe_all)
 
     def summary(self, releases: DataFrame) -> DataFrame:
         """Per year with observations: releases, rows found and announced, variables and labels."""

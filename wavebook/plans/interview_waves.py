@@ -11,7 +11,6 @@ from wavebook.functions.questionnaire import variables_of
 from wavebook.functions.text import quote_name
 from wavebook.operators.binding import among, exact_lookup, resolve_formats
 from wavebook.operators.labeling import Labeler
-from wavebook.operators.scaling import spread
 from wavebook.operators.waves import compact_types, normalize_wave
 from wavebook.operators.years import Years, in_years, years_in
 from wavebook.session import run_together
@@ -19,9 +18,6 @@ from wavebook.sources.stored_table import write_partitioned
 from wavebook.sources.wave_store import WaveFolder, WaveStore
 from wavebook.workspace import scratch_folder, unique_name
 
-# Up to this many years, scanning the input once for each costs less than sorting it by year first.
-MAX_RESCANNED_YEARS = 3
-
 
 def plan_wave_columns(
     wave_columns: DataFrame, dictionary: DataFrame, variables: Sequence[str]
@@ -49,19 +45,21 @@ def write_waves(
     store: WaveStore,
     years: Years = None,
     keep_double: Collection[str] = (),
+    is_partitioned: bool = False,
 ) -> list[int]:
     """Write the given years, or all, in place of what the store has for them. Returns those years.
 
-    Years have different columns and so need a write each; these run side by side.
+    Years have different columns and so need a write each; these run side by side. The input is
+    first staged by year, without a shuffle, unless it ``is_partitioned`` by year already.
     """
     spark, variables = store.spark, variables_of(interviews)
-    dictionary = in_years(dictionary, years)
+    wanted, dictionary = in_years(interviews, years), in_years(dictionary, years)
 
     with scratch_folder(spark, "interviews-by-year") as scratch:
         (found, read_year), plan, labeler = run_together(
             spark,
             [
-                lambda: _split_by_year(interviews, years, f"{scratch}/rows"),
+                lambda: _split_by_year(wanted, is_partitioned, f"{scratch}/rows"),
                 lambda: plan_wave_columns(in_years(wave_columns, years), dictionary, variables),
                 lambda: Labeler(exact_lookup(dictionary, variables)),
             ],
@@ -80,16 +78,15 @@ def write_waves(
 
 
 def _split_by_year(
-    interviews: DataFrame, years: Years, folder: str
+    rows: DataFrame, is_partitioned: bool, folder: str
 ) -> tuple[list[int], Callable[[int], DataFrame]]:
     """The wanted years that have rows, and a way to scan one of them."""
-    rows = in_years(interviews, years)
-    if years is not None and len(years) <= MAX_RESCANNED_YEARS:
+    if is_partitioned:
         return years_in(rows), lambda year: in_years(rows, [year])
 
     def read_year(year: int) -> DataFrame:
         reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
         return reader.parquet(f"{folder}/survey_year={year}")
 
-    names = write_partitioned(spread(rows, "survey_year"), folder, "survey_year")
+    names = write_partitioned(rows, folder, "survey_year")
     return [int(name.partition("=")[2]) for name in names], read_year

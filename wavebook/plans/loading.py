@@ -1,15 +1,16 @@
 """Load zipped SAS Transport data into the wave store, with a label beside every coded variable."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wavebook.operators.scaling import never_broadcast
-from wavebook.operators.waves import column_or_null, count_labels
+from wavebook.operators.scaling import broadcast_if_small, never_broadcast
+from wavebook.operators.waves import column_or_null, conform, count_labels, distinct_name
 from wavebook.operators.years import Years, in_years
-from wavebook.session import local_frame, run_together
+from wavebook.session import run_together
 from wavebook.sources.files import content_column
 from wavebook.sources.manifest import DATA_KIND, list_artifacts
 from wavebook.sources.raw_files import RawFiles
@@ -19,14 +20,17 @@ from wavebook.sources.release_waves import (
     decode_wave,
     file_headers,
     release_lookups,
-    text_mix,
     wave_shapes,
 )
 from wavebook.sources.reports import write_report
-from wavebook.sources.wave_store import WaveFolder, WaveStore
+from wavebook.sources.staging import Move
+from wavebook.sources.wave_store import LEDGER_COLUMNS, WaveFolder, WaveStore
 from wavebook.sources.xport import stage_blocks
 from wavebook.workspace import checkpoint, scratch_folder, unique_name
 
+# Given the years that a load writes, the other folders that must move in the same commit.
+Companions = Callable[[Collection[int]], Iterable[Move]]
+
 
 def load_waves(
     releases: DataFrame,
@@ -37,6 +41,7 @@ def load_waves(
     force: bool = False,
     reports: str | None = None,
     keep_double: Collection[str] = (),
+    companions: Companions | None = None,
 ) -> DataFrame:
     """Add the releases that the store lacks, or with ``force`` replace their years whole.
 
@@ -47,7 +52,7 @@ def load_waves(
     done = store.releases().where(F.lit(not force)).selectExpr("release_id", "true AS done")
     pending = wanted.join(done, "release_id", "left_anti")
     archives = checkpoint(raw.present(list_artifacts(pending, kinds=[DATA_KIND])))
-    attempts = load_archives(archives, raw, dictionaries, store, force, keep_double)
+    attempts = load_archives(archives, raw, dictionaries, store, force, keep_double, companions)
     outcomes = (
         wanted.join(done, "release_id", "left")
         .join(attempts.selectExpr("*", "true AS attempted"), "release_id", "left")
@@ -57,6 +62,7 @@ def load_waves(
             """CASE WHEN done THEN 'skipped' WHEN attempted IS NULL THEN 'no_input'
                     WHEN problem IS NULL THEN 'loaded' ELSE 'failed' END AS action""",
             "n_rows",
+            "replaced_variables",
             "if(done IS NULL AND attempted IS NULL, 'absent', problem) AS problem",
         )
     )
@@ -70,6 +76,7 @@ def load_archives(
     store: WaveStore,
     replace_years: bool = False,
     keep_double: Collection[str] = (),
+    companions: Companions | None = None,
 ) -> DataFrame:
     """Store the readable ones of the given data artifacts, in one commit.
 
@@ -92,28 +99,83 @@ def load_archives(
     with scratch_folder(spark, "transport-blocks") as scratch:
         blocks = stage_blocks(files, f"{scratch}/blocks", ["survey_year"])
         headers = checkpoint(file_headers(blocks))
-        shapes = wave_shapes(headers, keep_double)
+        loaded = headers.where("problem IS NULL").select(*LEDGER_COLUMNS)
+        written, outdated = _write_years(blocks, loaded, store, replace_years, keep_double)
 
-        def write(shape: WaveShape) -> WaveFolder:
-            folder = WaveFolder(shape.year, unique_name())
-            return store.write_folder(folder, decode_wave(blocks, shape))
+    years = {folder.year for folder in written}
+    along = companions(years) if companions else ()
+    store.commit(written, years if replace_years else (), outdated, along)
+    replaced = "replaced.var_name AS replaced_variables"
+    return headers.selectExpr("release_id", "n_rows", replaced, "problem")
 
-        written = run_together(spark, (partial(write, shape) for shape in shapes))
 
-    if written:
-        placed = local_frame(
-            spark,
-            [(*folder, shape.text_mix) for folder, shape in zip(written, shapes)],
-            "survey_year smallint, write_batch string, text_mix string",
-        )
-        loaded = (
-            headers.where("problem IS NULL")
-            .withColumn("text_mix", text_mix({shape.year: shape.disputed for shape in shapes}))
-            .join(placed, ["survey_year", "text_mix"])
-            .select("release_id", "survey_year", "label_kind", "n_rows", "write_batch")
-        )
-        store.commit(written, {folder.year for folder in written if replace_years}, loaded)
-    return headers.select("release_id", "n_rows", "problem")
+def _write_years(
+    blocks: DataFrame,
+    loaded: DataFrame,
+    store: WaveStore,
+    replace_years: bool,
+    keep_double: Collection[str],
+) -> tuple[list[WaveFolder], list[WaveFolder]]:
+    """Write one folder per year. Returns those, and the stored folders whose place they take.
+
+    The releases of such an outdated folder that are not loaded again are carried over from it.
+    """
+    stored = {} if replace_years else store.columns()
+    shapes = wave_shapes(loaded, stored, keep_double)
+    if not shapes:
+        return [], []
+    outdated = _outdated_folders(store, loaded, shapes) if stored else []
+    if outdated:
+        carried = store.ledger(outdated).join(loaded, "release_id", "left_anti")
+        carried_ids = broadcast_if_small(carried.select("release_id").toDF(RELEASE_ID))
+        loaded = loaded.union(carried.select(*LEDGER_COLUMNS))
+        settled = {s.year: StructType([*stored.get(s.year, ()), *s.schema]) for s in shapes}
+        shapes = wave_shapes(loaded, settled)
+    batch = unique_name()
+
+    def write(shape: WaveShape) -> WaveFolder:
+        rows = decode_wave(blocks, shape)
+        for scan in store.scans([folder for folder in outdated if folder.year == shape.year]):
+            earlier = scan.join(carried_ids, RELEASE_ID, "left_semi")
+            rows = rows.union(conform(earlier, shape.schema))
+        return store.write_folder(WaveFolder(shape.year, batch), rows)
+
+    jobs = [partial(store.write_ledger, batch, loaded), *(partial(write, s) for s in shapes)]
+    return run_together(store.spark, jobs)[1:], outdated
+
+
+def _outdated_folders(
+    store: WaveStore, loaded: DataFrame, shapes: Sequence[WaveShape]
+) -> list[WaveFolder]:
+    """The folders with a release being loaded again, or a column whose type or name changes."""
+    reloaded = store.releases().join(loaded, "release_id", "left_semi")
+    holders = reloaded.select("survey_year", "write_batch").distinct().collect()
+    outdated = {WaveFolder(*holder) for holder in holders}
+    due = {shape.year: {field.name: field.dataType for field in shape.schema} for shape in shapes}
+    for folder in store.folders(due):
+        types = due[folder.year]
+        for field in store.schema(folder):
+            is_retyped = types.get(field.name, field.dataType) != field.dataType
+            if is_retyped or distinct_name(field.name, types) != field.name:
+                outdated.add(folder)
+    return sorted(outdated)
+
+
+def read_numbers(store: WaveStore, variables: Sequence[str]) -> DataFrame:
+    """All stored rows, with the given variables as numbers: null where a release delivered text."""
+    waves = store.read()
+    textual = [name for name, kind in waves.dtypes if name in variables and kind == "string"]
+    if not textual:
+        return waves
+    delivered = F.expr("filter(variables, variable -> NOT variable.is_text).var_name")
+    numeric = F.array_intersect(delivered, F.lit(textual))
+    releases = store.ledger().select("release_id", numeric).toDF(RELEASE_ID, "numeric_variables")
+    numbers = {
+        name: F.when(F.array_contains("numeric_variables", name), F.col(name).try_cast("float"))
+        for name in textual
+    }
+    joined = waves.join(broadcast_if_small(releases), RELEASE_ID)
+    return joined.withColumns(numbers).drop("numeric_variables")
 
 
 def stored_totals(store: WaveStore) -> DataFrame:

@@ -1,20 +1,21 @@
 """Turn every release's layout page and label source into JSON documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavebook import storage
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries
 from wavebook.operators.layouts import backfill_labels, layout_fields
 from wavebook.operators.scaling import never_broadcast, over_all_cores
-from wavebook.operators.years import Years, in_years
+from wavebook.operators.years import Years, in_years, years_in
 from wavebook.sources import json_documents
 from wavebook.sources.documents import read_programs
-from wavebook.sources.files import mark_existing, write_files
+from wavebook.sources.files import map_files, mark_existing, write_files
 from wavebook.sources.html_tables import largest_tables
 from wavebook.sources.manifest import (
     COMMENT_KIND,
@@ -27,7 +28,7 @@ from wavebook.sources.manifest import (
 from wavebook.sources.raw_files import RawFiles
 from wavebook.sources.reports import write_report
 from wavebook.sources.xport import header_variables, inspect_archives
-from wavebook.workspace import checkpoint, qualify
+from wavebook.workspace import checkpoint, qualify, unique_name
 
 LAYOUT = "layout"
 FORMAT_LABELS = "format_labels"
@@ -62,11 +63,29 @@ class MetadataFolder:
         paths = map(self.path, (FORMAT_LABELS, COMMENT_LABELS))
         return _codes(_fetch(releases.select(*_RELEASE), *paths))
 
-    def dictionaries_from(self, sources: DataFrame) -> DataFrame:
-        """The codes in only those documents that are made from the given label sources."""
-        is_comment = F.col("kind") == COMMENT_KIND
-        path = F.when(is_comment, self.path(COMMENT_LABELS)).otherwise(self.path(FORMAT_LABELS))
-        return _codes(_fetch(sources.select(*_RELEASE, "kind"), path).drop("kind"))
+    def version(self, year: int) -> str:
+        """A name that changes whenever one of the year's documents does."""
+        return storage.read_json(f"{self.root}/{year}/_version") or ""
+
+    def announce_change(self, years: Iterable[int]) -> None:
+        """Give years a new version. This comes before the change, so that none goes unnoticed."""
+        for year in years:
+            storage.write_json(f"{self.root}/{year}/_version", unique_name())
+
+    def withdraw(self, releases: DataFrame, name: str) -> None:
+        """Take the releases' documents of that name out of use; they stay under another name."""
+        marked = mark_existing(over_all_cores(releases.select(*_RELEASE)), self.path(name), "found")
+        owners, suffix = checkpoint(marked.where("found")), f".withdrawn-{unique_name()}"
+
+        def rename(path: str) -> list[tuple]:
+            if storage.exists(path):
+                filesystem, inner = storage.locate(path)
+                filesystem.move(inner, inner + suffix)
+            return [(True,)]
+
+        self.announce_change(years_in(owners))
+        paths = owners.select(self.path(name).alias("path"))
+        map_files(paths, rename, ["path"], "withdrawn boolean").count()
 
 
 def _fetch(owners: DataFrame, *paths: Column) -> DataFrame:
@@ -93,7 +112,7 @@ def parse_layouts(
 
     listed = list_artifacts(releases, years, [LAYOUT_KIND])
     job = _DocumentJob(LAYOUT, largest_tables, render, json_documents.EMPTY_LAYOUT)
-    outcomes = job.run(listed, raw.present(listed), raw, folder, force)
+    outcomes = job.run(in_years(releases, years), listed, raw.present(listed), raw, folder, force)
     return write_report(outcomes, "parse_layouts", reports)
 
 
@@ -110,7 +129,8 @@ def parse_format_labels(
     render = partial(_render_labels, partial(format_dictionaries, strict=strict))
     listed = list_artifacts(releases, years, FORMAT_KINDS)
     job = _DocumentJob(FORMAT_LABELS, read_programs, render, json_documents.EMPTY_LABELS)
-    outcomes = job.run(listed, best_label_source(raw.present(listed)), raw, folder, force)
+    chosen = best_label_source(raw.present(listed))
+    outcomes = job.run(in_years(releases, years), listed, chosen, raw, folder, force)
     return write_report(outcomes, "parse_format_labels", reports)
 
 
@@ -128,7 +148,7 @@ def parse_comment_labels(
     listed = list_artifacts(releases, years, [COMMENT_KIND])
     listed = listed.join(with_formats, "release_id", "left_anti")
     job = _DocumentJob(COMMENT_LABELS, read_programs, render, json_documents.EMPTY_LABELS)
-    outcomes = job.run(listed, raw.present(listed), raw, folder, force)
+    outcomes = job.run(in_years(releases, years), listed, raw.present(listed), raw, folder, force)
     return write_report(outcomes, "parse_comment_labels", reports)
 
 
@@ -148,6 +168,7 @@ class _DocumentJob:
 
     def run(
         self,
+        releases: DataFrame,
         listed: DataFrame,
         chosen: DataFrame,
         raw: RawFiles,
@@ -160,12 +181,15 @@ class _DocumentJob:
         due = work if force else work.where("NOT has_document")
         sources = checkpoint(self.read(raw.with_content(due)))
 
-        # An unreadable source gets no document, so the next run tries it again. Only a document
-        # from an earlier source, which a forced run must not leave in use, is emptied.
-        targets = sources.where("problem IS NULL OR has_document").select(*_RELEASE)
-        rendered = self.render(sources.where("problem IS NULL"))
-        documents = targets.join(never_broadcast(rendered), _RELEASE, "left")
-        write_files(documents, path, F.coalesce("json_text", F.lit(self.empty_document)))
+        # An unreadable source gets no document, so the next run tries it again.
+        readable = sources.where("problem IS NULL")
+        if force:
+            folder.withdraw(releases.join(readable, "release_id", "left_anti"), self.name)
+        if changed := years_in(readable):
+            folder.announce_change(changed)
+            rendered = never_broadcast(self.render(readable))
+            documents = readable.select(*_RELEASE).join(rendered, _RELEASE, "left")
+            write_files(documents, path, F.coalesce("json_text", F.lit(self.empty_document)))
 
         attempts = sources.selectExpr("release_id", "problem", "true AS attempted")
         return (
@@ -188,20 +212,29 @@ def backfill_layout_labels(
     raw: RawFiles,
     folder: MetadataFolder,
     years: Years = None,
-    verify: bool = True,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Fill the labels that layout documents lack from the headers of the releases' data files.
 
-    Only archives of releases with a gap are opened, and only changed documents are rewritten.
-    Returns all fields with their ``label_origin``. See :func:`inspect_archives` for ``verify``.
+    Headers come from the ``ledger`` of a wave store where it has them. Other archives of releases
+    with a gap are read to their end, since a damaged one must give no labels. Only changed
+    documents are rewritten. Returns all fields with their ``label_origin``.
     """
     releases = in_years(releases, years)
     layouts = checkpoint(folder.layouts(releases))
-    gaps = layouts.where("var_label IS NULL").select("release_id").distinct()
-    with_gaps = releases.join(gaps, "release_id")
-    headers = header_variables(inspect_archives(raw.of_kind(with_gaps, DATA_KIND), verify))
-    filled = checkpoint(backfill_labels(layouts, headers))
-    changed = filled.where("label_origin = 'header'").select("release_id").distinct()
-    documents = json_documents.render_layout_documents(filled.join(changed, "release_id"), _RELEASE)
-    write_files(documents, folder.path(LAYOUT), F.col("json_text"))
+    unknown = releases.join(layouts.where("var_label IS NULL"), "release_id", "left_semi")
+    if ledger is not None:
+        unknown = unknown.join(ledger, "release_id", "left_anti")
+    headers = inspect_archives(raw.of_kind(unknown, DATA_KIND)).select("release_id", "variables")
+    if ledger is not None:
+        known = in_years(ledger, years).select("release_id", F.concat("replaced", "variables"))
+        headers = headers.union(known)
+    filled = checkpoint(backfill_labels(layouts, header_variables(headers)))
+
+    additions = filled.where("label_origin = 'header'")
+    if changed := years_in(additions):
+        folder.announce_change(changed)
+        fields = filled.join(additions, "release_id", "left_semi")
+        documents = json_documents.render_layout_documents(fields, _RELEASE)
+        write_files(documents, folder.path(LAYOUT), F.col("json_text"))
     return filled

@@ -1,23 +1,61 @@
 """Building the catalog and the whole dataset, and looking things up in the catalog."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wavebook import storage
+from wavebook.functions.codes import code_key_sql
+from wavebook.functions.constants import constant
 from wavebook.functions.questionnaire import FAIR_OR_POOR_LABELS
 from wavebook.operators import catalog
 from wavebook.operators.frequencies import prevalence
 from wavebook.operators.load_status import available_years
-from wavebook.operators.waves import YEAR, column_or_null
+from wavebook.operators.waves import YEAR, column_or_null, count_filled
+from wavebook.operators.years import Years
 from wavebook.plans.cataloging import Catalog
 from wavebook.plans.dataset import Dataset
 from wavebook.plans.landing import land_raw_files
+from wavebook.plans.publishing import land_build_and_publish
+from wavebook.plans.view_script import STATEMENT_END
 from wavebook.queries.documents import parsed_label_documents, parsed_layout_documents
 from wavebook.queries.raw import releases_and_files
 from wavebook.queries.waves import store_interviews
+from wavebook.session import empty_frame
 from wavebook.sources.json_documents import label_rows, layout_rows
 from wavebook.sources.raw_files import RawFolder
+from wavebook.sources.release_waves import RELEASE_ID, ROW_NUMBER
 from wavebook.sources.tables import read_table, read_tables
+from wavebook.sources.yearly_files import open_years
 from wavebook.workspace import new_folder
 
+_DESCRIPTIONS = (
+    "var_name string, survey_year smallint, var_label string, section_name string, "
+    "in_layout boolean"
+)
+_PUBLISHED_COLUMNS = (
+    "survey_year smallint, column_name string, column_type string, n_rows bigint, n_filled bigint"
+)
+_HEALTH_CODES = (
+    "survey_year smallint, genhlth float, n_rows bigint, n_labelled bigint, n_year_rows bigint, "
+    "code_label string, var_label string"
+)
+_HEALTH_CODES_QUERY = """
+    WITH answers AS (
+        SELECT YEAR AS survey_year, {code} AS genhlth, count(*) AS n_rows,
+               count({label}) AS n_labelled
+        FROM waves GROUP BY 1, 2
+    ), sizes (survey_year, n_year_rows) AS ({sizes})
+    SELECT survey_year, genhlth, n_rows, n_labelled, n_year_rows,
+           codes.label AS code_label, variables.label AS var_label
+    FROM answers JOIN sizes USING (survey_year)
+    LEFT JOIN value_labels codes
+        ON codes.var = 'GENHLTH' AND codes.year = survey_year AND codes.value = {key}
+    LEFT JOIN variable_labels variables
+        ON variables.var = 'GENHLTH' AND variables.year = survey_year
+"""
+
 
 def _variable_labels(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.variable_labels(read_table(spark, folder, "layout_entries"), ["entry_id"])
@@ -74,8 +112,7 @@ def search_variables(spark: SparkSession, folder: str, text: str = "diabet") ->
     return catalog.search_variables(_variable_labels(spark, folder), text)
 
 
-def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the waves and catalog them with the delivered documents; gives each year's sizes."""
+def _cataloged_interviews(spark: SparkSession, folder: str) -> Catalog:
     layouts = layout_rows(parsed_layout_documents(spark, folder))
     built = Catalog(spark, new_folder(spark, "catalog"))
     built.build(
@@ -84,17 +121,78 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
         catalog.variable_labels(layouts, ["doc_id", "ord"]),
         _delivered_value_labels(spark, folder),
     )
-    return built.summary()
+    return built
 
 
-def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the raw files and run the whole build; gives each year's sizes and health figure."""
+def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the waves and catalog them with the delivered documents; gives each year's sizes."""
+    return _cataloged_interviews(spark, folder).summary()
+
+
+def query_catalog_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's general health codes and their meaning, in a session that ran only the script."""
+    built = _cataloged_interviews(spark, folder)
+    if not built.years():
+        return empty_frame(spark, _HEALTH_CODES)
+    session = spark.newSession()
+    with storage.open_file(built.script) as script:
+        for statement in script.read().decode().split(STATEMENT_END)[:-1]:
+            session.sql(statement)
+
+    years = session.sql("SELECT years_loaded FROM build_info").first()[0]
+    columns = session.table("waves").columns
+    sizes = (f"SELECT smallint({year}), count(*) FROM `waves_{year}`" for year in years)
+    return session.sql(
+        _HEALTH_CODES_QUERY.format(
+            code="GENHLTH" if "GENHLTH" in columns else "float(NULL)",
+            label="GENHLTH_lbl" if "GENHLTH_lbl" in columns else "NULL",
+            sizes=" UNION ALL ".join(sizes),
+            key=code_key_sql("genhlth"),
+        )
+    )
+
+
+def _built_dataset(spark: SparkSession, folder: str, describe_all: bool = False) -> Dataset:
     releases, source = releases_and_files(spark, folder)
     location = new_folder(spark, "dataset")
     dataset, raw = Dataset(spark, location), RawFolder(spark, f"{location}/raw")
     land_raw_files(releases, source, raw, skip_codebook=True, reports=dataset.reports)
-    dataset.build(releases, raw)
+    dataset.build(releases, raw, describe_all=describe_all)
+    return dataset
 
+
+def describe_stored_variables(spark: SparkSession, folder: str) -> DataFrame:
+    """Build with descriptions from transport headers too, so that every variable has an entry."""
+    dataset = _built_dataset(spark, folder, describe_all=True)
+    if not dataset.catalog.years():
+        return empty_frame(spark, _DESCRIPTIONS)
+    described = dataset.catalog.variable_labels.read()
+    filled = dataset.waves.releases().where("n_rows > 0").select("survey_year").distinct()
+    return described.join(F.broadcast(filled), "survey_year").select(*described.columns)
+
+
+def publish_dataset(spark: SparkSession, folder: str, rebuild: Years = (2024,)) -> DataFrame:
+    """Land, build and publish, then force some years and publish again; counts what readers see."""
+    releases, source = releases_and_files(spark, folder)
+    root = new_folder(spark, "publication")
+    raw, dataset = RawFolder(spark, f"{root}/raw"), Dataset(spark, f"{root}/build")
+    target = f"{root}/published"
+    land_build_and_publish(releases, source, raw, dataset, target)
+    land_build_and_publish(releases, source, raw, dataset, target, rebuild, force=True)
+
+    def count(wave: DataFrame) -> DataFrame:
+        kinds = constant([kind for _, kind in wave.dtypes], "array<string>")
+        kind = F.element_at(kinds, F.col("ord"))
+        return count_filled(wave).select(YEAR, "column_name", kind, "n_rows", "n_filled")
+
+    waves = open_years(spark, target).values()
+    counts = (count(wave.drop(RELEASE_ID, ROW_NUMBER)) for wave in waves)
+    return reduce(DataFrame.union, counts, empty_frame(spark, _PUBLISHED_COLUMNS))
+
+
+def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw files and run the whole build; gives each year's sizes and health figure."""
+    dataset, releases = _built_dataset(spark, folder), read_table(spark, folder, "releases")
     waves = dataset.waves.read()
     health = waves.select(YEAR, column_or_null(waves, "genhlth_lbl", "string").alias("health"))
     shares = prevalence(health, "health", FAIR_OR_POOR_LABELS, [YEAR])

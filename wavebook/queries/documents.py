@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavebook.operators.binding import current_dictionary
-from wavebook.operators.scaling import spread
 from wavebook.sources import json_documents
 from wavebook.sources.files import write_files
 from wavebook.sources.reports import report_problems
@@ -15,7 +14,7 @@ from wavebook.workspace import new_folder
 def parsed_label_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The side files that are named as labels documents, parsed."""
     documents = json_documents.yearly_documents(read_table(spark, folder, "side_files"), "labels")
-    return json_documents.parse_label_documents(spread(documents, "doc_id"))
+    return json_documents.parse_label_documents(documents)
 
 
 def parsed_layout_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavebook.functions.numbers import finite
 from wavebook.functions.questionnaire import (
+    EARLY_WEIGHT,
     age_band,
     bad_days,
     fair_or_poor,
@@ -79,6 +80,14 @@ def small_area_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return small_areas.small_area_estimates(interviews, fair_or_poor(), targets)
 
 
+def district_survey_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fair or poor health, with intervals, in each of the district survey's many thin districts."""
+    answers, targets = read_tables(spark, folder, "district_interviews", "population_targets")
+    answers = answers.selectExpr("*", f"double(NULL) AS {EARLY_WEIGHT}")
+    found = small_areas.small_area_estimates(answers, fair_or_poor(), targets)
+    return found.drop("adults", "estimated_cases")
+
+
 def design_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly fair or poor health with a linearized standard error and interval."""
     return variance.linearized_errors(read_table(spark, folder, "interviews"), fair_or_poor())

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.numbers import nan_as_null
 from wavebook.functions.questionnaire import state_code
-from wavebook.operators import profiling, quality
+from wavebook.operators import comparability, profiling, quality
 from wavebook.plans.corrections import Respondents
 from wavebook.plans.screening import ScreenedInterviews
+from wavebook.session import tune_for_wide_rows
 from wavebook.sources.tables import read_table, read_tables
 from wavebook.workspace import new_folder
 
 
 def validate_interviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean and quarantined interviews apart; gives each failing record's problems."""
+    tune_for_wide_rows(spark)
     screened = ScreenedInterviews(spark, new_folder(spark, "screened"))
     screened.write(read_table(spark, folder, "interviews"))
     return screened.problems()
@@ -36,29 +38,41 @@ def merge_corrections(
 
 def variable_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and distinct values, range and mean of every numeric variable in every year."""
+    tune_for_wide_rows(spark)
     return profiling.variable_profile(read_table(spark, folder, "interviews"))
 
 
 def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of every numeric variable in every year."""
+    tune_for_wide_rows(spark)
     return profiling.approx_quantiles(read_table(spark, folder, "interviews"))
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """About how many values each variable takes, which tells codes from measures and ids."""
+    tune_for_wide_rows(spark)
     return profiling.approx_distinct_values(read_table(spark, folder, "interviews"))
 
 
 def precision_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The variables that should be stored in double precision, and what happens if they are not."""
+    tune_for_wide_rows(spark)
     return profiling.precision_loss(read_table(spark, folder, "interviews"))
 
 
 def item_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
     """How often each question goes unanswered, by year and state."""
+    tune_for_wide_rows(spark)
     return quality.item_nonresponse(*read_tables(spark, folder, "interviews", "variable_rules"))
 
 
 def sentinel_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the one sentinel list for all variables disagrees with their true non-answer codes."""
+    tune_for_wide_rows(spark)
     return quality.sentinel_loss(*read_tables(spark, folder, "interviews", "variable_rules"))
+
+
+def answer_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each question's weighted answers move from one year to the next, across renamings."""
+    tune_for_wide_rows(spark)
+    return comparability.answer_shifts(*read_tables(spark, folder, "interviews", "variable_rules"))

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavebook.functions.text import has_extension
 from wavebook.operators import drift, load_status
-from wavebook.operators.scaling import spread
 from wavebook.plans import landing
 from wavebook.sources import xport
 from wavebook.sources.archives import describe_members
 from wavebook.sources.documents import decode_by_extension
 from wavebook.sources.manifest import DATA_KIND, list_artifacts
 from wavebook.sources.raw_files import RawFolder, RawTable
-from wavebook.sources.reports import report_problems
+from wavebook.sources.reports import write_report
 from wavebook.sources.tables import read_table, read_tables
-from wavebook.workspace import new_folder
+from wavebook.workspace import folder_until_exit, new_folder
 
 
 def releases_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, RawTable]:
@@ -24,7 +23,7 @@ def releases_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Raw
 def files_named(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
     """The id and bytes of every fetched file with one of the extensions, listed or not."""
     files = read_table(spark, folder, "raw_files").where(has_extension("file_name", *extensions))
-    return spread(files.select("file_id", "file_bytes"), "file_id")
+    return files.select("file_id", "file_bytes")
 
 
 def inspected_releases(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +68,13 @@ def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_xport(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell of every readable transport file; the other archives go into a report."""
-    blocks = xport.stage_blocks(files_named(spark, folder, "zip"), new_folder(spark, "blocks"))
-    report_problems(xport.staged_files(blocks), "file_id", "read_xport")
+    """Every cell of every readable transport file.
+
+    The other archives, and variables that a later one of the same name replaces, go into a report.
+    """
+    staged = f"{folder_until_exit(spark, 'transport-blocks')}/blocks"
+    blocks = xport.stage_blocks(files_named(spark, folder, "zip"), staged)
+    write_report(xport.file_problems(xport.staged_files(blocks), "file_id"), "read_xport")
     return xport.read_cells(blocks)
 
 

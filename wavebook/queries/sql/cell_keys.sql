@@ -1,7 +1,9 @@
 -- One row per record and variable, with the cell's dictionary key.
 SELECT record_id, survey_year, upper(name) AS var_name,
        coalesce(CASE WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                     THEN try_cast(trunc(try_cast(cell AS DOUBLE)) AS BIGINT)::VARCHAR END,
+                      AND isfinite(try_cast(cell AS DOUBLE))
+                     THEN printf('%.0f', trunc(try_cast(cell AS DOUBLE)))
+                              .regexp_replace('^-0$', '0') END,
                 'BLANK') AS code
 FROM (
     SELECT DISTINCT record_id, survey_year,

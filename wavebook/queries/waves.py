@@ -1,7 +1,5 @@
 """Yearly Parquet built from the interviews or from the releases' raw files, and read back."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,6 +20,7 @@ from wavebook.plans import cataloging, interview_waves, loading
 from wavebook.plans.dictionaries import read_dictionaries
 from wavebook.queries.labels import yearly_dictionary
 from wavebook.queries.raw import releases_and_files
+from wavebook.session import tune_for_wide_rows
 from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveStore
 from wavebook.workspace import new_folder
@@ -37,6 +36,7 @@ def store_interviews(
     spark: SparkSession, folder: str, store: WaveStore | None = None, years: Years = None
 ) -> WaveStore:
     """Write the interviews' waves to the given store, or to a new one."""
+    tune_for_wide_rows(spark)
     store = store or WaveStore(spark, new_folder(spark, "waves"))
     interviews, columns = read_tables(spark, folder, "interviews", "wave_columns")
     interview_waves.write_waves(interviews, columns, yearly_dictionary(spark, folder), store, years)
@@ -45,6 +45,7 @@ def store_interviews(
 
 def store_releases(spark: SparkSession, folder: str) -> WaveStore:
     """Load all releases into a new store, each labelled from its own best source."""
+    tune_for_wide_rows(spark)
     releases, raw = releases_and_files(spark, folder)
     store = WaveStore(spark, new_folder(spark, "waves"))
     loading.load_waves(releases, raw, read_dictionaries(releases, raw), store)
@@ -66,6 +67,7 @@ def _observation(waves: DataFrame) -> list[Column]:
 
 def compact_waves(spark: SparkSession, folder: str) -> DataFrame:
     """All interviews in the names and narrow types of a wave, with serial numbers kept exact."""
+    tune_for_wide_rows(spark)
     interviews = read_table(spark, folder, "interviews").drop("received_at")
     return normalize_wave(compact_types(interviews, keep_double=["seqno", "_psu"]))
 
@@ -123,20 +125,17 @@ def materialize_unified(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Load all releases; gives each stored observation's state, health, weight and label count."""
-
-    def extract(scan: DataFrame) -> DataFrame:
-        return scan.select(
-            *_observation(scan),
-            column_or_null(scan, "_state", "float").alias("state_code"),
-            column_or_null(scan, "_state_lbl", "string").alias("state_lbl"),
-            column_or_null(scan, "genhlth", "float").alias("genhlth"),
-            column_or_null(scan, "genhlth_lbl", "string").alias("genhlth_lbl"),
-            _stored_weight(scan).alias("weight"),
-            count_labels(scan).alias("n_labels"),
-        )
-
-    store = store_releases(spark, folder)
-    return reduce(DataFrame.union, map(extract, store.scans() or [store.read()]))
+    numbers = ["_STATE", "GENHLTH", LATE_WEIGHT.upper(), EARLY_WEIGHT.upper()]
+    waves = loading.read_numbers(store_releases(spark, folder), numbers)
+    return waves.select(
+        *_observation(waves),
+        column_or_null(waves, "_state", "float").alias("state_code"),
+        column_or_null(waves, "_state_lbl", "string").alias("state_lbl"),
+        column_or_null(waves, "genhlth", "float").alias("genhlth"),
+        column_or_null(waves, "genhlth_lbl", "string").alias("genhlth_lbl"),
+        _stored_weight(waves).alias("weight"),
+        count_labels(waves).alias("n_labels"),
+    )
 
 
 def unify_waves(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,11 @@ def build_session(
     builder = SparkSession.builder.appName("wavebook").config(
         map={
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            _METHOD_LIMIT_SETTING: _LARGEST_JIT_METHOD_BYTES,
+            # Rows here mean much work, so even a small file is worth splitting among the cores.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

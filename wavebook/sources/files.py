@@ -53,6 +53,7 @@ def map_files(
     carried = [field for field in files.schema if field.name not in reads]
     schema = StructType(carried + StructType.fromDDL(adds).fields)
     carried_names = [field.name for field in carried]
+    nested_names = [field.name for field in carried if field.dataType.typeName() == "array"]
     added_types = to_arrow_schema(schema).types[len(carried) :]
 
     def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[tuple]) -> pa.RecordBatch:
@@ -64,10 +65,11 @@ def map_files(
         for batch in batches:
             origins, rows, size = [], [], 0
             for origin, cells in enumerate(zip(*(batch[name] for name in reads))):
+                carried_bytes = batch.slice(origin, 1).select(nested_names).nbytes
                 for row in work(*(cell.as_py() for cell in cells)):
                     origins.append(origin)
                     rows.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, bytes))
+                    size += carried_bytes + sum(len(v) for v in row if isinstance(v, bytes))
                     if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0

@@ -5,22 +5,21 @@ release's file and travels with the blocks, which are labelled as they are decod
 observation is ever shuffled.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, ShortType, StringType, StructType
 
 from wavebook.functions.codes import NUMBER_PATTERN, SENTINEL_CODES, key_number, label_name
-from wavebook.functions.constants import constant
 from wavebook.functions.text import WHITE_SPACE
 from wavebook.operators.binding import mask_sentinels, offer_by_name
-from wavebook.operators.waves import YEAR, writing_tasks
+from wavebook.operators.waves import YEAR, common_type, distinct_name, writing_tasks
 from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
 
 RELEASE_ID = "RELEASE_ID"
@@ -49,93 +48,71 @@ def release_lookups(
 
 @dataclass(frozen=True)
 class WaveShape:
-    """The columns shared by some releases of a year, and the number of cells those releases have.
-
-    A year has one shape unless its releases disagree on whether some variables are text. Those are
-    ``disputed``, and ``text_mix`` lists the ones that are text in this shape's releases.
-    """
+    """The columns that some releases of a year are stored with, and their number of cells."""
 
     year: int
-    disputed: tuple[str, ...]
-    text_mix: str
     schema: StructType
     n_cells: int
 
 
 def file_headers(blocks: DataFrame) -> DataFrame:
-    """One small row per staged file, with the names of its ``bindable`` variables for lookups."""
-    return staged_files(blocks).withColumn("bindable", F.col("lookups.var_name")).drop("lookups")
-
-
-def text_mix(disputed: Mapping[int, Sequence[str]]) -> Column:
-    """Those of its year's disputed variables that a file has as text."""
-    if not any(disputed.values()):
-        return F.lit("")
-    own = constant(disputed, "map<string, array<string>>")[F.expr("string(survey_year)")]
-    textual = F.expr("filter(variables, variable -> variable.is_text).var_name")
-    return F.concat_ws(" ", F.array_intersect(own, textual))
-
-
-def wave_shapes(headers: DataFrame, keep_double: Collection[str] = ()) -> list[WaveShape]:
-    """The shapes that the readable files need, largest first. Only column names are collected."""
-    groups = _columns_by_mix(headers, {})
-    disputed = {}
-    for (year, _), columns in groups.items():
-        kinds = Counter(column.var_name for column in columns)
-        disputed[year] = tuple(name for name in kinds if kinds[name] > 1)
-    if any(disputed.values()):
-        groups = _columns_by_mix(headers, disputed)
-    kept = {name.upper() for name in keep_double}
-    shapes = [
-        WaveShape(year, disputed[year], mix, _schema(columns, kept), sum(c.n_rows for c in columns))
-        for (year, mix), columns in groups.items()
-    ]
-    return sorted(shapes, key=lambda shape: (-shape.n_cells, shape.text_mix))
+    """One small row per staged file, with the names of the variables ``bound`` to a format."""
+    bound = F.array_intersect("variables.var_name", "lookups.var_name")
+    return staged_files(blocks).withColumn("bound", bound).drop("lookups")
+
 
+def wave_shapes(
+    headers: DataFrame, stored: Mapping[int, StructType], keep_double: Collection[str] = ()
+) -> list[WaveShape]:
+    """One shape per year, largest first. Only one row per year and variable is collected.
 
-def _columns_by_mix(
-    headers: DataFrame, disputed: Mapping[int, Sequence[str]]
-) -> dict[tuple[int, str], list[Row]]:
+    A variable is text if it is text in any of the files, or among its year's ``stored`` columns.
+    """
     columns = (
-        headers.where("problem IS NULL")
-        .withColumn("text_mix", text_mix(disputed))
-        .selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
-        .groupBy("survey_year", "text_mix", "variable.var_name", "variable.is_text")
+        headers.selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
+        .groupBy("survey_year", "variable.var_name")
         .agg(
             F.expr("min(struct(release_id, pos)) AS first_seen"),
-            F.expr("any(array_contains(bindable, variable.var_name)) AS is_bound"),
+            F.expr("any(variable.is_text) AS is_text"),
+            F.expr("any(array_contains(bound, variable.var_name)) AS is_bound"),
             F.expr("sum(n_rows) AS n_rows"),
         )
     )
-    groups = defaultdict(list)
+    by_year, kept = defaultdict(list), {name.upper() for name in keep_double}
     for column in sorted(columns.collect(), key=lambda column: column.first_seen):
-        groups[column.survey_year, column.text_mix].append(column)
-    return groups
+        by_year[column.survey_year].append(column)
+    shapes = [
+        WaveShape(year, _schema(own, stored.get(year, ()), kept), sum(c.n_rows for c in own))
+        for year, own in by_year.items()
+    ]
+    return sorted(shapes, key=lambda shape: -shape.n_cells)
 
 
-def _schema(columns: Sequence[Row], keep_double: Collection[str]) -> StructType:
+def _schema(columns: Sequence[Row], stored: StructType, keep_double: Container[str]) -> StructType:
+    earlier = {field.name: field.dataType for field in stored}
+    taken = {*earlier, *(label_name(column.var_name) for column in columns if column.is_bound)}
     schema = StructType()
     for name, kind in ORIGIN_COLUMNS.items():
         schema.add(name, kind)
     for column in columns:
         if column.var_name is not None:
-            name = column_name(column.var_name)
+            name = column_name(column.var_name, taken)
             number_type = DoubleType() if column.var_name in keep_double else FloatType()
-            schema.add(name, StringType() if column.is_text else number_type)
+            kind = StringType() if column.is_text else number_type
+            schema.add(name, common_type([kind, earlier.get(name, kind)]))
             if column.is_bound:
                 schema.add(label_name(name), StringType())
     return schema
 
 
-def column_name(variable: str) -> str:
-    """A variable's stored name: its own, unless Spark would confuse that with an added column."""
-    is_taken = variable in ("", YEAR) or variable.endswith(label_name("").upper())
-    return f"{variable}_VARIABLE" if is_taken else variable
+def column_name(variable: str, columns: Container[str]) -> str:
+    """A variable's stored name: its own, unless Spark would confuse that with another column."""
+    return f"{variable}_VARIABLE" if variable in ("", YEAR) else distinct_name(variable, columns)
 
 
 def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
-    """The labelled observations of the blocks that have the given shape."""
-    narrowed = {field.name for field in shape.schema if field.dataType == FloatType()}
+    """The labelled observations in the blocks of the shape's year."""
+    types = {field.name: field.dataType.typeName() for field in shape.schema}
 
     def decode(block: Block) -> Iterator[Columns]:
         columns: Columns = {
@@ -146,23 +123,30 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
         lookups = _lookups_by_variable(block.fields["lookups"])
         decoded = decode_variables(block.content, block.width, block.variables)
         for variable, values in decoded.items():
-            name = column_name(variable)
+            name = f"{variable}_VARIABLE" if f"{variable}_VARIABLE" in types else variable
             if variable in lookups:
                 codes, labels = lookups[variable]
                 columns[label_name(name)] = labels.take(pc.index_in(_code_numbers(values), codes))
-            if isinstance(values, np.ndarray):
-                with np.errstate(over="ignore"):
-                    values = values.astype(np.float32) if name in narrowed else values
-                values = pa.array(values, from_pandas=True)
-            columns[name] = values
+            is_numeric = isinstance(values, np.ndarray)
+            columns[name] = _stored_numbers(values, types[name]) if is_numeric else values
         yield columns
 
-    own = blocks.where(f"survey_year = {shape.year}")
-    if shape.disputed:
-        own = own.where(text_mix({shape.year: shape.disputed}) == shape.text_mix)
+    own = blocks.where(f"survey_year = {shape.year}").drop("replaced")
     return map_blocks(own.coalesce(writing_tasks(shape.n_cells)), decode, shape.schema)
 
 
+def _stored_numbers(values: np.ndarray, kind: str) -> pa.Array:
+    """Decoded numbers as 'double', 'float' or 'string', the text being that of the float."""
+    if kind != "double":
+        with np.errstate(over="ignore"):
+            values = values.astype(np.float32)
+    if kind != "string":
+        return pa.array(values, from_pandas=True)
+    distinct, places = np.unique(values, return_inverse=True)
+    texts = [str(int(value) if value.is_integer() else value) for value in distinct]
+    return pa.array(texts).take(pa.array(places, mask=np.isnan(values)))
+
+
 def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:
     found = {}
     if lookups.is_valid:

@@ -5,32 +5,32 @@ up the table, and readers follow the newest record. Output of a stopped run is n
 and so is never read, and nothing is ever deleted or overwritten. A table has one writer at a time.
 """
 
-import io
-import json
-import re
+from bisect import bisect_left
 
 from wavebook import storage
 
-_FOLDER = "_snapshots"
 
+def _path(root: str, number: int) -> str:
+    return f"{root}/_snapshots/{number:010}.json"
 
-def _record_names(root: str) -> list[str]:
-    names = storage.list_names(f"{root}/{_FOLDER}")
-    return [name for name in names if re.fullmatch(r"\d{10}\.json", name)]
+
+def _newest_number(root: str) -> int:
+    """Records are numbered from 1 without gaps, so a few probes find the last without a listing."""
+
+    def is_absent(number: int) -> bool:
+        return not storage.exists(_path(root, number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_absent)
 
 
 def latest(root: str) -> dict:
     """The newest record of the table at ``root``; empty if nothing was ever published."""
-    names = _record_names(root)
-    if not names:
-        return {}
-    with storage.open_file(f"{root}/{_FOLDER}/{names[-1]}") as stream:
-        return json.loads(stream.read())
+    return storage.read_json(_path(root, _newest_number(root))) or {}
 
 
 def publish(root: str, record: dict) -> None:
     """Make ``record`` the newest."""
-    names = _record_names(root)
-    number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-    content = io.BytesIO(json.dumps(record).encode())
-    storage.write_file(f"{root}/{_FOLDER}/{number:010}.json", content)
+    storage.write_json(_path(root, _newest_number(root) + 1), record)

@@ -56,6 +56,11 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
+    def paths(self, partitions: Collection | None = None) -> list[str]:
+        """The folders with the current rows, of all partitions or of the given ones."""
+        folders = snapshots.latest(self.root).get("folders", [])
+        return [f"{self.root}/{folder}" for folder in folders if _among(folder, partitions)]
+
     def unused_paths(self) -> list[str]:
         """Versions of which nothing is read any more, for a retention job to clear away."""
         used = {folder.split("/")[0] for folder in snapshots.latest(self.root).get("folders", [])}

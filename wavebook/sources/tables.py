@@ -36,6 +36,10 @@ SCHEMAS = {
     + ", ".join(
         f"{name} {'string' if name in TEXT_VARIABLES else 'double'}" for name in INTERVIEW_VARIABLES
     ),
+    "district_interviews": (
+        "record_id bigint, survey_year smallint, _state double, district string, genhlth double, "
+        "_llcpwt double"
+    ),
     "wave_columns": "column_id bigint, survey_year smallint, var_name string",
     "code_labels": (
         "entry_id bigint, survey_year smallint, format_name string, code string, code_label string"

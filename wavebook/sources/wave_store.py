@@ -1,10 +1,12 @@
 """Labelled observations as Parquet by year, each year with its own columns.
 
-Files lie in ``<root>/YEAR=<year>/write_batch=<name>/``. They count only once a snapshot names
-their folder, so a load adds or replaces any number of years at once, or does nothing at all.
+Files lie in ``<root>/YEAR=<year>/write_batch=<name>/``. Only complete and current folders are ever
+there, so any Parquet reader sees each observation once. The folders of a year agree on the type of
+every column that they share. The ledger in ``<root>/_ledgers/`` says which releases a folder holds.
 """
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,11 +18,13 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
-from wavebook.operators.waves import YEAR, merge_schemas, unite_by_name
-from wavebook.operators.years import Years, years_in
-from wavebook.session import empty_frame, local_frame, tune_for_wide_rows
-from wavebook.sources import snapshots
-from wavebook.workspace import qualify, unique_name
+from wavebook.functions.constants import constant
+from wavebook.operators.waves import YEAR, distinct_name, merge_schemas, unite_by_name
+from wavebook.operators.years import Years
+from wavebook.session import empty_frame, local_frame
+from wavebook.sources.staging import Move, Staging
+from wavebook.sources.xport import VARIABLES_TYPE
+from wavebook.workspace import qualify
 
 ROW_GROUP_ROWS = 50_000
 PARQUET_OPTIONS = {
@@ -30,12 +34,20 @@ PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": ROW_GROUP_ROWS,
 }
 
+# What is recorded of a release: its header, the variables in it that a later one of the same name
+# replaced, and the names of those that are bound to a format.
+LEDGER_COLUMNS = {
+    "release_id": "bigint",
+    "survey_year": "smallint",
+    "label_kind": "string",
+    "n_rows": "bigint",
+    "variables": VARIABLES_TYPE,
+    "replaced": VARIABLES_TYPE,
+    "bound": "array<string>",
+}
+
 _MAX_PADDING = 200
 _BATCH = "write_batch"
-_LEDGER_SCHEMA = (
-    f"release_id bigint, survey_year smallint, label_kind string, n_rows bigint, {_BATCH} string, "
-    "is_current boolean"
-)
 
 
 class WaveFolder(NamedTuple):
@@ -49,101 +61,98 @@ class WaveStore:
     """The yearly Parquet files at ``root`` and the ledger of the releases loaded into them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        tune_for_wide_rows(spark)
         self.spark = spark
         self.root = qualify(spark, root)
+        self.staging = Staging(spark, self.root)
         self._schemas: dict[WaveFolder, StructType] = {}
 
+    def year_path(self, year: int) -> str:
+        """The folder below which all of a year's files lie."""
+        return f"{self.root}/{YEAR}={year}"
+
     def path(self, folder: WaveFolder) -> str:
-        """Where a folder's files are; any Parquet reader can open them."""
-        return f"{self.root}/{YEAR}={folder.year}/{_BATCH}={folder.batch}"
+        """Where a committed folder is."""
+        return f"{self.year_path(folder.year)}/{_BATCH}={folder.batch}"
+
+    def files(self, folder: WaveFolder) -> list[str]:
+        """The Parquet files of a committed folder."""
+        path = self.path(folder)
+        return [f"{path}/{name}" for name in storage.list_names(path) if name.endswith(".parquet")]
+
+    def _staged(self, folder: WaveFolder) -> str:
+        return self.staging.path(f"{folder.batch}-{folder.year}")
 
     def write_folder(self, folder: WaveFolder, wave: DataFrame) -> WaveFolder:
-        """Write rows to a new folder. They stay invisible until :meth:`commit`."""
-        wave.write.options(**PARQUET_OPTIONS).parquet(self.path(folder))
+        """Write rows to a new folder. They stay outside the store until :meth:`commit`."""
+        wave.write.options(**PARQUET_OPTIONS).parquet(self._staged(folder))
         return folder
 
+    def write_ledger(self, batch: str, releases: DataFrame) -> None:
+        """Record the releases in a batch's folders. Each counts while its folder is committed."""
+        entries = releases.select(*LEDGER_COLUMNS, F.lit(batch).alias(_BATCH))
+        entries.write.json(f"{self.root}/_ledgers/{batch}", compression="gzip")
+
     def commit(
         self,
         written: Sequence[WaveFolder],
         replace_years: Collection[int] = (),
-        releases: DataFrame | None = None,
+        replace_folders: Collection[WaveFolder] = (),
+        along: Iterable[Move] = (),
     ) -> None:
-        """Show the written folders and retire the earlier ones of ``replace_years``, in one step.
-
-        ``releases`` are the ledger rows of what the folders hold: ``release_id``, ``survey_year``,
-        ``label_kind``, ``n_rows`` and ``write_batch``. Each supersedes any earlier load of itself.
-        """
-        record = snapshots.latest(self.root)
-        kept = [folder for folder in record.get("folders", []) if folder[0] not in replace_years]
-        if releases is not None or "ledger" in record:
-            record |= self._write_ledger(record, replace_years, releases)
-        snapshots.publish(self.root, record | {"folders": [*kept, *written]})
-
-    def _write_ledger(
-        self, record: dict, replace_years: Collection[int], releases: DataFrame | None
-    ) -> dict:
-        ledger = self._ledger(record).where(~F.col("survey_year").isin(list(replace_years)))
-        if releases is not None:
-            reloaded = releases.selectExpr("release_id", "true AS reloaded")
-            ledger = (
-                ledger.join(reloaded, "release_id", "left")
-                .withColumn("is_current", F.expr("is_current AND reloaded IS NULL"))
-                .drop("reloaded")
-                .unionByName(releases.withColumn("is_current", F.lit(True)))
-            )
-        written = {"ledger": f"_ledgers/{unique_name()}"}
-        ledger.write.parquet(f"{self.root}/{written['ledger']}")
-        if "ledger" in record:
-            superseded = self._ledger(written).where("NOT is_current")
-            written["superseded_years"] = years_in(superseded)
-        return written
-
-    def _ledger(self, record: dict) -> DataFrame:
-        if "ledger" not in record:
-            return empty_frame(self.spark, _LEDGER_SCHEMA)
-        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/{record['ledger']}")
+        """Move the written folders in and the replaced ones out, with any moves ``along``."""
+        replaced = {*self.folders(replace_years), *replace_folders}
+        leaving = (self.staging.retirement(self.path(folder)) for folder in replaced)
+        arriving = ((self._staged(folder), self.path(folder)) for folder in written)
+        self.staging.apply([*leaving, *arriving, *along])
+
+    def ledger(self, folders: Sequence[WaveFolder] | None = None) -> DataFrame:
+        """One row per release in the given folders, or in all, with its ``write_batch``."""
+        folders = self.folders() if folders is None else folders
+        schema = ", ".join(map(" ".join, [*LEDGER_COLUMNS.items(), (_BATCH, "string")]))
+        recorded = set(storage.list_names(f"{self.root}/_ledgers"))
+        batches = recorded & {folder.batch for folder in folders}
+        if not batches:
+            return empty_frame(self.spark, schema)
+        entries = self.spark.read.json([f"{self.root}/_ledgers/{name}" for name in batches], schema)
+        current = constant([f"{year} {batch}" for year, batch in folders], "array<string>")
+        return entries.where(F.array_contains(current, F.concat_ws(" ", "survey_year", _BATCH)))
 
     def releases(self) -> DataFrame:
         """One row per loaded release, those without observations included."""
-        return self._ledger(snapshots.latest(self.root)).where("is_current").drop("is_current")
+        return self.ledger().drop("variables", "replaced", "bound")
 
     def folders(self, years: Years = None) -> list[WaveFolder]:
         """The committed folders, newest year first and within a year in order of writing."""
-        return _folders(snapshots.latest(self.root), years)
+        self.staging.finish()
+        named = (re.fullmatch(rf"{YEAR}=(-?\d+)", name) for name in storage.list_names(self.root))
+        return [
+            WaveFolder(year, name.removeprefix(f"{_BATCH}="))
+            for year in sorted((int(match[1]) for match in named if match), reverse=True)
+            if years is None or year in years
+            for name in storage.list_names(self.year_path(year))
+            if name.startswith(f"{_BATCH}=")
+        ]
 
     def years(self, among: Years = None) -> list[int]:
         """The stored years, newest first."""
         return list(dict.fromkeys(folder.year for folder in self.folders(among)))
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced years and of stopped runs, for a retention job to clear away."""
-        used = {self.path(folder) for folder in self.folders()}
-        years = [name for name in storage.list_names(self.root) if name.startswith(f"{YEAR}=")]
-        paths = (
-            f"{self.root}/{year}/{batch}"
-            for year in years
-            for batch in storage.list_names(f"{self.root}/{year}")
-        )
-        return [path for path in paths if path not in used]
+        """Folders of replaced data and of stopped runs, for a retention job to clear away."""
+        return self.staging.unused_paths()
 
     def schema(self, folder: WaveFolder) -> StructType:
         """A folder's columns, from the footer of one of its files."""
         if folder not in self._schemas:
-            path = self.path(folder)
-            name = next(name for name in storage.list_names(path) if name.endswith(".parquet"))
-            with storage.open_file(f"{path}/{name}") as stream:
+            with storage.open_file(self.files(folder)[0]) as stream:
                 self._schemas[folder] = from_arrow_schema(pq.read_schema(stream))
         return self._schemas[folder]
 
-    def columns(self, years: Years = None) -> dict[int, list[StructField]]:
+    def columns(self, years: Years = None) -> dict[int, StructType]:
         """Each stored year's columns in order, newest year first."""
-        return self._columns(self.folders(years))
-
-    def _columns(self, folders: Sequence[WaveFolder]) -> dict[int, list[StructField]]:
         return {
             year: _labels_after_variables(merge_schemas(map(self.schema, own)))
-            for year, own in groupby(folders, key=lambda folder: folder.year)
+            for year, own in groupby(self.folders(years), key=lambda folder: folder.year)
         }
 
     def inventory(self) -> DataFrame:
@@ -157,12 +166,24 @@ class WaveStore:
         is_label = F.col("column_name").endswith(LABEL_SUFFIX)
         return local_frame(self.spark, rows, schema).withColumn("is_label", is_label)
 
-    def scans(self, years: Years = None) -> list[DataFrame]:
-        """The stored rows with their types untouched, in a few scans."""
-        record = snapshots.latest(self.root)
-        return self._scans(record, _folders(record, years))
+    def read_year(self, year: int) -> DataFrame:
+        """One stored year, with its own columns."""
+        reader = self.spark.read.schema(self.columns([year])[year])
+        return reader.parquet(self.year_path(year), recursiveFileLookup=True)
+
+    def read(self, years: Years = None) -> DataFrame:
+        """The given stored years, or all, as one table.
+
+        Columns come in the order first seen, newest year first, and are null in years without
+        them. A variable that is text anywhere is text everywhere. Filters on YEAR prune folders.
+        """
+        folders = self.folders(years)
+        if not folders:
+            return empty_frame(self.spark, f"{YEAR} smallint")
+        return unite_by_name(self.scans(folders), merge_schemas(self.columns(years).values()))
 
-    def _scans(self, record: dict, folders: Sequence[WaveFolder]) -> list[DataFrame]:
+    def scans(self, folders: Sequence[WaveFolder]) -> list[DataFrame]:
+        """The rows of the given folders with their types untouched, in a few scans."""
         # Parquet reads an absent column as null, so folders can share a scan, which keeps the plan
         # small however many there are.
         groups: list[tuple[dict, list[WaveFolder]]] = []
@@ -175,44 +196,24 @@ class WaveStore:
                     break
             else:
                 groups.append((own, [folder]))
-        return [self._scan(record, types, members) for types, members in groups]
+        return [self._scan(types, members) for types, members in groups]
 
-    def _scan(self, record: dict, types: dict, folders: Sequence[WaveFolder]) -> DataFrame:
+    def _scan(self, types: dict, folders: Sequence[WaveFolder]) -> DataFrame:
         schema = StructType([StructField(*column) for column in types.items()])
         reader = self.spark.read.schema(schema.add(_BATCH, "string")).option("basePath", self.root)
-        rows = reader.parquet(*map(self.path, folders))
-        if any(folder.year in record.get("superseded_years", ()) for folder in folders):
-            superseded = self._ledger(record).where("NOT is_current")
-            rows = rows.join(superseded, ["RELEASE_ID", _BATCH], "left_anti")
-        return rows.drop(_BATCH)
-
-    def read(self, years: Years = None) -> DataFrame:
-        """The given stored years, or all, as one table.
-
-        Columns come in the order first seen, newest year first, and are null in years without
-        them. A variable that is text anywhere is text everywhere. Filters on YEAR prune folders.
-        """
-        record = snapshots.latest(self.root)
-        folders = _folders(record, years)
-        if not folders:
-            return empty_frame(self.spark, f"{YEAR} smallint")
-        order = merge_schemas(self._columns(folders).values())
-        return unite_by_name(self._scans(record, folders), order)
-
-
-def _folders(record: dict, years: Years) -> list[WaveFolder]:
-    wanted = None if years is None else set(years)
-    folders = (WaveFolder(*folder) for folder in record.get("folders", []))
-    chosen = (folder for folder in folders if wanted is None or folder.year in wanted)
-    return sorted(chosen, key=lambda folder: -folder.year)
+        return reader.parquet(*map(self.path, folders)).drop(_BATCH)
 
 
 def _can_share_scan(one: dict[str, DataType], other: dict[str, DataType]) -> bool:
-    """Whether the types agree, and neither's rows would be padded with a great many nulls."""
-    padding = len(one | other) - min(len(one), len(other))
-    return padding <= _MAX_PADDING and all(one[name] == other[name] for name in one.keys() & other)
-
-
-def _labels_after_variables(types: dict[str, DataType]) -> list[StructField]:
-    names = (name for variable in types for name in (variable, label_name(variable)))
-    return [StructField(name, types[name]) for name in dict.fromkeys(names) if name in types]
+    """Whether names and types agree, and no rows would be padded with a great many nulls."""
+    both = one | other
+    return (
+        len(both) - min(len(one), len(other)) <= _MAX_PADDING
+        and all(one[name] == other[name] for name in one.keys() & other)
+        and all(distinct_name(name, both) == name for name in both)
+    )
+
+
+def _labels_after_variables(types: dict[str, DataType]) -> StructType:
+    names = dict.fromkeys(name for variable in types for name in (variable, label_name(variable)))
+    return StructType([StructField(name, types[name]) for name in names if name in types])

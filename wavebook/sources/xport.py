@@ -12,10 +12,12 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from wavebook import storage
+from wavebook.operators.scaling import broadcast_if_small
 from wavebook.sources.archives import UnreadableFile, open_member
 from wavebook.sources.files import READ_BYTES, Content, content_column, map_files
 from wavebook.sources.xport_records import (
@@ -26,11 +28,16 @@ from wavebook.sources.xport_records import (
     decode_text,
     last_of_each_name,
     read_header,
+    replaced_variables,
     row_bytes,
 )
 from wavebook.workspace import qualify
 
 BLOCK_BYTES = 2 << 20
+VARIABLES_TYPE = (
+    "array<struct<"
+    "var_name: string, is_text: boolean, position: int, n_bytes: int, var_label: string>>"
+)
 
 # Small row groups are what lets many tasks share one file's blocks. Blocks never repeat and are
 # never searched for, so a dictionary and statistics on them would be wasted work.
@@ -43,13 +50,14 @@ _STAGING_OPTIONS = {
 }
 
 _OUTPUT_BATCH_BYTES = 4 << 20
-_HEADER_SCHEMA = (
-    "problem string, n_rows bigint, variables array<struct<"
-    "var_name: string, is_text: boolean, position: int, n_bytes: int, var_label: string>>"
+_HEADER_SCHEMA = f"problem string, n_rows bigint, variables {VARIABLES_TYPE}"
+_BLOCK_SCHEMA = (
+    f"{_HEADER_SCHEMA}, replaced {VARIABLES_TYPE}, "
+    "row_bytes int, rows_before bigint, is_last boolean, block binary"
 )
-_BLOCK_SCHEMA = f"{_HEADER_SCHEMA}, row_bytes int, rows_before bigint, block binary"
-_HEADER_COLUMNS = ("problem", "n_rows", "variables")
-_BLOCK_COLUMNS = (*_HEADER_COLUMNS, "row_bytes", "rows_before", "block")
+_HEADER_COLUMNS = ("problem", "n_rows", "variables", "replaced")
+_CONTENT_COLUMNS = ("row_bytes", "rows_before", "is_last", "block")
+_BLOCK_COLUMNS = (*_HEADER_COLUMNS, *_CONTENT_COLUMNS)
 
 # Columns of decoded observations, by name. A scalar stands for the same value in every row.
 Columns = dict[str, pa.Array | pa.Scalar]
@@ -63,12 +71,10 @@ def _skip_to_end(stream: BinaryIO, tail_bytes: int) -> tuple[int, bytes]:
     return size, tail
 
 
-def _inspect(content: Content, verify: bool = True) -> list[tuple]:
+def _inspect(content: Content) -> list[tuple]:
     try:
         with open_member(content, "data") as member:
             variables = read_header(member)
-            if not verify:
-                return [(None, None, variables)]
             width = row_bytes(variables)
             size, tail = _skip_to_end(member, width + RECORD_BYTES)
     except UnreadableFile as problem:
@@ -79,14 +85,12 @@ def _inspect(content: Content, verify: bool = True) -> list[tuple]:
         return [(str(problem), None, variables)]
 
 
-def inspect_archives(archives: DataFrame, verify: bool = True) -> DataFrame:
+def inspect_archives(archives: DataFrame) -> DataFrame:
     """Each archive's ``variables`` and ``n_rows``, or the ``problem`` that makes it unreadable.
 
     Nothing is decoded. A file cut among its observations has a problem but keeps its variables.
-    Without ``verify`` only the header is read: rows go uncounted and later damage goes unseen.
     """
-    inspect = partial(_inspect, verify=verify)
-    return map_files(archives, inspect, [content_column(archives)], _HEADER_SCHEMA)
+    return map_files(archives, _inspect, [content_column(archives)], _HEADER_SCHEMA)
 
 
 def header_variables(inspected: DataFrame) -> DataFrame:
@@ -103,20 +107,24 @@ def header_variables(inspected: DataFrame) -> DataFrame:
 
 
 def _cut(content: Content, block_bytes: int) -> Iterator[tuple]:
-    # Checksum and last row are only known at the end. Looking there first costs a second
-    # inflation, but then no block of a bad file ever leaves the task.
-    [(problem, n_rows, header)] = _inspect(content)
-    width = row_bytes(header or [])
-    variables = last_of_each_name(header or [])
-    if not n_rows:
-        yield problem, n_rows, variables, width, 0, None
-        return
-    step = max(block_bytes // width, 1)
-    with open_member(content, "data") as member:
-        read_header(member)
-        for before in range(0, n_rows, step):
-            block = member.read(min(step, n_rows - before) * width)
-            yield None, n_rows, variables, width, before, block
+    """Inflate once. Checksum and padding are only known at the end, so the verdict comes last."""
+    variables, width, before = [], 0, 0
+    try:
+        with open_member(content, "data") as member:
+            header = read_header(member)
+            variables, width = last_of_each_name(header), row_bytes(header)
+            step = max(block_bytes // max(width, 1), 1)
+            size, undecided = step * max(width, 1), width + RECORD_BYTES
+            rest = member.read(size + undecided)
+            while more := member.read(size):
+                yield None, None, variables, None, width, before, False, rest[:size]
+                rest, before = rest[size:] + more, before + step
+        n_rows = count_rows(before // step * size + len(rest), rest[-undecided:], width)
+    except UnreadableFile as problem:
+        yield str(problem), None, variables, [], width, before, True, None
+    else:
+        block = rest[: (n_rows - before) * width] or None
+        yield None, n_rows, variables, replaced_variables(header), width, before, True, block
 
 
 def stage_blocks(
@@ -127,18 +135,31 @@ def stage_blocks(
 ) -> DataFrame:
     """Cut every archive's observations into blocks, store them in ``folder`` and scan them.
 
-    Each block carries its file's other columns and header. Every file has exactly one row with
-    ``rows_before`` 0, even if it is unreadable or empty; see :func:`staged_files`.
+    The first column of ``archives`` must identify the file. Each block carries its file's other
+    columns and header. Every file has one last row, even if it is unreadable or empty; see
+    :func:`staged_files`. The blocks of a file that turned out to be damaged are left out.
     """
-    cut = partial(_cut, block_bytes=block_bytes)
+    cut, key = partial(_cut, block_bytes=block_bytes), archives.columns[0]
     blocks = map_files(archives, cut, [content_column(archives)], _BLOCK_SCHEMA)
     blocks.write.options(**_STAGING_OPTIONS).partitionBy(list(partition_by)).parquet(folder)
-    return archives.sparkSession.read.schema(blocks.schema).parquet(folder)
+    staged = archives.sparkSession.read.schema(blocks.schema).parquet(folder)
+    damaged = staged.where("problem IS NOT NULL AND rows_before > 0").select(key).toDF("damaged")
+    if not damaged.count():
+        return staged
+    is_spoilt = (F.col(key) == F.col("damaged")) & ~F.col("is_last")
+    return staged.join(broadcast_if_small(damaged), is_spoilt, "left_anti")
 
 
 def staged_files(blocks: DataFrame) -> DataFrame:
-    """What :func:`inspect_archives` would say of the files behind staged blocks."""
-    return blocks.where("rows_before = 0").drop("row_bytes", "rows_before", "block")
+    """One row per staged file: ``problem``, ``n_rows``, ``variables`` and the ``replaced`` ones."""
+    return blocks.where("is_last").drop(*_CONTENT_COLUMNS)
+
+
+def file_problems(files: DataFrame, key: str) -> DataFrame:
+    """A row for each unreadable staged file, and for each variable that a later one replaces."""
+    unreadable = files.where("problem IS NOT NULL").selectExpr(key, "problem", "NULL AS var_name")
+    replaced = files.selectExpr(key, "'replaced_variable'", "explode(replaced.var_name)")
+    return unreadable.union(replaced)
 
 
 class Block:
@@ -173,7 +194,7 @@ def map_blocks(
         if decoded:
             yield pa.concat_batches(decoded)
 
-    return blocks.where("n_rows > 0").mapInArrow(run, schema)
+    return blocks.where("block IS NOT NULL").mapInArrow(run, schema)
 
 
 def _conform(columns: Columns, target: pa.Schema) -> pa.RecordBatch:

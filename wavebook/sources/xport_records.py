@@ -79,6 +79,12 @@ def last_of_each_name(variables: Sequence[Variable]) -> list[Variable]:
     return list({variable.var_name: variable for variable in variables}.values())
 
 
+def replaced_variables(variables: Sequence[Variable]) -> list[Variable]:
+    """The variables that :func:`last_of_each_name` leaves out."""
+    last = {variable.var_name: place for place, variable in enumerate(variables)}
+    return [variable for place, variable in enumerate(variables) if place < last[variable.var_name]]
+
+
 def row_bytes(variables: Sequence[Variable]) -> int:
     """The length of one observation."""
     return sum(variable.n_bytes for variable in variables)

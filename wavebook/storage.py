@@ -4,10 +4,12 @@ Spark reads and writes tables. Raw files, JSON documents and snapshot records ar
 with meaningful names, so they go through Arrow's file systems (mounted disks, HDFS, S3, GCS, ABFS).
 """
 
+import io
+import json
 import posixpath
 import shutil
 import uuid
-from typing import BinaryIO
+from typing import Any, BinaryIO
 
 from pyarrow import fs
 
@@ -39,6 +41,18 @@ def file_size(path: str) -> int | None:
     return info.size if info.is_file else None
 
 
+def exists(path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, inner = locate(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def make_folder(path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    filesystem, inner = locate(path)
+    filesystem.create_dir(inner)
+
+
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside a folder; an absent folder is empty."""
     filesystem, inner = locate(folder)
@@ -64,3 +78,17 @@ def write_file(path: str, content: BinaryIO) -> None:
     with filesystem.open_output_stream(unfinished, compression=None) as target:
         shutil.copyfileobj(content, target)
     filesystem.move(unfinished, inner)
+
+
+def read_json(path: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    try:
+        with open_file(path) as stream:
+            return json.loads(stream.read())
+    except FileNotFoundError:
+        return None
+
+
+def write_json(path: str, value: Any) -> None:
+    """Write a small JSON file, which appears whole or not at all."""
+    write_file(path, io.BytesIO(json.dumps(value).encode()))

@@ -1,10 +1,11 @@
 """The working space that jobs share with their executors, below ``spark.checkpoint.dir``."""
 
+import atexit
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,27 @@ from wavebook import storage
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process made and removes again when it ends.
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The JVM's file system and path object for a path."""
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Give a path the cluster's default file system, so that it means the same to every reader."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    filesystem = location.getFileSystem(context._jsc.hadoopConfiguration())
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def unique_name() -> str:
     """A name for one run's output; names sort by their time of creation."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +44,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not folder and not context.master.startswith("local"):
             raise ValueError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wavebook-"))
+        context.setCheckpointDir(
+            folder or _until_exit.enter_context(tempfile.TemporaryDirectory(prefix="wavebook-"))
+        )
     return qualify(spark, folder or posixpath.dirname(context.getCheckpointDir()))
 
 
@@ -52,7 +64,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem.delete_dir(made_here)
+        if storage.exists(folder):
+            filesystem.delete_dir(made_here)
+
+
+def folder_until_exit(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder for what a lazy result still has to read; it goes when the process ends."""
+    return _until_exit.enter_context(scratch_folder(spark, purpose))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
