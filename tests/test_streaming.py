@@ -7,11 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_tables import write_table
 from tests.files import data_archive
 from tests.support import assert_rows, table_of
 from wavebook.functions.questionnaire import fair_or_poor
 from wavebook.streaming.interviews import IntakeCounts, LabelledInterviews
-from wavebook.streaming.prevalence import LivePrevalence
+from wavebook.streaming.prevalence import MAX_FOLDERS_PER_YEAR, LivePrevalence
 from wavebook.streaming.releases import ReleaseLoader
 from wavebook.streaming.streams import read_stream
 
@@ -72,6 +73,28 @@ def test_estimates_survive_a_stop_between_two_of_their_tables(spark, tmp_path, d
     assert_rows(job.read(), [(2020, 1.0, 2, 1.2, 0.75)])
 
 
+def test_the_log_of_respondents_stays_small_however_many_batches_come(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number in range(30):
+        day, health = f"2020-01-{number + 1:02}", 5.0 if number == 29 else 1.0
+        (inbox / f"{number}").mkdir(parents=True)
+        correction = interview(number, day, genhlth=health, seqno=number % 2.0)
+        write_table(inbox / f"{number}", "interviews", [correction])
+    job = LivePrevalence(spark, str(tmp_path), fair_or_poor())
+    job.start(read_stream(spark, f"{inbox}/*", "interviews", files_per_batch=1)).awaitTermination()
+    assert_rows(job.read(), [(2020, 1.0, 2, 4.0, 0.5)])
+    assert job.versions.has_batch(29) and len(job.versions.paths()) <= MAX_FOLDERS_PER_YEAR
+    assert job.versions.read().count() <= MAX_FOLDERS_PER_YEAR + 1
+
+
+def test_a_stream_is_labelled_from_a_dictionary_too_large_for_constants(spark, tmp_path, deliver):
+    entry = {"survey_year": 2020, "format_name": "KIDS"}
+    labels = [entry | {"code": str(code), "code_label": f"Code {code}"} for code in range(2000)]
+    job = LabelledInterviews(spark, str(tmp_path), table_of(spark, "code_labels", labels))
+    deliver(job, "interviews", interview(1, "2020-05-01", kids=1500.0))
+    assert_rows(job.read().select("record_id", "kids_lbl"), [(1, "Code 1500")])
+
+
 def test_intake_is_counted_by_utc_month_in_any_session_time_zone(spark, tmp_path, deliver):
     job = IntakeCounts(spark, str(tmp_path))
     on_time = interview(1, "2021-06-30T23:59:59", callend=2.0)

@@ -3,7 +3,8 @@
 A correction withdraws an earlier answer, which a streaming aggregate cannot do. Each batch looks up
 its own respondents in a narrow log, takes out what they counted for and adds what they count for
 now. Weights are summed as integer multiples of powers of two, so a withdrawal leaves no rounding
-error behind, however large the weight was and however long the job runs.
+error behind, however large the weight was and however long the job runs. Every few batches a
+year's log is compacted to one row per respondent, so lookups do not grow with the stream's age.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavebook.functions.questionnaire import RESPONDENT_KEY, VERSION_ORDER, era_weight, has_key
+from wavebook.operators.keyed import last_per_key
 from wavebook.operators.scaling import broadcast_if_small
-from wavebook.operators.years import in_years, years_in
+from wavebook.operators.years import years_in
 from wavebook.sources.stored_table import StoredTable
 from wavebook.streaming import streams
 
+MAX_FOLDERS_PER_YEAR = 8
+
 _SUM_KEY = ["survey_year", "state_code", "outcome", "unit"]
 
 # A power of two below the last of a weight's 53 bits, and no smaller than the smallest double.
@@ -27,7 +31,7 @@ class LivePrevalence:
 
     def __init__(self, spark: SparkSession, location: str, outcome: Column):
         self.outcome = outcome
-        self.versions = StoredTable(spark, f"{location}/versions")
+        self.versions = StoredTable(spark, f"{location}/versions", "survey_year")
         self.sums = StoredTable(spark, f"{location}/sums")
         self.estimates = StoredTable(spark, f"{location}/estimates")
         self.progress = f"{location}/progress"
@@ -45,11 +49,14 @@ class LivePrevalence:
 
         The sums go first, because they need the log as it was before the batch.
         """
+        years = years_in(batch)
         if not self.sums.has_batch(batch_id):
-            self.sums.replace(self._sums_after(batch), batch_id=batch_id)
+            self.sums.replace(self._sums_after(batch, years), batch_id=batch_id)
         if not self.versions.has_batch(batch_id):
-            # Sorted files let later batches skip other years by their Parquet statistics.
-            self.versions.append(batch.sortWithinPartitions("survey_year"), batch_id=batch_id)
+            self.versions.append(batch, batch_id=batch_id)
+        if crowded := [y for y in years if len(self.versions.paths([y])) > MAX_FOLDERS_PER_YEAR]:
+            winners = last_per_key(self.versions.read(crowded), RESPONDENT_KEY, VERSION_ORDER)
+            self.versions.replace(winners, crowded, batch_id=batch_id)
         states = self.sums.read().groupBy("survey_year", "state_code")
         self.estimates.replace(
             states.agg(
@@ -59,12 +66,11 @@ class LivePrevalence:
             )
         )
 
-    def _sums_after(self, batch: DataFrame) -> DataFrame:
+    def _sums_after(self, batch: DataFrame, years: list[int]) -> DataFrame:
         versions = batch.withColumn("is_earlier", F.lit(False))
         if self.versions.exists():
             respondents = broadcast_if_small(batch.select(*RESPONDENT_KEY).distinct())
-            logged = in_years(self.versions.read(), years_in(batch))
-            earlier = logged.join(respondents, RESPONDENT_KEY, "left_semi")
+            earlier = self.versions.read(years).join(respondents, RESPONDENT_KEY, "left_semi")
             versions = versions.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
         terms = _changes(versions)
         if self.sums.exists():
