@@ -2,6 +2,7 @@
 
 import pytest
 
+from wavebook.operators import scaling
 from wavebook.session import default_settings
 
 
@@ -10,3 +11,9 @@ def tiny_batches(spark):
     """Have Spark hand rows to Python a few at a time, so that groups straddle batches."""
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         yield
+
+
+@pytest.fixture(params=[scaling.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def either_join(monkeypatch, request):
+    """Run once as on a small corpus, and once as if no measured join side could be broadcast."""
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", request.param)

@@ -46,7 +46,9 @@ def plain_dedup(rows, choose):
 @pytest.mark.parametrize(
     ("keep", "choose", "max_filter_bytes"), [("last", max, 1 << 20), ("first", min, 0)]
 )
-def test_result_is_exact_with_any_filter(spark, tiny_batches, keep, choose, max_filter_bytes):
+def test_result_is_exact_with_any_filter(
+    spark, tiny_batches, either_join, keep, choose, max_filter_bytes
+):
     docs = with_extras(documents(spark, ROWS), "n_lines", "version", "key", "_dropped")
     result = drop_repeated_lines(docs, keep=keep, max_filter_bytes=max_filter_bytes)
     assert_rows(result.select("doc_id", "text", "n_lines", "n_dropped"), plain_dedup(ROWS, choose))

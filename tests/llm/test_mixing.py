@@ -59,7 +59,7 @@ def test_default_weights_temper_sizes_and_a_tiny_source_does_not_end_the_mixture
     assert (kept["small"], kept[None]) == (1521, 1) and abs(kept["hot"] - 2340) <= 1
 
 
-def test_mixed_rows_keep_their_columns_and_follow_the_schedule(spark):
+def test_mixed_rows_keep_their_columns_and_follow_the_schedule(spark, either_join):
     docs = corpus(spark, {"a": 3, None: 2, "unlisted": 2}, [(0, "a"), (None, "a")])
     docs = with_extras(docs, "position", "kept", "share")
     schedule = schedule_mixture(docs, {"a": 0.2, None: 0.1, "absent": 0.7})

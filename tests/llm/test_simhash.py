@@ -67,7 +67,7 @@ def test_components_equal_a_comparison_of_all_pairs(spark, tiny_batches, max_buc
     assert_rows(result, [*expected, (None, 0, None)])
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+def test_one_document_of_each_group_stays_with_all_its_columns(spark, either_join):
     rows = [(5, prose(1)), (2, prose(1).replace(" ", "\n")), (7, prose(2)), (None, prose(2))]
     docs = with_extras(documents(spark, rows), "fingerprint", "component_id", "root")
     kept = drop_near_duplicates(docs)

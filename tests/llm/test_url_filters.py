@@ -18,7 +18,7 @@ def page(host, *targets):
     return f"http://{host}/", "".join(f'<a href="https://{target}/x">x</a>' for target in targets)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_the_longest_fitting_rule_decides(spark, either_join):
     expected = [
         ("HTTP://A.Example.ORG/es/1?q=/x", "a.example.org", "/es/1", "example.org/es/", BLOCK),
         ("http://example.org/en/12#/es/", "example.org", "/en/12", "example.org/en/1", BLOCK),

@@ -1,5 +1,6 @@
 """Operators that turn raw text, pages and embeddings into training data for language models.
 
 Documents are rows with ``doc_id`` and ``text``. Operators that add columns keep all other columns
-of their input, and an added column replaces an input column of the same name.
+of their input, and an added column replaces an input column of the same name. An empty table gives
+an empty result with the usual columns.
 """

@@ -47,7 +47,8 @@ def schedule_mixture(
 
     Null is a source like any other. A source without a positive weight has no places and is not
     kept, and the weight of one without documents is ignored. Rows with the same id and source are
-    one document. Equal deadlines go to the source that sorts first. Texts are not read.
+    one document. Equal deadlines go to the source that sorts first. Texts are not read. Over
+    ``MAX_SOURCES`` weighted sources are refused.
     """
     if block_rows < 1 or not 0 <= max_shortfall < 1:
         raise ValueError("Expected a positive block size and a shortfall from 0 to below 1")
@@ -101,15 +102,18 @@ def _tempered_shares(sizes: DataFrame) -> Column:
 
 
 def _given_shares(weights: Mapping[str | None, float]) -> Column:
-    """The smallest whole numbers in the proportions of the weights, looked up by ``source``."""
+    """The smallest whole numbers in the proportions of the weights, looked up by ``source``.
+
+    Proportions that would need too long a period are rounded, but never down to nothing.
+    """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     total = Fraction(sum(weights.values()) or 1)
     parts = [(Fraction(value) / total).limit_denominator(MAX_PERIOD) for value in weights.values()]
-    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD)
+    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD - MAX_SOURCES)
     shares = (
-        F.when(F.col("source").eqNullSafe(name), int(part * period))
-        for name, part in zip(weights, parts)
+        F.when(F.col("source").eqNullSafe(name), max(round(part * period), int(weight > 0)))
+        for (name, weight), part in zip(weights.items(), parts)
     )
     return F.coalesce(*shares, F.lit(0)).cast("long")
 
