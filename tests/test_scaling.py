@@ -45,9 +45,10 @@ def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
     passes = Mock(wraps=workspace.checkpoint)
     monkeypatch.setattr(lineage, "checkpoint", passes)
     chain = spark.range(1, 2000).selectExpr("id AS node", "id - 1 AS root").where("node != 1500")
-    sizes = lineage.connected_components(chain).groupBy("root").count()
-    assert_rows(sizes, [(0, 1499), (1500, 499)])
+    roots = lineage.connected_components(chain)
+    assert_rows(roots.groupBy("root").count(), [(0, 1499), (1500, 499)])
     assert passes.call_count <= 14
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
 
 
 def test_jobs_run_together_keep_their_order_and_stop_at_a_failure(spark):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.workspace import checkpoint
+from wavebook.workspace import checkpoint, without_estimates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.distinct())
     while not _is_settled(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = without_estimates(checkpoint(_small_star(_large_star(edges))))
     return edges
 
 

@@ -78,3 +78,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def without_estimates(df: DataFrame) -> DataFrame:
+    """The same rows, of a size that the optimizer takes as unknown.
+
+    A checkpoint keeps its plan's size estimate, and a self-join squares it. In a loop that number
+    soon has millions of digits, and planning takes longer than the work.
+    """
+    session = df.sparkSession
+    rows = session._jsparkSession.createDataFrame(df._jdf.javaRDD(), df._jdf.schema())
+    return DataFrame(rows, session)
