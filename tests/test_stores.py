@@ -189,3 +189,6 @@ def test_the_script_gives_a_plain_session_the_same_views(spark, drifting, tmp_pa
         assert plain.table(name).dtypes == spark.table(name).dtypes
         assert_rows(plain.table(name), rows_of(spark.table(name)))
     assert physical_plan(plain.sql("SELECT * FROM waves WHERE YEAR = 2001")).count("FileScan") == 1
+    catalog.merge_value_labels(values.selectExpr("*", "1L AS doc_id"))
+    version = catalog.value_labels.paths()[0].rpartition("/")[2]
+    assert version in Path(storage.locate(catalog.script)[1]).read_text()

@@ -117,7 +117,7 @@ class Catalog:
                 partial(write, self.value_labels, value_labels, tables.VALUE_KEY),
             ],
         )
-        storage.write_file(self.script, io.BytesIO(self._script(store, years).encode()))
+        self._write_script(store, years)
         info = {
             "years_loaded": years,
             "data_location": store.root,
@@ -131,7 +131,7 @@ class Catalog:
     def _label_tables(self) -> dict[str, StoredTable]:
         return {"variable_labels": self.variable_labels, "value_labels": self.value_labels}
 
-    def _script(self, store: WaveStore, years: Sequence[int]) -> str:
+    def _write_script(self, store: WaveStore, years: Sequence[int]) -> None:
         statements = view_script.wave_views(store, years, VIEW_PREFIX)
         for name, table in self._label_tables().items():
             stored = table.read()
@@ -142,12 +142,15 @@ class Catalog:
             ]
         schema = StructType.fromDDL(_BUILD_INFO_SCHEMA)
         statements.append(view_script.file_view("build_info", schema, "json", self.build_info))
-        return "".join(statement + view_script.STATEMENT_END for statement in statements)
+        text = "".join(statement + view_script.STATEMENT_END for statement in statements)
+        storage.write_file(self.script, io.BytesIO(text.encode()))
 
     def merge_value_labels(self, delivered: DataFrame) -> DataFrame:
         """Upsert the rows of newly delivered labels documents; returns what became of each key."""
         merged = checkpoint(tables.merge_value_labels(self.value_labels.read(), delivered))
         self.value_labels.replace(merged.drop("action", "doc_id"))
+        if self.years():
+            self._write_script(*self._cataloged())
         return merged
 
     def register_views(self, prefix: str = VIEW_PREFIX) -> None:
