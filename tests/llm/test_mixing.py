@@ -77,3 +77,20 @@ def test_mixed_rows_keep_their_columns_and_follow_the_schedule(spark, either_joi
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="not negative"):
         schedule_mixture(corpus(spark, {"a": 1}), {"a": -1})
+
+
+def test_thousands_of_light_sources_each_stay_within_one_block(spark, either_join):
+    sizes = {"hot": 9000, None: 400} | {f"site {n}": 2 + n % 3 for n in range(6000)}
+    rows = schedule_mixture(corpus(spark, sizes)).collect()
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+    for row in rows:
+        assert row.release <= row.slot < row.deadline
+        assert row.slot * row.target_weight < row.block + 1
+        assert row.block < (row.slot + 1) * row.target_weight
+
+    weights = {row.source: row.target_weight for row in rows}
+    total = sum(map(math.sqrt, sizes.values()))
+    assert sum(weights.values()) == pytest.approx(1)
+    assert weights == pytest.approx({s: math.sqrt(n) / total for s, n in sizes.items()}, rel=0.05)
+    positions = sorted(row.position for row in rows if row.kept)
+    assert positions[:12_000] == list(range(12_000))

@@ -6,6 +6,10 @@ of a source with weight ``w`` may go no earlier than slot ``floor(b / w)`` and m
 a source is never a whole block ahead of its weight or behind it. With whole-number weights the
 order repeats, so one period is worked out and every block finds its slot by arithmetic, all in the
 JVM.
+
+What is scheduled is a lane. Most sources have their own, but those too light for the period take
+turns in a lane with others of their size. Equal turns keep every block inside its source's window,
+so the bound holds for any number of sources while the period stays short.
 """
 
 import math
@@ -21,10 +25,12 @@ from wavebook.workspace import checkpoint
 
 SIZE_EXPONENT = 0.5
 MAX_SHORTFALL = 0.02
-MAX_SOURCES = 2000
+MAX_WEIGHTS = 2000
 MAX_PERIOD = 20_000
 
 _DERIVED_PERIOD = 4000
+_LEAST_OWN_SHARE = 2
+_SHARED_LANES_PER_DOUBLING = 4
 
 
 def schedule_mixture(
@@ -47,40 +53,40 @@ def schedule_mixture(
 
     Null is a source like any other. A source without a positive weight has no places and is not
     kept, and the weight of one without documents is ignored. Rows with the same id and source are
-    one document. Equal deadlines go to the source that sorts first. Texts are not read. Over
-    ``MAX_SOURCES`` weighted sources are refused.
+    one document. Equal deadlines go to the source that sorts first. Texts are not read. The table
+    may hold any number of sources, of which ``weights`` may favour up to ``MAX_WEIGHTS``.
     """
     if block_rows < 1 or not 0 <= max_shortfall < 1:
         raise ValueError("Expected a positive block size and a shortfall from 0 to below 1")
     members = checkpoint(docs.select("doc_id", "source").distinct())
     sizes = members.groupBy("source").agg(F.count("*").alias("n_docs"))
-    shares = _tempered_shares(sizes) if weights is None else _given_shares(weights)
-    sources = checkpoint(sizes.withColumn("share", shares).where("share > 0"))
-    n_sources, period = sources.agg(F.count("*"), F.coalesce(F.sum("share"), F.lit(1))).first()
-    if n_sources > MAX_SOURCES or period > MAX_PERIOD:
-        raise ValueError(f"Expected up to {MAX_SOURCES} sources, weighted in {MAX_PERIOD} parts")
-    turns = F.broadcast(checkpoint(_one_period(sources, period)))
-    source, block, share = F.col("source"), F.col("block"), F.col("share")
+    sources = checkpoint(_tempered_lanes(sizes) if weights is None else _own_lanes(sizes, weights))
+    lanes = sources.where("seat = 0").select("lane", "share")
+    period = lanes.agg(F.sum("share")).first()[0] or 1
+    turns = F.broadcast(checkpoint(_one_period(lanes, period)))
+    block, share, n_seats = F.col("block"), F.col("share"), F.col("n_seats")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        placed = look_up(blocks, turns, {"source": source, "turn": block % share})
-        return placed.withColumn("slot", _div(block, share) * period + F.col("offset"))
+        in_lane = block * n_seats + F.col("seat")
+        placed = look_up(blocks, turns, {"lane": F.col("lane"), "turn": in_lane % share})
+        return placed.withColumn("slot", _div(in_lane, share) * period + F.col("offset"))
 
     first_gaps = with_slot(sources.withColumn("block", _div(F.col("n_docs"), F.lit(block_rows))))
-    lacking = first_gaps.withColumn("lacking", F.sum(share).over(Window.orderBy("slot")))
-    end = lacking.where(F.col("lacking") > max_shortfall * period).agg(F.min("slot")).first()[0]
+    lacking = running_totals(first_gaps, [], ["slot"], share=share / n_seats)
+    ended = lacking.where(F.col("running_share") > max_shortfall * period)
+    end = ended.agg(F.min("slot")).first()[0]
 
     shuffled = members.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     ranked = running_totals(shuffled, ["source"], ["draw", "doc_id"], docs=F.lit(1))
     rank = F.col("running_docs") - 1
-    blocks = look_up(ranked, F.broadcast(sources), {"source": source})
+    blocks = look_up(ranked, broadcast_if_small(sources), {"source": F.col("source")})
     return with_slot(blocks.withColumn("block", _div(rank, F.lit(block_rows)))).select(
         "doc_id",
         "source",
-        F.coalesce(share / period, F.lit(0.0)).alias("target_weight"),
+        F.coalesce(share / (n_seats * period), F.lit(0.0)).alias("target_weight"),
         "block",
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
+        _release(block, share, n_seats * period).alias("release"),
+        _deadline(block, share, n_seats * period).alias("deadline"),
         "slot",
         (F.col("slot") * block_rows + rank % block_rows).alias("position"),
         (F.col("slot") < F.lit(end)).eqNullSafe(True).alias("kept"),
@@ -95,10 +101,28 @@ def mix_sources(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return placed.where("position IS NOT NULL").orderBy("position").select("row.*")
 
 
-def _tempered_shares(sizes: DataFrame) -> Column:
+def _tempered_lanes(sizes: DataFrame) -> DataFrame:
+    """Each source's ``lane``, the lane's ``share`` of a period, and its ``seat`` of ``n_seats``.
+
+    Own lanes are bounded by the period, and shared ones by the logarithm of the largest size.
+    """
     tempered = F.pow("n_docs", SIZE_EXPONENT)
-    total = sizes.agg(F.sum(tempered)).first()[0] or 1.0
-    return F.greatest(F.round(tempered / total * _DERIVED_PERIOD).cast("long"), F.lit(1))
+    due = tempered / (sizes.agg(F.sum(tempered)).first()[0] or 1.0) * _DERIVED_PERIOD
+    shared = F.format_string("shared %d", F.floor(F.log2("n_docs") * _SHARED_LANES_PER_DOUBLING))
+    lane = F.when(due < _LEAST_OWN_SHARE, shared).otherwise(F.concat(F.lit("own "), "source"))
+    in_lanes = sizes.withColumn("lane", lane)
+    return running_totals(in_lanes, ["lane"], ["source"], seats=F.lit(1), due=due).selectExpr(
+        *in_lanes.columns,
+        "greatest(bigint(round(total_due)), 1) AS share",
+        "running_seats - 1 AS seat",
+        "total_seats AS n_seats",
+    )
+
+
+def _own_lanes(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """The same columns for the sources with a positive weight, each alone in its lane."""
+    weighted = sizes.withColumn("share", _given_shares(weights)).where("share > 0")
+    return weighted.selectExpr("*", "source AS lane", "0L AS seat", "1L AS n_seats")
 
 
 def _given_shares(weights: Mapping[str | None, float]) -> Column:
@@ -108,9 +132,11 @@ def _given_shares(weights: Mapping[str | None, float]) -> Column:
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
+    if sum(weight > 0 for weight in weights.values()) > MAX_WEIGHTS:
+        raise ValueError(f"Expected up to {MAX_WEIGHTS} positive weights")
     total = Fraction(sum(weights.values()) or 1)
     parts = [(Fraction(value) / total).limit_denominator(MAX_PERIOD) for value in weights.values()]
-    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD - MAX_SOURCES)
+    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD - MAX_WEIGHTS)
     shares = (
         F.when(F.col("source").eqNullSafe(name), max(round(part * period), int(weight > 0)))
         for (name, weight), part in zip(weights.items(), parts)
@@ -122,19 +148,19 @@ def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
+def _release(block: Column, share: Column, period: Column | int) -> Column:
     return _div(block * period, share)
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
+def _deadline(block: Column, share: Column, period: Column | int) -> Column:
     return _div((block + 1) * period + share - 1, share)
 
 
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first for a period: the ``offset`` of each ``turn`` of each ``source``."""
+def _one_period(lanes: DataFrame, period: int) -> DataFrame:
+    """Earliest deadline first for a period: the ``offset`` of each ``turn`` of each ``lane``."""
 
     def next_block(n_served: Column, index: Column) -> Column:
-        share = F.col("sources")[index]["share"]
+        share = F.col("lanes")[index]["share"]
         deadline, release = _deadline(n_served, share, period), _release(n_served, share, period)
         return F.struct(deadline.alias("deadline"), index.alias("index"), release.alias("release"))
 
@@ -149,10 +175,10 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
         # Folding over an array of one names the choice, so that it is made only once.
         return F.aggregate(F.array(F.array_min(released)["index"]), state, serve)
 
-    start = F.expr("struct(transform(sources, s -> 0L) AS served, array_repeat(0, 0) AS order)")
+    start = F.expr("struct(transform(lanes, s -> 0L) AS served, array_repeat(0, 0) AS order)")
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot)["order"]
-    names = F.transform(order, lambda index: F.get("sources", index)["source"])
-    listed = sources.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    slots = listed.select(F.posexplode(names).alias("offset", "source"))
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("offset")) - 1
+    names = F.transform(order, lambda index: F.get("lanes", index)["lane"])
+    listed = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"))
+    slots = listed.select(F.posexplode(names).alias("offset", "lane"))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
     return slots.withColumn("turn", turn)
