@@ -17,6 +17,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows
 from wavebook.llm.simhash import covering_masks, drop_near_duplicates, simhash_components
+from wavebook.session import local_frame
 
 
 def plain_fingerprint(text):
@@ -74,3 +75,10 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark, either_joi
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(2,), (7,), (None,)])
     assert_extras_survive(kept, "fingerprint", "component_id", "root")
+
+
+def test_one_of_repeated_rows_stays(spark, either_join):
+    rows = [(1, prose(1), "b"), (1, prose(1), "a"), (1, prose(2), "c"), (3, prose(3), "d")]
+    rows += [(4, prose(3), "e"), (5, None, None), (None, prose(6), "f")] * 300
+    docs = local_frame(spark, rows, "doc_id long, text string, source string").repartition(3)
+    assert_rows(drop_near_duplicates(docs), [*rows[1:4], *rows[5:7]])

@@ -109,11 +109,25 @@ def simhash_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows with the smallest id of their component, and those without an id, unchanged."""
-    components = simhash_components(docs, shingle_words, max_distance)
-    duplicates = broadcast_if_small(components.where("doc_id > component_id").select("doc_id"))
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return packed.join(duplicates, "doc_id", "left_anti").select("row.*")
+    """The rows with the smallest id of their component, and those without an id, unchanged.
+
+    Rows with the same id, or none, and the same text are copies too. The one stays whose other
+    columns sort first as JSON. Only rows that share an id have their texts compared.
+    """
+    by_id = simhash_components(docs, shingle_words, max_distance).groupBy("doc_id")
+    goes = F.expr("any(doc_id > component_id) IS TRUE AS goes")
+    fates = by_id.agg(goes, F.count("*").alias("n"))
+    unusual = checkpoint(fates.where("goes OR n > 1").selectExpr("doc_id AS id", "goes"))
+
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    repeated = (
+        packed.join(broadcast_if_small(unusual.where("NOT goes")), same_id, "left_semi")
+        .groupBy("doc_id", F.sha2("text", 256))
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+    )
+    single = packed.join(broadcast_if_small(unusual), same_id, "left_anti")
+    return single.select("row.*").union(repeated.select("row.*"))
 
 
 def _buckets(distinct: DataFrame, max_distance: int, max_bucket_rows: int) -> DataFrame:
