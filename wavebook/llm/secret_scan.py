@@ -31,6 +31,12 @@ _IS = r"""["']? *[:=] *["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _NEW_WORD = "(?i)(?<![a-z])"
 
+# The parts of scheme://user:password@host. A look back of one character spares the long one.
+_USER, _PASSWORD = r"[\w.%+-]{0,256}", r"""[^\s/?#@"<>]{4,}+"""
+_URL_USER = rf"(?<=://)(?=\w){_USER}(?=:{_PASSWORD}@)"
+_URL_PASSWORD = f"(?<=:)(?<=://{_USER}:){_PASSWORD}(?=@)"
+_URL_HOST = r"(?<=@)(?<=://[^\s/@]{1,512}@)[\w.:-]{3,}"
+
 # Strong detectors are always reported. Findings that start together are listed in this order.
 DETECTORS = (
     Detector(
@@ -46,7 +52,8 @@ DETECTORS = (
         "password",
         SECRET,
         False,
-        rf"""{_NEW_WORD}(?:pass(?:word|wd|phrase)?|pwd|secret|token){_IS}[^\s"',;]{{4,}}""",
+        rf"""{_NEW_WORD}(?:pass(?:word|wd|phrase)?|pwd|secret|token){_IS}[^\s"',;]{{4,}}"""
+        f"|{_URL_PASSWORD}",
     ),
     Detector(
         "key",
@@ -59,14 +66,15 @@ DETECTORS = (
         "account",
         IDENTIFIER,
         False,
-        rf"{_NEW_WORD}(?:user|login|account|client|app)(?:[_ ]?(?:name|id))?{_IS}[\w.@-]{{2,}}",
+        rf"{_NEW_WORD}(?:user|login|account|client|app)(?:[_ ]?(?:name|id))?{_IS}[\w.@-]{{2,}}"
+        f"|{_URL_USER}",
     ),
     Detector(
         "endpoint",
         ENDPOINT,
         False,
-        rf"{_NEW_WORD}(?:[a-z]{{2,12}}://|(?:host(?:name)?|server|endpoint){_IS}(?:[a-z]+://)?)"
-        r"[\w.:@-]{3,}",
+        rf"{_NEW_WORD}(?:[a-z]{{2,12}}://|(?:host(?:name)?|server|endpoint){_IS}(?:[a-z]+://)?+)"
+        rf"(?!(?<=://){_USER}:{_PASSWORD}@)[\w.:@-]{{3,}}|{_URL_HOST}",
     ),
 )
 STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.strong)
