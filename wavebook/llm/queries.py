@@ -4,6 +4,7 @@ Results carry counts and digests in place of texts, so that runs can be compared
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,15 +141,22 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(_texts(spark, folder)).drop("packed_ids")
 
 
-def tokenized(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The columns of ``token_digests`` and the ids; the folder defaults to ``TOKENIZER_DIR``."""
+def tokenized(
+    docs: DataFrame, tokenizer_folder: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The columns of ``token_digests``, the ids, and the ``carried`` columns of the documents.
+
+    The folder defaults to ``TOKENIZER_DIR``.
+    """
     path = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}"
-    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.load_tokenizer(path)).select(
+    texts = docs.select("doc_id", "text", *carried)
+    return bpe.encode_and_decode(texts, bpe.load_tokenizer(path)).select(
         "doc_id",
         F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "packed_ids",
+        *carried,
     )
 
 

@@ -1,6 +1,10 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables, their declared schemas, and the order in which rows were stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wavebook.operators.scaling import broadcast_if_small
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -13,3 +17,24 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``. The declared schema saves a job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in the order in which Spark wrote its table.
+
+    A scan visits files by size, so it does not return a sorted table in order. Positions come from
+    one row count per file, which takes no column to be read. Rows that were not read from Parquet
+    have no stored order, and their position is null.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(origin["file_path"], origin["row_index"], F.struct("*"))
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("long"))
+    located = located.toDF("file", "index", "row")
+    files = located.groupBy("file").agg(F.expr("max(index) + 1 AS n_rows"))
+    # Part numbers outgrow their five digits, so longer names come later.
+    so_far = F.sum("n_rows").over(Window.orderBy(F.length("file"), "file"))
+    starts = broadcast_if_small(files.select("file", (so_far - F.col("n_rows")).alias("start")))
+    placed = F.col("row").withField("position", F.expr("start + index"))
+    return located.join(starts, "file").select(placed.alias("row")).select("row.*")
