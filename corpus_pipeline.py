@@ -13,7 +13,7 @@ from wavebook.llm.mixing import mix_sources, schedule_mixture
 from wavebook.llm.quality_rules import drop_low_quality, train_quality_model
 from wavebook.llm.queries import tokenized
 from wavebook.llm.simhash import drop_near_duplicates
-from wavebook.llm.tables import read_corpus_table
+from wavebook.llm.tables import read_corpus_table, with_stored_position
 from wavebook.workspace import new_folder
 
 
@@ -43,8 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, their number, and digests of them and of their decoding."""
-    return tokenized(docs)
+    """Each document's packed token ids, their number, and digests of them and of their decoding.
+
+    ``position`` is the document's place in the stored mixture, the order in which to train on it.
+    """
+    return tokenized(with_stored_position(docs), carried=["position"])
 
 
 STAGES = [
