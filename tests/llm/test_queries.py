@@ -36,7 +36,7 @@ COLUMNS = {
     queries.mixture_schedule: "doc_id bigint, source string, target_weight double, block bigint, "
     "release bigint, deadline bigint, slot bigint, position bigint, kept boolean",
     queries.token_digests: TOKEN_COLUMNS,
-    corpus_pipeline.run: f"{TOKEN_COLUMNS}, packed_ids binary",
+    corpus_pipeline.run: f"{TOKEN_COLUMNS}, packed_ids binary, position bigint",
 }
 
 
