@@ -39,7 +39,7 @@ _ANY_WORDS = regex.compile(_WORDS.format(L=rf"[\pL--[{_RECENT}]]", N=rf"[\pN--[{
 _COMMON_WORDS = regex.compile(_WORDS.format(L=r"\pL", N=r"\pN"))
 
 # A batch merges each of its different words once, so larger batches repeat less work.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _BATCH_TOKENS = 1 << 20
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,9 @@ from wavebook.llm.columns import whole_text
 MAX_BATCH_ROWS = 4096
 BATCH_BYTES = 256 << 10
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
+
 
 class Units(NamedTuple):
     """The pieces of all texts in order: a number that equal pieces share, and each one's text."""
@@ -72,6 +75,16 @@ def _number_pieces(lists: pa.ListArray) -> tuple[Units, pa.Array]:
     return Units(encoded.indices.to_numpy(), owners.to_numpy()), encoded.dictionary
 
 
+def tune_for_long_texts(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time.
+
+    Each batch is buffered outside the heap, in the JVM and again in the worker. The setting changes
+    no result, and a value chosen by the user is kept.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def cut_by_size(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive slices whose sizes add up to at most ``limit``; a larger value stands alone."""
     offsets = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy())])
