@@ -14,17 +14,20 @@ from wavebook.llm.quality_rules import drop_low_quality, train_quality_model
 from wavebook.llm.queries import tokenized
 from wavebook.llm.simhash import drop_near_duplicates
 from wavebook.llm.tables import read_corpus_table, with_stored_position
+from wavebook.llm.text_batches import tune_for_long_texts
 from wavebook.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, which learn from the folder's labels."""
+    tune_for_long_texts(spark)
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that three documents share only in the last of them, and recount ``n_chars``."""
+    tune_for_long_texts(spark)
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -34,6 +37,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose fingerprints are within three bits."""
+    tune_for_long_texts(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -47,6 +51,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``position`` is the document's place in the stored mixture, the order in which to train on it.
     """
+    tune_for_long_texts(spark)
     return tokenized(with_stored_position(docs), carried=["position"])
 
 
