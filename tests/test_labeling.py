@@ -54,6 +54,16 @@ def test_corrected_labels_take_the_most_specific_entry(spark):
     assert_rows(labelled.drop("survey_year"), expected.items())
 
 
+def test_a_range_may_have_ends_of_any_length(spark):
+    far = "9" * 60
+    codes = {f"{'0' * 50}1-5": "Near", f"0-{far}": "Up", f"-{far}-{far}": "Any", "OTHER": "Other"}
+    expected = {3: "Near", 1000: "Up", -4: "Any"}
+    rows, rules = answers(spark, "kids", expected), table_of(spark, "variable_rules", [])
+    dictionary = dictionary_of(spark, {"KIDS": codes})
+    labelled = labeling.attach_corrected_labels(rows, dictionary, rules, ["kids"])
+    assert_rows(labelled.drop("survey_year"), expected.items())
+
+
 def test_labelling_is_one_projection(spark, sample):
     interviews, code_labels = read_tables(spark, sample, "interviews", "code_labels")
     labelled = labeling.attach_labels(interviews, binding.current_dictionary(code_labels), ["sex"])

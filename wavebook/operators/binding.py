@@ -24,6 +24,8 @@ _EXPLICIT, _SAME_NAME, _S_PREFIX = range(len(BINDINGS))
 _LEAST_CODE = -(2**63)
 # No double has this value, so it stands for every number beyond 64 bits, which only OTHER covers.
 HUGE_CODE = 2**63 - 1
+# Stands for range ends with as many digits or more: beyond every code, and its widths fit decimals.
+_FAR_END = 10**37
 
 
 def current_dictionary(code_labels: DataFrame) -> DataFrame:
@@ -133,7 +135,8 @@ def _code_intervals(dictionary: DataFrame) -> DataFrame:
 
     def end(group: int) -> Column:
         digits = rf"regexp_extract(replace(code, ' '), r'\A(-?[0-9]+)(?:-(-?[0-9]+))?\z', {group})"
-        return F.expr(f"try_cast(nullif({digits}, '') AS DECIMAL(38))")
+        bounded = f"regexp_replace({digits}, '[1-9][0-9]{{37,}}', '{_FAR_END}')"
+        return F.expr(f"try_cast(nullif({bounded}, '') AS DECIMAL(38))")
 
     is_other = F.col("code").rlike(r"(?i)\Aother\z")
     tier = F.when(is_other, 4).when(end(2).isNotNull(), 3).when(key_number("code").isNull(), 2)
