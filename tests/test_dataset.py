@@ -111,6 +111,16 @@ def test_problems_are_reported_and_finished_work_is_skipped(site):
     )
 
 
+def test_a_late_archive_completes_a_year_whose_documents_are_cataloged(spark, site):
+    releases = site.releases.withColumn("xpt_zip", F.expr("if(survey_year = 2024, '', xpt_zip)"))
+    site.dataset.build(releases, site.raw)
+    assert site.dataset.catalog.years() == [1995]
+    site.dataset.build(site.releases, site.raw)
+    assert_2024(spark, "Good", ["_STATE", "GENHLTH", "X"])
+    counts = site.dataset.catalog.summary().select("survey_year", "n_rows", "n_described")
+    assert_rows(counts, [(2024, 3, 2), (1995, 1, 0)])
+
+
 def test_force_rebuilds_only_the_chosen_year_from_its_new_files(spark, site):
     for stage in ("layouts", "formats", "comments", "load"):
         site.stage(stage)

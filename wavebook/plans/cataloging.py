@@ -13,7 +13,7 @@ from wavebook import storage
 from wavebook.functions.text import quote_name
 from wavebook.operators import catalog as tables
 from wavebook.operators.keyed import upsert
-from wavebook.operators.waves import YEAR
+from wavebook.operators.waves import YEAR, merge_schemas
 from wavebook.operators.years import Years, in_years, years_in
 from wavebook.plans import view_script
 from wavebook.session import empty_frame, run_together
@@ -115,6 +115,8 @@ class Catalog:
             [
                 partial(write, self.variable_labels, variable_labels, tables.VARIABLE_KEY),
                 partial(write, self.value_labels, value_labels, tables.VALUE_KEY),
+                partial(register_unified_view, store, years),
+                partial(register_year_views, store, years),
             ],
         )
         self._write_script(store, years)
@@ -125,7 +127,7 @@ class Catalog:
             "versions": {year: versions[year] for year in listed if year in (versions or {})},
         }
         storage.write_json(self.build_info, info)
-        self.register_views()
+        self._register_tables()
         return years
 
     def _label_tables(self) -> dict[str, StoredTable]:
@@ -162,6 +164,9 @@ class Catalog:
         store, years = self._cataloged()
         register_unified_view(store, years, prefix)
         register_year_views(store, years, prefix)
+        self._register_tables()
+
+    def _register_tables(self) -> None:
         info = self.spark.read.json(self.build_info, _BUILD_INFO_SCHEMA)
         info.createOrReplaceTempView("build_info")
         for name, table in self._label_tables().items():
@@ -192,17 +197,17 @@ class Catalog:
             return df.groupBy("survey_year").agg(*map(F.expr, counts))
 
         store, years = self._cataloged()
-        unified = store.read(years)
+        n_unified = len(merge_schemas(store.columns(years).values()))
         columns = in_years(store.inventory(), years)
         summary = by_year(columns, "max(ord) n_columns", "int(count_if(is_label)) n_label_columns")
         variables = self.variable_labels.read()
         for counts in (
-            by_year(unified.withColumnRenamed(YEAR, "survey_year"), "count(*) n_rows"),
+            store.row_counts(years),
             by_year(variables, "count(*) n_variable_labels", "count(var_label) n_described"),
             by_year(self.value_labels.read(), "count(*) n_value_labels"),
         ):
             summary = summary.join(counts, "survey_year", "left")
-        summary = summary.fillna(0).withColumn("n_unified_columns", F.lit(len(unified.columns)))
+        summary = summary.fillna(0).withColumn("n_unified_columns", F.lit(n_unified))
         return summary.to(StructType.fromDDL(_SUMMARY_SCHEMA))
 
 

@@ -56,49 +56,47 @@ class Dataset:
             documents = metadata.MetadataFolder(self.spark, self.waves.staging.path(unique_name()))
             unstored = wanted - {folder.year for folder in before}
             companions = partial(self._document_moves, documents, unstored)
-        reports = self._parse(releases, raw, documents, years, strict)
+        owners = in_years(releases, years)
+        outcomes = metadata.write_missing_documents(owners, raw, documents, strict)
+        if years is not None:
+            outcomes["unknown_years"] = self._unknown_years(releases, years)
 
-        # Labels documents that both the load and the catalog need are parsed only once.
+        # Documents that both the load and the catalog need are parsed only once.
         parsed = wanted if force else self._changed_years(listed, describe_all)
-        codes = checkpoint(documents.dictionaries(in_years(releases, parsed)))
-        pending = releases.join(self.waves.releases(), "release_id", "left_anti")
-        dictionaries = self._add_dictionaries(codes, pending, wanted - parsed)
+        fields, codes = self._read_documents(documents, in_years(releases, parsed))
+        dictionaries = codes
+        if unparsed := wanted - parsed:
+            pending = self._pending(in_years(releases, unparsed))
+            dictionaries = codes.unionByName(self.metadata.dictionaries(pending))
+
+        # The load leaves cores idle between its steps, so what need not wait for it runs beside it.
         options = (years, force, self.reports, keep_double, companions)
-        reports["load_waves"] = load_waves(releases, raw, dictionaries, self.waves, *options)
+        jobs = {job: partial(write_report, outcomes[job], job, self.reports) for job in outcomes}
+        jobs["load_waves"] = partial(load_waves, releases, raw, dictionaries, self.waves, *options)
+        choose_values = partial(checkpoint, value_labels(codes, ["release_id"]))
+        values, *reports = run_together(self.spark, [choose_values, *jobs.values()])
         if force:
             parsed = parsed - {folder.year for folder in before.intersection(self.waves.folders())}
 
         changed = self._changed_years(listed, describe_all)
         if changed or self.catalog.years() != self.waves.years(listed):
-            layouts = self._fill_layouts(releases, raw, changed)
-            known = in_years(codes, changed & parsed)
-            dictionaries = self._add_dictionaries(known, releases, changed - parsed)
-            self._catalog(releases, layouts, dictionaries, changed, describe_all)
+            fields, values = (in_years(rows, changed & parsed) for rows in (fields, values))
+            if unparsed := changed - parsed:
+                more, codes = self._read_documents(self.metadata, in_years(releases, unparsed))
+                fields = fields.unionByName(more)
+                values = values.unionByName(value_labels(codes, ["release_id"]))
+            layouts = self._fill_layouts(releases, raw, changed, fields)
+            self._catalog(releases, layouts, values, changed, describe_all)
         elif self.catalog.years():
             self.catalog.register_views()
-        return reports
+        return dict(zip(jobs, reports))
 
-    def _parse(
-        self,
-        releases: DataFrame,
-        raw: RawFiles,
-        documents: metadata.MetadataFolder,
-        years: Years,
-        strict: bool,
-    ) -> dict[str, DataFrame]:
-        """Write the documents that the folder lacks."""
-        jobs = {
-            "parse_layouts": metadata.parse_layouts,
-            "parse_format_labels": partial(metadata.parse_format_labels, strict=strict),
-            "parse_comment_labels": metadata.parse_comment_labels,
-        }
-        stages = {
-            name: partial(job, releases, raw, documents, years, reports=self.reports)
-            for name, job in jobs.items()
-        }
-        if years is not None:
-            stages["unknown_years"] = partial(self._report_unknown_years, releases, years)
-        return dict(zip(stages, run_together(self.spark, stages.values())))
+    def _read_documents(
+        self, documents: metadata.MetadataFolder, owners: DataFrame
+    ) -> list[DataFrame]:
+        """The fields and the codes in the releases' documents, read now and side by side."""
+        contents = (documents.layouts(owners), documents.dictionaries(owners))
+        return run_together(self.spark, [partial(checkpoint, rows) for rows in contents])
 
     def _document_moves(
         self, draft: metadata.MetadataFolder, unstored: set[int], loaded: Collection[int]
@@ -109,14 +107,14 @@ class Dataset:
             yield self.waves.staging.retirement(current)
             yield f"{draft.root}/{year}", current
 
-    def _add_dictionaries(self, codes: DataFrame, owners: DataFrame, years: set[int]) -> DataFrame:
-        if not years:
-            return codes
-        return codes.unionByName(self.metadata.dictionaries(in_years(owners, years)))
+    def _pending(self, releases: DataFrame) -> DataFrame:
+        return releases.join(self.waves.releases(), "release_id", "left_anti")
 
-    def _fill_layouts(self, releases: DataFrame, raw: RawFiles, years: Years) -> DataFrame:
+    def _fill_layouts(
+        self, releases: DataFrame, raw: RawFiles, years: Years, fields: DataFrame | None = None
+    ) -> DataFrame:
         ledger = self.waves.ledger()
-        return metadata.backfill_layout_labels(releases, raw, self.metadata, years, ledger)
+        return metadata.backfill_layout_labels(releases, raw, self.metadata, years, ledger, fields)
 
     def _version(self, year: int, describe_all: bool) -> str:
         """Everything that a year's entries in the catalog depend on."""
@@ -131,7 +129,7 @@ class Dataset:
         self,
         releases: DataFrame,
         layouts: DataFrame,
-        dictionaries: DataFrame,
+        values: DataFrame,
         changed: Collection[int],
         describe_all: bool,
     ) -> list[int]:
@@ -142,16 +140,14 @@ class Dataset:
                 "release_id", "survey_year", "concat(replaced, variables) AS variables"
             )
             variables = complete_variable_labels(variables, header_variables(loaded))
-        labels = (variables, value_labels(dictionaries, ["release_id"]))
         versions = self.catalog.versions()
         versions |= {year: self._version(year, describe_all) for year in changed}
-        return self.catalog.build(self.waves, releases, *labels, True, changed, versions)
+        return self.catalog.build(self.waves, releases, variables, values, True, changed, versions)
 
-    def _report_unknown_years(self, releases: DataFrame, years: Collection[int]) -> DataFrame:
+    def _unknown_years(self, releases: DataFrame, years: Collection[int]) -> DataFrame:
         requested = local_frame(self.spark, [(year,) for year in years], "survey_year bigint")
         unknown = requested.subtract(releases.select("survey_year"))
-        unknown = unknown.withColumn("problem", F.lit("year_not_in_manifest"))
-        return write_report(unknown, "unknown_years", self.reports)
+        return unknown.withColumn("problem", F.lit("year_not_in_manifest"))
 
     def load(
         self,
@@ -162,9 +158,7 @@ class Dataset:
         keep_double: Collection[str] = (),
     ) -> DataFrame:
         """Load data with the stored dictionaries, and fill layout labels from its headers."""
-        pending = in_years(releases, years)
-        if not force:
-            pending = pending.join(self.waves.releases(), "release_id", "left_anti")
+        pending = in_years(releases if force else self._pending(releases), years)
         options = (years, force, self.reports, keep_double)
         dictionaries = self.metadata.dictionaries(pending)
         report = load_waves(releases, raw, dictionaries, self.waves, *options)
@@ -178,8 +172,8 @@ class Dataset:
         listed = years_in(releases)
         changed = listed if force else self._changed_years(listed, describe_all)
         owners = in_years(releases, changed)
-        documents = (self.metadata.layouts(owners), self.metadata.dictionaries(owners))
-        return self._catalog(releases, *documents, changed, describe_all)
+        values = value_labels(self.metadata.dictionaries(owners), ["release_id"])
+        return self._catalog(releases, self.metadata.layouts(owners), values, changed, describe_all)
 
     def summary(self, releases: DataFrame) -> DataFrame:
         """Per year with observations: releases, rows found and announced, variables and labels."""

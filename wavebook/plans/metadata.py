@@ -1,6 +1,6 @@
 """Turn every release's layout page and label source into JSON documents."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +13,7 @@ from wavebook.operators.format_programs import format_dictionaries
 from wavebook.operators.layouts import backfill_labels, layout_fields
 from wavebook.operators.scaling import never_broadcast, over_all_cores
 from wavebook.operators.years import Years, in_years, years_in
+from wavebook.session import run_together
 from wavebook.sources import json_documents
 from wavebook.sources.documents import read_programs
 from wavebook.sources.files import map_files, mark_existing, write_files
@@ -105,14 +106,9 @@ def parse_layouts(
     reports: str | None = None,
 ) -> DataFrame:
     """Write the validated fields of each release's layout page. Returns the report."""
-
-    def render(tables: DataFrame) -> DataFrame:
-        fields = layout_fields(tables.select(*_RELEASE, "grid"))
-        return json_documents.render_layout_documents(fields, _RELEASE)
-
-    listed = list_artifacts(releases, years, [LAYOUT_KIND])
-    job = _DocumentJob(LAYOUT, largest_tables, render, json_documents.EMPTY_LAYOUT)
-    outcomes = job.run(in_years(releases, years), listed, raw.present(listed), raw, folder, force)
+    releases = in_years(releases, years)
+    work = _plan_work(_layout_pages(releases, raw), folder)
+    outcomes = _layout_job().run(releases, work, raw, folder, force)
     return write_report(outcomes, "parse_layouts", reports)
 
 
@@ -126,11 +122,9 @@ def parse_format_labels(
     strict: bool = False,
 ) -> DataFrame:
     """Write each release's format program, zipped or plain, as a dictionary. Returns the report."""
-    render = partial(_render_labels, partial(format_dictionaries, strict=strict))
-    listed = list_artifacts(releases, years, FORMAT_KINDS)
-    job = _DocumentJob(FORMAT_LABELS, read_programs, render, json_documents.EMPTY_LABELS)
-    chosen = best_label_source(raw.present(listed))
-    outcomes = job.run(in_years(releases, years), listed, chosen, raw, folder, force)
+    releases = in_years(releases, years)
+    work = _plan_work(raw.label_sources(releases), folder)
+    outcomes = _format_job(strict).run(releases, work, raw, folder, force)
     return write_report(outcomes, "parse_format_labels", reports)
 
 
@@ -143,41 +137,71 @@ def parse_comment_labels(
     reports: str | None = None,
 ) -> DataFrame:
     """Write dictionaries from comments where there is no format program. Returns the report."""
-    render = partial(_render_labels, comment_dictionaries)
-    with_formats = raw.present(list_artifacts(releases, years, FORMAT_KINDS))
-    listed = list_artifacts(releases, years, [COMMENT_KIND])
-    listed = listed.join(with_formats, "release_id", "left_anti")
-    job = _DocumentJob(COMMENT_LABELS, read_programs, render, json_documents.EMPTY_LABELS)
-    outcomes = job.run(in_years(releases, years), listed, raw.present(listed), raw, folder, force)
+    releases = in_years(releases, years)
+    work = _plan_work(raw.label_sources(releases), folder)
+    outcomes = _comment_job().run(releases, work, raw, folder, force)
     return write_report(outcomes, "parse_comment_labels", reports)
 
 
-def _render_labels(extract: Callable[..., DataFrame], programs: DataFrame) -> DataFrame:
-    dictionaries = extract(programs.select(*_RELEASE, "doc_text"), _RELEASE)
-    return json_documents.render_label_documents(dictionaries, _RELEASE)
+def write_missing_documents(
+    releases: DataFrame, raw: RawFiles, folder: MetadataFolder, strict: bool = False
+) -> dict[str, DataFrame]:
+    """Run the three parsing jobs side by side, looking for each file only once.
+
+    Returns each job's outcomes by its name, for the caller to report while other work goes on.
+    """
+    chosen = _layout_pages(releases, raw).unionByName(raw.label_sources(releases))
+    work = _plan_work(chosen, folder)
+    jobs = {
+        "parse_layouts": _layout_job(),
+        "parse_format_labels": _format_job(strict),
+        "parse_comment_labels": _comment_job(),
+    }
+    runs = (partial(job.run, releases, work, raw, folder, force=False) for job in jobs.values())
+    return dict(zip(jobs, run_together(releases.sparkSession, runs)))
+
+
+def _layout_pages(releases: DataFrame, raw: RawFiles) -> DataFrame:
+    return raw.present(list_artifacts(releases, kinds=[LAYOUT_KIND]))
+
+
+def _plan_work(chosen: DataFrame, folder: MetadataFolder) -> DataFrame:
+    """Settle, before anything is written, whether each chosen file ``has_document`` already."""
+    path = (
+        F.when(F.col("kind") == LAYOUT_KIND, folder.path(LAYOUT))
+        .when(F.col("kind") == COMMENT_KIND, folder.path(COMMENT_LABELS))
+        .otherwise(folder.path(FORMAT_LABELS))
+    )
+    return checkpoint(mark_existing(over_all_cores(chosen), path, "has_document"))
 
 
 @dataclass(frozen=True)
 class _DocumentJob:
-    """What the three parsing jobs share: skip, read, render, write and account for each release."""
+    """What the three parsing jobs share: skip, read, render, write and account for each release.
+
+    A job reads files of its ``kinds``, and passes over releases with one of the ``better_kinds``.
+    """
 
     name: str
+    kinds: Sequence[str]
     read: Callable[[DataFrame], DataFrame]
     render: Callable[[DataFrame], DataFrame]
     empty_document: str
+    better_kinds: Sequence[str] = ()
 
     def run(
         self,
         releases: DataFrame,
-        listed: DataFrame,
-        chosen: DataFrame,
+        work: DataFrame,
         raw: RawFiles,
         folder: MetadataFolder,
         force: bool,
     ) -> DataFrame:
-        """Write a document for each ``chosen`` file, and say what became of each ``listed`` one."""
-        path = folder.path(self.name)
-        work = checkpoint(mark_existing(over_all_cores(chosen), path, "has_document"))
+        """Write a document for each of its files in ``work``; says what became of each release."""
+        better_served = work.where(F.col("kind").isin(list(self.better_kinds)))
+        listed = list_artifacts(releases, kinds=self.kinds)
+        listed = listed.join(better_served, "release_id", "left_anti")
+        work = work.where(F.col("kind").isin(list(self.kinds)))
         due = work if force else work.where("NOT has_document")
         sources = checkpoint(self.read(raw.with_content(due)))
 
@@ -189,7 +213,8 @@ class _DocumentJob:
             folder.announce_change(changed)
             rendered = never_broadcast(self.render(readable))
             documents = readable.select(*_RELEASE).join(rendered, _RELEASE, "left")
-            write_files(documents, path, F.coalesce("json_text", F.lit(self.empty_document)))
+            content = F.coalesce("json_text", F.lit(self.empty_document))
+            write_files(documents, folder.path(self.name), content)
 
         attempts = sources.selectExpr("release_id", "problem", "true AS attempted")
         return (
@@ -207,21 +232,50 @@ class _DocumentJob:
         )
 
 
+def _layout_job() -> _DocumentJob:
+    def render(tables: DataFrame) -> DataFrame:
+        fields = layout_fields(tables.select(*_RELEASE, "grid"))
+        return json_documents.render_layout_documents(fields, _RELEASE)
+
+    return _DocumentJob(LAYOUT, [LAYOUT_KIND], largest_tables, render, json_documents.EMPTY_LAYOUT)
+
+
+def _format_job(strict: bool) -> _DocumentJob:
+    return _labels_job(FORMAT_LABELS, FORMAT_KINDS, partial(format_dictionaries, strict=strict))
+
+
+def _comment_job() -> _DocumentJob:
+    return _labels_job(COMMENT_LABELS, [COMMENT_KIND], comment_dictionaries, FORMAT_KINDS)
+
+
+def _labels_job(
+    name: str, kinds: Sequence[str], extract: Callable[..., DataFrame], better: Sequence[str] = ()
+) -> _DocumentJob:
+    def render(programs: DataFrame) -> DataFrame:
+        dictionaries = extract(programs.select(*_RELEASE, "doc_text"), _RELEASE)
+        return json_documents.render_label_documents(dictionaries, _RELEASE)
+
+    return _DocumentJob(name, kinds, read_programs, render, json_documents.EMPTY_LABELS, better)
+
+
 def backfill_layout_labels(
     releases: DataFrame,
     raw: RawFiles,
     folder: MetadataFolder,
     years: Years = None,
     ledger: DataFrame | None = None,
+    layouts: DataFrame | None = None,
 ) -> DataFrame:
     """Fill the labels that layout documents lack from the headers of the releases' data files.
 
     Headers come from the ``ledger`` of a wave store where it has them. Other archives of releases
     with a gap are read to their end, since a damaged one must give no labels. Only changed
-    documents are rewritten. Returns all fields with their ``label_origin``.
+    documents are rewritten. A caller that has read the documents already passes their fields as
+    ``layouts``. Returns all fields with their ``label_origin``.
     """
     releases = in_years(releases, years)
-    layouts = checkpoint(folder.layouts(releases))
+    if layouts is None:
+        layouts = checkpoint(folder.layouts(releases))
     unknown = releases.join(layouts.where("var_label IS NULL"), "release_id", "left_semi")
     if ledger is not None:
         unknown = unknown.join(ledger, "release_id", "left_anti")

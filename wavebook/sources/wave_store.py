@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, ShortType, StructField, StructType
 
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
@@ -166,6 +166,12 @@ class WaveStore:
         is_label = F.col("column_name").endswith(LABEL_SUFFIX)
         return local_frame(self.spark, rows, schema).withColumn("is_label", is_label)
 
+    def row_counts(self, years: Years = None) -> DataFrame:
+        """The ``n_rows`` of each ``survey_year`` that has any, by one scan of no columns."""
+        folders = self.folders(years)
+        rows = self._scan({YEAR: ShortType()}, folders) if folders else self.read(years)
+        return rows.groupBy(YEAR).count().toDF("survey_year", "n_rows")
+
     def read_year(self, year: int) -> DataFrame:
         """One stored year, with its own columns."""
         reader = self.spark.read.schema(self.columns([year])[year])
