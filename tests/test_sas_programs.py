@@ -40,6 +40,19 @@ def test_format_dictionary(spark, text, expected):
     assert nested(format_dictionaries(programs(spark, text), ["doc"])) == expected
 
 
+def test_short_ranges_are_expanded_however_long_their_ends(spark):
+    starts = [sign * size - 3 for sign in (1, -1) for size in (10**38, 10**60, 47 * 10**60)]
+    ranges = [(start, start + span) for start in starts for span in (-1, 0, 1, 20, 21)]
+    ranges += [(-(10**60) - 2, 10**60), (10**60, -(10**60) - 2), (0, 10**60)]
+    text = " ".join(f"VALUE F{n} {low}-{high}='x';" for n, (low, high) in enumerate(ranges))
+    text += f" VALUE PADDED {8:050}-{10:050}='x' 00{10**60}-0{10**60 + 1}='x';"
+    found = nested(format_dictionaries(programs(spark, text), ["doc"]))
+    for n, (low, high) in enumerate(ranges):
+        codes = map(str, range(low, high + 1)) if 1 <= high - low <= 20 else [f"{low}-{high}"]
+        assert set(found[f"F{n}"]) == set(codes)
+    assert set(found["PADDED"]) == {"8", "9", "10", str(10**60), str(10**60 + 1)}
+
+
 def test_strict_reading_keeps_what_the_conventional_one_loses(spark):
     text = """/* VALUE NO 1='x'; */ VALUE A 18.5-24.9='Don''t run; walk' /* it's */ 2="a ""b"" c";
               VALUE UNFINISHED 1='x'"""

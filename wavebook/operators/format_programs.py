@@ -85,13 +85,13 @@ def expand_code_specs(entries: DataFrame, max_span: int = MAX_RANGE_SPAN) -> Dat
     Any other spec is a single code, as written but for the quotes at its ends.
     """
     whole_range = rf"r'\A(-?\d++){_GAP}-{_GAP}(-?\d++)\z'"
-    low, high = (
-        f"try_cast(regexp_extract(spec, {whole_range}, {end}) AS DECIMAL(38))" for end in (1, 2)
-    )
-    ranged = F.expr(f"""if(
-        try_subtract({high}, {low}) BETWEEN 1 AND {max_span},
-        transform(sequence(0, int({high} - {low})), step -> string({low} + step)),
-        array(spec))""")
+    ends = [f"regexp_extract(spec, {whole_range}, {group})" for group in (1, 2)]
+    low, high = (f"try_cast({end} AS DECIMAL(38))" for end in ends)
+    ranged = F.expr(f"""CASE
+        WHEN try_subtract({high}, {low}) BETWEEN 1 AND {max_span}
+        THEN transform(sequence(0, int({high} - {low})), step -> string({low} + step))
+        WHEN spec RLIKE '[0-9]{{39}}' THEN {_long_range_sql(*ends, max_span)}
+        ELSE array(spec) END""")
     listed = F.array_distinct(F.transform(F.split("spec", ","), strip_space))
     codes = (
         F.when(F.expr(f"spec RLIKE {whole_range}"), ranged)
@@ -101,6 +101,27 @@ def expand_code_specs(entries: DataFrame, max_span: int = MAX_RANGE_SPAN) -> Dat
     return entries.withColumn("code", F.explode(codes)).drop("spec")
 
 
+def _long_range_sql(low: str, high: str, max_span: int) -> str:
+    """SQL for the codes of a range whose ends no decimal holds, by counting on in their digits."""
+    sign = "if(startswith(spec, '-'), '-', '')"
+    near = f"trim(LEADING '-0' FROM if(startswith(spec, '-'), {high}, {low}))"
+    far = f"trim(LEADING '-0' FROM if(startswith(spec, '-'), {low}, {high}))"
+    # Adding one turns the last digit below 9 and all the nines after it.
+    last = "concat('0', element_at(counted, -1))"
+    turning = rf"regexp_extract({last}, r'[0-8]9*+\z', 0)"
+    following = f"""trim(LEADING '0' FROM left({last}, length({last}) - length({turning}))
+        || translate({turning}, '0123456789', '1234567890'))"""
+    n_codes = f"int(array_position(counted, {far}))"
+    return f"""aggregate(
+        array_repeat(0, {max_span}),
+        array({near}),
+        (counted, step) -> array_append(counted, {following}),
+        counted -> if(
+            {n_codes} > 1 AND startswith(spec, '-') = startswith({high}, '-'),
+            transform(slice(counted, 1, {n_codes}), digits -> {sign} || digits),
+            array(spec)))"""
+
+
 def format_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
     """Each program's dictionary, where ``by`` identifies a program.
 
