@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_survive, with_extras
 from wavebook.llm.mixing import mix_sources, schedule_mixture
@@ -74,6 +75,24 @@ def test_mixed_rows_keep_their_columns_and_follow_the_schedule(spark, either_joi
     assert_extras_survive(mixed, "position", "kept", "share")
 
 
+def test_weights_by_size_hold_for_sources_of_long_and_of_short_documents(spark):
+    rows = [(n, "books", 20 + n % 120) for n in range(300)]
+    rows += [(n, "posts", [None, -4, 0, 2, 9][n % 5]) for n in range(300, 3300)]
+    docs = local_frame(spark, [*rows, (0, "books", 3)], "doc_id long, source string, size long")
+    sizes = {doc_id: max(size or 0, 1) for doc_id, _, size in rows}
+    weights, block_size = {"books": 0.25, "posts": 0.75}, 100
+    mixed = kept_rows(schedule_mixture(docs, weights, block_size, size=F.col("size")))
+    assert len({row.position for row in mixed}) == len({row.doc_id for row in mixed}) == len(mixed)
+    assert sum(row.source == "posts" for row in mixed) == 3000
+
+    for source, weight in weights.items():
+        own = [(row.slot, sizes[row.doc_id]) for row in mixed if row.source == source]
+        longest = max(size for _, size in own)
+        for n_slots in range(mixed[-1].slot + 2):
+            lead = sum(size for slot, size in own if slot < n_slots) - weight * n_slots * block_size
+            assert -block_size < lead < block_size + longest
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="not negative"):
         schedule_mixture(corpus(spark, {"a": 1}), {"a": -1})

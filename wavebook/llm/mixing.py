@@ -36,15 +36,21 @@ _SHARED_LANES_PER_DOUBLING = 4
 def schedule_mixture(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
-    block_rows: int = 1,
+    block_size: int = 1,
     max_shortfall: float = MAX_SHORTFALL,
     seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``source``, with its place in the mixture.
 
     ``weights`` are the sources' target shares of the documents, in any unit. By default they follow
     the square root of each source's size, which tempers a dominant one. A source's documents are
-    shuffled by ``seed`` and cut into blocks of ``block_rows``; many tasks share a large source.
+    shuffled by ``seed`` and cut into blocks of ``block_size``; many tasks share a large source.
+
+    With a ``size``, such as a count of tokens, weights and ``block_size`` are in its unit instead
+    of in documents, so a source of long texts gets no more than its share of the training. A
+    document is never cut: it belongs to the block in which it starts, and so a source may be ahead
+    by one document more. A size that is null or below 1 counts as 1.
 
     The columns are ``target_weight``, the ``block`` with its ``release``, ``deadline`` and
     ``slot``, the document's ``position``, and ``kept``. No document is repeated, so the mixture
@@ -53,13 +59,15 @@ def schedule_mixture(
 
     Null is a source like any other. A source without a positive weight has no places and is not
     kept, and the weight of one without documents is ignored. Rows with the same id and source are
-    one document. Equal deadlines go to the source that sorts first. Texts are not read. The table
-    may hold any number of sources, of which ``weights`` may favour up to ``MAX_WEIGHTS``.
+    one document, of their largest size. Equal deadlines go to the source that sorts first. Texts
+    are not read unless ``size`` does so. The table may hold any number of sources, of which
+    ``weights`` may favour up to ``MAX_WEIGHTS``.
     """
-    if block_rows < 1 or not 0 <= max_shortfall < 1:
+    if block_size < 1 or not 0 <= max_shortfall < 1:
         raise ValueError("Expected a positive block size and a shortfall from 0 to below 1")
-    members = checkpoint(docs.select("doc_id", "source").distinct())
-    sizes = members.groupBy("source").agg(F.count("*").alias("n_docs"))
+    size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
+    members = checkpoint(docs.groupBy("doc_id", "source").agg(F.max(size).alias("size")))
+    sizes = members.groupBy("source").agg(F.sum("size").alias("supply"))
     sources = checkpoint(_tempered_lanes(sizes) if weights is None else _own_lanes(sizes, weights))
     lanes = sources.where("seat = 0").select("lane", "share")
     period = lanes.agg(F.sum("share")).first()[0] or 1
@@ -71,16 +79,16 @@ def schedule_mixture(
         placed = look_up(blocks, turns, {"lane": F.col("lane"), "turn": in_lane % share})
         return placed.withColumn("slot", _div(in_lane, share) * period + F.col("offset"))
 
-    first_gaps = with_slot(sources.withColumn("block", _div(F.col("n_docs"), F.lit(block_rows))))
+    first_gaps = with_slot(sources.withColumn("block", _div(F.col("supply"), F.lit(block_size))))
     lacking = running_totals(first_gaps, [], ["slot"], share=share / n_seats)
     ended = lacking.where(F.col("running_share") > max_shortfall * period)
     end = ended.agg(F.min("slot")).first()[0]
 
     shuffled = members.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    ranked = running_totals(shuffled, ["source"], ["draw", "doc_id"], docs=F.lit(1))
-    rank = F.col("running_docs") - 1
+    ranked = running_totals(shuffled, ["source"], ["draw", "doc_id"], size=F.col("size"))
+    start = F.col("running_size") - F.col("size")
     blocks = look_up(ranked, broadcast_if_small(sources), {"source": F.col("source")})
-    return with_slot(blocks.withColumn("block", _div(rank, F.lit(block_rows)))).select(
+    return with_slot(blocks.withColumn("block", _div(start, F.lit(block_size)))).select(
         "doc_id",
         "source",
         F.coalesce(share / (n_seats * period), F.lit(0.0)).alias("target_weight"),
@@ -88,7 +96,7 @@ def schedule_mixture(
         _release(block, share, n_seats * period).alias("release"),
         _deadline(block, share, n_seats * period).alias("deadline"),
         "slot",
-        (F.col("slot") * block_rows + rank % block_rows).alias("position"),
+        (F.col("slot") * block_size + start % block_size).alias("position"),
         (F.col("slot") < F.lit(end)).eqNullSafe(True).alias("kept"),
     )
 
@@ -106,9 +114,9 @@ def _tempered_lanes(sizes: DataFrame) -> DataFrame:
 
     Own lanes are bounded by the period, and shared ones by the logarithm of the largest size.
     """
-    tempered = F.pow("n_docs", SIZE_EXPONENT)
+    tempered = F.pow("supply", SIZE_EXPONENT)
     due = tempered / (sizes.agg(F.sum(tempered)).first()[0] or 1.0) * _DERIVED_PERIOD
-    shared = F.format_string("shared %d", F.floor(F.log2("n_docs") * _SHARED_LANES_PER_DOUBLING))
+    shared = F.format_string("shared %d", F.floor(F.log2("supply") * _SHARED_LANES_PER_DOUBLING))
     lane = F.when(due < _LEAST_OWN_SHARE, shared).otherwise(F.concat(F.lit("own "), "source"))
     in_lanes = sizes.withColumn("lane", lane)
     return running_totals(in_lanes, ["lane"], ["source"], seats=F.lit(1), due=due).selectExpr(
