@@ -52,7 +52,7 @@ def test_links_are_read_from_whole_pages_and_count_once(spark):
     assert_rows(links.dropna(), [("a.test", "b.test"), ("a.test", "last.test")])
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations(spark, either_join):
     adjacent = np.random.default_rng(3).random((12, 12)) < 0.2
     np.fill_diagonal(adjacent, False)
     edges = [(str(site), str(target)) for site, target in np.argwhere(adjacent)]

@@ -113,8 +113,9 @@ def propagate(
 
     Every seed restarts with ``1 - damping``, so that scores and thresholds do not shrink as the
     graph grows. Each step passes on only what arrived in the step before, and the steps end when no
-    site receives ``tolerance``. Shares are summed before they are shuffled, and adaptive execution
-    splits the links of a site that has very many.
+    site receives ``tolerance``. Shares are summed before they are shuffled. The links themselves
+    are shuffled only in steps whose senders are too many to broadcast, and adaptive execution then
+    splits those of a site that has very many.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Expected a damping from 0 to below 1 and a positive tolerance")
@@ -128,8 +129,7 @@ def propagate(
     while (state.agg(F.max("fresh")).first()[0] or 0) >= tolerance:
         senders = state.where("fresh > 0").join(degrees, keys)
         share = (damping * F.col("fresh") / F.col("degree")).alias("share")
-        # A fresh shuffle of both sides is what lets adaptive execution split a hot site.
-        shares = never_broadcast(checkpoint(senders.select(*keys, share)))
+        shares = broadcast_if_small(senders.select(*keys, share))
         arrivals = edges.join(shares, keys).select("verdict", "target", "share", "share")
         merged = state.withColumn("fresh", F.lit(0.0)).union(arrivals).groupBy(*keys)
         state = checkpoint(merged.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")))
