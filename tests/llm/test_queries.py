@@ -22,6 +22,8 @@ COLUMNS = {
     "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, "
     "quality_probability double",
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
+    queries.exact_copies: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, "
+    "text_sha256 string",
     queries.balanced_shards: "doc_id bigint, size bigint, text_crc32 bigint, law string, "
     "shard int, slot bigint, grown_shard int",
     queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string, "
@@ -64,8 +66,9 @@ def test_empty_tables_give_no_rows_and_the_declared_columns(spark, empty, query)
     [
         (queries.balanced_shards, queries.BALANCED_SHARDS_SQL),
         (queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL),
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
     ],
-    ids=["shards", "lines"],
+    ids=["shards", "lines", "copies"],
 )
 def test_query_matches_its_sql(spark, sample, query, statement):
     database = duckdb.connect()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wavebook.llm import bpe
 from wavebook.llm.columns import look_up, whole_text
 from wavebook.llm.embedding_dedup import embedding_duplicates
+from wavebook.llm.exact_dedup import exact_duplicates
 from wavebook.llm.line_dedup import drop_repeated_lines
 from wavebook.llm.mixing import schedule_mixture
 from wavebook.llm.quality_rules import apply_quality_rules, train_quality_model
@@ -68,6 +69,13 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
+# What exact_copies returns, for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and verdict under the quality rules, trained on the labels."""
@@ -82,6 +90,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_components(_texts(spark, folder)).withColumn("fingerprint", hexadecimal)
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of identical texts, of which the one with the largest id stays."""
+    return exact_duplicates(_texts(spark, folder), keep="last")
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among 16 shards of nearly equal bytes, with a checksum of its text.
 
