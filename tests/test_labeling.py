@@ -1,11 +1,15 @@
 """Binding formats to variables, and labelling data from them."""
 
+import random
+from itertools import product
+
 import pytest
 
 from tests.support import assert_rows, physical_plan, rows_of, table_of
-from wavebook.functions.questionnaire import CODED_VARIABLES
-from wavebook.operators import binding, labeling, scaling
+from wavebook.operators import binding, label_joins, labeling, scaling
+from wavebook.session import local_frame
 from wavebook.sources.tables import read_tables
+from wavebook.workspace import checkpoint
 
 
 def dictionary_of(spark, formats, year=2024):
@@ -114,10 +118,54 @@ def test_a_long_label_within_the_budget_stays_a_constant(spark):
 
 
 @pytest.mark.parametrize("max_bytes", [0, 1 << 26], ids=["shuffled", "broadcast"])
-def test_ten_oversized_variables_cost_one_scan_and_one_join(spark, sample, monkeypatch, max_bytes):
+def test_large_variables_share_one_broadcast_while_they_fit(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", max_bytes)
-    interviews, code_labels = read_tables(spark, sample, "interviews", "code_labels")
-    lookup = binding.exact_lookup(binding.current_dictionary(code_labels), CODED_VARIABLES[:10])
-    labeler = labeling.Labeler(lookup, max_constant_entries=0)
-    plan = physical_plan(labeler.label(interviews, CODED_VARIABLES[:10]))
-    assert plan.count("FileScan") == plan.count("Join ") == 1
+    steps = {"a": 1, "b": 7, "c": 11, "d": 13}
+    formats = {name.upper(): {f"{n}": f"{name}{n}" for n in range(3000)} for name in steps}
+    codes = (f"double(id * {step} % 3001) AS {name}" for name, step in steps.items())
+    rows = spark.range(20_000).selectExpr("smallint(2024) AS survey_year", *codes)
+    labelled = labeling.attach_labels(checkpoint(rows), dictionary_of(spark, formats), [*steps], ())
+    for row in labelled.collect():
+        assert all(row[f"{n}_lbl"] == formats[n.upper()].get(f"{row[n]:.0f}") for n in steps)
+    executed = physical_plan(labelled).partition("Initial Plan")[0]
+    assert ("hashpartitioning" in executed) == (max_bytes == 0)
+    assert executed.count("ReusedExchange") == (3 if max_bytes else 0)
+
+
+def test_overlapping_ranges_get_the_labels_of_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(label_joins, "BUCKET_ROWS", 5)
+    draw, least, greatest = random.Random(3), -(2**63), binding.HUGE_CODE
+    spans = {tuple(sorted(draw.sample(range(-300, 300), 2))) for _ in range(150)}
+    spans |= {(least, greatest), (least, -250), (280, greatest - 1), (5, 5), (6, 6)}
+    entries = [
+        (year, "A", low, high, rank, None if rank % 4 == 0 else f"{year} {low} {high}")
+        for rank, (low, high) in enumerate(sorted(spans, key=lambda span: span[1] - span[0]))
+        for year in (2023, 2024)
+        if year == 2024 or rank % 9 == 0
+    ]
+    schema = "survey_year short, var_name string, low long, high long, precedence int, "
+    labeler = labeling.Labeler(local_frame(spark, entries, schema + "code_label string"))
+
+    def plain_label(year, value):
+        code = value if least <= value <= greatest else greatest
+        return next((e[5] for e in entries if e[0] == year and e[2] <= code <= e[3]), None)
+
+    cells = [*product([2022, 2023, 2024], map(float, [*range(-310, 310), least, 2**62, 1e30]))]
+    rows = local_frame(spark, [*cells, (2024, None), (None, 1.0)], "survey_year short, a double")
+    expected = [(*cell, plain_label(*cell)) for cell in cells]
+    assert_rows(labeler.label(rows, ["a"]), [*expected, (2024, None, None), (None, 1.0, None)])
+
+
+def test_a_stream_with_a_hundred_ranges_gives_the_batch_result(spark, tmp_path):
+    codes = {f"{n}0-{n}9": f"Band {n}" for n in range(1, 101)} | {"15": "Own", "OTHER": "Rest"}
+    dictionary, rules = dictionary_of(spark, {"KIDS": codes}), table_of(spark, "variable_rules", [])
+    expected = {5: "Rest", 9: None, 15: "Own", 16: "Band 1", 1009: "Band 100", None: None}
+    rows = answers(spark, "kids", expected)
+    rows.write.parquet(f"{tmp_path}/inbox")
+    labeler = labeling.Labeler(binding.corrected_lookup(dictionary, ["kids"], rules))
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    stream = labeler.label(arriving, ["kids"])
+    writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    for labelled in (spark.read.parquet(f"{tmp_path}/out"), labeler.label(rows, ["kids"])):
+        assert_rows(labelled.drop("survey_year"), expected.items())

@@ -1,7 +1,8 @@
 """A readable label beside every coded column, from the dictionary of each row's own year.
 
 Lookups of a checked size become constants of one projection, so the data is neither joined nor
-shuffled and the same code labels a stream. All variables with larger lookups share one join.
+shuffled. Variables with larger lookups are labelled by broadcast joins within the same stage. The
+same code labels a stream, whatever the size of the lookup.
 """
 
 from bisect import bisect
@@ -17,9 +18,7 @@ from wavebook.functions.constants import constant_sql
 from wavebook.functions.numbers import sum_sql
 from wavebook.functions.text import quote_name
 from wavebook.operators.binding import HUGE_CODE, corrected_lookup, exact_lookup
-from wavebook.operators.keyed import first_per_key
-from wavebook.operators.scaling import broadcast_if_small
-from wavebook.workspace import checkpoint
+from wavebook.operators.label_joins import JoinedLookup
 
 # Bounds on what becomes constants. A row is compared with its year's codes and with all ranges one
 # by one, so beyond these counts a hash join is the faster way, however little memory they take.
@@ -56,28 +55,24 @@ class Labeler:
     """A lookup by ``survey_year``, made ready once for labelling any number of tables."""
 
     def __init__(self, lookup: DataFrame, max_constant_entries: int = MAX_CONSTANT_ENTRIES):
-        self._lookup = lookup
         self._entries, self._oversized = _collect_small(lookup, max_constant_entries)
+        self._joined = JoinedLookup(lookup, self._oversized) if self._oversized else None
 
     def label(self, df: DataFrame, variables: Sequence[str], year: int | None = None) -> DataFrame:
         """Add ``<variable>_lbl`` after each variable; ``year`` says that all rows are of one."""
-        joined, columns = [], []
+        joined, columns = df, []
         for name in df.columns:
             columns.append(quote_name(name))
             if name not in variables:
                 continue
             variable, label = name.upper(), quote_name(label_name(name))
             if variable in self._oversized:
-                joined.append(name)
+                joined = self._joined.label(joined, name, year)
                 columns.append(label)
             else:
                 entries = [e for e in self._entries[variable] if year in (None, e.survey_year)]
                 columns.append(f"{_constant_label(name, entries)} AS {label}")
-        if joined and df.isStreaming and any(self._oversized[name.upper()] for name in joined):
-            raise ValueError("A lookup this large with ranges must be applied to each batch")
-        if joined:
-            df = (_join_to_stream if df.isStreaming else join_labels)(df, self._lookup, joined)
-        return df.selectExpr(*columns)
+        return joined.selectExpr(*columns)
 
 
 class _Entry(NamedTuple):
@@ -94,17 +89,17 @@ def _entries(lookup: DataFrame) -> list[_Entry]:
     return [_Entry(*row) for row in lookup.select(*_Entry._fields).collect()]
 
 
-def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list], dict[str, bool]]:
-    """The entries of the variables within the bounds, and whether each other one has ranges."""
+def _collect_small(lookup: DataFrame, limit: int) -> tuple[dict[str, list], list[str]]:
+    """The entries of the variables within the bounds, and the names of the others."""
     is_long = f"octet_length(code_label) > {_USUAL_LABEL_BYTES}"
     bounded = lookup.withColumns(
         {"is_long": F.expr(is_long), "code_label": F.expr(f"if({is_long}, NULL, code_label)")}
     )
     # One bounded look settles the usual case, in which everything fits.
-    rows, oversized = _entries(bounded.limit(limit + 1)), {}
+    rows, oversized = _entries(bounded.limit(limit + 1)), []
     if len(rows) > limit or not _all_fit(rows):
         oversized = _oversized(lookup, limit)
-        fitting = lookup.where(~F.col("var_name").isin(list(oversized)))
+        fitting = lookup.where(~F.col("var_name").isin(oversized))
         rows = _entries(fitting.withColumn("is_long", F.lit(False)))
     entries = defaultdict(list)
     for row in rows:
@@ -123,7 +118,7 @@ def _all_fit(rows: Sequence[_Entry]) -> bool:
     )
 
 
-def _oversized(lookup: DataFrame, room: int) -> dict[str, bool]:
+def _oversized(lookup: DataFrame, room: int) -> list[str]:
     by_year = lookup.groupBy("var_name", "survey_year").count()
     sizes = (
         lookup.groupBy("var_name")
@@ -134,11 +129,11 @@ def _oversized(lookup: DataFrame, room: int) -> dict[str, bool]:
         )
         .join(by_year.groupBy("var_name").agg(F.max("count").alias("n_codes")), "var_name")
     )
-    oversized, free_bytes = {}, MAX_CONSTANT_BYTES
+    oversized, free_bytes = [], MAX_CONSTANT_BYTES
     for size in sorted(sizes.collect(), key=lambda size: size.n_entries):
         is_slow = size.n_codes > MAX_CODES_PER_YEAR or size.n_ranges > MAX_RANGES
         if is_slow or size.n_entries > room or size.n_bytes > free_bytes:
-            oversized[size.var_name] = size.n_ranges > 0
+            oversized.append(size.var_name)
         else:
             room, free_bytes = room - size.n_entries, free_bytes - size.n_bytes
     return oversized
@@ -176,59 +171,3 @@ def _constant_label(variable: str, entries: Sequence[_Entry]) -> str:
 def _range_label(ranges: Sequence[_Entry], code: int) -> str | None:
     holding = [span for span in ranges if span.low <= code <= span.high]
     return min(holding, key=lambda span: span.precedence).code_label if holding else None
-
-
-def join_labels(df: DataFrame, lookup: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Append the labels of any number of variables, from a lookup of any size, by a single join.
-
-    The combinations of codes that occur are labelled on their own, as narrow rows. The wide rows
-    are then shuffled at most once, and not at all if the labelled combinations are few.
-    """
-    codes = (
-        f"nvl({code_number_sql(name)}, if({whole_number_sql(name)} IS NULL, NULL, {HUGE_CODE}))"
-        for name in variables
-    )
-    keyed = df.withColumn("_codes", F.expr(f"array({', '.join(codes)})"))
-    keys = ["survey_year", "_codes"]
-    combinations = checkpoint(keyed.select(*keys).distinct())
-    cells = combinations.selectExpr(*keys, "posexplode(_codes) AS (pos, code)").dropna()
-    cells = cells.withColumn("var_name", F.lit([name.upper() for name in variables])[F.col("pos")])
-
-    cell_key = ["survey_year", "var_name", "code"]
-    resolved = broadcast_if_small(_resolve(cells.select(*cell_key).distinct(), lookup))
-    by_position = F.expr("map_from_entries(collect_list(struct(pos, code_label))) AS _labels")
-    labelled = cells.join(resolved, cell_key).groupBy(*keys).agg(by_position)
-    labels = {label_name(name): F.col("_labels")[pos] for pos, name in enumerate(variables)}
-    joined = keyed.join(broadcast_if_small(labelled), keys, "left")
-    return joined.withColumns(labels).drop("_codes", "_labels")
-
-
-def _resolve(codes: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The label of each year, variable and code, found without comparing it with every range.
-
-    An interval lies in at most two blocks whose width is the next power of two, so a code only has
-    to look into its own block of each width that its variable uses.
-    """
-    variable = ["survey_year", "var_name"]
-    scale = "int(least(ceil(log2(double(high) - double(low) + 1)), 63))"
-    scaled = checkpoint(lookup.withColumn("scale", F.expr(scale)))
-    touched = "explode(sequence(shiftright(low, scale), shiftright(high, scale)))"
-    matches = (
-        codes.join(scaled.select(*variable, "scale").distinct(), variable)
-        .withColumn("block", F.expr("shiftright(code, scale)"))
-        .join(scaled.withColumn("block", F.expr(touched)), [*variable, "scale", "block"])
-        .where("low <= code AND code <= high")
-        .select(*codes.columns, "precedence", "code_label")
-    )
-    return first_per_key(matches, codes.columns, ["precedence"]).drop("precedence")
-
-
-def _join_to_stream(df: DataFrame, lookup: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """A stream's codes are not known beforehand, so each variable meets its whole lookup."""
-    for name in variables:
-        own = lookup.where(F.col("var_name") == name.upper())
-        keys = ["survey_year", "_code"]
-        labels = own.select("survey_year", "low", "code_label").toDF(*keys, label_name(name))
-        keyed = df.withColumn("_code", F.expr(code_number_sql(name)))
-        df = keyed.join(broadcast_if_small(labels), keys, "left").drop("_code")
-    return df
