@@ -197,6 +197,38 @@ def comment_dictionary(text: str) -> dict[str, dict[str, str]]:
     return {name: codes for name, codes in reversed(statements) if codes}
 
 
+def _strict_entries(line: str) -> list[tuple[str, str]]:
+    """Find each '=' before a quote, and look back from it for the longest spec."""
+    number = r"-?(?:[0-9]+|[0-9]*\.[0-9]+)"
+    item = rf"{number}(?:\s*-\s*{number})?"
+    spec, heads = re.compile(rf"{item}(?:\s*,\s*{item})*\s*"), []
+    for sign in re.finditer(r"=\s*(['\"])", line):
+        if starts := [n for n in range(sign.start()) if spec.fullmatch(line, n, sign.start())]:
+            heads.append((starts[0], sign))
+    entries = []
+    for (start, sign), (stop, _) in zip(heads, [*heads[1:], (len(line), None)]):
+        label = line[sign.end() : stop].rpartition(sign[1])[0].replace(sign[1] * 2, sign[1]).strip()
+        for written in "".join(line[start : sign.start()].split()).split(",") if label else ():
+            unpadded = re.sub(r"(^|-)0*([0-9])", r"\1\2", written)
+            entries += [(code, label) for code in codes_of(unpadded)]
+    return entries
+
+
+def strict_comment_dictionary(text: str) -> dict[str, dict[str, str]]:
+    quoted = re.compile(r"""(('[^']*')+|("[^"]*")+)(?=[^\S\r\n]*(;|\*|/\*|\r|\n|\Z))""")
+    bare = re.compile(r".*?(?=;|/\*|\r|\n|\Z)")
+    comment = re.compile(r"(?s)\s*;?\s*(?:/\*(.*?)\*/|\*(.*?);(?=[^\S\r\n]*(?:\r|\n|\Z)))")
+    by_style, position = {1: [], 2: []}, 0
+    while opening := re.compile(r"(?i)label\s+(\w+)\s*=\s*").search(text, position):
+        description = quoted.match(text, opening.end()) or bare.match(text, opening.end())
+        if body := comment.match(text, description.end()):
+            lines = re.split("[\r\n]", body[body.lastindex])
+            codes = dict(entry for line in lines for entry in _strict_entries(line))
+            by_style[body.lastindex].append((opening[1].upper(), codes))
+        position = body.end() if body else opening.start() + 1
+    return {name: codes for name, codes in reversed(by_style[1] + by_style[2]) if codes}
+
+
 def label_source(folder: str, release: dict) -> tuple[str | None, dict[str, dict[str, str]]]:
     """The kind of a release's label source and the dictionary in it."""
     for kind in ("format_zip", "format_sas", "sasout_sas"):

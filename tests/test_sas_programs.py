@@ -1,9 +1,12 @@
 """Dictionaries from format programs and from comments, on programs made up for these tests."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import strict_comment_dictionary
 from tests.support import assert_rows, physical_plan, rows_of
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries, format_entries
@@ -94,7 +97,59 @@ def test_comment_dictionary(spark, text, expected):
     assert nested(comment_dictionaries(programs(spark, text), ["doc"])) == expected
 
 
+STRICT_ENTRIES = {
+    "01 - 52 = 'WEEKS' 77 = 'DON'T KNOW'": {"1-52": "WEEKS", "77": "DON'T KNOW"},
+    "2, 03,5-6 = ' IT''S '  * note": dict.fromkeys("2356", "IT'S"),
+    "-02--1 = \"A \"\"B\"\" 'C'\"": dict.fromkeys(["-2", "-1"], "A \"B\" 'C'"),
+    "018.50 - 24.09, 00.5 = 'A; B'": {"18.50-24.09": "A; B", "0.5": "A; B"},
+    "1='First' 1='Last' 1=' ' 5-3='Back' 4-4='One'": {"1": "Last", "5-3": "Back", "4-4": "One"},
+    "1='Unclosed 2='Closed'\n3='Two\nlines'\r\n4=\n'Late'": {"2": "Closed"},
+    "1,\n2='Own line' 7-8-40='Longest'": {"2": "Own line", "-8-40": "Longest"},
+}
+
+
+@pytest.mark.parametrize("frame", ["/* {} */;", ";\n***\n* {} *\n***; \r"], ids=["block", "star"])
+def test_strict_comments_keep_ranges_lists_and_apostrophes(spark, frame):
+    statements = (f"label v{n} = 'a' {frame.format(body)}" for n, body in enumerate(STRICT_ENTRIES))
+    text = "\n".join(statements)
+    expected = {f"V{n}": codes for n, codes in enumerate(STRICT_ENTRIES.values())}
+    assert nested(comment_dictionaries(programs(spark, text), ["doc"], strict=True)) == expected
+    assert strict_comment_dictionary(text) == expected
+
+
+def test_strict_comments_follow_any_description_and_prefer_blocks(spark):
+    text = """LABEL A = EASE/UNEASE /* 1='a' */ LABEL B = 'ONE'S OWN'; * 1='b';
+              LABEL C = 'NOT /* 1="c" */ A COMMENT'; LABEL D = 'X; Y' /* 1='d' */
+              LABEL E = e; * 1='Star';
+              LABEL E = e /* 1='' */ LABEL E = e /* 2='Block' */ LABEL E = e /* 3='Later' */"""
+    found = nested(comment_dictionaries(programs(spark, text, "", None), ["doc"], strict=True))
+    assert found == {"A": {"1": "a"}, "B": {"1": "b"}, "D": {"1": "d"}, "E": {"2": "Block"}}
+
+
+def test_strict_comments_match_a_plain_reader_on_random_programs(spark):
+    draw = random.Random(1)
+    pieces = [*"'\";*=,-. \n\r\xa0x", "/*", "*/", ";\n", "0", "7", "12", "='", "3='y'", " LABEL B="]
+    bodies = ("".join(draw.choices(pieces, k=40)) for _ in range(1500))
+    texts = [f"LABEL A={draw.choice(['/*', ';*', ''])}{body}*/;" for body in bodies]
+    expected = [
+        (doc, name, *entry)
+        for doc, text in enumerate(texts)
+        for name, codes in strict_comment_dictionary(text).items()
+        for entry in codes.items()
+    ]
+    assert len(expected) > 500
+    assert_rows(comment_dictionaries(programs(spark, *texts), ["doc"], strict=True), expected)
+
+
+def test_a_very_long_strict_comment_is_read_whole(spark):
+    entries = "".join(f"* {code} = 'CAN'T' *\n" for code in range(30_000))
+    listed = ",".join(map(str, range(30_000, 40_000)))
+    program = programs(spark, f"LABEL A = {'a/' * 50_000};\n{entries} {listed}='x';")
+    assert comment_dictionaries(program, ["doc"], strict=True).count() == 40_000
+
+
+@pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("extract", [format_dictionaries, comment_dictionaries])
-def test_extraction_stays_in_the_jvm_and_shuffles_once(spark, extract):
-    plan = physical_plan(extract(programs(spark, "", ""), ["doc"]))
+def test_extraction_stays_in_the_jvm_and_shuffles_once(spark, extract, strict):
+    plan = physical_plan(extract(programs(spark, "", ""), ["doc"], strict))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

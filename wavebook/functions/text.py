@@ -13,6 +13,9 @@ NAME_CHARACTER = r"[\p{L}\p{N}_]"
 QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 INTEGER = r"-?(?<!\d)\d++"
 
+# A string as SAS itself reads it, in which a doubled quote stands for one.
+STRING = r"""(?:(?:'[^']*+')++|(?:"[^"]*+")++)"""
+
 
 def quote_name(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -29,6 +32,12 @@ def inside_quotes(quoted: Column) -> Column:
     return F.substr(quoted, F.lit(2), F.length(quoted) - 2)
 
 
+def string_content(quoted: Column) -> Column:
+    """What is inside a quoted string, with each doubled quote of its own kind made single."""
+    quote = F.left(quoted, F.lit(1))
+    return F.replace(inside_quotes(quoted), F.repeat(quote, 2), quote)
+
+
 def find_all(text: Column | str, pattern: str, *groups: str) -> Column:
     """All matches of ``pattern`` in order, as structs that name its groups 1, 2 and so on."""
     return F.arrays_zip(

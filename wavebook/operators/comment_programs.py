@@ -6,7 +6,7 @@ and ``*/`` or in a box of stars. Programs are rows with a ``doc_text``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavebook.functions.text import (
@@ -14,17 +14,21 @@ from wavebook.functions.text import (
     NAME_CHARACTER,
     QUOTED,
     SPACE,
+    STRING,
     find_all,
     inside_quotes,
+    string_content,
     strip_space,
 )
+from wavebook.operators.format_programs import expand_code_specs
 from wavebook.operators.keyed import last_per_key
 from wavebook.operators.scaling import over_all_cores
 
 _GAP = f"{SPACE}*+"
 
 # LABEL, a variable, and a description that is quoted or else bare up to a line feed, ';' or '/'.
-_LABEL = rf"(?is)LABEL{SPACE}++({NAME_CHARACTER}++){_GAP}={_GAP}(?:{QUOTED}|[^\n;/]*+){_GAP}"
+_NAMING = rf"(?is)LABEL{SPACE}++({NAME_CHARACTER}++){_GAP}={_GAP}"
+_LABEL = rf"{_NAMING}(?:{QUOTED}|[^\n;/]*+){_GAP}"
 
 # A LABEL statement with its comment in each style, best style first.
 STYLES = {
@@ -34,39 +38,86 @@ STYLES = {
 
 _ENTRY = rf"({INTEGER}){_GAP}={_GAP}({QUOTED})"
 
+# The strict reading. A description is quoted only if nothing of it follows the closing quote, and a
+# box ends only at a ';' that ends a line. Both styles are found in one scan.
+_BLANKS = rf"[{SPACE}&&[^\r\n]]*+"
+_LINE_END = r"[\r\n]|\z"
+_DESCRIPTION = rf"(?>{STRING}(?={_BLANKS}(?:;|/?\*|{_LINE_END}))|(?:[^\r\n;/]++|/(?!\*))*+)"
+_COMMENT = rf"/\*(.*?)\*/|\*(.*?);(?={_BLANKS}(?:{_LINE_END}))"
+_STRICT_STATEMENT = rf"{_NAMING}{_DESCRIPTION}{_GAP};?+{_GAP}(?:{_COMMENT})"
+
+_NUMBER = r"-?(?<!\d)(?:\d*+\.\d++|\d++)"
+_ITEM = rf"{_NUMBER}(?:{_BLANKS}-{_BLANKS}{_NUMBER})?+"
+_SPEC = rf"({_ITEM}(?:{_BLANKS},{_BLANKS}{_ITEM})*+){_BLANKS}={_BLANKS}"
+# Once every entry has been given a line of its own, its label runs to that line's last like quote.
+_ENTRY_START = rf"""(?=[-.\d]){_SPEC}['"]"""
+_STRICT_ENTRY = rf"""\n{_SPEC}('[^\r\n]*'|"[^\r\n]*")"""
+
 
 def comment_entries(
-    programs: DataFrame, by: Sequence[str], styles: Sequence[str] = tuple(STYLES)
+    programs: DataFrame,
+    by: Sequence[str],
+    styles: Sequence[str] = tuple(STYLES),
+    strict: bool = False,
 ) -> DataFrame:
     """One row per commented statement and code, where ``by`` identifies a program.
 
     ``style_pos`` indexes ``styles`` and ``statement_pos`` counts a style's statements from 1. Codes
     lose leading zeros, empty labels are dropped, and then a code's last entry wins.
+
+    By default an entry is an integer and a string that ends at the next like quote, so ``1-52``
+    reads as -52 and ``'CAN'T SAY'`` as CAN, which keeps results comparable with existing extracts.
+    ``strict`` takes whole lists of numbers and ranges, writes out the short ranges, and ends a
+    label at the last like quote before the next entry or the end of the line. It counts the
+    statements of both styles together.
     """
+    read_statements = _strict_statements if strict else _statements
+    statements = read_statements(over_all_cores(programs, *by), by, styles)
+    entries = statements.select("*", F.posexplode(_entries(strict)).alias("entry_pos", "entry"))
+    if strict:
+        compact = F.regexp_replace("entry.code", rf"{SPACE}|(?<![\d.])0+(?=\d)", "")
+        coded = expand_code_specs(entries.withColumn("spec", F.explode(F.split(compact, ","))))
+    else:
+        plain = F.regexp_replace("entry.code", r"\A-?0*(0)\z|\A(-?)0+", "$1$2")
+        coded = entries.withColumn("code", plain)
+
+    key = [*by, "style_pos", "statement_pos", "code"]
+    label = strip_space((string_content if strict else inside_quotes)(F.col("entry.label")))
+    labelled = coded.select(
+        *key, F.upper("name").alias("var_name"), label.alias("code_label"), "entry_pos"
+    )
+    return last_per_key(labelled.where("code_label != ''"), key, ["entry_pos"]).drop("entry_pos")
+
+
+def _entries(strict: bool) -> Column:
+    if not strict:
+        return find_all("body", _ENTRY, "code", "label")
+    return find_all(F.regexp_replace("body", _ENTRY_START, "\n$0"), _STRICT_ENTRY, "code", "label")
+
+
+def _statements(programs: DataFrame, by: Sequence[str], styles: Sequence[str]) -> DataFrame:
+    """Each commented statement's ``style_pos``, ``statement_pos``, ``name`` and ``body``."""
     by_style = F.array(*(find_all("doc_text", STYLES[style], "name", "body") for style in styles))
-    entries = find_all("body", _ENTRY, "code", "label")
-    labelled = (
-        over_all_cores(programs, *by)
-        .select(*by, F.posexplode(by_style).alias("style_pos", "statements"))
+    return (
+        programs.select(*by, F.posexplode(by_style).alias("style_pos", "statements"))
         .selectExpr(*by, "style_pos", "posexplode(statements) AS (index, statement)")
-        .selectExpr("*", "upper(statement.name) AS var_name", "statement.body")
-        .select("*", F.posexplode(entries).alias("entry_pos", "entry"))
-        .select(
-            *by,
-            "style_pos",
-            F.expr("index + 1 AS statement_pos"),
-            F.expr(r"regexp_replace(entry.code, r'\A-?0*(0)\z|\A(-?)0+', '$1$2') AS code"),
-            "var_name",
-            strip_space(inside_quotes(F.col("entry.label"))).alias("code_label"),
-            "entry_pos",
-        )
-        .where("code_label != ''")
+        .selectExpr(*by, "style_pos", "index + 1 AS statement_pos", "statement.*")
+    )
+
+
+def _strict_statements(programs: DataFrame, by: Sequence[str], styles: Sequence[str]) -> DataFrame:
+    """The same columns. A statement's body is empty for the style that it does not have."""
+    statements = find_all("doc_text", _STRICT_STATEMENT, "name", *STYLES)
+    bodies = ", ".join(f"statement.{style}" for style in styles)
+    return programs.select(*by, F.posexplode(statements).alias("index", "statement")).selectExpr(
+        *by,
+        "index + 1 AS statement_pos",
+        "statement.name",
+        f"posexplode(array({bodies})) AS (style_pos, body)",
     )
-    key = [*by, "style_pos", "statement_pos", "code"]
-    return last_per_key(labelled, key, ["entry_pos"]).drop("entry_pos")
 
 
-def comment_dictionaries(programs: DataFrame, by: Sequence[str]) -> DataFrame:
+def comment_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
     """Each program's dictionary, with variables as formats.
 
     A variable takes all codes of one statement: its first block comment that has any, or failing
@@ -74,7 +125,7 @@ def comment_dictionaries(programs: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     preferred = Window.partitionBy(*by, "var_name").orderBy("style_pos", "statement_pos")
     return (
-        comment_entries(programs, by)
+        comment_entries(programs, by, strict=strict)
         .withColumn("place", F.rank().over(preferred))
         .where("place = 1")
         .selectExpr(*by, "var_name AS format_name", "code", "code_label")

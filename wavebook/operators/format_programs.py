@@ -14,8 +14,10 @@ from wavebook.functions.text import (
     NAME_CHARACTER,
     QUOTED,
     SPACE,
+    STRING,
     find_all,
     inside_quotes,
+    string_content,
     strip_space,
 )
 from wavebook.operators.keyed import last_per_key
@@ -35,11 +37,10 @@ _SPEC = rf"{INTEGER}{_GAP}-{_GAP}{INTEGER}|{INTEGER}(?:{_GAP},{_GAP}{INTEGER})*+
 _ENTRY = rf"""(?i)(?=[-0-9'"O])({_SPEC}){_GAP}={_GAP}({QUOTED})"""
 
 # The strict reading: each match starts where the last ended, so strings and comments are respected.
-_STRING = r"""(?:(?:'[^']*+')++|(?:"[^"]*+")++)"""
-_UP_TO_COMMENT = rf"""(?s)\G((?:[^'"/]++|{_STRING}|/(?!\*))*+)/\*.*?\*/"""
-_STATEMENT = rf"""\G((?:[^'";/]++|{_STRING}|/(?!\*))*+);"""
+_UP_TO_COMMENT = rf"""(?s)\G((?:[^'"/]++|{STRING}|/(?!\*))*+)/\*.*?\*/"""
+_STATEMENT = rf"""\G((?:[^'";/]++|{STRING}|/(?!\*))*+);"""
 _STRICT_BLOCK = rf"(?is)\A{_GAP}{_OPENING}(.*)"
-_STRICT_ENTRY = rf"""\G((?:[^'"=]++|{_STRING}|=(?!{_GAP}['"]))*+)={_GAP}({_STRING})"""
+_STRICT_ENTRY = rf"""\G((?:[^'"=]++|{STRING}|=(?!{_GAP}['"]))*+)={_GAP}({STRING})"""
 
 
 def _strict_blocks(text: str) -> Column:
@@ -49,11 +50,6 @@ def _strict_blocks(text: str) -> Column:
     return F.flatten(blocks)
 
 
-def _undouble_quotes(quoted: Column) -> Column:
-    quote = F.left(quoted, F.lit(1))
-    return F.replace(inside_quotes(quoted), F.repeat(quote, 2), quote)
-
-
 def format_entries(programs: DataFrame, strict: bool = False) -> DataFrame:
     """One row per entry: ``block_pos``, ``entry_pos``, ``format_name``, ``spec``, ``code_label``.
 
@@ -63,7 +59,7 @@ def format_entries(programs: DataFrame, strict: bool = False) -> DataFrame:
     carried = [name for name in programs.columns if name != "doc_text"]
     blocks = _strict_blocks("doc_text") if strict else find_all("doc_text", _BLOCK, "name", "body")
     entries = find_all("body", _STRICT_ENTRY if strict else _ENTRY, "spec", "label")
-    unquote = _undouble_quotes if strict else inside_quotes
+    unquote = string_content if strict else inside_quotes
     return (
         programs.select(*carried, F.posexplode(blocks).alias("block_index", "block"))
         .selectExpr(*carried, "block_index", "upper(block.name) AS format_name", "block.body")

@@ -11,19 +11,19 @@ from wavebook.sources.raw_files import RawFiles
 from wavebook.workspace import checkpoint
 
 
-def read_dictionaries(releases: DataFrame, raw: RawFiles) -> DataFrame:
+def read_dictionaries(releases: DataFrame, raw: RawFiles, strict: bool = False) -> DataFrame:
     """Codes and labels from each release's best source, without storing any document."""
     programs = read_programs(raw.with_content(raw.label_sources(releases)))
-    return release_dictionaries(checkpoint(programs))
+    return release_dictionaries(checkpoint(programs), strict)
 
 
-def release_dictionaries(programs: DataFrame) -> DataFrame:
+def release_dictionaries(programs: DataFrame, strict: bool = False) -> DataFrame:
     """Codes and labels from one program per release, given as ``kind`` and ``doc_text``."""
 
     def texts(condition: Column) -> DataFrame:
         return programs.where(condition).select("release_id", "doc_text")
 
     is_comment = F.col("kind") == COMMENT_KIND
-    return format_dictionaries(texts(~is_comment), ["release_id"]).unionByName(
-        comment_dictionaries(texts(is_comment), ["release_id"])
+    return format_dictionaries(texts(~is_comment), ["release_id"], strict).unionByName(
+        comment_dictionaries(texts(is_comment), ["release_id"], strict)
     )

@@ -23,7 +23,6 @@ from wavebook.sources.manifest import (
     DATA_KIND,
     FORMAT_KINDS,
     LAYOUT_KIND,
-    best_label_source,
     list_artifacts,
 )
 from wavebook.sources.raw_files import RawFiles
@@ -135,11 +134,12 @@ def parse_comment_labels(
     years: Years = None,
     force: bool = False,
     reports: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write dictionaries from comments where there is no format program. Returns the report."""
     releases = in_years(releases, years)
     work = _plan_work(raw.label_sources(releases), folder)
-    outcomes = _comment_job().run(releases, work, raw, folder, force)
+    outcomes = _comment_job(strict).run(releases, work, raw, folder, force)
     return write_report(outcomes, "parse_comment_labels", reports)
 
 
@@ -155,7 +155,7 @@ def write_missing_documents(
     jobs = {
         "parse_layouts": _layout_job(),
         "parse_format_labels": _format_job(strict),
-        "parse_comment_labels": _comment_job(),
+        "parse_comment_labels": _comment_job(strict),
     }
     runs = (partial(job.run, releases, work, raw, folder, force=False) for job in jobs.values())
     return dict(zip(jobs, run_together(releases.sparkSession, runs)))
@@ -244,8 +244,9 @@ def _format_job(strict: bool) -> _DocumentJob:
     return _labels_job(FORMAT_LABELS, FORMAT_KINDS, partial(format_dictionaries, strict=strict))
 
 
-def _comment_job() -> _DocumentJob:
-    return _labels_job(COMMENT_LABELS, [COMMENT_KIND], comment_dictionaries, FORMAT_KINDS)
+def _comment_job(strict: bool) -> _DocumentJob:
+    extract = partial(comment_dictionaries, strict=strict)
+    return _labels_job(COMMENT_LABELS, [COMMENT_KIND], extract, FORMAT_KINDS)
 
 
 def _labels_job(

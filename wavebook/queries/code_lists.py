@@ -62,14 +62,19 @@ def parse_format_labels(spark: SparkSession, folder: str) -> DataFrame:
     return documents.dictionaries(releases).select(*_DICTIONARY_COLUMNS)
 
 
-def parse_comment_labels(spark: SparkSession, folder: str) -> DataFrame:
+def parse_comment_labels(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Save labels documents for releases that have only comments, and read the documents back."""
     releases, raw = releases_and_files(spark, folder)
     documents = metadata.MetadataFolder(spark, new_folder(spark, "metadata"))
-    metadata.parse_comment_labels(releases, raw, documents)
+    metadata.parse_comment_labels(releases, raw, documents, strict=strict)
     return documents.dictionaries(releases).select(*_DICTIONARY_COLUMNS)
 
 
+def repair_comment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The same documents as a strict build makes them, with ranges, lists and apostrophes whole."""
+    return parse_comment_labels(spark, folder, strict=True)
+
+
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that releases of the same year label differently."""
     releases, raw = releases_and_files(spark, folder)
