@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -51,6 +52,10 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> list:
     def rough(value):
         return float(f"{value:.11g}") if isinstance(value, float) else value

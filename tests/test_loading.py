@@ -91,13 +91,16 @@ def test_a_load_that_stopped_before_its_commit_is_invisible_and_is_resumed(store
     assert_rows(store.read().select("A"), [(1,), (2,)])
 
 
-def test_a_replacement_that_stopped_between_its_renames_is_finished(spark, store):
+def test_a_replacement_that_stopped_between_its_renames_is_finished_by_the_next_load(spark, store):
     load(store, release(1, A=1))
     with patch.object(staging, "hadoop_path", wraps=staging.hadoop_path) as resolve:
         resolve.side_effect = [DEFAULT, DEFAULT, OSError]
         with pytest.raises(OSError):
             load(store, release(1, A=2), force=True)
-    assert_rows(WaveStore(spark, store.root).read().select("A"), [(2,)])
+    assert_rows(WaveStore(spark, store.root).read().select("A"), [(1,)])
+    report = load(WaveStore(spark, store.root), release(1, A=3))
+    assert_rows(report.select("action"), [("skipped",)])
+    assert_rows(store.read().select("A"), [(2,)])
     assert_any_reader_agrees(store)
 
 

@@ -59,9 +59,10 @@ def test_uncommitted_and_replaced_folders_are_never_read(drifting):
     drifting.commit([put(drifting, 2001, "c", ["float(5) AS d"])], replace_years=[2001])
     assert drifting.years() == [2002, 2001]
     assert_rows(drifting.read([2001, 1900]), [(2001, 5.0)])
-    assert not any(storage.exists(drifting.path(folder)) for folder in (replaced, abandoned))
+    for year, batch in (replaced, abandoned):
+        assert not storage.exists(f"{drifting.year_path(year)}/write_batch={batch}")
     unused = [pq.read_table(storage.locate(path)[1]) for path in drifting.unused_paths()]
-    assert [table.column_names for table in unused] == [["YEAR", "C", "A"], ["YEAR", "Z"]]
+    assert {tuple(table.column_names) for table in unused} == {("YEAR", "C", "A"), ("YEAR", "Z")}
 
 
 def test_files_are_zstd_with_statistics_and_bounded_row_groups(spark, tmp_path):

@@ -47,8 +47,22 @@ class Dataset:
         replaced in one commit; if it is stored but none of its archives can be read, all of it
         stays as it was. An absent or unreadable file stops no other release. With ``describe_all``,
         stored variables that no layout page lists are described from their transport headers.
+        With ``strict``, the dictionaries that this run makes keep their ranges and apostrophes.
         Returns each stage's report by name.
         """
+        with self.waves.writing():
+            return self._build(releases, raw, years, force, keep_double, strict, describe_all)
+
+    def _build(
+        self,
+        releases: DataFrame,
+        raw: RawFiles,
+        years: Years,
+        force: bool,
+        keep_double: Collection[str],
+        strict: bool,
+        describe_all: bool,
+    ) -> dict[str, DataFrame]:
         listed, before = set(years_in(releases)), set(self.waves.folders())
         wanted = listed if years is None else listed & set(years)
         documents, companions = self.metadata, None

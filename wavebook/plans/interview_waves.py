@@ -55,7 +55,7 @@ def write_waves(
     spark, variables = store.spark, variables_of(interviews)
     wanted, dictionary = in_years(interviews, years), in_years(dictionary, years)
 
-    with scratch_folder(spark, "interviews-by-year") as scratch:
+    with store.writing(), scratch_folder(spark, "interviews-by-year") as scratch:
         (found, read_year), plan, labeler = run_together(
             spark,
             [

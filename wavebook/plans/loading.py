@@ -49,10 +49,11 @@ def load_waves(
     the report, in which each release is 'loaded', 'skipped', 'failed' or has 'no_input'.
     """
     wanted = in_years(releases, years)
-    done = store.releases().where(F.lit(not force)).selectExpr("release_id", "true AS done")
-    pending = wanted.join(done, "release_id", "left_anti")
-    archives = checkpoint(raw.present(list_artifacts(pending, kinds=[DATA_KIND])))
-    attempts = load_archives(archives, raw, dictionaries, store, force, keep_double, companions)
+    with store.writing():
+        done = store.releases().where(F.lit(not force)).selectExpr("release_id", "true AS done")
+        pending = wanted.join(done, "release_id", "left_anti")
+        archives = checkpoint(raw.present(list_artifacts(pending, kinds=[DATA_KIND])))
+        attempts = load_archives(archives, raw, dictionaries, store, force, keep_double, companions)
     outcomes = (
         wanted.join(done, "release_id", "left")
         .join(attempts.selectExpr("*", "true AS attempted"), "release_id", "left")
@@ -96,15 +97,15 @@ def load_archives(
         tasks = spark.sparkContext.defaultParallelism
         files = checkpoint(files).repartitionByRange(tasks, "survey_year", "release_id")
 
-    with scratch_folder(spark, "transport-blocks") as scratch:
+    with store.writing(), scratch_folder(spark, "transport-blocks") as scratch:
         blocks = stage_blocks(files, f"{scratch}/blocks", ["survey_year"])
         headers = checkpoint(file_headers(blocks))
         loaded = headers.where("problem IS NULL").select(*LEDGER_COLUMNS)
         written, outdated = _write_years(blocks, loaded, store, replace_years, keep_double)
+        years = {folder.year for folder in written}
+        along = companions(years) if companions else ()
+        store.commit(written, years if replace_years else (), outdated, along)
 
-    years = {folder.year for folder in written}
-    along = companions(years) if companions else ()
-    store.commit(written, years if replace_years else (), outdated, along)
     replaced = "replaced.var_name AS replaced_variables"
     return headers.selectExpr("release_id", "n_rows", replaced, "problem")
 
@@ -152,9 +153,10 @@ def _outdated_folders(
     holders = reloaded.select("survey_year", "write_batch").distinct().collect()
     outdated = {WaveFolder(*holder) for holder in holders}
     due = {shape.year: {field.name: field.dataType for field in shape.schema} for shape in shapes}
-    for folder in store.folders(due):
+    folders = store.folders(due)
+    for folder, schema in zip(folders, store.schemas(folders)):
         types = due[folder.year]
-        for field in store.schema(folder):
+        for field in schema:
             is_retyped = types.get(field.name, field.dataType) != field.dataType
             if is_retyped or distinct_name(field.name, types) != field.name:
                 outdated.add(folder)
@@ -163,13 +165,15 @@ def _outdated_folders(
 
 def read_numbers(store: WaveStore, variables: Sequence[str]) -> DataFrame:
     """All stored rows, with the given variables as numbers: null where a release delivered text."""
-    waves = store.read()
+    folders = store.folders()
+    waves = store.read_folders(folders)
     textual = [name for name, kind in waves.dtypes if name in variables and kind == "string"]
     if not textual:
         return waves
     delivered = F.expr("filter(variables, variable -> NOT variable.is_text).var_name")
     numeric = F.array_intersect(delivered, F.lit(textual))
-    releases = store.ledger().select("release_id", numeric).toDF(RELEASE_ID, "numeric_variables")
+    ledger = store.ledger(folders)
+    releases = ledger.select("release_id", numeric).toDF(RELEASE_ID, "numeric_variables")
     numbers = {
         name: F.when(F.array_contains("numeric_variables", name), F.col(name).try_cast("float"))
         for name in textual
@@ -180,12 +184,13 @@ def read_numbers(store: WaveStore, variables: Sequence[str]) -> DataFrame:
 
 def stored_totals(store: WaveStore) -> DataFrame:
     """For each release with observations, these and their labels as counted in the stored files."""
-    waves = store.read()
+    folders = store.folders()
+    waves = store.read_folders(folders)
     release_id = column_or_null(waves, RELEASE_ID, "bigint")
     counted = (
         waves.select(release_id.alias("release_id"), count_labels(waves).alias("n_labels"))
         .groupBy("release_id")
         .agg(F.expr("count(*) AS n_rows"), F.expr("sum(n_labels) AS n_labels"))
     )
-    ledger = store.releases().select("release_id", "survey_year", "label_kind")
+    ledger = store.ledger(folders).select("release_id", "survey_year", "label_kind")
     return ledger.join(counted, "release_id")

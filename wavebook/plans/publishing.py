@@ -12,7 +12,7 @@ from wavebook.operators.years import Years, years_in
 from wavebook.plans.dataset import Dataset
 from wavebook.plans.landing import land_raw_files
 from wavebook.session import local_frame, run_together
-from wavebook.sources.files import map_files
+from wavebook.sources.files import copy_files
 from wavebook.sources.raw_files import RawFiles, RawFolder
 from wavebook.sources.staging import Staging
 from wavebook.sources.wave_store import PARQUET_OPTIONS, WaveStore
@@ -32,16 +32,19 @@ def land_build_and_publish(
     force: bool = False,
     skip_codebook: bool = False,
     keep_double: Collection[str] = (),
+    strict: bool = False,
+    describe_all: bool = False,
 ) -> dict[str, DataFrame]:
     """Take the given years, or all, from fetched files to ``target``. Returns the stages' reports.
 
-    Without a ``source``, landing is skipped and the files already in ``raw`` are used.
+    Without a ``source``, landing is skipped and the files already in ``raw`` are used. The
+    last three options are those of ``Dataset.build``.
     """
     reports = {}
     if source is not None:
         choice = (years, skip_codebook, force, dataset.reports)
         reports["land_raw_files"] = land_raw_files(releases, source, raw, *choice)
-    reports |= dataset.build(releases, raw, years, force, keep_double)
+    reports |= dataset.build(releases, raw, years, force, keep_double, strict, describe_all)
     publish_waves(dataset.waves, target)
     return reports
 
@@ -53,14 +56,18 @@ def publish_waves(store: WaveStore, target: str) -> list[int]:
     decoded. A year without observations has no folder, and a folder that this did not write is
     never touched.
     """
-    spark, target = store.spark, qualify(store.spark, target)
-    staging = Staging(spark, target)
-    staging.finish()
-    draft = staging.path(unique_name())
-    filled = years_in(store.releases().where("n_rows > 0"))
+    target = qualify(store.spark, target)
+    staging = Staging(store.spark, target)
+    with staging.writing():
+        return _publish_changes(store, target, staging)
+
+
+def _publish_changes(store: WaveStore, target: str, staging: Staging) -> list[int]:
+    spark, stored, draft = store.spark, store.folders(), staging.path(unique_name())
+    filled = years_in(store.ledger(stored).where("n_rows > 0"))
     changed, copies, rewrites, moves = [], [], [], []
-    for year, schema in store.columns().items():
-        folders = store.folders([year]) if year in filled else []
+    for year, schema in store.columns_of(stored).items():
+        folders = [folder for folder in stored if folder.year == year and year in filled]
         batches, visible = [folder.batch for folder in folders], f"{target}/{year}"
         origin = storage.read_json(f"{visible}/{_ORIGIN}")
         if batches == (origin or []):
@@ -72,20 +79,14 @@ def publish_waves(store: WaveStore, target: str) -> list[int]:
         moves += [staging.retirement(visible), (staged, visible)]
         if folders:
             storage.write_json(f"{staged}/{_ORIGIN}", batches)
-        if all(store.schema(folder).names == schema.names for folder in folders):
+        if all(own.names == schema.names for own in store.schemas(folders)):
             files = (file for folder in folders for file in store.files(folder))
             copies += [(file, f"{staged}/{posixpath.basename(file)}") for file in files]
         else:
-            writer = store.read_year(year).write.mode("append").options(**PARQUET_OPTIONS)
+            writer = store.read_year(year, folders).write.mode("append").options(**PARQUET_OPTIONS)
             rewrites.append(partial(writer.parquet, staged))
 
     pairs = over_all_cores(local_frame(spark, copies, "source string, target string"))
-    run_together(spark, [map_files(pairs, _copy, pairs.columns, "copied boolean").count, *rewrites])
+    run_together(spark, [partial(copy_files, pairs), *rewrites])
     staging.apply(moves)
     return changed
-
-
-def _copy(source: str, target: str) -> list[tuple]:
-    with storage.open_file(source) as stream:
-        storage.write_file(target, stream)
-    return [(True,)]

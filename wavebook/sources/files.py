@@ -112,3 +112,14 @@ def write_files(files: DataFrame, path: Column, content: Column) -> int:
 
     targets = files.select(path.alias("path"), content.cast("binary").alias("content"))
     return map_files(targets, write, ["path", "content"], "written boolean").count()
+
+
+def copy_files(pairs: DataFrame) -> int:
+    """Copy each row's ``source`` to its ``target``, on the executors; returns their number."""
+
+    def copy(source: str, target: str) -> list[tuple]:
+        with storage.open_file(source) as stream:
+            storage.write_file(target, stream)
+        return [(True,)]
+
+    return map_files(pairs, copy, ["source", "target"], "copied boolean").count()

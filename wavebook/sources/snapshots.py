@@ -31,6 +31,11 @@ def latest(root: str) -> dict:
     return storage.read_json(_path(root, _newest_number(root))) or {}
 
 
+def next_path(root: str) -> str:
+    """Where a record has to appear to become the newest."""
+    return _path(root, _newest_number(root) + 1)
+
+
 def publish(root: str, record: dict) -> None:
     """Make ``record`` the newest."""
-    storage.write_json(_path(root, _newest_number(root) + 1), record)
+    storage.write_json(next_path(root), record)

@@ -1,16 +1,18 @@
 """Changing a folder that anyone may read, without ever showing half-written files.
 
 Output is written beside the folder and then renamed into it, and what it replaces is renamed out of
-it. The renames are recorded before they begin, so if a run stops among them, the next one finishes
-them. Nothing is deleted, and a folder has one writer at a time.
+it. The renames are recorded before they begin, so if a run stops among them, the next writer
+finishes them. A lease admits one writer at a time, readers change nothing, and no data is deleted.
 """
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from wavebook import storage
+from wavebook.sources.lease import Lease
 from wavebook.workspace import hadoop_path, unique_name
 
 Move = tuple[str, str]
@@ -23,6 +25,7 @@ class Staging:
         self.spark = spark
         self.root = f"{visible}.work"
         self._record = f"{self.root}/pending_moves.json"
+        self._lease = Lease(f"{self.root}/leases")
 
     def path(self, name: str) -> str:
         """Where output of this name waits."""
@@ -32,16 +35,42 @@ class Staging:
         """The move that takes a replaced folder out of sight."""
         return path, f"{self.root}/retired/{unique_name()}-{posixpath.basename(path)}"
 
+    @contextmanager
+    def writing(self, patience: float = 0) -> Iterator[None]:
+        """Be the one writer within the block, having finished what a stopped one left undone.
+
+        Blocks may nest. Raises ``LeaseError`` if another writer outlasts ``patience`` seconds.
+        """
+        with self._lease.held(patience) as is_outermost:
+            if is_outermost:
+                self._finish()
+            yield
+
     def apply(self, moves: Iterable[Move]) -> None:
         """Rename those of the folders that exist, in order."""
-        self.finish()
-        if due := [move for move in moves if storage.exists(move[0])]:
-            storage.write_json(self._record, due)
-            self.finish()
-
-    def finish(self) -> None:
-        """Make the recorded renames that have not been made yet."""
-        moves = storage.read_json(self._record) or []
+        with self.writing():
+            if self.pending():
+                raise OSError(f"The renames in {self._record} failed; begin writing anew")
+            if due := [move for move in moves if storage.exists(move[0])]:
+                self._lease.confirm()
+                storage.write_json(self._record, due)
+                self._finish()
+
+    def pending(self) -> list[Move]:
+        """The recorded renames, of which some may have been made already."""
+        return storage.read_json(self._record) or []
+
+    def unused_paths(self, others: Iterable[str] = ()) -> list[str]:
+        """Replaced folders, the output of stopped runs and ``others``; none during a commit.
+
+        They are for a retention job to clear away while no writer is at work.
+        """
+        areas = (f"{self.root}/retired", f"{self.root}/staged")
+        own = (f"{area}/{name}" for area in areas for name in storage.list_names(area))
+        return [] if self.pending() else [*own, *others]
+
+    def _finish(self) -> None:
+        moves = self.pending()
         for source, target in moves:
             if storage.exists(source) and not storage.exists(target):
                 storage.make_folder(posixpath.dirname(target))
@@ -50,9 +79,3 @@ class Staging:
                     raise OSError(f"Could not rename {source} to {target}")
         if moves:
             storage.write_json(self._record, [])
-
-    def unused_paths(self) -> list[str]:
-        """Replaced folders and the output of stopped runs, for a retention job to clear away."""
-        self.finish()
-        areas = (f"{self.root}/retired", f"{self.root}/staged")
-        return [f"{area}/{name}" for area in areas for name in storage.list_names(area)]

@@ -1,30 +1,39 @@
 """Labelled observations as Parquet by year, each year with its own columns.
 
-Files lie in ``<root>/YEAR=<year>/write_batch=<name>/``. Only complete and current folders are ever
-there, so any Parquet reader sees each observation once. The folders of a year agree on the type of
-every column that they share. The ledger in ``<root>/_ledgers/`` says which releases a folder holds.
+Files lie in ``<root>/YEAR=<year>/write_batch=<name>/``. Only complete folders are ever there, and
+never two with the same observation, so any Parquet reader can open a year's path or a glob. The
+folders of a year agree on the type of every column that they share. The ledger in
+``<root>/_ledgers/`` says which releases a folder holds.
+
+This library's readers follow a numbered snapshot of the current folders instead of a listing. They
+never write, and see a commit whole or not at all. Writers take turns under a lease.
 """
 
+import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, ShortType, StructField, StructType
+from pyspark.sql.types import DataType, ShortType, StringType, StructField, StructType
 
 from wavebook import storage
 from wavebook.functions.codes import LABEL_SUFFIX, label_name
 from wavebook.functions.constants import constant
+from wavebook.operators.scaling import over_all_cores
 from wavebook.operators.waves import YEAR, distinct_name, merge_schemas, unite_by_name
 from wavebook.operators.years import Years
 from wavebook.session import empty_frame, local_frame
+from wavebook.sources import footers, snapshots
+from wavebook.sources.files import copy_files
 from wavebook.sources.staging import Move, Staging
 from wavebook.sources.xport import VARIABLES_TYPE
-from wavebook.workspace import qualify
+from wavebook.workspace import qualify, unique_name
 
 ROW_GROUP_ROWS = 50_000
 PARQUET_OPTIONS = {
@@ -48,6 +57,7 @@ LEDGER_COLUMNS = {
 
 _MAX_PADDING = 200
 _BATCH = "write_batch"
+_KEEPS = "keep_originals"
 
 
 class WaveFolder(NamedTuple):
@@ -57,34 +67,56 @@ class WaveFolder(NamedTuple):
     batch: str
 
 
+class _Snapshot(NamedTuple):
+    """The folders that are read, and those below the root. They differ after a compaction."""
+
+    current: list[WaveFolder]
+    shown: list[WaveFolder]
+
+
 class WaveStore:
-    """The yearly Parquet files at ``root`` and the ledger of the releases loaded into them."""
+    """The yearly Parquet files at ``root`` and the ledger of the releases loaded into them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A folder is first written below ``<root>.work``. With ``keep_originals`` it stays there to be
+    read, and the root gets a twin, so that no later commit takes a file from under a running scan.
+    That is the default on mounted disks, where twins are hard links. Elsewhere they are copies, so
+    by default folders are renamed, and a scan has to be opened again if its folder is replaced. The
+    store remembers the choice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_originals: bool | None = None):
         self.spark = spark
         self.root = qualify(spark, root)
         self.staging = Staging(spark, self.root)
+        if keep_originals is None:
+            keep_originals = snapshots.latest(self.root).get(_KEEPS, storage.is_mounted(self.root))
+        self._keeps = keep_originals
+        self._originals = f"{self.staging.root}/written"
         self._schemas: dict[WaveFolder, StructType] = {}
 
     def year_path(self, year: int) -> str:
-        """The folder below which all of a year's files lie."""
+        """The folder below which any reader finds all of a year's files."""
         return f"{self.root}/{YEAR}={year}"
 
     def path(self, folder: WaveFolder) -> str:
-        """Where a committed folder is."""
-        return f"{self.year_path(folder.year)}/{_BATCH}={folder.batch}"
+        """Where a committed folder is read."""
+        return _below(self._base(folder), folder)
 
     def files(self, folder: WaveFolder) -> list[str]:
         """The Parquet files of a committed folder."""
-        path = self.path(folder)
-        return [f"{path}/{name}" for name in storage.list_names(path) if name.endswith(".parquet")]
+        return footers.parquet_files(self.path(folder))
+
+    def _base(self, folder: WaveFolder) -> str:
+        usual, other = (self._originals, self.root) if self._keeps else (self.root, self._originals)
+        return usual if storage.exists(_below(usual, folder)) else other
 
-    def _staged(self, folder: WaveFolder) -> str:
-        return self.staging.path(f"{folder.batch}-{folder.year}")
+    def writing(self, patience: float = 0) -> AbstractContextManager[None]:
+        """Hold the store's lease, from reading what it has to committing; see ``Staging``."""
+        return self.staging.writing(patience)
 
     def write_folder(self, folder: WaveFolder, wave: DataFrame) -> WaveFolder:
         """Write rows to a new folder. They stay outside the store until :meth:`commit`."""
-        wave.write.options(**PARQUET_OPTIONS).parquet(self._staged(folder))
+        wave.write.options(**PARQUET_OPTIONS).parquet(_below(self._originals, folder))
         return folder
 
     def write_ledger(self, batch: str, releases: DataFrame) -> None:
@@ -100,10 +132,77 @@ class WaveStore:
         along: Iterable[Move] = (),
     ) -> None:
         """Move the written folders in and the replaced ones out, with any moves ``along``."""
-        replaced = {*self.folders(replace_years), *replace_folders}
-        leaving = (self.staging.retirement(self.path(folder)) for folder in replaced)
-        arriving = ((self._staged(folder), self.path(folder)) for folder in written)
-        self.staging.apply([*leaving, *arriving, *along])
+        with self.writing():
+            before = self._snapshot()
+            replaced = {*replace_folders, *(f for f in before.current if f.year in replace_years)}
+            current = _exchanged(before.current, replaced, written)
+            redone = {folder.year for folder in replaced}
+            shown = _caught_up([*before.shown, *written], current, redone)
+            self._publish(before, _Snapshot(current, shown), along)
+
+    def commit_same_rows(
+        self, written: Sequence[WaveFolder], superseded: Collection[WaveFolder]
+    ) -> None:
+        """Let folders take over from others with the same rows. No file moves for now."""
+        with self.writing():
+            before = self._snapshot()
+            current = _exchanged(before.current, set(superseded), written)
+            self._publish(before, _Snapshot(current, before.shown))
+
+    def clear_superseded(self, years: Years = None) -> list[int]:
+        """Take out of the store what compaction has superseded; returns the years that had any.
+
+        Scans opened since the compaction go on undisturbed. The files join ``unused_paths``.
+        """
+        with self.writing():
+            before = self._snapshot()
+            behind = {folder.year for folder in set(before.shown) ^ set(before.current)}
+            if due := behind if years is None else behind.intersection(years):
+                shown = _caught_up(before.shown, before.current, due)
+                self._publish(before, _Snapshot(before.current, shown))
+            return sorted(due, reverse=True)
+
+    def _publish(self, before: _Snapshot, after: _Snapshot, along: Iterable[Move] = ()) -> None:
+        """Rename folders out of the root and into it, and last of all the new snapshot."""
+        if before == after and not (along := list(along)):
+            return
+        if not snapshots.latest(self.root):
+            snapshots.publish(self.root, before._asdict())
+        leaving = map(self._departure, sorted(set(before.shown) - set(after.shown)))
+        arriving = sorted(set(after.shown) - set(before.shown))
+        in_use = arriving if self._keeps else set(arriving).intersection(before.current)
+        sources = {folder: _below(self._originals, folder) for folder in arriving}
+        sources |= self._twins(in_use)
+        record = self.staging.path(f"{unique_name()}.json")
+        storage.write_json(record, after._asdict() | {_KEEPS: self._keeps})
+        arrivals = ((source, _below(self.root, folder)) for folder, source in sources.items())
+        self.staging.apply([*leaving, *arrivals, *along, (record, snapshots.next_path(self.root))])
+
+    def _departure(self, folder: WaveFolder) -> Move:
+        """A folder goes back where it was written, for readers of the snapshot before."""
+        shown, original = _below(self.root, folder), _below(self._originals, folder)
+        return self.staging.retirement(shown) if storage.exists(original) else (shown, original)
+
+    def _twins(self, folders: Iterable[WaveFolder]) -> dict[WaveFolder, str]:
+        """New folders with the same files, linked or else copied."""
+        twins, copies = {folder: self.staging.path(unique_name()) for folder in folders}, []
+        for folder, twin in twins.items():
+            original = _below(self._originals, folder)
+            if not storage.link_files(original, twin):
+                files = footers.parquet_files(original)
+                copies += [(file, f"{twin}/{posixpath.basename(file)}") for file in files]
+        if copies:
+            pairs = local_frame(self.spark, copies, "source string, target string")
+            copy_files(over_all_cores(pairs))
+        return twins
+
+    def _snapshot(self) -> _Snapshot:
+        """The newest snapshot. A store that has none yet consists of what lies below its root."""
+        if not (record := snapshots.latest(self.root)):
+            listed = _folders_below(self.root)
+            # Had a first commit begun during the listing, there would be a snapshot by now.
+            record = snapshots.latest(self.root) or _Snapshot(listed, listed)._asdict()
+        return _Snapshot(*([WaveFolder(*f) for f in record[name]] for name in _Snapshot._fields))
 
     def ledger(self, folders: Sequence[WaveFolder] | None = None) -> DataFrame:
         """One row per release in the given folders, or in all, with its ``write_batch``."""
@@ -123,15 +222,7 @@ class WaveStore:
 
     def folders(self, years: Years = None) -> list[WaveFolder]:
         """The committed folders, newest year first and within a year in order of writing."""
-        self.staging.finish()
-        named = (re.fullmatch(rf"{YEAR}=(-?\d+)", name) for name in storage.list_names(self.root))
-        return [
-            WaveFolder(year, name.removeprefix(f"{_BATCH}="))
-            for year in sorted((int(match[1]) for match in named if match), reverse=True)
-            if years is None or year in years
-            for name in storage.list_names(self.year_path(year))
-            if name.startswith(f"{_BATCH}=")
-        ]
+        return [f for f in self._snapshot().current if years is None or f.year in years]
 
     def years(self, among: Years = None) -> list[int]:
         """The stored years, newest first."""
@@ -139,22 +230,37 @@ class WaveStore:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced data and of stopped runs, for a retention job to clear away."""
-        return self.staging.unused_paths()
-
-    def schema(self, folder: WaveFolder) -> StructType:
-        """A folder's columns, from the footer of one of its files."""
-        if folder not in self._schemas:
-            with storage.open_file(self.files(folder)[0]) as stream:
-                self._schemas[folder] = from_arrow_schema(pq.read_schema(stream))
-        return self._schemas[folder]
+        current, shown = self._snapshot()
+        in_use = set(current) if self._keeps else set(current) - set(shown)
+        spare = (folder for folder in _folders_below(self._originals) if folder not in in_use)
+        return self.staging.unused_paths(_below(self._originals, folder) for folder in spare)
+
+    def schemas(self, folders: Sequence[WaveFolder]) -> list[StructType]:
+        """Each folder's columns. A footer is read once, and by a task if there are many."""
+        unknown = [folder for folder in folders if folder not in self._schemas]
+        found = footers.folder_schemas(self.spark, [*map(self.path, unknown)])
+        self._schemas.update(zip(unknown, found))
+        return [self._schemas[folder] for folder in folders]
 
     def columns(self, years: Years = None) -> dict[int, StructType]:
         """Each stored year's columns in order, newest year first."""
+        return self.columns_of(self.folders(years))
+
+    def columns_of(self, folders: Sequence[WaveFolder]) -> dict[int, StructType]:
+        """The same for the given folders alone."""
+        by_year = groupby(zip(folders, self.schemas(folders)), key=lambda pair: pair[0].year)
         return {
-            year: _labels_after_variables(merge_schemas(map(self.schema, own)))
-            for year, own in groupby(self.folders(years), key=lambda folder: folder.year)
+            year: _labels_after_variables(merge_schemas(schema for _, schema in own))
+            for year, own in by_year
         }
 
+    def file_sizes(self, folders: Sequence[WaveFolder] | None = None) -> DataFrame:
+        """``n_rows`` and ``n_bytes`` of each file of the given folders, or of those in the root."""
+        folders = self._snapshot().shown if folders is None else folders
+        places = [(*folder, self.path(folder)) for folder in folders]
+        schema = f"survey_year smallint, {_BATCH} string, folder string"
+        return footers.file_sizes(local_frame(self.spark, places, schema))
+
     def inventory(self) -> DataFrame:
         """One row per stored year and column. Only footers are read."""
         rows = [
@@ -168,14 +274,14 @@ class WaveStore:
 
     def row_counts(self, years: Years = None) -> DataFrame:
         """The ``n_rows`` of each ``survey_year`` that has any, by one scan of no columns."""
-        folders = self.folders(years)
-        rows = self._scan({YEAR: ShortType()}, folders) if folders else self.read(years)
+        rows = self._scan({YEAR: ShortType()}, self.folders(years))
         return rows.groupBy(YEAR).count().toDF("survey_year", "n_rows")
 
-    def read_year(self, year: int) -> DataFrame:
-        """One stored year, with its own columns."""
-        reader = self.spark.read.schema(self.columns([year])[year])
-        return reader.parquet(self.year_path(year), recursiveFileLookup=True)
+    def read_year(self, year: int, folders: Sequence[WaveFolder] | None = None) -> DataFrame:
+        """One stored year, or the given folders of it, with its own columns."""
+        folders = self.folders([year]) if folders is None else folders
+        reader = self.spark.read.schema(self.columns_of(folders)[year])
+        return reader.parquet(*map(self.path, folders), recursiveFileLookup=True)
 
     def read(self, years: Years = None) -> DataFrame:
         """The given stored years, or all, as one table.
@@ -183,18 +289,21 @@ class WaveStore:
         Columns come in the order first seen, newest year first, and are null in years without
         them. A variable that is text anywhere is text everywhere. Filters on YEAR prune folders.
         """
-        folders = self.folders(years)
+        return self.read_folders(self.folders(years))
+
+    def read_folders(self, folders: Sequence[WaveFolder]) -> DataFrame:
+        """The same for a list from :meth:`folders`, to which a :meth:`ledger` can be pinned too."""
         if not folders:
             return empty_frame(self.spark, f"{YEAR} smallint")
-        return unite_by_name(self.scans(folders), merge_schemas(self.columns(years).values()))
+        return unite_by_name(self.scans(folders), merge_schemas(self.columns_of(folders).values()))
 
     def scans(self, folders: Sequence[WaveFolder]) -> list[DataFrame]:
         """The rows of the given folders with their types untouched, in a few scans."""
         # Parquet reads an absent column as null, so folders can share a scan, which keeps the plan
         # small however many there are.
         groups: list[tuple[dict, list[WaveFolder]]] = []
-        for folder in folders:
-            own = {field.name: field.dataType for field in self.schema(folder)}
+        for folder, schema in zip(folders, self.schemas(folders)):
+            own = {field.name: field.dataType for field in schema}
             for types, members in groups:
                 if _can_share_scan(types, own):
                     types.update(own)
@@ -206,8 +315,48 @@ class WaveStore:
 
     def _scan(self, types: dict, folders: Sequence[WaveFolder]) -> DataFrame:
         schema = StructType([StructField(*column) for column in types.items()])
-        reader = self.spark.read.schema(schema.add(_BATCH, "string")).option("basePath", self.root)
-        return reader.parquet(*map(self.path, folders)).drop(_BATCH)
+        paths = defaultdict(list)
+        for folder in folders:
+            base = self._base(folder)
+            paths[base].append(_below(base, folder))
+        reader = self.spark.read.schema(StructType([*schema, StructField(_BATCH, StringType())]))
+        scans = [reader.option("basePath", base).parquet(*own) for base, own in paths.items()]
+        if not scans:
+            return empty_frame(self.spark, schema)
+        return reduce(DataFrame.union, scans).drop(_BATCH)
+
+
+def _below(base: str, folder: WaveFolder) -> str:
+    return f"{base}/{YEAR}={folder.year}/{_BATCH}={folder.batch}"
+
+
+def _folders_below(base: str) -> list[WaveFolder]:
+    named = (re.fullmatch(rf"{YEAR}=(-?\d+)", name) for name in storage.list_names(base))
+    return [
+        WaveFolder(year, name.removeprefix(f"{_BATCH}="))
+        for year in sorted((int(match[1]) for match in named if match), reverse=True)
+        for name in storage.list_names(f"{base}/{YEAR}={year}")
+        if name.startswith(f"{_BATCH}=")
+    ]
+
+
+def _exchanged(
+    current: Sequence[WaveFolder], replaced: set[WaveFolder], written: Sequence[WaveFolder]
+) -> list[WaveFolder]:
+    """The written folders stand where the first replaced one of their year stood, or else last."""
+    if gone := replaced.difference(current):
+        raise ValueError(f"Another commit has already replaced {sorted(gone)}")
+    vacated = {f.year: place for place, f in reversed([*enumerate(current)]) if f in replaced}
+    places = {folder: place for place, folder in enumerate(current) if folder not in replaced}
+    places |= {folder: vacated.get(folder.year, len(current)) for folder in written}
+    return sorted(places, key=lambda folder: (-folder.year, places[folder]))
+
+
+def _caught_up(
+    shown: Sequence[WaveFolder], current: Sequence[WaveFolder], years: Collection[int]
+) -> list[WaveFolder]:
+    """The current folders of the given years, and the shown ones of all others."""
+    return [f for f in shown if f.year not in years] + [f for f in current if f.year in years]
 
 
 def _can_share_scan(one: dict[str, DataType], other: dict[str, DataType]) -> bool:

@@ -1,5 +1,6 @@
 """Opening yearly Parquet by path or glob, whoever wrote it."""
 
+import posixpath
 import re
 from collections import defaultdict
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavebook.operators.waves import YEAR, normalize_wave
 from wavebook.operators.years import Years
 from wavebook.session import run_together
+from wavebook.sources.wave_store import WaveStore
 from wavebook.workspace import hadoop_path
 
 _YEAR_IN_NAME = re.compile(r"[/=_-]((?:19|20)\d\d)(?:\.parquet)?\Z")
@@ -19,10 +21,14 @@ def open_years(spark: SparkSession, pattern: str, years: Years = None) -> dict[i
 
     ``pattern`` is a path or glob of files or folders that are named like ``2024``, ``YEAR=2024`` or
     ``survey_2024.parquet``, or of the folder that holds them. Anything else there is ignored.
+    The years of a wave store are read by its snapshot, so a load that is under way does no harm.
     """
     paths = _by_year(spark, f"{pattern}/*") or _by_year(spark, pattern)
 
     def read(year: int) -> DataFrame:
+        store = WaveStore(spark, posixpath.dirname(paths[year][0]))
+        if paths[year] == [store.year_path(year)] and (folders := store.folders([year])):
+            return store.read_year(year, folders)
         rows = spark.read.parquet(*paths[year], mergeSchema=True, recursiveFileLookup=True)
         return normalize_wave(rows.drop(YEAR), year)
 

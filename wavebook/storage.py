@@ -6,9 +6,12 @@ with meaningful names, so they go through Arrow's file systems (mounted disks, H
 
 import io
 import json
+import os
 import posixpath
 import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, BinaryIO
 
 from pyarrow import fs
@@ -80,6 +83,36 @@ def write_file(path: str, content: BinaryIO) -> None:
     filesystem.move(unfinished, inner)
 
 
+@contextmanager
+def temporary_file(folder: str, suffix: str) -> Iterator[str]:
+    """A new path in the folder. The file that the block writes there is removed when it ends."""
+    path = f"{folder}/{uuid.uuid4().hex}{suffix}"
+    try:
+        yield path
+    finally:
+        if exists(path):
+            filesystem, made_here = locate(path)
+            filesystem.delete_file(made_here)
+
+
+def is_mounted(path: str) -> bool:
+    """Whether the operating system itself serves the path, from a local or a network disk."""
+    return isinstance(locate(path)[0], fs.LocalFileSystem)
+
+
+def link_files(source: str, target: str) -> bool:
+    """Give a folder's files second names in ``target``; false where there are no hard links."""
+    if not is_mounted(source):
+        return False
+    make_folder(target)
+    try:
+        for name in list_names(source):
+            os.link(f"{locate(source)[1]}/{name}", f"{locate(target)[1]}/{name}")
+    except OSError:
+        return False
+    return True
+
+
 def read_json(path: str) -> Any:
     """The value in a small JSON file, or None if there is no such file."""
     try:
