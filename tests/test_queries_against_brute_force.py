@@ -5,6 +5,7 @@ import json
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -80,6 +81,23 @@ def test_read_xport(spark, folder):
     assert_rows(raw.read_xport(spark, folder), expected)
 
 
+def test_scan_transport_files(spark, folder):
+    def text(value, encoding):
+        if isinstance(value, float):
+            return str(int(value) if value.is_integer() else value)
+        return value and value.encode("latin-1").decode(encoding, "replace")
+
+    expected = []
+    for (file_id, content), encoding in product(archives(folder), ["latin-1", "utf-8"]):
+        for row_no, row in enumerate(plain.transport(content)[1] or [], start=1):
+            texts = [text(row.get(name), encoding) for name in ("SEQNO", "DISTRICT", "REMARK")]
+            cells = map(row.get, ("_STATE", "GENHLTH", "_FINALWT", "_LLCPWT"))
+            numbers = [cell if isinstance(cell, float) else None for cell in cells]
+            n_filled = sum(cell is not None for cell in row.values())
+            expected.append((encoding, file_id, row_no, *texts, *numbers, n_filled))
+    assert_rows(raw.scan_transport_files(spark, folder), expected)
+
+
 def test_xport_variables(spark, folder):
     expected = [
         (file_id, position, *variable)
@@ -203,6 +221,16 @@ def test_dictionary_of_each_release(spark, folder, query, kinds):
     assert_rows(query(spark, folder), expected)
 
 
+def test_repair_comment_labels(spark, folder):
+    expected = []
+    for release_id, year, release in releases(folder):
+        if plain.label_source(folder, release)[0] == "sasout_sas":
+            text = plain.file_of(folder, release, "sasout_sas")["file_bytes"].decode("latin-1")
+            found = flat(plain.strict_comment_dictionary(text))
+            expected += [(release_id, name, code, year, label) for name, code, label in found]
+    assert_rows(code_lists.repair_comment_labels(spark, folder), expected)
+
+
 def test_dictionary_conflicts(spark, folder):
     uses = defaultdict(list)
     for _, year, release in sorted(releases(folder)):

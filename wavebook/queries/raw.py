@@ -1,10 +1,17 @@
 """What the manifest lists and what the fetched files hold."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wavebook.functions.text import has_extension
+from wavebook.functions.numbers import sum_sql
+from wavebook.functions.text import has_extension, quote_name
 from wavebook.operators import drift, load_status
+from wavebook.operators.scaling import broadcast_if_small
 from wavebook.plans import landing
+from wavebook.session import tune_for_wide_rows
 from wavebook.sources import xport
 from wavebook.sources.archives import describe_members
 from wavebook.sources.documents import decode_by_extension
@@ -12,8 +19,12 @@ from wavebook.sources.manifest import DATA_KIND, list_artifacts
 from wavebook.sources.raw_files import RawFolder, RawTable
 from wavebook.sources.reports import write_report
 from wavebook.sources.tables import read_table, read_tables
+from wavebook.sources.transport_scan import ROW_NUMBER, SOURCE_FILE, TransportFiles
 from wavebook.workspace import folder_until_exit, new_folder
 
+_SHOWN_TEXTS = ["SEQNO", "DISTRICT", "REMARK"]
+_SHOWN_NUMBERS = ["_STATE", "GENHLTH", "_FINALWT", "_LLCPWT"]
+
 
 def releases_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, RawTable]:
     """The manifest and the fetched files."""
@@ -78,6 +89,44 @@ def read_xport(spark: SparkSession, folder: str) -> DataFrame:
     return xport.read_cells(blocks)
 
 
+def scan_transport_files(
+    spark: SparkSession, folder: str, encodings: Sequence[str] = ("latin-1", "utf-8")
+) -> DataFrame:
+    """All transport files as one wide table, once per encoding, inflated only once.
+
+    Shows each observation's main variables and counts its filled cells. Unreadable archives go into
+    a report.
+    """
+    tune_for_wide_rows(spark)
+    files = TransportFiles(files_named(spark, folder, "zip"))
+    write_report(files.problems(), "scan_transport_files")
+
+    def scan(encoding: str) -> DataFrame:
+        wide = files.read(encoding, [*files.is_text, *_SHOWN_TEXTS, *_SHOWN_NUMBERS], _SHOWN_TEXTS)
+        filled = sum_sql([f"int({quote_name(name)} IS NOT NULL)" for name in wide.columns[2:]])
+        shown = [SOURCE_FILE, ROW_NUMBER, *_SHOWN_TEXTS, *_SHOWN_NUMBERS]
+        return wide.select(F.lit(encoding).alias("encoding"), *shown, F.expr(f"{filled} n_filled"))
+
+    rows = _numbers_only(reduce(DataFrame.union, map(scan, encodings)), files)
+    names = map(str.lower, [*_SHOWN_TEXTS, *_SHOWN_NUMBERS])
+    return rows.toDF("encoding", "file_id", "row_no", *names, "n_filled")
+
+
+def _numbers_only(rows: DataFrame, files: TransportFiles) -> DataFrame:
+    """Where some files made a shown number text, restore it in the others and blank it in those."""
+    mixed = [name for name in _SHOWN_NUMBERS if files.is_text.get(name)]
+    if not mixed:
+        return rows
+    numeric = files.variables().where(F.col("var_name").isin(mixed) & (F.col("var_type") == "num"))
+    by_file = numeric.groupBy(SOURCE_FILE).agg(F.collect_set("var_name").alias("numeric"))
+    numbers = {
+        name: F.when(F.array_contains("numeric", name), F.col(name).try_cast("double"))
+        for name in mixed
+    }
+    joined = rows.join(broadcast_if_small(by_file), SOURCE_FILE, "left")
+    return joined.withColumns(numbers).select(*rows.columns)
+
+
 def xport_variables(spark: SparkSession, folder: str) -> DataFrame:
     """The names, types and labels in the header of every transport file."""
     return xport.header_variables(xport.inspect_archives(files_named(spark, folder, "zip")))

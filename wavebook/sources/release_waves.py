@@ -21,6 +21,7 @@ from wavebook.functions.text import WHITE_SPACE
 from wavebook.operators.binding import mask_sentinels, offer_by_name
 from wavebook.operators.waves import YEAR, common_type, distinct_name, writing_tasks
 from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
+from wavebook.sources.xport_records import numbers_as_text
 
 RELEASE_ID = "RELEASE_ID"
 ROW_NUMBER = "ROW_NUMBER"
@@ -140,11 +141,7 @@ def _stored_numbers(values: np.ndarray, kind: str) -> pa.Array:
     if kind != "double":
         with np.errstate(over="ignore"):
             values = values.astype(np.float32)
-    if kind != "string":
-        return pa.array(values, from_pandas=True)
-    distinct, places = np.unique(values, return_inverse=True)
-    texts = [str(int(value) if value.is_integer() else value) for value in distinct]
-    return pa.array(texts).take(pa.array(places, mask=np.isnan(values)))
+    return numbers_as_text(values) if kind == "string" else pa.array(values, from_pandas=True)
 
 
 def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:

@@ -21,6 +21,7 @@ from wavebook.operators.scaling import broadcast_if_small
 from wavebook.sources.archives import UnreadableFile, open_member
 from wavebook.sources.files import READ_BYTES, Content, content_column, map_files
 from wavebook.sources.xport_records import (
+    LATIN_1,
     RECORD_BYTES,
     Variable,
     count_rows,
@@ -230,12 +231,14 @@ def read_cells(blocks: DataFrame) -> DataFrame:
     return map_blocks(blocks, decode, StructType(carried + cell.fields))
 
 
-def decode_variables(content: bytes, width: int, variables: Sequence[Variable]) -> dict:
+def decode_variables(
+    content: bytes, width: int, variables: Sequence[Variable], encoding: str = LATIN_1
+) -> dict:
     """Each variable's values by name: an Arrow array for text, numpy doubles for numbers."""
     numeric = [variable for variable in variables if not variable.is_text]
     numbers = iter(decode_numbers(content, width, numeric))
     return {
-        variable.var_name: decode_text(content, width, variable)
+        variable.var_name: decode_text(content, width, variable, encoding)
         if variable.is_text
         else next(numbers)
         for variable in variables
@@ -247,6 +250,7 @@ def read_transport(
     path: str,
     columns: Sequence[str] | None = None,
     block_bytes: int = BLOCK_BYTES,
+    encoding: str = LATIN_1,
 ) -> DataFrame:
     """Scan one uncompressed transport file as a table of the named variables, or of all.
 
@@ -270,7 +274,7 @@ def read_transport(
             for before in (row for batch in batches for row in batch["id"].to_pylist()):
                 stream.seek(start + before * width)
                 content = stream.read(min(step, n_rows - before) * width)
-                values = decode_variables(content, width, variables)
+                values = decode_variables(content, width, variables, encoding)
                 yield pa.record_batch(
                     {name: pa.array(column, from_pandas=True) for name, column in values.items()}
                 )

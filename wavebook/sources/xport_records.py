@@ -15,6 +15,7 @@ import pyarrow as pa
 from wavebook.sources.archives import UnreadableFile
 
 RECORD_BYTES = 80
+LATIN_1 = "iso8859-1"
 
 # The start of a variable's descriptor: type, length, name, label and position in the observation.
 _DESCRIPTOR = ">h2xh2x8s40s28xi"
@@ -116,12 +117,28 @@ def decode_numbers(block: bytes, width: int, variables: Sequence[Variable]) -> n
     return values
 
 
-def decode_text(block: bytes, width: int, variable: Variable) -> pa.StringArray:
-    """One character variable as Latin-1 text without trailing blanks."""
+def decode_text(
+    block: bytes, width: int, variable: Variable, encoding: str = LATIN_1
+) -> pa.StringArray:
+    """One character variable without trailing blanks; invalid bytes are replaced, not refused."""
     rows = np.frombuffer(block, np.uint8).reshape(-1, width)
     cells = rows[:, variable.position : variable.position + variable.n_bytes]
     kept = np.logical_or.accumulate(cells[:, ::-1] != ord(" "), axis=1)[:, ::-1]
     offsets = np.zeros(len(rows) + 1, np.int32)
     np.cumsum(kept.sum(axis=1) + (cells >= 0x80).sum(axis=1), out=offsets[1:])
     utf8 = cells[kept].tobytes().decode("latin-1").encode()
-    return pa.StringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(utf8))
+    texts = pa.StringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(utf8))
+    if encoding == LATIN_1:
+        return texts
+    # Latin-1 has kept every byte, so each distinct cell can be decoded again on its own.
+    distinct = texts.dictionary_encode()
+    originals = (text.encode(LATIN_1) for text in distinct.dictionary.to_pylist())
+    decoded = [original.decode(encoding, "replace") for original in originals]
+    return pa.array(decoded, pa.string()).take(distinct.indices)
+
+
+def numbers_as_text(values: np.ndarray) -> pa.StringArray:
+    """Whole numbers as their exact digits, others in their shortest form, and NaN as null."""
+    distinct, places = np.unique(values, return_inverse=True)
+    texts = [str(int(value) if value.is_integer() else value) for value in distinct]
+    return pa.array(texts).take(pa.array(places, mask=np.isnan(values)))
