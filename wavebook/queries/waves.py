@@ -25,6 +25,7 @@ from wavebook.sources.tables import read_table, read_tables
 from wavebook.sources.wave_store import WaveStore
 from wavebook.workspace import new_folder
 
+_WEIGHTS = [LATE_WEIGHT.upper(), EARLY_WEIGHT.upper()]
 _DRIFTING_COLUMNS = (
     "seqno string, district string, district_lbl string, sex float, sex_lbl string, sexvar float, "
     "sexvar_lbl string, diabete2 float, diabete3 float, diabete4 float, _finalwt float, "
@@ -65,6 +66,24 @@ def _observation(waves: DataFrame) -> list[Column]:
     ]
 
 
+def store_summary(store: WaveStore) -> DataFrame:
+    """For each year with observations: its releases, rows, labels, total weight and data files."""
+    waves = loading.read_numbers(store, _WEIGHTS)
+    weight, n_labels = _stored_weight(waves).alias("weight"), count_labels(waves).alias("n_labels")
+    totals = (
+        waves.select(*_observation(waves), weight, n_labels)
+        .groupBy("survey_year")
+        .agg(
+            F.expr("count(DISTINCT release_id) AS n_releases"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("sum(n_labels) AS n_labels"),
+            F.sum(finite("weight")).alias("weight_sum"),
+        )
+    )
+    files = store.file_sizes().groupBy("survey_year").agg(F.expr("int(count(*)) AS n_files"))
+    return totals.join(files, "survey_year")
+
+
 def compact_waves(spark: SparkSession, folder: str) -> DataFrame:
     """All interviews in the names and narrow types of a wave, with serial numbers kept exact."""
     tune_for_wide_rows(spark)
@@ -125,8 +144,7 @@ def materialize_unified(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Load all releases; gives each stored observation's state, health, weight and label count."""
-    numbers = ["_STATE", "GENHLTH", LATE_WEIGHT.upper(), EARLY_WEIGHT.upper()]
-    waves = loading.read_numbers(store_releases(spark, folder), numbers)
+    waves = loading.read_numbers(store_releases(spark, folder), ["_STATE", "GENHLTH", *_WEIGHTS])
     return waves.select(
         *_observation(waves),
         column_or_null(waves, "_state", "float").alias("state_code"),

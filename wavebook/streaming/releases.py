@@ -1,9 +1,12 @@
 """Load releases as their files arrive, in any order."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wavebook.plans.compaction import ROWS_PER_FILE, compact_store
 from wavebook.plans.dictionaries import release_dictionaries
 from wavebook.plans.loading import load_archives
 from wavebook.sources.documents import read_programs
@@ -15,16 +18,31 @@ from wavebook.sources.wave_store import WaveStore
 from wavebook.streaming import streams
 from wavebook.workspace import checkpoint, qualify
 
+# A year is compacted when batches have left it this many folders of small files.
+MAX_SMALL_FOLDERS = 8
+
+# How long a batch waits for another writer of the store, such as a compaction run by hand.
+PATIENCE_SECONDS = 3600
+
 
 class ReleaseLoader:
     """Keeps the wave store below ``location`` equal to a load of all files that have arrived.
 
     Files are kept in raw folders, as a release's data and labels can come far apart. What to load
     follows from comparing those folders with the store's ledger, so replaying a batch is harmless.
+    Small files are merged as they pile up, so the folders follow the rows, not the stream's age.
+    ``strict`` reads programs as in ``Dataset.build``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, releases: DataFrame):
-        self.releases = releases
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        releases: DataFrame,
+        strict: bool = False,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        self.releases, self.strict, self.rows_per_file = releases, strict, rows_per_file
         self.raw = RawFolder(spark, f"{location}/raw")
         self.waves = WaveStore(spark, f"{location}/waves")
         self.reports = qualify(spark, f"{location}/reports")
@@ -37,6 +55,18 @@ class ReleaseLoader:
 
     def apply_batch(self, files: DataFrame, _batch_id: int) -> None:
         """Keep a batch's files, and load the releases that are new or have better labels now."""
+        with self.waves.writing(PATIENCE_SECONDS):
+            self._load(files)
+            self._compact()
+
+    def _compact(self) -> None:
+        """What one compaction supersedes stays for running scans until the year's next one."""
+        n_folders = Counter(folder.year for folder in self.waves.folders())
+        if crowded := [year for year, count in n_folders.items() if count >= MAX_SMALL_FOLDERS]:
+            self.waves.clear_superseded(crowded)
+            compact_store(self.waves, crowded, self.rows_per_file, MAX_SMALL_FOLDERS)
+
+    def _load(self, files: DataFrame) -> None:
         listed = list_artifacts(self.releases)
         needed = listed.where(F.col("kind").isin(DATA_KIND, *LABEL_KINDS) & has_plain_name())
         batch = RawTable(files)
@@ -54,7 +84,8 @@ class ReleaseLoader:
         )
         used = sources.join(stale, "release_id", "left_semi")
         programs = checkpoint(read_programs(self.raw.with_content(used)))
-        attempts = load_archives(stale, self.raw, release_dictionaries(programs), self.waves)
+        dictionaries = release_dictionaries(programs, self.strict)
+        attempts = load_archives(stale, self.raw, dictionaries, self.waves)
 
         unlisted = files.select(*FILE_KEY).join(listed, FILE_KEY, "left_anti")
         problems = (
