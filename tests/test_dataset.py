@@ -197,6 +197,15 @@ def test_one_command_lands_builds_and_publishes(site):
     assert published["GENHLTH_lbl"].to_pylist() == ["Good", "Fair", None]
 
 
+def test_publishing_passes_on_strict_reading_and_added_descriptions(spark, site):
+    comments = b"LABEL GENHLTH='h'; /* 4-5='CAN'T WALK'\n 01 - 52='WEEKS' */"
+    (site.root / "raw/1995/1995/c.sas").write_bytes(comments)
+    site.stage("publish --years 1995 --skip-landing --strict --describe-all --to {0}/public")
+    assert pq.read_table(site.root / "public/1995")["GENHLTH_lbl"].to_pylist() == ["CAN'T WALK"]
+    assert_rows(spark.sql("SELECT value FROM value_labels"), [("4",), ("5",), ("1-52",)])
+    assert_rows(spark.sql("SELECT var FROM variable_labels"), [("GENHLTH",), ("YEAR",)])
+
+
 def test_a_release_without_observations_is_stored_with_its_columns(spark, site):
     (site.root / "raw/1990/1990/a.zip").write_bytes(data_archive(VARIABLES))
     site.stage("load --years 1990")

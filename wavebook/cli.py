@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wavebook.operators.load_status import check_row_counts
 from wavebook.plans import metadata
 from wavebook.plans.cataloging import VIEW_PREFIX, materialize
+from wavebook.plans.compaction import ROWS_PER_FILE, compact_store
 from wavebook.plans.dataset import Dataset
 from wavebook.plans.landing import land_raw_files
 from wavebook.plans.publishing import land_build_and_publish
-from wavebook.session import build_session
+from wavebook.session import build_session, local_frame
 from wavebook.sources.manifest import read_manifest
 from wavebook.sources.raw_files import RawFiles, RawFolder, RawTable, SiteMirror
 from wavebook.sources.tables import SCHEMAS
+from wavebook.sources.transport_scan import scan_transport_files
 
 _OPTIONS = {
     "--manifest": {"required": True, "help": "the releases, as a Parquet table or a JSON document"},
@@ -27,14 +29,20 @@ _OPTIONS = {
     "--skip-codebook": {"action": "store_true", "help": "leave out the documentation archives"},
     "--skip-landing": {"action": "store_true", "help": "use the files already in the raw folders"},
     "--describe-all": {"action": "store_true", "help": "describe variables that no page lists"},
-    "--strict": {"action": "store_true", "help": "read format programs with SAS's own quoting"},
+    "--strict": {"action": "store_true", "help": "keep the ranges and apostrophes of code lists"},
     "--keep-double": {"nargs": "+", "default": (), "help": "variables to keep in double precision"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size to aim for"},
+    "--files": {"required": True, "nargs": "+", "help": "paths or globs of zipped transport files"},
+    "--encoding": {"default": "latin-1", "help": "the encoding of their text (default: latin-1)"},
+    "--columns": {"nargs": "+", "help": "the variables to decode (default: all)"},
+    "--reports": {"help": "where unreadable files are reported (default: the shared folder)"},
     "--to": {"required": True, "help": "where the copy is written"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "statement": {"help": "a query on waves, waves_<year>, variable_labels or value_labels"},
+    "statement": {"help": "a query in Spark SQL"},
 }
 _STAGE = ("--manifest", "--raw", "--output", "--years", "--force")
 _LANDING = ("--source", "--skip-codebook")
+_BUILD = (*_STAGE, "--keep-double", "--strict", "--describe-all")
 
 
 class Commands:
@@ -42,16 +50,19 @@ class Commands:
 
     OPTIONS = {
         "land": ("--manifest", "--raw", "--years", "--force", *_LANDING),
-        "build": (*_STAGE, "--keep-double", "--strict", "--describe-all"),
-        "publish": (*_STAGE, *_LANDING, "--skip-landing", "--keep-double", "--to"),
+        "build": _BUILD,
+        "publish": (*_BUILD, *_LANDING, "--skip-landing", "--to"),
         "layouts": _STAGE,
         "formats": (*_STAGE, "--strict"),
-        "comments": _STAGE,
+        "comments": (*_STAGE, "--strict"),
         "load": (*_STAGE, "--keep-double"),
         "catalog": ("--manifest", "--output", "--force", "--describe-all"),
         "validate": ("--manifest", "--output", "--save"),
         "materialize": ("--output", "--to"),
+        "compact": ("--output", "--years", "--rows-per-file"),
+        "clear": ("--output", "--years"),
         "sql": ("--output", "statement", "--save"),
+        "scan": ("statement", "--files", "--encoding", "--columns", "--reports", "--save"),
     }
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
@@ -91,6 +102,7 @@ class Commands:
         options = self.options
         source = None if options.skip_landing else self._source()
         choice = (options.years, options.force, options.skip_codebook, options.keep_double)
+        choice += (options.strict, options.describe_all)
         land_build_and_publish(self.releases, source, self.raw, self.dataset, options.to, *choice)
         return self.dataset.summary(self.releases).orderBy("survey_year")
 
@@ -105,7 +117,8 @@ class Commands:
 
     def comments(self) -> DataFrame:
         """Recover labels documents from the comments of reader programs."""
-        return metadata.parse_comment_labels(*self._stage_arguments()).groupBy("status").count()
+        report = metadata.parse_comment_labels(*self._stage_arguments(), self.options.strict)
+        return report.groupBy("status").count()
 
     def load(self) -> DataFrame:
         """Convert transport data to labelled yearly Parquet."""
@@ -128,11 +141,30 @@ class Commands:
         copy = materialize(self.spark.table(VIEW_PREFIX), self.options.to)
         return copy.read().selectExpr("count(*) AS n_rows")
 
+    def compact(self) -> DataFrame:
+        """Merge the small files of a built or streamed dataset. Follow it with clear."""
+        years = compact_store(self.dataset.waves, self.options.years, self.options.rows_per_file)
+        return local_frame(self.spark, [*zip(years)], "compacted_year int")
+
+    def clear(self) -> DataFrame:
+        """Take superseded files out of the store, and list all that may now be deleted."""
+        store = self.dataset.waves
+        with store.writing():
+            store.clear_superseded(self.options.years)
+            return local_frame(self.spark, [*zip(store.unused_paths())], "unused_path string")
+
     def sql(self) -> DataFrame:
-        """Run a query on a built dataset."""
+        """Query a built dataset: waves, waves_<year>, variable_labels and value_labels."""
         self.dataset.catalog.register_views()
         return self.spark.sql(self.options.statement)
 
+    def scan(self) -> DataFrame:
+        """Query zipped transport files directly, as the view transport."""
+        options = self.options
+        choice = (options.files, options.encoding, options.columns, options.reports)
+        scan_transport_files(self.spark, *choice).createOrReplaceTempView("transport")
+        return self.spark.sql(options.statement)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show or save its result."""
