@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, run_sql, sql_frame, table_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sql_frame, table_of
 from wavebook.functions.questionnaire import fair_or_poor
 from wavebook.operators import prediction, regression, sampling, small_areas, trends, variance
 from wavebook.operators.weights import STATE_YEAR, trim_weights, weighted_records
 from wavebook.queries import estimates, models, quality
+from wavebook.queries.sql import statement
 from wavebook.sources.tables import read_table
 
 WEIGHTED_RECORDS = "SELECT DISTINCT * FROM ${answers} WHERE weight IS NOT NULL"
@@ -281,13 +282,33 @@ def test_small_areas_beat_direct_estimates_and_cover_the_truth(spark):
     assert error < 0.15 * ((found.direct - actual) ** 2).mean()
     assert error < 0.75 * (truth - truth.mean(axis=1, keepdims=True)).var()
     assert ((found.ci_low <= actual) & (actual <= found.ci_high)).mean() >= 0.93
+    # Were a row's own answers to leak into what it borrows, their errors would go together.
+    assert abs(np.corrcoef(found.borrowed - actual, found.direct - actual)[0, 1]) < 0.1
     assert found.adults.sum() == pytest.approx(1000) and found.adults.count() == 25
 
 
 def test_small_areas_are_sound_on_whole_tables(spark, folder):
-    found = estimates.small_area_estimates(spark, folder).toPandas()
-    assert len(found) and not found.duplicated([*STATE_YEAR, "district_code"]).any()
-    assert found.eval("0 < ci_low < prevalence < ci_high < 1").all()
+    found = estimates.small_area_estimates(spark, folder)
+    assert_matches_sql(found.select(found.columns[:5]), folder, statement("district_shares"))
+    assert found.toPandas().eval("0 < ci_low < estimate < ci_high < 1 and 0 < borrowed < 1").all()
+
+
+def test_other_years_predict_a_thin_district_better_than_its_state_does(spark, sample):
+    pooled = """SELECT DISTINCT survey_year, _state AS state_code, district,
+            sum(cases) OVER state_year / sum(_llcpwt) OVER state_year AS state_share,
+            sum(cases) OVER all_years / sum(_llcpwt) OVER all_years AS district_share
+        FROM (SELECT DISTINCT *, _llcpwt * (genhlth >= 4)::INT AS cases FROM district_interviews)
+        WHERE genhlth IN (1, 2, 3, 4, 5) AND isfinite(_llcpwt) AND _llcpwt > 0 AND district != ''
+        WINDOW state_year AS (PARTITION BY _state, survey_year),
+            all_years AS (PARTITION BY _state, district)"""
+    rows = estimates.small_area_estimates(spark, sample).toPandas().merge(sql_frame(sample, pooled))
+
+    def error(share):
+        return np.average((share - rows.direct_share) ** 2, weights=rows.n_answers)
+
+    assert error(rows.estimate) < error(rows.borrowed) <= 0.75 * error(rows.state_share)
+    assert (rows.ci_high - rows.ci_low).mean() < 0.35
+    assert rows.district_share.between(rows.ci_low, rows.ci_high).mean() >= 0.9
 
 
 def test_bridging_removes_a_jump_that_only_coverage_caused(spark):

@@ -16,20 +16,12 @@ from wavebook.operators.variance import NORMAL_95
 from wavebook.operators.weights import STATE_YEAR
 from wavebook.workspace import checkpoint
 
-# A state over all years and in one year, then a district over all years and in one year.
-LEVELS = (
-    ("state_code",),
-    ("state_code", "survey_year"),
-    ("state_code", "district_code"),
-    ("state_code", "district_code", "survey_year"),
-)
-
-_OBSERVED = "sum(weighted_total) / sum(weight_sum)"
-_EFFECTIVE_N = "pow(sum(weight_sum), 2) / sum(squared_weights)"
+# An area counts by its effective sample size, so that one huge weight cannot speak for a state.
+_EFFECTIVE_N = "greatest(nanvl(try_divide(pow(weight_sum, 2), squared_weights), 1D), 1D)"
 
 
 def _logit(share: str) -> str:
-    return f"ln(({share}) / (1 - ({share})))"
+    return f"ln(try_divide({share}, 1 - ({share})))"
 
 
 def _share(log_odds: str) -> str:
@@ -37,34 +29,42 @@ def _share(log_odds: str) -> str:
     return f"1 / (1 + exp(-greatest(least({log_odds}, 30), -30)))"
 
 
-def small_area_estimates(df: DataFrame, outcome: Column, targets: DataFrame) -> DataFrame:
+def small_area_estimates(
+    df: DataFrame, outcome: Column, targets: DataFrame, district: Column | None = None
+) -> DataFrame:
     """For each year, state and district with answers, a model-based share and its 95% interval.
 
-    ``direct`` is the district's own weighted share. Where the state's adults are known, they are
-    divided among its districts by weight to give ``adults`` and ``estimated_cases``.
+    ``direct`` is the district's own weighted share. ``borrowed`` predicts it from the state and the
+    district's other years alone, so comparing the two shows what the model is worth. ``prevalence``
+    uses all answers. Where the state's adults are known, they are divided among its districts by
+    weight to give ``adults`` and ``estimated_cases``. ``district`` is null for rows without one,
+    and by default the numeric code.
     """
-    sums = weighted_sums(df, outcome, ["survey_year", state_code(), district_code()])
-    areas = checkpoint(sums.dropna(subset=["state_code", "district_code"]))
-    smoothed = f"({_OBSERVED} * {_EFFECTIVE_N} + 0.5D) / ({_EFFECTIVE_N} + 1)"
+    district = (district_code() if district is None else district).alias("district_code")
+    sums = weighted_sums(df, outcome, ["survey_year", state_code(), district])
+    own = ["weighted_total / weight_sum AS direct", f"least({_EFFECTIVE_N}, n_answers) AS n"]
+    areas = checkpoint(sums.dropna(subset=["state_code", "district_code"]).selectExpr("*", *own))
     years = (
         areas.groupBy("survey_year")
-        .agg(F.expr(f"{smoothed} AS share"), F.expr(f"{_EFFECTIVE_N} + 1 AS n"))
+        .agg(F.expr("(sum(n * direct) + 0.5D) / (sum(n) + 1) AS share"), F.expr("sum(n) + 1 AS n"))
         .selectExpr(
             "survey_year",
             f"{_logit('share')} AS log_odds",
             "1 / (n * share * (1 - share)) AS variance",
         )
     )
-    fitted = areas.join(years, "survey_year")
-    for level in LEVELS:
-        fitted = _correct(fitted, level)
+    # A state over all years and in one year, then a district over all years and in one year.
+    in_states = _correct(_correct(areas.join(years, "survey_year"), ["state_code"]), STATE_YEAR)
+    in_districts = _correct(in_states, ["state_code", "district_code"], left_out="borrowed")
+    fitted = _correct(in_districts, [*STATE_YEAR, "district_code"])
 
     margin = f"{NORMAL_95} * sqrt(variance)"
     return fitted.join(_adults_per_weight(areas, targets), STATE_YEAR, "left").selectExpr(
         *STATE_YEAR,
         "district_code",
         "n_answers",
-        "weighted_total / weight_sum AS direct",
+        "direct",
+        "borrowed",
         f"{_share('log_odds')} AS prevalence",
         f"{_share('log_odds - ' + margin)} AS ci_low",
         f"{_share('log_odds + ' + margin)} AS ci_high",
@@ -73,30 +73,38 @@ def small_area_estimates(df: DataFrame, outcome: Column, targets: DataFrame) ->
     )
 
 
-def _correct(areas: DataFrame, level: Sequence[str]) -> DataFrame:
-    """Move the ``log_odds`` of each group's areas toward what the group's answers show."""
+def _correct(areas: DataFrame, level: Sequence[str], left_out: str | None = None) -> DataFrame:
+    """Move the ``log_odds`` of each group's areas toward what the group's answers show.
+
+    ``left_out`` names a column to add: the share that the group's other areas alone would give.
+    """
     groups = checkpoint(
         areas.groupBy(*level).agg(
-            F.expr(f"{_OBSERVED} AS observed"),
-            F.expr(f"sum(weight_sum * {_share('log_odds')}) / sum(weight_sum) AS expected"),
-            F.expr(f"{_EFFECTIVE_N} AS n"),
+            F.expr("sum(n * direct) / sum(n) AS observed"),
+            F.expr(f"sum(n * {_share('log_odds')}) / sum(n) AS expected"),
+            F.expr("sum(n) AS n"),
         )
     )
     correlation = _intraclass_correlation(groups)
-    trust = F.col("n") / (F.col("n") + 1 / correlation - 1)
-    corrections = groups.withColumn("trust", trust).selectExpr(
-        *level,
-        "trust",
-        f"{_logit('expected + trust * (observed - expected)')} - {_logit('expected')} AS shift",
-        f"(1 - trust) * {correlation}D / (expected * (1 - expected)) AS added_variance",
-    )
-    corrected = areas.join(corrections, list(level)).withColumns(
-        {
-            "log_odds": F.expr("log_odds + shift"),
-            "variance": F.expr("pow(1 - trust, 2) * variance + added_variance"),
-        }
-    )
-    return corrected.select(*areas.columns)
+
+    def moved(observed: str, expected: str, n: str) -> str:
+        trusted = f"{expected} + ({n}) / ({n} + {1 / correlation - 1}D) * ({observed} - {expected})"
+        return f"log_odds + nvl({_logit(trusted)} - {_logit(expected)}, 0)"
+
+    doubt = f"{1 / correlation - 1}D / (group_n + {1 / correlation - 1}D)"
+    added_variance = f"{doubt} * {correlation}D / (expected * (1 - expected))"
+    columns = {
+        "log_odds": F.expr(moved("observed", "expected", "group_n")),
+        "variance": F.expr(f"pow({doubt}, 2) * variance + {added_variance}"),
+    }
+    if left_out:
+        observed, expected = (
+            f"try_divide(group_n * {whole} - n * {part}, group_n - n)"
+            for whole, part in [("observed", "direct"), ("expected", _share("log_odds"))]
+        )
+        columns[left_out] = F.expr(_share(moved(observed, expected, "group_n - n")))
+    joined = areas.join(groups.withColumnRenamed("n", "group_n"), list(level))
+    return joined.withColumns(columns).drop("observed", "expected", "group_n")
 
 
 def _intraclass_correlation(groups: DataFrame) -> float:

@@ -1,6 +1,7 @@
 """Weighted estimates, their uncertainty, and work on the weights themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavebook.functions.numbers import finite
 from wavebook.functions.questionnaire import (
@@ -75,9 +76,27 @@ def bridge_eras(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def small_area_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Fair or poor health in every district and year, with intervals."""
-    interviews, targets = read_tables(spark, folder, "interviews", "population_targets")
-    return small_areas.small_area_estimates(interviews, fair_or_poor(), targets)
+    """Fair or poor health in every district and year of both surveys, with intervals.
+
+    Each record counts once, and a district is its exact text.
+    """
+    names = ("interviews", "district_interviews", "population_targets")
+    main, short, targets = read_tables(spark, folder, *names)
+    records = main.select(*short.columns, EARLY_WEIGHT).distinct()
+    pooled = records.unionByName(short.distinct(), allowMissingColumns=True)
+    located = pooled.where(finite("_state").isNotNull() & (F.col("district") != ""))
+    found = small_areas.small_area_estimates(located, fair_or_poor(), targets, F.col("district"))
+    return found.selectExpr(
+        "survey_year",
+        "state_code",
+        "district_code AS district",
+        "n_answers",
+        "direct AS direct_share",
+        "borrowed",
+        "prevalence AS estimate",
+        "ci_low",
+        "ci_high",
+    )
 
 
 def district_survey_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +104,7 @@ def district_survey_estimates(spark: SparkSession, folder: str) -> DataFrame:
     answers, targets = read_tables(spark, folder, "district_interviews", "population_targets")
     answers = answers.selectExpr("*", f"double(NULL) AS {EARLY_WEIGHT}")
     found = small_areas.small_area_estimates(answers, fair_or_poor(), targets)
-    return found.drop("adults", "estimated_cases")
+    return found.drop("borrowed", "adults", "estimated_cases")
 
 
 def design_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
