@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavebook import storage
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 # The folders that this process made and removes again when it ends.
 _until_exit = ExitStack()
@@ -80,6 +81,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_in_place(df: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` that remembers its partitioning, so that joins on it shuffle one side.
+
+    An adaptive plan does not tell how its result is partitioned, so this one is planned without.
+    """
+    settings = df.sparkSession.conf
+    chosen = settings.get(_ADAPTIVE_SETTING)
+    settings.set(_ADAPTIVE_SETTING, False)
+    try:
+        df._jdf.queryExecution().executedPlan()
+    finally:
+        settings.set(_ADAPTIVE_SETTING, chosen)
+    return checkpoint(df)
+
+
 def without_estimates(df: DataFrame) -> DataFrame:
     """The same rows, of a size that the optimizer takes as unknown.
 
