@@ -1,6 +1,7 @@
 """Interleaving sources by weight."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_survive, with_extras
+from wavebook.llm import mixing
 from wavebook.llm.mixing import mix_sources, schedule_mixture
 from wavebook.session import local_frame
 
@@ -22,17 +24,23 @@ def kept_rows(schedule):
     return sorted((row for row in schedule.collect() if row.kept), key=lambda row: row.position)
 
 
+def exact_rates(weights):
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    return {source: weight / sum(exact.values()) for source, weight in exact.items()}
+
+
 def plain_order(weights, n_blocks):
     """Earliest deadline first, slot by slot, until a source has nothing left."""
-    rates = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    order = []
+    rates, order, served = exact_rates(weights), [], Counter()
+    windows = {source: (math.ceil(1 / rate), source, 0) for source, rate in rates.items()}
     while True:
-        served = Counter(order)
-        released = [s for s, rate in rates.items() if math.floor(served[s] / rate) <= len(order)]
-        source = min(released, key=lambda s: (math.ceil((served[s] + 1) / rates[s]), s))
+        _, source, _ = min(window for window in windows.values() if window[2] <= len(order))
         if served[source] == n_blocks[source]:
             return order
         order.append(source)
+        served[source] += 1
+        block, rate = served[source], rates[source]
+        windows[source] = (math.ceil((block + 1) / rate), source, math.floor(block / rate))
 
 
 @pytest.mark.parametrize("block_rows", [1, 3])
@@ -51,6 +59,50 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, block_rows):
         assert all(abs(served[s] - Fraction(length * w, 17)) < 1 for s, w in weights.items())
 
 
+UNEVEN = dict(zip("abcdefg", [80_001, 35_003, 17_011, 9_973, 4_999, 2_003, 1_010]))
+
+
+@pytest.mark.parametrize(
+    ("weights", "sizes"),
+    [
+        ({"a": 0.99999, "b": 0.00001}, {"a": 100_000, "b": 100}),
+        ({"a": 0.7, "b": 0.3, "c": 1e-6}, {"a": 7000, "b": 4000, "c": 100}),
+        (None, UNEVEN),
+    ],
+    ids=["two", "three", "default"],
+)
+def test_weights_of_any_size_are_followed_exactly(spark, weights, sizes):
+    docs = local_frame(spark, [*sizes.items()], "source string, n int").selectExpr(
+        "explode(sequence(1, n)) AS doc_id", "source"
+    )
+    schedule = schedule_mixture(docs, weights).toPandas()
+    rates = exact_rates(weights or {source: math.sqrt(size) for source, size in sizes.items()})
+    assert dict(zip(schedule.source, schedule.target_weight)) == pytest.approx(rates, rel=1e-12)
+
+    order, served = list(schedule[schedule.kept].sort_values("position").source), Counter()
+    assert order == plain_order(rates, sizes)
+    # A source is furthest behind just before it is served, and furthest ahead just after.
+    for slot, source in enumerate(order):
+        assert slot * rates[source] - 1 < served[source] < (slot + 1) * rates[source]
+        served[source] += 1
+    assert all(abs(served[source] - len(order) * rate) < 1 for source, rate in rates.items())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_windows_that_span_many_ranges_give_the_same_order(spark, monkeypatch, seed):
+    monkeypatch.setattr(mixing, "RANGE_SLOTS", 0)
+    draw = random.Random(seed)
+    weights = {f"s{n:02}": draw.choice([1, 2, 3, 7, 40, 300, 301]) for n in range(6 * seed)}
+    sizes = {source: 3 * weight for source, weight in weights.items()}
+    rows = kept_rows(schedule_mixture(corpus(spark, sizes), weights, max_shortfall=0))
+    assert [row.source for row in rows] == plain_order(weights, sizes)
+
+
+def test_a_weight_beyond_all_digits_takes_no_slot(spark):
+    rows = kept_rows(schedule_mixture(corpus(spark, {"a": 5, "b": 5}), {"a": 1 / 3, "b": 1e-300}))
+    assert [row.source for row in rows] == ["a"] * 5
+
+
 def test_default_weights_temper_sizes_and_a_tiny_source_does_not_end_the_mixture(spark):
     schedule = schedule_mixture(corpus(spark, {"hot": 3600, "small": 1521, None: 1}))
     rows = kept_rows(schedule)
@@ -101,8 +153,10 @@ def test_negative_weights_are_refused(spark):
 def test_thousands_of_light_sources_each_stay_within_one_block(spark, either_join):
     sizes = {"hot": 9000, None: 400} | {f"site {n}": 2 + n % 3 for n in range(6000)}
     rows = schedule_mixture(corpus(spark, sizes)).collect()
-    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
-    for row in rows:
+    kept = [row for row in rows if row.kept]
+    assert len(rows) == sum(sizes.values()) and len({row.slot for row in kept}) == len(kept)
+    assert all(row.slot is None and row.position is None for row in rows if not row.kept)
+    for row in kept:
         assert row.release <= row.slot < row.deadline
         assert row.slot * row.target_weight < row.block + 1
         assert row.block < (row.slot + 1) * row.target_weight
@@ -110,6 +164,6 @@ def test_thousands_of_light_sources_each_stay_within_one_block(spark, either_joi
     weights = {row.source: row.target_weight for row in rows}
     total = sum(map(math.sqrt, sizes.values()))
     assert sum(weights.values()) == pytest.approx(1)
-    assert weights == pytest.approx({s: math.sqrt(n) / total for s, n in sizes.items()}, rel=0.05)
+    assert weights == pytest.approx({s: math.sqrt(n) / total for s, n in sizes.items()}, rel=1e-9)
     positions = sorted(row.position for row in rows if row.kept)
     assert positions[:12_000] == list(range(12_000))

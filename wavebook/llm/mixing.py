@@ -3,34 +3,34 @@
 This is proportionate-fair scheduling (Baruah et al., "Proportionate Progress", 1996). Block ``b``
 of a source with weight ``w`` may go no earlier than slot ``floor(b / w)`` and must go before slot
 ``ceil((b + 1) / w)``. Serving the released block with the earliest deadline meets all deadlines, so
-a source is never a whole block ahead of its weight or behind it. With whole-number weights the
-order repeats, so one period is worked out and every block finds its slot by arithmetic, all in the
-JVM.
-
-What is scheduled is a lane. Most sources have their own, but those too light for the period take
-turns in a lane with others of their size. Equal turns keep every block inside its source's window,
-so the bound holds for any number of sources while the period stays short.
+a source is never a whole block ahead of its weight or behind it. Weights are held as whole numbers
+over their sum, so the windows are exact however small a weight is. Everything runs in the JVM.
 """
 
 import math
 from collections.abc import Mapping
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.llm.columns import look_up
-from wavebook.operators.scaling import broadcast_if_small, running_totals
+from wavebook.llm.deadlines import earliest_deadline_first
+from wavebook.operators.scaling import broadcast_if_small, over_all_cores, running_totals
+from wavebook.session import local_frame
 from wavebook.workspace import checkpoint
 
 SIZE_EXPONENT = 0.5
 MAX_SHORTFALL = 0.02
-MAX_WEIGHTS = 2000
-MAX_PERIOD = 20_000
+RANGE_SLOTS = 1000
 
-_DERIVED_PERIOD = 4000
-_LEAST_OWN_SHARE = 2
-_SHARED_LANES_PER_DOUBLING = 4
+# A decimal's 38 digits are divided between a weight and the number of a block.
+WEIGHT_DIGITS = 24
+_BLOCK_DIGITS = 14
+_ROOT_DECIMALS = 12
+_LAST_SLOT = 9 * 10**18
+_BLOCKS_AT_ONCE = 1 << 16
 
 
 def schedule_mixture(
@@ -57,47 +57,47 @@ def schedule_mixture(
     ends, and ``kept`` turns false, when sources with more than ``max_shortfall`` of the weight have
     no whole block left. Until then, the slots of a tiny source that has run out stay empty.
 
-    Null is a source like any other. A source without a positive weight has no places and is not
-    kept, and the weight of one without documents is ignored. Rows with the same id and source are
-    one document, of their largest size. Equal deadlines go to the source that sorts first. Texts
-    are not read unless ``size`` does so. The table may hold any number of sources, of which
-    ``weights`` may favour up to ``MAX_WEIGHTS``.
+    Null is a source like any other. A source without a positive weight is not kept, and the weight
+    of one without documents is ignored. Documents that are not kept have no slot or position. Rows
+    with the same id and source are one document, of their largest size. Equal deadlines go to the
+    source that sorts first. Texts are not read unless ``size`` does so. There may be any number of
+    sources; a task sorts a few narrow rows for each. Weights count as they are written, to
+    ``WEIGHT_DIGITS`` digits of their sum.
     """
     if block_size < 1 or not 0 <= max_shortfall < 1:
         raise ValueError("Expected a positive block size and a shortfall from 0 to below 1")
     size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
     members = checkpoint(docs.groupBy("doc_id", "source").agg(F.max(size).alias("size")))
     sizes = members.groupBy("source").agg(F.sum("size").alias("supply"))
-    sources = checkpoint(_tempered_lanes(sizes) if weights is None else _own_lanes(sizes, weights))
-    lanes = sources.where("seat = 0").select("lane", "share")
-    period = lanes.agg(F.sum("share")).first()[0] or 1
-    turns = F.broadcast(checkpoint(_one_period(lanes, period)))
-    block, share, n_seats = F.col("block"), F.col("share"), F.col("n_seats")
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        in_lane = block * n_seats + F.col("seat")
-        placed = look_up(blocks, turns, {"lane": F.col("lane"), "turn": in_lane % share})
-        return placed.withColumn("slot", _div(in_lane, share) * period + F.col("offset"))
-
-    first_gaps = with_slot(sources.withColumn("block", _div(F.col("supply"), F.lit(block_size))))
-    lacking = running_totals(first_gaps, [], ["slot"], share=share / n_seats)
-    ended = lacking.where(F.col("running_share") > max_shortfall * period)
-    end = ended.agg(F.min("slot")).first()[0]
+    sources = checkpoint(_with_shares(sizes, weights))
+    n_sources, total = sources.agg(F.count("*"), F.sum("share")).first()
+    total = int(total or 1)
+
+    # Only as many slots are worked out as it takes for enough sources to be sure to have run out.
+    gaps = sources.withColumn("block", F.expr(f"supply DIV {block_size}"))
+    n_slots = _first_shortage(gaps.withColumn("slot", _deadline(total)), max_shortfall * total)
+    order = earliest_deadline_first(
+        _released_blocks(sources, total, n_slots), n_slots, n_sources, RANGE_SLOTS + n_sources
+    )
+    slots = checkpoint(order.select("block.source", "block.block", "slot"))
+    by_block = {"source": F.col("source"), "block": F.col("block")}
+    end = _first_shortage(look_up(gaps, slots, by_block), max_shortfall * total)
 
     shuffled = members.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     ranked = running_totals(shuffled, ["source"], ["draw", "doc_id"], size=F.col("size"))
-    start = F.col("running_size") - F.col("size")
-    blocks = look_up(ranked, broadcast_if_small(sources), {"source": F.col("source")})
-    return with_slot(blocks.withColumn("block", _div(start, F.lit(block_size)))).select(
+    blocks = look_up(ranked, broadcast_if_small(sources), {"source": F.col("source")}).selectExpr(
+        "*", "running_size - size AS start", f"start DIV {block_size} AS block"
+    )
+    return look_up(blocks, slots.where(F.col("slot") < end), by_block).select(
         "doc_id",
         "source",
-        F.coalesce(share / (n_seats * period), F.lit(0.0)).alias("target_weight"),
+        F.expr(f"nvl(double(share) / {total}D, 0) AS target_weight"),
         "block",
-        _release(block, share, n_seats * period).alias("release"),
-        _deadline(block, share, n_seats * period).alias("deadline"),
+        _release(total).alias("release"),
+        _deadline(total).alias("deadline"),
         "slot",
-        (F.col("slot") * block_size + start % block_size).alias("position"),
-        (F.col("slot") < F.lit(end)).eqNullSafe(True).alias("kept"),
+        F.expr(f"slot * {block_size} + start % {block_size} AS position"),
+        F.isnotnull("slot").alias("kept"),
     )
 
 
@@ -109,84 +109,55 @@ def mix_sources(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return placed.where("position IS NOT NULL").orderBy("position").select("row.*")
 
 
-def _tempered_lanes(sizes: DataFrame) -> DataFrame:
-    """Each source's ``lane``, the lane's ``share`` of a period, and its ``seat`` of ``n_seats``.
-
-    Own lanes are bounded by the period, and shared ones by the logarithm of the largest size.
-    """
-    tempered = F.pow("supply", SIZE_EXPONENT)
-    due = tempered / (sizes.agg(F.sum(tempered)).first()[0] or 1.0) * _DERIVED_PERIOD
-    shared = F.format_string("shared %d", F.floor(F.log2("supply") * _SHARED_LANES_PER_DOUBLING))
-    lane = F.when(due < _LEAST_OWN_SHARE, shared).otherwise(F.concat(F.lit("own "), "source"))
-    in_lanes = sizes.withColumn("lane", lane)
-    return running_totals(in_lanes, ["lane"], ["source"], seats=F.lit(1), due=due).selectExpr(
-        *in_lanes.columns,
-        "greatest(bigint(round(total_due)), 1) AS share",
-        "running_seats - 1 AS seat",
-        "total_seats AS n_seats",
-    )
-
+def _with_shares(sizes: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """The sources with a positive weight, each with a whole ``share`` in proportion to it."""
+    kind = f"decimal({WEIGHT_DIGITS})"
+    if weights is None:
+        tempered = F.pow("supply", SIZE_EXPONENT) * 10**_ROOT_DECIMALS
+        return sizes.withColumn("share", tempered.cast(kind))
+    shares = [(source, Decimal(share)) for source, share in _whole_shares(weights).items()]
+    given = local_frame(sizes.sparkSession, shares, f"source string, share {kind}")
+    return look_up(sizes, given, {"source": F.col("source")}).where("share IS NOT NULL")
 
-def _own_lanes(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
-    """The same columns for the sources with a positive weight, each alone in its lane."""
-    weighted = sizes.withColumn("share", _given_shares(weights)).where("share > 0")
-    return weighted.selectExpr("*", "source AS lane", "0L AS seat", "1L AS n_seats")
 
-
-def _given_shares(weights: Mapping[str | None, float]) -> Column:
-    """The smallest whole numbers in the proportions of the weights, looked up by ``source``.
-
-    Proportions that would need too long a period are rounded, but never down to nothing.
-    """
+def _whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
-    if sum(weight > 0 for weight in weights.values()) > MAX_WEIGHTS:
-        raise ValueError(f"Expected up to {MAX_WEIGHTS} positive weights")
-    total = Fraction(sum(weights.values()) or 1)
-    parts = [(Fraction(value) / total).limit_denominator(MAX_PERIOD) for value in weights.values()]
-    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD - MAX_WEIGHTS)
-    shares = (
-        F.when(F.col("source").eqNullSafe(name), max(round(part * period), int(weight > 0)))
-        for (name, weight), part in zip(weights.items(), parts)
-    )
-    return F.coalesce(*shares, F.lit(0)).cast("long")
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
+    total = sum(exact.values())
+    common = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    scale = min(common, 10**WEIGHT_DIGITS - len(exact))
+    return {source: math.ceil(weight / total * scale) for source, weight in exact.items()}
 
 
-def _release(block: Column, share: Column, period: Column | int) -> Column:
-    return _div(block * period, share)
+def _times_ratio(count: str, numerator: str, denominator: str, round_up: bool) -> Column:
+    """An exact whole quotient. One that no long holds is beyond every mixture, and is cut off."""
+    product = f"CAST({count} AS DECIMAL({_BLOCK_DIGITS})) * {numerator}"
+    exact = f"{product} DIV {denominator} + int({round_up} AND {product} % {denominator} > 0)"
+    is_huge = f"double({count}) * {numerator} / {denominator} >= {_LAST_SLOT}"
+    return F.expr(f"if({is_huge}, {_LAST_SLOT}, {exact})")
 
 
-def _deadline(block: Column, share: Column, period: Column | int) -> Column:
-    return _div((block + 1) * period + share - 1, share)
+def _release(total: int) -> Column:
+    return _times_ratio("block", f"{total}BD", "share", round_up=False)
 
 
-def _one_period(lanes: DataFrame, period: int) -> DataFrame:
-    """Earliest deadline first for a period: the ``offset`` of each ``turn`` of each ``lane``."""
+def _deadline(total: int) -> Column:
+    return _times_ratio("block + 1", f"{total}BD", "share", round_up=True)
 
-    def next_block(n_served: Column, index: Column) -> Column:
-        share = F.col("lanes")[index]["share"]
-        deadline, release = _deadline(n_served, share, period), _release(n_served, share, period)
-        return F.struct(deadline.alias("deadline"), index.alias("index"), release.alias("release"))
 
-    def serve(state: Column, chosen: Column) -> Column:
-        served = F.transform(state["served"], lambda n, index: n + (index == chosen).cast("long"))
-        order = F.array_append(state["order"], chosen)
-        return F.struct(served.alias("served"), order.alias("order"))
+def _released_blocks(sources: DataFrame, total: int, n_slots: int) -> DataFrame:
+    """The blocks that the weights release in so many slots, whether or not documents fill them."""
+    n_blocks = _times_ratio(f"{n_slots}", "share", f"{total}BD", round_up=True)
+    firsts = f"explode(sequence(0, n_blocks - 1, {_BLOCKS_AT_ONCE})) AS first"
+    numbers = f"explode(sequence(first, least(first + {_BLOCKS_AT_ONCE}, n_blocks) - 1)) AS block"
+    runs = over_all_cores(sources.withColumn("n_blocks", n_blocks).selectExpr("*", firsts))
+    block = F.struct(_deadline(total).alias("deadline"), "source", "block").alias("block")
+    return runs.selectExpr("*", numbers).select(_release(total).alias("release"), block)
 
-    def fill_slot(state: Column, slot: Column) -> Column:
-        waiting = F.transform(state["served"], next_block)
-        released = F.filter(waiting, lambda block: block["release"] <= slot)
-        # Folding over an array of one names the choice, so that it is made only once.
-        return F.aggregate(F.array(F.array_min(released)["index"]), state, serve)
 
-    start = F.expr("struct(transform(lanes, s -> 0L) AS served, array_repeat(0, 0) AS order)")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot)["order"]
-    names = F.transform(order, lambda index: F.get("lanes", index)["lane"])
-    listed = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "share"))).alias("lanes"))
-    slots = listed.select(F.posexplode(names).alias("offset", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return slots.withColumn("turn", turn)
+def _first_shortage(gaps: DataFrame, tolerated: float) -> int:
+    """The first ``slot`` by which sources with more than the tolerated share have run out."""
+    lacking = running_totals(gaps.where("slot IS NOT NULL"), [], ["slot"], share=F.col("share"))
+    short = lacking.where(F.col("running_share") > float(tolerated))
+    return short.agg(F.min("slot")).first()[0] or 0
