@@ -1,10 +1,12 @@
 """Near-duplicate vectors."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.llm.support import smallest_reachable, with_extras
 from tests.support import assert_rows
-from wavebook.llm.embedding_dedup import embedding_duplicates
+from wavebook.llm.embedding_dedup import embedding_duplicates, measure_recall
 from wavebook.session import local_frame
 
 
@@ -20,26 +22,52 @@ def all_links(matrix):
     return (unit(matrix) @ unit(matrix).T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
 
 
-def test_every_pair_counts_once_across_cells_blocks_and_copies(spark, tiny_batches):
+def partners(first, noise, cosines):
+    aside = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
+    return cosines * first + np.sqrt(1 - cosines**2) * aside
+
+
+def test_every_pair_counts_once_across_levels_blocks_and_copies(spark, tiny_batches, either_join):
     random = np.random.default_rng(4)
-    scattered = random.normal(size=(150, 6))
-    crowd = scattered[0] + random.normal(0, 0.2, (80, 6))
+    scattered = random.normal(size=(1200, 4))
+    crowd = scattered[0] + random.normal(0, 0.2, (200, 4))
     matrix = random.permutation(np.vstack([scattered, crowd, np.repeat(crowd[:2], 20, axis=0)]))
     links = all_links(matrix)
     roots = smallest_reachable(range(len(matrix)), np.argwhere(links))
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     assert_rows(
-        embedding_duplicates(vectors, border_width=3, block_rows=40),
+        embedding_duplicates(vectors, recall=1, block_rows=150, sample_rows=500),
         [(n, links[n].sum(), root, n == root) for n, root in roots.items()],
     )
 
 
+def test_recall_of_unevenly_spread_vectors_of_several_lengths(spark, tmp_path):
+    random = np.random.default_rng(6)
+    decays = {768: 1.0, 767: 1.5, 64: 1.5}
+    mixers = [np.diag(np.arange(1, n + 1) ** (-decay / 2)) for n, decay in decays.items()]
+    mixers += [random.normal(size=shape) for shape in [(32, 766), (16, 765)]]
+    matrices = []
+    for number, mixer in enumerate(mixers):
+        first, noise = (unit(random.normal(size=(2500, len(mixer))) @ mixer) for _ in range(2))
+        planted = partners(first, noise, random.uniform(0.9, 0.95, (2500, 1)))
+        matrices.append(np.vstack([first, planted]).astype(np.float32))
+        rows = {"vec_id": np.arange(5000) + 5000 * number, "embedding": list(matrices[-1])}
+        pq.write_table(pa.table(rows), tmp_path / f"{number}.parquet")
+
+    vectors = spark.read.parquet(str(tmp_path))
+    result = embedding_duplicates(vectors)
+    found = result.toPandas().sort_values("vec_id").n_links.to_numpy().reshape(len(mixers), -1)
+    true = np.array([all_links(matrix.astype(float)).sum(axis=1) for matrix in matrices])
+    assert (found <= true).all() and (found.sum(axis=1) >= 0.95 * true.sum(axis=1)).all()
+    short = vectors.where("size(embedding) = 64")
+    assert measure_recall(short, result, n_queries=5000) == found[2].sum() / true[2].sum()
+
+
 def test_recall_of_pairs_barely_above_the_threshold(spark):
     random = np.random.default_rng(5)
     first, noise = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
-    aside = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
     cosines = np.repeat([0.9001, 0.8999], [1500, 500])[:, None]
-    matrix = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
+    matrix = np.vstack([first, partners(first, noise, cosines)])
     result = embedding_duplicates(vectors_of(spark, enumerate(matrix.tolist())))
     found, true = result.toPandas().sort_values("vec_id").n_links, all_links(matrix).sum(axis=1)
     assert (found <= true).all() and true.sum() == 3000

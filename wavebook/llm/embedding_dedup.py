@@ -1,146 +1,173 @@
 """Near-duplicate vectors, compared within the cells of a spherical k-means clustering."""
 
-import math
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.llm.columns import look_up, with_fields
+from wavebook.llm.columns import look_up
+from wavebook.llm.counting_bloom import split_by_suspicion
 from wavebook.llm.forests import join_groups
-from wavebook.llm.spherical_kmeans import as_matrix, fit_centroids, nearby_cells, stripes
+from wavebook.llm.spherical_kmeans import as_matrix, stripes
+from wavebook.llm.vector_cells import SAMPLE_ROWS, CellPlan, assign_cells
 from wavebook.operators.lineage import connected_components
-from wavebook.operators.scaling import never_broadcast
-from wavebook.session import empty_frame
 from wavebook.workspace import checkpoint
 
 MIN_COSINE = 0.9
-BORDER_WIDTH = 1.5
+RECALL = 0.97
 BLOCK_ROWS = 4096
+RECALL_QUERIES = 1000
 
-_LINKS = "node long, root long, n_links long"
+_LINKS = "key binary, node long, root long, n_links long"
 
 
 def embedding_duplicates(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
-    border_width: float = BORDER_WIDTH,
+    recall: float = RECALL,
     block_rows: int = BLOCK_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two values of ``embedding`` link if they meet in a cell and their cosine, in double precision,
     is at least ``min_cosine``. ``component_id`` is the smallest id reachable by links, and that
-    vector is kept. A vector near a border also visits the cells beyond it; ``border_width`` is how
-    near, in standard deviations of what separates a pair at the threshold. More finds more and
-    costs more.
+    vector is kept. A vector near a border is also put in the cells beyond it. How near is measured
+    on the data, so that a share ``recall`` of the pairs at the threshold meet, and more of the
+    closer ones. With ``recall=1`` it follows from geometry, and every link is found at a higher
+    cost. Centroids and borders are fitted to about ``sample_rows`` vectors per division.
 
-    Exact copies are counted, not compared. A crowded cell is cut into blocks of about
-    ``block_rows``, each pair of blocks is a task's unit of work, and it returns counts and a
-    forest, never pairs.
+    Exact copies are counted, not compared. Cells are divided until they hold ``block_rows``. A
+    crowd that cannot be divided is cut into blocks, each pair of blocks is a task's unit of work,
+    and it returns counts and a forest, never pairs.
 
     A vector links with nothing if it is null, zero, holds a null or non-finite component, or has no
     id; without an id its component is null and it is kept. Only vectors of equal length link.
     Repeated rows are copies of each other, and rows that share an id share a component.
     """
-    if not 0 < min_cosine <= 1 or border_width < 0 or block_rows < 1:
-        raise ValueError("Expected a cosine above 0 and up to 1, a border width and a block size")
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select("vec_id", "embedding", usable.eqNullSafe(True).alias("usable"))
-
-    # The key tells vectors apart even where their ids do not; the checkpoint fixes it for good.
-    copies = rows.where("usable").groupBy("embedding")
-    counted = copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    distinct = checkpoint(counted.withColumn("key", F.monotonically_increasing_id()))
-
-    length = F.size("embedding")
-    found = [
-        _find_links(distinct.where(length == size), size, n, min_cosine, border_width, block_rows)
-        for size, n in distinct.groupBy(length).count().collect()
-    ]
-    no_links = empty_frame(vectors.sparkSession, f"key long, {_LINKS}")
-    links = checkpoint(reduce(DataFrame.union, found, no_links))
-
-    originals = never_broadcast(distinct.withColumnRenamed("vec_id", "root"))
-    members = checkpoint(rows.where("usable").join(originals, "embedding").drop("embedding"))
-    edges = links.select("node", "root").union(members.select("vec_id", "root"))
+    if not (0 < min_cosine <= 1 and 0 < recall <= 1) or min(block_rows, sample_rows) < 1:
+        raise ValueError("Expected a cosine and a recall above 0 and up to 1, and positive sizes")
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "embedding")), 16, "0") for seed in (1, 2))
+    key = F.when(_is_usable(), F.unhex(F.concat(*halves))).alias("key")
+    rows = checkpoint(vectors.select("vec_id", "embedding", key))
+
+    alone, suspects = split_by_suspicion(rows.where("key IS NOT NULL"), F.col("key"))
+    copies = suspects.groupBy("key", "embedding")
+    merged = checkpoint(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    distinct = alone.selectExpr("*", "1L AS copies").unionByName(merged)
+    members = assign_cells(distinct, CellPlan(min_cosine, recall, block_rows, sample_rows))
+    links = checkpoint(_find_links(members, min_cosine, block_rows))
+
+    by_key = {"key": F.col("key")}
+    originals = merged.selectExpr("key", "vec_id AS root")
+    copy_links = look_up(suspects.drop("embedding"), originals, by_key).select("vec_id", "root")
+    edges = links.select("node", "root").union(copy_links)
     roots = connected_components(edges.where("node > root"))
 
-    degrees = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    linked = look_up(members, degrees, {"key": F.col("key")}).selectExpr(
-        "vec_id", "copies - 1 + nvl(n_links, 0) AS n_links"
-    )
-    everything = linked.union(rows.where("NOT usable").selectExpr("vec_id", "0L"))
-    return everything.join(roots, F.col("vec_id") == F.col("node"), "left").selectExpr(
-        "vec_id", "n_links", "nvl(root, vec_id) AS component_id", "root IS NULL AS kept"
+    partners = links.select("key", "n_links").union(merged.selectExpr("key", "copies - 1"))
+    degrees = partners.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    counted = look_up(rows.drop("embedding"), degrees, by_key)
+    return counted.join(roots, F.col("vec_id") == F.col("node"), "left").selectExpr(
+        "vec_id", "nvl(n_links, 0) n_links", "nvl(root, vec_id) component_id", "root IS NULL kept"
     )
 
 
-def _find_links(
-    distinct: DataFrame,
-    length: int,
-    n_vectors: int,
-    min_cosine: float,
-    border_width: float,
-    block_rows: int,
-) -> DataFrame:
-    """Partial link counts and forests for distinct vectors of one length."""
-    centroids = fit_centroids(distinct, length, math.isqrt(n_vectors), min_cosine)
-    # A pair at the threshold is sqrt(2 - 2 cos) apart, and two centroids about sqrt(2).
-    margin = border_width * 2 * math.sqrt((1 - min_cosine) / length)
-    shared = distinct.sparkSession.sparkContext.broadcast(centroids)
-    placed = checkpoint(with_fields(distinct, nearby_cells(shared, margin)))
-
-    members = placed.withColumn("cell", F.explode("cells"))
-    cells = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+def measure_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    n_queries: int = RECALL_QUERIES,
+) -> float | None:
+    """The share of true links in a result of ``embedding_duplicates``, for vectors with unique ids.
+
+    ``n_queries`` vectors, chosen by a hash of their ids, are compared with all others. The result
+    is None if they have no true link.
+    """
+    usable = vectors.where(_is_usable()).select("vec_id", "embedding")
+    chosen = checkpoint(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_queries))
+    queries = _by_length(chosen.toArrow()["embedding"].combine_chunks())
+    shared = vectors.sparkSession.sparkContext.broadcast(queries)
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, matrix in _by_length(batch["embedding"]).items():
+                others = shared.value.get(length, matrix[:0])
+                for rows in stripes(len(matrix), len(others)):
+                    n_links = np.count_nonzero(_cosines(matrix[rows], others) >= min_cosine)
+                    yield pa.record_batch({"n_links": [n_links]})
+
+    def total(counts: DataFrame) -> int:
+        return counts.agg(F.sum("n_links")).first()[0] or 0
+
+    n_true = total(usable.mapInArrow(count_links, "n_links long")) - sum(map(len, queries.values()))
+    n_found = total(found.join(F.broadcast(chosen.select("vec_id")), "vec_id"))
+    return n_found / n_true if n_true > 0 else None
+
+
+def _is_usable() -> Column:
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    return F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+
+
+def _by_length(vectors: pa.ListArray) -> dict[int, np.ndarray]:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    return {length: as_matrix(vectors.filter(lengths == length)) for length in np.unique(lengths)}
+
+
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    norms = (np.sqrt(np.einsum("ij,ij->i", matrix, matrix)) for matrix in (left, right))
+    return left @ right.T / np.outer(*norms)
+
+
+def _find_links(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Partial link counts and forests for the distinct vectors in their cells."""
     tiles = (
-        members.join(F.broadcast(cells), "cell")
+        members.withColumn("n_blocks", F.ceil(F.col("n_rows") / block_rows))
         .withColumn("block", F.expr("pmod(xxhash64(key), n_blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("n_rows", "n_blocks", "other")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("vec_id").combine_chunks().to_batches()[0], min_cosine)
 
-    return tiles.groupBy("cell", "low", "high").applyInArrow(compare, f"key long, {_LINKS}")
+    return tiles.groupBy("cell", "low", "high").applyInArrow(compare, _LINKS)
 
 
 def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
-    """Multiply the vectors at home in a cell with all members, within one block or between two.
+    """Multiply a cell's vectors within one block or between two.
 
-    Every pair is counted in one tile only. Where each of two vectors visits the other's home, that
-    is the home with the smaller number.
+    A pair that shares several cells is counted only in the first of them.
     """
-    keys, ids, copies, homes, blocks = (
-        tile[name].to_numpy().astype(np.int64)
-        for name in ("key", "vec_id", "copies", "home", "block")
-    )
-    cell, one_block = tile["cell"][0].as_py(), tile["low"][0] == tile["high"][0]
-    matrix = as_matrix(tile["embedding"])
-    norms = np.linalg.norm(matrix, axis=1)
-    n_cells = pc.max(tile["cells"].flatten()).as_py() + 1
-    visitors = pc.list_parent_indices(tile["cells"]).to_numpy()
-    visits = visitors * n_cells + tile["cells"].flatten().to_numpy()
-
-    residents = np.flatnonzero(homes == cell)
+    ids, copies, blocks = (np.asarray(tile[n], np.int64) for n in ("vec_id", "copies", "block"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    matrix, earlier = as_matrix(tile["embedding"]), _bit_sets(tile["earlier"])
+    others = matrix[highs]
+
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for stripe in stripes(len(residents), len(ids)):
-        rows = residents[stripe]
-        cosines = matrix[rows] @ matrix.T / np.outer(norms[rows], norms)
-        places, right = np.nonzero(cosines >= min_cosine)
-        left = rows[places]
-        met_elsewhere = (homes[right] < cell) & np.isin(left * n_cells + homes[right], visits)
-        counts_here = np.where(homes[right] == cell, left < right, ~met_elsewhere)
-        counts_here &= one_block | (blocks[left] != blocks[right])
+    for stripe in stripes(len(lows), len(highs)):
+        start = stripe.start if low == high else 0
+        rows, columns = np.nonzero(_cosines(matrix[lows[stripe]], others[start:]) >= min_cosine)
+        left, right = lows[stripe][rows], highs[start:][columns]
+        counts_here = (left < right) | (low != high)
+        for word in earlier:
+            counts_here &= word[left] & word[right] == 0
         left, right = left[counts_here], right[counts_here]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = join_groups(roots, left, right)
-    found = pa.table({"key": keys, "node": ids, "root": ids[roots], "n_links": n_links})
+    found = pa.table({"key": tile["key"], "node": ids, "root": ids[roots], "n_links": n_links})
     return found.filter(n_links > 0)
+
+
+def _bit_sets(lists: pa.ListArray) -> np.ndarray:
+    """Each list as a column of 64-bit words, with one bit for every value that any list has."""
+    values, bits = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    words = np.zeros((-(-len(values) // 64), len(lists)), np.int64)
+    np.bitwise_or.at(words, (bits // 64, pc.list_parent_indices(lists).to_numpy()), 1 << bits % 64)
+    return words

@@ -1,97 +1,106 @@
-"""Spherical k-means over all vectors of a table, and the cells that a vector is close to."""
+"""Spherical k-means on a sample, and how far its cells must overlap to keep close pairs together.
 
+These helpers run inside tasks; :mod:`wavebook.llm.vector_cells` distributes the work.
+"""
+
+import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-MAX_CENTROID_BYTES = 64 << 20
-ITERATIONS = 3
+ITERATIONS = 5
+TRIAL_PAIRS = 4096
 
 _SCORES_PER_STRIPE = 1 << 20
+_ROUNDING = 1e-9
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as doubles, scaled by powers of two so that squares cannot overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
+    return np.ldexp(matrix, -exponents, out=matrix)
+
+
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """Rows that are not zero, scaled to length one."""
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def stripes(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Ranges of rows whose products with ``n_columns`` vectors take a few megabytes."""
-    height = max(1, _SCORES_PER_STRIPE // n_columns)
+    height = max(1, _SCORES_PER_STRIPE // max(n_columns, 1))
     return (slice(start, min(start + height, n_rows)) for start in range(0, n_rows, height))
 
 
-def fit_centroids(vectors: DataFrame, length: int, n_cells: int, max_cosine: float) -> np.ndarray:
-    """Up to ``n_cells`` unit centroids, as many as fit ``MAX_CENTROID_BYTES``, by Lloyd's method.
+def fit_centroids(sample: np.ndarray, n_cells: int, max_cosine: float) -> np.ndarray:
+    """Up to ``n_cells`` unit centroids of unit vectors in random order, by Lloyd's method.
 
-    ``vectors`` has ``vec_id`` and a finite, non-zero ``embedding`` of the given length. Starting
-    points within ``max_cosine`` of an earlier one are skipped, so that a crowd of near copies is
-    one cell.
+    Starting points within ``max_cosine`` of an earlier one are skipped, so that a crowd of near
+    copies is one cell.
     """
-    n_cells = max(1, min(n_cells, MAX_CENTROID_BYTES // (8 * length)))
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_cells).select("embedding")
-    starts = _unit(as_matrix(drawn.toArrow()["embedding"].combine_chunks()))
-    crowding = [
-        np.tril(starts[rows] @ starts.T >= max_cosine, rows.start - 1).any(axis=1)
-        for rows in stripes(len(starts), len(starts))
-    ]
-    centroids = starts[~np.concatenate(crowding)]
-
-    schema = "cell long, total array<double>"
+    starts = sample[:n_cells]
+    centroids = starts[~np.tril(starts @ starts.T >= max_cosine, -1).any(axis=1)]
     for _ in range(ITERATIONS):
-        shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-        subtotals = vectors.select("embedding").mapInArrow(partial(_sum_by_cell, shared), schema)
-        sums = subtotals.groupBy("cell").applyInArrow(_add_subtotals, schema).toArrow()
-        shared.destroy()
-        totals = sums["total"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+        totals = np.zeros_like(centroids)
+        for rows in stripes(len(sample), max(centroids.shape)):
+            homes = (sample[rows] @ centroids.T).argmax(axis=1)
+            totals += (homes == np.arange(len(centroids))[:, None]) @ sample[rows]
         moved = totals.any(axis=1)
-        centroids[sums["cell"].to_numpy()[moved]] = _unit(totals[moved])
+        centroids[moved] = unit(totals[moved])
     return centroids
 
 
-def nearby_cells(centroids: Broadcast, margin: float) -> Column:
-    """The ``home`` cell of ``embedding``, and all ``cells`` that score within ``margin`` of it."""
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            for _, scores in _scored(vectors, centroids.value):
-                rows, cells = np.nonzero(scores >= scores.max(axis=1, keepdims=True) - margin)
-                offsets = np.searchsorted(rows, np.arange(len(scores) + 1)).astype(np.int32)
-                fields = [scores.argmax(axis=1), pa.ListArray.from_arrays(offsets, cells)]
-                yield pa.StructArray.from_arrays(fields, ["home", "cells"])
-
-    return F.arrow_udf(run, "home long, cells array<long>")("embedding")
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def distances_to_cells(vectors: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    """For stripes of unit vectors, how far each is from the plane between its cell and every other.
 
+    That is zero for its own cell, and never more than its distance from any point of another.
+    """
+    spacing = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, _ROUNDING))
+    for rows in stripes(len(vectors), len(centroids)):
+        scores = vectors[rows] @ centroids.T
+        yield (scores.max(axis=1, keepdims=True) - scores) / spacing[scores.argmax(axis=1)]
 
-def _scored(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for rows in stripes(len(vectors), max(centroids.shape)):
-        units = _unit(as_matrix(vectors[rows]))
-        yield units, units @ centroids.T
 
+def exact_border(min_cosine: float) -> float:
+    """Half the chord of a pair at the threshold. Both its ends reach the cell of its midpoint."""
+    return math.sqrt((1 - min_cosine) / 2 + _ROUNDING)
 
-def _sum_by_cell(
-    centroids: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros_like(centroids.value)
-    for batch in batches:
-        for units, scores in _scored(batch["embedding"], centroids.value):
-            np.add.at(totals, scores.argmax(axis=1), units)
-    if len(cells := np.flatnonzero(totals.any(axis=1))):
-        yield pa.record_batch({"cell": cells, "total": list(totals[cells])})
 
+def calibrated_border(
+    held_out: np.ndarray, centroids: np.ndarray, min_cosine: float, recall: float
+) -> float:
+    """The narrowest border with which that share of pairs have a cell in common.
 
-def _add_subtotals(subtotals: pa.Table) -> pa.Table:
-    values = subtotals["total"].combine_chunks().flatten().to_numpy()
-    total = values.reshape(len(subtotals), -1).sum(axis=0)
-    return pa.table({"cell": subtotals["cell"][:1], "total": [total]})
+    It must hold for two kinds of pair among vectors that the centroids were not fitted to. One is
+    each vector with its farthest exact neighbour. As those may be few, the other is a vector and a
+    copy moved just to the threshold, in a direction in which the vectors really vary.
+    """
+    if recall >= 1:
+        return exact_border(min_cosine)
+    borders = []
+    for ends in (_farthest_neighbours(held_out, min_cosine), _moved_copies(held_out, min_cosine)):
+        paired = zip(*(distances_to_cells(vectors, centroids) for vectors in ends))
+        if needed := [np.maximum(one, other).min(axis=1) for one, other in paired]:
+            borders.append(np.quantile(np.concatenate(needed), recall, method="higher"))
+    return min(max(borders, default=1) + _ROUNDING, exact_border(min_cosine))
+
+
+def _farthest_neighbours(vectors: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    own = np.arange(len(vectors))
+    partners = own.copy()
+    for rows in stripes(len(vectors), len(vectors)):
+        cosines = vectors[rows] @ vectors.T
+        cosines[cosines < min_cosine - _ROUNDING] = np.inf
+        partners[rows] = cosines.argmin(axis=1)
+    return vectors[partners != own], vectors[partners[partners != own]]
+
+
+def _moved_copies(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    drawn = np.random.default_rng(0).integers(len(vectors), size=(3, TRIAL_PAIRS))
+    starts, aside = vectors[drawn[0]], vectors[drawn[1]] - vectors[drawn[2]]
+    aside -= starts * np.sum(aside * starts, axis=1, keepdims=True)
+    movable = np.linalg.norm(aside, axis=1) > _ROUNDING
+    starts, aside = starts[movable], unit(aside[movable])
+    return starts, cosine * starts + math.sqrt(1 - cosine**2) * aside
