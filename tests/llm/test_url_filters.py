@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_extras_survive, with_extras
-from tests.support import assert_rows
-from wavebook.llm.queries import URL_RULES
+from tests.support import assert_rows, physical_plan
+from wavebook.llm import url_filters
+from wavebook.llm.queries import URL_RULES, url_verdicts
+from wavebook.llm.tables import SCHEMAS
 from wavebook.llm.url_filters import ALLOW, BLOCK, Rule, host_links, judge_urls, propagate
-from wavebook.session import local_frame
+from wavebook.session import default_settings, local_frame
+from wavebook.workspace import checkpoint
 
 
 def pages_of(spark, rows):
@@ -25,10 +28,12 @@ def test_the_longest_fitting_rule_decides(spark, either_join):
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", ALLOW),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", ALLOW),
         ("http://example.org?x=/es/", "example.org", "", None, ALLOW),
+        ("http://example.org/", "example.org", "/", "org/", ALLOW),
         ("http://É.com/de/\nx://y", "É.com", "/de/\nx://y", "com/de/", BLOCK),
         ("http://a.com:80/de/", "a.com:80", "/de/", None, ALLOW),
         ("http://my-casino.com/fr/", "my-casino.com", "/fr/", "com/fr/", ALLOW),
-        ("http://my-casino.com/en/", "my-casino.com", "/en/", None, BLOCK),
+        ("http://my-casino.com/en/", "my-casino.com", "/en/", None, ALLOW),
+        ("http://É.com/en/", "É.com", "/en/", None, BLOCK),
         ("http://tied.test/", "tied.test", "/", "tied.test/", BLOCK),
         ("example.org/es/", "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
@@ -80,6 +85,52 @@ def test_distrust_reaches_those_who_link_to_spam_unless_they_are_trusted_more(sp
         page("spam.test", "victim.test"),
         page("victim.test"),
     ]
-    verdicts = judge_urls(pages_of(spark, pages), [Rule(ALLOW, "org")])
+    known = [("library.org", ALLOW, 1.0), ("spam.test", BLOCK, 1.0), ("news.test", BLOCK, 0.1)]
+    odd = [(None, BLOCK, 1.0), ("victim.test", BLOCK, None), ("victim.test", None, 1.0), known[1]]
+    seeds = local_frame(spark, known + odd, "site string, verdict string, weight double")
+    verdicts = judge_urls(pages_of(spark, pages), seeds=seeds, distrust_ratio=1)
     blocked = verdicts.where("verdict = 'block'").select("host")
     assert_rows(blocked, [("spam.test",), ("feeder.test",), ("remote.test",)])
+
+
+def test_verdicts_on_linked_pages_match_a_dense_solution(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(url_filters, "PART_LINKS", 4)
+    random, n_hosts = np.random.default_rng(8), 30
+    hosts = np.array([f"h{n}.{('com', 'net', 'net', 'com', 'org')[n % 5]}" for n in range(n_hosts)])
+    adjacent = (random.random((n_hosts, n_hosts)) < 0.06) | (np.arange(n_hosts) == 1)
+    np.fill_diagonal(adjacent, False)
+    languages = random.choice(["de", "de", "fr", "en"], (n_hosts, 4))
+    pages = [
+        (4 * n + k, f"http://{hosts[n]}/{language}/", page("", *hosts[adjacent[n]][k::4])[1])
+        for (n, k), language in np.ndenumerate(languages)
+    ]
+    local_frame(spark, pages, SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def solve(links, seeded):
+        steps = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(n_hosts) - 0.85 * steps.T, 0.15 * seeded.mean(axis=1))
+
+    is_com, is_org = (np.char.endswith(hosts, ending)[:, None] for ending in ("com", "org"))
+    allowed, blocked = is_org | is_com & (languages == "fr"), is_com & (languages == "de")
+    trust, distrust = solve(adjacent, allowed), solve(adjacent.T, blocked)
+    by_graph = (distrust >= 1e-3) & (distrust > 2 * trust)
+    assert set(by_graph[np.char.endswith(hosts, "net")]) == {True, False}
+
+    found = url_verdicts(spark, str(tmp_path)).toPandas().sort_values("page_id")
+    assert list(found.trust[::4]) == pytest.approx(trust, abs=5e-4)
+    assert list(found.distrust[::4]) == pytest.approx(distrust, abs=5e-4)
+    assert list(found.verdict == BLOCK) == list((blocked | ~allowed & by_graph[:, None]).ravel())
+
+
+def test_steps_shuffle_senders_and_sums_but_never_links(spark, monkeypatch):
+    plans = []
+
+    def recorded_checkpoint(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(url_filters, "checkpoint", recorded_checkpoint)
+    links = local_frame(spark, [("a", "b"), ("b", "c")], "site string, target string")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        propagate(links, local_frame(spark, [("a", ALLOW)], "site string, verdict string"))
+    assert {plan.count("Exchange hashpartitioning") for plan in plans[1:]} == {2}

@@ -6,23 +6,26 @@ Trust flows along links from trusted hosts (Gyongyi et al., "Combating Web Spam
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.llm.columns import ascii_lower, look_up, spare_name
-from wavebook.operators.scaling import broadcast_if_small, never_broadcast
-from wavebook.workspace import checkpoint
+from wavebook.operators.scaling import broadcast_if_small
+from wavebook.workspace import checkpoint, checkpoint_in_place
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
 TOLERANCE = 1e-5
 MIN_DISTRUST = 1e-3
+DISTRUST_RATIO = 2.0
 
-# Words that make a host a blocked seed when they stand between the dots and hyphens of its name.
-BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "xxx")
+# The links of a site that has more are split into parts of about this many.
+PART_LINKS = 4096
 
+_STEPS_PER_TEST = 4
+_NODE = ["verdict", "site"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'<>\\\s]+)"""
 
@@ -42,29 +45,24 @@ def judge_urls(
     min_distrust: float = MIN_DISTRUST,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
+    distrust_ratio: float = DISTRUST_RATIO,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to every page.
 
     The host follows the first ``://`` of ``url``, with A to Z lower-cased. The longest rule that
     fits decides, and between equally long ones the longer host, then blocking. Without a rule, a
-    host is blocked if it is a blocked seed, or if its distrust exceeds its trust and reaches
-    ``min_distrust``. ``seeds`` has a ``site`` and a ``verdict``; by default they are those of
-    ``seeds_from_names``.
+    host is blocked if its distrust reaches ``min_distrust`` and exceeds ``distrust_ratio`` times
+    its trust. That holds for seeds too, so enough trust saves one. ``seeds`` has a ``site``, a
+    ``verdict`` and, unless all count as 1, a ``weight``; by default they are ``seeds_from_rules``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null ``html`` has
     no links. Repeated pages each get a row, but a link between two hosts counts once.
     """
     host, path = ascii_lower(_url_part(1)), _url_part(2)
-    graph = checkpoint(host_links(pages))
-    if seeds is None:
-        sites = graph.select(F.explode(F.array("site", "target")).alias("site")).dropna()
-        seeds = seeds_from_names(sites.distinct(), rules)
-    known = seeds.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("site") != ""))
-    seeds = checkpoint(known.groupBy("site").agg(F.max("verdict").alias("verdict")))
-
-    scores = propagate(graph.dropna(), seeds, damping, tolerance).join(seeds, "site", "left")
-    suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    blocked = (F.col("verdict").eqNullSafe(BLOCK) | suspect).alias("blocked")
+    seeds = seeds_from_rules(pages, rules) if seeds is None else seeds
+    scores = propagate(checkpoint(host_links(pages).dropna()), seeds, damping, tolerance)
+    trust, distrust = F.col("trust"), F.col("distrust")
+    blocked = ((distrust >= min_distrust) & (distrust > distrust_ratio * trust)).alias("blocked")
     holder = spare_name(pages, "_standing")
     standings = scores.select("site", F.struct("trust", "distrust", blocked).alias(holder))
 
@@ -95,15 +93,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("site != ''").select("site", elsewhere.alias("target")).distinct()
 
 
-def seeds_from_names(
-    sites: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = BLOCKED_WORDS
-) -> DataFrame:
-    """Block sites with a blocked word in their name; others follow a rule for the whole host."""
-    site = F.col("site")
-    words = F.lit(list(blocked_words)).cast("array<string>")
-    by_name = F.when(F.arrays_overlap(F.split(site, "[.-]"), words), BLOCK)
-    verdict = F.coalesce(by_name, _longest_rule(site, F.lit("/"), rules)["verdict"])
-    return sites.select("site", verdict.alias("verdict")).dropna()
+def seeds_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``site`` and ``verdict``, weighted by the share of its pages that rules judge so."""
+    host = ascii_lower(_url_part(1))
+    verdict = _longest_rule(host, _url_part(2), rules)["verdict"]
+    judged = pages.select(_site(host).alias("site"), verdict.alias("verdict"))
+    shares = (F.expr(f"avg(int(verdict <=> '{name}')) AS {name}") for name in (ALLOW, BLOCK))
+    return judged.groupBy("site").agg(*shares).unpivot("site", None, "verdict", "weight")
 
 
 def propagate(
@@ -111,28 +107,23 @@ def propagate(
 ) -> DataFrame:
     """Each reached ``site`` with its personalised PageRank, ``trust``, and reversed ``distrust``.
 
-    Every seed restarts with ``1 - damping``, so that scores and thresholds do not shrink as the
-    graph grows. Each step passes on only what arrived in the step before, and the steps end when no
-    site receives ``tolerance``. Shares are summed before they are shuffled. The links themselves
-    are shuffled only in steps whose senders are too many to broadcast, and adaptive execution then
-    splits those of a site that has very many.
+    Every seed restarts with ``1 - damping`` times its weight, so that scores and thresholds do not
+    shrink as the graph grows. A site passes on what it has received once that reaches
+    ``tolerance``, and holds it until then (Andersen et al., "Local Graph Partitioning using
+    PageRank Vectors", 2006). The links are shuffled once; after that only the senders travel to
+    them. A repeated seed counts once, and one without a site or a positive weight is ignored.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Expected a damping from 0 to below 1 and a positive tolerance")
-    keys = ["verdict", "site"]
-    both_ways = f"stack(2, '{ALLOW}', site, target, '{BLOCK}', target, site)"
-    edges = links.selectExpr(f"{both_ways} AS (verdict, site, target)")
-    degrees = never_broadcast(checkpoint(edges.groupBy(*keys).agg(F.count("*").alias("degree"))))
-
-    restart = F.lit(1 - damping)
-    state = seeds.select(*keys, restart.alias("score"), restart.alias("fresh"))
-    while (state.agg(F.max("fresh")).first()[0] or 0) >= tolerance:
-        senders = state.where("fresh > 0").join(degrees, keys)
-        share = (damping * F.col("fresh") / F.col("degree")).alias("share")
-        shares = broadcast_if_small(senders.select(*keys, share))
-        arrivals = edges.join(shares, keys).select("verdict", "target", "share", "share")
-        merged = state.withColumn("fresh", F.lit(0.0)).union(arrivals).groupBy(*keys)
-        state = checkpoint(merged.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")))
+    graph = _LinkLists.of(links)
+    weight = F.col("weight").cast("double") if "weight" in seeds.columns else F.lit(1.0)
+    is_usable = (F.col("site") != "") & (weight > 0) & (weight < float("inf"))
+    restart = (1 - damping) * F.max(weight)
+    by_node = seeds.where(F.col("verdict").isin(ALLOW, BLOCK) & is_usable).groupBy(*_NODE)
+    state = checkpoint(by_node.agg(restart.alias("score"), restart.alias("held")))
+    while not state.where(F.col("held") >= tolerance).isEmpty():
+        for _ in range(_STEPS_PER_TEST):
+            state = checkpoint(graph.step(state, damping, tolerance))
 
     def total(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
@@ -140,6 +131,48 @@ def propagate(
     return state.groupBy("site").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
+class _LinkLists(NamedTuple):
+    """Where each site's trust and distrust go, in parts, and the sites with more than one part."""
+
+    parts: DataFrame
+    hubs: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame) -> Self:
+        both_ways = f"stack(2, '{ALLOW}', site, target, '{BLOCK}', target, site)"
+        edges = links.selectExpr(f"{both_ways} AS (verdict, site, target)")
+        degrees = edges.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+        hubs = broadcast_if_small(degrees.where(F.col("degree") > PART_LINKS))
+        n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = (
+            _with_parts(edges, hubs)
+            .withColumn("part", F.expr("pmod(xxhash64(target), n_parts)"))
+            .repartition(n_tasks, *_NODE, "part")
+            .groupBy(*_NODE, "part")
+            .agg(F.expr("array_agg(target) targets"), F.expr("nvl(max(degree), count(*)) degree"))
+        )
+        return cls(checkpoint_in_place(parts), hubs)
+
+    def step(self, state: DataFrame, damping: float, tolerance: float) -> DataFrame:
+        """Every site's ``score`` and what it has ``held``, once those with enough have sent."""
+        sends = F.col("held") >= tolerance
+        senders = _with_parts(state.where(sends), self.hubs).selectExpr(
+            *_NODE, "held", "explode(sequence(0, n_parts - 1)) AS part"
+        )
+        share = damping * F.col("held") / F.col("degree")
+        arrivals = self.parts.join(senders.hint("shuffle_hash"), [*_NODE, "part"]).select(
+            "verdict", F.explode("targets").alias("site"), share.alias("score"), share.alias("held")
+        )
+        resting = state.withColumn("held", F.when(sends, 0.0).otherwise(F.col("held")))
+        merged = resting.unionByName(arrivals).groupBy(*_NODE)
+        return merged.agg(F.sum("score").alias("score"), F.sum("held").alias("held"))
+
+
+def _with_parts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    known = look_up(rows, hubs, {name: F.col(name) for name in _NODE})
+    return known.withColumn("n_parts", F.expr(f"ceil(nvl(degree, 1) / {PART_LINKS})"))
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), _HOST_AND_PATH, group)
 
