@@ -1,26 +1,35 @@
 """The quality rules, and the classifier that learns from heuristics."""
 
+import math
 import re
+import string
+import tracemalloc
+import unicodedata
 from collections import Counter
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+import xxhash
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_extras_survive, documents, junk, prose, with_extras
 from tests.support import assert_rows, physical_plan, table_rows
-from wavebook.llm import queries
-from wavebook.llm.ngram_model import hashed_ngrams, platt_scaling, sigmoid
+from wavebook.llm import queries, text_batches, text_measures
+from wavebook.llm.ngram_model import fit, hashed_ngrams, platt_scaling, sigmoid
 from wavebook.llm.quality_rules import apply_quality_rules, drop_low_quality, train_quality_model
 from wavebook.llm.tables import read_corpus_table
 from wavebook.llm.text_batches import TextBatch
-from wavebook.llm.text_measures import measure
+from wavebook.llm.text_measures import Measures, measure
 from wavebook.llm.weak_labels import (
     ABSTAIN,
     BAD,
     GOOD,
+    LABELLERS,
     classify_quality,
     fit_label_model,
     train_weak_classifier,
@@ -29,6 +38,7 @@ from wavebook.session import local_frame
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 TRAINING = [(n, junk(n) if n % 5 == 0 else prose(n)) for n in range(300)]
+ODD_ROWS = [*enumerate(ODD_TEXTS, 500), (None, prose(1)), *TRAINING[:3]]
 UNSEEN = [(n, junk(n) if n % 5 == 0 else prose(n)) for n in range(1000, 1060)]
 TEXTS = st.lists(
     st.lists(st.sampled_from(["a ", "a ", "é# ", "\n", "\x0b", "😀", "a " * 7])).map("".join),
@@ -49,6 +59,69 @@ def plain_counts(text):
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_features(text):
+    """Each bucket's value, from one n-gram at a time."""
+
+    def buckets(units, orders):
+        for order in orders:
+            for start in range(len(units) - order + 1):
+                state = 0
+                for unit in units[start : start + order]:
+                    state = ((state ^ state >> 15) + unit) * 0x9E3779B9 % 2**32
+                yield state >> 15
+
+    words = [xxhash.xxh32_intdigest(word) for word in text.encode().split()]
+    doubled = [0 for word, following in pairwise(words) if word == following]
+    halves = [*buckets(words, (1, 2)), *doubled], [*buckets([*map(ord, text)], (2, 3, 4))]
+    return {
+        half << 17 | bucket: math.sqrt(count / len(found) / 2)
+        for half, found in enumerate(halves)
+        for bucket, count in Counter(found).items()
+    }
+
+
+def plain_score(model, text):
+    features = plain_features(text or "").items()
+    return 1 / (1 + math.exp(-model.intercept - sum(model.weights[n] * x for n, x in features)))
+
+
+def plain_votes(text):
+    """Every labeller's vote, from counts of one character and one word at a time."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    kinds = [unicodedata.category(c) if c < "\U00010000" else "So" for c in "".join(words)]
+    counts = (
+        *plain_counts(text),
+        sum(bool(line.strip(string.whitespace)) for line in text.split("\n")),
+        len(set(words)),
+        sum(word == following for word, following in pairwise(words)),
+        sum(kind[0] in "LM" for kind in kinds),
+        kinds.count("Lu"),
+        sum(map(text.count, text_measures.SENTENCE_ENDS)),
+        text.count("!"),
+        sum(kind[0] not in "LMN" for kind in kinds),
+    )
+    for labeller in LABELLERS:
+        signals = [(check.signal(Measures(*counts)), check) for check in labeller.checks]
+        is_good = all(value < check.good_below for value, check in signals)
+        is_bad = any(value > check.bad_above for value, check in signals)
+        yield BAD if is_bad else GOOD if is_good else ABSTAIN
+
+
+def plain_posteriors(rows):
+    """Expectation-maximisation, one document at a time."""
+    posteriors = [0.5 ** votes.count(BAD) for votes in rows]
+    for _ in range(500):
+        joint = []
+        for members in (posteriors, [1 - posterior for posterior in posteriors]):
+            tally, total = Counter(), sum(members)
+            for votes, member in zip(rows, members):
+                tally.update(dict.fromkeys(enumerate(votes), member))
+            chance = {vote: (count + 1) / (total + 3) for vote, count in tally.items()}
+            joint.append([(total + 1) * math.prod(map(chance.get, enumerate(v))) for v in rows])
+        posteriors = [good / (good + bad) for good, bad in zip(*joint)]
+    return posteriors
+
+
 def labels_of(spark, rows):
     return local_frame(spark, rows, "doc_id long, quality int")
 
@@ -62,8 +135,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    odd_rows = [*enumerate(ODD_TEXTS, 500), (None, prose(1)), *TRAINING[:3]]
-    return train_weak_classifier(documents(spark, TRAINING + odd_rows), max_training_rows=250)
+    return train_weak_classifier(documents(spark, TRAINING + ODD_ROWS), max_training_rows=250)
 
 
 @given(TEXTS)
@@ -81,6 +153,46 @@ def test_features_of_a_text_are_the_same_in_any_batch(texts):
     assert np.allclose(together.values[last], alone.values)
 
 
+@given(TEXTS, st.integers(1, 40), st.sampled_from([text_measures._MULTIPLIER, np.uint64(1)]))
+@settings(deadline=None)
+def test_neither_sections_nor_colliding_hashes_change_counts_or_features(texts, size, multiplier):
+    with patch.object(text_batches, "SECTION_SIZE", size):
+        with patch.object(text_measures, "_MULTIPLIER", multiplier):
+            measures = measure(TextBatch(pa.array(texts)))
+        rows, columns, values = hashed_ngrams(TextBatch(pa.array(texts)))
+    assert list(zip(*measures[:5])) == [plain_counts(text) for text in texts]
+    for n, text in enumerate(texts):
+        found = dict(zip(columns[rows == n], values[rows == n]))
+        assert found == pytest.approx(plain_features(text))
+
+
+def test_a_very_long_text_takes_only_a_few_times_its_size():
+    texts = pa.array([prose(1, 100_000) * 25])
+    tracemalloc.start()
+    try:
+        batch = TextBatch(texts)
+        assert measure(batch).n_repeat_words[0] > 2_000_000 and len(hashed_ngrams(batch).rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
+def test_scores_match_a_plain_version(spark, model):
+    rows = [*UNSEEN, *enumerate(ODD_TEXTS)]
+    scored = apply_quality_rules(documents(spark, rows), model)
+    expected = [(doc_id, plain_score(model, text)) for doc_id, text in rows]
+    assert model.is_calibrated
+    assert_rows(scored.select("doc_id", "quality_probability"), expected)
+
+
+def test_the_fit_depends_on_its_examples_and_their_bound_alone(spark):
+    examples = documents(spark, TRAINING).withColumn("target", F.expr("double(doc_id % 5 > 0)"))
+    fitted = [fit(examples.repartition(n_tasks)).weights for n_tasks in (1, 7)]
+    assert np.array_equal(*fitted)
+    assert 0 < np.count_nonzero(fit(examples, 2000).weights) < np.count_nonzero(fitted[0]) / 4
+
+
 def test_counts_and_fixed_checks_on_odd_and_long_texts(spark, model):
     def with_repeat(n_other_words):
         return "a b c d e f g h i " * 2 + " ".join(f"w{n}" for n in range(n_other_words))
@@ -107,9 +219,10 @@ def test_rules_reject_unseen_junk_and_keep_all_columns(spark, model):
     assert_extras_survive(apply_quality_rules(docs, model))
 
 
-def test_without_labels_only_the_fixed_checks_reject(spark):
+def test_without_labels_only_the_fixed_checks_reject(spark, caplog):
     docs = documents(spark, [(1, junk(0)), (2, "too short")])
     unlearnt = train_quality_model(docs, labels_of(spark, []))
+    assert not unlearnt.is_calibrated and "Cannot calibrate" in caplog.text
     verdicts = apply_quality_rules(docs, unlearnt).select("doc_id", "kept", "quality_probability")
     assert_rows(verdicts, [(1, True, 0.5), (2, False, 0.5)])
 
@@ -150,6 +263,16 @@ def test_weak_classifier_on_unseen_and_odd_rows(spark, classifier):
     assert "spam" in result.where("doc_id = 1005").first().flagged_by
 
 
+def test_weak_classifier_matches_a_plain_version(spark, classifier):
+    rows = TRAINING + ODD_ROWS
+    votes = [[*plain_votes(text or "")] for _, text in rows]
+    found = classify_quality(documents(spark, enumerate(text for _, text in rows)), classifier)
+    for row, own, posterior in zip(sorted(found.collect()), votes, plain_posteriors(votes)):
+        assert row.flagged_by == [name for (name, _), vote in zip(LABELLERS, own) if vote == BAD]
+        assert row.posterior == pytest.approx(posterior, abs=1e-6)
+        assert row.quality_score == pytest.approx(plain_score(classifier.scorer, row.text))
+
+
 def test_weak_classifier_agrees_with_labels_that_it_never_saw(spark, sample):
     kept = dict(queries.weakly_supervised_quality(spark, sample).select("doc_id", "kept").collect())
     labels = table_rows(sample, "labels")

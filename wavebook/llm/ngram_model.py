@@ -1,5 +1,6 @@
 """Logistic regression on hashed word and character n-grams: features, training and calibration."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -10,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.llm.columns import whole_text
-from wavebook.llm.text_batches import TextBatch, Units, over_texts, text_batches
+from wavebook.llm.text_batches import TextBatch, Units, over_texts, overlapping, text_batches
+
+logger = logging.getLogger("wavebook")
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3, 4)
+MAX_TRAINING_BYTES = 16 << 20
 
 _HALF_BITS = FEATURE_BITS - 1
 _EPOCHS = 30
 _FIRST_STEP = 4.0
-_TRAINING_BYTES_PER_TASK = 4 << 20
+_BYTES_TO_FILL_BUCKETS = N_FEATURES // 4
+_WORDS_AT_ONCE = 1 << 16
 _INTERCEPT = N_FEATURES
 # Every example moves the intercept, so it takes smaller steps than the weights.
 _INTERCEPT_PACE = 0.1
@@ -43,6 +48,7 @@ class LinearModel(NamedTuple):
 
     weights: np.ndarray
     intercept: float
+    is_calibrated: bool = False
 
     def margins(self, batch: TextBatch) -> np.ndarray:
         rows, columns, values = hashed_ngrams(batch)
@@ -62,31 +68,55 @@ def hashed_ngrams(batch: TextBatch) -> Features:
 
     Words and characters each have half of the buckets and half of the shares.
     """
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, batch.vocabulary.to_pylist()), np.uint32)
-    words = Units(hashes[batch.words.ids], 2 * batch.words.owners.astype(np.uint32))
-    characters = Units(batch.characters.ids, 2 * batch.characters.owners + 1)
-    doubled = words.owners[1:][(np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)]
-    found = [
-        *_cells(words, WORD_ORDERS),
-        *_cells(characters, CHARACTER_ORDERS),
-        doubled << _HALF_BITS | _DOUBLED_WORD,
-    ]
-    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    hashes = np.zeros(len(batch.vocabulary), np.uint32)
+    for start in range(0, len(hashes), _WORDS_AT_ONCE):
+        spelt = batch.vocabulary[start : start + _WORDS_AT_ONCE].to_pylist()
+        hashes[start : start + len(spelt)] = [*map(xxhash.xxh32_intdigest, spelt)]
+
+    def cells_by_section() -> Iterator[list[np.ndarray]]:
+        for (ids, owners), n_old in overlapping(batch.words.sections(), max(WORD_ORDERS) - 1):
+            words = Units(hashes[ids], 2 * owners.astype(np.uint32))
+            doubled = words.owners[1:][(np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)]
+            yield [*_cells(words, WORD_ORDERS, n_old), doubled << _HALF_BITS | _DOUBLED_WORD]
+        for (points, owners), n_old in overlapping(batch.characters(), max(CHARACTER_ORDERS) - 1):
+            characters = Units(points, 2 * owners.astype(np.uint32) + 1)
+            yield [*_cells(characters, CHARACTER_ORDERS, n_old)]
+
+    cells, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    for found in cells_by_section():
+        cells, counts = _merged(cells, counts, *np.unique(np.hstack(found), return_counts=True))
     halves = (cells >> _HALF_BITS).astype(np.intp)
     shares = counts / (2 * np.bincount(halves, counts))[halves]
     return Features(halves // 2, (cells & (N_FEATURES - 1)).astype(np.int32), np.sqrt(shares))
 
 
-def _cells(units: Units, orders: Sequence[int]) -> Iterator[np.ndarray]:
-    """For each order, every n-gram within one owner as a number: the owner, then its bucket."""
+def _cells(units: Units, orders: Sequence[int], n_old: int) -> Iterator[np.ndarray]:
+    """For each order, every n-gram within one owner as a number: the owner, then its bucket.
+
+    Those that end among the first ``n_old`` units belong to the section before.
+    """
     hashes = np.zeros(len(units.ids), np.uint32)
     for order in range(1, max(orders) + 1):
         last_ids, last_owners = units.ids[order - 1 :], units.owners[order - 1 :]
         hashes = hashes[: len(last_ids)]
         hashes = ((hashes ^ hashes >> 15) + last_ids) * _MULTIPLIER
         if order in orders:
-            within_text = units.owners[: len(last_ids)] == last_owners
-            yield (last_owners << _HALF_BITS | hashes >> (32 - _HALF_BITS))[within_text]
+            counted = units.owners[: len(last_ids)] == last_owners
+            counted[: max(n_old - order + 1, 0)] = False
+            yield (last_owners << _HALF_BITS | hashes >> (32 - _HALF_BITS))[counted]
+
+
+def _merged(
+    cells: np.ndarray, counts: np.ndarray, more_cells: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of two tallies whose cells ascend. A stable sort merges them in linear time."""
+    cells, counts = np.concatenate([cells, more_cells]), np.concatenate([counts, more_counts])
+    order = np.argsort(cells, kind="stable")
+    cells, counts = cells[order], counts[order]
+    if len(seconds := np.flatnonzero(cells[1:] == cells[:-1]) + 1):
+        counts[seconds - 1] += counts[seconds]
+        return np.delete(cells, seconds), np.delete(counts, seconds)
+    return cells, counts
 
 
 def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int) -> DataFrame:
@@ -99,26 +129,29 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int) -> DataF
     return texts.groupBy(*candidates.columns).agg(F.max("text").alias("text"))
 
 
-def fit(examples: DataFrame) -> LinearModel:
-    """Fit to rows of ``doc_id``, ``text`` and ``target``, the probability of being good.
+def fit(examples: DataFrame, max_bytes: int = MAX_TRAINING_BYTES) -> LinearModel:
+    """Fit to a bounded sample of ``doc_id``, ``text`` and ``target``, the chance of being good.
 
-    Each task runs stochastic gradient descent on a few megabytes of the examples, and the weights
-    are averaged (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). The result
-    does not depend on how the input is partitioned. Without examples, all weights are zero.
+    One run of stochastic gradient descent sees all examples in the order of a hash of their ids, so
+    the model does not depend on tasks or partitions. It takes them while their texts fit
+    ``max_bytes``, which bounds its memory; no text is cut, and none counts as more than it takes to
+    fill every bucket. Without examples, all weights are zero.
     """
-    n_rows, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_tasks = (n_bytes or 0) // _TRAINING_BYTES_PER_TASK + 1
-    sums = (
-        examples.repartitionById(n_tasks, F.pmod(F.hash("doc_id"), F.lit(n_tasks)))
-        .sortWithinPartitions("doc_id")
+    order = F.xxhash64("doc_id")
+    cost = F.least(F.octet_length(whole_text()), F.lit(_BYTES_TO_FILL_BUCKETS))
+    places, costs = np.array(sorted(examples.select(order, cost).collect()), int).reshape(-1, 2).T
+    taken = places[np.cumsum(costs) <= max_bytes]
+    if not len(taken):
+        return LinearModel(np.zeros(N_FEATURES), 0.0)
+    [[packed]] = (
+        examples.where(order <= int(taken[-1]))
+        .repartition(1)
+        .sortWithinPartitions(order, "target")
         .select("target", whole_text().alias("text"))
-        .mapInArrow(_descend, "column long, weight double")
-        .groupBy("column")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+        .mapInArrow(_descend, "weights binary")
+        .collect()
     )
-    weights = np.zeros(N_FEATURES + 1)
-    weights[sums["column"].to_numpy()] = sums["weight"].to_numpy() / max(n_rows, 1)
+    weights = np.frombuffer(packed)
     return LinearModel(weights[:_INTERCEPT], float(weights[_INTERCEPT]))
 
 
@@ -131,7 +164,6 @@ def _sparse_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's non-zero weights, multiplied by its number of examples."""
     examples = [
         (target, *row)
         for batch in batches
@@ -145,24 +177,24 @@ def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             change = step * (target - sigmoid(current @ values + weights[_INTERCEPT]))
             weights.put(columns, current + change * values)
             weights[_INTERCEPT] += _INTERCEPT_PACE * change
-    used = np.flatnonzero(weights)
-    yield pa.record_batch({"column": used, "weight": weights[used] * len(examples)})
+    yield pa.record_batch({"weights": [weights.tobytes()]})
 
 
 def calibrate(model: LinearModel, held_out: DataFrame) -> LinearModel:
     """Rescale a model so that its probabilities fit a bounded set of examples it has not seen.
 
-    The model stays as it is unless the examples hold both classes and rank the good ones higher.
+    Unless the examples hold both classes and it ranks the good ones higher, the model stays as it
+    is: a warning is logged, and ``is_calibrated`` remains false.
     """
     margin = over_texts(lambda batch: pa.array(model.margins(batch)), "double")
     margins, targets = np.array(held_out.select(margin, "target").collect()).reshape(-1, 2).T
     good = targets >= 0.5
-    if good.all() or not good.any() or not np.ptp(margins):
-        return model
-    slope, shift = platt_scaling(margins, good)
-    if slope <= 0:
-        return model
-    return LinearModel(model.weights * slope, model.intercept * slope + shift)
+    if good.any() and not good.all() and np.ptp(margins):
+        slope, shift = platt_scaling(margins, good)
+        if slope > 0:
+            return LinearModel(model.weights * slope, model.intercept * slope + shift, True)
+    logger.warning("Cannot calibrate on %d good and %d bad examples", good.sum(), (~good).sum())
+    return model
 
 
 def platt_scaling(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

@@ -26,14 +26,18 @@ _VERDICT = (
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = ngram_model.MAX_TRAINING_BYTES,
 ) -> LinearModel:
     """Learn ``quality`` (0 or 1) from at most ``max_training_rows`` labelled documents.
 
     A fifth of the sample, split by text so that copies stay together, is held out to calibrate the
     probabilities. Documents that fail the fixed checks are left out: the model never decides them.
     Null labels and labels without a document are ignored, and repeated labels are averaged. With no
-    labels at all, every text has probability one half.
+    labels at all, every text has probability one half. ``max_training_bytes`` bounds the sample's
+    texts, and the model's ``is_calibrated`` says whether the held-out rows were of any use.
     """
     targets = (
         labels.where(F.col("quality").isin(0, 1))
@@ -44,7 +48,7 @@ def train_quality_model(
     failed = over_texts(lambda batch: pa.array(_fails_base(measure(batch))), "boolean")
     examples = checkpoint(ngram_model.sample_texts(docs, targets, max_training_rows).where(~failed))
     held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    model = ngram_model.fit(examples.where(~held_out))
+    model = ngram_model.fit(examples.where(~held_out), max_training_bytes)
     return ngram_model.calibrate(model, examples.where(held_out))
 
 

@@ -1,6 +1,7 @@
 """Batches of whole texts as flat arrays of characters, words and lines, for use inside tasks."""
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,8 +17,10 @@ from wavebook.llm.columns import whole_text
 MAX_BATCH_ROWS = 4096
 BATCH_BYTES = 256 << 10
 
-_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 4 << 20
+# A text longer than a batch is worked through this many bytes, or words, at a time.
+SECTION_SIZE = 256 << 10
+
+LONG_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 class Units(NamedTuple):
@@ -26,6 +29,14 @@ class Units(NamedTuple):
     ids: np.ndarray
     owners: np.ndarray
 
+    def cut(self, start: int, stop: int | None = None) -> "Units":
+        """The units in that range."""
+        return Units(self.ids[start:stop], self.owners[start:stop])
+
+    def sections(self) -> Iterator["Units"]:
+        """Consecutive parts of bounded length."""
+        return (self.cut(n, n + SECTION_SIZE) for n in range(0, len(self.ids), SECTION_SIZE))
+
 
 class TextBatch:
     """Texts without nulls. Words are runs of anything but ASCII white space."""
@@ -37,15 +48,14 @@ class TextBatch:
         return len(self.texts)
 
     def count(self, owners: np.ndarray) -> np.ndarray:
-        """How often each text is named in ``owners``."""
-        return np.bincount(owners, minlength=len(self))
+        """How often each text is named in ``owners``, which ascend."""
+        return np.diff(np.searchsorted(owners, np.arange(len(self) + 1, dtype=owners.dtype)))
 
-    @cached_property
-    def characters(self) -> Units:
-        """The code points."""
-        points = np.frombuffer("".join(self.texts.to_pylist()).encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(self.texts).to_numpy()
-        return Units(points, np.repeat(np.arange(len(self), dtype=np.uint32), lengths))
+    def characters(self) -> Iterator[Units]:
+        """The code points, a section at a time."""
+        for section in self._sections(rb"[\x80-\xbf]*"):
+            points = np.frombuffer("".join(section.to_pylist()).encode("utf-32-le"), np.uint32)
+            yield Units(points, self._owners(pc.utf8_length(section).to_numpy()))
 
     @property
     def words(self) -> Units:
@@ -57,22 +67,51 @@ class TextBatch:
         """The distinct words of the batch."""
         return self._numbered_words[1]
 
-    @cached_property
     def lines(self) -> Units:
         """The lines that hold a word."""
-        return _number_pieces(pc.split_pattern(self.texts, "\n"))[0]
+        return self._numbered(pc.split_pattern(part, "\n") for part in self._sections(rb".*"))[0]
 
     @cached_property
     def _numbered_words(self) -> tuple[Units, pa.Array]:
-        return _number_pieces(pc.ascii_split_whitespace(self.texts))
-
-
-def _number_pieces(lists: pa.ListArray) -> tuple[Units, pa.Array]:
-    pieces = lists.flatten()
-    filled = pc.not_equal(pc.ascii_trim_whitespace(pieces), "")
-    encoded = pieces.filter(filled).dictionary_encode()
-    owners = pc.list_parent_indices(lists).filter(filled)
-    return Units(encoded.indices.to_numpy(), owners.to_numpy()), encoded.dictionary
+        return self._numbered(map(pc.ascii_split_whitespace, self._sections(rb"\S*")))
+
+    def _sections(self, unbroken: bytes) -> Iterator[pa.Array]:
+        """What each text has of consecutive stretches of bytes, which never end within a match."""
+        texts = self.texts.cast(pa.large_string())
+        _, places, content = texts.buffers()
+        offsets = np.frombuffer(places, np.int64)[texts.offset :][: len(texts) + 1]
+        start, end = offsets[0], offsets[-1]
+        while start < end:
+            stop = re.compile(unbroken).match(content, min(start + SECTION_SIZE, end), end).end()
+            within = pa.py_buffer(np.clip(offsets, start, stop))
+            yield pa.LargeStringArray.from_buffers(len(texts), within, content)
+            start = stop
+
+    def _numbered(self, sections: Iterable[pa.ListArray]) -> tuple[Units, pa.Array]:
+        filled, counts = [], np.zeros(len(self), np.int64)
+        for lists in sections:
+            pieces = lists.flatten()
+            is_filled = pc.not_equal(pc.ascii_trim_whitespace(pieces), "")
+            filled.append(pieces.filter(is_filled))
+            counts += self.count(pc.list_parent_indices(lists).filter(is_filled).to_numpy())
+        if not counts.any():
+            return Units(np.zeros(0, np.int32), self._owners(counts)), self.texts[:0]
+        encoded = pa.chunked_array(filled).dictionary_encode().chunks
+        filled.clear()
+        ids = np.concatenate([chunk.indices for chunk in encoded])
+        return Units(ids, self._owners(counts)), encoded[-1].dictionary
+
+    def _owners(self, counts: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(len(self), dtype=np.min_scalar_type(len(self))), counts)
+
+
+def overlapping(sections: Iterable[Units], overlap: int) -> Iterator[tuple[Units, int]]:
+    """Each section led by up to ``overlap`` of the units before it, and how many those are."""
+    lead = None
+    for section in sections:
+        joined = section if lead is None else Units(*map(np.concatenate, zip(lead, section)))
+        yield joined, len(joined.ids) - len(section.ids)
+        lead = joined.cut(-overlap)
 
 
 def tune_for_long_texts(spark: SparkSession) -> None:
@@ -81,8 +120,9 @@ def tune_for_long_texts(spark: SparkSession) -> None:
     Each batch is buffered outside the heap, in the JVM and again in the worker. The setting changes
     no result, and a value chosen by the user is kept.
     """
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    for name, value in LONG_TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def cut_by_size(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
@@ -106,7 +146,8 @@ def over_texts(
 ) -> Column:
     """The value that ``work`` computes from each whole ``text``; a null text counts as empty.
 
-    Working memory follows ``batch_bytes`` or the longest text, not the size of Spark's batches.
+    Working memory follows ``batch_bytes``, or is a few times the longest text, whatever the size of
+    Spark's batches.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,15 +2,19 @@
 
 import string
 import unicodedata
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from wavebook.llm.text_batches import TextBatch, Units
+from wavebook.llm.text_batches import TextBatch, Units, overlapping
 
 REPEAT_WINDOW = 8
 
+# The odd number nearest to 2^64 divided by the golden ratio, as in multiplicative hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # Characters that are common in markup and spam but rare in prose, and those that end a sentence.
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".?。？।؟"
@@ -53,10 +57,12 @@ class Measures(NamedTuple):
 
 def measure(batch: TextBatch) -> Measures:
     """Count over every whole text of the batch. A stutter is a word that repeats the one before."""
-    words, lines, characters = batch.words, batch.lines, batch.characters
-    cells = characters.owners * len(_KINDS) + _KIND_OF.take(characters.ids, mode="clip")
-    kinds = np.bincount(cells, minlength=len(batch) * len(_KINDS)).reshape(len(batch), -1).T
-    stutters = (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
+    kinds = np.zeros((len(_KINDS), len(batch)), np.int64)
+    for points, owners in batch.characters():
+        cells = _KIND_OF.take(points, mode="clip") * np.intp(len(batch)) + owners
+        kinds += np.bincount(cells, minlength=kinds.size).reshape(kinds.shape)
+    lines, words = batch.lines(), batch.words
+    stutters = (words.ids[1:] == words.ids[:-1]) & (words.owners[1:] == words.owners[:-1])
     n_lines = batch.count(lines.owners)
     return Measures(
         n_words=batch.count(words.owners),
@@ -77,25 +83,65 @@ def measure(batch: TextBatch) -> Measures:
 
 def _distinct_owners(units: Units) -> np.ndarray:
     """Each text's number, once for every different piece in it."""
-    pairs = np.sort(units.owners << 32 | units.ids)
-    return pairs[np.diff(pairs, prepend=-1) != 0] >> 32
+    pairs = units.owners.astype(np.int64)
+    pairs <<= 32
+    pairs |= units.ids
+    pairs.sort()
+    return np.concatenate([units.owners[:1], units.owners[1:][pairs[1:] != pairs[:-1]]])
 
 
 def _in_repeated_window(words: Units) -> np.ndarray:
-    """Whether each word lies in a window of words that its text holds twice or more."""
-    last = REPEAT_WINDOW - 1
-    covered = np.zeros(len(words.ids), bool)
-    starts = np.flatnonzero(words.owners[:-last] == words.owners[last:])
-    if not len(starts):
-        return covered
-    windows = np.empty((len(starts), REPEAT_WINDOW + 1), np.int32)
-    windows[:, 0] = words.owners[starts]
-    windows[:, 1:] = np.lib.stride_tricks.sliding_window_view(words.ids, REPEAT_WINDOW)[starts]
-    as_bytes = pa.Array.from_buffers(
-        pa.binary(windows.strides[0]), len(windows), [None, pa.py_buffer(windows)]
-    )
-    ids = as_bytes.dictionary_encode().indices.to_numpy()
-    repeated = starts[np.bincount(ids)[ids] > 1]
-    for offset in range(REPEAT_WINDOW):
-        covered[repeated + offset] = True
+    """Whether each word lies in a window of words that its text holds twice or more.
+
+    A window whose hash repeats is compared, word by word, with the first that had the hash.
+    """
+    suspects, repeated = _repeated_hashes(words), np.zeros(len(words.ids), bool)
+    if not len(suspects):
+        return repeated
+    windows = np.lib.stride_tricks.sliding_window_view(words.ids, REPEAT_WINDOW)
+    firsts, collided = np.full(len(suspects), len(words.ids), np.int32), defaultdict(list)
+    for starts, hashes in _window_hashes(words):
+        places = np.searchsorted(suspects, hashes)
+        suspected = suspects.take(places, mode="clip") == hashes
+        starts, places = starts[suspected], places[suspected]
+        np.minimum.at(firsts, places, starts)
+        models = firsts[places]
+        equal = (windows[starts] == windows[models]).all(axis=1)
+        equal &= words.owners[starts] == words.owners[models]
+        again = equal & (starts != models)
+        repeated[starts[again]] = repeated[models[again]] = True
+        for start in starts[~equal]:
+            collided[words.owners[start], windows[start].tobytes()].append(start)
+    for starts in collided.values():
+        repeated[starts] = len(starts) > 1
+
+    covered = repeated.copy()
+    for offset in range(1, REPEAT_WINDOW):
+        covered[offset:] |= repeated[:-offset]
     return covered
+
+
+def _repeated_hashes(words: Units) -> np.ndarray:
+    """The hashes that two or more windows have, in ascending order."""
+    hashes, n_windows = np.empty(len(words.ids), np.uint64), 0
+    for _, found in _window_hashes(words):
+        hashes[n_windows : n_windows + len(found)] = found
+        n_windows += len(found)
+    hashes = hashes[:n_windows]
+    hashes.sort()
+    is_second = hashes[1:] == hashes[:-1]
+    is_second[1:] &= hashes[2:] != hashes[:-2]
+    return hashes[1:][is_second]
+
+
+def _window_hashes(words: Units) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where each window within one text starts, and a hash of its text's number and its words."""
+    last, n_seen = REPEAT_WINDOW - 1, 0
+    for (ids, owners), n_old in overlapping(words.sections(), last):
+        hashes = owners[:-last].astype(np.uint64)
+        for offset in range(REPEAT_WINDOW):
+            hashes *= _MULTIPLIER
+            hashes += ids[offset : offset + len(hashes)].view(np.uint32)
+        starts = np.flatnonzero(owners[:-last] == owners[last:])
+        yield (starts + n_seen - n_old).astype(np.int32), hashes[starts]
+        n_seen += len(ids) - n_old

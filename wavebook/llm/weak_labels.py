@@ -11,12 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavebook.llm import ngram_model
 from wavebook.llm.columns import with_fields
 from wavebook.llm.ngram_model import LinearModel, sigmoid
 from wavebook.llm.text_batches import TextBatch, over_texts, struct_of
 from wavebook.llm.text_measures import Measures, measure
+from wavebook.session import local_frame
 from wavebook.workspace import checkpoint
 
 BAD, ABSTAIN, GOOD = VOTES = (0, 1, 2)
@@ -139,11 +141,13 @@ def train_weak_classifier(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = ngram_model.MAX_TRAINING_BYTES,
 ) -> WeakClassifier:
     """Rate the labellers on all documents, and fit the scorer to at most ``max_training_rows``.
 
     Only one count per pattern of votes is collected, of which there are at most three to the power
     of the labellers. Repeated rows count each time; rows without an id vote but are not sampled.
+    ``max_training_bytes`` bounds the sample's texts.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"Expected 1 to {MAX_LABELLERS} labellers")
@@ -152,17 +156,18 @@ def train_weak_classifier(
     def pattern(batch: TextBatch) -> pa.Array:
         return pa.array(np.ravel_multi_index(cast_votes(batch, labellers).T, shape))
 
-    tally = docs.select(over_texts(pattern, "long").alias("pattern")).groupBy("pattern").count()
+    voted = checkpoint(docs.select("doc_id", over_texts(pattern, "long").alias("pattern")))
+    tally = voted.groupBy("pattern").count()
     patterns, counts = np.array(sorted(tally.collect()), np.int64).reshape(-1, 2).T
-    label_model = fit_label_model(np.column_stack(np.unravel_index(patterns, shape)), counts)
-
-    def target(batch: TextBatch) -> pa.Array:
-        posterior = label_model.posterior(cast_votes(batch, labellers))
-        return pa.array(posterior.round(_POSTERIOR_DIGITS))
-
-    sample = ngram_model.sample_texts(docs, docs.select("doc_id").distinct(), max_training_rows)
-    examples = checkpoint(sample.withColumn("target", over_texts(target, "double")))
-    return WeakClassifier(labellers, label_model, ngram_model.fit(examples))
+    votes = np.column_stack(np.unravel_index(patterns, shape))
+    label_model = fit_label_model(votes, counts)
+
+    posteriors = zip(patterns, label_model.posterior(votes).round(_POSTERIOR_DIGITS))
+    by_pattern = local_frame(docs.sparkSession, [*posteriors], "pattern long, target double")
+    labelled = voted.join(F.broadcast(by_pattern), "pattern").dropna()
+    targets = labelled.groupBy("doc_id").agg(F.avg("target").alias("target"))
+    examples = checkpoint(ngram_model.sample_texts(docs, targets, max_training_rows))
+    return WeakClassifier(labellers, label_model, ngram_model.fit(examples, max_training_bytes))
 
 
 def classify_quality(
