@@ -1,11 +1,18 @@
 """Contiguous shards of equal bytes."""
 
+import math
+import random
 import zlib
+from collections import Counter
+from fractions import Fraction
+
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_survive, documents, with_extras
 from tests.support import assert_rows, table_rows
 from wavebook.llm import queries
 from wavebook.llm.sharding import assign_shards, write_shards
+from wavebook.session import default_settings, local_frame
 
 
 def test_odd_rows_are_placed_by_their_middle(spark):
@@ -20,6 +27,19 @@ def test_odd_rows_are_placed_by_their_middle(spark):
     assert_extras_survive(result, "running_rows", "_place", "_range")
 
 
+def test_shards_match_a_plain_walk_when_a_third_of_the_rows_share_an_id(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([7, n, -n]), int(draw.paretovariate(1.2))) for n in range(6000)]
+    total, passed, filled, expected = sum(size for _, size in rows), 0, Counter(), []
+    for doc_id, size in sorted(rows):
+        shard = math.floor((passed + Fraction(size, 2)) / Fraction(total, 23))
+        expected.append((doc_id, size, shard, filled[shard]))
+        passed, filled[shard] = passed + size, filled[shard] + 1
+    sized = local_frame(spark, rows, "doc_id long, size long")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(assign_shards(sized, 23, F.col("size")), expected)
+
+
 def test_a_very_long_text_leaves_the_shards_it_spans_empty(spark):
     result = assign_shards(documents(spark, enumerate(["a", "b" * 3_000_000, "c"])), 5)
     assert_rows(result.select("doc_id", "shard", "slot"), [(0, 0, 0), (1, 2, 0), (2, 4, 0)])

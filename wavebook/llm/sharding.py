@@ -1,12 +1,16 @@
 """Contiguous shards of nearly equal size in bytes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavebook.llm.columns import look_up, spare_name, with_fields
-from wavebook.operators.scaling import broadcast_if_small, running_totals
+from wavebook.operators.scaling import broadcast_if_small
+from wavebook.session import local_frame
 from wavebook.workspace import checkpoint
 
+# The row's own number lets even copies of one row be divided among ranges.
+_ORDER = ["doc_id", "size", "number"]
+
 
 def text_size() -> Column:
     """The UTF-8 bytes of ``text`` and one for a separator; a null text has only the separator."""
@@ -29,10 +33,10 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) ->
         raise ValueError("Expected at least one shard")
     size = F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
     # Finding the ranges takes a pass of its own, which should not measure the texts again.
-    sized = checkpoint(rows.select("doc_id", size.alias("size"), F.struct("*").alias("row")))
-    summed = running_totals(sized, [], ["doc_id", "size"], bytes=F.col("size"), rows=F.lit(1))
+    sized = rows.select("doc_id", size, F.monotonically_increasing_id(), F.struct("*"))
+    summed, total_bytes = _prefix_sums(checkpoint(sized.toDF(*_ORDER, "row")))
     twice_middle = "CAST(2 * running_bytes - size AS DECIMAL(20))"
-    shard = F.expr(f"CAST({twice_middle} * {n_shards} DIV (2 * total_bytes) AS INT)")
+    shard = F.expr(f"CAST({twice_middle} * {n_shards} DIV {2 * max(total_bytes, 1)} AS INT)")
     placed = summed.withColumn("shard", shard)
 
     firsts = placed.groupBy("shard").agg(F.min("running_rows").alias("first_row"))
@@ -42,6 +46,28 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) ->
     return with_fields(result, F.col(holder)).drop(holder)
 
 
+def _prefix_sums(sized: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with ``running_bytes`` and ``running_rows`` up to themselves, and the total size.
+
+    One total per partition is collected, and what lies before each partition is broadcast back.
+    """
+    ranged = sized.repartitionByRange(*_ORDER).withColumn("part", F.spark_partition_id())
+    ranged = checkpoint(ranged)
+    totals = ranged.groupBy("part").agg(F.sum("size"), F.count("*"))
+    offsets, n_bytes, n_rows = [], 0, 0
+    for part, own_bytes, own_rows in sorted(totals.collect()):
+        offsets.append((part, n_bytes, n_rows))
+        n_bytes, n_rows = n_bytes + own_bytes, n_rows + own_rows
+
+    before = local_frame(sized.sparkSession, offsets, "part int, n_bytes long, n_rows long")
+    so_far = Window.partitionBy("part").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {
+        "running_bytes": F.col("n_bytes") + F.sum("size").over(so_far),
+        "running_rows": F.col("n_rows") + F.count("*").over(so_far),
+    }
+    return ranged.join(F.broadcast(before), "part").withColumns(sums), n_bytes
+
+
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     """Write documents in id order to ``shard=<n>`` folders below ``path``, which must not exist.
 
