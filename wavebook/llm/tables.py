@@ -1,10 +1,11 @@
 """The corpus tables, their declared schemas, and the order in which rows were stored."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavebook.operators.scaling import broadcast_if_small
+from wavebook.operators.scaling import broadcast_if_small, running_totals
+from wavebook.workspace import checkpoint
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -34,7 +35,7 @@ def with_stored_position(rows: DataFrame) -> DataFrame:
     located = located.toDF("file", "index", "row")
     files = located.groupBy("file").agg(F.expr("max(index) + 1 AS n_rows"))
     # Part numbers outgrow their five digits, so longer names come later.
-    so_far = F.sum("n_rows").over(Window.orderBy(F.length("file"), "file"))
-    starts = broadcast_if_small(files.select("file", (so_far - F.col("n_rows")).alias("start")))
+    summed = running_totals(checkpoint(files), [], [F.length("file"), "file"], rows=F.col("n_rows"))
+    starts = broadcast_if_small(summed.selectExpr("file", "running_rows - n_rows AS start"))
     placed = F.col("row").withField("position", F.expr("start + index"))
     return located.join(starts, "file").select(placed.alias("row")).select("row.*")
