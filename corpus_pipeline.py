@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns they were given. Null and empty texts leave at the first
-stage, and an empty table stays empty; the operators' docstrings define the other odd cases.
+stage and no later one makes any. An empty table stays empty; the operators' docstrings define the
+other odd cases. A stage that is called on its own bounds the session's Arrow batches if the user
+has not, since its result is computed later; ``run`` leaves the settings as it found them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,11 @@ from wavebook.llm.line_dedup import drop_repeated_lines
 from wavebook.llm.mixing import mix_sources, schedule_mixture
 from wavebook.llm.quality_rules import drop_low_quality, train_quality_model
 from wavebook.llm.queries import tokenized
+from wavebook.llm.remnants import is_remnant
 from wavebook.llm.simhash import drop_near_duplicates
 from wavebook.llm.tables import read_corpus_table, with_stored_position
-from wavebook.llm.text_batches import tune_for_long_texts
+from wavebook.llm.text_batches import LONG_TEXT_SETTINGS, tune_for_long_texts
+from wavebook.session import default_settings
 from wavebook.workspace import new_folder
 
 
@@ -26,13 +30,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three documents share only in the last of them, and recount ``n_chars``."""
+    """Leave a line that three documents share only in the last of them, and recount ``n_chars``.
+
+    A document goes altogether if that leaves only a remnant of it, as it does of a copy.
+    """
     tune_for_long_texts(spark)
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = docs.selectExpr("doc_id", "text", "text AS original", "struct(*) AS row")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    return drop_repeated_lines(packed, keep="last").select(row.alias("row")).select("row.*")
+    # Unlike a filter, this does not make Spark shorten every text a second time.
+    unless_remnant = F.when(~is_remnant(F.col("original"), F.col("text")), F.array(row))
+    shortened = drop_repeated_lines(packed, keep="last")
+    return shortened.select(F.explode(unless_remnant).alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +60,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, their number, and digests of them and of their decoding.
 
     ``position`` is the document's place in the stored mixture, the order in which to train on it.
+    It is null if ``docs`` was not read from Parquet, as only stored rows have an order.
     """
     tune_for_long_texts(spark)
     return tokenized(with_stored_position(docs), carried=["position"])
@@ -72,8 +83,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    with default_settings(spark, LONG_TEXT_SETTINGS):
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
