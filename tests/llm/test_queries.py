@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, assert_extras_survive, junk, prose, wit
 from tests.support import assert_rows, table_rows
 from wavebook.llm import queries
 from wavebook.llm.tables import SCHEMAS
+from wavebook.llm.text_batches import LONG_TEXT_SETTINGS
 from wavebook.session import empty_frame, local_frame
 from wavebook.workspace import checkpoint
 
@@ -114,3 +115,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {n: row.decoded_sha256 for n, row in encoded.items()} == {
         n: sha256(row.text.encode()) for n, row in mixed.items()
     }
+
+
+def test_of_five_copies_exactly_one_reaches_the_token_ids_whole(spark, tmp_path):
+    long_lines = "\n".join(f"{prose(n, 30)}\nSee {n}." for n in range(4))
+    mostly_short_lines = "\n".join([prose(9, 20), *(f"item {n} of {n * n}" for n in range(40))])
+    near_copies = [f"{prose(10, 400)}\n{prose(n, 30)}" for n in (11, 12, 13)]
+    with_footer = [f"{prose(n)}\nSubscribe to our weekly newsletter" for n in (20, 21, 22)]
+    copies = [long_lines] * 5 + [mostly_short_lines] * 5 + [prose(30)] * 3
+    texts = copies + near_copies + with_footer
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    for name, own in {"documents": rows, "labels": []}.items():
+        local_frame(spark, own, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    session = spark.newSession()
+    encoded = corpus_pipeline.run(session, str(tmp_path)).select("doc_id", "decoded_sha256")
+    expected = {n: texts[n] for n in (4, 9, 12, 15, 18)} | {16: prose(20), 17: prose(21)}
+    assert_rows(encoded, [(n, sha256(text.encode())) for n, text in expected.items()])
+    assert all(session.conf.get(name, None) is None for name in LONG_TEXT_SETTINGS)
