@@ -2,7 +2,8 @@
 
 Each district and year starts from the year's overall share. That is then corrected level by level,
 each time by as much as the level's own answers deserve: an empirical Bayes beta-binomial model,
-whose variation between the groups of a level is estimated by the method of moments.
+whose variation between the groups of a level is estimated by the method of moments. Districts differ
+more in some states than in others, so their variation is estimated state by state.
 """
 
 from collections.abc import Sequence
@@ -55,8 +56,8 @@ def small_area_estimates(
     )
     # A state over all years and in one year, then a district over all years and in one year.
     in_states = _correct(_correct(areas.join(years, "survey_year"), ["state_code"]), STATE_YEAR)
-    in_districts = _correct(in_states, ["state_code", "district_code"], left_out="borrowed")
-    fitted = _correct(in_districts, [*STATE_YEAR, "district_code"])
+    in_districts = _correct(in_states, ["state_code", "district_code"], "state_code", "borrowed")
+    fitted = _correct(in_districts, [*STATE_YEAR, "district_code"], "state_code")
 
     margin = f"{NORMAL_95} * sqrt(variance)"
     return fitted.join(_adults_per_weight(areas, targets), STATE_YEAR, "left").selectExpr(
@@ -73,53 +74,56 @@ def small_area_estimates(
     )
 
 
-def _correct(areas: DataFrame, level: Sequence[str], left_out: str | None = None) -> DataFrame:
+def _correct(
+    areas: DataFrame, level: Sequence[str], pool: str = "true", left_out: str | None = None
+) -> DataFrame:
     """Move the ``log_odds`` of each group's areas toward what the group's answers show.
 
-    ``left_out`` names a column to add: the share that the group's other areas alone would give.
+    Groups with the same ``pool`` share one estimate of how much they differ. ``left_out`` names a
+    column to add: the share that the group's other areas alone would give.
     """
     groups = checkpoint(
-        areas.groupBy(*level).agg(
+        areas.groupBy(*level, F.expr(f"{pool} AS pool")).agg(
             F.expr("sum(n * direct) / sum(n) AS observed"),
             F.expr(f"sum(n * {_share('log_odds')}) / sum(n) AS expected"),
-            F.expr("sum(n) AS n"),
+            F.expr("sum(n) AS group_n"),
         )
     )
-    correlation = _intraclass_correlation(groups)
 
-    def moved(observed: str, expected: str, n: str) -> str:
-        trusted = f"{expected} + ({n}) / ({n} + {1 / correlation - 1}D) * ({observed} - {expected})"
-        return f"log_odds + nvl({_logit(trusted)} - {_logit(expected)}, 0)"
+    def posterior(observed: str, expected: str, n: str) -> str:
+        return f"((({n}) * {observed} + prior_n * {expected}) / ({n} + prior_n))"
+
+    def moved(share: str, expected: str) -> str:
+        return f"log_odds + nvl({_logit(share)} - {_logit(expected)}, 0)"
 
-    doubt = f"{1 / correlation - 1}D / (group_n + {1 / correlation - 1}D)"
-    added_variance = f"{doubt} * {correlation}D / (expected * (1 - expected))"
+    share = posterior("observed", "expected", "group_n")
+    added_variance = f"1 / ((group_n + prior_n) * {share} * (1 - {share}))"
     columns = {
-        "log_odds": F.expr(moved("observed", "expected", "group_n")),
-        "variance": F.expr(f"pow({doubt}, 2) * variance + {added_variance}"),
+        "log_odds": F.expr(moved(share, "expected")),
+        "variance": F.expr(f"pow(prior_n / (group_n + prior_n), 2) * variance + {added_variance}"),
     }
     if left_out:
         observed, expected = (
             f"try_divide(group_n * {whole} - n * {part}, group_n - n)"
             for whole, part in [("observed", "direct"), ("expected", _share("log_odds"))]
         )
-        columns[left_out] = F.expr(_share(moved(observed, expected, "group_n - n")))
-    joined = areas.join(groups.withColumnRenamed("n", "group_n"), list(level))
-    return joined.withColumns(columns).drop("observed", "expected", "group_n")
+        by_others = posterior(observed, expected, "group_n - n")
+        columns[left_out] = F.expr(_share(moved(by_others, expected)))
+    joined = areas.join(groups.join(_prior_sizes(groups), "pool"), list(level))
+    return joined.withColumns(columns).drop("pool", "observed", "expected", "group_n", "prior_n")
 
 
-def _intraclass_correlation(groups: DataFrame) -> float:
-    """How much groups differ beyond chance.
+def _prior_sizes(groups: DataFrame) -> DataFrame:
+    """For how many answers, ``prior_n``, the expected share counts in each ``pool``.
 
-    The estimate is never taken below its own standard error: data too thin to show a difference
-    does not prove that there is none, and intervals should not pretend so.
+    That follows from how much its groups differ beyond chance. The estimate is never taken below
+    its own standard error: data too thin to show a difference does not prove that there is none,
+    and intervals should not pretend so.
     """
-    n_groups, misfit, surplus = groups.selectExpr(
-        "count(*)",
-        "sum(n * pow(observed - expected, 2) / (expected * (1 - expected)))",
-        "sum(n - 1)",
-    ).first()
-    excess = max((misfit or 0) - n_groups, (2 * n_groups) ** 0.5, 1)
-    return min(excess / max(surplus or 0, 1), 0.5)
+    misfit = "sum(group_n * pow(observed - expected, 2) / (expected * (1 - expected)))"
+    excess = f"greatest({misfit} - count(*), sqrt(2 * count(*)), 1)"
+    correlation = f"least({excess} / greatest(sum(group_n - 1), 1), 0.5D)"
+    return groups.groupBy("pool").agg(F.expr(f"1 / {correlation} - 1 AS prior_n"))
 
 
 def _adults_per_weight(areas: DataFrame, targets: DataFrame) -> DataFrame:
