@@ -88,16 +88,15 @@ class TextBatch:
             start = stop
 
     def _numbered(self, sections: Iterable[pa.ListArray]) -> tuple[Units, pa.Array]:
-        filled, counts = [], np.zeros(len(self), np.int64)
+        encoded, counts = [], np.zeros(len(self), np.int64)
         for lists in sections:
             pieces = lists.flatten()
             is_filled = pc.not_equal(pc.ascii_trim_whitespace(pieces), "")
-            filled.append(pieces.filter(is_filled))
+            encoded.append(pieces.filter(is_filled).dictionary_encode())
             counts += self.count(pc.list_parent_indices(lists).filter(is_filled).to_numpy())
         if not counts.any():
             return Units(np.zeros(0, np.int32), self._owners(counts)), self.texts[:0]
-        encoded = pa.chunked_array(filled).dictionary_encode().chunks
-        filled.clear()
+        encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
         ids = np.concatenate([chunk.indices for chunk in encoded])
         return Units(ids, self._owners(counts)), encoded[-1].dictionary
 
