@@ -72,3 +72,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_checkpoint_in_place_keeps_its_partitioning(spark):
+    keyed = spark.range(100).selectExpr("id % 7 AS key").repartition(8, "key")
+    assert "Exchange" not in physical_plan(workspace.checkpoint_in_place(keyed).distinct())
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

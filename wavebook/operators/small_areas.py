@@ -2,8 +2,8 @@
 
 Each district and year starts from the year's overall share. That is then corrected level by level,
 each time by as much as the level's own answers deserve: an empirical Bayes beta-binomial model,
-whose variation between the groups of a level is estimated by the method of moments. Districts differ
-more in some states than in others, so their variation is estimated state by state.
+whose variation between the groups of a level is estimated by the method of moments. Districts
+differ more in some states than in others, so their variation is estimated state by state.
 """
 
 from collections.abc import Sequence
