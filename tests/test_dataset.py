@@ -198,11 +198,11 @@ def test_one_command_lands_builds_and_publishes(site):
 
 
 def test_publishing_passes_on_strict_reading_and_added_descriptions(spark, site):
-    comments = b"LABEL GENHLTH='h'; /* 4-5='CAN'T WALK'\n 01 - 52='WEEKS' */"
+    comments = b"LABEL GENHLTH='h'; /* 3-4='CAN WALK'\n 01 - 52='CAN'T WALK' */"
     (site.root / "raw/1995/1995/c.sas").write_bytes(comments)
-    site.stage("publish --years 1995 --skip-landing --strict --describe-all --to {0}/public")
-    assert pq.read_table(site.root / "public/1995")["GENHLTH_lbl"].to_pylist() == ["CAN'T WALK"]
-    assert_rows(spark.sql("SELECT value FROM value_labels"), [("4",), ("5",), ("1-52",)])
+    site.stage("publish --years 1995 --skip-landing --strict --ranges --describe-all --to {0}/pub")
+    assert pq.read_table(site.root / "pub/1995")["GENHLTH_lbl"].to_pylist() == ["CAN'T WALK"]
+    assert_rows(spark.sql("SELECT value FROM value_labels"), [("3",), ("4",), ("1-52",)])
     assert_rows(spark.sql("SELECT var FROM variable_labels"), [("GENHLTH",), ("YEAR",)])
 
 

@@ -79,6 +79,17 @@ def test_a_relabelled_release_leaves_neither_rows_nor_columns_behind(spark, stor
     assert_any_reader_agrees(store)
 
 
+@pytest.mark.parametrize("ranges", [False, True])
+def test_wide_ranges_and_other_label_a_load_only_on_request(store, ranges):
+    program = b"VALUE A 1-52='Weeks' 30-90='Late' 40='Forty' 060='Sixty' OTHER='Rest';"
+    program += b"VALUE B 9='Declined';"
+    labels = {1: "Weeks", 52.9: "Weeks", 53: "Late", 60: "Sixty", -1: "Rest", 1e30: "Rest"}
+    expected = (labels if ranges else dict.fromkeys(labels)) | {40: "Forty", 7: None, None: None}
+    data = data_archive([("A", "num", 8), ("B", "num", 8)], [[value, 9] for value in expected])
+    load(store, (1, 2020, data, program), keep_double=["A"], ranges=ranges)
+    assert_rows(store.read().where("B_lbl IS NULL").select("A", "A_lbl"), expected.items())
+
+
 def test_a_load_that_stopped_before_its_commit_is_invisible_and_is_resumed(store):
     first, late = release(1, A=1), release(2, A=2)
     load(store, first)

@@ -30,6 +30,7 @@ _OPTIONS = {
     "--skip-landing": {"action": "store_true", "help": "use the files already in the raw folders"},
     "--describe-all": {"action": "store_true", "help": "describe variables that no page lists"},
     "--strict": {"action": "store_true", "help": "keep the ranges and apostrophes of code lists"},
+    "--ranges": {"action": "store_true", "help": "label data from wide ranges and OTHER as well"},
     "--keep-double": {"nargs": "+", "default": (), "help": "variables to keep in double precision"},
     "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size to aim for"},
     "--files": {"required": True, "nargs": "+", "help": "paths or globs of zipped transport files"},
@@ -42,7 +43,7 @@ _OPTIONS = {
 }
 _STAGE = ("--manifest", "--raw", "--output", "--years", "--force")
 _LANDING = ("--source", "--skip-codebook")
-_BUILD = (*_STAGE, "--keep-double", "--strict", "--describe-all")
+_BUILD = (*_STAGE, "--keep-double", "--strict", "--describe-all", "--ranges")
 
 
 class Commands:
@@ -55,7 +56,7 @@ class Commands:
         "layouts": _STAGE,
         "formats": (*_STAGE, "--strict"),
         "comments": (*_STAGE, "--strict"),
-        "load": (*_STAGE, "--keep-double"),
+        "load": (*_STAGE, "--keep-double", "--ranges"),
         "catalog": ("--manifest", "--output", "--force", "--describe-all"),
         "validate": ("--manifest", "--output", "--save"),
         "materialize": ("--output", "--to"),
@@ -94,7 +95,7 @@ class Commands:
         """Run all stages, from the raw folders to the catalog."""
         options = self.options
         choice = (options.years, options.force, options.keep_double, options.strict)
-        self.dataset.build(self.releases, self.raw, *choice, options.describe_all)
+        self.dataset.build(self.releases, self.raw, *choice, options.describe_all, options.ranges)
         return self.dataset.summary(self.releases).orderBy("survey_year")
 
     def publish(self) -> DataFrame:
@@ -102,7 +103,7 @@ class Commands:
         options = self.options
         source = None if options.skip_landing else self._source()
         choice = (options.years, options.force, options.skip_codebook, options.keep_double)
-        choice += (options.strict, options.describe_all)
+        choice += (options.strict, options.describe_all, options.ranges)
         land_build_and_publish(self.releases, source, self.raw, self.dataset, options.to, *choice)
         return self.dataset.summary(self.releases).orderBy("survey_year")
 
@@ -122,7 +123,8 @@ class Commands:
 
     def load(self) -> DataFrame:
         """Convert transport data to labelled yearly Parquet."""
-        choice = (self.options.years, self.options.force, self.options.keep_double)
+        options = self.options
+        choice = (options.years, options.force, options.keep_double, options.ranges)
         return self.dataset.load(self.releases, self.raw, *choice).groupBy("action").count()
 
     def catalog(self) -> DataFrame:

@@ -7,7 +7,7 @@ of codes from ``low`` to ``high``. Of the intervals that hold a code, the least
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,26 +108,40 @@ def corrected_lookup(
     """
     bindings = bind_formats(dictionary, rules).where(among(variables))
     missing = F.coalesce("missing_codes", F.lit(list(SENTINEL_CODES)))
-    masked = (
-        bindings.join(rules.select("var_name", "missing_codes"), "var_name", "left")
-        .select("survey_year", "var_name", F.explode(missing).alias("code"))
-        .withColumn("low", key_number("code"))
-        .selectExpr("*", "low AS high", "0 AS tier")
-    )
+    ruled = bindings.join(rules.select("var_name", "missing_codes"), "var_name", "left")
+    masked = ruled.select("survey_year", "var_name", F.explode(missing).alias("code"))
     entries = bindings.join(_code_intervals(dictionary), ["survey_year", "format_name"])
+    return _ranked_intervals(entries, masked, ["survey_year", "var_name"], "~entry_id")
+
+
+def format_intervals(
+    dictionary: DataFrame, by: Sequence[str], sentinels: Collection[str] = SENTINEL_CODES
+) -> DataFrame:
+    """The intervals of each format, which ``by`` identifies, ranked as in a corrected lookup.
+
+    Sentinels are masked even inside a range. Of two equal claims, the code that sorts first wins.
+    """
+    codes = F.explode(F.lit(list(sentinels)).cast("array<string>")).alias("code")
+    masked = dictionary.select(*by).distinct().select(*by, codes)
+    return _ranked_intervals(_code_intervals(dictionary), masked, by, "code")
+
+
+def _ranked_intervals(
+    entries: DataFrame, masked: DataFrame, by: Sequence[str], tie_break: str
+) -> DataFrame:
+    blanks = masked.withColumn("low", key_number("code")).selectExpr("*", "low AS high", "0 tier")
     intervals = (
-        entries.unionByName(masked, allowMissingColumns=True)
+        entries.unionByName(blanks, allowMissingColumns=True)
         .where(f"low <= high AND high >= {_LEAST_CODE} AND low < {HUGE_CODE}")
         .selectExpr(
-            "survey_year",
-            "var_name",
+            *by,
             f"bigint(greatest(low, {_LEAST_CODE})) AS low",
             f"bigint(least(high, {HUGE_CODE} - int(tier < 4))) AS high",
-            "struct(tier, try_subtract(high, low) AS width, ~entry_id AS age) AS precedence",
+            f"struct(tier, try_subtract(high, low) AS width, {tie_break} AS tie) AS precedence",
             "code_label",
         )
     )
-    return first_per_key(intervals, ["survey_year", "var_name", "low", "high"], ["precedence"])
+    return first_per_key(intervals, [*by, "low", "high"], ["precedence"])
 
 
 def _code_intervals(dictionary: DataFrame) -> DataFrame:

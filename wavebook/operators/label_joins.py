@@ -16,7 +16,7 @@ from wavebook.functions.constants import constant
 from wavebook.functions.text import quote_name
 from wavebook.operators import scaling
 from wavebook.operators.binding import HUGE_CODE
-from wavebook.operators.keyed import first_per_key
+from wavebook.operators.code_ranges import disjoint_stretches
 from wavebook.workspace import checkpoint
 
 BUCKET_ROWS = 64
@@ -43,7 +43,7 @@ class JoinedLookup:
         )
         levels = [singles.withColumn("child", F.lit(None).cast("long"))]
         if not (ranges := own.where("low < high")).isEmpty():
-            levels += _bucket_levels(disjoint_stretches(ranges))
+            levels += _bucket_levels(disjoint_stretches(ranges, _VARIABLE))
         number = F.array_position(constant(variables, "array<string>"), F.col("var_name")) - 1
         index = reduce(DataFrame.unionByName, levels)
         self._index = checkpoint(index.withColumn("part", number * _MAX_LEVELS + F.col("level")))
@@ -95,51 +95,6 @@ def _part_key(part: int | str) -> str:
     return f"shiftleft(bigint(survey_year), 32) + {part}"
 
 
-def disjoint_stretches(ranges: DataFrame) -> DataFrame:
-    """Cut overlapping ranges at all their ends, and give each piece the label that wins there.
-
-    Returns each year's and variable's labelled pieces from ``low`` to ``high``, with a ``place``
-    that rises with them. Ranges are reduced to one winner per aligned block before they meet the
-    cuts, so the work stays linear however deeply they nest.
-    """
-    ends = "explode(array(low, try_add(high, 1))) AS low"
-    cuts = ranges.selectExpr(*_VARIABLE, ends).dropna().distinct()
-    numbered = scaling.running_totals(cuts, _VARIABLE, ["low"], cuts=F.lit(1))
-    starts = checkpoint(numbered.selectExpr(*_VARIABLE, "running_cuts - 1 AS place", "low"))
-    stops = starts.selectExpr(*_VARIABLE, "place - 1 AS place", "try_subtract(low, 1) AS high")
-
-    blocks = _winners_by_block(ranges)
-    covered = (
-        starts.join(blocks.select(*_VARIABLE, "scale").distinct(), _VARIABLE)
-        .withColumn("block", F.expr("shiftright(low, scale)"))
-        .join(blocks, [*_VARIABLE, "scale", "block"])
-    )
-    return (
-        first_per_key(covered, starts.columns, ["precedence"])
-        .where("code_label IS NOT NULL")
-        .join(stops, [*_VARIABLE, "place"], "left")
-        .selectExpr(*starts.columns, f"nvl(high, {HUGE_CODE}) AS high", "code_label")
-    )
-
-
-def _winners_by_block(ranges: DataFrame) -> DataFrame:
-    """Tile each range with the fewest aligned blocks of ``2 ** scale`` codes; keep the best."""
-    within = "~shiftleft(-1L, scale)"
-    tiles = (
-        ranges.selectExpr("*", "explode(sequence(0, 63)) AS scale")
-        .selectExpr(
-            "*",
-            f"shiftright(low, scale) + int((low & {within}) != 0) AS first",
-            f"shiftright(high, scale) - int((~high & {within}) != 0) AS last",
-        )
-        .where("first <= last")
-        .selectExpr("*", "stack(2, first, first % 2 != 0, last, last % 2 = 0) AS (block, is_tile)")
-        .where("is_tile")
-        .select(*_VARIABLE, "scale", "block", "precedence", "code_label")
-    )
-    return first_per_key(tiles, [*_VARIABLE, "scale", "block"], ["precedence"])
-
-
 def _bucket_levels(stretches: DataFrame) -> list[DataFrame]:
     """The stretches in buckets, then those buckets' spans in buckets, up to one per variable."""
     stretches = checkpoint(stretches)

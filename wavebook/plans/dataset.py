@@ -40,6 +40,7 @@ class Dataset:
         keep_double: Collection[str] = (),
         strict: bool = False,
         describe_all: bool = False,
+        ranges: bool = False,
     ) -> dict[str, DataFrame]:
         """Run every stage for the given years, or all, then catalog the years that changed.
 
@@ -48,10 +49,11 @@ class Dataset:
         stays as it was. An absent or unreadable file stops no other release. With ``describe_all``,
         stored variables that no layout page lists are described from their transport headers.
         With ``strict``, the dictionaries that this run makes keep their ranges and apostrophes.
-        Returns each stage's report by name.
+        With ``ranges``, wide ranges and OTHER label the data too. Returns each stage's report.
         """
+        options = (years, force, keep_double, strict, describe_all, ranges)
         with self.waves.writing():
-            return self._build(releases, raw, years, force, keep_double, strict, describe_all)
+            return self._build(releases, raw, *options)
 
     def _build(
         self,
@@ -62,6 +64,7 @@ class Dataset:
         keep_double: Collection[str],
         strict: bool,
         describe_all: bool,
+        ranges: bool,
     ) -> dict[str, DataFrame]:
         listed, before = set(years_in(releases)), set(self.waves.folders())
         wanted = listed if years is None else listed & set(years)
@@ -84,7 +87,7 @@ class Dataset:
             dictionaries = codes.unionByName(self.metadata.dictionaries(pending))
 
         # The load leaves cores idle between its steps, so what need not wait for it runs beside it.
-        options = (years, force, self.reports, keep_double, companions)
+        options = (years, force, self.reports, keep_double, companions, ranges)
         jobs = {job: partial(write_report, outcomes[job], job, self.reports) for job in outcomes}
         jobs["load_waves"] = partial(load_waves, releases, raw, dictionaries, self.waves, *options)
         choose_values = partial(checkpoint, value_labels(codes, ["release_id"]))
@@ -170,12 +173,13 @@ class Dataset:
         years: Years = None,
         force: bool = False,
         keep_double: Collection[str] = (),
+        ranges: bool = False,
     ) -> DataFrame:
         """Load data with the stored dictionaries, and fill layout labels from its headers."""
         pending = in_years(releases if force else self._pending(releases), years)
         options = (years, force, self.reports, keep_double)
         dictionaries = self.metadata.dictionaries(pending)
-        report = load_waves(releases, raw, dictionaries, self.waves, *options)
+        report = load_waves(releases, raw, dictionaries, self.waves, *options, ranges=ranges)
         self._fill_layouts(releases, raw, years)
         return report
 

@@ -42,18 +42,22 @@ def load_waves(
     reports: str | None = None,
     keep_double: Collection[str] = (),
     companions: Companions | None = None,
+    ranges: bool = False,
 ) -> DataFrame:
     """Add the releases that the store lacks, or with ``force`` replace their years whole.
 
-    ``dictionaries`` holds each release's own codes; a release without any loads unlabelled. Returns
-    the report, in which each release is 'loaded', 'skipped', 'failed' or has 'no_input'.
+    ``dictionaries`` holds each release's own codes; a release without any loads unlabelled. With
+    ``ranges``, a value without a code of its own gets the label of a padded spelling of it, of the
+    narrowest range around it, or of OTHER. Returns the report, in which each release is 'loaded',
+    'skipped', 'failed' or has 'no_input'.
     """
     wanted = in_years(releases, years)
     with store.writing():
         done = store.releases().where(F.lit(not force)).selectExpr("release_id", "true AS done")
         pending = wanted.join(done, "release_id", "left_anti")
         archives = checkpoint(raw.present(list_artifacts(pending, kinds=[DATA_KIND])))
-        attempts = load_archives(archives, raw, dictionaries, store, force, keep_double, companions)
+        options = (force, keep_double, companions, ranges)
+        attempts = load_archives(archives, raw, dictionaries, store, *options)
     outcomes = (
         wanted.join(done, "release_id", "left")
         .join(attempts.selectExpr("*", "true AS attempted"), "release_id", "left")
@@ -78,6 +82,7 @@ def load_archives(
     replace_years: bool = False,
     keep_double: Collection[str] = (),
     companions: Companions | None = None,
+    ranges: bool = False,
 ) -> DataFrame:
     """Store the readable ones of the given data artifacts, in one commit.
 
@@ -88,7 +93,7 @@ def load_archives(
     spark = store.spark
     if "label_kind" not in archives.columns:
         archives = archives.withColumn("label_kind", F.expr("string(NULL)"))
-    lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"))
+    lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"), ranges=ranges)
     files = raw.with_content(archives.join(never_broadcast(lookups), "release_id", "left"))
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
     files = files.select(*carried, content_column(files))

@@ -34,17 +34,18 @@ def land_build_and_publish(
     keep_double: Collection[str] = (),
     strict: bool = False,
     describe_all: bool = False,
+    ranges: bool = False,
 ) -> dict[str, DataFrame]:
     """Take the given years, or all, from fetched files to ``target``. Returns the stages' reports.
 
     Without a ``source``, landing is skipped and the files already in ``raw`` are used. The
-    last three options are those of ``Dataset.build``.
+    last four options are those of ``Dataset.build``.
     """
     reports = {}
     if source is not None:
         choice = (years, skip_codebook, force, dataset.reports)
         reports["land_raw_files"] = land_raw_files(releases, source, raw, *choice)
-    reports |= dataset.build(releases, raw, years, force, keep_double, strict, describe_all)
+    reports |= dataset.build(releases, raw, years, force, keep_double, strict, describe_all, ranges)
     publish_waves(dataset.waves, target)
     return reports
 

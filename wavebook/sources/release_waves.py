@@ -18,10 +18,12 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, ShortType, String
 
 from wavebook.functions.codes import NUMBER_PATTERN, SENTINEL_CODES, key_number, label_name
 from wavebook.functions.text import WHITE_SPACE
-from wavebook.operators.binding import mask_sentinels, offer_by_name
+from wavebook.operators.binding import HUGE_CODE, format_intervals, mask_sentinels, offer_by_name
+from wavebook.operators.code_ranges import disjoint_stretches
 from wavebook.operators.waves import YEAR, common_type, distinct_name, writing_tasks
 from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
 from wavebook.sources.xport_records import numbers_as_text
+from wavebook.workspace import checkpoint
 
 RELEASE_ID = "RELEASE_ID"
 ROW_NUMBER = "ROW_NUMBER"
@@ -31,18 +33,26 @@ ORIGIN_COLUMNS = {YEAR: ShortType(), RELEASE_ID: LongType(), ROW_NUMBER: LongTyp
 
 
 def release_lookups(
-    dictionaries: DataFrame, sentinels: Collection[str] = SENTINEL_CODES
+    dictionaries: DataFrame, sentinels: Collection[str] = SENTINEL_CODES, ranges: bool = False
 ) -> DataFrame:
-    """One row per release with ``lookups``: for every variable that could bind, codes and labels.
+    """One row per release with ``lookups``: the labelled codes of every variable that could bind.
 
-    They are in order of preference, so the first for a variable counts.
+    They are in order of preference, so the first for a variable counts. Codes are given as disjoint
+    stretches in ascending order. Only plain integers are among them, unless ``ranges`` adds padded
+    codes, wide ranges and OTHER.
     """
-    entries = mask_sentinels(dictionaries, sentinels).withColumn("code", key_number("code"))
-    usable = "code IS NOT NULL AND code_label IS NOT NULL"
-    formats = entries.groupBy("release_id", "format_name").agg(
-        F.expr(f"collect_list(struct(code, code_label)) FILTER (WHERE {usable}) AS entries")
-    )
-    lookup = "struct(preference, var_name, entries.code AS codes, entries.code_label AS labels)"
+    by = ["release_id", "format_name"]
+    if ranges:
+        listed = checkpoint(dictionaries.select(*by, "code", "code_label"))
+        stretches = disjoint_stretches(checkpoint(format_intervals(listed, by, sentinels)), by)
+        # A format that labels nothing still binds.
+        entries = stretches.unionByName(listed.select(*by).distinct(), allowMissingColumns=True)
+    else:
+        ends = dict.fromkeys(["low", "high"], F.nullif(key_number("code"), F.lit(HUGE_CODE)))
+        entries = mask_sentinels(dictionaries, sentinels).withColumns(ends)
+    usable = "if(low IS NOT NULL AND code_label IS NOT NULL, struct(low, high, code_label), NULL)"
+    formats = entries.groupBy(*by).agg(F.expr(f"sort_array(collect_list({usable})) AS entries"))
+    lookup = "struct(preference, var_name, entries.low, entries.high, entries.code_label)"
     offers = offer_by_name(formats).groupBy("release_id")
     return offers.agg(F.expr(f"sort_array(collect_list({lookup})) AS lookups"))
 
@@ -126,8 +136,7 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
         for variable, values in decoded.items():
             name = f"{variable}_VARIABLE" if f"{variable}_VARIABLE" in types else variable
             if variable in lookups:
-                codes, labels = lookups[variable]
-                columns[label_name(name)] = labels.take(pc.index_in(_code_numbers(values), codes))
+                columns[label_name(name)] = _labels_of(values, *lookups[variable])
             is_numeric = isinstance(values, np.ndarray)
             columns[name] = _stored_numbers(values, types[name]) if is_numeric else values
         yield columns
@@ -144,19 +153,30 @@ def _stored_numbers(values: np.ndarray, kind: str) -> pa.Array:
     return numbers_as_text(values) if kind == "string" else pa.array(values, from_pandas=True)
 
 
-def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, tuple[pa.Array, pa.Array]]:
+def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, list[pa.Array]]:
     found = {}
     if lookups.is_valid:
-        for _, name, codes, labels in zip(*lookups.values.flatten()):
-            found.setdefault(name.as_py(), (codes.values, labels.values))
+        for _, name, *lists in zip(*lookups.values.flatten()):
+            found.setdefault(name.as_py(), [own.values for own in lists])
     return found
 
 
-def _code_numbers(values: np.ndarray | pa.StringArray) -> pa.Int64Array:
-    """:func:`wavebook.functions.codes.code_number` for a column that is being decoded."""
+def _labels_of(
+    values: np.ndarray | pa.StringArray, lows: pa.Array, highs: pa.Array, labels: pa.Array
+) -> pa.Array:
+    """The label of the stretch that each cell's code lies in, if there is one."""
+    codes, is_coded = _code_numbers(values)
+    places = np.searchsorted(lows.to_numpy(), codes, "right") - 1
+    is_inside = is_coded & (places >= 0) & (codes <= np.append(highs.to_numpy(), 0)[places])
+    return labels.take(pa.array(places, mask=~is_inside))
+
+
+def _code_numbers(values: np.ndarray | pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's :func:`wavebook.functions.codes.code_number`, and whether it is any number."""
     if isinstance(values, pa.Array):
         text = pc.utf8_trim(values, WHITE_SPACE)
         is_number = pc.match_substring_regex(text, rf"\A{NUMBER_PATTERN}\z")
         values = pc.if_else(is_number, text, None).cast(pa.float64()).to_numpy(zero_copy_only=False)
     fits = (values >= -(2.0**63)) & (values < 2.0**63)
-    return pa.array(np.where(fits, values, 0).astype(np.int64), mask=~fits)
+    codes = np.where(fits, values, 0).astype(np.int64)
+    return np.where(fits, codes, HUGE_CODE), np.isfinite(values)

@@ -31,7 +31,7 @@ class ReleaseLoader:
     Files are kept in raw folders, as a release's data and labels can come far apart. What to load
     follows from comparing those folders with the store's ledger, so replaying a batch is harmless.
     Small files are merged as they pile up, so the folders follow the rows, not the stream's age.
-    ``strict`` reads programs as in ``Dataset.build``.
+    ``strict`` and ``ranges`` are as in ``Dataset.build``.
     """
 
     def __init__(
@@ -40,9 +40,11 @@ class ReleaseLoader:
         location: str,
         releases: DataFrame,
         strict: bool = False,
+        ranges: bool = False,
         rows_per_file: int = ROWS_PER_FILE,
     ):
-        self.releases, self.strict, self.rows_per_file = releases, strict, rows_per_file
+        self.releases, self.rows_per_file = releases, rows_per_file
+        self.strict, self.ranges = strict, ranges
         self.raw = RawFolder(spark, f"{location}/raw")
         self.waves = WaveStore(spark, f"{location}/waves")
         self.reports = qualify(spark, f"{location}/reports")
@@ -85,7 +87,7 @@ class ReleaseLoader:
         used = sources.join(stale, "release_id", "left_semi")
         programs = checkpoint(read_programs(self.raw.with_content(used)))
         dictionaries = release_dictionaries(programs, self.strict)
-        attempts = load_archives(stale, self.raw, dictionaries, self.waves)
+        attempts = load_archives(stale, self.raw, dictionaries, self.waves, ranges=self.ranges)
 
         unlisted = files.select(*FILE_KEY).join(listed, FILE_KEY, "left_anti")
         problems = (
