@@ -14,8 +14,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "8g",
-        # Every sort and aggregation of a few rows would otherwise begin by clearing 64 MB.
-        "spark.buffer.pageSize": "1m",
         # No job here runs long enough for the optimizing compiler to pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -31,6 +31,8 @@ def build_session(
             _METHOD_LIMIT_SETTING: _LARGEST_JIT_METHOD_BYTES,
             # Rows here mean much work, so even a small file is worth splitting among the cores.
             "spark.sql.files.openCostInBytes": "512k",
+            # Each sort, aggregation and broadcast of the many small jobs would else clear 64 MB.
+            "spark.buffer.pageSize": "4m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
