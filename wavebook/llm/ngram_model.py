@@ -70,7 +70,7 @@ def hashed_ngrams(batch: TextBatch) -> Features:
     """
     hashes = np.zeros(len(batch.vocabulary), np.uint32)
     for start in range(0, len(hashes), _WORDS_AT_ONCE):
-        spelt = batch.vocabulary[start : start + _WORDS_AT_ONCE].to_pylist()
+        spelt = batch.vocabulary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
         hashes[start : start + len(spelt)] = [*map(xxhash.xxh32_intdigest, spelt)]
 
     def cells_by_section() -> Iterator[list[np.ndarray]]:
