@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_rows, physical_plan, rows_of, table_of
+from tests.support import assert_rows, physical_plan, rows_of, shuffled_rows, table_of
 from wavebook.operators import binding, label_joins, labeling, scaling
 from wavebook.session import local_frame
 from wavebook.sources.tables import read_tables
@@ -169,3 +169,69 @@ def test_a_stream_with_a_hundred_ranges_gives_the_batch_result(spark, tmp_path):
     writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
     for labelled in (spark.read.parquet(f"{tmp_path}/out"), labeler.label(rows, ["kids"])):
         assert_rows(labelled.drop("survey_year"), expected.items())
+
+
+@pytest.mark.parametrize("limit", [0, 100], ids=["joined", "constant"])
+def test_labelling_again_replaces_the_labels_and_keeps_every_variable(spark, limit):
+    names = ["_code", "_bucket", "_hit"]
+    dictionary = dictionary_of(spark, {name.upper(): {"1": f"One {name}"} for name in names})
+    schema = "survey_year short, _hit_lbl string, _code double, _bucket double, _hit string"
+    rows = local_frame(spark, [(2024, "Stale", 1.0, 2.0, "01")], schema)
+    labelled = labeling.Labeler(binding.exact_lookup(dictionary, names), limit).label(rows, names)
+    assert labelled.columns[1:] == [name + suffix for name in names for suffix in ("", "_lbl")]
+    assert_rows(labelled, [(2024, 1, "One _code", 2, None, "01", "One _hit")])
+
+
+def test_one_year_is_not_shuffled_for_the_dictionaries_of_others(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 300_000)
+    entries = spark.range(20_000).selectExpr(
+        "smallint(2015 + id DIV 2000) AS survey_year",
+        "'A' AS format_name",
+        "string(id % 2000) AS code",
+        "string(id) AS code_label",
+    )
+    labeler = labeling.Labeler(binding.exact_lookup(entries, ["a"], ()))
+    rows = checkpoint(spark.range(2001).selectExpr("smallint(2016) AS survey_year", "id AS a"))
+    labelled = labeler.label(rows, ["a"], year=2016)
+    assert_rows(labelled, [(2016, n, f"{2000 + n}" if n < 2000 else None) for n in range(2001)])
+    assert shuffled_rows(labelled) == 0
+
+
+@pytest.mark.parametrize("n_rare", [0, 400])
+def test_beyond_the_broadcast_only_rows_with_rare_codes_are_shuffled(spark, monkeypatch, n_rare):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 20_000)
+    singles = {f"{n}": f"Code {n}" for n in range(1100)}
+    bands = {f"{n}0-{n}9": f"Band {n}" for n in range(1, 301)} | {"OTHER": "Rest"}
+    dictionary = dictionary_of(spark, {"A": singles, "B": bands})
+    rules = table_of(spark, "variable_rules", [{"var_name": v, "missing_codes": []} for v in "AB"])
+    usual = product([2024, 2023, None], [1.0, 2.5, 5000.0, 1e30, None], ["12", "1e30", "x", None])
+    cells = [*usual] * 300 + [(2024, float(100 + n), f"{100 + 7 * n}") for n in range(n_rare)]
+
+    def plain_labels(year, a, b):
+        if year != 2024:
+            return year, a, None, b, None
+        band = None if b in ("x", None) else int(float(b)) // 10
+        b_label = band and bands.get(f"{band}0-{band}9", "Rest")
+        return year, a, a and singles.get(f"{int(a)}"), b, b_label
+
+    rows = checkpoint(local_frame(spark, cells, "survey_year short, a double, b string"))
+    labelled = labeling.attach_corrected_labels(rows, dictionary, rules, ["a", "b"])
+    assert_rows(labelled, [plain_labels(*cell) for cell in cells])
+    n_entries = len(singles) + len(bands) + 2
+    assert shuffled_rows(labelled) <= (n_entries + 2 * n_rare if n_rare else 0)
+    assert ("Union" in physical_plan(labelled)) == bool(n_rare)
+
+
+def test_no_rows_and_a_stream_are_labelled_beyond_the_broadcast(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 200)
+    dictionary = dictionary_of(spark, {"KIDS": {f"{n}": f"Code {n}" for n in range(6)}})
+    labeler = labeling.Labeler(binding.exact_lookup(dictionary, ["kids"]), max_constant_entries=0)
+    assert_rows(labeler.label(answers(spark, "kids", []), ["kids"]), [])
+
+    rows = answers(spark, "kids", [1, 8, None])
+    rows.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    writer = labeler.label(arriving, ["kids"]).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    expected = [(2024, 1, "Code 1"), (2024, 8, None), (2024, None, None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import SENTINEL_CODES, key_number
+from wavebook.functions.codes import SENTINEL_CODES, code_number_sql, key_number, whole_number_sql
 from wavebook.operators.keyed import first_per_key, last_per_key
 
 DICTIONARY_KEY = ["survey_year", "format_name", "code"]
@@ -28,6 +28,20 @@ HUGE_CODE = 2**63 - 1
 _FAR_END = 10**37
 
 
+def lookup_code_sql(name: str) -> str:
+    """SQL for the code under which a lookup holds a cell; null if the cell is no finite number."""
+    beyond_64_bits = f"if({whole_number_sql(name)} IS NULL, NULL, {HUGE_CODE})"
+    return f"nvl({code_number_sql(name)}, {beyond_64_bits})"
+
+
+def year_key_sql(part: int | str) -> str:
+    """SQL for the year and the number of a part of a lookup as one join key.
+
+    Compared on its own, the part would become a filter and each join would get its own broadcast.
+    """
+    return f"shiftleft(bigint(survey_year), 32) + {part}"
+
+
 def current_dictionary(code_labels: DataFrame) -> DataFrame:
     """The latest entry for each year, format and code."""
     return last_per_key(code_labels, DICTIONARY_KEY, ["entry_id"])

@@ -6,17 +6,20 @@ alike, level upon level, so each join tells a code its bucket for the next. Noth
 data to be labelled, which may therefore be a stream.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavebook.functions.codes import code_number_sql, label_name, whole_number_sql
+from wavebook.functions.codes import label_name
 from wavebook.functions.constants import constant
 from wavebook.functions.text import quote_name
 from wavebook.operators import scaling
-from wavebook.operators.binding import HUGE_CODE
+from wavebook.operators.binding import lookup_code_sql, year_key_sql
 from wavebook.operators.code_ranges import disjoint_stretches
+from wavebook.operators.frequent_codes import ENTRY_BYTES_SQL, label_by_frequency
 from wavebook.workspace import checkpoint
 
 BUCKET_ROWS = 64
@@ -24,15 +27,15 @@ BUCKET_ROWS = 64
 _VARIABLE = ["survey_year", "var_name"]
 _SINGLE_CODES, _STRETCHES = 0, 1
 _MAX_LEVELS = 64
-_ROW_BYTES = 96
 
 
 class JoinedLookup:
     """A lookup that is indexed and measured once, for labelling any number of tables or streams.
 
-    It is made of parts, one per variable and level. The smallest parts, as many as fit
-    ``scaling.MAX_BROADCAST_BYTES`` together, form one broadcast that all their joins share, so the
-    data stays where it is. Only a part beyond that costs a shuffle, which splits hot codes.
+    It is made of parts, one per variable and level. Of those that a table's columns and year need,
+    as many as fit ``scaling.MAX_BROADCAST_BYTES`` form one broadcast that all their joins share, so
+    the data stays where it is. For the parts beyond that, a table shuffles only its rows with rare
+    codes, and a stream each batch.
     """
 
     def __init__(self, lookup: DataFrame, variables: list[str]):
@@ -48,51 +51,66 @@ class JoinedLookup:
         index = reduce(DataFrame.unionByName, levels)
         self._index = checkpoint(index.withColumn("part", number * _MAX_LEVELS + F.col("level")))
 
-        sizes = self._index.groupBy("part").agg(
-            F.expr(f"sum({_ROW_BYTES} + nvl(octet_length(code_label), 0)) AS n_bytes"),
+        sizes = self._index.groupBy("survey_year", "part").agg(
+            F.expr(f"sum({ENTRY_BYTES_SQL}) AS n_bytes"),
             F.expr(f"every(level > {_STRETCHES} AND child = 0) AS is_needless"),
         )
-        self._parts, self._small_parts, room = set(), [], scaling.MAX_BROADCAST_BYTES
-        for n_bytes, part in sorted(sizes.where("NOT is_needless")["n_bytes", "part"].collect()):
-            self._parts.add(part)
-            if (room := room - n_bytes) >= 0:
-                self._small_parts.append(part)
-
-    def label(self, df: DataFrame, name: str, year: int | None = None) -> DataFrame:
-        """Append the label of the column ``name``; ``year`` says that all rows are of one."""
-        beyond_64_bits = f"if({whole_number_sql(name)} IS NULL, NULL, {HUGE_CODE})"
-        code, label = f"nvl({code_number_sql(name)}, {beyond_64_bits})", label_name(name)
-        df = df.selectExpr("*", f"{code} _code", "0L _bucket", f"string(NULL) {quote_name(label)}")
-        first = self._variables.index(name.upper()) * _MAX_LEVELS
-        # Single codes come last, and so overrule the ranges.
-        for part in sorted(self._parts.intersection(range(first, first + _MAX_LEVELS)))[::-1]:
-            bucket = "_code" if part == first + _SINGLE_CODES else "_bucket"
-            holds_code = F.expr(
-                f"{_part_key(part)} = _hit.key AND {bucket} = _hit.bucket "
-                "AND _code >= _hit.low AND _code <= _hit.high"
-            )
-            found = {
-                "_bucket": F.col("_hit.child"),
-                label: F.expr(f"if(_hit IS NULL, {quote_name(label)}, _hit.code_label)"),
-            }
-            df = df.join(self._side(part, year), holds_code, "left").withColumns(found).drop("_hit")
-        return df.drop("_code", "_bucket")
-
-    def _side(self, part: int, year: int | None) -> DataFrame:
-        is_small = part in self._small_parts
-        rows = self._index.where(F.col("part").isin(self._small_parts if is_small else [part]))
-        hits = (rows if year is None else rows.where(f"survey_year = {year}")).selectExpr(
-            f"struct({_part_key('part')} AS key, bucket, low, high, child, code_label) AS _hit"
+        self._sizes = sizes.collect()
+
+    def label(self, df: DataFrame, names: Sequence[str], year: int | None = None) -> DataFrame:
+        """Append the labels of the named columns; ``year`` says that all rows are of one."""
+        parts = {name: self._parts(name, year) for name in names}
+        sizes = sorted((size for own in parts.values() for size in own.items()), key=itemgetter(1))
+        small = scaling.fitting_a_broadcast(sizes)
+        index = self._index if year is None else self._index.where(f"survey_year = {year}")
+
+        def side(part: int) -> DataFrame:
+            if part in small:
+                return F.broadcast(index.where(F.col("part").isin(small)))
+            return scaling.never_broadcast(index.where(F.col("part") == part))
+
+        def join_label(rows: DataFrame, name: str) -> DataFrame:
+            return _join_parts(rows, name, {part: side(part) for part in parts[name]})
+
+        large = [name for name in names if parts[name].keys() - small]
+        if large and not df.isStreaming:
+            df = label_by_frequency(df, large, join_label)
+            names = [name for name in names if name not in large]
+        return reduce(join_label, names, df)
+
+    def _parts(self, name: str, year: int | None) -> dict[int, int]:
+        """The bytes of each part that a column needs, in the given year or in all."""
+        number = self._variables.index(name.upper())
+        own = [size for size in self._sizes if size.part // _MAX_LEVELS == number]
+        own = [size for size in own if year in (None, size.survey_year)]
+        needed = sorted({size.part for size in own if not size.is_needless})
+        return {part: sum(size.n_bytes for size in own if size.part == part) for part in needed}
+
+
+def _join_parts(df: DataFrame, name: str, sides: Mapping[int, DataFrame]) -> DataFrame:
+    """Append a column's label by one join per part, from the top level down."""
+    label = label_name(name)
+    # No variable has a blank in its name.
+    scratch = {role: f"{label} {role}" for role in ("code", "bucket", "hit")}
+    code, bucket, hit, so_far = map(quote_name, [*scratch.values(), label])
+    df = df.selectExpr(
+        "*", f"{lookup_code_sql(name)} AS {code}", f"0L AS {bucket}", f"string(NULL) AS {so_far}"
+    )
+    entry = f"struct({year_key_sql('part')} AS key, bucket, low, high, child, code_label) AS {hit}"
+    found = {
+        scratch["bucket"]: F.expr(f"{hit}.child"),
+        label: F.expr(f"if({hit} IS NULL, {so_far}, {hit}.code_label)"),
+    }
+    # Single codes come last, and so overrule the ranges.
+    for part in sorted(sides, reverse=True):
+        own_bucket = code if part % _MAX_LEVELS == _SINGLE_CODES else bucket
+        holds_code = F.expr(
+            f"{year_key_sql(part)} = {hit}.key AND {own_bucket} = {hit}.bucket "
+            f"AND {code} >= {hit}.low AND {code} <= {hit}.high"
         )
-        return F.broadcast(hits) if is_small else scaling.never_broadcast(hits)
-
-
-def _part_key(part: int | str) -> str:
-    """SQL for year and part as one number.
-
-    Compared on its own, the part would become a filter and each join would get its own broadcast.
-    """
-    return f"shiftleft(bigint(survey_year), 32) + {part}"
+        joined = df.join(sides[part].selectExpr(entry), holds_code, "left")
+        df = joined.withColumns(found).drop(scratch["hit"])
+    return df.drop(*scratch.values())
 
 
 def _bucket_levels(stretches: DataFrame) -> list[DataFrame]:

@@ -59,15 +59,23 @@ class Labeler:
         self._joined = JoinedLookup(lookup, self._oversized) if self._oversized else None
 
     def label(self, df: DataFrame, variables: Sequence[str], year: int | None = None) -> DataFrame:
-        """Add ``<variable>_lbl`` after each variable; ``year`` says that all rows are of one."""
+        """Add ``<variable>_lbl`` after each variable, in place of any label that it has already.
+
+        ``year`` says that all rows are of that one. With a lookup too large to broadcast, a table
+        is scanned here for the codes it uses, and must give the same rows when it is read again.
+        """
+        coded = [name for name in df.columns if name in variables]
+        stale = set(map(label_name, coded)).difference(coded)
+        names = [name for name in df.columns if name not in stale]
         joined, columns = df, []
-        for name in df.columns:
+        if oversized := [name for name in coded if name.upper() in self._oversized]:
+            joined = self._joined.label(df.selectExpr(*map(quote_name, names)), oversized, year)
+        for name in names:
             columns.append(quote_name(name))
             if name not in variables:
                 continue
             variable, label = name.upper(), quote_name(label_name(name))
-            if variable in self._oversized:
-                joined = self._joined.label(joined, name, year)
+            if name in oversized:
                 columns.append(label)
             else:
                 entries = [e for e in self._entries[variable] if year in (None, e.survey_year)]

@@ -1,6 +1,6 @@
 """Partitioning helpers that keep work even when inputs are tiny, huge or lopsided."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +55,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     return F.broadcast(computed) if fits else never_broadcast(computed)
 
 
+def fitting_a_broadcast(sizes: Iterable[tuple[int, int]]) -> list[int]:
+    """Of numbered pieces with their bytes, the first ones that fit one broadcast together."""
+    room = MAX_BROADCAST_BYTES
+    return [number for number, n_bytes in sizes if (room := room - n_bytes) >= 0]
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
