@@ -1,9 +1,10 @@
-"""Readers and writers of one wave store at the same time, and writers that die."""
+"""Readers and writers of one wave store or table at the same time, and writers that die."""
 
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 from unittest.mock import DEFAULT, patch
 
 import pytest
@@ -12,8 +13,9 @@ from tests.support import assert_rows, file_times, rows_of
 from tests.test_loading import assert_any_reader_agrees
 from tests.test_stores import put
 from wavebook import storage
-from wavebook.sources import footers, lease, staging
+from wavebook.sources import footers, lease, snapshots, staging
 from wavebook.sources.lease import LeaseError
+from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.wave_store import WaveFolder, WaveStore
 from wavebook.sources.yearly_files import open_years
 
@@ -147,3 +149,74 @@ def test_many_footers_are_read_by_tasks_with_the_same_result(spark, tmp_path, mo
     assert in_tasks.call_count == 1
     sizes = store.file_sizes().select("write_batch", "n_rows")
     assert_rows(sizes, [(f"v{n}", n) for n in range(5)])
+
+
+def test_a_renewal_that_lands_late_does_not_hide_the_gap(tmp_path, short_leases):
+    slow, other = (lease.Lease(str(tmp_path)) for _ in range(2))
+    write_json, stalled, resumed = storage.write_json, Event(), Event()
+
+    def stall_once(path, value):
+        if not stalled.is_set():
+            stalled.set()
+            resumed.wait(30)
+        write_json(path, value)
+
+    with slow.held():
+        with patch.object(storage, "write_json", side_effect=OSError):
+            time.sleep(0.6 * lease.LEASE_SECONDS)
+        with patch.object(storage, "write_json", stall_once):
+            stalled.wait(lease.LEASE_SECONDS)
+            stalled.set()
+            with other.held(patience=30):
+                other.confirm()
+            resumed.set()
+            time.sleep(0.1 * lease.LEASE_SECONDS)
+        with pytest.raises(LeaseError, match="lapsed"):
+            slow.confirm()
+
+
+def test_a_writer_that_wakes_within_its_commit_undoes_no_later_one(spark, tmp_path, short_leases):
+    sleeper, successor = (WaveStore(spark, str(tmp_path / "waves"), False) for _ in range(2))
+    first, second = version(sleeper, 1), version(successor, 2)
+    exists, moves = storage.exists, []
+
+    def freeze_after_the_first_rename(path):
+        if not moves and (pending := sleeper.staging.pending()) and path == pending[1][0]:
+            moves.extend(pending)
+            with patch.object(storage, "write_json", side_effect=OSError):
+                time.sleep(1.2 * lease.LEASE_SECONDS)
+            successor.commit(second, replace_years=[2001, 2002])
+        return exists(path)
+
+    with patch.object(storage, "exists", freeze_after_the_first_rename):
+        with pytest.raises(LeaseError, match="lapsed"):
+            sleeper.commit(first)
+    assert_rows(successor.read().distinct(), [(2001, 2), (2002, 2)])
+    assert_any_reader_agrees(successor)
+
+
+def test_appends_to_a_table_at_the_same_time_all_count(spark, tmp_path, short_leases):
+    publish = snapshots.publish
+
+    def publish_slowly(root, record):
+        time.sleep(0.2)
+        publish(root, record)
+
+    def append(number):
+        StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1))
+
+    with patch.object(snapshots, "publish", publish_slowly), ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(6)))
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(number,) for number in range(6)])
+
+
+def test_rewrites_of_a_table_from_its_own_rows_take_turns(spark, tmp_path, short_leases):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+
+    def increment(table):
+        with table.writing():
+            table.replace(table.read().selectExpr("id + 1 AS id"))
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(increment, [StoredTable(spark, str(tmp_path)) for _ in range(3)]))
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(3,)])

@@ -105,10 +105,11 @@ class Catalog:
         kept_years = [year for year in years if not (force and year in replaced)]
 
         def write(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-            if table.exists():
-                kept = in_years(table.read(), kept_years)
-                rows = upsert(kept.to(rows.schema.toNullable()), rows, key)
-            table.replace(in_years(rows, years).sortWithinPartitions(*key))
+            with table.writing():
+                if table.exists():
+                    kept = in_years(table.read(), kept_years)
+                    rows = upsert(kept.to(rows.schema.toNullable()), rows, key)
+                table.replace(in_years(rows, years).sortWithinPartitions(*key))
 
         run_together(
             self.spark,
@@ -149,10 +150,11 @@ class Catalog:
 
     def merge_value_labels(self, delivered: DataFrame) -> DataFrame:
         """Upsert the rows of newly delivered labels documents; returns what became of each key."""
-        merged = checkpoint(tables.merge_value_labels(self.value_labels.read(), delivered))
-        self.value_labels.replace(merged.drop("action", "doc_id"))
-        if self.years():
-            self._write_script(*self._cataloged())
+        with self.value_labels.writing():
+            merged = checkpoint(tables.merge_value_labels(self.value_labels.read(), delivered))
+            self.value_labels.replace(merged.drop("action", "doc_id"))
+            if self.years():
+                self._write_script(*self._cataloged())
         return merged
 
     def register_views(self, prefix: str = VIEW_PREFIX) -> None:

@@ -29,8 +29,13 @@ class Respondents:
         """Merge a batch. The order of batches and repeats of one, even a failed one, do not matter.
 
         Only the batch's years are rewritten. Keys alone show which respondents have several rows to
-        choose from, and all other rows go straight from the scan to the writer.
+        choose from, and all other rows go straight from the scan to the writer. Merges that start
+        together take turns.
         """
+        with self.latest.writing():
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         keyed = batch.where(has_key())
         years = years_in(keyed)
         rows = keyed.withColumn("n_versions", F.expr("1L"))

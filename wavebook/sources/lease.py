@@ -59,7 +59,7 @@ class Lease:
         while True:
             self._await_vacancy(deadline)
             with storage.temporary_file(self._folder, ".json") as claim:
-                self._renew(claim)
+                self._expiry = _file_claim(claim)
                 if self._claims().keys() == {claim}:
                     with self._renewing(claim):
                         yield
@@ -81,9 +81,10 @@ class Lease:
         return {path: expiry for path, expiry in expiries.items() if expiry > time.time()}
 
     def _renew(self, claim: str) -> None:
-        expiry = time.time() + LEASE_SECONDS
-        storage.write_json(claim, expiry)
-        self._expiry = expiry
+        expiry = _file_claim(claim)
+        # A renewal that lands late leaves a gap, in which another writer may have been at work.
+        if time.time() < self._expiry:
+            self._expiry = expiry
 
     @contextmanager
     def _renewing(self, claim: str) -> Iterator[None]:
@@ -104,5 +105,12 @@ class Lease:
             self._expiry = 0.0
 
 
+def _file_claim(path: str) -> float:
+    """Write a claim that starts now; returns its expiry."""
+    expiry = time.time() + LEASE_SECONDS
+    storage.write_json(path, expiry)
+    return expiry
+
+
 def _pause() -> float:
     return LEASE_SECONDS / _RENEWALS_PER_LEASE

@@ -70,12 +70,15 @@ class Staging:
         return [] if self.pending() else [*own, *others]
 
     def _finish(self) -> None:
+        """Each step needs the lease: after a lapse, the folders and the record are another's."""
         moves = self.pending()
         for source, target in moves:
             if storage.exists(source) and not storage.exists(target):
                 storage.make_folder(posixpath.dirname(target))
                 filesystem, origin = hadoop_path(self.spark, source)
+                self._lease.confirm()
                 if not filesystem.rename(origin, hadoop_path(self.spark, target)[1]):
                     raise OSError(f"Could not rename {source} to {target}")
         if moves:
+            self._lease.confirm()
             storage.write_json(self._record, [])

@@ -1,6 +1,7 @@
 """A Parquet table of one schema that can be rewritten from its own rows, whole or by partition."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,8 +9,11 @@ from pyspark.sql.types import StructType
 from wavebook import storage
 from wavebook.session import default_settings, empty_frame
 from wavebook.sources import snapshots
+from wavebook.sources.lease import Lease
 from wavebook.workspace import qualify, unique_name
 
+PATIENCE_SECONDS = 600
+
 _VERSION = "table_version="
 
 
@@ -27,13 +31,22 @@ class StoredTable:
     """The table at ``root``, optionally partitioned by one column of few, non-null values.
 
     A write that names a ``batch_id`` records it with the rows, which lets a stream that replays its
-    last batch after a restart see that the batch is already in.
+    last batch after a restart see that the batch is already in. Writers take turns to publish,
+    so none loses the rows of another, and readers never wait or write.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
         self.spark = spark
         self.root = qualify(spark, root)
         self.partition_by = partition_by
+        self._lease = Lease(f"{self.root}/_leases")
+
+    def writing(self, patience: float = PATIENCE_SECONDS) -> AbstractContextManager:
+        """Keep other writers out, from reading the table to replacing it with what came of that.
+
+        Raises ``LeaseError`` if another writer outlasts ``patience`` seconds.
+        """
+        return self._lease.held(patience)
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written."""
@@ -83,12 +96,12 @@ class StoredTable:
         else:
             rows.write.parquet(target, compression="zstd")
             written = [version]
-        current = snapshots.latest(self.root).get("folders", [])
-        kept = [folder for folder in current if not _among(folder, partitions)]
-        snapshots.publish(
-            self.root,
-            {"schema": rows.schema.jsonValue(), "folders": kept + written, "batch_id": batch_id},
-        )
+        record = {"schema": rows.schema.jsonValue(), "batch_id": batch_id}
+        with self.writing():
+            current = snapshots.latest(self.root).get("folders", [])
+            kept = [folder for folder in current if not _among(folder, partitions)]
+            self._lease.confirm()
+            snapshots.publish(self.root, record | {"folders": kept + written})
 
 
 def _among(folder: str, partitions: Collection | None) -> bool:
