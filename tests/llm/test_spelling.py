@@ -94,3 +94,22 @@ def test_words_that_share_a_half_are_not_all_compared(spark, monkeypatch):
     for signatures in stored:
         compared = signatures.where("NOT is_crowded").groupBy("bucket").count()
         assert compared.where("count > 64").isEmpty()
+
+
+def test_long_words_match_brute_force_wherever_they_are_edited(spark):
+    draw, vocabulary = random.Random(11), set()
+    for length in (63, 64, 65, 127, 128, 129):
+        word = "".join(draw.choices("abé", k=length))
+        variants = sorted(set(edits(word, "abé")))
+        vocabulary |= {word, word[1:], word[:-1], f"{word}é", *draw.sample(variants, 25)}
+    words = [word for word in sorted(vocabulary) for _ in range(3 * 2 ** draw.randint(0, 2))]
+    assert_rows(group_variants(occurrences_of(spark, words)), plain_variants(words))
+
+
+def test_words_of_half_a_million_letters(spark):
+    word = "".join(random.Random(5).choices("acgt", k=500_000))
+    shorter, far = word[:123_456] + word[123_457:], f"xx{word[2:]}"
+    docs = documents(spark, [*enumerate([word] * 6 + [shorter] * 3 + [far] * 3)])
+    found = group_variants(word_occurrences(docs))
+    expected = [(500_000, None, 6, 1), (499_999, 500_000, 3, 1), (500_000, None, 3, 0)]
+    assert_rows(found.selectExpr("length(word)", "length(form)", "n", "n_near"), expected)

@@ -22,6 +22,7 @@ DOMINANCE = 2
 MAX_BUCKET_ROWS = 256
 
 _PIECE_CHARS = 1 << 16
+_SHORT_WORD_CHARS = 64
 
 
 def word_occurrences(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
@@ -100,12 +101,29 @@ def near_pairs(words: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS) -> Data
     grams = buckets.where("NOT is_chunk").selectExpr("bucket", "surplus", "word other", "n other_n")
     return (
         chunks.join(grams, "bucket")
-        .where("(surplus = 1 OR word < other) AND levenshtein(word, other, 1) = 1")
+        .where(f"(surplus = 1 OR word < other) AND {_one_edit_apart()}")
         .select("word", "n", "other", "other_n")
         .distinct()
     )
 
 
+def _one_edit_apart() -> str:
+    """SQL for whether one edit turns ``word`` into ``other``, which differs and is no shorter.
+
+    Spark's edit distance takes quadratic time even with a bound. So for long words the common
+    beginning is found by bisection, and whatever follows the first difference must be equal.
+    """
+    step = "shiftleft(1, bit)"
+    bisected = f"""aggregate(
+        sequence(int(log2(length(word))), 0, -1), 0,
+        (same, bit) -> if(
+            substr(word, same + 1, {step}) = substr(other, same + 1, {step}), same + {step}, same
+        ),
+        same -> substr(word, same + 2 - surplus) = substr(other, same + 2)
+    )"""
+    return f"if(length(word) <= {_SHORT_WORD_CHARS}, levenshtein(word, other, 1) = 1, {bisected})"
+
+
 def _signatures(entries: DataFrame) -> DataFrame:
     """Move each entry to the buckets of the chunks or grams of its ``rest``, which loses them.
 
