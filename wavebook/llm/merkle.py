@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wavebook import storage
 from wavebook.functions.text import quote_name
 from wavebook.llm.columns import look_up
-from wavebook.operators.scaling import running_totals
+from wavebook.operators.scaling import broadcast_if_small, running_totals
 from wavebook.session import run_together
 from wavebook.workspace import checkpoint, qualify
 
@@ -95,6 +95,38 @@ class Manifest:
         present = docs.select("doc_id", leaf_digest(self.columns))
         return self.leaves.selectExpr("doc_id", "digest AS leaf").exceptAll(present)
 
+    def changes(self, newer: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ, with its ``change``: added, removed or changed.
+
+        No text is read, and only the leaves of sources whose subroots differ are shuffled. An id
+        that has only gained or only lost a repeated row counts as added or as removed.
+        """
+        if list(self.columns) != list(newer.columns):
+            raise ValueError("Expected manifests of the same columns")
+        both = self.subroots().union(newer.subroots()).groupBy("source", "subroot").count()
+        differing = broadcast_if_small(both.where("count = 1").select("source").distinct())
+        signed = self.leaves.selectExpr("tree", "doc_id", "digest", "-1 AS gain").union(
+            newer.leaves.selectExpr("tree", "doc_id", "digest", "1 AS gain")
+        )
+        change = "if(min(gain) > 0, 'added', if(max(gain) < 0, 'removed', 'changed')) AS change"
+        return (
+            signed.join(differing, F.expr("tree <=> source"), "left_semi")
+            .groupBy("doc_id", "digest")
+            .agg(F.sum("gain").alias("gain"))
+            .where("gain != 0")
+            .groupBy("doc_id")
+            .agg(F.expr(change))
+        )
+
+    def is_vouched_by(self, root: str | None) -> bool:
+        """Whether the leaves, all of them and no others, lead to a root that is known to be right.
+
+        A proof speaks only for its own row, so one who deletes a row together with its leaf passes
+        both :meth:`verify` and :meth:`missing`. This hashes the trees again from the leaves.
+        """
+        leaves = self.leaves.select("doc_id", "tree", "digest")
+        return self.root == root and _over_leaves(leaves, self.columns, self.fanout).root == root
+
     def write(self, path: str) -> None:
         """Save to a new folder. ``manifest.json`` holds the root, and comes last."""
         spark = self.leaves.sparkSession
@@ -136,8 +168,11 @@ def build_manifest(
     tree = F.col(quote_name(source)).cast("string").alias("tree")
     # Finding the ranges takes a pass of its own, which should not hash the texts again.
     hashed = checkpoint(docs.select("doc_id", tree, leaf_digest(columns).alias("digest")))
-    leaves = checkpoint(_numbered(hashed, ["tree"], ["doc_id", "digest"]))
+    return _over_leaves(hashed, columns, fanout)
+
 
+def _over_leaves(hashed: DataFrame, columns: Sequence[str], fanout: int) -> Manifest:
+    leaves = checkpoint(_numbered(hashed, ["tree"], ["doc_id", "digest"]))
     *lower, tops = _grow(leaves, fanout)
     one_tree = {"subroot": F.col("digest"), "tree": F.lit(None).cast("string")}
     tops = checkpoint(_numbered(tops, [], ["tree"]).withColumns(one_tree))
