@@ -2,7 +2,7 @@
 
 Jobs only ever write to new folders. A small numbered JSON record then names the folders that make
 up the table, and readers follow the newest record. Output of a stopped run is named by no record
-and so is never read, and nothing is ever deleted or overwritten. A table has one writer at a time.
+and so is never read, and nothing is ever deleted or overwritten. Writers publish under a lease.
 """
 
 from bisect import bisect_left
