@@ -4,7 +4,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from threading import Event
+from threading import Event, Lock
 from unittest.mock import DEFAULT, patch
 
 import pytest
@@ -13,7 +13,8 @@ from tests.support import assert_rows, file_times, rows_of
 from tests.test_loading import assert_any_reader_agrees
 from tests.test_stores import put
 from wavebook import storage
-from wavebook.sources import footers, lease, snapshots, staging
+from wavebook.plans.cataloging import register_year_views
+from wavebook.sources import footers, lease, snapshots, staging, yearly_files
 from wavebook.sources.lease import LeaseError
 from wavebook.sources.stored_table import StoredTable
 from wavebook.sources.wave_store import WaveFolder, WaveStore
@@ -220,3 +221,68 @@ def test_rewrites_of_a_table_from_its_own_rows_take_turns(spark, tmp_path, short
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(increment, [StoredTable(spark, str(tmp_path)) for _ in range(3)]))
     assert_rows(StoredTable(spark, str(tmp_path)).read(), [(3,)])
+
+
+@pytest.mark.parametrize("as_views", [False, True], ids=["by_path", "as_views"])
+def test_years_that_are_opened_together_are_of_one_commit(spark, tmp_path, as_views):
+    store = WaveStore(spark, str(tmp_path / "waves"))
+    store.commit(version(store, 1))
+    waiting, read_year, in_turn = [version(store, 2)], WaveStore.read_year, Lock()
+
+    def commit_after_the_first_year(*arguments):
+        with in_turn:
+            wave = read_year(*arguments)
+            if waiting:
+                store.commit(waiting.pop(), replace_years=[2001, 2002])
+            return wave
+
+    with patch.object(WaveStore, "read_year", commit_after_the_first_year):
+        with patch("wavebook.session.CONCURRENT_JOBS", 1):
+            waves = register_year_views(store) if as_views else open_years(spark, store.root)
+    assert not waiting
+    assert_rows(waves[2001].union(waves[2002]).distinct(), [(2001, 1), (2002, 1)])
+
+
+def test_a_year_of_a_stopped_commit_and_a_removed_year_are_not_opened(spark, tmp_path):
+    store = WaveStore(spark, str(tmp_path / "waves"))
+    store.commit(version(store, 1))
+    written = version(store, 2, [2003, 2004])
+    with patch.object(staging, "hadoop_path", wraps=staging.hadoop_path) as resolve:
+        resolve.side_effect = [DEFAULT] * 2 + [OSError]
+        with pytest.raises(OSError):
+            store.commit(written)
+    assert open_years(spark, store.root, [2003]) == {}
+    assert list(open_years(spark, store.root)) == [2002, 2001]
+
+    store.commit([], replace_years=[2002])
+    assert list(open_years(spark, f"{store.root}/YEAR=*")) == [2004, 2003, 2001]
+
+
+def test_a_year_that_is_committed_during_the_listing_is_not_missed(spark, tmp_path):
+    store = WaveStore(spark, str(tmp_path / "waves"))
+    store.commit(version(store, 1, [2001]))
+    waiting, by_year = [version(store, 2)], yearly_files._by_year
+
+    def commit_after_listing(*arguments):
+        listed = by_year(*arguments)
+        if waiting:
+            store.commit(waiting.pop(), replace_years=[2001])
+        return listed
+
+    with patch.object(yearly_files, "_by_year", commit_after_listing):
+        waves = open_years(spark, store.root)
+    assert {year: wave.first()[1] for year, wave in waves.items()} == {2002: 2, 2001: 2}
+
+
+@pytest.mark.parametrize("keep_originals", [True, False], ids=["kept", "renamed"])
+def test_a_pinned_store_ignores_later_commits_and_makes_none(spark, tmp_path, keep_originals):
+    store = WaveStore(spark, str(tmp_path / "waves"), keep_originals)
+    store.commit(version(store, 1))
+    pinned = store.pinned()
+    store.commit(version(store, 2, [2002, 2003]), replace_years=[2001, 2002])
+
+    assert (pinned.years(), store.years()) == ([2002, 2001], [2003, 2002])
+    assert_rows(pinned.pinned().read().distinct(), [(2001, 1), (2002, 1)])
+    assert pinned.unused_paths() == store.unused_paths()
+    with pytest.raises(ValueError, match="reading only"):
+        pinned.commit([], replace_years=[2002])

@@ -44,6 +44,7 @@ def register_year_views(
     store: WaveStore, years: Years = None, prefix: str = VIEW_PREFIX
 ) -> dict[int, DataFrame]:
     """Open the given stored years, or all, as views ``<prefix>_<year>`` with their own columns."""
+    store = store.pinned()
 
     def register(year: int) -> DataFrame:
         wave = store.read_year(year)
@@ -97,7 +98,7 @@ class Catalog:
         they take the place of all stored labels of ``label_years``. The views are registered too.
         Without such a year nothing is built. ``versions`` say what each year was cataloged from.
         """
-        listed = years_in(releases)
+        listed, store = years_in(releases), store.pinned()
         years = store.years(listed)
         if not years:
             return []
@@ -161,7 +162,8 @@ class Catalog:
         """Make the catalog available to SQL in this session.
 
         The views are ``<prefix>``, ``<prefix>_<year>``, ``variable_labels (var, year, label,
-        section)``, ``value_labels (var, year, value, label)`` and ``build_info``.
+        section)``, ``value_labels (var, year, value, label)`` and ``build_info``. All views of the
+        data show the same commit of the store.
         """
         store, years = self._cataloged()
         register_unified_view(store, years, prefix)
@@ -188,7 +190,7 @@ class Catalog:
         info = storage.read_json(self.build_info)
         if info is None:
             raise FileNotFoundError(f"No catalog has been built: {self.build_info} is missing")
-        return WaveStore(self.spark, info["data_location"]), info["years_loaded"]
+        return WaveStore(self.spark, info["data_location"]).pinned(), info["years_loaded"]
 
     def summary(self) -> DataFrame:
         """For each cataloged year, its rows, its columns and its entries in the label tables."""

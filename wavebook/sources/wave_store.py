@@ -6,9 +6,11 @@ folders of a year agree on the type of every column that they share. The ledger
 ``<root>/_ledgers/`` says which releases a folder holds.
 
 This library's readers follow a numbered snapshot of the current folders instead of a listing. They
-never write, and see a commit whole or not at all. Writers take turns under a lease.
+never write, and see a commit whole or not at all. Several reads that must agree with each other
+go through ``WaveStore.pinned``. Writers take turns under a lease.
 """
 
+import copy
 import posixpath
 import re
 from collections import defaultdict
@@ -16,7 +18,7 @@ from collections.abc import Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,16 @@ class WaveStore:
         self._keeps = keep_originals
         self._originals = f"{self.staging.root}/written"
         self._schemas: dict[WaveFolder, StructType] = {}
+        self._pin: _Snapshot | None = None
+
+    def pinned(self) -> Self:
+        """The store as of now, for reading only: its years, rows and ledger ignore later commits.
+
+        It stays readable until a retention job clears away the folders that those replaced.
+        """
+        view = copy.copy(self)
+        view._pin = self._snapshot()
+        return view
 
     def year_path(self, year: int) -> str:
         """The folder below which any reader finds all of a year's files."""
@@ -112,6 +124,8 @@ class WaveStore:
 
     def writing(self, patience: float = 0) -> AbstractContextManager[None]:
         """Hold the store's lease, from reading what it has to committing; see ``Staging``."""
+        if self._pin is not None:
+            raise ValueError("A pinned store is for reading only")
         return self.staging.writing(patience)
 
     def write_folder(self, folder: WaveFolder, wave: DataFrame) -> WaveFolder:
@@ -197,7 +211,10 @@ class WaveStore:
         return twins
 
     def _snapshot(self) -> _Snapshot:
-        """The newest snapshot. A store that has none yet consists of what lies below its root."""
+        return self._newest_snapshot() if self._pin is None else self._pin
+
+    def _newest_snapshot(self) -> _Snapshot:
+        """A store that has no snapshot yet consists of what lies below its root."""
         if not (record := snapshots.latest(self.root)):
             listed = _folders_below(self.root)
             # Had a first commit begun during the listing, there would be a snapshot by now.
@@ -230,7 +247,7 @@ class WaveStore:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced data and of stopped runs, for a retention job to clear away."""
-        current, shown = self._snapshot()
+        current, shown = self._newest_snapshot()
         in_use = set(current) if self._keeps else set(current) - set(shown)
         spare = (folder for folder in _folders_below(self._originals) if folder not in in_use)
         return self.staging.unused_paths(_below(self._originals, folder) for folder in spare)

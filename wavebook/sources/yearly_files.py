@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavebook.operators.waves import YEAR, normalize_wave
 from wavebook.operators.years import Years
 from wavebook.session import run_together
+from wavebook.sources import snapshots
 from wavebook.sources.wave_store import WaveStore
 from wavebook.workspace import hadoop_path
 
@@ -21,19 +23,36 @@ def open_years(spark: SparkSession, pattern: str, years: Years = None) -> dict[i
 
     ``pattern`` is a path or glob of files or folders that are named like ``2024``, ``YEAR=2024`` or
     ``survey_2024.parquet``, or of the folder that holds them. Anything else there is ignored.
-    The years of a wave store are read by its snapshot, so a load that is under way does no harm.
+    All years of a wave store are read as of one commit, so a load that is under way does no harm.
     """
-    paths = _by_year(spark, f"{pattern}/*") or _by_year(spark, pattern)
+    paths = _year_paths(spark, pattern)
+    if stores := _pinned_stores(spark, paths):
+        # A year's path appears before the snapshot that names it, so this listing lacks none.
+        paths = _year_paths(spark, pattern)
 
-    def read(year: int) -> DataFrame:
-        store = WaveStore(spark, posixpath.dirname(paths[year][0]))
-        if paths[year] == [store.year_path(year)] and (folders := store.folders([year])):
-            return store.read_year(year, folders)
+    def read_files(year: int) -> DataFrame:
         rows = spark.read.parquet(*paths[year], mergeSchema=True, recursiveFileLookup=True)
         return normalize_wave(rows.drop(YEAR), year)
 
-    found = sorted((year for year in paths if years is None or year in years), reverse=True)
-    return dict(zip(found, run_together(spark, (partial(read, year) for year in found))))
+    readers = {}
+    for year in sorted((year for year in paths if years is None or year in years), reverse=True):
+        store = stores.get(posixpath.dirname(paths[year][0]))
+        if store is None or paths[year] != [store.year_path(year)]:
+            readers[year] = partial(read_files, year)
+        elif store.folders([year]):
+            readers[year] = partial(store.read_year, year)
+    return dict(zip(readers, run_together(spark, readers.values())))
+
+
+def _pinned_stores(spark: SparkSession, paths: Mapping[int, Sequence[str]]) -> dict[str, WaveStore]:
+    """The wave stores that hold any of the paths, by their root."""
+    roots = {posixpath.dirname(own[0]) for own in paths.values()}
+    pins = {root: WaveStore(spark, root).pinned() for root in roots}
+    return {root: pin for root, pin in pins.items() if pin.folders() or snapshots.latest(root)}
+
+
+def _year_paths(spark: SparkSession, pattern: str) -> dict[int, list[str]]:
+    return _by_year(spark, f"{pattern}/*") or _by_year(spark, pattern)
 
 
 def _by_year(spark: SparkSession, pattern: str) -> dict[int, list[str]]:
