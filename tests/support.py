@@ -54,17 +54,22 @@ def physical_plan(df: DataFrame) -> str:
 
 def shuffled_rows(df: DataFrame) -> int:
     """The number of rows that all shuffles wrote when ``df`` was collected."""
+    return rows_shuffled_by(df._jdf.queryExecution().executedPlan())
 
-    def below(node) -> int:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
 
-    return below(df._jdf.queryExecution().executedPlan())
+def rows_shuffled_by(plan) -> int:
+    return metric_total(plan, "Exchange", "shuffleRecordsWritten")
+
+
+def metric_total(node, kind: str, metric: str) -> int:
+    """The sum of a metric over the nodes of one kind in an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return metric_total(node.executedPlan(), kind, metric)
+    if node.nodeName().endswith("QueryStage"):
+        return metric_total(node.plan(), kind, metric)
+    own = node.metrics().apply(metric).value() if node.nodeName() == kind else 0
+    children = (node.children().apply(n) for n in range(node.children().size()))
+    return own + sum(metric_total(child, kind, metric) for child in children)
 
 
 def file_times(folder: Path) -> dict[Path, int]:

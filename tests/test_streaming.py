@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_table
 from tests.files import data_archive
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, rows_shuffled_by, table_of
 from wavebook.functions.questionnaire import fair_or_poor
 from wavebook.streaming.interviews import IntakeCounts, LabelledInterviews
 from wavebook.streaming.prevalence import MAX_FOLDERS_PER_YEAR, LivePrevalence
 from wavebook.streaming.releases import ReleaseLoader
-from wavebook.streaming.streams import read_stream
+from wavebook.streaming.streams import drop_copies, read_stream, start
 
 
 @pytest.fixture
@@ -49,6 +49,21 @@ def test_each_record_is_stored_once_with_its_own_year_s_labels(spark, tmp_path,
     assert_rows(job.read().select("record_id", "genhlth_lbl"), [(1, "Fair 2020"), (2, None)])
 
 
+def test_the_copies_of_a_dominant_record_are_not_shuffled(spark, tmp_path):
+    key = "CASE WHEN id % 1000 = 0 THEN id WHEN id % 2 = 0 THEN -1 END"
+    rows = spark.range(0, 60_000, 1, 3).selectExpr(f"{key} AS record_id", f"string({key}) AS note")
+    rows.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    writer = drop_copies(arriving, "record_id").writeStream.option("path", f"{tmp_path}/out")
+    job = start(writer, f"{tmp_path}/progress", None)
+    job.awaitTermination()
+
+    expected = [(n, f"{n}") for n in [-1, *range(0, 60_000, 1000)]] + [(None, None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    plan = job._jsq.streamingQuery().lastExecution().executedPlan()
+    assert len(expected) <= rows_shuffled_by(plan) < 100
+
+
 def test_corrections_withdraw_earlier_answers_in_any_order(spark, tmp_path, deliver):
     job = LivePrevalence(spark, str(tmp_path), fair_or_poor())
     heavy = interview(1, "2020-02-01", genhlth=5.0, _llcpwt=1e18)

@@ -32,7 +32,7 @@ class LabelledInterviews:
 
     def start(self, interviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The state holds each record's id; the file sink commits each batch."""
-        records = interviews.dropDuplicates(["record_id"])
+        records = streams.drop_copies(interviews, "record_id")
         labelled = attach_labels(records, self.dictionary, CODED_VARIABLES)
         writer = labelled.writeStream.format("parquet").partitionBy("survey_year")
         with default_settings(self.spark, _DISK_STATE_SETTINGS):

@@ -1,5 +1,9 @@
-"""Opening the input tables as streams, and starting a job on one."""
+"""Opening the input tables as streams, dropping their copies, and starting a job on one."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +20,20 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, null included, however far apart its copies arrive.
+
+    Spark's streaming deduplication has no map-side step, and would send all copies of a record to
+    one task. So each Arrow batch is first thinned, where it was read, to one row per key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a job that saves its progress in the folder ``progress``.
 
