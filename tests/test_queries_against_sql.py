@@ -21,6 +21,7 @@ QUERIES = [
     labels.dictionary_drift,
     labels.attach_labels,
     labels.attach_labels_corrected,
+    labels.attach_percentiles,
     labels.harmonize_variables,
     labels.prevalence_by_state_year,
     labels.prevalence_trend,

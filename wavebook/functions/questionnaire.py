@@ -29,6 +29,9 @@ CODED_VARIABLES = """
     heartdx wheeze smoke100 smokenow vapenow drinkfrq moveany beltuse insured lastseen _bmi
 """.split()
 
+# The variables whose values are amounts, and so have an order.
+MEASURED_VARIABLES = ("age", "_bmi", EARLY_WEIGHT, LATE_WEIGHT)
+
 FAIR_OR_POOR_LABELS = ("Fair", "Poor")
 
 

@@ -21,7 +21,7 @@ DICTIONARY_KEY = ["survey_year", "format_name", "code"]
 BINDINGS = ("explicit", "same_name", "s_prefix")
 _EXPLICIT, _SAME_NAME, _S_PREFIX = range(len(BINDINGS))
 
-_LEAST_CODE = -(2**63)
+LEAST_CODE = -(2**63)
 # No double has this value, so it stands for every number beyond 64 bits, which only OTHER covers.
 HUGE_CODE = 2**63 - 1
 # Stands for range ends with as many digits or more: beyond every code, and its widths fit decimals.
@@ -121,13 +121,18 @@ def corrected_lookup(
     exact code, a padded spelling of it, the narrowest range and OTHER; ties go to the latest entry.
     """
     bindings = bind_formats(dictionary, rules).where(among(variables))
-    missing = F.coalesce("missing_codes", F.lit(list(SENTINEL_CODES)))
-    ruled = bindings.join(rules.select("var_name", "missing_codes"), "var_name", "left")
-    masked = ruled.select("survey_year", "var_name", F.explode(missing).alias("code"))
+    masked = non_answers(bindings, rules)
     entries = bindings.join(_code_intervals(dictionary), ["survey_year", "format_name"])
     return _ranked_intervals(entries, masked, ["survey_year", "var_name"], "~entry_id")
 
 
+def non_answers(variables: DataFrame, rules: DataFrame) -> DataFrame:
+    """For rows of ``survey_year`` and ``var_name``, each ``code`` that stands for no answer."""
+    missing = F.coalesce("missing_codes", F.lit(list(SENTINEL_CODES)))
+    ruled = variables.join(rules.select("var_name", "missing_codes"), "var_name", "left")
+    return ruled.select("survey_year", "var_name", F.explode(missing).alias("code"))
+
+
 def format_intervals(
     dictionary: DataFrame, by: Sequence[str], sentinels: Collection[str] = SENTINEL_CODES
 ) -> DataFrame:
@@ -146,10 +151,10 @@ def _ranked_intervals(
     blanks = masked.withColumn("low", key_number("code")).selectExpr("*", "low AS high", "0 tier")
     intervals = (
         entries.unionByName(blanks, allowMissingColumns=True)
-        .where(f"low <= high AND high >= {_LEAST_CODE} AND low < {HUGE_CODE}")
+        .where(f"low <= high AND high >= {LEAST_CODE} AND low < {HUGE_CODE}")
         .selectExpr(
             *by,
-            f"bigint(greatest(low, {_LEAST_CODE})) AS low",
+            f"bigint(greatest(low, {LEAST_CODE})) AS low",
             f"bigint(least(high, {HUGE_CODE} - int(tier < 4))) AS high",
             f"struct(tier, try_subtract(high, low) AS width, {tie_break} AS tie) AS precedence",
             "code_label",
@@ -170,7 +175,7 @@ def _code_intervals(dictionary: DataFrame) -> DataFrame:
     tier = F.when(is_other, 4).when(end(2).isNotNull(), 3).when(key_number("code").isNull(), 2)
     return dictionary.withColumns(
         {
-            "low": F.when(is_other, _LEAST_CODE).otherwise(end(1)),
+            "low": F.when(is_other, LEAST_CODE).otherwise(end(1)),
             "high": F.when(is_other, HUGE_CODE).otherwise(F.coalesce(end(2), end(1))),
             "tier": tier.otherwise(1),
         }

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from wavebook.functions.codes import label_name
 from wavebook.functions.numbers import nan_as_null
-from wavebook.functions.questionnaire import CODED_VARIABLES, FAIR_OR_POOR_LABELS, LATE_WEIGHT
-from wavebook.operators import binding, concepts, drift, frequencies, labeling
+from wavebook.functions.questionnaire import (
+    CODED_VARIABLES,
+    FAIR_OR_POOR_LABELS,
+    LATE_WEIGHT,
+    MEASURED_VARIABLES,
+)
+from wavebook.operators import bands, binding, concepts, drift, frequencies, labeling
 from wavebook.operators.years import Years, in_years
 from wavebook.session import tune_for_wide_rows
 from wavebook.sources.tables import read_table, read_tables
@@ -69,6 +74,14 @@ def attach_labels_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.selectExpr("record_id", "survey_year", *map(label_name, CODED_VARIABLES))
 
 
+def attach_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The percentile of every interview's age, body mass index and survey weight in its year."""
+    tune_for_wide_rows(spark)
+    interviews, rules = read_tables(spark, folder, "interviews", "variable_rules")
+    labelled = bands.attach_bands(interviews, MEASURED_VARIABLES, rules)
+    return labelled.selectExpr("record_id", "survey_year", *map(label_name, MEASURED_VARIABLES))
+
+
 def harmonize_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's answer to every concept, whatever the variable was called that year."""
     return concepts.harmonize(
