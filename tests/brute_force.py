@@ -168,10 +168,10 @@ def codes_of(spec: str) -> set[str]:
     return {spec.strip("\"'")}
 
 
-def format_dictionary(text: str) -> dict[str, dict[str, str]]:
+def format_dictionary(text: str, strict: bool = False) -> dict[str, dict[str, str]]:
     return {
         name: {code: label for spec, label in entries for code in codes_of(spec)}
-        for name, entries in format_blocks(text)
+        for name, entries in (strict_format_blocks if strict else format_blocks)(text)
         if entries
     }
 
@@ -229,15 +229,19 @@ def strict_comment_dictionary(text: str) -> dict[str, dict[str, str]]:
     return {name: codes for name, codes in reversed(by_style[1] + by_style[2]) if codes}
 
 
-def label_source(folder: str, release: dict) -> tuple[str | None, dict[str, dict[str, str]]]:
+def label_source(
+    folder: str, release: dict, strict: bool = False
+) -> tuple[str | None, dict[str, dict[str, str]]]:
     """The kind of a release's label source and the dictionary in it."""
     for kind in ("format_zip", "format_sas", "sasout_sas"):
         if file := file_of(folder, release, kind):
             content = file["file_bytes"]
             if file["file_name"].lower().endswith(".zip"):
                 content = member(content, "format")[2] or b""
-            read = comment_dictionary if kind == "sasout_sas" else format_dictionary
-            return kind, read(content.decode("latin-1"))
+            text = content.decode("latin-1")
+            if kind != "sasout_sas":
+                return kind, format_dictionary(text, strict)
+            return kind, (strict_comment_dictionary if strict else comment_dictionary)(text)
     return None, {}
 
 

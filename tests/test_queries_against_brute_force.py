@@ -231,6 +231,18 @@ def test_repair_comment_labels(spark, folder):
     assert_rows(code_lists.repair_comment_labels(spark, folder), expected)
 
 
+def test_strict_reading_audit(spark, folder):
+    expected = []
+    for release_id, year, release in releases(folder):
+        readings = (plain.label_source(folder, release, strict)[1] for strict in (False, True))
+        old, new = ({(name, code): label for name, code, label in flat(own)} for own in readings)
+        for key in {key for key, _ in old.items() ^ new.items()}:
+            drift = "added" if key not in old else "dropped" if key not in new else "reworded"
+            expected.append((release_id, *key, year, drift, old.get(key), new.get(key)))
+    assert expected
+    assert_rows(code_lists.strict_reading_audit(spark, folder), expected)
+
+
 def test_dictionary_conflicts(spark, folder):
     uses = defaultdict(list)
     for _, year, release in sorted(releases(folder)):

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wavebook.operators.load_status import check_row_counts
+from wavebook.operators.years import in_years
 from wavebook.plans import metadata
 from wavebook.plans.cataloging import VIEW_PREFIX, materialize
 from wavebook.plans.compaction import ROWS_PER_FILE, compact_store
 from wavebook.plans.dataset import Dataset
+from wavebook.plans.dictionaries import strict_changes
 from wavebook.plans.landing import land_raw_files
 from wavebook.plans.publishing import land_build_and_publish
 from wavebook.session import build_session, local_frame
@@ -56,6 +58,7 @@ class Commands:
         "layouts": _STAGE,
         "formats": (*_STAGE, "--strict"),
         "comments": (*_STAGE, "--strict"),
+        "repairs": ("--manifest", "--raw", "--years", "--save"),
         "load": (*_STAGE, "--keep-double", "--ranges"),
         "catalog": ("--manifest", "--output", "--force", "--describe-all"),
         "validate": ("--manifest", "--output", "--save"),
@@ -121,6 +124,10 @@ class Commands:
         report = metadata.parse_comment_labels(*self._stage_arguments(), self.options.strict)
         return report.groupBy("status").count()
 
+    def repairs(self) -> DataFrame:
+        """List the codes and labels that --strict would change. Nothing is built."""
+        return strict_changes(in_years(self.releases, self.options.years), self.raw)
+
     def load(self) -> DataFrame:
         """Convert transport data to labelled yearly Parquet."""
         options = self.options

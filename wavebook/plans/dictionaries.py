@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavebook.operators.comment_programs import comment_dictionaries
+from wavebook.operators.drift import dictionary_changes
 from wavebook.operators.format_programs import format_dictionaries
+from wavebook.operators.scaling import broadcast_if_small
 from wavebook.sources.documents import read_programs
 from wavebook.sources.manifest import COMMENT_KIND
 from wavebook.sources.raw_files import RawFiles
@@ -13,8 +15,33 @@ from wavebook.workspace import checkpoint
 
 def read_dictionaries(releases: DataFrame, raw: RawFiles, strict: bool = False) -> DataFrame:
     """Codes and labels from each release's best source, without storing any document."""
-    programs = read_programs(raw.with_content(raw.label_sources(releases)))
-    return release_dictionaries(checkpoint(programs), strict)
+    return release_dictionaries(_best_programs(releases, raw), strict)
+
+
+def strict_changes(releases: DataFrame, raw: RawFiles) -> DataFrame:
+    """What a strict build would change in each release's dictionary, to review before making one.
+
+    ``drift`` is 'added' for a code that only the strict reading finds, such as ``1-52``; 'dropped'
+    for one that only the customary reading makes, such as ``-52``; and 'reworded' where their
+    labels differ. Each source is fetched once. One that is absent or unreadable gives no row.
+    """
+    programs = _best_programs(releases, raw)
+    readings = (release_dictionaries(programs, strict) for strict in (False, True))
+    changes = dictionary_changes(*readings, ["release_id"])
+    years = broadcast_if_small(releases.select("release_id", "survey_year"))
+    return changes.join(years, "release_id").selectExpr(
+        "release_id",
+        "format_name",
+        "code",
+        "survey_year",
+        "drift",
+        "old_label AS customary_label",
+        "new_label AS strict_label",
+    )
+
+
+def _best_programs(releases: DataFrame, raw: RawFiles) -> DataFrame:
+    return checkpoint(read_programs(raw.with_content(raw.label_sources(releases))))
 
 
 def release_dictionaries(programs: DataFrame, strict: bool = False) -> DataFrame:

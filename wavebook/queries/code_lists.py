@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavebook.operators import comment_programs, drift, format_programs
 from wavebook.plans import metadata
-from wavebook.plans.dictionaries import read_dictionaries
+from wavebook.plans.dictionaries import read_dictionaries, strict_changes
 from wavebook.queries.raw import files_named, releases_and_files
 from wavebook.sources.documents import PROGRAM_EXTENSIONS, decode_programs
 from wavebook.workspace import new_folder
@@ -75,6 +75,11 @@ def repair_comment_labels(spark: SparkSession, folder: str) -> DataFrame:
     return parse_comment_labels(spark, folder, strict=True)
 
 
+def strict_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes of each release that the customary reading loses, invents or mislabels."""
+    return strict_changes(*releases_and_files(spark, folder))
+
+
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that releases of the same year label differently."""
     releases, raw = releases_and_files(spark, folder)
