@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_extras_survive, documents, prose, with_extras
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, metric_total, physical_plan
 from wavebook.llm.counting_bloom import MAX_FILTER_WORDS, split_by_suspicion
 from wavebook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
@@ -64,3 +64,12 @@ def test_cleared_rows_pass_without_a_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).withColumn("origin", F.expr("int(id DIV 250)"))
     alone, _ = split_by_suspicion(rows, F.col("id") % 990)
     assert alone.count() > 900 and alone.where("origin != spark_partition_id()").isEmpty()
+
+
+def test_the_broadcast_takes_a_few_bytes_for_each_repeated_value(spark):
+    n_repeated = 2_000_000
+    _, suspects = split_by_suspicion(spark.range(2 * n_repeated), F.col("id") % n_repeated)
+    counted = suspects.groupBy().count()
+    assert counted.collect() == [(2 * n_repeated,)]
+    plan = counted._jdf.queryExecution().executedPlan()
+    assert 0 < metric_total(plan, "BroadcastExchange", "dataSize") < 5 * n_repeated

@@ -3,7 +3,7 @@
 The first pass adds every hash to a counting filter, whose blocks of fifteen four-bit counters each
 fit a long and so can be summed by Spark. That filter never leaves the executors. The counters that
 reach two become the bits of a plain filter, which is folded to the size that its content needs and
-broadcast for the second pass.
+broadcast, in pages of words, for the second pass.
 """
 
 from functools import reduce
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from wavebook.llm.columns import look_up, spare_name
 from wavebook.workspace import checkpoint
 
-MAX_FILTER_WORDS = 1 << 21
+# 48 MB of bits, which are good for 25 million repeated values.
+MAX_FILTER_WORDS = 6 << 20
 
+# A broadcast row costs some 100 bytes beside its content, so each holds many words.
+_PAGE_WORDS = 64
 _PROBES = 3
 _COUNTERS_PER_PROBE = 5
 _COUNTER_BITS = 4
@@ -44,20 +47,35 @@ def split_by_suspicion(
     n_words = min(twice.count() // _COUNTER_BITS + 1, max_words)
 
     def word(block: Column) -> Column:
-        return F.call_function("div", block, F.lit(_COUNTER_BITS)) % n_words
+        return _quotient(block, _COUNTER_BITS) % n_words
 
     def in_word(bits: Column, block: Column) -> Column:
         return _shifted(bits, block % _COUNTER_BITS)
 
     words = twice.groupBy(word(F.col("block")).alias("word")).agg(
-        F.bit_or(in_word(F.col("bits"), F.col("block"))).alias(found)
+        F.bit_or(in_word(F.col("bits"), F.col("block"))).alias("bits")
     )
-    probed = look_up(hashed, F.broadcast(words), {"word": word(block)})
+    pages = F.broadcast(_paged(words).toDF("page", found))
+    probed = look_up(hashed, pages, {"page": _quotient(word(block), _PAGE_WORDS)})
+    own_word = F.get(found, (word(block) % _PAGE_WORDS).cast("int"))
     wanted = in_word(counters, block)
-    suspected = F.col(found).bitwiseAND(wanted).eqNullSafe(wanted)
+    suspected = own_word.bitwiseAND(wanted).eqNullSafe(wanted)
     return probed.where(~suspected).drop(held, found), probed.where(suspected).drop(held, found)
 
 
+def _paged(words: DataFrame) -> DataFrame:
+    """Each page that has a bit set, with the array of all its words."""
+    pages = words.groupBy(_quotient(F.col("word"), _PAGE_WORDS).alias("page")).agg(
+        F.expr(f"map_from_entries(array_agg(struct(int(word % {_PAGE_WORDS}), bits))) AS filled")
+    )
+    every_word = f"transform(sequence(0, {_PAGE_WORDS - 1}), place -> nvl(filled[place], 0))"
+    return pages.selectExpr("page", every_word)
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def _shifted(bits: Column, places: Column) -> Column:
     return F.call_function("shiftleft", bits.cast("long"), places.cast("int"))
 
