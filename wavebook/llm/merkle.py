@@ -118,6 +118,24 @@ class Manifest:
             .agg(F.expr(change))
         )
 
+    def updated(
+        self, docs: DataFrame, removed: DataFrame | None = None, source: str = "source"
+    ) -> "Manifest":
+        """The manifest once the ids in ``removed`` are gone and ``docs`` have been upserted.
+
+        The given rows take the place of all recorded rows with their ``doc_id``, a null one too,
+        and stay even if ``removed`` names it. Unknown ids are ignored. Only the given texts are
+        read, and the result equals a manifest that is built from all rows.
+        """
+        arriving = _hashed_rows(docs, self.columns, source)
+        outdated = arriving.select("doc_id")
+        if removed is not None:
+            outdated = outdated.union(removed.select("doc_id"))
+        outdated = broadcast_if_small(outdated.distinct().toDF("outdated_id"))
+        staying = self.leaves.join(outdated, F.expr("doc_id <=> outdated_id"), "left_anti")
+        leaves = checkpoint(arriving.union(staying.select(*arriving.columns)))
+        return _over_leaves(leaves, self.columns, self.fanout)
+
     def is_vouched_by(self, root: str | None) -> bool:
         """Whether the leaves, all of them and no others, lead to a root that is known to be right.
 
@@ -156,8 +174,8 @@ def build_manifest(
     Leaves ascend by ``doc_id``. While a tree has several nodes, each run of ``fanout``, and the
     shorter last run even if it is one node, becomes its digest. The node that remains is the
     subroot, so a lone leaf is its own. Subroots ascend by the bytes of their source and are reduced
-    alike. Texts are read once, a large source is numbered by many tasks, and there may be any
-    number of sources.
+    alike. Texts are read once, a large source or a much repeated row is numbered by many tasks, and
+    there may be any number of sources.
 
     Null sorts first, as a source and as an id. Rows that share an id are ordered by their digest,
     and repeated rows are a leaf each. A null text and an empty one differ. Other columns are
@@ -165,14 +183,19 @@ def build_manifest(
     """
     if fanout < 2 or not columns:
         raise ValueError("Expected a fanout of two or more, and at least one column")
+    return _over_leaves(_hashed_rows(docs, columns, source), columns, fanout)
+
+
+def _hashed_rows(docs: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     tree = F.col(quote_name(source)).cast("string").alias("tree")
     # Finding the ranges takes a pass of its own, which should not hash the texts again.
-    hashed = checkpoint(docs.select("doc_id", tree, leaf_digest(columns).alias("digest")))
-    return _over_leaves(hashed, columns, fanout)
+    return checkpoint(docs.select("doc_id", tree, leaf_digest(columns).alias("digest")))
 
 
 def _over_leaves(hashed: DataFrame, columns: Sequence[str], fanout: int) -> Manifest:
-    leaves = checkpoint(_numbered(hashed, ["tree"], ["doc_id", "digest"]))
+    # Repeats of a row are alike in any order, but only rows that differ can go to different tasks.
+    apart = hashed.withColumn("repeat", F.monotonically_increasing_id())
+    leaves = checkpoint(_numbered(apart, ["tree"], ["doc_id", "digest", "repeat"]).drop("repeat"))
     *lower, tops = _grow(leaves, fanout)
     one_tree = {"subroot": F.col("digest"), "tree": F.lit(None).cast("string")}
     tops = checkpoint(_numbered(tops, [], ["tree"]).withColumns(one_tree))
