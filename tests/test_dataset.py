@@ -206,6 +206,20 @@ def test_publishing_passes_on_strict_reading_and_added_descriptions(spark, site)
     assert_rows(spark.sql("SELECT var FROM variable_labels"), [("GENHLTH",), ("YEAR",)])
 
 
+def test_repairs_are_listed_before_anything_is_built(spark, site):
+    comments = b"LABEL GENHLTH='h'; /* 1-52='WEEKS'\n 88='NONE'\n 77='DON'T KNOW' */"
+    (site.root / "raw/1995/1995/c.sas").write_bytes(comments)
+    site.run("repairs --manifest {0}/years.json --raw {0}/raw --years 1995 1990 --save {0}/repairs")
+    expected = [
+        ("1-52", 1995, "added", None, "WEEKS"),
+        ("-52", 1995, "dropped", "WEEKS", None),
+        ("77", 1995, "reworded", "DON", "DON'T KNOW"),
+    ]
+    repairs = spark.read.parquet(f"{site.root}/repairs")
+    assert_rows(repairs.drop("release_id", "format_name"), expected)
+    assert not (site.root / "out").exists()
+
+
 def test_a_release_without_observations_is_stored_with_its_columns(spark, site):
     (site.root / "raw/1990/1990/a.zip").write_bytes(data_archive(VARIABLES))
     site.stage("load --years 1990")
