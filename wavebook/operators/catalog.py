@@ -31,6 +31,9 @@ def complete_variable_labels(described: DataFrame, headers: DataFrame) -> DataFr
 def value_labels(dictionaries: DataFrame, order: Sequence[str]) -> DataFrame:
     """One label per format, year and code. The last in ``order`` wins; sentinels keep theirs."""
     columns = [*VALUE_KEY, "code_label"]
+    if len(order) == 1:
+        # Choosing among texts takes a sort, so each wording is first reduced to its last use.
+        dictionaries = dictionaries.groupBy(*columns).agg(F.max(*order).alias(*order))
     return last_per_key(dictionaries.select(*columns, *order), VALUE_KEY, order).select(*columns)
 
 

@@ -20,7 +20,6 @@ from wavebook.functions.text import (
     string_content,
     strip_space,
 )
-from wavebook.operators.keyed import last_per_key
 from wavebook.operators.scaling import over_all_cores
 
 # A range is written out code by code if its ends are at most this far apart.
@@ -125,8 +124,11 @@ def format_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool = F
     the last entry for a code wins. Only the programs are shuffled, not their many entries.
     """
     codes = expand_code_specs(format_entries(over_all_cores(programs, *by), strict))
-    last_block = F.max("block_pos").over(Window.partitionBy(*by, "format_name"))
-    current = codes.withColumn("last_block", last_block).where("block_pos = last_block")
-    key = [*by, "format_name", "code"]
-    entries = current.select(*key, "code_label", "entry_pos")
-    return last_per_key(entries, key, ["entry_pos"]).drop("entry_pos")
+    # One sort serves both choices: the last block comes first, and in it each code's last entry.
+    latest_first = Window.partitionBy(*by, "format_name").orderBy(
+        F.desc("block_pos"), "code", F.desc("entry_pos")
+    )
+    in_last_block = F.col("block_pos") == F.first("block_pos").over(latest_first)
+    is_repeated = F.col("code").eqNullSafe(F.lag("code").over(latest_first))
+    current = codes.withColumn("wins", in_last_block & ~is_repeated).where("wins")
+    return current.select(*by, "format_name", "code", "code_label")

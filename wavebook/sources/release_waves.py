@@ -21,7 +21,14 @@ from wavebook.functions.text import WHITE_SPACE
 from wavebook.operators.binding import HUGE_CODE, format_intervals, mask_sentinels, offer_by_name
 from wavebook.operators.code_ranges import disjoint_stretches
 from wavebook.operators.waves import YEAR, common_type, distinct_name, writing_tasks
-from wavebook.sources.xport import Block, Columns, decode_variables, map_blocks, staged_files
+from wavebook.sources.xport import (
+    BlockRun,
+    Columns,
+    list_owners,
+    map_blocks,
+    places_by_name,
+    staged_files,
+)
 from wavebook.sources.xport_records import numbers_as_text
 from wavebook.workspace import checkpoint
 
@@ -125,52 +132,70 @@ def decode_wave(blocks: DataFrame, shape: WaveShape) -> DataFrame:
     """The labelled observations in the blocks of the shape's year."""
     types = {field.name: field.dataType.typeName() for field in shape.schema}
 
-    def decode(block: Block) -> Iterator[Columns]:
+    def decode(run: BlockRun) -> Iterator[Columns]:
         columns: Columns = {
-            YEAR: block.fields["survey_year"],
-            RELEASE_ID: block.fields["release_id"],
-            ROW_NUMBER: pa.array(block.row_numbers),
+            YEAR: run.field("survey_year"),
+            RELEASE_ID: run.field("release_id"),
+            ROW_NUMBER: pa.array(run.row_numbers),
         }
-        lookups = _lookups_by_variable(block.fields["lookups"])
-        decoded = decode_variables(block.content, block.width, block.variables)
-        for variable, values in decoded.items():
+        lookups = _lookups_by_variable(run.batch["lookups"], run.variables)
+        for variable in run.variables:
             name = f"{variable}_VARIABLE" if f"{variable}_VARIABLE" in types else variable
-            if variable in lookups:
-                columns[label_name(name)] = _labels_of(values, *lookups[variable])
-            is_numeric = isinstance(values, np.ndarray)
-            columns[name] = _stored_numbers(values, types[name]) if is_numeric else values
+            pieces = run.decode(variable)
+            if lookup := lookups.get(variable):
+                labels = ((rows, lookup.labels_of(own, run.owners[rows])) for rows, own in pieces)
+                columns[label_name(name)] = run.column(labels)
+            columns[name] = run.column((rows, _stored(own, types[name])) for rows, own in pieces)
         yield columns
 
     own = blocks.where(f"survey_year = {shape.year}").drop("replaced")
     return map_blocks(own.coalesce(writing_tasks(shape.n_cells)), decode, shape.schema)
 
 
-def _stored_numbers(values: np.ndarray, kind: str) -> pa.Array:
-    """Decoded numbers as 'double', 'float' or 'string', the text being that of the float."""
+def _stored(values: np.ndarray | pa.StringArray, kind: str) -> pa.Array:
+    """Decoded values as 'double', 'float' or 'string', a number's text being that of the float."""
+    if isinstance(values, pa.Array):
+        return values
     if kind != "double":
         with np.errstate(over="ignore"):
             values = values.astype(np.float32)
     return numbers_as_text(values) if kind == "string" else pa.array(values, from_pandas=True)
 
 
-def _lookups_by_variable(lookups: pa.ListScalar) -> dict[str, list[pa.Array]]:
-    found = {}
-    if lookups.is_valid:
-        for _, name, *lists in zip(*lookups.values.flatten()):
-            found.setdefault(name.as_py(), [own.values for own in lists])
+class _Lookup:
+    """One variable's stretches of codes in several blocks, each of which has its own."""
+
+    def __init__(self, blocks: np.ndarray, offers: pa.StructArray):
+        *_, lows, highs, labels = offers.flatten()
+        holders, lows = blocks[list_owners(lows)], lows.flatten().to_numpy()
+        self._bounds, self._labels = np.unique(lows), labels.flatten()
+        self._starts = self._ranks(holders, lows)
+        # A code before all stretches finds this last one, which belongs to no block.
+        self._holders = np.append(holders, -1)
+        self._highs = np.append(highs.flatten().to_numpy(), 0)
+
+    def _ranks(self, blocks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Numbers that sort by block and then by code, so that one search serves all blocks."""
+        return blocks * (len(self._bounds) + 1) + np.searchsorted(self._bounds, codes, "right")
+
+    def labels_of(self, values: np.ndarray | pa.StringArray, blocks: np.ndarray) -> pa.Array:
+        """The label of the stretch of its block that each cell's code lies in, if there is one."""
+        codes, is_coded = _code_numbers(values)
+        places = np.searchsorted(self._starts, self._ranks(blocks, codes), "right") - 1
+        is_inside = is_coded & (self._holders[places] == blocks) & (codes <= self._highs[places])
+        return self._labels.take(pa.array(places, mask=~is_inside))
+
+
+def _lookups_by_variable(lookups: pa.ListArray, variables: Container[str]) -> dict[str, _Lookup]:
+    """For each of the variables, the first lookup of every block that has one."""
+    offers, owners, found = lookups.flatten(), list_owners(lookups), {}
+    for name, places in places_by_name(offers.field("var_name")).items():
+        if name in variables:
+            blocks, firsts = np.unique(owners[places], return_index=True)
+            found[name] = _Lookup(blocks, offers.take(places[firsts]))
     return found
 
 
-def _labels_of(
-    values: np.ndarray | pa.StringArray, lows: pa.Array, highs: pa.Array, labels: pa.Array
-) -> pa.Array:
-    """The label of the stretch that each cell's code lies in, if there is one."""
-    codes, is_coded = _code_numbers(values)
-    places = np.searchsorted(lows.to_numpy(), codes, "right") - 1
-    is_inside = is_coded & (places >= 0) & (codes <= np.append(highs.to_numpy(), 0)[places])
-    return labels.take(pa.array(places, mask=~is_inside))
-
-
 def _code_numbers(values: np.ndarray | pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's :func:`wavebook.functions.codes.code_number`, and whether it is any number."""
     if isinstance(values, pa.Array):

@@ -14,9 +14,8 @@ from wavebook.session import local_frame
 from wavebook.sources.files import content_column
 from wavebook.sources.reports import write_report
 from wavebook.sources.xport import (
-    Block,
+    BlockRun,
     Columns,
-    decode_variables,
     file_problems,
     header_variables,
     map_blocks,
@@ -77,14 +76,16 @@ class TransportFiles:
         for name in is_text:
             schema.add(name or _NAMELESS, StringType() if is_text[name] else DoubleType())
 
-        def decode(block: Block) -> Iterator[Columns]:
-            own = [variable for variable in block.variables if variable.var_name in is_text]
-            found = {**block.fields, ROW_NUMBER: pa.array(block.row_numbers)}
-            decoded = decode_variables(block.content, block.width, own, encoding)
-            for name, values in decoded.items():
-                if is_text[name] and isinstance(values, np.ndarray):
-                    values = numbers_as_text(values)
-                found[name or _NAMELESS] = pa.array(values, from_pandas=True)
+        def typed(values: np.ndarray | pa.StringArray, name: str) -> pa.Array:
+            if isinstance(values, pa.Array):
+                return values
+            return numbers_as_text(values) if is_text[name] else pa.array(values, from_pandas=True)
+
+        def decode(run: BlockRun) -> Iterator[Columns]:
+            found = {SOURCE_FILE: run.field(SOURCE_FILE), ROW_NUMBER: pa.array(run.row_numbers)}
+            for name in run.variables.keys() & is_text:
+                pieces = ((rows, typed(own, name)) for rows, own in run.decode(name, encoding))
+                found[name or _NAMELESS] = run.column(pieces)
             yield found
 
         return map_blocks(self._blocks.drop("replaced"), decode, schema)
