@@ -4,8 +4,11 @@ from unittest.mock import patch
 
 import pytest
 
+from tests.files import data_archive
+from tests.test_many_files import staged_year
 from wavebook.session import limit_arrow_batches
 from wavebook.sources.files import map_files
+from wavebook.sources.release_waves import decode_wave
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -41,3 +44,15 @@ def test_a_batch_size_chosen_by_the_user_is_kept(session):
     session.conf.set(BATCH_SETTING, "1048576b")
     limit_arrow_batches(session)
     assert session.conf.get(BATCH_SETTING) == "1048576b"
+
+
+def bulky_releases():
+    """Forty releases of one year, each of which inflates to half a MB."""
+    archive = data_archive([("A", "num", 8), ("NOTE", "char", 200)], [[1, "note"]] * 2500)
+    return [(n, 2020, archive, b"VALUE A 1='Yes';") for n in range(40)]
+
+
+def test_staged_blocks_are_decoded_in_small_batches(session, tmp_path):
+    blocks, shape = staged_year(session, tmp_path, *bulky_releases())
+    session.conf.unset(BATCH_SETTING)
+    assert decode_wave(blocks, shape).where("A_lbl = 'Yes' AND NOTE = 'note'").count() == 100000
