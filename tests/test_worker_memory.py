@@ -5,10 +5,12 @@ from unittest.mock import patch
 import pytest
 
 from tests.files import data_archive
+from tests.test_loading import load
 from tests.test_many_files import staged_year
 from wavebook.session import limit_arrow_batches
 from wavebook.sources.files import map_files
 from wavebook.sources.release_waves import decode_wave
+from wavebook.sources.wave_store import WaveStore
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -56,3 +58,9 @@ def test_staged_blocks_are_decoded_in_small_batches(session, tmp_path):
     blocks, shape = staged_year(session, tmp_path, *bulky_releases())
     session.conf.unset(BATCH_SETTING)
     assert decode_wave(blocks, shape).where("A_lbl = 'Yes' AND NOTE = 'note'").count() == 100000
+
+
+def test_every_step_of_a_load_works_in_small_batches(session, tmp_path):
+    store = WaveStore(session, str(tmp_path / "waves"))
+    load(store, *bulky_releases())
+    assert store.read().where("A_lbl = 'Yes'").count() == 100000
