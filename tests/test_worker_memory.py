@@ -64,3 +64,13 @@ def test_every_step_of_a_load_works_in_small_batches(session, tmp_path):
     store = WaveStore(session, str(tmp_path / "waves"))
     load(store, *bulky_releases())
     assert store.read().where("A_lbl = 'Yes'").count() == 100000
+
+
+def test_releases_without_common_variables_are_padded_in_small_batches(session, tmp_path):
+    def release(n):
+        return n, 2020, data_archive([(f"V{n}", "num", 8)], [[n]] * 1000), b""
+
+    store = WaveStore(session, str(tmp_path / "waves"))
+    load(store, *bulky_releases(), *map(release, range(100, 200)))
+    counts = store.read().selectExpr("count(*)", "count(A_lbl)", "count(V150)", "max(V150)")
+    assert counts.first() == (200000, 100000, 1000, 150)
