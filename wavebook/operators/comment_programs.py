@@ -20,9 +20,8 @@ from wavebook.functions.text import (
     string_content,
     strip_space,
 )
-from wavebook.operators.format_programs import expand_code_specs
+from wavebook.operators.format_programs import expand_code_specs, parsing_tasks
 from wavebook.operators.keyed import last_per_key
-from wavebook.operators.scaling import over_all_cores
 
 _GAP = f"{SPACE}*+"
 
@@ -59,6 +58,7 @@ def comment_entries(
     by: Sequence[str],
     styles: Sequence[str] = tuple(STYLES),
     strict: bool = False,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """One row per commented statement and code, where ``by`` identifies a program.
 
@@ -69,10 +69,11 @@ def comment_entries(
     reads as -52 and ``'CAN'T SAY'`` as CAN, which keeps results comparable with existing extracts.
     ``strict`` takes whole lists of numbers and ranges, writes out the short ranges, and ends a
     label at the last like quote before the next entry or the end of the line. It counts the
-    statements of both styles together.
+    statements of both styles together. ``n_tasks`` is as in ``format_dictionaries``.
     """
     read_statements = _strict_statements if strict else _statements
-    statements = read_statements(over_all_cores(programs, *by), by, styles)
+    dealt = programs.repartition(n_tasks or parsing_tasks(programs), *by)
+    statements = read_statements(dealt, by, styles)
     entries = statements.select("*", F.posexplode(_entries(strict)).alias("entry_pos", "entry"))
     if strict:
         compact = F.regexp_replace("entry.code", rf"{SPACE}|(?<![\d.])0+(?=\d)", "")
@@ -117,7 +118,9 @@ def _strict_statements(programs: DataFrame, by: Sequence[str], styles: Sequence[
     )
 
 
-def comment_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
+def comment_dictionaries(
+    programs: DataFrame, by: Sequence[str], strict: bool = False, n_tasks: int | None = None
+) -> DataFrame:
     """Each program's dictionary, with variables as formats.
 
     A variable takes all codes of one statement: its first block comment that has any, or failing
@@ -125,7 +128,7 @@ def comment_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool =
     """
     preferred = Window.partitionBy(*by, "var_name").orderBy("style_pos", "statement_pos")
     return (
-        comment_entries(programs, by, strict=strict)
+        comment_entries(programs, by, strict=strict, n_tasks=n_tasks)
         .withColumn("place", F.rank().over(preferred))
         .where("place = 1")
         .selectExpr(*by, "var_name AS format_name", "code", "code_label")

@@ -20,11 +20,14 @@ from wavebook.functions.text import (
     string_content,
     strip_space,
 )
-from wavebook.operators.scaling import over_all_cores
+from wavebook.operators.scaling import enough_tasks
 
 # A range is written out code by code if its ends are at most this far apart.
 MAX_RANGE_SPAN = 20
 
+# A task sorts the entries of its programs, which take many times the room of their text.
+PROGRAM_BYTES_PER_TASK = 8 << 20
+
 _GAP = f"{SPACE}*+"
 _OPENING = rf"VALUE{SPACE}++\$?({NAME_CHARACTER}++)"
 
@@ -117,13 +120,22 @@ def _long_range_sql(low: str, high: str, max_span: int) -> str:
             array(spec)))"""
 
 
-def format_dictionaries(programs: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
+def parsing_tasks(programs: DataFrame) -> int:
+    """The number of tasks among which the programs' text makes shares of bounded size."""
+    return enough_tasks(programs, PROGRAM_BYTES_PER_TASK, F.octet_length("doc_text"))
+
+
+def format_dictionaries(
+    programs: DataFrame, by: Sequence[str], strict: bool = False, n_tasks: int | None = None
+) -> DataFrame:
     """Each program's dictionary, where ``by`` identifies a program.
 
     Of the blocks with one name, the last that has entries replaces the others whole, and within it
-    the last entry for a code wins. Only the programs are shuffled, not their many entries.
+    the last entry for a code wins. Only the programs are shuffled, not their many entries. They go
+    to ``n_tasks`` tasks, by default to :func:`parsing_tasks`.
     """
-    codes = expand_code_specs(format_entries(over_all_cores(programs, *by), strict))
+    dealt = programs.repartition(n_tasks or parsing_tasks(programs), *by)
+    codes = expand_code_specs(format_entries(dealt, strict))
     # One sort serves both choices: the last block comes first, and in it each code's last entry.
     latest_first = Window.partitionBy(*by, "format_name").orderBy(
         F.desc("block_pos"), "code", F.desc("entry_pos")

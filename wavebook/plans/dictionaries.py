@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.drift import dictionary_changes
-from wavebook.operators.format_programs import format_dictionaries
+from wavebook.operators.format_programs import format_dictionaries, parsing_tasks
 from wavebook.operators.scaling import broadcast_if_small
 from wavebook.sources.documents import read_programs
 from wavebook.sources.manifest import COMMENT_KIND
@@ -51,6 +51,8 @@ def release_dictionaries(programs: DataFrame, strict: bool = False) -> DataFrame
         return programs.where(condition).select("release_id", "doc_text")
 
     is_comment = F.col("kind") == COMMENT_KIND
-    return format_dictionaries(texts(~is_comment), ["release_id"], strict).unionByName(
-        comment_dictionaries(texts(is_comment), ["release_id"], strict)
+    # With both kinds dealt out alike, their codes can be grouped by release without a shuffle.
+    options = (["release_id"], strict, parsing_tasks(programs))
+    return format_dictionaries(texts(~is_comment), *options).unionByName(
+        comment_dictionaries(texts(is_comment), *options)
     )
