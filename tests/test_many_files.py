@@ -9,9 +9,10 @@ import pyarrow as pa
 from tests.files import data_archive, html_table
 from tests.support import assert_rows
 from tests.test_loading import inputs
-from wavebook.sources import html_tables, xport, xport_records
+from wavebook.sources import html_tables, release_waves, xport, xport_records
 from wavebook.sources.manifest import DATA_KIND
 from wavebook.sources.release_waves import decode_wave, file_headers, release_lookups, wave_shapes
+from wavebook.streaming.releases import ReleaseLoader
 
 
 def staged_year(spark, folder, *releases):
@@ -49,6 +50,23 @@ def test_small_releases_are_decoded_together_and_keep_their_own_labels(spark, tm
     assert decodings_in_a_task(blocks, lambda: decode_wave(blocks, shape)) == (120, 1)
 
 
+def test_a_streamed_batch_of_small_releases_is_decoded_in_one_go(spark, tmp_path, monkeypatch):
+    n_decodings = spark.sparkContext.accumulator(0)
+
+    def map_counting(blocks, decode, schema):
+        return xport.map_blocks(blocks, lambda run: n_decodings.add(1) or decode(run), schema)
+
+    monkeypatch.setattr(release_waves, "map_blocks", map_counting)
+    archive = data_archive([("A", "num", 8)], [[1]])
+    releases = ((n, 2020, archive, f"VALUE A 1='Label {n}';".encode()) for n in range(30))
+    manifest, raw, _ = inputs(spark, *releases)
+    loader = ReleaseLoader(spark, str(tmp_path), manifest)
+    loader.apply_batch(raw.files, 0)
+    labels = loader.waves.read().select("RELEASE_ID", "A_lbl")
+    assert_rows(labels, [(n, f"Label {n}") for n in range(30)])
+    assert n_decodings.value == 1
+
+
 def test_plain_tags_do_not_reach_the_general_parser():
     page = html_table(["Name", "Start"], ["A &amp; B", 1]).encode()
     with patch.object(HTMLParser, "parse_starttag", side_effect=AssertionError):
