@@ -93,7 +93,8 @@ def load_archives(
     spark = store.spark
     if "label_kind" not in archives.columns:
         archives = archives.withColumn("label_kind", F.expr("string(NULL)"))
-    lookups = release_lookups(dictionaries.join(archives, "release_id", "left_semi"), ranges=ranges)
+    due = broadcast_if_small(archives.select("release_id"))
+    lookups = release_lookups(dictionaries.join(due, "release_id", "left_semi"), ranges=ranges)
     files = raw.with_content(archives.join(never_broadcast(lookups), "release_id", "left"))
     carried = ["release_id", "survey_year", "label_kind", "lookups"]
     files = files.select(*carried, content_column(files))
