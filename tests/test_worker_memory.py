@@ -7,9 +7,10 @@ import pytest
 from tests.files import data_archive
 from tests.test_loading import load
 from tests.test_many_files import staged_year
-from wavebook.session import limit_arrow_batches
+from wavebook.session import limit_arrow_batches, local_frame
 from wavebook.sources.files import map_files
 from wavebook.sources.release_waves import decode_wave
+from wavebook.sources.transport_scan import TransportFiles
 from wavebook.sources.wave_store import WaveStore
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -74,3 +75,9 @@ def test_releases_without_common_variables_are_padded_in_small_batches(session,
     load(store, *bulky_releases(), *map(release, range(100, 200)))
     counts = store.read().selectExpr("count(*)", "count(A_lbl)", "count(V150)", "max(V150)")
     assert counts.first() == (200000, 100000, 1000, 150)
+
+
+def test_a_scan_of_transport_files_works_in_small_batches(session):
+    archives = [(key, archive) for key, _, archive, _ in bulky_releases()]
+    table = local_frame(session, archives, "file_id bigint, file_bytes binary").coalesce(1)
+    assert TransportFiles(table).read("utf-8").where("A = 1 AND NOTE = 'note'").count() == 100000
