@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavebook.operators.scaling import broadcast_if_small, never_broadcast
+from wavebook.operators.scaling import broadcast_if_small, enough_tasks, never_broadcast
 from wavebook.operators.waves import column_or_null, conform, count_labels, distinct_name
 from wavebook.operators.years import Years, in_years
 from wavebook.session import run_together
@@ -31,6 +31,9 @@ from wavebook.workspace import checkpoint, scratch_folder, unique_name
 # Given the years that a load writes, the other folders that must move in the same commit.
 Companions = Callable[[Collection[int]], Iterable[Move]]
 
+# A task sorts the blocks of all its archives by year before it stages them.
+ARCHIVES_PER_TASK = 2000
+
 
 def load_waves(
     releases: DataFrame,
@@ -100,7 +103,7 @@ def load_archives(
     files = files.select(*carried, content_column(files))
     if "file_path" in files.columns:
         # Paths are cheap to sort, and a task with few years stages few files.
-        tasks = spark.sparkContext.defaultParallelism
+        tasks = enough_tasks(archives, ARCHIVES_PER_TASK)
         files = checkpoint(files).repartitionByRange(tasks, "survey_year", "release_id")
 
     with store.writing(), scratch_folder(spark, "transport-blocks") as scratch:

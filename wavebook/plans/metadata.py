@@ -11,7 +11,7 @@ from wavebook import storage
 from wavebook.operators.comment_programs import comment_dictionaries
 from wavebook.operators.format_programs import format_dictionaries
 from wavebook.operators.layouts import backfill_labels, layout_fields
-from wavebook.operators.scaling import never_broadcast, over_all_cores
+from wavebook.operators.scaling import enough_tasks, never_broadcast, over_all_cores
 from wavebook.operators.years import Years, in_years, years_in
 from wavebook.session import run_together
 from wavebook.sources import json_documents
@@ -34,6 +34,9 @@ LAYOUT = "layout"
 FORMAT_LABELS = "format_labels"
 COMMENT_LABELS = "comment_labels"
 
+# Later steps sort the rows of all the documents that one task has read.
+DOCUMENTS_PER_TASK = 2000
+
 _RELEASE = ["release_id", "survey_year"]
 
 
@@ -89,7 +92,8 @@ class MetadataFolder:
 
 
 def _fetch(owners: DataFrame, *paths: Column) -> DataFrame:
-    return json_documents.fetch_documents(over_all_cores(owners), *paths)
+    dealt = owners.repartition(enough_tasks(owners, DOCUMENTS_PER_TASK))
+    return json_documents.fetch_documents(dealt, *paths)
 
 
 def _codes(documents: DataFrame) -> DataFrame:

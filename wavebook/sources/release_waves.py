@@ -86,11 +86,13 @@ def wave_shapes(
 
     A variable is text if it is text in any of the files, or among its year's ``stored`` columns.
     """
+    # A number, unlike a struct, is aggregated without a sort. A header has under 10,000 variables.
+    place = "CAST(release_id AS DECIMAL(19)) * 10000 + nvl(pos, 0)"
     columns = (
         headers.selectExpr("*", "posexplode_outer(variables) AS (pos, variable)")
         .groupBy("survey_year", "variable.var_name")
         .agg(
-            F.expr("min(struct(release_id, pos)) AS first_seen"),
+            F.expr(f"min({place}) AS first_seen"),
             F.expr("any(variable.is_text) AS is_text"),
             F.expr("any(array_contains(bound, variable.var_name)) AS is_bound"),
             F.expr("sum(n_rows) AS n_rows"),
