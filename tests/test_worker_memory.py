@@ -8,6 +8,7 @@ from tests.files import data_archive
 from tests.test_loading import load
 from tests.test_many_files import staged_year
 from wavebook.session import limit_arrow_batches, local_frame
+from wavebook.sources import release_waves, xport
 from wavebook.sources.files import map_files
 from wavebook.sources.release_waves import decode_wave
 from wavebook.sources.transport_scan import TransportFiles
@@ -77,6 +78,29 @@ def test_releases_without_common_variables_are_padded_in_small_batches(session,
     assert counts.first() == (200000, 100000, 1000, 150)
 
 
+@pytest.mark.parametrize("n_releases, n_rows", [(1, 60_000), (30, 2000)])
+def test_long_labels_are_looked_up_a_few_mb_at_a_time(
+    spark, tmp_path, monkeypatch, n_releases, n_rows
+):
+    def checked(columns):
+        if columns["A_lbl"].nbytes > 6 << 20:
+            raise MemoryError(f"Labels of {columns['A_lbl'].nbytes} bytes")
+        return columns
+
+    def map_checked(blocks, decode, schema):
+        return xport.map_blocks(blocks, lambda run: map(checked, decode(run)), schema)
+
+    monkeypatch.setattr(release_waves, "map_blocks", map_checked)
+    rows = [[n % 2, n] for n in range(1, n_rows + 1)]
+    archive = data_archive([("A", "num", 3), ("N", "num", 8)], rows)
+    program = f"VALUE A 0='{'0' * 500}' 1='{'1' * 500}';".encode()
+    store = WaveStore(spark, str(tmp_path / "waves"))
+    load(store, *((n, 2020, archive, program) for n in range(n_releases)))
+    right = store.read().where("N = ROW_NUMBER AND A_lbl = repeat(string(ROW_NUMBER % 2), 500)")
+    counts = right.selectExpr("count(*)", "count(DISTINCT RELEASE_ID, ROW_NUMBER)")
+    assert counts.first() == (60_000, 60_000)
+
+
 def test_a_scan_of_transport_files_works_in_small_batches(session):
     archives = [(key, archive) for key, _, archive, _ in bulky_releases()]
     table = local_frame(session, archives, "file_id bigint, file_bytes binary").coalesce(1)

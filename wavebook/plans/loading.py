@@ -25,7 +25,7 @@ from wavebook.sources.release_waves import (
 from wavebook.sources.reports import write_report
 from wavebook.sources.staging import Move
 from wavebook.sources.wave_store import LEDGER_COLUMNS, WaveFolder, WaveStore
-from wavebook.sources.xport import stage_blocks
+from wavebook.sources.xport import ADDED_BYTES, stage_blocks
 from wavebook.workspace import checkpoint, scratch_folder, unique_name
 
 # Given the years that a load writes, the other folders that must move in the same commit.
@@ -99,7 +99,7 @@ def load_archives(
     due = broadcast_if_small(archives.select("release_id"))
     lookups = release_lookups(dictionaries.join(due, "release_id", "left_semi"), ranges=ranges)
     files = raw.with_content(archives.join(never_broadcast(lookups), "release_id", "left"))
-    carried = ["release_id", "survey_year", "label_kind", "lookups"]
+    carried = ["release_id", "survey_year", "label_kind", "lookups", ADDED_BYTES]
     files = files.select(*carried, content_column(files))
     if "file_path" in files.columns:
         # Paths are cheap to sort, and a task with few years stages few files.

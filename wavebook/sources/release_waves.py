@@ -22,6 +22,7 @@ from wavebook.operators.binding import HUGE_CODE, format_intervals, mask_sentine
 from wavebook.operators.code_ranges import disjoint_stretches
 from wavebook.operators.waves import YEAR, common_type, distinct_name, writing_tasks
 from wavebook.sources.xport import (
+    ADDED_BYTES,
     BlockRun,
     Columns,
     list_owners,
@@ -46,7 +47,7 @@ def release_lookups(
 
     They are in order of preference, so the first for a variable counts. Codes are given as disjoint
     stretches in ascending order. Only plain integers are among them, unless ``ranges`` adds padded
-    codes, wide ranges and OTHER.
+    codes, wide ranges and OTHER. ``added_bytes`` bounds the text of one observation's labels.
     """
     by = ["release_id", "format_name"]
     if ranges:
@@ -58,10 +59,14 @@ def release_lookups(
         ends = dict.fromkeys(["low", "high"], F.nullif(key_number("code"), F.lit(HUGE_CODE)))
         entries = mask_sentinels(dictionaries, sentinels).withColumns(ends)
     usable = "if(low IS NOT NULL AND code_label IS NOT NULL, struct(low, high, code_label), NULL)"
-    formats = entries.groupBy(*by).agg(F.expr(f"sort_array(collect_list({usable})) AS entries"))
+    formats = entries.groupBy(*by).agg(
+        F.expr(f"sort_array(collect_list({usable})) AS entries"),
+        F.expr("max(octet_length(code_label)) AS longest"),
+    )
     lookup = "struct(preference, var_name, entries.low, entries.high, entries.code_label)"
     offers = offer_by_name(formats).groupBy("release_id")
-    return offers.agg(F.expr(f"sort_array(collect_list({lookup})) AS lookups"))
+    added_bytes = F.sum("longest").alias(ADDED_BYTES)
+    return offers.agg(F.expr(f"sort_array(collect_list({lookup})) AS lookups"), added_bytes)
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ class WaveShape:
 def file_headers(blocks: DataFrame) -> DataFrame:
     """One small row per staged file, with the names of the variables ``bound`` to a format."""
     bound = F.array_intersect("variables.var_name", "lookups.var_name")
-    return staged_files(blocks).withColumn("bound", bound).drop("lookups")
+    return staged_files(blocks).withColumn("bound", bound).drop("lookups", ADDED_BYTES)
 
 
 def wave_shapes(
