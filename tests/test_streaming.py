@@ -140,3 +140,25 @@ def test_a_release_is_relabelled_when_a_better_source_arrives(spark, tmp_path, d
     assert_rows(stored, [(1, 2, "Woman"), (2, 2, None)])
     reported = spark.read.parquet(f"{job.reports}/load_releases/*").distinct()
     assert_rows(reported, [(9, "a.zip", "unlisted")])
+
+
+def test_late_labels_rewrite_no_release_that_has_its_best_labels(spark, tmp_path):
+    paths = {"xpt_zip": "/a.zip", "format_sas": "/format.sas", "sasout_sas": "/reader.sas"}
+    releases = [{"release_id": i, "survey_year": 2020, "base_url": "", **paths} for i in (1, 2, 3)]
+    job = ReleaseLoader(spark, str(tmp_path), table_of(spark, "releases", releases))
+
+    def arrive(*files):
+        names = ("file_id", "release_id", "file_name", "file_bytes")
+        rows = [dict(zip(names, (n, *file))) for n, file in enumerate(files)]
+        job.apply_batch(table_of(spark, "raw_files", rows), 0)
+        return dict(job.waves.releases().select("release_id", "write_batch").collect())
+
+    data = ("a.zip", data_archive([("SEX", "num", 8), ("KIDS", "num", 8)], [[2, 1]]))
+    formats = ("format.sas", b"VALUE SEX 2='Woman';")
+    comments = ("reader.sas", b"LABEL KIDS='k'; /* 1='ONE' */")
+    first = arrive((1, *data), (2, *data), (3, *data), (1, *formats), (2, *comments))
+    second = arrive((2, *formats))
+    assert second[1] == first[1] and second[2] != second[3]
+    stored = job.waves.read().drop("YEAR", "ROW_NUMBER")
+    assert stored.columns == ["RELEASE_ID", "SEX", "SEX_lbl", "KIDS"]
+    assert_rows(stored, [(1, 2, "Woman", 1), (2, 2, "Woman", 1), (3, 2, None, 1)])

@@ -1,5 +1,6 @@
 """Load zipped SAS Transport data into the wave store, with a label beside every coded variable."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
@@ -86,20 +87,25 @@ def load_archives(
     keep_double: Collection[str] = (),
     companions: Companions | None = None,
     ranges: bool = False,
+    best_sources: DataFrame | None = None,
 ) -> DataFrame:
     """Store the readable ones of the given data artifacts, in one commit.
 
     Each takes the place of any earlier load of its release or, with ``replace_years``, of all that
     its year held. A ``label_kind`` column goes into the store's ledger. Returns ``release_id`` with
     ``n_rows`` or a ``problem``.
+
+    ``best_sources`` gives the ``kind`` of label source that each release may get at best. Releases
+    that still wait for it are kept in folders of their own, so relabelling them rewrites no others.
     """
     spark = store.spark
     if "label_kind" not in archives.columns:
         archives = archives.withColumn("label_kind", F.expr("string(NULL)"))
     due = broadcast_if_small(archives.select("release_id"))
+    marked = _mark_waiting(archives, best_sources)
     lookups = release_lookups(dictionaries.join(due, "release_id", "left_semi"), ranges=ranges)
-    files = raw.with_content(archives.join(never_broadcast(lookups), "release_id", "left"))
-    carried = ["release_id", "survey_year", "label_kind", "lookups", ADDED_BYTES]
+    files = raw.with_content(marked.join(never_broadcast(lookups), "release_id", "left"))
+    carried = ["release_id", "survey_year", "label_kind", "is_waiting", "lookups", ADDED_BYTES]
     files = files.select(*carried, content_column(files))
     if "file_path" in files.columns:
         # Paths are cheap to sort, and a task with few years stages few files.
@@ -107,10 +113,11 @@ def load_archives(
         files = checkpoint(files).repartitionByRange(tasks, "survey_year", "release_id")
 
     with store.writing(), scratch_folder(spark, "transport-blocks") as scratch:
-        blocks = stage_blocks(files, f"{scratch}/blocks", ["survey_year"])
+        blocks = stage_blocks(files, f"{scratch}/blocks", ["survey_year", "is_waiting"])
         headers = checkpoint(file_headers(blocks))
-        loaded = headers.where("problem IS NULL").select(*LEDGER_COLUMNS)
-        written, outdated = _write_years(blocks, loaded, store, replace_years, keep_double)
+        loaded = headers.where("problem IS NULL").select(*LEDGER_COLUMNS, "is_waiting")
+        options = (replace_years, keep_double, best_sources)
+        written, outdated = _write_years(blocks, loaded, store, *options)
         years = {folder.year for folder in written}
         along = companions(years) if companions else ()
         store.commit(written, years if replace_years else (), outdated, along)
@@ -119,39 +126,62 @@ def load_archives(
     return headers.selectExpr("release_id", "n_rows", replaced, "problem")
 
 
+def _mark_waiting(releases: DataFrame, best_sources: DataFrame | None) -> DataFrame:
+    """Add ``is_waiting``: whether a better source than that of ``label_kind`` may still come."""
+    if best_sources is None:
+        return releases.withColumn("is_waiting", F.lit(False))
+    best = best_sources.selectExpr("release_id", "kind AS best")
+    is_waiting = F.expr("best IS NOT NULL AND NOT best <=> label_kind")
+    joined = releases.join(best, "release_id", "left")
+    return joined.withColumn("is_waiting", is_waiting).drop("best")
+
+
 def _write_years(
     blocks: DataFrame,
     loaded: DataFrame,
     store: WaveStore,
     replace_years: bool,
     keep_double: Collection[str],
+    best_sources: DataFrame | None,
 ) -> tuple[list[WaveFolder], list[WaveFolder]]:
-    """Write one folder per year. Returns those, and the stored folders whose place they take.
+    """Write a folder per year, and another for its waiting releases if it has any.
 
-    The releases of such an outdated folder that are not loaded again are carried over from it.
+    Returns those, and the stored folders whose place they take. The releases of such an outdated
+    folder that are not loaded again are carried over from it.
     """
     stored = {} if replace_years else store.columns()
     shapes = wave_shapes(loaded, stored, keep_double)
     if not shapes:
         return [], []
     outdated = _outdated_folders(store, loaded, shapes) if stored else []
+    origins = defaultdict(list)
     if outdated:
         carried = store.ledger(outdated).join(loaded, "release_id", "left_anti")
-        carried_ids = broadcast_if_small(carried.select("release_id").toDF(RELEASE_ID))
-        loaded = loaded.union(carried.select(*LEDGER_COLUMNS))
-        settled = {s.year: StructType([*stored.get(s.year, ()), *s.schema]) for s in shapes}
-        shapes = wave_shapes(loaded, settled)
-    batch = unique_name()
-
-    def write(shape: WaveShape) -> WaveFolder:
-        rows = decode_wave(blocks, shape)
-        for scan in store.scans([folder for folder in outdated if folder.year == shape.year]):
-            earlier = scan.join(carried_ids, RELEASE_ID, "left_semi")
+        carried = checkpoint(_mark_waiting(carried, best_sources))
+        ids = broadcast_if_small(carried.selectExpr(f"release_id AS {RELEASE_ID}", "is_waiting"))
+        holders = carried.select("is_waiting", "survey_year", "write_batch").distinct()
+        for is_waiting, year, batch in sorted(holders.collect()):
+            origins[is_waiting, year].append(WaveFolder(year, batch))
+        loaded = loaded.union(carried.select(*loaded.columns))
+
+    def write(is_waiting: bool, batch: str, shape: WaveShape) -> WaveFolder:
+        is_own = F.col("is_waiting") == is_waiting
+        rows = decode_wave(blocks.where(is_own), shape)
+        for scan in store.scans(origins.get((is_waiting, shape.year), [])):
+            earlier = scan.join(ids.where(is_own), RELEASE_ID, "left_semi")
             rows = rows.union(conform(earlier, shape.schema))
         return store.write_folder(WaveFolder(shape.year, batch), rows)
 
-    jobs = [partial(store.write_ledger, batch, loaded), *(partial(write, s) for s in shapes)]
-    return run_together(store.spark, jobs)[1:], outdated
+    settled = {s.year: StructType([*stored.get(s.year, ()), *s.schema]) for s in shapes}
+    is_divided, ledgers, folders = best_sources is not None, [], []
+    for is_waiting in (False, True) if is_divided else (False,):
+        own, batch = loaded.where(F.col("is_waiting") == is_waiting), unique_name()
+        if own_shapes := wave_shapes(own, settled) if outdated or is_divided else shapes:
+            ledgers.append(partial(store.write_ledger, batch, own))
+            folders += [(is_waiting, batch, shape) for shape in own_shapes]
+    folders.sort(key=lambda folder: -folder[-1].n_cells)
+    jobs = [*ledgers, *(partial(write, *folder) for folder in folders)]
+    return run_together(store.spark, jobs)[len(ledgers) :], outdated
 
 
 def _outdated_folders(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wavebook.operators.scaling import broadcast_if_small
 from wavebook.plans.compaction import ROWS_PER_FILE, compact_store
 from wavebook.plans.dictionaries import release_dictionaries
 from wavebook.plans.loading import load_archives
@@ -30,6 +31,7 @@ class ReleaseLoader:
 
     Files are kept in raw folders, as a release's data and labels can come far apart. What to load
     follows from comparing those folders with the store's ledger, so replaying a batch is harmless.
+    Releases that wait for better labels are stored apart, so their arrival rewrites no others.
     Small files are merged as they pile up, so the folders follow the rows, not the stream's age.
     ``strict`` and ``ranges`` are as in ``Dataset.build``.
     """
@@ -87,7 +89,9 @@ class ReleaseLoader:
         used = sources.join(stale, "release_id", "left_semi")
         programs = checkpoint(read_programs(self.raw.with_content(used)))
         dictionaries = release_dictionaries(programs, self.strict)
-        attempts = load_archives(stale, self.raw, dictionaries, self.waves, ranges=self.ranges)
+        best = broadcast_if_small(best_label_source(needed.select("release_id", "kind")))
+        options = {"ranges": self.ranges, "best_sources": best}
+        attempts = load_archives(stale, self.raw, dictionaries, self.waves, **options)
 
         unlisted = files.select(*FILE_KEY).join(listed, FILE_KEY, "left_anti")
         problems = (
