@@ -105,3 +105,11 @@ def test_a_scan_of_transport_files_works_in_small_batches(session):
     archives = [(key, archive) for key, _, archive, _ in bulky_releases()]
     table = local_frame(session, archives, "file_id bigint, file_bytes binary").coalesce(1)
     assert TransportFiles(table).read("utf-8").where("A = 1 AND NOTE = 'note'").count() == 100000
+
+
+def test_the_headers_of_wide_files_count_towards_a_batch(session):
+    variables = [(f"V{n}", "num", 3, "A question".ljust(40, "?")) for n in range(500)]
+    archive = data_archive(variables, [[1] * 500])
+    archives = [(n, archive) for n in range(300)]
+    table = local_frame(session, archives, "file_id bigint, file_bytes binary").coalesce(1)
+    assert TransportFiles(table).read(columns=["V499"]).where("V499 = 1").count() == 300
